@@ -1,0 +1,80 @@
+"""English stop words and stemming (M. F. Porter, "An algorithm for suffix stripping", 1980).
+
+Each step of the algorithm is one regular expression over a whole lower-case text, so stemming
+stays in the JVM. Capitals are free to serve as marks: Y is a y that acts as a consonant, and E
+stands where 'ed' or 'ing' was removed.
+"""
+
+from collections.abc import Iterator, Mapping
+from functools import cache
+from os.path import commonprefix
+
+from pyspark.ml.feature import StopWordsRemover
+
+from termweave.functions.sql import Sql
+
+_LETTER = r"[\p{L}\p{N}]"
+_START, _END = f"(?<!{_LETTER})", f"(?!{_LETTER})"
+_VOWEL, _CONSONANT = "[aeiouy]", "[b-df-hj-np-tv-xzY]"
+# A look-behind must be bounded; no word has a longer run of vowels or of consonants than this.
+_VOWELS, _CONSONANTS = f"{_VOWEL}{{0,8}}", f"{_CONSONANT}{{0,8}}"
+_SYLLABLE = f"{_VOWEL}{_CONSONANT}{_CONSONANTS}{_VOWELS}"
+_AFTER_VOWEL = f"(?<={_VOWEL}{_CONSONANTS})"
+_SHORT_STEM = f"{_START}{_CONSONANTS}{_CONSONANT}{_VOWEL}[b-df-hj-np-tvz]"
+
+# The suffixes of the paper's steps 2, 3 and 4, with their replacements.
+_STEP_2 = {
+    "ational": "ate", "tional": "tion", "enci": "ence", "anci": "ance", "izer": "ize", "abli": "able", "alli": "al",
+    "entli": "ent", "eli": "e", "ousli": "ous", "ization": "ize", "ation": "ate", "ator": "ate", "alism": "al",
+    "iveness": "ive", "fulness": "ful", "ousness": "ous", "aliti": "al", "iviti": "ive", "biliti": "ble",
+}
+_STEP_3 = {"icate": "ic", "ative": "", "alize": "al", "iciti": "ic", "ical": "ic", "ful": "", "ness": ""}
+_STEP_4 = "al ance ence er ic able ible ant ement ment ent ion ou ism ate iti ous ive ize".split()
+
+
+def without_stop_words(text: Sql) -> Sql:
+    """Delete the English stop words that ship with Spark from a lower-case text."""
+    return f"regexp_replace({text}, r'{_START}(?:{'|'.join(_stop_words())}){_END}', '')"
+
+
+def stems(text: Sql) -> Sql:
+    """Replace every word of a lower-case text by its stem."""
+    for pattern, replacement in _rules():
+        text = f"regexp_replace({text}, r'{pattern}', '{replacement}')"
+    return text
+
+
+@cache
+def _stop_words() -> list[str]:
+    return [word for word in StopWordsRemover.loadDefaultStopWords("english") if word.isalpha()]
+
+
+def _rules() -> Iterator[tuple[str, str]]:
+    yield f"(?=.?y)({_START}|{_VOWEL})y", "$1Y"
+    yield f"es{_END}(?<=sses|ies)|s{_END}(?<={_LETTER}s)(?<!ss)", ""
+    yield f"(?=(?:ed|ing){_END}){_AFTER_VOWEL}(?:(?<!e)ed|ing)", "E"
+    yield f"eed{_END}(?<={_SYLLABLE}eed)", "ee"
+    yield f"E(?<=(?:at|bl|iz|{_SHORT_STEM})E)", "e"
+    yield r"(?:([bdfgmnprt])\1)?E", "$1"
+    yield f"(?=[yY]{_END}){_AFTER_VOWEL}.", "i"
+    yield from _suffix_rules(_STEP_2, _SYLLABLE)
+    yield from _suffix_rules(_STEP_3, _SYLLABLE)
+    yield from _suffix_rules(dict.fromkeys(_STEP_4, ""), f"{_SYLLABLE * 2}(?!(?<![st])ion)")
+    yield f"(?=e{_END})(?<={_SYLLABLE})(?<!{_SHORT_STEM})e|l{_END}(?<=ll)(?<={_SYLLABLE * 2})", ""
+    yield "Y", "y"
+
+
+def _suffix_rules(replacements: Mapping[str, str], stem_end: str) -> Iterator[tuple[str, str]]:
+    """Rewrite a word's longest listed suffix if the stem before it ends in ``stem_end``.
+
+    A replacement keeps the start of its suffix and may add an ending; there is one rule per ending.
+    """
+    by_ending: dict[str, list[str]] = {}
+    for suffix, replacement in replacements.items():
+        kept = commonprefix([suffix, replacement])
+        longer = [other.removesuffix(suffix) for other in replacements if other != suffix and other.endswith(suffix)]
+        is_longest = "".join(f"(?<!{lead})" for lead in longer)
+        rule = f"{suffix[len(kept) :]}{_END}(?<={stem_end}{is_longest}{suffix})"
+        by_ending.setdefault(replacement[len(kept) :], []).append(rule)
+    for ending in sorted(by_ending, reverse=True):
+        yield "|".join(by_ending[ending]), ending

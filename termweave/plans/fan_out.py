@@ -1,0 +1,25 @@
+"""Running one Spark job per row of a small table of definitions."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Row
+
+Outcome = TypeVar("Outcome")
+
+MAX_DEFINITIONS = 1_000
+CONCURRENT_JOBS = 5
+
+
+def for_each_row(definitions: DataFrame, job: Callable[[Row], Outcome]) -> list[Outcome]:
+    """Call ``job`` for every definition, a few at a time so that their stages overlap."""
+    rows = definitions.limit(MAX_DEFINITIONS + 1).collect()
+    if len(rows) > MAX_DEFINITIONS:
+        raise ValueError(f"more than {MAX_DEFINITIONS} definitions; split them over several runs")
+    in_this_job_group = inheritable_thread_target(definitions.sparkSession)
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        runs = [pool.submit(copy_context().run, in_this_job_group(job), row) for row in rows]
+        return [run.result() for run in runs]
