@@ -1,45 +1,58 @@
-"""Testing a query form against a row's term vector."""
+"""Testing a query form against the term vector in a row's column ``search_vector``."""
 
 from termweave.functions.query_forms import bare, is_prefix
 from termweave.functions.sql import Sql, let
 from termweave.functions.vectors import position
 
+_MAX_EXCERPT_TERMS = 4
 
-def completions(prefix: Sql, vector: Sql) -> Sql:
-    """The occurrence lists of all terms in a vector that start with ``prefix``."""
-    return f"map_values(map_filter({vector}, (known, codes) -> startswith(known, {prefix})))"
 
+def excerpt(terms: Sql, keep_all: Sql) -> Sql:
+    """The entries of the vector for a few distinct terms, or all of it if there are many or ``keep_all``.
 
-def occurrence_lists(terms: Sql, prefix: Sql, vector: Sql) -> Sql:
-    """One occurrence list for each term of a vector that is in ``terms`` or completes ``prefix``, if any."""
-    looked_up = f"filter(transform({terms}, word -> {vector}[word]), codes -> codes IS NOT NULL)"
-    wanted = f"startswith(known, {prefix}) OR array_contains({terms}, known)"
-    return f"if({prefix} IS NULL, {looked_up}, map_values(map_filter({vector}, (known, codes) -> {wanted})))"
+    A lookup scans the map, and inside a lambda it does so in the interpreter. Made here, the scans
+    of the whole vector are compiled and happen once.
+    """
+    entries = ", ".join(f"search_vector[get({terms}, {i})]" for i in range(_MAX_EXCERPT_TERMS))
+    few = f"map_from_arrays({terms}, slice(array({entries}), 1, size({terms})))"
+    return f"if({keep_all} OR size({terms}) > {_MAX_EXCERPT_TERMS}, search_vector, {few})"
 
 
-def _occurrences(term: Sql, vector: Sql) -> Sql:
-    completed = let({"stem": bare(term)}, f"flatten({completions('stem', vector)})")
-    return f"if({is_prefix(term)}, {completed}, coalesce({vector}[{term}], array()))"
+def completions(prefix: Sql) -> Sql:
+    """The row's terms that start with ``prefix``."""
+    return let({"stem": prefix}, "filter(map_keys(search_vector), known -> startswith(known, stem))")
 
 
-def phrase_starts(terms: Sql, vector: Sql) -> Sql:
-    """The positions from which ``terms`` follow each other in a vector."""
-    implied_starts = f"transform({_occurrences('word', vector)}, code -> {position('code')} - offset)"
+def occurrence_lists(terms: Sql, prefix: Sql) -> Sql:
+    """One occurrence list for each of the row's terms that is in ``terms`` or completes ``prefix``, if any."""
+    wanted = f"if({prefix} IS NULL, {terms}, array_union({terms}, {completions(prefix)}))"
+    return f"filter(transform({wanted}, word -> search_vector[word]), codes -> codes IS NOT NULL)"
+
+
+def phrase_starts(terms: Sql) -> Sql:
+    """The positions from which ``terms`` follow each other in the row."""
+    completed = f"flatten(transform({completions(bare('word'))}, known -> search_vector[known]))"
+    occurrences = f"if({is_prefix('word')}, {completed}, coalesce(search_vector[word], array()))"
     return f"""aggregate(
-        transform({terms}, (word, offset) -> {implied_starts}),
+        transform({terms}, (word, offset) -> transform({occurrences}, code -> {position("code")} - offset)),
         CAST(NULL AS array<int>),
         (agreed, implied) -> if(agreed IS NULL, implied, array_intersect(agreed, implied)))"""
 
 
-def _group_holds(clauses: Sql, vector: Sql) -> Sql:
-    return f"forall({clauses}, clause -> clause.negated = (size({phrase_starts('clause.terms', vector)}) = 0))"
+def _group_holds(clauses: Sql) -> Sql:
+    word = "clause.terms[0]"
+    occurs = f"""CASE
+        WHEN size(clause.terms) > 1 THEN size({phrase_starts("clause.terms")}) > 0
+        WHEN {is_prefix(word)} THEN search_vector[{bare(word)}] IS NOT NULL OR size({completions(bare(word))}) > 0
+        ELSE search_vector[{word}] IS NOT NULL END"""
+    return f"forall({clauses}, clause -> clause.negated != {occurs})"
 
 
-def matches(form: Sql, vector: Sql) -> Sql:
+def matches(form: Sql) -> Sql:
     """Whether some group of a form holds: its plain clauses occur and its negated ones do not."""
-    return f"exists({form}, clauses -> {_group_holds('clauses', vector)})"
+    return f"exists({form}, clauses -> {_group_holds('clauses')})"
 
 
-def holding_groups(form: Sql, vector: Sql) -> Sql:
+def holding_groups(form: Sql) -> Sql:
     """How many groups of a form hold."""
-    return f"size(filter({form}, clauses -> {_group_holds('clauses', vector)}))"
+    return f"size(filter({form}, clauses -> {_group_holds('clauses')}))"

@@ -40,33 +40,18 @@ def frequency_rank(lists: Sql, n_terms: Sql, weights: Sequence[float] = DEFAULT_
     return f"({total(values)} / greatest({n_terms}, 1))"
 
 
-def pair_strengths(lists: Sql, weights: Sequence[float] = DEFAULT_WEIGHTS) -> Sql:
-    """One strength for every two nearby occurrences of different terms.
+def pair_strength(a: Sql, b: Sql, distance: Sql, weights: Sequence[float] = DEFAULT_WEIGHTS) -> Sql:
+    """What two occurrences are worth together, from their weights and their distance."""
+    return f"sqrt({_weight(a, weights)} * {_weight(b, weights)} / (1.005D + 0.05D * exp({distance} / 1.5D - 2)))"
 
-    Each occurrence is compared only with those that can lie within reach behind it, so the work is
-    linear in the number of occurrences. Terms can share the last position, hence the extra slack.
-    """
-    marks = f"""sort_array(flatten(transform({lists}, (listed, slot) -> transform(listed, code ->
-        named_struct('at', {position("code")}, 'slot', slot, 'weight', {_weight("code", weights)})))))"""
-    neighbours = f"""filter(
-        slice(marks, i + 2, {MAX_DISTANCE} + size({lists})),
-        b -> b.slot != a.slot AND b.at > a.at AND b.at <= a.at + {MAX_DISTANCE})"""
-    strength = "sqrt(a.weight * b.weight / (1.005D + 0.05D * exp((b.at - a.at) / 1.5D - 2)))"
-    return let({"marks": marks}, f"flatten(transform(marks, (a, i) -> transform({neighbours}, b -> {strength})))")
-
-
-def proximity_rank(strengths: Sql) -> Sql:
-    """Combine pair strengths like independent chances; 0 without pairs."""
-    return f"(1 - aggregate({strengths}, 1D, (missed, strength) -> missed * (1 - strength)))"
 
-
-def covers(form: Sql, vector: Sql) -> Sql:
+def covers(form: Sql) -> Sql:
     """The minimal ranges ``struct<first, last>`` that hold all plain clauses of some group.
 
     From every position where a clause starts, find the nearest end that completes a group. Those
     ends never decrease, so a range is minimal exactly if the next start needs a later end.
     """
-    located = f"named_struct('starts', {phrase_starts('clause.terms', vector)}, 'span', size(clause.terms) - 1)"
+    located = f"named_struct('starts', {phrase_starts('clause.terms')}, 'span', size(clause.terms) - 1)"
     clause_end = f"coalesce(array_min(filter(phrase.starts, start -> start >= opening)) + phrase.span, {_NOWHERE})"
     return let(
         {
@@ -117,4 +102,9 @@ def normalized(rank: Sql, mask: int, length: Sql, n_terms: Sql, spread: Sql | No
     for bit, divisor in divisors.items():
         if mask & bit and divisor:
             rank = f"({rank} / {divisor})"
-    return f"({rank} / ({rank} + 1))" if mask & 32 else rank
+    return saturated(rank) if mask & 32 else rank
+
+
+def saturated(rank: Sql) -> Sql:
+    """Map a rank into [0, 1), which is the default normalization."""
+    return f"({rank} / ({rank} + 1))"

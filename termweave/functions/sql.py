@@ -25,13 +25,19 @@ def double(value: float) -> Sql:
     return f"{float(value)!r}D"
 
 
+def struct(fields: Mapping[str, Sql]) -> Sql:
+    """A struct with the given fields."""
+    return f"named_struct({', '.join(f'{string(name)}, {value}' for name, value in fields.items())})"
+
+
 def let(bindings: Mapping[str, Sql], body: Sql) -> Sql:
     """Evaluate each binding once, in order, and name it for the later ones and for ``body``.
 
-    An expression that is simply repeated inside a lambda is evaluated again for every element.
+    An expression that is simply repeated inside a lambda is evaluated again for every element. A fold
+    over nothing hands its start value to its finishing lambda, and does so without copying it.
     """
     for variable, value in reversed(list(bindings.items())):
-        body = f"transform(array({value}), {variable} -> {body})[0]"
+        body = f"aggregate(array(), {value}, (bound, unused) -> bound, {variable} -> {body})"
     return body
 
 

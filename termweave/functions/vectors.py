@@ -8,7 +8,6 @@ in position order. An occurrence packs its position and its weight letter into o
 from collections.abc import Iterable, Mapping
 
 from termweave.functions.sql import Sql, identifier, let
-from termweave.functions.text import terms
 
 # Weight letters from the least to the most important.
 LETTERS = "DCBA"
@@ -46,34 +45,34 @@ def has_letter(occurrences: Sql, wanted: str) -> Sql:
     return f"exists({occurrences}, code -> {letter_number('code')} = {LETTERS.index(wanted)})"
 
 
-def search_vector(weights: Mapping[str, str], analyzer: str) -> Sql:
-    """The vector of a row whose columns bear the given letters.
+def sorted_tokens(term_arrays: Mapping[str, str]) -> Sql:
+    """A row's tokens ``struct<term, code>`` in term order, from columns of terms and their letters.
 
-    Positions run on across columns. The row's tokens are sorted by term and cut into runs, so a
-    vector needs no shuffle and takes n log n steps however long the text is.
+    Positions run on across the columns.
     """
-    column_terms = ", ".join(terms(identifier(column), analyzer) for column in weights)
-    column_letters = ", ".join(
-        f"array_repeat({LETTERS.index(weight)}, size(texts[{number}]))"
-        for number, weight in enumerate(weights.values())
-    )
-    run_length = "coalesce(get(starts, run + 1), size(sorted_terms)) - start"
-    run = f"slice(codes, start + 1, least({run_length}, {MAX_OCCURRENCES}))"
+    codes, before = [], "0"
+    for column, weight in term_arrays.items():
+        through, number = f"{before} + size({column})", LETTERS.index(weight)
+        run = f"sequence(({before} + 1) * 4 + {number}, ({through}) * 4 + {number}, 4)"
+        codes.append(f"if(size({column}) = 0, array(), {run})")
+        before = through
+    zipped = f"arrays_zip(concat({', '.join(term_arrays)}), concat({', '.join(codes)}))"
+    return f"sort_array(CAST({zipped} AS array<struct<term: string, code: int>>))"
+
+
+def search_vector(tokens: Sql) -> Sql:
+    """Cut sorted tokens into one run per term. No shuffle is needed, however long the text is."""
+    occurrences = f"if(stop = start + 1, array(codes[start]), slice(codes, start + 1, least(stop - start, {MAX_OCCURRENCES})))"
     return let(
         {
-            "texts": f"array({column_terms})",
-            "tokens": f"""sort_array(zip_with(
-                flatten(texts),
-                transform(concat({column_letters}), (letter, i) -> (i + 1) * 4 + letter),
-                (term, code) -> named_struct('term', term, 'code', code)))""",
-            "sorted_terms": "tokens.term",
-            "codes": "tokens.code",
-            "starts": """array_remove(
-                transform(sorted_terms, (term, i) -> if(term = get(sorted_terms, i - 1), -1, i)), -1)""",
-            "runs": f"transform(starts, (start, run) -> {run})",
+            "terms": f"{tokens}.term",
+            "codes": f"{tokens}.code",
+            "starts": "array_remove(transform(terms, (term, i) -> if(term = get(terms, i - 1), -1, i)), -1)",
+            "runs": f"""transform(starts, (start, i) ->
+                {let({"stop": "coalesce(get(starts, i + 1), size(codes))"}, occurrences)})""",
         },
         f"""map_from_arrays(
-            transform(starts, start -> sorted_terms[start]),
+            transform(starts, start -> terms[start]),
             if(size(codes) > {MAX_POSITION}, transform(runs, run -> {_clamped("run")}), runs))""",
     )
 

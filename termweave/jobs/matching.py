@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from termweave.functions.matching import completions, holding_groups, matches, phrase_starts
 from termweave.functions.query_forms import prefix_of, web_form, without_negations
-from termweave.functions.sql import Sql, let
+from termweave.functions.sql import Sql, let, struct
 from termweave.jobs.corpora import BOOKS, TRACKS, book_queries, track_queries
 from termweave.operators.batch import QueryBatch
 from termweave.operators.fulltext import BOTH_FORMS, BY_PREFIX, BY_WEB, candidates
@@ -29,32 +29,27 @@ def examine_books(books: DataFrame, queries: DataFrame, findings: Sql, form: Sql
     return batch.requests.select("search_no", "query_id").join(found, "search_no").drop("search_no")
 
 
-def _if_it_holds(finding: Sql, condition: Sql) -> Sql:
-    """Compute a struct once as ``it`` and keep it if ``condition`` holds."""
-    return f"filter(array({finding}), it -> {condition})"
-
-
-def _examine(spark: SparkSession, data_dir: str, findings: Sql, form: Sql) -> DataFrame:
+def examine_all_books(spark: SparkSession, data_dir: str, findings: Sql, form: Sql = BOTH_FORMS) -> DataFrame:
+    """``examine_books`` for the standing queries and the whole catalogue, soft-deleted books included."""
     return examine_books(read_table(spark, data_dir, "books"), book_queries(spark, data_dir), findings, form)
 
 
 def match_web_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The books that satisfy each query's web-style syntax, and by how many of its alternatives."""
-    finding = f"named_struct('n_groups', {holding_groups('web_form', 'search_vector')})"
-    return _examine(spark, data_dir, _if_it_holds(finding, "it.n_groups > 0"), "web_form")
+    finding = struct({"n_groups": f"if(is_certain AND size(web_form) = 1, 1, {holding_groups('web_form')})"})
+    return examine_all_books(spark, data_dir, f"filter(array({finding}), it -> it.n_groups > 0)", "web_form")
 
 
 def match_prefix_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The books that match each query read as-you-type, and how many of their terms complete it."""
-    n_completions = let({"typed": prefix_of("prefix_form")}, f"size({completions('typed', 'search_vector')})")
-    findings = f"if({BY_PREFIX}, array(named_struct('n_completions', {n_completions})), array())"
-    return _examine(spark, data_dir, findings, "prefix_form")
+    finding = struct({"n_completions": f"size({completions(prefix_of('prefix_form'))})"})
+    return examine_all_books(spark, data_dir, f"if(is_certain OR {BY_PREFIX}, array({finding}), array())", "prefix_form")
 
 
 def match_full_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full-text matches of each query, and whether its web form or its prefix form found them."""
-    finding = f"named_struct('by_web', {BY_WEB}, 'by_prefix', {BY_PREFIX})"
-    return _examine(spark, data_dir, _if_it_holds(finding, "it.by_web OR it.by_prefix"), BOTH_FORMS)
+    finding = struct({"by_web": BY_WEB, "by_prefix": BY_PREFIX})
+    return examine_all_books(spark, data_dir, f"filter(array({finding}), it -> it.by_web OR it.by_prefix)")
 
 
 def match_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,12 +58,12 @@ def match_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
         filter(flatten(web_form).terms, phrase -> size(phrase) > 1),
         phrase -> array(named_struct('terms', phrase, 'negated', false)))"""
     finding = let(
-        {"starts": f"if(size(clause.terms) > 1, {phrase_starts('clause.terms', 'search_vector')}, array())"},
+        {"starts": f"if(size(clause.terms) > 1, {phrase_starts('clause.terms')}, array())"},
         """named_struct('group_no', g + 1, 'clause_no', c + 1,
             'n_occurrences', size(starts), 'first_position', array_min(starts))""",
     )
     per_clause = f"flatten(transform(web_form, (clauses, g) -> transform(clauses, (clause, c) -> {finding})))"
-    found = _examine(spark, data_dir, f"filter({per_clause}, it -> it.n_occurrences > 0)", each_phrase_alone)
+    found = examine_all_books(spark, data_dir, f"filter({per_clause}, it -> it.n_occurrences > 0)", each_phrase_alone)
     return found.select("query_id", "group_no", "clause_no", "book_id", "n_occurrences", "first_position")
 
 
@@ -80,9 +75,10 @@ def match_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("negates")
     )
     finding = let({"excluded": f"NOT {BY_WEB}"}, f"struct(excluded, excluded AND {BY_PREFIX} AS readmitted)")
-    findings = f"if({matches(without_negations('web_form'), 'search_vector')}, array({finding}), array())"
+    lenient_form = without_negations("web_form")
+    findings = f"if(is_certain OR {matches(lenient_form)}, array({finding}), array())"
     counts = (
-        examine_books(read_table(spark, data_dir, "books"), negating, findings, "web_form")
+        examine_books(read_table(spark, data_dir, "books"), negating, findings, lenient_form)
         .groupBy("query_id")
         .agg(
             F.expr("count(*) AS n_candidates"),

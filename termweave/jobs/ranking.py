@@ -3,66 +3,51 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from termweave.functions import ranking
-from termweave.functions.sql import Sql, let, rounded
-from termweave.functions.vectors import vector_length
+from termweave.functions.sql import Sql, let, rounded, struct
 from termweave.jobs.corpora import PAGE_SIZE, book_queries, live_books
-from termweave.jobs.matching import examine_books
-from termweave.operators.fulltext import BOTH_FORMS, BY_TEXT, COVERS, TERM_LISTS, raw_cover_rank, raw_frequency_rank
+from termweave.jobs.matching import examine_all_books, examine_books
+from termweave.operators.fulltext import BOTH_FORMS, COVERS, TERM_LISTS, frequency_parts, if_matching, raw_cover_rank
 from termweave.operators.ordering import best_first, with_places
-from termweave.sources.tables import read_table
+from termweave.operators.proximity import with_proximity
 
 # No normalization, each one alone, and all together.
 COMPARED_MASKS = (0, 1, 2, 4, 8, 16, 32, 63)
 
 
-def _per_match(books: DataFrame, queries: DataFrame, finding: Sql, form: Sql = BOTH_FORMS) -> DataFrame:
-    return examine_books(books, queries, f"if({BY_TEXT}, array({finding}), array())", form)
+def _with_covers(parts: dict[str, Sql]) -> Sql:
+    return let({"found_covers": COVERS}, struct({**parts, "cover_rank": raw_cover_rank("found_covers")}))
 
 
 def rank_term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank every match by how often, and in how important a column, the query's terms occur."""
-    finding = f"named_struct('frequency_rank', {ranking.frequency_rank(TERM_LISTS, 'size(terms)')})"
-    return _per_match(read_table(spark, data_dir, "books"), book_queries(spark, data_dir), finding)
+    finding = struct({"frequency_rank": ranking.frequency_rank(TERM_LISTS, "size(terms)")})
+    return examine_all_books(spark, data_dir, if_matching(finding))
 
 
 def rank_term_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the matches of queries that require several words by how closely those stand together."""
-    finding = let(
-        {"strengths": let({"lists": TERM_LISTS}, ranking.pair_strengths("lists"))},
-        f"""named_struct(
-            'n_pairs', bigint(size(strengths)),
-            'proximity_rank', {rounded(ranking.proximity_rank("strengths"))})""",
-    )
     conjunctive_only = f"if(conjunctive, {BOTH_FORMS}, array())"
-    return _per_match(read_table(spark, data_dir, "books"), book_queries(spark, data_dir), finding, conjunctive_only)
+    found = examine_all_books(spark, data_dir, if_matching(struct({"lists": TERM_LISTS})), conjunctive_only)
+    return with_proximity(found).selectExpr("query_id", "book_id", "n_pairs", f"{rounded('proximity')} AS proximity_rank")
 
 
 def rank_cover_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank every match by its covers: many short stretches that hold all the words score highest."""
-    finding = let(
-        {"found_covers": COVERS},
-        f"named_struct('n_covers', size(found_covers), 'cover_rank', {raw_cover_rank('found_covers')})",
-    )
-    return _per_match(read_table(spark, data_dir, "books"), book_queries(spark, data_dir), finding)
+    return examine_all_books(spark, data_dir, if_matching(_with_covers({"n_covers": "size(found_covers)"})))
 
 
 def rank_length_normalizations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first page of live books of each query under both rank measures and every length normalization."""
-    finding = let(
-        {"found_covers": COVERS},
-        f"""named_struct(
-            'frequency', {raw_frequency_rank()},
-            'cover_density', {raw_cover_rank("found_covers")},
-            'spread', {ranking.cover_spread("found_covers")},
-            'length', {vector_length("search_vector")},
-            'n_terms', size(search_vector))""",
-    )
+    sizes = {"spread": ranking.cover_spread("found_covers"), "length": "length", "n_terms": "n_terms"}
+    findings = if_matching(_with_covers(frequency_parts() | sizes))
+    found = with_proximity(examine_books(live_books(spark, data_dir), book_queries(spark, data_dir), findings))
+    measures = (("frequency", "(frequency + proximity)", None), ("cover_density", "cover_rank", "spread"))
     variants = [
-        f"'{measure}', {mask}, {rounded(ranking.normalized(measure, mask, 'length', 'n_terms', spread), 9)}"
-        for measure, spread in (("frequency", None), ("cover_density", "spread"))
+        f"'{measure}', {mask}, {rounded(ranking.normalized(rank, mask, 'length', 'n_terms', spread), 9)}"
+        for measure, rank, spread in measures
         for mask in COMPARED_MASKS
     ]
-    scaled = _per_match(live_books(spark, data_dir), book_queries(spark, data_dir), finding).selectExpr(
+    scaled = found.selectExpr(
         "query_id", "book_id", f"stack({len(variants)}, {', '.join(variants)}) AS (measure, mask, scaled_rank)"
     )
     listing = ["query_id", "measure", "mask"]

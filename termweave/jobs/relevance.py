@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termweave.functions.ranking import saturated
 from termweave.functions.sql import double, rounded
 from termweave.functions.trigrams import jaccard, shared_count, trigram_set
 from termweave.jobs.corpora import BOOKS, PAGE_SIZE
 from termweave.operators.batch import parsed
-from termweave.operators.fulltext import BY_TEXT, text_rank
+from termweave.operators.fulltext import BY_TEXT, frequency_parts
 from termweave.operators.fuzzy import COMPARABLE_TEXT
 from termweave.operators.index import with_search_columns
 from termweave.operators.ordering import best_first, with_places
+from termweave.operators.proximity import with_proximity
 from termweave.plans.search import score
 from termweave.settings import HYBRID
 from termweave.sources.tables import read_table
@@ -20,7 +22,7 @@ IS_RELEVANT = "grade >= 2"
 
 
 def judged_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each graded pair of a query and a known book, with its mean ``grade`` and unrounded score parts.
+    """Each graded pair of a query and a known book, with its mean ``grade`` and how the two match.
 
     The pairs are given, so no index is needed: each judged book is analyzed once and meets only its
     own queries. The parsed query and the book's vector stay available as columns.
@@ -36,20 +38,26 @@ def judged_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         parsed(books.join(grades, "book_id"))
         .selectExpr("*", f"{BY_TEXT} AS by_text", f"{trigram_set('trigram_text')} AS asked")
-        .selectExpr(
-            "*",
-            f"if(by_text, {text_rank(HYBRID)}, 0D) AS text_rank",
-            f"{shared_count('asked', 'padded_text')} AS n_shared",
-        )
+        .selectExpr("*", f"{shared_count('asked', 'padded_text')} AS n_shared")
         .selectExpr("*", f"{jaccard('n_shared', 'n_trigrams', 'size(asked)')} AS similarity")
-        .selectExpr("*", f"by_text OR similarity >= {double(HYBRID.trigram_threshold)} AS is_hit")
+    )
+
+
+def _ranked_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The judged pairs with ``is_hit`` and the unrounded parts of their hybrid score."""
+    parts = (f"{part} AS {name}" for name, part in frequency_parts().items())
+    pairs = judged_pairs(spark, data_dir).selectExpr("query_text", "book_id", "grade", "by_text", "similarity", *parts)
+    return with_proximity(pairs).selectExpr(
+        "*",
+        f"if(by_text, {saturated('(frequency + proximity)')}, 0D) AS text_rank",
+        f"by_text OR similarity >= {double(HYBRID.trigram_threshold)} AS is_hit",
     )
 
 
 def score_judged_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hybrid score and its parts for every judged pair, hit or not, to explain and tune rankings."""
     parts = (f"{rounded(part)} AS {part}" for part in ("text_rank", "similarity"))
-    return judged_pairs(spark, data_dir).selectExpr(
+    return _ranked_pairs(spark, data_dir).selectExpr(
         "query_text", "book_id", "grade", "by_text", "is_hit", *parts, f"{score(HYBRID)} AS score"
     )
 
@@ -60,7 +68,7 @@ def evaluate_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
         'fts_only', by_text, {score(HYBRID, similarity="0D")},
         'hybrid', is_hit, {score(HYBRID)},
         'ideal', true, grade) AS (strategy, is_listed, score)"""
-    entries = materialize(judged_pairs(spark, data_dir).selectExpr("query_text", "book_id", "grade", lists))
+    entries = materialize(_ranked_pairs(spark, data_dir).selectExpr("query_text", "book_id", "grade", lists))
     listing = ["query_text", "strategy"]
     gains = (
         with_places(entries.where("is_listed"), listing, best_first("score", "book_id"), PAGE_SIZE)

@@ -52,10 +52,11 @@ def run_saved_searches(spark: SparkSession, data_dir: str, out_dir: str | None =
         runnable(searches, f"{FIELDS.sort_levels()} AS sort_levels", "take", "per_page", "page", "total_count"),
         n_levels="coalesce(max(size(sort_levels)), 0)",
     )
+    stored_order = [SortKey(*key) for n in range(measures["n_levels"]) for key in FIELDS.sort_values("sort_levels", n)]
     results = search(
         index,
         requests,
-        order=[SortKey(*key) for level in range(measures["n_levels"]) for key in FIELDS.sort_values("sort_levels", level)],
+        order=[*stored_order, SortKey("if(size(sort_levels) = 0, hit.score, NULL)", descending=True)],
         paging=Paging(F.col("take"), F.col("per_page"), F.col("page"), F.col("total_count")),
         scope=SHOP,
         options=(*FILTER_OPTIONS, "sort_levels"),

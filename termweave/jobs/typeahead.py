@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweave.functions.query_forms import SHORT_LENGTH
-from termweave.functions.ranking import term_value
+from termweave.functions.ranking import saturated, term_value
 from termweave.jobs.corpora import BOOKS, live_books, output
 from termweave.operators.index import term_entries, vectors_of
 from termweave.operators.ordering import best_first, with_places
@@ -24,7 +24,7 @@ def typeahead_table(spark: SparkSession, data_dir: str, out_dir: str | None = No
         .selectExpr("book_id", "value", f"explode(array({prefixes})) AS prefix")
         .where("prefix IS NOT NULL")
         .groupBy("book_id", "prefix")
-        .agg(F.expr("sum(value) / (sum(value) + 1) AS text_rank"))
+        .agg(F.expr(f"{saturated('sum(value)')} AS text_rank"))
         .selectExpr("prefix", "book_id", f"{score(DEFAULTS, similarity='0D')} AS score")
     )
     table = (

@@ -12,7 +12,7 @@ from termweave.functions import query_forms
 from termweave.functions.sql import Sql, identifier
 from termweave.functions.text import DEFAULT_ANALYZER
 from termweave.operators.joins import salted_join
-from termweave.sources.workspace import materialize_measured
+from termweave.sources.workspace import materialize, materialize_measured
 
 # Everything derived from a search is linear in its text, so the characters of a batch bound its
 # size. Each search is charged this many on top for its fixed columns.
@@ -22,14 +22,15 @@ BROADCAST_CHARACTERS = 1_200_000
 # Batches up to this size become filters on the files of a stored index.
 PUSHDOWN_CHARACTERS = 300
 
+PARSED_COLUMNS = ("route", "web_form", "prefix_form", "terms", "all_terms", "prefix", "conjunctive")
+
 
 def parsed(queries: DataFrame, analyzer: str = DEFAULT_ANALYZER, short_length: int = 0) -> DataFrame:
     """Add everything that matching and ranking need to know about ``query_text``.
 
     The short route has no web form and ranks by the prefix form; ``terms`` and ``prefix`` belong to
-    the form that ranks. ``lone_term`` marks a plain single word, which index entries alone answer.
+    the form that ranks.
     """
-    only_clause = "array(array(named_struct('terms', array({}), 'negated', false)))".format
     return (
         queries.selectExpr("*", f"{query_forms.route('query_text', short_length)} AS route")
         .selectExpr(
@@ -41,14 +42,10 @@ def parsed(queries: DataFrame, analyzer: str = DEFAULT_ANALYZER, short_length: i
         .selectExpr(
             "*",
             query_forms.distinct_terms("if(route = 'short', prefix_form, web_form)") + " AS terms",
+            query_forms.distinct_terms("concat(web_form, prefix_form)") + " AS all_terms",
             f"if(route = 'short', {query_forms.prefix_of('prefix_form')}, NULL) AS prefix",
             f"{query_forms.is_conjunctive('web_form')} AS conjunctive",
         )
-        .selectExpr(
-            "*",
-            f"""prefix_form = {only_clause("concat(get(terms, 0), '*')")}
-                AND (route = 'short' OR web_form = {only_clause("get(terms, 0)")}) AS lone_term""",
-        )
     )
 
 
@@ -62,7 +59,6 @@ class QueryBatch:
         scope: columns in which a row must equal the search, such as the shop.
         options: further request columns that a search's own filter or order reads.
         n_characters: an upper bound on the size of all searches together.
-        n_compound: an upper bound on the searches that are not a lone term.
         n_unanchored: an upper bound on the searches with a group that only excludes.
     """
 
@@ -71,7 +67,6 @@ class QueryBatch:
     scope: tuple[str, ...]
     options: tuple[str, ...]
     n_characters: int
-    n_compound: int
     n_unanchored: int
 
     @classmethod
@@ -98,7 +93,6 @@ class QueryBatch:
         searches, measures = materialize_measured(
             parsed(numbered, analyzer, short_length),
             n_characters="coalesce(sum(n_characters), 0)",
-            n_compound="count_if(NOT lone_term)",
             n_unanchored="count_if(exists(web_form, clauses -> NOT array_contains(clauses.negated, false)))",
         )
         identity = f"struct({', '.join(columns)}) AS identity"
@@ -130,7 +124,7 @@ class QueryBatch:
         keys = [*self.scope, key]
         if self.is_small:
             return entries.join(F.broadcast(probes), keys)
-        return salted_join(entries, probes, keys, "search_no")
+        return salted_join(entries, materialize(probes), keys, "search_no")
 
     def with_both_sides(self, pairs: DataFrame, rows: DataFrame, *search_columns: Sql) -> DataFrame:
         """Add columns of the search and all of ``rows`` to pairs of ``search_no`` and ``row_key``.

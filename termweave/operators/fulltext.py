@@ -1,9 +1,7 @@
 """Full-text matching and ranking.
 
-The term index narrows the field and the row's vector decides. Each group of a query names its
-three longest required terms, and one join with the index finds the rows that hold all three. Only
-those rows are tested for phrases, exclusions and the remaining terms, so a long query costs no
-more index work than a short one. A lone term is answered from its index entries alone.
+The term index narrows the field and often decides alone (see ``term_lookup``). Only where word
+positions or further terms matter are the rows' vectors fetched and tested.
 """
 
 from collections.abc import Sequence
@@ -12,152 +10,106 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termweave.functions import query_forms, ranking
-from termweave.functions.matching import matches, occurrence_lists
-from termweave.functions.sql import Sql, identifier, let, string
+from termweave.functions.matching import excerpt, matches, occurrence_lists
+from termweave.functions.sql import Sql, let, struct
 from termweave.functions.vectors import vector_length
-from termweave.operators.batch import QueryBatch
+from termweave.operators.batch import PARSED_COLUMNS, QueryBatch
 from termweave.operators.index import Index
 from termweave.operators.joins import broadcast_if_few
+from termweave.operators.proximity import with_proximity
+from termweave.operators.term_lookup import candidate_pairs
 from termweave.settings import Settings
 from termweave.sources.workspace import materialize, materialize_measured
 
 # Expressions over a parsed query (see ``batch.parsed``) and a row's ``search_vector``.
 BOTH_FORMS = "concat(web_form, prefix_form)"
-BY_WEB = matches("web_form", "search_vector")
-BY_PREFIX = matches("prefix_form", "search_vector")
-BY_TEXT = matches(BOTH_FORMS, "search_vector")
+BY_WEB = matches("web_form")
+BY_PREFIX = matches("prefix_form")
+BY_TEXT = f"({BY_WEB} OR {BY_PREFIX})"
+TERM_LISTS = occurrence_lists("terms", "prefix")
 _RANKED_FORM = "if(route = 'short', prefix_form, web_form)"
-TERM_LISTS = occurrence_lists("terms", "prefix", "search_vector")
-COVERS = ranking.covers(_RANKED_FORM, "search_vector")
+COVERS = ranking.covers(_RANKED_FORM)
 
-_PARSED_COLUMNS = ("route", "web_form", "prefix_form", "terms", "prefix", "conjunctive")
+_PAIR = ("search_no", "row_key")
 
-# Prefixes are joined on equal heads. An entry is offered under heads of these lengths, and a probe
-# asks for the longest one that it fills.
-_HEAD_LENGTHS = (1, 3, 6)
-# Shorter terms are so common that they name a group only if it has nothing longer.
-_SELECTIVE_LENGTH = 3
-# A group owns three neighbouring bits of a long; groups past the 21st share, which admits more rows.
-_MASK_BITS = 63
-_FIRST_BITS = sum(1 << bit for bit in range(0, _MASK_BITS, 3))
 
+def if_matching(finding: Sql) -> Sql:
+    """An array with ``finding`` for a candidate that is a full-text match, and otherwise empty.
 
-def text_rank(settings: Settings) -> Sql:
-    """The normalized rank of ``search_vector`` for the parsed query beside it."""
-    weights, mask = settings.rank_weights, settings.rank_normalization
-    sizes = vector_length("search_vector"), "size(search_vector)"
-    if settings.rank_function == "cover_density":
-        bindings = {"found_covers": COVERS, "raw": raw_cover_rank("found_covers", weights)}
-        return let(bindings, ranking.normalized("raw", mask, *sizes, ranking.cover_spread("found_covers")))
-    return let({"raw": raw_frequency_rank(weights)}, ranking.normalized("raw", mask, *sizes))
+    Exploding this acts as a filter, but Spark does not push it beneath the step that cuts the vector down.
+    """
+    return f"if(is_certain OR {BY_TEXT}, array({finding}), array())"
 
 
-def raw_frequency_rank(weights: Sequence[float] = ranking.DEFAULT_WEIGHTS) -> Sql:
-    """The default measure before normalization: proximity if conjunctive, otherwise term frequency."""
-    proximity = ranking.proximity_rank(ranking.pair_strengths("lists", weights))
-    frequency = ranking.frequency_rank("lists", "size(terms)", weights)
-    return let({"lists": TERM_LISTS}, f"if(conjunctive, {proximity}, {frequency})")
+def frequency_parts(weights: Sequence[float] = ranking.DEFAULT_WEIGHTS) -> dict[str, Sql]:
+    """What the default measure needs. After ``with_proximity`` it is ``frequency + proximity``.
+
+    A conjunctive query is ranked by proximity and any other by term frequency; the unused one is 0.
+    """
+    return {
+        "frequency": f"if(conjunctive, 0D, {ranking.frequency_rank(TERM_LISTS, 'size(terms)', weights)})",
+        "lists": f"if(conjunctive, {TERM_LISTS}, array())",
+    }
 
 
 def raw_cover_rank(found_covers: Sql, weights: Sequence[float] = ranking.DEFAULT_WEIGHTS) -> Sql:
     """Cover density before normalization; negated terms play no part in it."""
     plain_terms = query_forms.distinct_terms(query_forms.without_negations(_RANKED_FORM))
-    lists = {"plain_terms": plain_terms, "lists": occurrence_lists("plain_terms", "prefix", "search_vector")}
+    lists = {"plain_terms": plain_terms, "lists": occurrence_lists("plain_terms", "prefix")}
     return let(lists, ranking.cover_rank(found_covers, "lists", weights))
 
 
 def candidates(index: Index, batch: QueryBatch, form: Sql = BOTH_FORMS) -> DataFrame:
-    """Parsed searches beside the ``search_vector`` of every row that may match ``form``.
+    """Parsed searches beside every row that may match ``form``, with ``is_certain`` if it does.
 
-    Negated clauses exclude nothing yet.
+    The row's ``search_vector`` is cut down to what the search needs; ``length`` and ``n_terms``
+    describe the whole vector.
     """
-    pairs, measures = materialize_measured(_candidate_pairs(index, batch, form).drop("value"), n_pairs="count(*)")
+    pairs, measures = materialize_measured(
+        candidate_pairs(index, batch, form).select(*_PAIR, "is_certain", "may_complete"), n_pairs="count(*)"
+    )
     return _with_vectors(pairs, measures["n_pairs"], index, batch)
 
 
 def text_hits(index: Index, batch: QueryBatch, settings: Settings) -> DataFrame:
     """``search_no``, ``row_key`` and ``text_rank`` of every full-text match; cheap to read again."""
     entries_suffice = settings.rank_function == "frequency" and settings.rank_normalization in (0, 32)
-    settled = "lone_term" if entries_suffice else "false"
+    is_settled = "is_certain AND (NOT conjunctive OR n_found < 2)" if entries_suffice else "false"
+    rank = f"if(conjunctive, 0D, {ranking.saturated('frequency') if settings.rank_normalization else 'frequency'})"
     pairs, measures = materialize_measured(
-        _candidate_pairs(index, batch, BOTH_FORMS, settings.rank_weights), n_open=f"count_if(NOT {settled})"
+        candidate_pairs(index, batch, BOTH_FORMS, settings.rank_weights).selectExpr(
+            *_PAIR,
+            "is_certain",
+            "may_complete AND NOT (is_certain AND conjunctive) AS may_complete",
+            f"if({is_settled}, {rank}, NULL) AS text_rank",
+        ),
+        n_open="count_if(text_rank IS NULL)",
     )
-    rank = ranking.normalized("value", settings.rank_normalization & 32, "1", "1")
-    hits = pairs.where(settled).selectExpr("search_no", "row_key", f"{rank} AS text_rank")
+    settled = pairs.where("text_rank IS NOT NULL").select(*_PAIR, "text_rank")
     if not measures["n_open"]:
-        return hits
-    confirmed = (
-        _with_vectors(pairs.where(f"NOT {settled}"), measures["n_open"], index, batch)
-        .where(BY_TEXT)
-        .selectExpr("search_no", "row_key", f"{text_rank(settings)} AS text_rank")
-    )
-    return hits.unionByName(materialize(confirmed))
+        return settled
+    open_pairs = _with_vectors(pairs.where("text_rank IS NULL").drop("text_rank"), measures["n_open"], index, batch)
+    return settled.unionByName(materialize(_ranked_matches(open_pairs, settings)))
 
 
-def _with_vectors(pairs: DataFrame, n_pairs: int, index: Index, batch: QueryBatch) -> DataFrame:
-    narrow = broadcast_if_few(pairs.select("search_no", "row_key"), n_pairs)
-    return batch.with_both_sides(narrow, index.vectors.select("row_key", "search_vector"), *_PARSED_COLUMNS)
-
-
-def _candidate_pairs(
-    index: Index, batch: QueryBatch, form: Sql, weights: Sequence[float] = ranking.DEFAULT_WEIGHTS
-) -> DataFrame:
-    """Pairs whose row holds the named terms of some group; ``value`` is a lone term's raw rank."""
-    probes = _probes(batch, form)
-    entries = _entries(index, batch, probes, weights)
-    pairs = (
-        batch.look_up(entries, probes, "head")
-        .where("if(is_prefix, startswith(term, wanted), term = wanted)")
-        .groupBy("search_no", "row_key", "lone_term")
-        .agg(F.expr("bit_or(bits) AS bits"), F.expr("sum(if(all_count OR term = wanted, value, 0D)) AS value"))
-        .where(f"(bits & shiftright(bits, 1) & shiftright(bits, 2) & {_FIRST_BITS}L) != 0")
-        .drop("bits")
-    )
-    return index.admitted(pairs)
-
+def _ranked_matches(pairs: DataFrame, settings: Settings) -> DataFrame:
+    """The normalized ``text_rank`` of those candidates that match."""
+    weights, mask = settings.rank_weights, settings.rank_normalization
+    kept = [*_PAIR, "length", "n_terms"] if mask % 32 else _PAIR
+    if settings.rank_function == "cover_density":
+        parts = {"density": raw_cover_rank("found_covers", weights), "spread": ranking.cover_spread("found_covers")}
+        found = pairs.selectExpr(*kept, f"inline({if_matching(let({'found_covers': COVERS}, struct(parts)))})")
+        rank = ranking.normalized("density", mask, "length", "n_terms", "spread")
+    else:
+        found = pairs.selectExpr(*kept, f"inline({if_matching(struct(frequency_parts(weights)))})")
+        found = with_proximity(found, weights)
+        rank = ranking.normalized("(frequency + proximity)", mask, "length", "n_terms")
+    return found.selectExpr(*_PAIR, f"{rank} AS text_rank")
 
-def _probes(batch: QueryBatch, form: Sql) -> DataFrame:
-    """One row per search and named term, with the bits that it sets.
 
-    A group with fewer than three terms repeats one. A group that only excludes names the empty
-    term, which every row holds.
-    """
-    by_length = f"""sort_array(transform(
-        {query_forms.distinct_terms("array(clauses)")},
-        word -> named_struct('length', length(word), 'word', word)), false).word"""
-    selective = f"filter({by_length}, (word, i) -> i = 0 OR length(word) >= {_SELECTIVE_LENGTH})"
-    three = let({"named": selective}, "transform(array(0, 1, 2), i -> coalesce(get(named, i), get(named, 0), ''))")
-    bits = f"""aggregate(
-        transform(slots, (word, i) -> if(word = wanted, shiftleft(1L, i % {_MASK_BITS}), 0L)),
-        0L, (so_far, bit) -> so_far | bit)"""
-    probe = f"named_struct('wanted', wanted, 'is_prefix', wanted <=> unfinished, 'bits', {bits})"
-    shortest, middle, longest = _HEAD_LENGTHS
-    head_length = f"""CASE WHEN NOT is_prefix OR length(wanted) >= {longest} THEN {longest}
-        WHEN length(wanted) >= {middle} THEN {middle} ELSE {shortest} END"""
-    return (
-        batch.searches.selectExpr(
-            "search_no",
-            *map(identifier, batch.scope),
-            "lone_term",
-            "route = 'short' AS all_count",
-            f"{query_forms.prefix_of('prefix_form')} AS unfinished",
-            f"flatten(transform({query_forms.without_negations(form)}, clauses -> {three})) AS slots",
-        )
-        .selectExpr("* EXCEPT (unfinished, slots)", f"inline(transform(array_distinct(slots), wanted -> {probe}))")
-        .selectExpr("*", f"substring(wanted, 1, {head_length}) AS head")
+def _with_vectors(pairs: DataFrame, n_pairs: int, index: Index, batch: QueryBatch) -> DataFrame:
+    vectors = index.vectors.selectExpr(
+        "row_key", "search_vector", f"{vector_length('search_vector')} AS length", "size(search_vector) AS n_terms"
     )
-
-
-def _entries(index: Index, batch: QueryBatch, probes: DataFrame, weights: Sequence[float]) -> DataFrame:
-    """The term entries that the probes may need, with their value, once under each of their heads."""
-    entries = index.terms
-    if index.is_sorted and batch.is_tiny:
-        wanted = {probe.wanted for probe in probes.select("wanted").collect() if probe.wanted}
-        entries = entries.where(" OR ".join(f"startswith(term, {string(word)})" for word in sorted(wanted)) or "false")
-    carried = ["row_key", *map(identifier, batch.scope)]
-    entries = entries.selectExpr(*carried, "term", f"{ranking.term_value('occurrences', weights)} AS value")
-    if batch.n_unanchored:
-        entries = entries.unionByName(index.vectors.selectExpr(*carried, "'' AS term", "0D AS value"))
-    *shorter, longest = _HEAD_LENGTHS
-    heads = [f"if(length(term) > {length}, substring(term, 1, {length}), NULL)" for length in shorter]
-    return entries.selectExpr("*", f"explode(array({', '.join(heads)}, substring(term, 1, {longest}))) AS head")
+    joined = batch.with_both_sides(broadcast_if_few(pairs, n_pairs), vectors, *PARSED_COLUMNS)
+    return joined.withColumn("search_vector", F.expr(excerpt("all_terms", keep_all="may_complete")))

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termweave.functions.sql import Sql, identifier
+from termweave.functions.text import terms
 from termweave.functions.trigrams import trigram_number, trigram_set
-from termweave.functions.vectors import search_text, search_vector
+from termweave.functions.vectors import search_text, search_vector, sorted_tokens
 from termweave.operators.filters import Filter
 from termweave.operators.joins import spread
 from termweave.settings import IndexSpec
@@ -20,12 +21,22 @@ _KEYED_FRAMES = ("vectors", "texts", "terms", "trigrams")
 
 
 def with_search_columns(table: DataFrame, spec: IndexSpec) -> DataFrame:
-    """Add ``search_vector`` and ``search_text``. Spark computes only those that are used later."""
+    """Add ``search_vector`` and ``search_text``. Spark computes only those that are used later.
+
+    Analyzing and sorting are steps of their own because Spark compiles nothing below a lambda.
+    """
     spec.check(table.schema)
-    return spread(table.drop(*DERIVED_COLUMNS), spec.key).selectExpr(
-        "*",
-        f"{search_vector(spec.weights, spec.analyzer)} AS search_vector",
-        f"{search_text(spec.weights, spec.max_length)} AS search_text",
+    term_arrays = {f"_terms_{number}": weight for number, weight in enumerate(spec.weights.values())}
+    analyzed = (f"{terms(identifier(c), spec.analyzer)} AS {name}" for c, name in zip(spec.weights, term_arrays))
+    return (
+        spread(table.drop(*DERIVED_COLUMNS), spec.key)
+        .selectExpr("*", *analyzed)
+        .selectExpr("*", f"{sorted_tokens(term_arrays)} AS _tokens")
+        .selectExpr(
+            f"* EXCEPT (_tokens, {', '.join(term_arrays)})",
+            f"{search_vector('_tokens')} AS search_vector",
+            f"{search_text(spec.weights, spec.max_length)} AS search_text",
+        )
     )
 
 

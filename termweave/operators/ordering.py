@@ -40,6 +40,13 @@ def best_first(score: str, key: str) -> list[SortKey]:
     return [order_by(score, "desc"), order_by(key)]
 
 
+def group_size_bound(rows: DataFrame, group: Sequence[str], n_rows: int) -> int:
+    """A ``largest_group`` for ``with_places``. Groups are counted only if all ``n_rows`` are too many."""
+    if n_rows <= MAX_WINDOW_ROWS:
+        return n_rows
+    return rows.groupBy(*group).count().agg(F.max("count")).first()[0]
+
+
 def with_places(
     rows: DataFrame,
     group: Sequence[str],

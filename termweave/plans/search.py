@@ -11,7 +11,7 @@ from termweave.operators.filters import Filter
 from termweave.operators.fulltext import text_hits
 from termweave.operators.fuzzy import fuzzy_hits, with_similarity
 from termweave.operators.index import Index
-from termweave.operators.ordering import SortKey
+from termweave.operators.ordering import SortKey, group_size_bound
 from termweave.plans.paging import EVERYTHING, Paging
 from termweave.plans.results import RESERVED_COLUMNS, Extent, Results, in_context
 from termweave.settings import DEFAULTS, Settings
@@ -48,7 +48,7 @@ def search(
         queries: the string, or the requests, whose other columns are passed through to the results.
         settings: the strategy and how hits are scored.
         where: filters that all requests share. They hold in every pass.
-        order: replaces the order by score. The key always breaks ties.
+        order: replaces the order by score, which it can read as ``hit.score``. The key breaks ties.
         paging: the limit or page of each request.
         scope: included columns in which a row must equal the request, such as a shop or tenant.
         options: request columns that ``accept`` or ``order`` read.
@@ -82,24 +82,19 @@ def search(
     if settings.query_strategy == "hybrid":
         short = batch.searches.where("route = 'short'").select("search_no")
         hits = hits.join(batch.per_search(short), "search_no", "left_semi")
-    n_hybrid_hits = 0
+    n_hits, most_hits = measures["all_text_hits"], measures["most_text_hits"]
     if measures["hybrid_characters"]:
         fallen_back = batch.part(decided.where("is_hybrid"), measures["hybrid_characters"])
         hybrid = _hybrid_hits(index, fallen_back, settings, by_text, measures["hybrid_text_hits"], accept)
         hybrid, hybrid_measures = materialize_measured(hybrid, n_hits="count(*)")
         hits = hits.unionByName(hybrid.selectExpr("*", "true AS is_hybrid"))
-        n_hybrid_hits = hybrid_measures["n_hits"]
+        n_hits += hybrid_measures["n_hits"]
+        most_hits = max(most_hits, group_size_bound(hybrid, ["search_no"], hybrid_measures["n_hits"]))
 
     scored = hits.selectExpr(
         "* EXCEPT (text_rank)", "text_rank IS NOT NULL AS by_text", "coalesce(text_rank, 0D) AS text_rank"
     ).selectExpr("*", f"{score(settings)} AS score")
-    extent = Extent(
-        n_requests=measures["n_requests"],
-        n_hits=measures["all_text_hits"] + n_hybrid_hits,
-        most_hits=measures["most_text_hits"] + n_hybrid_hits,
-        depth=measures["depth"],
-        same_paging=measures["same_paging"],
-    )
+    extent = Extent(measures["n_requests"], n_hits, most_hits, measures["depth"], measures["same_paging"])
     return Results(index, batch, tuple(queries.columns), decided, scored, tuple(order), extent)
 
 
