@@ -77,4 +77,5 @@ def _suffix_rules(replacements: Mapping[str, str], stem_end: str) -> Iterator[tu
         rule = f"{suffix[len(kept) :]}{_END}(?<={stem_end}{is_longest}{suffix})"
         by_ending.setdefault(replacement[len(kept) :], []).append(rule)
     for ending in sorted(by_ending, reverse=True):
-        yield "|".join(by_ending[ending]), ending
+        initials = "".join(sorted({rule[0] for rule in by_ending[ending]}))
+        yield f"(?=[{initials}][a-zY]{{0,6}}+{_END})(?:{'|'.join(by_ending[ending])})", ending

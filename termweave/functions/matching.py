@@ -4,23 +4,31 @@ from termweave.functions.query_forms import bare, is_prefix
 from termweave.functions.sql import Sql, let
 from termweave.functions.vectors import position
 
-_MAX_EXCERPT_TERMS = 4
+_FEW_TERMS = 4
 
 
-def excerpt(terms: Sql, keep_all: Sql) -> Sql:
-    """The entries of the vector for a few distinct terms, or all of it if there are many or ``keep_all``.
+def short_excerpt(terms: Sql, may_complete: Sql) -> Sql:
+    """The vector cut down to a few distinct terms; one that the row lacks maps to null.
 
     A lookup scans the map, and inside a lambda it does so in the interpreter. Made here, the scans
-    of the whole vector are compiled and happen once.
+    of the whole vector are compiled and happen once. It stays whole if completions may be needed.
     """
-    entries = ", ".join(f"search_vector[get({terms}, {i})]" for i in range(_MAX_EXCERPT_TERMS))
+    entries = ", ".join(f"search_vector[get({terms}, {i})]" for i in range(_FEW_TERMS))
     few = f"map_from_arrays({terms}, slice(array({entries}), 1, size({terms})))"
-    return f"if({keep_all} OR size({terms}) > {_MAX_EXCERPT_TERMS}, search_vector, {few})"
+    return f"if({may_complete} OR size({terms}) > {_FEW_TERMS}, search_vector, {few})"
+
+
+def long_excerpt(terms: Sql, prefix: Sql) -> Sql:
+    """The vector cut down to more terms than ``short_excerpt`` takes, and to the completions of ``prefix``."""
+    kept = {"kept": f"array_union(array_intersect(map_keys(search_vector), {terms}), {completions(prefix)})"}
+    many = let(kept, "map_from_arrays(kept, transform(kept, known -> search_vector[known]))")
+    return f"if(size({terms}) > {_FEW_TERMS}, {many}, search_vector)"
 
 
 def completions(prefix: Sql) -> Sql:
     """The row's terms that start with ``prefix``."""
-    return let({"stem": prefix}, "filter(map_keys(search_vector), known -> startswith(known, stem))")
+    completes = "startswith(known, stem) AND search_vector[known] IS NOT NULL"
+    return let({"stem": prefix}, f"filter(map_keys(search_vector), known -> {completes})")
 
 
 def occurrence_lists(terms: Sql, prefix: Sql) -> Sql:

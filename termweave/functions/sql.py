@@ -41,6 +41,16 @@ def let(bindings: Mapping[str, Sql], body: Sql) -> Sql:
     return body
 
 
+def never_null(bits: Sql) -> Sql:
+    """Declare a long to be always present, or Spark would compute it a second time to test for null."""
+    return f"coalesce({bits}, 0L)"
+
+
+def eagerly(value: Sql) -> Sql:
+    """Compute a column once per row; compiled code would defer it into the next join, once per pair."""
+    return let({"computed": value}, "computed")
+
+
 def total(numbers: Sql) -> Sql:
     """Sum an array of doubles; an empty array gives 0."""
     return f"aggregate({numbers}, 0D, (so_far, addend) -> so_far + addend)"

@@ -4,17 +4,10 @@ from termweave.functions.sql import Sql, double, let
 from termweave.functions.text import WORD_CHARACTERS, lowered
 
 
-def padded(text: Sql) -> Sql:
-    """The lower-cased words of a text, each after two spaces, with a space at the end.
-
-    A trigram belongs to the text exactly if it is a substring of this form.
-    """
-    return f"concat('  ', regexp_replace({lowered(text)}, r'[^{WORD_CHARACTERS}]+', '  '), ' ')"
-
-
 def trigram_list(text: Sql) -> Sql:
     """The trigrams of a text, word by word and with repeats: 'Ab' gives '  a', ' ab', 'ab '."""
-    return f"regexp_extract_all({padded(text)}, '(?=(.[^ ].|  [^ ])).', 1)"
+    padded = f"concat('  ', regexp_replace({lowered(text)}, r'[^{WORD_CHARACTERS}]+', '  '), ' ')"
+    return f"regexp_extract_all({padded}, '(?=(.[^ ].|  [^ ])).', 1)"
 
 
 def trigram_set(text: Sql) -> Sql:
@@ -28,9 +21,9 @@ def trigram_number(trigram: Sql) -> Sql:
     return f"(shiftleft({first}, 42) | shiftleft({second}, 21) | {third})"
 
 
-def shared_count(trigrams: Sql, padded_text: Sql) -> Sql:
-    """How many trigrams of a set a padded text has."""
-    return f"size(filter({trigrams}, gram -> contains({padded_text}, gram)))"
+def shared_count(set_a: Sql, set_b: Sql) -> Sql:
+    """How many trigrams two sets share. The second is hashed, so it should be the smaller."""
+    return f"size(array_intersect({set_a}, {set_b}))"
 
 
 def jaccard(shared: Sql, size_a: Sql, size_b: Sql) -> Sql:
@@ -42,12 +35,17 @@ def jaccard(shared: Sql, size_a: Sql, size_b: Sql) -> Sql:
     return f"({shared} / greatest({size_a} + {size_b} - {shared}, 1))"
 
 
+def set_similarity(set_a: Sql, set_b: Sql) -> Sql:
+    """The ``jaccard`` similarity of two sets."""
+    return jaccard(shared_count(set_a, set_b), f"size({set_a})", f"size({set_b})")
+
+
 def sizes_allow(size_a: Sql, size_b: Sql, threshold: float) -> Sql:
     """Whether sets of these sizes could be similar enough, were one contained in the other."""
     return f"least({size_a}, {size_b}) + 1e-9 >= {double(threshold)} * greatest({size_a}, {size_b})"
 
 
-def best_extent(query_trigrams: Sql, padded_text: Sql, set_size: Sql, whole_words: bool) -> Sql:
+def best_extent(row_set: Sql, query_trigrams: Sql, whole_words: bool) -> Sql:
     """The highest similarity between a row's set and any stretch of the query's trigram list.
 
     With ``whole_words`` a stretch starts and ends at word boundaries. Each possible start takes
@@ -60,7 +58,7 @@ def best_extent(query_trigrams: Sql, padded_text: Sql, set_size: Sql, whole_word
     distance_back = f"array_position(reverse(slice({query_trigrams}, 1, i)), gram)"
     steps = f"""transform({query_trigrams}, (gram, i) -> named_struct(
         'gram', gram,
-        'found', contains({padded_text}, gram),
+        'found', array_contains(common, gram),
         'previous', if(array_position({query_trigrams}, gram) > i, -1, i - {distance_back})))"""
     best_from_start = f"""aggregate(
         slice(steps, start + 1, size(steps)),
@@ -68,8 +66,8 @@ def best_extent(query_trigrams: Sql, padded_text: Sql, set_size: Sql, whole_word
         (seen, step) -> named_struct(
             'shared', {shared},
             'extra', {extra},
-            'best', if({closes}, greatest(seen.best, {shared} / ({set_size} + {extra})), seen.best))).best"""
+            'best', if({closes}, greatest(seen.best, {shared} / (size({row_set}) + {extra})), seen.best))).best"""
     return let(
-        {"steps": steps},
+        {"common": f"array_intersect({row_set}, {query_trigrams})", "steps": steps},
         f"coalesce(array_max(transform(steps, (opening, start) -> if({opens}, {best_from_start}, 0D))), 0D)",
     )

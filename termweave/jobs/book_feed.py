@@ -77,7 +77,8 @@ def link_feed_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     known = read_table(spark, data_dir, "books").select("book_id")
     unknown = read_table(spark, data_dir, "book_feed").join(known, "book_id", "left_anti")
     compared_text = f"{search_text(['title', 'author'], 0)} AS search_text"
-    lines = materialize(parsed_feed(unknown).where("verdict = 'ok'").selectExpr("line_id", "shop_id", compared_text))
+    judged = materialize(parsed_feed(unknown).selectExpr("line_id", "shop_id", compared_text, "verdict"))
+    lines = judged.where("verdict = 'ok'").drop("verdict")
     books = spread(live_books(spark, data_dir), "book_id").selectExpr("book_id", "shop_id", compared_text)
     nearest = (
         similar_within(lines, books, SHOP, "line_id", DEFAULTS.trigram_threshold)
@@ -89,3 +90,6 @@ def link_feed_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return lines.select("line_id").join(nearest, "line_id", "left").fillna(0, ["n_candidates"])
+
+
+JOBS = (validate_book_feed, load_book_feed, link_feed_to_catalog)

@@ -25,3 +25,6 @@ def search_stemmed_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same search under the English analyzer: stop words are ignored and inflections match."""
     spec = replace(DOCUMENTS, analyzer="english")
     return _first_pages(spark, data_dir, Index.of(read_table(spark, data_dir, "documents"), spec))
+
+
+JOBS = (search_long_documents, search_stemmed_language)

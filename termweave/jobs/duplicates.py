@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from termweave.jobs.corpora import TRACKS
 from termweave.operators.components import connected_components
 from termweave.operators.index import texts_of
+from termweave.operators.joins import lookup_join
 from termweave.operators.similarity_join import SimilarityGraph
 from termweave.sources.tables import read_table
-from termweave.sources.workspace import materialize
+from termweave.sources.workspace import materialize_measured
 
 SAME_PLACE_SIMILARITY = 0.7
 
@@ -26,12 +27,17 @@ def cluster_similar_tracks(spark: SparkSession, data_dir: str, threshold: float
     """
     tracks = read_table(spark, data_dir, "tracks")
     graph = SimilarityGraph.of(texts_of(tracks, TRACKS), threshold)
-    rooted = materialize(
-        graph.members.join(connected_components(graph.links), "node", "left").selectExpr(
+    roots = connected_components(graph.links)
+    rooted, measures = materialize_measured(
+        lookup_join(graph.members, roots, ["node"], graph.most_copies, "left").selectExpr(
             "row_key AS track_id", "coalesce(root, node) AS root"
-        )
+        ),
+        n_tracks="count(*)",
     )
     clusters = rooted.groupBy("root").agg(F.expr("min(track_id) AS first_id"), F.expr("count(*) AS size"))
-    return tracks.join(rooted.join(clusters, "root"), "track_id", "left").selectExpr(
+    return tracks.join(lookup_join(rooted, clusters, ["root"], measures["n_tracks"]), "track_id", "left").selectExpr(
         "track_id", "coalesce(first_id, track_id) AS cluster_id", "coalesce(size, 1) AS cluster_size"
     )
+
+
+JOBS = (similar_track_pairs, cluster_similar_tracks)

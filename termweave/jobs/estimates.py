@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from termweave.functions.query_forms import trigram_text
 from termweave.functions.sql import double
 from termweave.functions.text import terms
-from termweave.functions.trigrams import trigram_list
+from termweave.functions.trigrams import trigram_set
 from termweave.functions.vectors import search_text
 from termweave.jobs.corpora import BOOKS, book_queries, live_books
 from termweave.jobs.query_parsing import logged_texts
@@ -44,15 +44,18 @@ def approx_match_totals(spark: SparkSession, data_dir: str, sampled_books: int =
     def counted(part: Index, searches: QueryBatch) -> DataFrame:
         return text_hits(part, searches, FTS_ONLY).groupBy("search_no").count()
 
-    fraction = sampled_books / max(index.vectors.count(), 1)
-    if fraction >= 1:
+    n_books = index.vectors.count()
+    if n_books <= sampled_books:
         totals = counted(index, batch)
     else:
-        broad = counted(index.sample(fraction), batch).where(f"count >= {TRUSTED_SAMPLE_MATCHES}")
-        scaled = materialize(broad.selectExpr("search_no", f"bigint(rint(count / {double(fraction)})) AS count"))
+        sample = index.sample(sampled_books / n_books)
+        scale = double(n_books / max(sample.vectors.count(), 1))
+        broad = counted(sample, batch).where(f"count >= {TRUSTED_SAMPLE_MATCHES}")
+        scaled = materialize(broad.selectExpr("search_no", f"bigint(rint(count * {scale})) AS count"))
         selective = batch.part(batch.searches.join(scaled, "search_no", "left_anti"), batch.n_characters)
         totals = scaled.unionByName(counted(index, selective))
-    return batch.requests.join(totals, "search_no", "left").selectExpr("query_id", "coalesce(count, 0) AS estimated_total")
+    per_search = batch.searches.join(totals, "search_no", "left").select("identity", "count")
+    return batch.requests_with(per_search).selectExpr("query_id", "coalesce(count, 0) AS estimated_total")
 
 
 def approx_fuzzy_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,19 +70,18 @@ def approx_index_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The books are read once; the overall figures come from merging the shops' sketches.
     """
-    items = f"""stack(3,
-        'book', array(string(NULL)),
-        'term', array_distinct({terms(search_text(BOOKS.weights, 0))}),
-        'trigram', {trigram_list(search_text(BOOKS.weights, BOOKS.max_length))}) AS (kind, items)"""
+    term_set = f"array_distinct({terms(search_text(BOOKS.weights, 0))})"
     per_shop = (
         spread(read_table(spark, data_dir, "books"), "book_id")
-        .selectExpr("shop_id", items)
-        .selectExpr("shop_id", "kind", "explode(items) AS item")
+        .sortWithinPartitions("shop_id")
+        .selectExpr("shop_id", f"{term_set} AS term", f"{trigram_set(search_text(BOOKS.weights, BOOKS.max_length))} AS gram")
+        .selectExpr("shop_id", "posexplode_outer(arrays_zip(term, gram)) AS (number, items)")
+        .selectExpr("shop_id", "number", *(f"nvl2(items.{n}, xxhash64(items.{n}), NULL) AS {n}" for n in ("term", "gram")))
         .groupBy("shop_id")
         .agg(
-            F.expr("count_if(kind = 'book') AS n_books"),
-            F.expr(f"hll_sketch_agg(if(kind = 'term', item, NULL), {SKETCH_BITS}) AS terms"),
-            F.expr(f"hll_sketch_agg(if(kind = 'trigram', item, NULL), {SKETCH_BITS}) AS trigrams"),
+            F.expr("count_if(coalesce(number, 0) = 0) AS n_books"),
+            F.expr(f"hll_sketch_agg(term, {SKETCH_BITS}) AS terms"),
+            F.expr(f"hll_sketch_agg(gram, {SKETCH_BITS}) AS trigrams"),
         )
     )
     return per_shop.rollup("shop_id").agg(
@@ -114,3 +116,6 @@ def approx_top_queries(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(f"estimated_count >= n_rows * {double(REPORTED_SHARE)}")
         .drop("n_rows")
     )
+
+
+JOBS = (approx_match_totals, approx_fuzzy_search, approx_index_size, approx_latency_percentiles, approx_top_queries)

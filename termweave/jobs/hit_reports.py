@@ -105,3 +105,6 @@ def query_set_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
         )
     )
     return output(spark, "query_set_report", out_dir).replace(report)
+
+
+JOBS = (facet_hits, hit_price_rollup, top_authors_per_query, recall_vs_substring, query_set_report)

@@ -101,3 +101,6 @@ def learn_trigram_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("max(n_test) AS n_test"),
         )
     )
+
+
+JOBS = (learn_score_weights, learn_rank_weights, learn_trigram_threshold)

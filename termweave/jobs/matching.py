@@ -26,7 +26,7 @@ def examine_books(books: DataFrame, queries: DataFrame, findings: Sql, form: Sql
     found = candidates(Index.of(books, BOOKS), batch, form).selectExpr(
         "search_no", "row_key AS book_id", f"inline({findings})"
     )
-    return batch.requests.select("search_no", "query_id").join(found, "search_no").drop("search_no")
+    return batch.search_numbers("query_id").join(found, "search_no").drop("search_no")
 
 
 def examine_all_books(spark: SparkSession, data_dir: str, findings: Sql, form: Sql = BOTH_FORMS) -> DataFrame:
@@ -99,7 +99,8 @@ def _similar_tracks(spark: SparkSession, data_dir: str, measure: str, column: st
     batch = QueryBatch.of(track_queries(spark, data_dir))
     index = Index.view(read_table(spark, data_dir, "tracks"), TRACKS)
     hits = fuzzy_hits(index, batch, DEFAULTS.override(trigram_function=measure))
-    return batch.requests.join(hits, "search_no").selectExpr("query_id", "row_key AS track_id", f"similarity AS {column}")
+    per_query = hits.join(batch.search_numbers("query_id"), "search_no")
+    return per_query.selectExpr("query_id", "row_key AS track_id", f"similarity AS {column}")
 
 
 def match_trigram_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,3 +116,16 @@ def match_word_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_strict_word_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracks that resemble some run of whole words of each query."""
     return _similar_tracks(spark, data_dir, "strict_word_similarity", "strict_similarity")
+
+
+JOBS = (
+    match_web_queries,
+    match_prefix_queries,
+    match_full_text,
+    match_phrases,
+    match_exclusions,
+    match_substring,
+    match_trigram_similarity,
+    match_word_similarity,
+    match_strict_word_similarity,
+)

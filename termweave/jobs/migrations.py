@@ -5,11 +5,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from termweave.concurrency import for_each_row
 from termweave.functions.sql import strings
 from termweave.functions.text import DEFAULT_ANALYZER, LANGUAGE_NEUTRAL_ANALYZERS
 from termweave.functions.vectors import LETTERS
 from termweave.jobs.corpora import SPECS, table_at
-from termweave.plans.fan_out import for_each_row
 from termweave.settings import DEFAULT_MAX_LENGTH, IndexSpec
 from termweave.sources.tables import read_table
 from termweave.sources.workspace import output_folder
@@ -63,3 +63,6 @@ def migrate_index_specs(spark: SparkSession, data_dir: str, out_dir: str | None
     return specs.join(sizes, "spec_id").selectExpr(
         "spec_id", "verdict", *(f"if(verdict = 'ok', {size}, NULL) AS {size}" for size in _SIZES)
     )
+
+
+JOBS = (migrate_index_specs,)

@@ -61,3 +61,6 @@ def route_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each request is blank, takes the short prefix route or runs the full strategy."""
     route, length = query_forms.route("query_text"), f"length({trimmed('query_text')})"
     return logged_requests(spark, data_dir, f"{route} AS route", f"{length} AS n_characters")
+
+
+JOBS = (clean_query_strings, parse_web_queries, parse_prefix_queries, route_queries)

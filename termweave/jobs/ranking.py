@@ -3,15 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from termweave.functions import ranking
-from termweave.functions.sql import Sql, let, rounded, struct
+from termweave.functions.sql import Sql, let, rounded, strings, struct
 from termweave.jobs.corpora import PAGE_SIZE, book_queries, live_books
 from termweave.jobs.matching import examine_all_books, examine_books
 from termweave.operators.fulltext import BOTH_FORMS, COVERS, TERM_LISTS, frequency_parts, if_matching, raw_cover_rank
+from termweave.operators.joins import broadcast_if_few
 from termweave.operators.ordering import best_first, with_places
 from termweave.operators.proximity import with_proximity
+from termweave.sources.workspace import materialize
 
 # No normalization, each one alone, and all together.
 COMPARED_MASKS = (0, 1, 2, 4, 8, 16, 32, 63)
+_RAW_RANKS = {"frequency": "(frequency + proximity)", "cover_density": "cover_rank"}
+_SPREADS = {"cover_density": "spread"}
+_VARIANTS = [(measure, mask) for measure in _RAW_RANKS for mask in COMPARED_MASKS]
+_BOUNDING_SHARE = 0.02
 
 
 def _with_covers(parts: dict[str, Sql]) -> Sql:
@@ -37,19 +43,44 @@ def rank_cover_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_length_normalizations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first page of live books of each query under both rank measures and every length normalization."""
+    """The first page of live books of each query under both rank measures and every length normalization.
+
+    Every match enters 16 lists. Any full page bounds the true one from below, so the page of a small
+    sample tells which matches are worth sorting.
+    """
     sizes = {"spread": ranking.cover_spread("found_covers"), "length": "length", "n_terms": "n_terms"}
     findings = if_matching(_with_covers(frequency_parts() | sizes))
-    found = with_proximity(examine_books(live_books(spark, data_dir), book_queries(spark, data_dir), findings))
-    measures = (("frequency", "(frequency + proximity)", None), ("cover_density", "cover_rank", "spread"))
-    variants = [
-        f"'{measure}', {mask}, {rounded(ranking.normalized(rank, mask, 'length', 'n_terms', spread), 9)}"
-        for measure, rank, spread in measures
-        for mask in COMPARED_MASKS
-    ]
-    scaled = found.selectExpr(
-        "query_id", "book_id", f"stack({len(variants)}, {', '.join(variants)}) AS (measure, mask, scaled_rank)"
+    queries = book_queries(spark, data_dir)
+    matches = materialize(with_proximity(examine_books(live_books(spark, data_dir), queries, findings)))
+    listing, order = ["query_id", "variant"], best_first("scaled_rank", "book_id")
+    last_of_sample = (
+        with_places(_rescaled(matches.sample(_BOUNDING_SHARE, seed=0)), listing, order, PAGE_SIZE)
+        .where(f"place = {PAGE_SIZE}")
+        .selectExpr(*listing, "scaled_rank AS last_rank", "book_id AS last_id")
+    )
+    contenders = (
+        _rescaled(matches)
+        .join(broadcast_if_few(last_of_sample, len(_VARIANTS) * queries.count()), listing, "left")
+        .where("last_id IS NULL OR scaled_rank > last_rank OR (scaled_rank = last_rank AND book_id <= last_id)")
+    )
+    measures, masks = zip(*_VARIANTS)
+    return with_places(contenders, listing, order, PAGE_SIZE).selectExpr(
+        "query_id",
+        f"array({strings(measures)})[variant] AS measure",
+        f"array{masks}[variant] AS mask",
+        "place",
+        "book_id",
+        "scaled_rank",
+    )
+
+
+def _rescaled(matches: DataFrame) -> DataFrame:
+    """One row per match and ``variant``, its index in ``_VARIANTS``, with the ``scaled_rank``."""
+    ranks = (
+        rounded(ranking.normalized(_RAW_RANKS[measure], mask, "length", "n_terms", _SPREADS.get(measure)), 9)
+        for measure, mask in _VARIANTS
     )
-    listing = ["query_id", "measure", "mask"]
-    ranked = with_places(scaled, listing, best_first("scaled_rank", "book_id"), PAGE_SIZE)
-    return ranked.select(*listing, "place", "book_id", "scaled_rank")
+    return matches.selectExpr("query_id", "book_id", f"posexplode(array({', '.join(ranks)})) AS (variant, scaled_rank)")
+
+
+JOBS = (rank_term_frequency, rank_term_proximity, rank_cover_density, rank_length_normalizations)

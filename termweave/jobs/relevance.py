@@ -9,14 +9,14 @@ from termweave.functions.trigrams import jaccard, shared_count, trigram_set
 from termweave.jobs.corpora import BOOKS, PAGE_SIZE
 from termweave.operators.batch import parsed
 from termweave.operators.fulltext import BY_TEXT, frequency_parts
-from termweave.operators.fuzzy import COMPARABLE_TEXT
 from termweave.operators.index import with_search_columns
+from termweave.operators.joins import lookup_join
 from termweave.operators.ordering import best_first, with_places
 from termweave.operators.proximity import with_proximity
 from termweave.plans.search import score
 from termweave.settings import HYBRID
 from termweave.sources.tables import read_table
-from termweave.sources.workspace import materialize
+from termweave.sources.workspace import materialize, materialize_measured
 
 IS_RELEVANT = "grade >= 2"
 
@@ -27,18 +27,17 @@ def judged_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     The pairs are given, so no index is needed: each judged book is analyzed once and meets only its
     own queries. The parsed query and the book's vector stay available as columns.
     """
-    grades = (
-        read_table(spark, data_dir, "judgments")
-        .where("grade BETWEEN 0 AND 3")
-        .groupBy("query_text", "book_id")
-        .agg(F.expr("avg(grade) AS grade"))
+    judgments = read_table(spark, data_dir, "judgments").where("grade BETWEEN 0 AND 3")
+    grades = judgments.groupBy("query_text", "book_id").agg(F.expr("avg(grade) AS grade"))
+    judged_ids, measures = materialize_measured(judgments.groupBy("book_id").count(), most="coalesce(max(count), 0)")
+    judged_books = read_table(spark, data_dir, "books").join(judged_ids, "book_id", "left_semi")
+    books = with_search_columns(judged_books, BOOKS).selectExpr(
+        "book_id", "search_vector", f"{trigram_set('search_text')} AS trigrams", "size(trigrams) AS n_trigrams"
     )
-    judged_books = read_table(spark, data_dir, "books").join(grades, "book_id", "left_semi")
-    books = with_search_columns(judged_books, BOOKS).selectExpr("book_id", "search_vector", *COMPARABLE_TEXT)
     return (
-        parsed(books.join(grades, "book_id"))
+        parsed(lookup_join(grades, books, ["book_id"], measures["most"]))
         .selectExpr("*", f"{BY_TEXT} AS by_text", f"{trigram_set('trigram_text')} AS asked")
-        .selectExpr("*", f"{shared_count('asked', 'padded_text')} AS n_shared")
+        .selectExpr("*", f"{shared_count('trigrams', 'asked')} AS n_shared")
         .selectExpr("*", f"{jaccard('n_shared', 'n_trigrams', 'size(asked)')} AS similarity")
     )
 
@@ -86,3 +85,6 @@ def evaluate_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr(*listing, "n_hits", f"try_divide(coalesce(gain, 0D), {ideal_gain}) AS ndcg", "recall")
         .where("strategy != 'ideal'")
     )
+
+
+JOBS = (score_judged_pairs, evaluate_ranking)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from termweave.functions.conditions import Fields
 from termweave.functions.sql import Sql
 from termweave.jobs.corpora import SHOP, output, stored_table
-from termweave.operators.joins import salted_join
+from termweave.operators.joins import salted_join, spread
 from termweave.operators.ordering import SortKey
 from termweave.plans.paging import Paging
 from termweave.plans.search import search
@@ -22,7 +22,7 @@ PASSES_FILTERS = f"{PASSES_TRASHED} AND {FIELDS.passes('conditions')}"
 def judged_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved searches, each with its first fault, or 'ok', as ``verdict``."""
     verdict = f"coalesce({FIELDS.verdict()}, if(take < 0 OR per_page < 1, 'bad_limit', 'ok'))"
-    return read_table(spark, data_dir, "saved_searches").selectExpr("*", f"{verdict} AS verdict")
+    return spread(read_table(spark, data_dir, "saved_searches"), "search_id").selectExpr("*", f"{verdict} AS verdict")
 
 
 def runnable(searches: DataFrame, *columns: Sql) -> DataFrame:
@@ -98,7 +98,7 @@ def _selectivity(spark: SparkSession, data_dir: str, conditions: Sql) -> DataFra
         .agg(F.expr("count(*) AS n_books"), F.expr("min(book_id) AS min_book_id"))
     )
     outcomes = (
-        salted_join(combinations, filters, ["shop_id", "field_bits"], "filter_no")
+        salted_join(filters, combinations, ["shop_id", "field_bits"], ["filter_no"])
         .selectExpr("filter_no", "n_books", "min_book_id", f"{FIELDS.passes('conditions')} AS passes")
         .groupBy("filter_no")
         .agg(
@@ -108,8 +108,10 @@ def _selectivity(spark: SparkSession, data_dir: str, conditions: Sql) -> DataFra
         )
     )
     return (
-        searches.join(filters, ["shop_id", "conditions"])
-        .join(outcomes, "filter_no", "left")
+        searches.join(filters.join(outcomes, "filter_no", "left"), ["shop_id", "conditions"])
         .select("search_id", "n_books", "n_passing", "min_book_id")
         .fillna(0, ["n_books", "n_passing"])
     )
+
+
+JOBS = (validate_saved_searches, run_saved_searches, filter_by_comparisons, filter_by_value_lists)

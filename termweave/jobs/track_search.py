@@ -36,3 +36,6 @@ def search_tracks_ordered(
     order = [order_by("length_km", "desc")]
     results = search(Index.of(tracks, TRACKS), track_queries(spark, data_dir), TRACK_SETTINGS, order=order)
     return results.hits("length_km").selectExpr("query_id", "bigint(place) AS place", "track_id", "length_km", "score")
+
+
+JOBS = (search_tracks, paginate_active_tracks, search_tracks_ordered)

@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termweave.concurrency import for_each
 from termweave.functions.query_forms import route
 from termweave.jobs.book_search import short_queries
 from termweave.jobs.corpora import BOOKS, PAGE_SIZE, SHOP, book_queries, live_books, live_index
@@ -33,11 +34,12 @@ def compare_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
     default strategy returns one of the two, except for short queries, which are searched apart.
     """
     index, queries = live_index(spark, data_dir), book_queries(spark, data_dir)
-    hybrid = search(index, queries, HYBRID).matches()
+    runs = [(queries, HYBRID), (short_queries(queries), DEFAULTS)]
+    hybrid, by_prefix = for_each(spark, runs, lambda run: search(index, *run).matches())
     hits = (
         hybrid.selectExpr("query_id", "mode", "book_id", "score")
         .union(hybrid.where("by_text").selectExpr("query_id", "'fts_only'", "book_id", _TEXT_SCORE))
-        .union(search(index, short_queries(queries)).matches().select("query_id", "mode", "book_id", "score"))
+        .union(by_prefix.select("query_id", "mode", "book_id", "score"))
     )
     modes = ("prefix", "fts_only", "hybrid")
     sizes = hits.groupBy("query_id").agg(*(F.expr(f"count_if(mode = '{mode}') AS n_{mode}") for mode in modes))
@@ -74,10 +76,12 @@ def adaptive_paging_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     queries = book_queries(spark, data_dir).where(f"{route('query_text')} = 'full'")
     results = search(live_index(spark, data_dir), queries, HYBRID)
     hits = materialize(results.hits().selectExpr("query_id", "book_id", "place AS hybrid_place", "by_text", "text_rank"))
-    sizes = hits.groupBy("query_id").agg(
-        F.expr("count(*) AS n_shown"),
-        F.expr(f"count_if(by_text) div {PAGE_SIZE} AS n_text_pages"),
-        F.expr(f"count_if(by_text) % {PAGE_SIZE} AS n_left_over"),
+    sizes = materialize(
+        hits.groupBy("query_id").agg(
+            F.expr("count(*) AS n_shown"),
+            F.expr(f"count_if(by_text) div {PAGE_SIZE} AS n_text_pages"),
+            F.expr(f"count_if(by_text) % {PAGE_SIZE} AS n_left_over"),
+        )
     )
     by_text = hits.where("by_text").selectExpr("*", f"{_TEXT_SCORE} AS score")
     last = with_places(by_text, ["query_id"], [order_by("score"), order_by("book_id", "desc")], PAGE_SIZE)
@@ -123,7 +127,8 @@ def trigram_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.expr("count(*) AS n_similar"), F.expr("count_if(NOT by_text) AS n_fuzzy_only"))
     )
     return (
-        batch.requests.selectExpr("query_id", "search_no", thresholds)
+        batch.requests_with(batch.searches.select("identity", "search_no"))
+        .selectExpr("query_id", "search_no", thresholds)
         .join(counts, ["search_no", "threshold_percent"], "left")
         .select("query_id", "threshold_percent", "n_similar", "n_fuzzy_only")
         .fillna(0)
@@ -150,13 +155,11 @@ def text_cap_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         return rows.selectExpr("*", caps).where(f"kept = {kept_length}").groupBy("cap").agg(*map(F.expr, aggregates))
 
     batch = QueryBatch.of(book_queries(spark, data_dir))
-    matches = similar_entries(set_entries(sets), batch, DEFAULTS.trigram_threshold).join(batch.requests, "search_no")
-    return (
-        spark.sql(f"SELECT {caps}")
-        .join(by_cap(sets, "count_if(kept < full_length) AS n_cut", "sum(size(trigrams)) AS n_trigram_entries"), "cap", "left")
-        .join(by_cap(matches, "count(*) AS n_matches", "count(DISTINCT query_id) AS n_queries_matched"), "cap", "left")
-        .fillna(0)
-    )
+    similar = similar_entries(set_entries(sets), batch, DEFAULTS.trigram_threshold)
+    matches = similar.join(batch.search_numbers("query_id"), "search_no")
+    costs = by_cap(sets, "count_if(kept < full_length) AS n_cut", "sum(size(trigrams)) AS n_trigram_entries")
+    gains = by_cap(matches, "count(*) AS n_matches", "count(DISTINCT query_id) AS n_queries_matched")
+    return spark.sql(f"SELECT {caps}").join(costs, "cap", "left").join(gains, "cap", "left").fillna(0)
 
 
 def typo_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,3 +174,6 @@ def typo_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     found = results.hits().where("book_id = wanted_id").select("wanted_id", "place")
     outcomes = results.totals().join(found, "wanted_id", "left")
     return outcomes.selectExpr("wanted_id AS book_id", "query_text", "total AS n_hits", "place")
+
+
+JOBS = (compare_strategies, adaptive_paging_audit, trigram_threshold_sweep, text_cap_sweep, typo_recovery)

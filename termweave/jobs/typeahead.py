@@ -33,3 +33,6 @@ def typeahead_table(spark: SparkSession, data_dir: str, out_dir: str | None = No
         .select("prefix", "place", "book_id", "score", "n_matches")
     )
     return output(spark, "typeahead", out_dir).replace(table.sortWithinPartitions("prefix", "place"))
+
+
+JOBS = (typeahead_table,)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from termweave.functions import query_forms
 from termweave.functions.sql import Sql, identifier
 from termweave.functions.text import DEFAULT_ANALYZER
-from termweave.operators.joins import salted_join
+from termweave.operators.joins import broadcast_if_few, lookup_join, salted_join, spread
 from termweave.sources.workspace import materialize, materialize_measured
 
 # Everything derived from a search is linear in its text, so the characters of a batch bound its
@@ -26,10 +26,10 @@ PARSED_COLUMNS = ("route", "web_form", "prefix_form", "terms", "all_terms", "pre
 
 
 def parsed(queries: DataFrame, analyzer: str = DEFAULT_ANALYZER, short_length: int = 0) -> DataFrame:
-    """Add everything that matching and ranking need to know about ``query_text``.
+    """Add ``PARSED_COLUMNS`` and ``trigram_text``: all that is needed to know about ``query_text``.
 
-    The short route has no web form and ranks by the prefix form; ``terms`` and ``prefix`` belong to
-    the form that ranks.
+    The short route has no web form and ranks by the prefix form. ``terms`` and ``prefix`` belong to
+    the form that ranks, ``all_terms`` to both.
     """
     return (
         queries.selectExpr("*", f"{query_forms.route('query_text', short_length)} AS route")
@@ -49,15 +49,20 @@ def parsed(queries: DataFrame, analyzer: str = DEFAULT_ANALYZER, short_length: i
     )
 
 
+def _identity(scope: Sequence[str], options: Sequence[str]) -> Sql:
+    return f"struct({', '.join(map(identifier, dict.fromkeys(('query_text', *scope, *options))))}) AS identity"
+
+
 @dataclass(frozen=True)
 class QueryBatch:
     """The distinct searches behind a set of requests; equal requests share one.
 
     Attributes:
-        requests: the requests, each with the ``search_no`` and ``route`` of its search.
-        searches: ``search_no``, ``n_characters``, scope, options and the columns of ``parsed``.
+        searches: ``search_no``, ``n_characters``, the columns of ``parsed``, and ``identity``, a
+            struct of the text, scope and options.
         scope: columns in which a row must equal the search, such as the shop.
         options: further request columns that a search's own filter or order reads.
+        most_requests: the most requests that share one search.
         n_characters: an upper bound on the size of all searches together.
         n_unanchored: an upper bound on the searches with a group that only excludes.
     """
@@ -66,6 +71,8 @@ class QueryBatch:
     searches: DataFrame
     scope: tuple[str, ...]
     options: tuple[str, ...]
+    n_requests: int
+    most_requests: int
     n_characters: int
     n_unanchored: int
 
@@ -79,26 +86,22 @@ class QueryBatch:
         options: Sequence[str] = (),
     ) -> QueryBatch:
         """Number and parse the distinct searches of requests that have a ``query_text``."""
-        columns = [identifier(column) for column in ("query_text", *scope, *options)]
-        option_sizes = "".join(f" + length(to_json(struct({identifier(option)})))" for option in options)
-        numbered = (
-            requests.select(*columns)
-            .distinct()
-            .selectExpr(
-                "monotonically_increasing_id() AS search_no",
-                f"{CHARACTERS_PER_SEARCH} + length(coalesce(query_text, '')){option_sizes} AS n_characters",
-                "*",
-            )
+        lengths = (f"length(coalesce(string(identity.{identifier(name)}), ''))" for name in ("query_text", *options))
+        distinct = requests.groupBy(F.expr(_identity(scope, options))).agg(F.expr("count(*) AS n_requests"))
+        numbered = spread(distinct, "identity").selectExpr(
+            "monotonically_increasing_id() AS search_no",
+            f"{CHARACTERS_PER_SEARCH} + {' + '.join(lengths)} AS n_characters",
+            "identity.query_text",
+            "*",
         )
         searches, measures = materialize_measured(
             parsed(numbered, analyzer, short_length),
+            n_requests="coalesce(sum(n_requests), 0)",
+            most_requests="coalesce(max(n_requests), 0)",
             n_characters="coalesce(sum(n_characters), 0)",
             n_unanchored="count_if(exists(web_form, clauses -> NOT array_contains(clauses.negated, false)))",
         )
-        identity = f"struct({', '.join(columns)}) AS identity"
-        numbers = searches.selectExpr(identity, "search_no", "route", "n_characters")
-        attached = requests.selectExpr("*", identity).join(numbers, "identity").drop("identity")
-        return cls(attached, searches, tuple(scope), tuple(options), **measures)
+        return cls(requests, searches, tuple(scope), tuple(options), **measures)
 
     @property
     def is_small(self) -> bool:
@@ -110,21 +113,42 @@ class QueryBatch:
         """Whether the searches have so few probes that they can be spelled out in a filter."""
         return self.n_characters <= PUSHDOWN_CHARACTERS
 
+    @property
+    def scope_keys(self) -> list[str]:
+        """The neutral names under which the scope takes part in ``look_up``."""
+        return [f"scope_{number}" for number in range(len(self.scope))]
+
+    def scope_of(self, holder: str = "") -> list[Sql]:
+        """Select the ``scope_keys`` from index entries or, with the holder 'identity.', from searches."""
+        return [f"{holder}{identifier(column)} AS {key}" for column, key in zip(self.scope, self.scope_keys)]
+
     def part(self, chosen: DataFrame, n_characters: int) -> QueryBatch:
         """The searches whose ``search_no`` is in ``chosen``, which have at most ``n_characters``."""
-        searches = self.searches.join(chosen, "search_no", "left_semi")
+        searches = self.searches.join(self.per_search(chosen.select("search_no").distinct()), "search_no", "left_semi")
         return replace(self, searches=searches, n_characters=min(self.n_characters, n_characters))
 
     def per_search(self, frame: DataFrame) -> DataFrame:
         """Mark a frame with a few rows per search for broadcast if the batch is small."""
         return F.broadcast(frame) if self.is_small else frame
 
+    def requests_with(self, facts: DataFrame) -> DataFrame:
+        """The requests, each with the row of ``facts`` that has the ``identity`` of its search."""
+        identified = self.requests.selectExpr("*", _identity(self.scope, self.options))
+        if self.is_small:
+            return identified.join(F.broadcast(facts), "identity").drop("identity")
+        return lookup_join(identified, facts, ["identity"], self.most_requests).drop("identity")
+
+    def search_numbers(self, request_id: str) -> DataFrame:
+        """``search_no`` and the id of each request, for handing the searches' findings back."""
+        numbers = self.requests_with(self.searches.select("identity", "search_no")).select("search_no", request_id)
+        return broadcast_if_few(numbers, self.n_requests)
+
     def look_up(self, entries: DataFrame, probes: DataFrame, key: str) -> DataFrame:
-        """Join index entries with the searches' probes on ``key`` and the scope."""
-        keys = [*self.scope, key]
+        """Join index entries with the searches' probes on ``key`` and the ``scope_keys``."""
+        keys = [*self.scope_keys, key]
         if self.is_small:
             return entries.join(F.broadcast(probes), keys)
-        return salted_join(entries, materialize(probes), keys, "search_no")
+        return salted_join(materialize(probes), entries, keys, ["search_no"])
 
     def with_both_sides(self, pairs: DataFrame, rows: DataFrame, *search_columns: Sql) -> DataFrame:
         """Add columns of the search and all of ``rows`` to pairs of ``search_no`` and ``row_key``.

@@ -1,8 +1,11 @@
 """Connected components by alternating star steps (Kiveris et al., SoCC 2014)."""
 
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termweave.operators.joins import lookup_join
 from termweave.sources.workspace import materialize_measured
 
 
@@ -13,30 +16,33 @@ def connected_components(links: DataFrame) -> DataFrame:
     logarithm of a chain's length, the edges never multiply, and no node's neighbours are gathered
     in one place. Every change lowers an edge, so the edges are final once their sum stands still.
     """
-    edges = links.where("node != other_node").selectExpr(
-        "greatest(node, other_node) AS high", "least(node, other_node) AS low"
-    )
-    previous_sum = -1
-    while True:
-        edges, measures = materialize_measured(
-            _small_star(_large_star(edges)), edge_sum="sum(CAST(high AS decimal(28, 0)) + low)"
+    edges, measures = _written(
+        links.where("node != other_node").selectExpr(
+            "greatest(node, other_node) AS high", "least(node, other_node) AS low"
         )
-        if measures["edge_sum"] in (previous_sum, None):
-            return edges.toDF("node", "root")
-        previous_sum = measures["edge_sum"]
+    )
+    previous_sum = None
+    while measures["edge_sum"] != previous_sum:
+        previous_sum, n_edges = measures["edge_sum"], measures["n_edges"]
+        edges, measures = _written(_small_star(_large_star(edges, n_edges), n_edges))
+    return edges.toDF("node", "root")
+
+
+def _written(edges: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
+    return materialize_measured(edges, n_edges="count(*)", edge_sum="sum(CAST(high AS decimal(28, 0)) + low)")
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("lowest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, n_edges: int) -> DataFrame:
     """Move the lower end of each edge on to that node's lowest neighbour."""
     onward = _lowest_neighbours(edges).toDF("low", "lowest")
-    return edges.join(onward, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
+    return lookup_join(edges, onward, ["low"], n_edges, "left").selectExpr("high", "coalesce(lowest, low) AS low")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, n_edges: int) -> DataFrame:
     """Tie each node and all its lower neighbours to the lowest of them."""
-    tied = edges.join(_lowest_neighbours(edges), "high")
+    tied = lookup_join(edges, _lowest_neighbours(edges), ["high"], n_edges)
     return tied.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()

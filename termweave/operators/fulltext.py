@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termweave.functions import query_forms, ranking
-from termweave.functions.matching import excerpt, matches, occurrence_lists
-from termweave.functions.sql import Sql, let, struct
+from termweave.functions.matching import long_excerpt, matches, occurrence_lists, short_excerpt
+from termweave.functions.sql import Sql, eagerly, let, struct
 from termweave.functions.vectors import vector_length
 from termweave.operators.batch import PARSED_COLUMNS, QueryBatch
 from termweave.operators.index import Index
@@ -108,8 +108,8 @@ def _ranked_matches(pairs: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _with_vectors(pairs: DataFrame, n_pairs: int, index: Index, batch: QueryBatch) -> DataFrame:
-    vectors = index.vectors.selectExpr(
-        "row_key", "search_vector", f"{vector_length('search_vector')} AS length", "size(search_vector) AS n_terms"
-    )
+    sizes = f"{eagerly(vector_length('search_vector'))} AS length", "size(search_vector) AS n_terms"
+    vectors = index.vectors.selectExpr("row_key", "search_vector", *sizes)
     joined = batch.with_both_sides(broadcast_if_few(pairs, n_pairs), vectors, *PARSED_COLUMNS)
-    return joined.withColumn("search_vector", F.expr(excerpt("all_terms", keep_all="may_complete")))
+    cut = joined.withColumn("search_vector", F.expr(short_excerpt("all_terms", "may_complete")))
+    return cut.withColumn("search_vector", F.expr(long_excerpt("all_terms", query_forms.prefix_of("prefix_form"))))

@@ -4,19 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termweave.functions import trigrams
-from termweave.functions.sql import Sql, double, identifier, let, strings
+from termweave.functions.sql import Sql, double, eagerly, strings
 from termweave.operators.batch import QueryBatch
 from termweave.operators.index import Index, trigram_entries
 from termweave.operators.joins import broadcast_if_few
 from termweave.settings import Settings
 from termweave.sources.workspace import materialize_measured
 
-# What a row's ``search_text`` is turned into, once, for comparing it with any number of queries.
-COMPARABLE_TEXT = (
-    f"{trigrams.padded('search_text')} AS padded_text",
-    f"size({trigrams.trigram_set('search_text')}) AS n_trigrams",
-)
-
 
 def fuzzy_hits(index: Index, batch: QueryBatch, settings: Settings) -> DataFrame:
     """``search_no``, ``row_key`` and ``similarity`` of every pair that reaches the threshold.
@@ -24,7 +18,7 @@ def fuzzy_hits(index: Index, batch: QueryBatch, settings: Settings) -> DataFrame
     Plain similarity follows from counting the shared index entries. For the word measures that
     count only bounds the value, and the pairs that could reach the threshold are then measured.
     """
-    entries = index.trigrams.select("row_key", *map(identifier, batch.scope), "trigram", "n_trigrams")
+    entries = index.trigrams.selectExpr("row_key", *batch.scope_of(), "trigram", "n_trigrams")
     if index.is_sorted and batch.is_tiny:
         wanted = sorted({probe.trigram for probe in _probes(batch).collect()})
         entries = entries.where(f"trigram IN ({strings(wanted)})" if wanted else "false")
@@ -50,27 +44,26 @@ def similar_entries(entries: DataFrame, batch: QueryBatch, threshold: float) ->
 def with_similarity(pairs: DataFrame, n_pairs: int, index: Index, batch: QueryBatch, settings: Settings) -> DataFrame:
     """Add ``similarity``, however low, to at most ``n_pairs`` pairs of ``search_no`` and ``row_key``."""
     paired_keys = broadcast_if_few(pairs.select("row_key").distinct(), n_pairs)
-    rows = index.texts.join(paired_keys, "row_key", "left_semi").selectExpr("row_key", *COMPARABLE_TEXT)
+    rows = index.texts.join(paired_keys, "row_key", "left_semi").selectExpr(
+        "row_key", f"{eagerly(trigrams.trigram_set('search_text'))} AS trigrams"
+    )
     if settings.trigram_function == "similarity":
-        asked = trigrams.trigram_set("trigram_text")
-        shared = {"shared": trigrams.shared_count("asked", "padded_text")}
-        measure = let(shared, trigrams.jaccard("shared", "n_trigrams", "size(asked)"))
+        asked, measure = trigrams.trigram_set("trigram_text"), trigrams.set_similarity("trigrams", "asked")
     else:
-        asked = trigrams.trigram_list("trigram_text")
         whole_words = settings.trigram_function == "strict_word_similarity"
-        measure = trigrams.best_extent("asked", "padded_text", "n_trigrams", whole_words)
+        asked, measure = trigrams.trigram_list("trigram_text"), trigrams.best_extent("trigrams", "asked", whole_words)
     joined = batch.with_both_sides(broadcast_if_few(pairs, n_pairs), rows, f"{asked} AS asked")
-    return joined.selectExpr(*pairs.columns, f"if(n_trigrams = 0, 0D, {measure}) AS similarity")
+    return joined.selectExpr(*pairs.columns, f"{measure} AS similarity")
 
 
 def _probes(batch: QueryBatch) -> DataFrame:
-    texts = batch.searches.selectExpr("search_no", *map(identifier, batch.scope), "trigram_text AS search_text")
+    texts = batch.searches.selectExpr("search_no", *batch.scope_of("identity."), "trigram_text AS search_text")
     return trigram_entries(texts).withColumnRenamed("n_trigrams", "n_asked")
 
 
 def _overlaps(entries: DataFrame, batch: QueryBatch, allowed_sizes: Sql) -> DataFrame:
     """Count the trigrams that each search shares with each set of an allowed size."""
-    set_columns = entries.drop("trigram", *batch.scope).columns
+    set_columns = entries.drop("trigram", *batch.scope_keys).columns
     return (
         batch.look_up(entries, _probes(batch), "trigram")
         .where(allowed_sizes)

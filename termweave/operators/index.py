@@ -56,8 +56,12 @@ def texts_of(table: DataFrame, spec: IndexSpec) -> DataFrame:
 
 
 def term_entries(vectors: DataFrame) -> DataFrame:
-    """Replace ``search_vector`` by one row per ``term`` with its ``occurrences``."""
-    return vectors.selectExpr("* EXCEPT (search_vector)", "explode(search_vector) AS (term, occurrences)")
+    """Replace ``search_vector`` by one row per ``term`` with its ``occurrences``.
+
+    A plain explode would make Spark compute each vector a second time to test it for emptiness.
+    """
+    entries = vectors.selectExpr("* EXCEPT (search_vector)", "explode_outer(search_vector) AS (term, occurrences)")
+    return entries.where("term IS NOT NULL")
 
 
 def trigram_sets(texts: DataFrame) -> DataFrame:
@@ -66,10 +70,7 @@ def trigram_sets(texts: DataFrame) -> DataFrame:
 
 
 def set_entries(sets: DataFrame) -> DataFrame:
-    """Replace ``trigrams`` by one row per ``trigram``, with ``n_trigrams``, the size of its set.
-
-    A plain explode would make Spark compute each set a second time to test it for emptiness.
-    """
+    """Replace ``trigrams`` by one row per ``trigram``, with ``n_trigrams``, the size of its set."""
     return (
         sets.selectExpr("*", "size(trigrams) AS n_trigrams")
         .selectExpr("* EXCEPT (trigrams)", "explode_outer(trigrams) AS trigram")
@@ -118,16 +119,16 @@ class Index:
     @classmethod
     def of(cls, table: DataFrame, spec: IndexSpec) -> Index:
         """Index a table for the current job only: vectors are computed once, entries on demand."""
-        return cls._around(materialize(vectors_of(table, spec)), table, spec)
+        derived = materialize(keyed(with_search_columns(table, spec), spec, *DERIVED_COLUMNS))
+        return cls._around(table, spec, derived.drop("search_text"), derived.drop("search_vector"))
 
     @classmethod
     def view(cls, table: DataFrame, spec: IndexSpec) -> Index:
         """Like ``of`` but with nothing computed ahead, for work that reads the vectors at most once."""
-        return cls._around(vectors_of(table, spec), table, spec)
+        return cls._around(table, spec, vectors_of(table, spec), texts_of(table, spec))
 
     @classmethod
-    def _around(cls, vectors: DataFrame, table: DataFrame, spec: IndexSpec) -> Index:
-        texts = texts_of(table, spec)
+    def _around(cls, table: DataFrame, spec: IndexSpec, vectors: DataFrame, texts: DataFrame) -> Index:
         return cls(spec, table, vectors, texts, term_entries(vectors), trigram_entries(texts))
 
     def patched(self, written: DataFrame, touched: DataFrame) -> Index:

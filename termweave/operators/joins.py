@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termweave.functions.sql import identifier
-from termweave.sources.files import Files
+from termweave.sources.files import input_sizes
 
 # The most rows of a few narrow columns that are ever broadcast.
 BROADCAST_ROWS = 300_000
-# A join key is split so that about this many probing rows meet in one task.
+# A join key is split so that about this many of its probes meet in one task.
 PROBES_PER_SALT = 1_000
 # Keys beyond the hottest this many each hold too small a share of the rows to matter.
 MAX_HOT_KEYS = 10_000
+# One task can give this many rows of one key a few partners each without holding up the others.
+MAX_UNSPLIT_ROWS = 50_000
 # Less stored data than this is not worth a task of its own.
-MIN_SPREAD_BYTES = 64 * 1024
+MIN_SPREAD_BYTES = 32 * 1024
 
 
 def broadcast_if_few(frame: DataFrame, n_rows: int) -> DataFrame:
@@ -23,26 +25,26 @@ def broadcast_if_few(frame: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(frame) if n_rows <= BROADCAST_ROWS else frame
 
 
-def spread(table: DataFrame, key: str) -> DataFrame:
+def spread(table: DataFrame, *key: str) -> DataFrame:
     """Deal a table of only a few files out to all cores before heavy work on its rows.
 
     A table with a file per core already keeps them busy and is not shuffled.
     """
-    spark, paths = table.sparkSession, table.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    if not 0 < len(paths) < cores:
-        return table
-    n_bytes = sum(Files(spark, path).size(path) for path in paths)
-    n_parts = min(cores, n_bytes // MIN_SPREAD_BYTES)
-    return table.repartition(n_parts, identifier(key)) if n_parts > len(paths) else table
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    sizes = input_sizes(table, most_files=cores - 1)
+    n_parts = min(cores, sum(sizes) // MIN_SPREAD_BYTES)
+    return table.repartition(n_parts, *map(identifier, key)) if n_parts > len(sizes) else table
 
 
-def salted_join(entries: DataFrame, probes: DataFrame, keys: Sequence[str], probe_id: str) -> DataFrame:
-    """Inner join of two large frames in which a key may have many rows on both sides.
+def salted_join(
+    probes: DataFrame, entries: DataFrame, keys: Sequence[str], probe_id: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An 'inner' or 'left' join in which one key may hold a large share of the probes.
 
-    Adaptive execution splits partitions by their bytes and so misses a key whose two modest sides
-    multiply. Here the probes of such a key are dealt out by ``probe_id`` and its entries are copied
-    to each share, which bounds the output per entry and leaves the rest to adaptive execution.
+    Adaptive execution splits partitions by their bytes. It misses a key whose two modest sides
+    multiply, and any join that directly follows an aggregation. Here the probes of a hot key are
+    dealt out by the columns ``probe_id`` and its entries are copied to each share. That bounds the
+    output per entry and leaves only keys with very many entries to adaptive execution.
     """
     hot_keys = F.broadcast(
         probes.groupBy(*keys)
@@ -51,10 +53,21 @@ def salted_join(entries: DataFrame, probes: DataFrame, keys: Sequence[str], prob
         .orderBy(F.desc("n_salts"), *keys)
         .limit(MAX_HOT_KEYS)
     )
+    most_salts = 4 * int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = f"least(coalesce(n_salts, 1), {most_salts})"
     dealt = probes.join(hot_keys, list(keys), "left").selectExpr(
-        "* EXCEPT (n_salts)", f"pmod(hash({probe_id}), coalesce(n_salts, 1)) AS salt"
+        "* EXCEPT (n_salts)", f"pmod(hash({', '.join(map(identifier, probe_id))}), {n_salts}) AS salt"
     )
     copied = entries.join(hot_keys, list(keys), "left").selectExpr(
-        "* EXCEPT (n_salts)", "explode(sequence(0, coalesce(n_salts, 1) - 1)) AS salt"
+        "* EXCEPT (n_salts)", f"explode(sequence(0, {n_salts} - 1)) AS salt"
     )
-    return copied.join(dealt.hint("shuffle_hash"), [*keys, "salt"]).drop("salt")
+    return dealt.hint("shuffle_hash").join(copied, [*keys, "salt"], how).drop("salt")
+
+
+def lookup_join(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], largest_group: int, how: str = "inner"
+) -> DataFrame:
+    """Give rows their partners, salting only if ``largest_group``, the most rows of a key, calls for it."""
+    if largest_group <= MAX_UNSPLIT_ROWS:
+        return rows.join(partners, list(keys), how)
+    return salted_join(rows, partners, keys, rows.columns, how)

@@ -5,8 +5,8 @@ from math import ceil, sqrt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termweave.functions.sql import Sql, double, let
-from termweave.functions.trigrams import jaccard, padded, shared_count, sizes_allow, trigram_set
+from termweave.functions.sql import Sql, double
+from termweave.functions.trigrams import set_similarity, sizes_allow, trigram_set
 from termweave.operators.index import trigram_entries
 from termweave.operators.joins import salted_join, spread
 from termweave.sources.workspace import materialize
@@ -31,20 +31,20 @@ def nearest_texts(queries: DataFrame, rows: DataFrame, threshold: float) -> Data
     renames = {name: f"asked_{name}" for name in ("n_trigrams", *_SKETCHES)}
     probes = _banded(asked, "text_no").withColumnsRenamed(renames)
     pairs = (
-        salted_join(_banded(offered, "row_key"), probes, ["band"], "text_no")
+        salted_join(probes, _banded(offered, "row_key"), ["band"], ["text_no"])
         .where(f"{sizes_allow('n_trigrams', 'asked_n_trigrams', threshold)} AND {_sketches_agree(threshold)}")
-        .select("text_no", "row_key", "n_trigrams")
+        .select("text_no", "row_key")
         .distinct()
     )
-    similarity = let(
-        {"shared": shared_count("trigrams", "padded_text")}, jaccard("shared", "n_trigrams", "size(trigrams)")
+    measured = (
+        pairs.join(offered.selectExpr("row_key", "search_text AS row_text"), "row_key")
+        .join(asked, "text_no")
+        .selectExpr("*", f"{trigram_set('row_text')} AS row_set", f"{trigram_set('search_text')} AS asked_set")
+        .selectExpr("search_text", "row_key", f"{set_similarity('row_set', 'asked_set')} AS similarity")
     )
     return (
-        pairs.join(offered.selectExpr("row_key", f"{padded('search_text')} AS padded_text"), "row_key")
-        .join(asked.selectExpr("*", f"{trigram_set('search_text')} AS trigrams"), "text_no")
-        .groupBy("search_text")
-        .agg(F.expr(f"min(named_struct('distance', -{similarity}, 'row_key', row_key)) AS best"))
-        .selectExpr("search_text", "best.row_key", "-best.distance AS similarity")
+        measured.groupBy("search_text")
+        .agg(F.expr("min(struct(-similarity, row_key)).row_key AS row_key"), F.expr("max(similarity) AS similarity"))
         .where(f"similarity >= {double(threshold)}")
     )
 

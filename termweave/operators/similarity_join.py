@@ -6,21 +6,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termweave.functions.sql import Sql, double, let
-from termweave.functions.trigrams import jaccard, sizes_allow
+from termweave.functions.sql import Sql, double, let, never_null
+from termweave.functions.trigrams import jaccard, set_similarity, sizes_allow
 from termweave.operators.index import set_entries, trigram_sets
-from termweave.operators.joins import BROADCAST_ROWS, salted_join, spread
-from termweave.sources.workspace import materialize
+from termweave.operators.joins import BROADCAST_ROWS, lookup_join, salted_join, spread
+from termweave.sources.workspace import materialize, materialize_measured
 
 
 def _with_bitmaps(sets: DataFrame) -> DataFrame:
     """Add ``low_bits`` and ``high_bits``: 128 bits, of which each trigram of the set switches one."""
-    bitmaps = (
-        f"""aggregate(transform(trigrams, gram -> hash(gram) & 127), 0L,
-            (bits, bit) -> if({half}, bits ^ shiftleft(1L, bit), bits)) AS {name}"""
-        for name, half in (("low_bits", "bit < 64"), ("high_bits", "bit >= 64"))
-    )
-    return sets.selectExpr("*", *bitmaps)
+    switched = "aggregate(transform(trigrams, gram -> hash(gram) & 127), 0L, (bits, bit) -> {})".format
+    halves = {"low_bits": "bit < 64", "high_bits": "bit >= 64"}
+    bitmaps = {name: switched(f"if({half}, bits ^ shiftleft(1L, bit), bits)") for name, half in halves.items()}
+    return sets.selectExpr("*", *(f"{never_null(bitmap)} AS {name}" for name, bitmap in bitmaps.items()))
 
 
 def _as_other(frame: DataFrame, *more: str) -> DataFrame:
@@ -46,7 +44,7 @@ def similar_within(
     carried = [column for column in dict.fromkeys(probes.columns + targets.columns) if column != "search_text"]
     probe_entries, target_entries = (set_entries(_with_bitmaps(trigram_sets(side))) for side in (probes, targets))
     return (
-        salted_join(_as_other(target_entries), probe_entries, [*scope, "trigram"], probe_id)
+        salted_join(probe_entries, _as_other(target_entries), [*scope, "trigram"], [probe_id])
         .where(_may_reach(threshold))
         .groupBy(*carried, "n_trigrams", "other_n_trigrams")
         .agg(F.expr(f"{jaccard('count(*)', 'n_trigrams', 'other_n_trigrams')} AS similarity"))
@@ -61,11 +59,15 @@ class SimilarityGraph:
 
     Attributes:
         members: ``row_key`` and ``node`` of every row that has trigrams.
+        sizes: ``node`` and its ``n_rows``.
         links: ``node``, ``other_node`` and ``similarity``, once for every two similar nodes.
+        most_copies: the rows of the largest node.
     """
 
     members: DataFrame
+    sizes: DataFrame
     links: DataFrame
+    most_copies: int
 
     @classmethod
     def of(cls, texts: DataFrame, threshold: float) -> "SimilarityGraph":
@@ -73,26 +75,27 @@ class SimilarityGraph:
         spelled = materialize(
             trigram_sets(texts).selectExpr("row_key", "array_join(sort_array(trigrams), '') AS spelling")
         ).where("spelling != ''")
-        nodes = materialize(spelled.select("spelling").distinct().withColumn("node", F.monotonically_increasing_id()))
+        distinct = spelled.groupBy("spelling").agg(F.expr("count(*) AS n_rows"))
+        nodes, measures = materialize_measured(
+            distinct.withColumn("node", F.monotonically_increasing_id()), most_copies="coalesce(max(n_rows), 0)"
+        )
         sets = spread(nodes, "node").selectExpr("node", "regexp_extract_all(spelling, '...', 0) AS trigrams")
-        shared = {"shared": "size(array_intersect(trigrams, other_trigrams))"}
-        similarity = let(shared, jaccard("shared", "size(trigrams)", "size(other_trigrams)"))
-        links = (
+        measured = (
             _candidate_links(sets, threshold)
             .join(sets, "node")
             .join(sets.toDF("other_node", "other_trigrams"), "other_node")
-            .selectExpr("node", "other_node", f"{similarity} AS similarity")
-            .where(f"similarity >= {double(threshold)}")
+            .selectExpr("node", "other_node", f"{set_similarity('trigrams', 'other_trigrams')} AS similarity")
         )
-        return cls(spelled.join(nodes, "spelling").select("row_key", "node"), materialize(links))
+        members = lookup_join(spelled, nodes, ["spelling"], measures["most_copies"]).select("row_key", "node")
+        links = materialize(measured).where(f"similarity >= {double(threshold)}")
+        return cls(members, nodes.select("node", "n_rows"), links, measures["most_copies"])
 
     def pairs(self) -> DataFrame:
         """``row_key``, a later ``other_row_key`` and ``similarity`` for every two similar rows."""
-        members = materialize(self.members)
-        copies = members.groupBy("node").count().where("count > 1").selectExpr("node", "node AS other_node", "1D")
-        halves = salted_join(self.links.union(copies), members, ["node"], "row_key")
+        copies = self.sizes.where("n_rows > 1").selectExpr("node", "node AS other_node", "1D")
+        halves = lookup_join(self.members, self.links.union(copies), ["node"], self.most_copies)
         return (
-            salted_join(halves, members.toDF("other_row_key", "other_node"), ["other_node"], "other_row_key")
+            lookup_join(self.members.toDF("other_row_key", "other_node"), halves, ["other_node"], self.most_copies**2)
             .where("node != other_node OR row_key < other_row_key")
             .selectExpr(
                 "least(row_key, other_row_key) AS row_key",
@@ -117,7 +120,7 @@ def _candidate_links(sets: DataFrame, threshold: float) -> DataFrame:
     as_larger = _filed(ordered, threshold, threshold)
     as_smaller = _filed(ordered, threshold, 2 * threshold / (1 + threshold))
     return (
-        salted_join(as_larger, _as_other(as_smaller, "node"), ["bucket"], "other_node")
+        salted_join(_as_other(as_smaller, "node"), as_larger, ["bucket"], ["other_node"])
         .where("other_n_trigrams < n_trigrams OR (other_n_trigrams = n_trigrams AND other_node < node)")
         .where(_may_reach(threshold))
         .select("node", "other_node")

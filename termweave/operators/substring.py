@@ -44,4 +44,4 @@ def _joined(rows: DataFrame, needles: DataFrame, key: str) -> DataFrame:
     wide = f"regexp_extract_all(haystack, '(?s)(?=(.{{{_GRAM_WIDTH}}})).', 1)"
     grams = rows.selectExpr(identifier(key), f"explode(array_distinct(concat({wide}, split(haystack, '')))) AS gram")
     probes = needles.selectExpr("needle", f"right(needle, if(length(needle) < {_GRAM_WIDTH}, 1, {_GRAM_WIDTH})) AS gram")
-    return salted_join(grams, probes, ["gram"], "needle").join(rows, key)
+    return salted_join(probes, grams, ["gram"], ["needle"]).join(rows, key)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from termweave.functions.query_forms import bare, distinct_terms, is_prefix, prefix_of, without_negations
 from termweave.functions.ranking import DEFAULT_WEIGHTS, term_value
-from termweave.functions.sql import Sql, identifier, let, string
+from termweave.functions.sql import Sql, let, never_null, string
 from termweave.operators.batch import QueryBatch
 from termweave.operators.index import Index
 
@@ -70,7 +70,7 @@ def _truth_table(form: Sql, named: Sql) -> Sql:
     of_clause = f"""aggregate(clause.terms, -1L, (so_far, word) -> so_far & {of_word},
         present -> CASE WHEN NOT clause.negated THEN present WHEN {can_exclude} THEN ~present ELSE -1L END)"""
     of_group = f"aggregate(clauses, -1L, (required, clause) -> required & {of_clause})"
-    return f"aggregate({form}, 0L, (possible, clauses) -> possible | {of_group})"
+    return never_null(f"aggregate({form}, 0L, (possible, clauses) -> possible | {of_group})")
 
 
 def _probes(batch: QueryBatch, form: Sql) -> DataFrame:
@@ -86,12 +86,12 @@ def _probes(batch: QueryBatch, form: Sql) -> DataFrame:
             "*",
             f"{_truth_table('form', 'named')} AS truth",
             f"{is_certain} AS is_certain",
-            f"{prefix_of('form')} AS unfinished",
+            f"{prefix_of('prefix_form')} AS unfinished",
         )
         .selectExpr("*", "explode(if(getbit(truth, 0) = 1, array_append(named, ''), named)) AS wanted")
         .selectExpr(
             "search_no",
-            *map(identifier, batch.scope),
+            *batch.scope_of("identity."),
             "truth",
             "is_certain",
             "conjunctive",
@@ -112,7 +112,7 @@ def _entries(index: Index, batch: QueryBatch, probes: DataFrame, weights: Sequen
     if index.is_sorted and batch.is_tiny:
         wanted = {probe.wanted for probe in probes.select("wanted").collect() if probe.wanted}
         entries = entries.where(" OR ".join(f"startswith(term, {string(word)})" for word in sorted(wanted)) or "false")
-    carried = ["row_key", *map(identifier, batch.scope)]
+    carried = ["row_key", *batch.scope_of()]
     entries = entries.selectExpr(*carried, "term", f"{term_value('occurrences', weights)} AS value")
     if batch.n_unanchored:
         entries = entries.unionByName(index.vectors.selectExpr(*carried, "'' AS term", "0D AS value"))

@@ -9,17 +9,18 @@ from pyspark.sql import functions as F
 from termweave.functions.sql import Sql, identifier
 from termweave.operators.batch import QueryBatch
 from termweave.operators.index import Index
-from termweave.operators.joins import broadcast_if_few
+from termweave.operators.joins import broadcast_if_few, lookup_join
 from termweave.operators.ordering import SortKey, best_first, order_by, with_places
 
 # Names that a search adds to the requests, which therefore must not bring their own.
 RESERVED_COLUMNS = frozenset(
-    """by_text fetched identity is_hybrid mode n_characters n_hits n_text_hits page_total paging place route
-    row_key score search_no similarity text_rank total""".split()
+    """by_text fetched identity is_hybrid mode n_characters n_hits n_salts n_text_hits page_total paging place
+    route row_key salt score search_no similarity text_rank total""".split()
 )
 
 # A search has one list of hits per pass, which all requests that ended in that pass share.
 _LISTING = ["search_no", "is_hybrid"]
+_PAGE = [*_LISTING, "paging"]
 _SCORE_PARTS = ("score", "mode", "by_text", "text_rank", "similarity")
 _ON_PAGE = "place > paging.skipped AND place <= coalesce(paging.last_place, place)"
 _PAGE_TOTAL = "greatest(least(coalesce(n_hits, 0), paging.last_place) - paging.skipped, 0)"
@@ -29,7 +30,8 @@ _TOTALS = (f"{_PAGE_TOTAL} AS page_total", f"if(paging.exact_total, coalesce(n_h
 def in_context(hits: DataFrame, index: Index, batch: QueryBatch) -> DataFrame:
     """Each hit, packed as the struct ``hit``, beside its row's columns and its search's options."""
     packed = hits.selectExpr("search_no", "row_key", "struct(*) AS hit")
-    return batch.with_both_sides(packed, index.keyed_rows("*"), *map(identifier, batch.options))
+    options = (f"identity.{identifier(option)}" for option in batch.options)
+    return batch.with_both_sides(packed, index.keyed_rows("*"), *options)
 
 
 @dataclass(frozen=True)
@@ -76,15 +78,14 @@ class Results:
 
         ``page_total`` counts the hits returned; ``total`` does too, unless an exact one was wanted.
         """
-        paged = self._paged(self._fetching(self._ranked(), self._extent.n_ranked, row_columns))
-        return self._with_counts(paged).selectExpr(
-            *self._passed_through, "place", *self._hit_columns(row_columns), *_TOTALS
-        )
+        counted = self._ranked().join(self._batch.per_search(self._counts()), _LISTING, "left")
+        paged = self._paged(self._fetching(counted, self._extent.n_ranked, row_columns))
+        return paged.selectExpr(*self._passed_through, "place", *self._hit_columns(row_columns), *_TOTALS)
 
     def matches(self, *row_columns: str) -> DataFrame:
         """All hits of the pass that answered each request, without the cost of ordering them."""
         fetched = self._fetching(self._scored, self._extent.n_hits, row_columns)
-        return fetched.join(self._requests, _LISTING).selectExpr(*self._passed_through, *self._hit_columns(row_columns))
+        return self._per_request(fetched, _LISTING).selectExpr(*self._passed_through, *self._hit_columns(row_columns))
 
     def rows(self) -> DataFrame:
         """``hits`` with all of the table's own columns, sorted by request and place."""
@@ -100,19 +101,19 @@ class Results:
         """One row per request: its ``mode`` and ``ids``, the keys on its page in order."""
         if self._extent.depth is None and self._extent.n_requests:
             raise ValueError("ids() needs a limit or a page; use hits() for unlimited results")
-        page = [*_LISTING, "paging"]
         lists = (
             self._on_distinct_pages(self._ranked())
-            .groupBy(*page)
+            .groupBy(*_PAGE)
             .agg(F.expr("sort_array(collect_list(struct(place, row_key))).row_key AS fetched"))
         )
-        return self._requests.join(lists, page, "left").selectExpr(
+        return self._per_request(lists, _PAGE, "left").selectExpr(
             *self._passed_through, "mode", "coalesce(fetched, array()) AS ids"
         )
 
     def totals(self) -> DataFrame:
         """One row per request, with or without hits: ``route``, ``mode``, ``page_total`` and ``total``."""
-        return self._with_counts(self._requests).selectExpr(*self._passed_through, "route", "mode", *_TOTALS)
+        counted = self._per_request(self._counts(), _LISTING, "left")
+        return counted.selectExpr(*self._passed_through, "route", "mode", *_TOTALS)
 
     @property
     def _passed_through(self) -> list[Sql]:
@@ -133,12 +134,12 @@ class Results:
 
     def _paged(self, ranked: DataFrame) -> DataFrame:
         if self._extent.same_paging:
-            return ranked.join(self._requests, _LISTING).where(_ON_PAGE)
-        return self._on_distinct_pages(ranked).join(self._requests, [*_LISTING, "paging"])
+            return self._per_request(ranked, _LISTING).where(_ON_PAGE)
+        return self._per_request(self._on_distinct_pages(ranked), _PAGE)
 
     def _on_distinct_pages(self, ranked: DataFrame) -> DataFrame:
         """Cut each page out of its listing once, however many requests ask for it."""
-        pages = self._requests.select(*_LISTING, "paging").distinct()
+        pages = self._requests.select(*_PAGE).distinct()
         return ranked.join(broadcast_if_few(pages, self._extent.n_requests), _LISTING).where(_ON_PAGE)
 
     def _fetching(self, hits: DataFrame, n_hits: int, row_columns: tuple[str, ...]) -> DataFrame:
@@ -147,6 +148,9 @@ class Results:
         rows = self._index.keyed_rows(f"struct({', '.join(map(identifier, row_columns))}) AS fetched")
         return broadcast_if_few(hits, n_hits).join(rows, "row_key")
 
-    def _with_counts(self, frame: DataFrame) -> DataFrame:
-        """Add ``n_hits``. Spark drops the count and the join again if no total is read."""
-        return frame.join(self._scored.groupBy(*_LISTING).agg(F.expr("count(*) AS n_hits")), _LISTING, "left")
+    def _counts(self) -> DataFrame:
+        """``n_hits`` of each listing. Spark drops an outer join with this if no total is read."""
+        return self._scored.groupBy(*_LISTING).agg(F.expr("count(*) AS n_hits"))
+
+    def _per_request(self, answers: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+        return lookup_join(self._requests, answers, keys, self._batch.most_requests, how)

@@ -69,7 +69,6 @@ def search(
         by_text = materialize(accepted(by_text, index, batch, accept))
     decided, measures = materialize_measured(
         _with_modes(batch, by_text, settings),
-        n_requests="count(*)",
         depth="if(count(paging.last_place) = count(*), max(paging.last_place), NULL)",
         same_paging="min(paging) <=> max(paging)",
         most_text_hits="coalesce(max(n_text_hits), 0)",
@@ -94,7 +93,7 @@ def search(
     scored = hits.selectExpr(
         "* EXCEPT (text_rank)", "text_rank IS NOT NULL AS by_text", "coalesce(text_rank, 0D) AS text_rank"
     ).selectExpr("*", f"{score(settings)} AS score")
-    extent = Extent(measures["n_requests"], n_hits, most_hits, measures["depth"], measures["same_paging"])
+    extent = Extent(batch.n_requests, n_hits, most_hits, measures["depth"], measures["same_paging"])
     return Results(index, batch, tuple(queries.columns), decided, scored, tuple(order), extent)
 
 
@@ -111,12 +110,14 @@ def accepted(hits: DataFrame, index: Index, batch: QueryBatch, accept: Column |
 
 def _with_modes(batch: QueryBatch, by_text: DataFrame, settings: Settings) -> DataFrame:
     """Decide for each request, from its route and its full-text hits, which pass answers it."""
-    counts = by_text.groupBy("search_no").agg(F.expr("count(*) AS n_text_hits"))
+    counts = batch.per_search(by_text.groupBy("search_no").count())
+    facts = batch.searches.join(counts, "search_no", "left").selectExpr(
+        "identity", "search_no", "route", "n_characters", "coalesce(count, 0) AS n_text_hits"
+    )
     mode = """CASE WHEN route = 'blank' THEN 'none' WHEN route = 'short' THEN 'prefix'
         WHEN is_hybrid THEN 'hybrid' ELSE 'fts_only' END"""
     return (
-        batch.requests.join(batch.per_search(counts), "search_no", "left")
-        .selectExpr("* EXCEPT (n_text_hits)", "coalesce(n_text_hits, 0) AS n_text_hits")
+        batch.requests_with(facts)
         .selectExpr("*", f"route = 'full' AND {_NEEDS_HYBRID[settings.query_strategy]} AS is_hybrid")
         .selectExpr("*", f"{mode} AS mode")
     )

@@ -1,16 +1,35 @@
 """A Spark session with the settings that suit this library."""
 
+import os
+
 from pyspark.sql import SparkSession
 
+# None of these changes a result. A search is a chain of short stages that share much generated
+# code and do much work per byte, so they keep that code cached and small shuffles parallel.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
     """Start or reuse a session on this machine, for trying things out and for tests."""
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName("termweave")
+        .config(map=RECOMMENDED_SETTINGS)
         .config("spark.driver.memory", memory)
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.shuffle.partitions", "8" if cores == "*" else str(cores))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
+
+
+def command_line_session() -> SparkSession:
+    """The session that ``spark-submit`` has set up or, when run as plain Python, a local one."""
+    was_submitted = "PYSPARK_GATEWAY_PORT" in os.environ
+    return SparkSession.builder.config(map=RECOMMENDED_SETTINGS).getOrCreate() if was_submitted else local_session()

@@ -17,6 +17,7 @@ DEFAULT_MAX_LENGTH = 1000
 RANK_FUNCTIONS = ("frequency", "cover_density")
 STRATEGIES = ("adaptive", "fts_only", "hybrid")
 TRIGRAM_FUNCTIONS = ("similarity", "word_similarity", "strict_word_similarity")
+_ENTRY_COLUMNS = frozenset({"row_key", "term", "occurrences", "trigram", "trigrams", "n_trigrams"})
 
 
 def _require_one_of(what: str, value: object, allowed: Collection[str]) -> None:
@@ -51,6 +52,8 @@ class IndexSpec:
         for column, weight in self.weights.items():
             _require_one_of(f"the weight of {column!r}", weight, sorted(LETTERS))
         _require_one_of("analyzer", self.analyzer, ANALYZERS)
+        if clashes := _ENTRY_COLUMNS.intersection(self.include):
+            raise ValueError(f"index entries have columns of their own named {', '.join(sorted(clashes))}")
         object.__setattr__(self, "weights", dict(self.weights))
         object.__setattr__(self, "include", tuple(self.include))
 

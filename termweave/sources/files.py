@@ -4,7 +4,7 @@ import uuid
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Paths that this process has named or written itself. Nothing else is ever removed.
 _made_here: set[str] = set()
@@ -21,9 +21,9 @@ class Files:
         """Whether ``path`` exists and is a folder."""
         return self._system.isDirectory(self._path(path))
 
-    def size(self, uri: str) -> int:
-        """The bytes in a file that is named as ``DataFrame.inputFiles`` names it."""
-        return self._system.getFileStatus(self._path(unquote(uri))).getLen()
+    def size(self, path: str) -> int:
+        """The bytes in a file."""
+        return self._system.getFileStatus(self._path(path)).getLen()
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
@@ -68,6 +68,15 @@ class Files:
             self._system.deleteOnExit(self._path(folder))
 
 
+def input_sizes(frame: DataFrame, most_files: int) -> list[int]:
+    """The bytes of each file that a frame reads, or nothing if it reads more than ``most_files``.
+
+    The files are counted in the JVM, because ``DataFrame.inputFiles`` fetches them one call at a time.
+    """
+    uris = frame._jdf.inputFiles()
+    return [] if len(uris) > most_files else [Files(frame.sparkSession, uri).size(unquote(uri)) for uri in uris]
+
+
 def new_folder(prefix: str) -> str:
     """Name a folder that nothing else uses by appending a random suffix to ``prefix``."""
     path = prefix + uuid.uuid4().hex

@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 from termweave.sources.files import new_folder
 from termweave.sources.manifest import Manifest
 
+MAX_PARTS = 200
+
 
 class ResultTable:
     """A table of results at ``path``. Readers see each write completely or not at all."""
@@ -38,21 +40,24 @@ class ResultTable:
         """Make ``rows`` the whole content of the table and return them as stored."""
         return self._replace(self._manifest.read(), rows)
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows by a function of them, for example to merge many small parts."""
-        state = self._manifest.read()
-        self._replace(state, change(self._rows(state)))
-
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's batch has already been appended."""
         return batch_id <= self._manifest.read().get("last_batch_id", -1)
 
-    def append_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Add the rows of a stream's batch; a batch that is replayed adds nothing."""
+    def append_batch(
+        self, rows: DataFrame, batch_id: int, compact: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Add the rows of a stream's batch; a batch that is replayed adds nothing.
+
+        Once there are many parts, ``compact`` turns the rows of all of them into one new part.
+        """
         state = self._manifest.read()
-        if batch_id > state.get("last_batch_id", -1):
-            parts = [*state.get("parts", []), self._write(rows)]
-            self._manifest.commit(state, parts=parts, schema=rows.schema.jsonValue(), last_batch_id=batch_id)
+        if batch_id <= state.get("last_batch_id", -1):
+            return
+        parts = [*state.get("parts", []), self._write(rows)]
+        state = self._manifest.commit(state, parts=parts, schema=rows.schema.jsonValue(), last_batch_id=batch_id)
+        if compact and len(parts) > MAX_PARTS:
+            self._replace(state, compact(self._rows(state)))
 
     def _replace(self, state: dict[str, Any], rows: DataFrame) -> DataFrame:
         replaced = self._manifest.commit(state, parts=[self._write(rows)], schema=rows.schema.jsonValue())

@@ -13,6 +13,7 @@ from termweave.errors import NotSearchableError
 from termweave.functions.sql import Sql, identifier
 from termweave.operators.changes import latest_per_key
 from termweave.operators.index import DERIVED_COLUMNS, Index, keyed, with_search_columns
+from termweave.operators.joins import broadcast_if_few
 from termweave.settings import IndexSpec
 from termweave.sources.manifest import Manifest
 from termweave.sources.segments import Segments
@@ -135,8 +136,10 @@ class SearchableTable:
             "*", f"bigint({identifier(version)}) AS _version", f"coalesce({is_delete}, false) AS _is_delete"
         )
         if segments.patches or segments.history:
-            is_stale = F.expr(f"{identifier(segments.spec.key)} = _applied_key AND _version <= _applied_version")
-            latest = latest.join(segments.versions().toDF("_applied_key", "_applied_version"), is_stale, "left_anti")
+            key = identifier(segments.spec.key)
+            keys = broadcast_if_few(latest.selectExpr(f"{key} AS row_key"), changes.count())
+            applied = segments.versions().join(keys, "row_key", "left_semi").toDF("_applied_key", "_applied")
+            latest = latest.join(applied, F.expr(f"{key} = _applied_key AND _version <= _applied"), "left_anti")
         return self._patch(latest)
 
     def _patch(self, changes: DataFrame) -> int:

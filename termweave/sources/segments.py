@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from termweave.concurrency import for_each
 from termweave.functions.sql import identifier
 from termweave.operators.index import keyed, sorted_term_entries, sorted_trigram_entries
 from termweave.operators.joins import broadcast_if_few
@@ -68,12 +69,12 @@ class Segments:
         folder = new_folder(f"{self.folder}/")
         name = folder.rpartition("/")[2]
         rows.write.parquet(f"{folder}/rows")
-        if touched is not None:
-            touched.write.parquet(f"{folder}/touched")
+        parts = {} if touched is None else {"touched": touched}
         if self.spec:
             stored = self._read("rows", [name])
-            sorted_term_entries(keyed(stored, self.spec, "search_vector")).write.parquet(f"{folder}/terms")
-            sorted_trigram_entries(keyed(stored, self.spec, "search_text")).write.parquet(f"{folder}/trigrams")
+            parts["trigrams"] = sorted_trigram_entries(keyed(stored, self.spec, "search_text"))
+            parts["terms"] = sorted_term_entries(keyed(stored, self.spec, "search_vector"))
+        for_each(self.spark, parts, lambda part: parts[part].write.parquet(f"{folder}/{part}"))
         return name
 
     def _current(self, part: str, segment_names: Sequence[str]) -> DataFrame:

@@ -1,22 +1,42 @@
-"""A stored table that micro-batches upsert into."""
+"""Stored tables that micro-batches upsert into.
 
-from collections.abc import Callable, Sequence
+A batch appends only its own rows, so its cost does not grow with the table. Rows of one key are
+merged when the table is read, and on disk once many batches have piled up.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termweave.functions.sql import Sql
 from termweave.operators.changes import latest_per_key
 from termweave.sources.result_table import ResultTable
-from termweave.streaming.deliveries import MAX_PARTS
+
+
+class TotalsTable:
+    """Running aggregates by ``key``. ``combiners`` names each column's aggregate, such as 'sum' or 'min'."""
+
+    def __init__(self, storage: ResultTable, key: Sequence[str], combiners: Mapping[str, str]) -> None:
+        self._storage, self._key, self._combiners = storage, key, combiners
+
+    def read(self) -> DataFrame:
+        """One row per key."""
+        return self._combined(self._storage.read())
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Fold ``rows`` into the totals of their keys; a batch that is replayed changes nothing."""
+        self._storage.append_batch(self._combined(rows), batch_id, compact=self._combined)
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        aggregates = (F.expr(f"{how}({name}) AS {name}") for name, how in self._combiners.items())
+        return rows.groupBy(*self._key).agg(*aggregates)
 
 
 class KeyedTable:
-    """Rows identified by ``key``. A batch appends only the rows that it changes, and the last wins."""
+    """Rows identified by ``key``, of which the last one written counts."""
 
     def __init__(self, storage: ResultTable, key: Sequence[str]) -> None:
-        self._storage = storage
-        self._key = list(key)
+        self._storage, self._key = storage, key
 
     @property
     def exists(self) -> bool:
@@ -24,7 +44,10 @@ class KeyedTable:
         return self._storage.exists
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows. ``narrow`` thins out the stored versions first; with any it must keep the later ones."""
+        """The current rows.
+
+        ``narrow`` thins out the stored versions first; with any version it must keep all later ones.
+        """
         versions = self._storage.read()
         return self._current(narrow(versions) if narrow else versions).drop("_batch_id", "_is_removed")
 
@@ -33,21 +56,8 @@ class KeyedTable:
         versions = rows.selectExpr("*", "false AS _is_removed")
         if removed is not None:
             versions = versions.unionByName(removed.selectExpr("*", "true AS _is_removed"))
-        self._storage.append_batch(versions.selectExpr("*", f"{batch_id}L AS _batch_id"), batch_id)
-        if len(self._storage.folders()) > MAX_PARTS:
-            self._storage.rewrite(self._current)
-
-    def accumulate(self, rows: DataFrame, batch_id: int, **combiners: Sql) -> None:
-        """Fold ``rows`` into the stored ones, each column by the named aggregate, such as 'sum' or 'min'."""
-
-        def combined(frame: DataFrame) -> DataFrame:
-            return frame.groupBy(*self._key).agg(*(F.expr(f"{how}({name}) AS {name}") for name, how in combiners.items()))
-
-        totals = combined(rows)
-        if self.exists:
-            stored = self.read(lambda versions: versions.join(totals, self._key, "left_semi"))
-            totals = combined(totals.unionByName(stored))
-        self.upsert(totals, batch_id)
+        versions = versions.selectExpr("*", f"{batch_id}L AS _batch_id")
+        self._storage.append_batch(versions, batch_id, compact=self._current)
 
     def _current(self, versions: DataFrame) -> DataFrame:
         return latest_per_key(versions, self._key, "_batch_id").where("NOT _is_removed")
