@@ -21,6 +21,11 @@ def trigram_number(trigram: Sql) -> Sql:
     return f"(shiftleft({first}, 42) | shiftleft({second}, 21) | {third})"
 
 
+def fingerprints(trigrams: Sql) -> Sql:
+    """The set of 64-bit hashes of some trigrams, which intersects several times faster than strings."""
+    return f"array_distinct(transform({trigrams}, gram -> xxhash64(gram)))"
+
+
 def shared_count(set_a: Sql, set_b: Sql) -> Sql:
     """How many trigrams two sets share. The second is hashed, so it should be the smaller."""
     return f"size(array_intersect({set_a}, {set_b}))"
@@ -46,7 +51,7 @@ def sizes_allow(size_a: Sql, size_b: Sql, threshold: float) -> Sql:
 
 
 def best_extent(row_set: Sql, query_trigrams: Sql, whole_words: bool) -> Sql:
-    """The highest similarity between a row's set and any stretch of the query's trigram list.
+    """The highest similarity between a row's ``fingerprints`` and any stretch of the query's trigram list.
 
     With ``whole_words`` a stretch starts and ends at word boundaries. Each possible start takes
     one pass over the rest of the list, in which a trigram counts only the first time it is seen.
@@ -58,7 +63,7 @@ def best_extent(row_set: Sql, query_trigrams: Sql, whole_words: bool) -> Sql:
     distance_back = f"array_position(reverse(slice({query_trigrams}, 1, i)), gram)"
     steps = f"""transform({query_trigrams}, (gram, i) -> named_struct(
         'gram', gram,
-        'found', array_contains(common, gram),
+        'found', array_contains(common, xxhash64(gram)),
         'previous', if(array_position({query_trigrams}, gram) > i, -1, i - {distance_back})))"""
     best_from_start = f"""aggregate(
         slice(steps, start + 1, size(steps)),
@@ -68,6 +73,6 @@ def best_extent(row_set: Sql, query_trigrams: Sql, whole_words: bool) -> Sql:
             'extra', {extra},
             'best', if({closes}, greatest(seen.best, {shared} / (size({row_set}) + {extra})), seen.best))).best"""
     return let(
-        {"common": f"array_intersect({row_set}, {query_trigrams})", "steps": steps},
+        {"common": f"array_intersect({row_set}, {fingerprints(query_trigrams)})", "steps": steps},
         f"coalesce(array_max(transform(steps, (opening, start) -> if({opens}, {best_from_start}, 0D))), 0D)",
     )

@@ -44,14 +44,13 @@ def similar_entries(entries: DataFrame, batch: QueryBatch, threshold: float) ->
 def with_similarity(pairs: DataFrame, n_pairs: int, index: Index, batch: QueryBatch, settings: Settings) -> DataFrame:
     """Add ``similarity``, however low, to at most ``n_pairs`` pairs of ``search_no`` and ``row_key``."""
     paired_keys = broadcast_if_few(pairs.select("row_key").distinct(), n_pairs)
-    rows = index.texts.join(paired_keys, "row_key", "left_semi").selectExpr(
-        "row_key", f"{eagerly(trigrams.trigram_set('search_text'))} AS trigrams"
-    )
+    row_set = eagerly(trigrams.fingerprints(trigrams.trigram_list("search_text")))
+    rows = index.texts.join(paired_keys, "row_key", "left_semi").selectExpr("row_key", f"{row_set} AS row_set")
+    asked = trigrams.trigram_list("trigram_text")
     if settings.trigram_function == "similarity":
-        asked, measure = trigrams.trigram_set("trigram_text"), trigrams.set_similarity("trigrams", "asked")
+        asked, measure = trigrams.fingerprints(asked), trigrams.set_similarity("row_set", "asked")
     else:
-        whole_words = settings.trigram_function == "strict_word_similarity"
-        asked, measure = trigrams.trigram_list("trigram_text"), trigrams.best_extent("trigrams", "asked", whole_words)
+        measure = trigrams.best_extent("row_set", "asked", settings.trigram_function == "strict_word_similarity")
     joined = batch.with_both_sides(broadcast_if_few(pairs, n_pairs), rows, f"{asked} AS asked")
     return joined.selectExpr(*pairs.columns, f"{measure} AS similarity")
 

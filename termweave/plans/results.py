@@ -24,7 +24,7 @@ _PAGE = [*_LISTING, "paging"]
 _SCORE_PARTS = ("score", "mode", "by_text", "text_rank", "similarity")
 _ON_PAGE = "place > paging.skipped AND place <= coalesce(paging.last_place, place)"
 _PAGE_TOTAL = "greatest(least(coalesce(n_hits, 0), paging.last_place) - paging.skipped, 0)"
-_TOTALS = (f"{_PAGE_TOTAL} AS page_total", f"if(paging.exact_total, coalesce(n_hits, 0), {_PAGE_TOTAL}) AS total")
+_TOTALS = (f"{_PAGE_TOTAL} AS page_total", "if(paging.exact_total AND page_total > 0, n_hits, page_total) AS total")
 
 
 def in_context(hits: DataFrame, index: Index, batch: QueryBatch) -> DataFrame:
@@ -111,7 +111,7 @@ class Results:
         )
 
     def totals(self) -> DataFrame:
-        """One row per request, with or without hits: ``route``, ``mode``, ``page_total`` and ``total``."""
+        """One row per request: ``route``, ``mode``, ``page_total`` and ``total``, 0 for an empty page."""
         counted = self._per_request(self._counts(), _LISTING, "left")
         return counted.selectExpr(*self._passed_through, "route", "mode", *_TOTALS)
 

@@ -29,7 +29,7 @@ def merged_sessions(pieces: DataFrame, owner: Sequence[str], gap_seconds: int, c
 
 
 def _slot(moment: Sql) -> Sql:
-    return f"(timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', {moment}) div {_SLOT_SECONDS})"
+    return f"(bigint({moment} - TIMESTAMP_NTZ '1970-01-01') div {_SLOT_SECONDS})"
 
 
 def _merged(pieces: DataFrame, group: Sequence[str], gap_seconds: int, combiners: Mapping[str, str]) -> DataFrame:

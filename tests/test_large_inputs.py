@@ -16,7 +16,8 @@ from tests.comparing import EXPECTED, assert_same_rows
 
 SIZE_DEPENDENT_JOBS = """export_search_results filter_by_comparisons match_substring replay_search_log run_saved_searches
     search_hybrid search_tracks_ordered similar_track_pairs spelling_suggestions apply_book_changes
-    cluster_similar_tracks paginate_books score_judged_pairs typo_recovery""".split()
+    cluster_similar_tracks paginate_books score_judged_pairs typo_recovery
+    stream_query_traffic stream_typing_sessions""".split()
 
 
 @pytest.fixture(scope="module")
@@ -25,6 +26,7 @@ def large(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.session.timeZone", "America/New_York")
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(batch, "BROADCAST_CHARACTERS", 0)
         patch.setattr(joins, "BROADCAST_ROWS", 5)

@@ -122,7 +122,7 @@ def test_the_total_is_the_page_size_unless_an_exact_one_is_wanted(spark, index):
         (1, None): ("fts_only", 10, 10),
         (3, True): ("hybrid", 5, 25),
         (3, None): ("hybrid", 5, 5),
-        (4, True): ("hybrid", 0, 25),
+        (4, True): ("hybrid", 0, 0),
         (4, None): ("hybrid", 0, 0),
     }
 
