@@ -20,26 +20,27 @@ def short_excerpt(terms: Sql, may_complete: Sql) -> Sql:
 
 def long_excerpt(terms: Sql, prefix: Sql) -> Sql:
     """The vector cut down to more terms than ``short_excerpt`` takes, and to the completions of ``prefix``."""
-    kept = {"kept": f"array_union(array_intersect(map_keys(search_vector), {terms}), {completions(prefix)})"}
+    kept = {"kept": f"array_union(array_intersect(map_keys(search_vector), {terms}), map_keys({completions(prefix)}))"}
     many = let(kept, "map_from_arrays(kept, transform(kept, known -> search_vector[known]))")
     return f"if(size({terms}) > {_FEW_TERMS}, {many}, search_vector)"
 
 
 def completions(prefix: Sql) -> Sql:
-    """The row's terms that start with ``prefix``."""
-    completes = "startswith(known, stem) AND search_vector[known] IS NOT NULL"
-    return let({"stem": prefix}, f"filter(map_keys(search_vector), known -> {completes})")
+    """The part of the vector whose terms start with ``prefix``."""
+    completes = "startswith(known, stem) AND codes IS NOT NULL"
+    return let({"stem": prefix}, f"map_filter(search_vector, (known, codes) -> {completes})")
 
 
 def occurrence_lists(terms: Sql, prefix: Sql) -> Sql:
     """One occurrence list for each of the row's terms that is in ``terms`` or completes ``prefix``, if any."""
-    wanted = f"if({prefix} IS NULL, {terms}, array_union({terms}, {completions(prefix)}))"
-    return f"filter(transform({wanted}, word -> search_vector[word]), codes -> codes IS NOT NULL)"
+    looked_up = f"transform({terms}, word -> if(startswith(word, {prefix}), NULL, search_vector[word]))"
+    exact = f"filter({looked_up}, codes -> codes IS NOT NULL)"
+    return f"if({prefix} IS NULL, {exact}, concat({exact}, map_values({completions(prefix)})))"
 
 
 def phrase_starts(terms: Sql) -> Sql:
     """The positions from which ``terms`` follow each other in the row."""
-    completed = f"flatten(transform({completions(bare('word'))}, known -> search_vector[known]))"
+    completed = f"flatten(map_values({completions(bare('word'))}))"
     occurrences = f"if({is_prefix('word')}, {completed}, coalesce(search_vector[word], array()))"
     return f"""aggregate(
         transform({terms}, (word, offset) -> transform({occurrences}, code -> {position("code")} - offset)),

@@ -53,29 +53,36 @@ def covers(form: Sql) -> Sql:
     """
     located = f"named_struct('starts', {phrase_starts('clause.terms')}, 'span', size(clause.terms) - 1)"
     clause_end = f"coalesce(array_min(filter(phrase.starts, start -> start >= opening)) + phrase.span, {_NOWHERE})"
+    whole_groups = f"""filter(
+        transform({without_negations(form)}, clauses -> transform(clauses, clause -> {located})),
+        phrases -> size(phrases) > 0 AND forall(phrases, phrase -> size(phrase.starts) > 0))"""
+    nearest_end = f"""if(size(all_phrases) = 1,
+        opening + all_phrases[0].span,
+        array_min(transform(whole_groups, phrases -> array_max(transform(phrases, phrase -> {clause_end})))))"""
+    ranges = f"""transform(
+        sort_array(array_distinct(flatten(all_phrases.starts))),
+        opening -> named_struct('first', opening, 'last', {nearest_end}))"""
     return let(
-        {
-            "whole_groups": f"""filter(
-                transform({without_negations(form)}, clauses -> transform(clauses, clause -> {located})),
-                phrases -> size(phrases) > 0 AND forall(phrases, phrase -> size(phrase.starts) > 0))""",
-            "ranges": f"""transform(
-                sort_array(array_distinct(flatten(flatten(whole_groups).starts))),
-                opening -> named_struct('first', opening, 'last', array_min(
-                    transform(whole_groups, phrases -> array_max(transform(phrases, phrase -> {clause_end}))))))""",
-        },
+        {"whole_groups": whole_groups, "all_phrases": "flatten(whole_groups)", "ranges": ranges},
         f"filter(ranges, (range, i) -> range.last < coalesce(get(ranges, i + 1).last, {_NOWHERE}))",
     )
 
 
 def cover_rank(ranges: Sql, lists: Sql, weights: Sequence[float] = DEFAULT_WEIGHTS) -> Sql:
-    """Sum, over covers, the harmonic mean weight of the query words in it, less for other words."""
+    """Sum, over covers, the harmonic mean weight of the query words in it, less for other words.
+
+    If every occurrence of a lone term is a cover of its own, that is simply the sum of their weights.
+    """
     inverse_weights = f"""transform(
-        filter(flatten({lists}), code -> {position("code")} >= cover.first AND {position("code")} <= cover.last),
+        filter(found, code -> {position("code")} >= cover.first AND {position("code")} <= cover.last),
         code -> 1 / {_weight("code", weights)})"""
     strangers = "(cover.last - cover.first + 1 - size(inside))"
     noise = f"if({strangers} < 0, (size(inside) - 1) div 2, {strangers})"
     density = let({"inside": inverse_weights}, f"size(inside) / {total('inside')} / (1 + {noise})")
-    return total(f"transform({ranges}, cover -> {density})")
+    densities = f"""if(size({lists}) = 1 AND size({ranges}) = size(found),
+        transform(found, code -> {_weight("code", weights)}),
+        transform({ranges}, cover -> {density}))"""
+    return let({"found": f"flatten({lists})"}, total(densities))
 
 
 def cover_spread(ranges: Sql) -> Sql:

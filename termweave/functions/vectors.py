@@ -62,14 +62,14 @@ def sorted_tokens(term_arrays: Mapping[str, str]) -> Sql:
 
 def search_vector(tokens: Sql) -> Sql:
     """Cut sorted tokens into one run per term. No shuffle is needed, however long the text is."""
-    occurrences = f"if(stop = start + 1, array(codes[start]), slice(codes, start + 1, least(stop - start, {MAX_OCCURRENCES})))"
+    run_length = "coalesce(get(starts, i + 1), size(codes)) - start"
+    kept = f"slice(codes, start + 1, least({run_length}, {MAX_OCCURRENCES}))"
     return let(
         {
             "terms": f"{tokens}.term",
             "codes": f"{tokens}.code",
             "starts": "array_remove(transform(terms, (term, i) -> if(term = get(terms, i - 1), -1, i)), -1)",
-            "runs": f"""transform(starts, (start, i) ->
-                {let({"stop": "coalesce(get(starts, i + 1), size(codes))"}, occurrences)})""",
+            "runs": f"transform(starts, (start, i) -> if({run_length} = 1, array(codes[start]), {kept}))",
         },
         f"""map_from_arrays(
             transform(starts, start -> terms[start]),

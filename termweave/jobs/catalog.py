@@ -12,7 +12,8 @@ from termweave import jobs
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every function that a module of ``termweave.jobs`` lists in its ``JOBS``."""
-    modules = (importlib.import_module(f"{jobs.__name__}.{found.name}") for found in pkgutil.iter_modules(jobs.__path__))
+    found = pkgutil.iter_modules(jobs.__path__, prefix=f"{jobs.__name__}.")
+    modules = (importlib.import_module(module.name) for module in found)
     return {job.__name__: job for module in modules for job in getattr(module, "JOBS", ())}
 
 

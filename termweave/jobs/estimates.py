@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from termweave.functions.query_forms import trigram_text
 from termweave.functions.sql import double
 from termweave.functions.text import terms
-from termweave.functions.trigrams import trigram_set
+from termweave.functions.trigrams import fingerprints, trigram_list
 from termweave.functions.vectors import search_text
 from termweave.jobs.corpora import BOOKS, book_queries, live_books
 from termweave.jobs.query_parsing import logged_texts
@@ -70,18 +70,18 @@ def approx_index_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The books are read once; the overall figures come from merging the shops' sketches.
     """
-    term_set = f"array_distinct({terms(search_text(BOOKS.weights, 0))})"
+    term_hashes = fingerprints(terms(search_text(BOOKS.weights, 0)))
+    trigram_hashes = fingerprints(trigram_list(search_text(BOOKS.weights, BOOKS.max_length)))
     per_shop = (
         spread(read_table(spark, data_dir, "books"), "book_id")
         .sortWithinPartitions("shop_id")
-        .selectExpr("shop_id", f"{term_set} AS term", f"{trigram_set(search_text(BOOKS.weights, BOOKS.max_length))} AS gram")
-        .selectExpr("shop_id", "posexplode_outer(arrays_zip(term, gram)) AS (number, items)")
-        .selectExpr("shop_id", "number", *(f"nvl2(items.{n}, xxhash64(items.{n}), NULL) AS {n}" for n in ("term", "gram")))
+        .selectExpr("shop_id", f"{term_hashes} AS term", f"{trigram_hashes} AS trigram")
+        .selectExpr("shop_id", "posexplode_outer(arrays_zip(term, trigram)) AS (number, hashes)")
         .groupBy("shop_id")
         .agg(
             F.expr("count_if(coalesce(number, 0) = 0) AS n_books"),
-            F.expr(f"hll_sketch_agg(term, {SKETCH_BITS}) AS terms"),
-            F.expr(f"hll_sketch_agg(gram, {SKETCH_BITS}) AS trigrams"),
+            F.expr(f"hll_sketch_agg(hashes.term, {SKETCH_BITS}) AS terms"),
+            F.expr(f"hll_sketch_agg(hashes.trigram, {SKETCH_BITS}) AS trigrams"),
         )
     )
     return per_shop.rollup("shop_id").agg(

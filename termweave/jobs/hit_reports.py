@@ -85,7 +85,9 @@ def recall_vs_substring(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_query.selectExpr("*", "try_divide(n_both, n_both + n_ranked_only) AS substring_recall")
 
 
-def query_set_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, limit: int = PAGE_SIZE) -> DataFrame:
+def query_set_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, limit: int = PAGE_SIZE
+) -> DataFrame:
     """Store how many hits, up to ``limit``, ranked and substring search return for each standing query."""
     n_rows, n_live = read_table(spark, data_dir, "books").selectExpr("count(*)", "count_if(deleted_at IS NULL)").first()
     if not n_rows:

@@ -43,7 +43,8 @@ def match_web_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_prefix_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The books that match each query read as-you-type, and how many of their terms complete it."""
     finding = struct({"n_completions": f"size({completions(prefix_of('prefix_form'))})"})
-    return examine_all_books(spark, data_dir, f"if(is_certain OR {BY_PREFIX}, array({finding}), array())", "prefix_form")
+    findings = f"if(is_certain OR {BY_PREFIX}, array({finding}), array())"
+    return examine_all_books(spark, data_dir, findings, "prefix_form")
 
 
 def match_full_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def rank_term_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the matches of queries that require several words by how closely those stand together."""
     conjunctive_only = f"if(conjunctive, {BOTH_FORMS}, array())"
     found = examine_all_books(spark, data_dir, if_matching(struct({"lists": TERM_LISTS})), conjunctive_only)
-    return with_proximity(found).selectExpr("query_id", "book_id", "n_pairs", f"{rounded('proximity')} AS proximity_rank")
+    return with_proximity(found).selectExpr("* EXCEPT (proximity)", f"{rounded('proximity')} AS proximity_rank")
 
 
 def rank_cover_density(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,9 @@ from termweave.sources.workspace import materialize, materialize_measured, outpu
 
 FIELDS = Fields(texts=("title", "subtitle", "author", "status", "genre"), numbers=("price", "pub_year"))
 FILTER_OPTIONS = ("conditions", "trashed")
-PASSES_TRASHED = "CASE trashed WHEN 'with' THEN true WHEN 'only' THEN deleted_at IS NOT NULL ELSE deleted_at IS NULL END"
-PASSES_FILTERS = f"{PASSES_TRASHED} AND {FIELDS.passes('conditions')}"
+PASSES_FILTERS = f"""
+    CASE trashed WHEN 'with' THEN true WHEN 'only' THEN deleted_at IS NOT NULL ELSE deleted_at IS NULL END
+    AND {FIELDS.passes("conditions")}"""
 
 
 def judged_searches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +85,9 @@ def _selectivity(spark: SparkSession, data_dir: str, conditions: Sql) -> DataFra
     """
     valid = judged_searches(spark, data_dir).where("verdict = 'ok'")
     searches = materialize(valid.selectExpr("search_id", "shop_id", f"{conditions} AS conditions"))
-    field_bits = " + ".join(f"{1 << i} * int(array_contains(conditions.field, '{n}'))" for i, n in enumerate(FIELDS.names))
+    field_bits = " + ".join(
+        f"if(array_contains(conditions.field, '{name}'), {1 << bit}, 0)" for bit, name in enumerate(FIELDS.names)
+    )
     filters = materialize(
         searches.select("shop_id", "conditions")
         .distinct()

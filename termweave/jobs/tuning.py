@@ -50,7 +50,7 @@ def compare_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("query_id")
         .agg(*(F.expr(f"int(count_if({mode} AND hybrid)) AS {mode}_overlap") for mode in modes))
     )
-    by_default = f"CASE WHEN {route('query_text')} = 'short' THEN %s WHEN n_fts_only > 0 THEN %s ELSE %s END"
+    default_mode = f"CASE WHEN {route('query_text')} = 'short' THEN 0 WHEN n_fts_only > 0 THEN 1 ELSE 2 END"
     return (
         queries.join(sizes.join(overlaps, "query_id"), "query_id", "left")
         .fillna(0)
@@ -58,9 +58,9 @@ def compare_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
             "query_id",
             "n_fts_only",
             "n_hybrid",
-            by_default % tuple(f"n_{mode}" for mode in modes) + " AS n_default",
+            f"array(n_prefix, n_fts_only, n_hybrid)[{default_mode}] AS n_default",
             "fts_only_overlap",
-            by_default % tuple(f"{mode}_overlap" for mode in modes) + " AS default_overlap",
+            f"array(prefix_overlap, fts_only_overlap, hybrid_overlap)[{default_mode}] AS default_overlap",
         )
     )
 
@@ -74,8 +74,8 @@ def adaptive_paging_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     is true of all full-text hits but the few that were left over for an unfilled page.
     """
     queries = book_queries(spark, data_dir).where(f"{route('query_text')} = 'full'")
-    results = search(live_index(spark, data_dir), queries, HYBRID)
-    hits = materialize(results.hits().selectExpr("query_id", "book_id", "place AS hybrid_place", "by_text", "text_rank"))
+    ordered = search(live_index(spark, data_dir), queries, HYBRID).hits()
+    hits = materialize(ordered.selectExpr("query_id", "book_id", "place AS hybrid_place", "by_text", "text_rank"))
     sizes = materialize(
         hits.groupBy("query_id").agg(
             F.expr("count(*) AS n_shown"),

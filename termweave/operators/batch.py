@@ -21,6 +21,9 @@ CHARACTERS_PER_SEARCH = 8
 BROADCAST_CHARACTERS = 1_200_000
 # Batches up to this size become filters on the files of a stored index.
 PUSHDOWN_CHARACTERS = 300
+# Typed queries are shorter than this, and so have at most this many trigrams; pasted ones are not.
+LONG_QUERY_CHARACTERS = 36
+_IS_LONG = f"length(trigram_text) >= {LONG_QUERY_CHARACTERS}"
 
 PARSED_COLUMNS = ("route", "web_form", "prefix_form", "terms", "all_terms", "prefix", "conjunctive")
 
@@ -63,8 +66,10 @@ class QueryBatch:
         scope: columns in which a row must equal the search, such as the shop.
         options: further request columns that a search's own filter or order reads.
         most_requests: the most requests that share one search.
-        n_characters: an upper bound on the size of all searches together.
-        n_unanchored: an upper bound on the searches with a group that only excludes.
+        n_characters: the size of all searches together. This and the following are upper bounds.
+        n_long: the long searches, whose size is ``n_long_characters``.
+        longest: the characters of the longest ``trigram_text``.
+        n_unanchored: the searches with a group that only excludes.
     """
 
     requests: DataFrame
@@ -74,6 +79,9 @@ class QueryBatch:
     n_requests: int
     most_requests: int
     n_characters: int
+    n_long: int
+    n_long_characters: int
+    longest: int
     n_unanchored: int
 
     @classmethod
@@ -99,6 +107,9 @@ class QueryBatch:
             n_requests="coalesce(sum(n_requests), 0)",
             most_requests="coalesce(max(n_requests), 0)",
             n_characters="coalesce(sum(n_characters), 0)",
+            n_long=f"count_if({_IS_LONG})",
+            n_long_characters=f"coalesce(sum(if({_IS_LONG}, n_characters, 0)), 0)",
+            longest="coalesce(max(length(trigram_text)), 0)",
             n_unanchored="count_if(exists(web_form, clauses -> NOT array_contains(clauses.negated, false)))",
         )
         return cls(requests, searches, tuple(scope), tuple(options), **measures)
@@ -127,6 +138,12 @@ class QueryBatch:
         searches = self.searches.join(self.per_search(chosen.select("search_no").distinct()), "search_no", "left_semi")
         return replace(self, searches=searches, n_characters=min(self.n_characters, n_characters))
 
+    def split_by_length(self) -> tuple[QueryBatch, QueryBatch]:
+        """The short searches and the long ones."""
+        long_size = min(self.n_characters, self.n_long_characters)
+        short = replace(self, searches=self.searches.where(f"NOT {_IS_LONG}"), n_long=0, n_long_characters=0)
+        return short, replace(self, searches=self.searches.where(_IS_LONG), n_characters=long_size)
+
     def per_search(self, frame: DataFrame) -> DataFrame:
         """Mark a frame with a few rows per search for broadcast if the batch is small."""
         return F.broadcast(frame) if self.is_small else frame

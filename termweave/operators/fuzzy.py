@@ -1,13 +1,13 @@
 """Typo-tolerant matching by trigram overlap."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from termweave.functions import trigrams
-from termweave.functions.sql import Sql, double, eagerly, strings
+from termweave.functions.sql import double, eagerly, strings
 from termweave.operators.batch import QueryBatch
-from termweave.operators.index import Index, trigram_entries
+from termweave.operators.index import Index
 from termweave.operators.joins import broadcast_if_few
+from termweave.operators.trigram_lookup import asked_sets, overlaps
 from termweave.settings import Settings
 from termweave.sources.workspace import materialize_measured
 
@@ -20,22 +20,22 @@ def fuzzy_hits(index: Index, batch: QueryBatch, settings: Settings) -> DataFrame
     """
     entries = index.trigrams.selectExpr("row_key", *batch.scope_of(), "trigram", "n_trigrams")
     if index.is_sorted and batch.is_tiny:
-        wanted = sorted({probe.trigram for probe in _probes(batch).collect()})
+        wanted = sorted({trigram for asked in asked_sets(batch).collect() for trigram in asked.trigrams})
         entries = entries.where(f"trigram IN ({strings(wanted)})" if wanted else "false")
+    threshold = settings.trigram_threshold
     if settings.trigram_function == "similarity":
-        return index.admitted(similar_entries(entries, batch, settings.trigram_threshold))
-    threshold = double(settings.trigram_threshold)
-    overlaps = _overlaps(entries, batch, f"n_asked / n_trigrams >= {threshold}")
-    possible = overlaps.where(f"n_shared / n_trigrams >= {threshold}").select("search_no", "row_key")
-    pairs, measures = materialize_measured(index.admitted(possible), n_pairs="count(*)")
-    return with_similarity(pairs, measures["n_pairs"], index, batch, settings).where(f"similarity >= {threshold}")
+        return index.admitted(similar_entries(entries, batch, threshold))
+    possible = overlaps(entries, batch, 0, 1 / threshold).where(f"n_shared / n_trigrams >= {double(threshold)}")
+    pairs, measures = materialize_measured(index.admitted(possible.select("search_no", "row_key")), n_pairs="count(*)")
+    measured = with_similarity(pairs, measures["n_pairs"], index, batch, settings)
+    return measured.where(f"similarity >= {double(threshold)}")
 
 
 def similar_entries(entries: DataFrame, batch: QueryBatch, threshold: float) -> DataFrame:
     """``search_no``, the columns that tell the entries' sets apart, and a ``similarity`` that suffices."""
     similarity = trigrams.jaccard("n_shared", "n_trigrams", "n_asked")
     return (
-        _overlaps(entries, batch, trigrams.sizes_allow("n_trigrams", "n_asked", threshold))
+        overlaps(entries, batch, threshold, 1 / threshold)
         .selectExpr("* EXCEPT (n_shared, n_trigrams, n_asked)", f"{similarity} AS similarity")
         .where(f"similarity >= {double(threshold)}")
     )
@@ -53,19 +53,3 @@ def with_similarity(pairs: DataFrame, n_pairs: int, index: Index, batch: QueryBa
         measure = trigrams.best_extent("row_set", "asked", settings.trigram_function == "strict_word_similarity")
     joined = batch.with_both_sides(broadcast_if_few(pairs, n_pairs), rows, f"{asked} AS asked")
     return joined.selectExpr(*pairs.columns, f"{measure} AS similarity")
-
-
-def _probes(batch: QueryBatch) -> DataFrame:
-    texts = batch.searches.selectExpr("search_no", *batch.scope_of("identity."), "trigram_text AS search_text")
-    return trigram_entries(texts).withColumnRenamed("n_trigrams", "n_asked")
-
-
-def _overlaps(entries: DataFrame, batch: QueryBatch, allowed_sizes: Sql) -> DataFrame:
-    """Count the trigrams that each search shares with each set of an allowed size."""
-    set_columns = entries.drop("trigram", *batch.scope_keys).columns
-    return (
-        batch.look_up(entries, _probes(batch), "trigram")
-        .where(allowed_sizes)
-        .groupBy("search_no", "n_asked", *set_columns)
-        .agg(F.expr("count(*) AS n_shared"))
-    )

@@ -43,5 +43,6 @@ def _joined(rows: DataFrame, needles: DataFrame, key: str) -> DataFrame:
     """Join on the last characters of each needle: four of them, or one if it is shorter."""
     wide = f"regexp_extract_all(haystack, '(?s)(?=(.{{{_GRAM_WIDTH}}})).', 1)"
     grams = rows.selectExpr(identifier(key), f"explode(array_distinct(concat({wide}, split(haystack, '')))) AS gram")
-    probes = needles.selectExpr("needle", f"right(needle, if(length(needle) < {_GRAM_WIDTH}, 1, {_GRAM_WIDTH})) AS gram")
+    width = f"if(length(needle) < {_GRAM_WIDTH}, 1, {_GRAM_WIDTH})"
+    probes = needles.selectExpr("needle", f"right(needle, {width}) AS gram")
     return salted_join(probes, grams, ["gram"], ["needle"]).join(rows, key)

@@ -27,7 +27,9 @@ _VARIABLE_TABLES = [sum(1 << line for line in range(64) if line >> variable & 1)
 _HEAD_LENGTHS = (1, 3, 6)
 
 
-def candidate_pairs(index: Index, batch: QueryBatch, form: Sql, weights: Sequence[float] = DEFAULT_WEIGHTS) -> DataFrame:
+def candidate_pairs(
+    index: Index, batch: QueryBatch, form: Sql, weights: Sequence[float] = DEFAULT_WEIGHTS
+) -> DataFrame:
     """``search_no`` and ``row_key`` of every pair that may match ``form``, with what the entries tell.
 
     ``is_certain`` says that the pair does match. Then ``n_found`` counts the row's terms that rank
@@ -53,13 +55,16 @@ def candidate_pairs(index: Index, batch: QueryBatch, form: Sql, weights: Sequenc
 
 
 def _named_terms(form: Sql) -> Sql:
+    """All terms of a short form, negated ones too, and otherwise the longest required ones of each group."""
     by_length = f"""sort_array(transform(
         {distinct_terms("array(clauses)")}, word -> named_struct('length', length(word), 'word', word)), false).word"""
     longest = f"flatten(transform({without_negations(form)}, clauses -> slice({by_length}, 1, {_NAMED_PER_GROUP})))"
-    return let({"every": distinct_terms(form)}, f"if(size(every) <= {_NAMED_PER_GROUP}, every, array_distinct({longest}))")
+    chosen = f"if(size(every) <= {_NAMED_PER_GROUP}, every, array_distinct({longest}))"
+    return let({"every": distinct_terms(form)}, chosen)
 
 
 def _truth_table(form: Sql, named: Sql) -> Sql:
+    """Evaluate a form for all lines at once, with bitwise operators; -1 is true in every line."""
     *term_tables, prefix_table = (f"{table}L" for table in _VARIABLE_TABLES)
     of_word = let(
         {"number": f"int(array_position({named}, {bare('word')}))"},

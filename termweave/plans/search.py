@@ -133,6 +133,8 @@ def _hybrid_hits(
 ) -> DataFrame:
     """Merge the batch's fuzzy matches with its full-text hits, which are reused from the first pass."""
     similar = fuzzy_hits(index, batch, settings)
+    if accept is not None or (n_text_hits and not batch.is_small):
+        similar = materialize(similar)
     if accept is not None:
         similar = accepted(similar, index, batch, accept)
     similar = similar.selectExpr("*", "double(NULL) AS text_rank")

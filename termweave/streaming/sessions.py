@@ -10,7 +10,9 @@ from termweave.functions.sql import Sql
 _SLOT_SECONDS = 3600
 
 
-def merged_sessions(pieces: DataFrame, owner: Sequence[str], gap_seconds: int, combiners: Mapping[str, str]) -> DataFrame:
+def merged_sessions(
+    pieces: DataFrame, owner: Sequence[str], gap_seconds: int, combiners: Mapping[str, str]
+) -> DataFrame:
     """Join an owner's pieces (``started_at``, ``ended_at``) that are at most ``gap_seconds`` apart.
 
     A piece is a single event or an earlier session. Other columns are folded by the aggregates that

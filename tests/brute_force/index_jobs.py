@@ -119,7 +119,8 @@ def index_change_delta(t):
 
 
 def _good_lines(t):
-    return sorted((line for line in t.rows("book_feed") if records.feed_verdict(line) == "ok"), key=lambda r: r["line_id"])
+    good = [line for line in t.rows("book_feed") if records.feed_verdict(line) == "ok"]
+    return sorted(good, key=lambda line: line["line_id"])
 
 
 def validate_book_feed(t):

@@ -124,7 +124,8 @@ def rank_length_normalizations(t):
     for query_id, query in t.book_queries:
         matches = [doc for doc in t.live if engine.is_text_match(query, doc.vector)]
         for measure in ("frequency", "cover_density"):
-            raw = [(d, *engine.raw_rank(text.web_form(query), d.vector, Config(rank_function=measure))) for d in matches]
+            config = Config(rank_function=measure)
+            raw = [(doc, *engine.raw_rank(text.web_form(query), doc.vector, config)) for doc in matches]
             for mask in (0, 1, 2, 4, 8, 16, 32, 63):
                 scaled = [(-half_up(engine.rescaled(r, mask, d.vector, covers), 9), d.key) for d, covers, r in raw]
                 for place, (negated, key) in enumerate(sorted(scaled)[:20], 1):

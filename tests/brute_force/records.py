@@ -27,7 +27,8 @@ def entries(search, *lists):
 
 
 def search_verdict(search):
-    wheres, lists, sorts = entries(search, "wheres"), entries(search, "where_ins", "where_not_ins"), entries(search, "sorts")
+    wheres, sorts = entries(search, "wheres"), entries(search, "sorts")
+    lists = entries(search, "where_ins", "where_not_ins")
     if any(entry["field"] not in TEXT_FIELDS + NUMBER_FIELDS for entry in wheres + lists + sorts):
         return "bad_field"
     if any(e["operator"] not in OPERATORS and (e["operator"] != "like" or e["field"] in NUMBER_FIELDS) for e in wheres):

@@ -75,7 +75,8 @@ def stream_typing_sessions(t):
             sessions[-1].append(row)
         for burst in sessions:
             n_short = sum(text.route(row["query_text"]) == "short" for row in burst)
-            yield *key, burst[0]["requested_at"], burst[-1]["requested_at"], len(burst), n_short, burst[-1]["query_text"]
+            first, last = burst[0], burst[-1]
+            yield *key, first["requested_at"], last["requested_at"], len(burst), n_short, last["query_text"]
 
 
 def validate_saved_searches(t):

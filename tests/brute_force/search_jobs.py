@@ -93,8 +93,10 @@ def ranking_shift_after_changes(t):
         new = {hit.key: place for place, hit in _places(answer(query, only_live(t.current_books))[1][:20])}
         for key in old.keys() | new.keys():
             was, now = old.get(key), new.get(key)
-            moved = "entered" if not was else "left" if not now else "up" if now < was else "down" if now > was else "same"
-            yield query_id, key, was, now, moved
+            if was and now:
+                yield query_id, key, was, now, "same" if now == was else "up" if now < was else "down"
+            else:
+                yield query_id, key, was, now, "left" if was else "entered"
 
 
 def typeahead_table(t):

@@ -24,11 +24,12 @@ QUERY_TEXTS = [
     None, "", " \t\n", "&|!", " ", "́", '"', '""', "-", "or", "or or", "or or or", "red or", "or red",
     "red or or fox", "red or or or fox", "red or - or fox", 'red "or" fox', "red ór fox", "red -or fox", '"red fox',
     'red-"fox old"', '--"red fox"', '-"red fox"', '"red red"', '"red red" -"red red red"', "́-red fox", "-red",
-    "-reddish", "-red -fox", "-red or -fox", "red -red", "red -fox", "red -fo", "red red", "red re", "re red", "r", "re",
-    "a-a", "a-r", "r-a", "red*", "red &", "red -", "a r", "it's", "it'", "&&", "ΟΔΟΣ", "İ", "하", "𐐀", "ß", "100%", "x_y",
+    "-reddish", "-red -fox", "-red or -fox", "red -red", "red -fox", "red -fo", "red red", "red re", "re red",
+    "r", "re", "ß", "100%", "x_y", "red\\fox ${x}",
+    "a-a", "a-r", "r-a", "red*", "red &", "red -", "a r", "it's", "it'", "&&", "ΟΔΟΣ", "İ", "하", "𐐀",
     "a or an or old or lane or fox or red or street or caesar", "red fox old lane street a an -philosophy",
     "-red -fox -old -lane -street -a -an", "red -fox or old -lane or street -a", "philosphy", "old lanes", "Straße",
-    "omega finis", '"filler omega"', '"omega finis"', "omega or finis", "filler red", '"filler filler"', "red\\fox ${x}",
+    "omega finis", '"filler omega"', '"omega finis"', "omega or finis", "filler red", '"filler filler"',
 ]
 
 
@@ -109,19 +110,21 @@ def _feed(rng):
         '{"title": "a", "author": 1.5}', '{"title": "a", "summary": {}}', '{"title": "a", "subtitle": false}',
         '{"title": "a", "x": {"y": 1, "y": 2}, "_digest": 3}', '{"\\u0074itle": "\\u00e9\\n"}', '{"title": "a"} // b',
     ]
-    payloads += [json.dumps({"title": "a", name: "📘" * n}) for name in ("title", "author", "summary") for n in (255, 256)]
+    for member in ("title", "author", "summary"):
+        payloads += [json.dumps({"title": "a", member: "📘" * length}) for length in (255, 256)]
     payloads += [json.dumps({"title": _text(rng, 3), "author": rng.choice([None, "Fox"])}) for _ in range(50)]
     return [
-        {"line_id": n, "book_id": None if n == 60 else rng.randrange(60), "shop_id": rng.randint(1, 5), "payload": payload}
-        for n, payload in enumerate(payloads)
+        {"line_id": n, "book_id": None if n == 60 else rng.randrange(60), "shop_id": rng.randint(1, 5), "payload": p}
+        for n, p in enumerate(payloads)
     ]
 
 
 def _requests(rng):
+    pagings = [(None, None), (None, 3), (0, 1), (3, None), (3, -1), (3, 2), (5, 1), (9, 2**31 - 1)]
     requests, moment = [], START
     for request_id in rng.sample(range(1000), 500):
         moment += timedelta(seconds=rng.choice([0, 0, 10, 15, 15, 30, 30.000001]))
-        per_page, page = rng.choice([(None, None), (None, 3), (0, 1), (3, None), (3, -1), (3, 2), (5, 1), (9, 2**31 - 1)])
+        per_page, page = rng.choice(pagings)
         requests.append(
             {
                 "request_id": request_id,
@@ -143,9 +146,9 @@ def _saved_search(rng, search_id):
     comparisons = [
         None, (None, "?", "x"), ("", None, None), ("status", None, "active"), ("status", "<>", "draft"),
         ("genre", "!=", None), ("author", ">", "Ａ"), ("author", "<=", "fox"), ("title", "like", "%e_%"),
-        ("title", "like", "50\\% \\a\\\\b_\\_"), ("title", "like", "%\\"), ("price", "=", "020.000"), ("price", ">=", "-0"),
-        ("price", "<", "9.99000000000000000000000000000000000000001"), ("pub_year", "<", "1" + "0" * 45),
-        ("pub_year", ">", "1999.5"),
+        ("title", "like", "50\\% \\a\\\\b_\\_"), ("title", "like", "%\\"), ("price", "=", "020.000"),
+        ("price", ">=", "-0"), ("price", "<", "9.99000000000000000000000000000000000000001"),
+        ("pub_year", "<", "1" + "0" * 45), ("pub_year", ">", "1999.5"),
     ]
     value_lists = [
         None, (None, ["x"]), ("status", None), ("status", []), ("status", ["active", "draft", "draft"]),
@@ -204,7 +207,8 @@ def _index_specs():
         ("tracks", [("active", "A")], None, None),
         ("tracks", [("name", "A")], "", None),
     ]
-    return [dict(zip(("spec_id", "table_name", "weights", "analyzer", "max_length"), (n, *s))) for n, s in enumerate(specs)]
+    columns = ("spec_id", "table_name", "weights", "analyzer", "max_length")
+    return [dict(zip(columns, (spec_id, *spec))) for spec_id, spec in enumerate(specs)]
 
 
 def _profiles():

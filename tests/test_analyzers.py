@@ -45,13 +45,15 @@ def test_english_search_ignores_stop_words_and_inflection(spark, tmp_path):
         "documents": [{"doc_id": n, "text": own} for n, own in enumerate(documents)],
         "benchmark": [{"item_id": n, "text": own} for n, own in enumerate(passages)],
     }
-    hits = search_stemmed_language(spark, odd_tables.write(spark, tmp_path, tables)).where("mode = 'fts_only'").collect()
+    folder = odd_tables.write(spark, tmp_path, tables)
+    hits = search_stemmed_language(spark, folder).where("mode = 'fts_only'").collect()
     assert sorted((hit.item_id, hit.doc_id) for hit in hits) == [(0, 0), (0, 1), (1, 2), (2, 0)]
 
 
 def test_token_classes(spark, tmp_path):
     # The addresses are made up for the test.
-    summary = '<a href="x">Écrire</a> to Ann.Lee@example.org, see https://example.com/a?b=1. &amp; example.net 3 < 4.5 1.2.3'
+    summary = '<a href="x">Écrire</a> to Ann.Lee@example.org, see https://example.com/a?b=1.'
+    summary += " &amp; example.net 3 < 4.5 1.2.3"
     books = [{"book_id": 1, "shop_id": 1, "title": "Well-known", "summary": summary}, {"book_id": 2, "title": "<br/>"}]
     tokens = tokenize_with_token_classes(spark, odd_tables.write(spark, tmp_path, {"books": books}))
     assert [tuple(row) for row in tokens.orderBy("position").drop("book_id").collect()] == [
@@ -78,12 +80,12 @@ def test_terms_follow_unicode_across_whole_scripts(evaluate):
 
 
 def test_prefix_queries(evaluate):
-    expected = {"don't & go": "dont & go:*", "x|y": "xy:*", "(x) & !y:*": "x & y:*", "ann   lee": "ann & lee:*", " ": ""}
+    expected = {"don't & go": "dont & go:*", "x|y": "xy:*", "(x) & !y:*": "x & y:*", "an  ox": "an & ox:*", " ": ""}
     assert evaluate(query_forms.prefix_query(query_forms.cleaned("text")), expected) == expected
 
 
 def test_the_three_trigram_measures(evaluate):
-    row, query = trigrams.trigram_set("'lane'"), trigrams.trigram_list("text")
-    whole = trigrams.set_similarity(row, trigrams.trigram_set("text"))
+    row, query = trigrams.fingerprints(trigrams.trigram_list("'lane'")), trigrams.trigram_list("text")
+    whole = trigrams.set_similarity(row, trigrams.fingerprints(query))
     measures = f"array({whole}, {trigrams.best_extent(row, query, True)}, {trigrams.best_extent(row, query, False)})"
     assert evaluate(measures, ["old lanes", "?"]) == {"old lanes": [4 / 11, 4 / 7, 0.8], "?": [0, 0, 0]}

@@ -7,7 +7,7 @@ from termweave.jobs.book_changes import apply_book_changes
 from termweave.jobs.book_feed import load_book_feed
 from termweave.jobs.book_search import export_search_results, exported_rows
 from termweave.jobs.migrations import migrate_index_specs
-from tests.brute_force import index_jobs, records, search_jobs, text
+from tests.brute_force import index_jobs, records, text
 from tests.brute_force.tables import Tables
 from tests.comparing import assert_same_rows
 
@@ -42,7 +42,7 @@ def test_a_second_export_replaces_the_first_and_is_read_in_hit_order(spark, tabl
         export_search_results(spark, tables.folder, str(tmp_path))
     query_id = next(query_id for query_id, query in tables.book_queries if query == "re")
     rows = list(exported_rows(spark, str(tmp_path), query_id))
-    assert [row.book_id for row in rows] == [row[2] for row in search_jobs.export_search_results(tables) if row[0] == query_id]
+    assert [row.book_id for row in rows] == [hit.key for hit in tables.default_answer("re")[1]]
     assert set(rows[0].asDict()) == {"query_id", "place", "score", *tables.rows("books")[0]}
 
 

@@ -7,17 +7,18 @@ import pytest
 
 from termweave.concurrency import for_each
 from termweave.jobs.catalog import all_jobs
-from termweave.operators import batch, joins, ordering, substring
+from termweave.jobs.corpora import track_queries
+from termweave.operators import batch, joins, ordering, substring, trigram_lookup
 from termweave.operators.components import connected_components
 from termweave.operators.similarity_join import SimilarityGraph
 from tests.brute_force import text
 from tests.brute_force.tables import Tables
 from tests.comparing import EXPECTED, assert_same_rows
 
-SIZE_DEPENDENT_JOBS = """export_search_results filter_by_comparisons match_substring replay_search_log run_saved_searches
-    search_hybrid search_tracks_ordered similar_track_pairs spelling_suggestions apply_book_changes
-    cluster_similar_tracks paginate_books score_judged_pairs typo_recovery
-    stream_query_traffic stream_typing_sessions""".split()
+SIZE_DEPENDENT_JOBS = """apply_book_changes cluster_similar_tracks export_search_results filter_by_comparisons
+    match_substring paginate_books replay_search_log run_saved_searches score_judged_pairs search_hybrid
+    search_tracks_ordered similar_track_pairs spelling_suggestions stream_query_traffic stream_typing_sessions
+    typo_recovery""".split()
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +50,21 @@ def test_shuffled_and_salted_plans_give_the_same_rows(name, rows_by_job, odd_dir
     assert_same_rows(rows_by_job[name], EXPECTED[name](Tables(odd_dir)))
 
 
+@pytest.mark.parametrize("name", ["search_long_documents", "match_word_similarity", "text_cap_sweep"])
+def test_counting_trigrams_side_by_side_gives_the_same_rows(name, spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(batch, "BROADCAST_CHARACTERS", 10**6)
+    monkeypatch.setattr(trigram_lookup, "MIN_PACKED_SEARCHES", 0)
+    assert_same_rows(all_jobs()[name](spark, odd_dir).collect(), EXPECTED[name](Tables(odd_dir)))
+
+
+def test_broadcasting_only_the_long_searches_gives_the_same_rows(spark, odd_dir, monkeypatch):
+    queries = batch.QueryBatch.of(track_queries(spark, odd_dir))
+    assert 0 < queries.n_long_characters < queries.n_characters
+    monkeypatch.setattr(batch, "BROADCAST_CHARACTERS", queries.n_long_characters)
+    name = "match_trigram_similarity"
+    assert_same_rows(all_jobs()[name](spark, odd_dir).collect(), EXPECTED[name](Tables(odd_dir)))
+
+
 def test_a_hot_join_key_is_spread_over_the_tasks(large):
     entries, probes = large.range(10).selectExpr("id AS entry", "id div 99 AS key"), large.range(90)
     joined = joins.salted_join(probes.selectExpr("id AS probe", "id div 99 AS key"), entries, ["key"], ["probe"])
@@ -69,10 +85,11 @@ def test_a_group_that_spans_many_tasks_is_numbered_without_gaps(large):
 def test_no_similar_pair_is_missed_among_tiny_and_long_texts(spark, threshold):
     rng = random.Random(11)
     words = ["".join(rng.choices("abcdefgh", k=rng.randint(1, 6))) for _ in range(70)]
-    texts = ["a", "ab", "b a", *(" ".join(words[rng.randrange(6) :][: rng.choice([1, 2, rng.randrange(70)])]) for _ in range(150))]
-    graph = SimilarityGraph.of(spark.createDataFrame(enumerate(texts), "row_key int, search_text string"), threshold)
-    shares = ((a, b, text.jaccard(text.trigrams(x), text.trigrams(y))) for (a, x), (b, y) in combinations(enumerate(texts), 2))
-    assert_same_rows(graph.pairs().collect(), [(a, b, float(share)) for a, b, share in shares if float(share) >= threshold])
+    stretches = [words[rng.randrange(6) :][: rng.choice([1, 2, rng.randrange(70)])] for _ in range(150)]
+    rows = list(enumerate(["a", "ab", "b a", *map(" ".join, stretches)]))
+    graph = SimilarityGraph.of(spark.createDataFrame(rows, "row_key int, search_text string"), threshold)
+    every_pair = [(a, b, float(text.similarity(x, y))) for (a, x), (b, y) in combinations(rows, 2)]
+    assert_same_rows(graph.pairs().collect(), [pair for pair in every_pair if pair[2] >= threshold])
 
 
 def test_long_chains_and_hubs_end_in_one_component_each(spark):

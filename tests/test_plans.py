@@ -35,13 +35,14 @@ def plan(capsys):
 
 
 def test_a_single_query_reads_only_its_own_entries_of_live_rows(index, one_query, plan):
-    by_term, by_trigram = plan(candidate_pairs(index, one_query, BOTH_FORMS)), plan(fuzzy_hits(index, one_query, Settings()))
+    by_term = plan(candidate_pairs(index, one_query, BOTH_FORMS))
+    by_trigram = plan(fuzzy_hits(index, one_query, Settings()))
     assert re.search(r"PushedFilters: .*IsNull\(deleted_at\).*StringStartsWith\(term,fox\)", by_term)
     assert re.search(r"PushedFilters: .*IsNull\(deleted_at\).*In\(trigram", by_trigram)
     assert "shop_id:bigint" not in by_term + by_trigram
 
 
-@pytest.mark.parametrize(("bound", "join"), [(batch.BROADCAST_CHARACTERS, "BroadcastHashJoin"), (0, "ShuffledHashJoin")])
+@pytest.mark.parametrize(("bound", "join"), [(1000, "BroadcastHashJoin"), (0, "ShuffledHashJoin")])
 def test_queries_are_broadcast_only_within_their_bound(index, one_query, plan, monkeypatch, bound, join):
     monkeypatch.setattr(batch, "BROADCAST_CHARACTERS", bound)
     inner_joins = re.findall(r"(\w+) (?:Inner|Cross)\b", plan(candidate_pairs(index, one_query, BOTH_FORMS)))
@@ -49,7 +50,8 @@ def test_queries_are_broadcast_only_within_their_bound(index, one_query, plan, m
 
 
 def test_a_top_list_is_cut_before_its_shuffle(index, plan):
-    assert re.search(r"row_number\(\), 20, Partial", plan(with_places(index.rows, ["shop_id"], best_first("price", "book_id"), 20)))
+    top = with_places(index.rows, ["shop_id"], best_first("price", "book_id"), 20)
+    assert "row_number(), 20, Partial" in plan(top)
 
 
 def test_a_prefix_lookup_in_the_written_term_index_reaches_the_scan(spark, odd_dir, tmp_path, plan):

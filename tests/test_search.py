@@ -22,6 +22,7 @@ from termweave import (
 
 SPEC = IndexSpec("id", {"title": "A", "author": "B", "summary": "C"}, include=("deleted_at",))
 HYBRID = Settings(query_strategy="hybrid", prefix_fast_path=False)
+SCHEMA = "id bigint, title string, author string, summary string, deleted_at timestamp_ntz"
 ROWS = [
     (1, "Zürichsee Regatta", None, None, None),
     (2, "São Tomé", None, None, None),
@@ -39,7 +40,7 @@ ROWS = [
 
 @pytest.fixture(scope="module")
 def index(spark, tmp_path_factory):
-    rows = spark.createDataFrame(ROWS, "id bigint, title string, author string, summary string, deleted_at timestamp_ntz")
+    rows = spark.createDataFrame(ROWS, SCHEMA)
     return SearchableTable(spark, str(tmp_path_factory.mktemp("books"))).create(rows.coalesce(1), SPEC).index()
 
 
@@ -134,12 +135,12 @@ def test_an_explicit_order_puts_nulls_first_when_descending(index):
 
 def test_the_cursor_yields_whole_rows_in_hit_order_without_derived_columns(index):
     rows = list(search(index, "gardens").cursor())
-    assert [(row.title, row.summary) for row in rows] == [("Gardens", "All about orchids."), ("Orchids", "All about gardens.")]
+    assert [(row.id, row.summary) for row in rows] == [(5, "All about orchids."), (6, "All about gardens.")]
     assert not {"search_vector", "search_text"} & set(rows[0].asDict())
 
 
 def test_column_names_need_not_be_plain_or_unused(spark):
-    table = spark.createDataFrame([("k1", "red fox", 2), ("k2", "red hen", 1)], "`the key` string, `a.b` string, score int")
+    table = spark.createDataFrame([("k1", "red fox", 2), ("k2", "red hen", 1)], ["the key", "a.b", "score"])
     results = search(Index.of(table, IndexSpec("the key", {"a.b": "A"})), "red", order=[order_by("score")])
     assert [hit["the key"] for hit in results.hits("a.b").orderBy("place").collect()] == ["k2", "k1"]
 
