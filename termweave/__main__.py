@@ -5,7 +5,7 @@ import inspect
 from collections.abc import Sequence
 
 from termweave import IndexSpec, NotSearchableError, Paging, ResultTable, SearchableTable, Settings, search
-from termweave.functions.text import ANALYZERS, DEFAULT_ANALYZER
+from termweave.functions.analyzers import ANALYZERS, DEFAULT_ANALYZER
 from termweave.jobs.catalog import all_jobs, summary
 from termweave.session import command_line_session
 from termweave.settings import DEFAULTS, STRATEGIES

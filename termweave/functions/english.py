@@ -12,6 +12,7 @@ from os.path import commonprefix
 from pyspark.ml.feature import StopWordsRemover
 
 from termweave.functions.sql import Sql
+from termweave.functions.text import folded
 
 _LETTER = r"[\p{L}\p{N}]"
 _START, _END = f"(?<!{_LETTER})", f"(?!{_LETTER})"
@@ -32,6 +33,14 @@ _STEP_3 = {"icate": "ic", "ative": "", "alize": "al", "iciti": "ic", "ical": "ic
 _STEP_4 = "al ance ence er ic able ible ant ement ment ent ion ou ism ate iti ous ive ize".split()
 
 
+def normalized(text: Sql) -> Sql:
+    """Fold a text, drop its stop words and stem the rest.
+
+    Stop words take no position, in rows and queries alike, so a phrase matches across them.
+    """
+    return stems(without_stop_words(folded(text)))
+
+
 def without_stop_words(text: Sql) -> Sql:
     """Delete the English stop words that ship with Spark from a lower-case text."""
     return f"regexp_replace({text}, r'{_START}(?:{'|'.join(_stop_words())}){_END}', '')"
@@ -50,6 +59,7 @@ def _stop_words() -> list[str]:
 
 
 def _rules() -> Iterator[tuple[str, str]]:
+    """In order: mark y; plurals; 'ed' and 'ing' and the stem they leave; final y; suffixes; final e and l."""
     yield f"(?=.?y)({_START}|{_VOWEL})y", "$1Y"
     yield f"es{_END}(?<=sses|ies)|s{_END}(?<={_LETTER}s)(?<!ss)", ""
     yield f"(?=(?:ed|ing){_END}){_AFTER_VOWEL}(?:(?<!e)ed|ing)", "E"

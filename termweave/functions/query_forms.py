@@ -5,16 +5,9 @@ of *clauses* ``struct<terms: array<string>, negated: boolean>`` that must all ho
 clause must stand next to each other, and a term ending in ``*`` stands for all its completions.
 """
 
-from termweave.functions.sql import Sql, string
-from termweave.functions.text import (
-    ANALYZERS,
-    DEFAULT_ANALYZER,
-    WORD_CHARACTERS,
-    squeezed,
-    trimmed,
-    without_marks,
-    words,
-)
+from termweave.functions.analyzers import ANALYZERS, DEFAULT_ANALYZER
+from termweave.functions.sql import Sql, let, string, struct
+from termweave.functions.text import squeezed, trimmed, without_marks
 
 # Characters that act as operators in query languages and are deleted from as-you-type input.
 OPERATOR_CHARACTERS = "&|!()<>:*'\""
@@ -56,8 +49,8 @@ def web_form(query: Sql, analyzer: str = DEFAULT_ANALYZER) -> Sql:
     item_pattern = string(r'-?"[^"]*"?|[^" ]+')
     items = f"regexp_extract_all({squeezed(trimmed(query))}, {item_pattern}, 0)"
     lines = rf"array_join(transform({items}, item -> if(startswith(item, '-'), item, concat('+', item))), '\n')"
-    layout = ANALYZERS[analyzer](rf"regexp_replace({lines}, r'\n\+[oO][rR]\n', '\t')")
-    clause = f"named_struct('terms', {words('item')}, 'negated', startswith(item, '-'))"
+    layout = ANALYZERS[analyzer].normalize(rf"regexp_replace({lines}, r'\n\+[oO][rR]\n', '\t')")
+    clause = struct({"terms": ANALYZERS[analyzer].cut("item"), "negated": "startswith(item, '-')"})
     return _without_empty_parts(
         rf"transform(split({layout}, '\t'), items -> transform(split(items, '\n'), item -> {clause}))"
     )
@@ -65,10 +58,10 @@ def web_form(query: Sql, analyzer: str = DEFAULT_ANALYZER) -> Sql:
 
 def prefix_form(query: Sql, analyzer: str = DEFAULT_ANALYZER) -> Sql:
     """As-you-type syntax: one group, all words required, the last one possibly unfinished."""
-    last_word_end = rf"([{WORD_CHARACTERS}])[^{WORD_CHARACTERS} ]*\z"
-    starred = f"regexp_replace({ANALYZERS[analyzer](cleaned(query))}, r'{last_word_end}', '$1*')"
-    clause = f"named_struct('terms', regexp_extract_all(piece, r'[{WORD_CHARACTERS}*]+', 0), 'negated', false)"
-    return _without_empty_parts(f"array(transform(split({starred}, ' '), piece -> {clause}))")
+    starred = "transform(cut, (word, i) -> if(n = size(pieces) - 1 AND i = size(cut) - 1, concat(word, '*'), word))"
+    clause = struct({"terms": let({"cut": ANALYZERS[analyzer].cut("piece")}, starred), "negated": "false"})
+    pieces = f"split({ANALYZERS[analyzer].normalize(cleaned(query))}, ' ')"
+    return _without_empty_parts(let({"pieces": pieces}, f"array(transform(pieces, (piece, n) -> {clause}))"))
 
 
 def _without_empty_parts(form: Sql) -> Sql:

@@ -1,6 +1,5 @@
-"""Analyzers: how a text becomes a sequence of terms."""
+"""White space, case, accents and words."""
 
-from termweave.functions import english
 from termweave.functions.sql import Sql, string
 
 WORD_CHARACTERS = r"\p{L}\p{N}"
@@ -42,25 +41,6 @@ def folded(text: Sql) -> Sql:
     return result
 
 
-def stemmed(text: Sql) -> Sql:
-    """Fold a text, drop English stop words and stem the rest.
-
-    Stop words take no position, in rows and queries alike, so a phrase matches across them.
-    """
-    return english.stems(english.without_stop_words(folded(text)))
-
-
-# An analyzer rewrites the words of a text and leaves everything between them in place.
-ANALYZERS = {"simple": lowered, "simple_unaccent": folded, "english": stemmed}
-DEFAULT_ANALYZER = "simple_unaccent"
-LANGUAGE_NEUTRAL_ANALYZERS = ("simple", "simple_unaccent")
-
-
 def words(text: Sql) -> Sql:
     """Every longest run of letters and numbers, in order."""
     return f"regexp_extract_all({text}, r'[{WORD_CHARACTERS}]+', 0)"
-
-
-def terms(text: Sql, analyzer: str = DEFAULT_ANALYZER) -> Sql:
-    """The terms of a text, in order and with repeats."""
-    return words(ANALYZERS[analyzer](text))

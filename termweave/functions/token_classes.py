@@ -22,14 +22,24 @@ TOKEN_CLASSES = {
 }
 
 
-def classified_tokens(text: Sql) -> Sql:
-    """The folded tokens of a text in order, as ``struct<term, token_class>``.
+def normalized(text: Sql) -> Sql:
+    """Fold a text and blank out its markup."""
+    return f"regexp_replace({folded(text)}, {string(MARKUP)}, ' ')"
 
-    A compound is followed by its parts and a URL by its host, so that either finds the row.
+
+def terms(normalized_text: Sql) -> Sql:
+    """The terms of ``classified_tokens``."""
+    return f"{classified_tokens(normalized_text)}.term"
+
+
+def classified_tokens(normalized_text: Sql) -> Sql:
+    """The tokens of a normalized text in order, as ``struct<term, token_class>``.
+
+    A compound is followed by its parts and a URL by its host, so that either finds the row. Letters
+    before a space or comma can only be a word, which is tried first since it is by far the commonest.
     """
-    plain_word = rf"\p{{L}}++(?![^\s,])"
-    any_token = "|".join([plain_word, *TOKEN_CLASSES.values()])
-    tokens = f"regexp_extract_all(regexp_replace({folded(text)}, {string(MARKUP)}, ' '), {string(any_token)}, 0)"
+    plain_word = r"\p{L}++(?![^\s,])"
+    tokens = f"regexp_extract_all({normalized_text}, {string('|'.join([plain_word, *TOKEN_CLASSES.values()]))}, 0)"
     followers = {
         "compound": f"transform(split(token, '-'), part -> {_token('part', 'compound_part')})",
         "url": "array(" + _token("regexp_extract(token, '^(?:[a-z]+://)?([^/:?#]*)')", "host") + ")",

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termweave.functions.analyzers import terms
 from termweave.functions.query_forms import trigram_text
 from termweave.functions.sql import double
-from termweave.functions.text import terms
 from termweave.functions.trigrams import fingerprints, trigram_list
 from termweave.functions.vectors import search_text
 from termweave.jobs.corpora import BOOKS, book_queries, live_books

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from termweave.concurrency import for_each_row
+from termweave.functions.analyzers import DEFAULT_ANALYZER, PLAIN_ANALYZERS
 from termweave.functions.sql import strings
-from termweave.functions.text import DEFAULT_ANALYZER, LANGUAGE_NEUTRAL_ANALYZERS
 from termweave.functions.vectors import LETTERS
 from termweave.jobs.corpora import SPECS, table_at
 from termweave.settings import DEFAULT_MAX_LENGTH, IndexSpec
@@ -31,7 +31,7 @@ def with_spec_verdicts(specs: DataFrame, tables: dict[str, DataFrame]) -> DataFr
             WHEN weights IS NULL OR size(weights) = 0 THEN 'no_columns'
             WHEN exists(weights, entry -> (entry.weight IN ({strings(LETTERS)})) IS NOT TRUE) THEN 'bad_weight'
             WHEN size({usable_fields}) < size(weights) THEN 'bad_column'
-            WHEN analyzer NOT IN ({strings(LANGUAGE_NEUTRAL_ANALYZERS)}) THEN 'bad_analyzer'
+            WHEN analyzer NOT IN ({strings(PLAIN_ANALYZERS)}) THEN 'bad_analyzer'
             ELSE 'ok' END AS verdict""",
     )
 

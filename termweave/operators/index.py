@@ -7,8 +7,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termweave.functions.analyzers import terms
 from termweave.functions.sql import Sql, identifier
-from termweave.functions.text import terms
 from termweave.functions.trigrams import trigram_number, trigram_set
 from termweave.functions.vectors import search_text, search_vector, sorted_tokens
 from termweave.operators.filters import Filter

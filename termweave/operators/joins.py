@@ -28,7 +28,8 @@ def broadcast_if_few(frame: DataFrame, n_rows: int) -> DataFrame:
 def spread(table: DataFrame, *key: str) -> DataFrame:
     """Deal a table of only a few files out to all cores before heavy work on its rows.
 
-    A table with a file per core already keeps them busy and is not shuffled.
+    Dealing by ``key`` spares a later grouping by it another shuffle. A table with a file per core
+    already keeps them busy and is left as it is.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
     sizes = input_sizes(table, most_files=cores - 1)

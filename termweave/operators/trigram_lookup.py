@@ -6,7 +6,7 @@ the rows' sets apart.
 
 from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termweave.functions.sql import Sql, double
@@ -14,7 +14,7 @@ from termweave.operators.batch import LONG_QUERY_CHARACTERS, QueryBatch
 from termweave.operators.index import set_entries, trigram_sets
 
 # From this many long searches over the same rows on, counting them side by side pays.
-MIN_PACKED_SEARCHES = 200
+MIN_PACKED_SEARCHES = 300
 _LONGS_PER_BLOCK = 16
 
 
@@ -61,15 +61,17 @@ def _counted_side_by_side(entries: DataFrame, batch: QueryBatch, least_size: flo
 
     Long texts have most of their trigrams in common, so an entry would meet hundreds of probes.
     Here it meets one per block, which holds a 1 in the counter of every search with that trigram.
-    The batch is small, so a single task can number its searches.
     """
     width = (batch.longest + 1).bit_length()
     per_long = 63 // width
     per_block = per_long * _LONGS_PER_BLOCK
     word, shift = f"int(slot div {per_long})", f"slot % {per_long} * {width}"
-    number = F.row_number().over(Window.orderBy(F.size("trigrams"), "search_no"))
-    slotted = asked_sets(batch).withColumn("number", number)
-    slotted = slotted.selectExpr("*", f"number div {per_block} AS block", f"number % {per_block} AS slot")
+    slotted = (
+        asked_sets(batch)
+        .selectExpr("*", "int(log2(size(trigrams) + 1)) AS band")
+        .selectExpr("*", "row_number() OVER (PARTITION BY band ORDER BY size(trigrams), search_no) - 1 AS number")
+        .selectExpr("*", f"number div {per_block} * 32 + band AS block", f"number % {per_block} AS slot")
+    )
     members = slotted.groupBy("block").agg(
         F.expr("collect_list(struct(slot, search_no, size(trigrams) AS n_asked)) AS members")
     )

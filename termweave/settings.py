@@ -8,9 +8,9 @@ from typing import Any
 
 from pyspark.sql.types import StringType, StructType
 
+from termweave.functions.analyzers import ANALYZERS, DEFAULT_ANALYZER
 from termweave.functions.query_forms import SHORT_LENGTH
 from termweave.functions.ranking import DEFAULT_WEIGHTS
-from termweave.functions.text import ANALYZERS, DEFAULT_ANALYZER
 from termweave.functions.vectors import LETTERS
 
 DEFAULT_MAX_LENGTH = 1000
@@ -32,8 +32,8 @@ class IndexSpec:
     Attributes:
         key: the column that identifies a row; unique and never null.
         weights: the searchable columns in order, each with a letter from A (most important) to D.
-        analyzer: 'simple_unaccent' ignores case and accents, 'simple' only case, and 'english'
-            also drops stop words and stems.
+        analyzer: 'simple_unaccent' ignores case and accents, 'simple' only case. 'english'
+            also drops stop words and stems, and 'token_classes' keeps addresses and numbers whole.
         max_length: characters of the search text that fuzzy matching sees; 0 means all. Full-text
             matching always sees the whole text.
         include: columns copied into every index entry. Filters on them are applied while the index

@@ -2,7 +2,8 @@
 
 import pytest
 
-from termweave.functions import english, query_forms, text, trigrams
+from termweave.functions import analyzers, english, query_forms, trigrams
+from termweave.jobs.book_search import search_with_token_classes
 from termweave.jobs.document_search import search_stemmed_language
 from termweave.jobs.text_analysis import tokenize_with_token_classes
 from tests import odd_tables
@@ -73,10 +74,23 @@ def test_token_classes(spark, tmp_path):
     ]
 
 
+def test_searching_with_token_classes_tells_addresses_from_their_words(spark, tmp_path):
+    # The address is made up for the test.
+    titles = ["ann@example.org", "ann example org", "<b>well-known</b> 3.5", "well known 3 5 bold"]
+    queries = ["Ann@Example.org", "ann example", "well-known", "known well", "3.5", "b"]
+    tables = {
+        "books": [{"book_id": n, "title": title} for n, title in enumerate(titles)],
+        "book_queries": [{"query_id": n, "query_text": query} for n, query in enumerate(queries)],
+    }
+    hits = search_with_token_classes(spark, odd_tables.write(spark, tmp_path, tables)).collect()
+    found = [sorted(hit.book_id for hit in hits if hit.query_id == n) for n in range(len(queries))]
+    assert found == [[0], [1], [2], [2, 3], [2], [3]]
+
+
 def test_terms_follow_unicode_across_whole_scripts(evaluate):
     blocks = [(0x20, 0x52F), (0x900, 0x97F), (0x1E00, 0x1FFF), (0x3040, 0x30FF), (0xAC00, 0xAD00), (0xFB00, 0xFB4F)]
     texts = [" ".join(f"a{chr(point)}b" for point in range(first, last + 1)) for first, last in blocks]
-    assert evaluate(text.terms("text"), texts) == {own: list(plain.terms(own)) for own in texts}
+    assert evaluate(analyzers.terms("text"), texts) == {own: list(plain.terms(own)) for own in texts}
 
 
 def test_prefix_queries(evaluate):
