@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -22,6 +22,11 @@ def for_each(spark: SparkSession, items: Iterable[Item], job: Callable[[Item], O
         return [run.result() for run in runs]
 
 
+def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """Call some unrelated jobs at the same time."""
+    return for_each(spark, jobs, lambda job: job())
+
+
 def for_each_row(definitions: DataFrame, job: Callable[[Row], Outcome]) -> list[Outcome]:
     """``for_each`` over a small table of definitions, each of which needs a plan of its own."""
     rows = definitions.limit(MAX_DEFINITIONS + 1).collect()

@@ -8,7 +8,7 @@ from termweave.functions.query_forms import trigram_text
 from termweave.functions.sql import double
 from termweave.functions.trigrams import fingerprints, trigram_list
 from termweave.functions.vectors import search_text
-from termweave.jobs.corpora import BOOKS, book_queries, live_books
+from termweave.jobs.corpora import BOOKS, book_queries, live_books, live_index
 from termweave.jobs.query_parsing import logged_texts
 from termweave.jobs.traffic import IS_TIMED
 from termweave.operators.batch import QueryBatch
@@ -39,7 +39,7 @@ def approx_match_totals(spark: SparkSession, data_dir: str, sampled_books: int =
     Broad queries, whose exact totals are the expensive ones, are scaled up from a sample of the
     books. Those with too few matches in the sample are selective, and the index counts them exactly.
     """
-    index, batch = Index.of(live_books(spark, data_dir), BOOKS), QueryBatch.of(book_queries(spark, data_dir))
+    index, batch = live_index(spark, data_dir).materialized(), QueryBatch.of(book_queries(spark, data_dir))
 
     def counted(part: Index, searches: QueryBatch) -> DataFrame:
         return text_hits(part, searches, FTS_ONLY).groupBy("search_no").count()

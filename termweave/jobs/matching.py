@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termweave.concurrency import together
 from termweave.functions.matching import completions, holding_groups, matches, phrase_starts
 from termweave.functions.query_forms import prefix_of, web_form, without_negations
 from termweave.functions.sql import Sql, let, struct
@@ -22,10 +23,8 @@ def examine_books(books: DataFrame, queries: DataFrame, findings: Sql, form: Sql
     ``findings`` reads the parsed query and the book's vector and gives an array of structs. Each
     becomes a row behind ``query_id`` and ``book_id``, so an empty array rejects the book.
     """
-    batch = QueryBatch.of(queries)
-    found = candidates(Index.of(books, BOOKS), batch, form).selectExpr(
-        "search_no", "row_key AS book_id", f"inline({findings})"
-    )
+    index, batch = together(books.sparkSession, Index.of(books, BOOKS).materialized, lambda: QueryBatch.of(queries))
+    found = candidates(index, batch, form).selectExpr("search_no", "row_key AS book_id", f"inline({findings})")
     return batch.search_numbers("query_id").join(found, "search_no").drop("search_no")
 
 
@@ -98,7 +97,7 @@ def match_substring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _similar_tracks(spark: SparkSession, data_dir: str, measure: str, column: str) -> DataFrame:
     batch = QueryBatch.of(track_queries(spark, data_dir))
-    index = Index.view(read_table(spark, data_dir, "tracks"), TRACKS)
+    index = Index.of(read_table(spark, data_dir, "tracks"), TRACKS)
     hits = fuzzy_hits(index, batch, DEFAULTS.override(trigram_function=measure))
     per_query = hits.join(batch.search_numbers("query_id"), "search_no")
     return per_query.selectExpr("query_id", "row_key AS track_id", f"similarity AS {column}")

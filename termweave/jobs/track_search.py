@@ -1,5 +1,7 @@
 """Jobs that search the directory of race tracks with its own settings."""
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
 from termweave.jobs.corpora import PAGE_SIZE, TRACK_SETTINGS, TRACKS, stored_table, track_queries
@@ -7,6 +9,7 @@ from termweave.operators.filters import equals, one_of
 from termweave.operators.index import Index
 from termweave.operators.ordering import order_by
 from termweave.plans.paging import Paging
+from termweave.plans.results import Results
 from termweave.plans.search import search
 from termweave.sources.tables import read_table
 
@@ -20,11 +23,15 @@ def search_tracks(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return results.hits("name", "city").select("query_id", "place", "track_id", "score", "mode", "name", "city")
 
 
+def _search_unstored(spark: SparkSession, data_dir: str, **arguments: Any) -> Results:
+    index = Index.of(read_table(spark, data_dir, "tracks"), TRACKS)
+    return search(index, track_queries(spark, data_dir), TRACK_SETTINGS, **arguments)
+
+
 def paginate_active_tracks(spark: SparkSession, data_dir: str, page: int = 1) -> DataFrame:
     """A page of active tracks for each query, with the exact number of all its hits."""
-    active = read_table(spark, data_dir, "tracks").where(equals("active", True).condition)
     paging = Paging(per_page=PAGE_SIZE, page=page, total_count=True)
-    results = search(Index.of(active, TRACKS), track_queries(spark, data_dir), TRACK_SETTINGS, paging=paging)
+    results = _search_unstored(spark, data_dir, where=[equals("active", True)], paging=paging)
     return results.hits().select("query_id", "place", "track_id", "score", "mode", "total")
 
 
@@ -32,9 +39,8 @@ def search_tracks_ordered(
     spark: SparkSession, data_dir: str, countries: tuple[str, ...] = ("de", "be", "nl")
 ) -> DataFrame:
     """All hits of each query in some countries, longest track first instead of by relevance."""
-    tracks = read_table(spark, data_dir, "tracks").where(one_of("country", countries).condition)
-    order = [order_by("length_km", "desc")]
-    results = search(Index.of(tracks, TRACKS), track_queries(spark, data_dir), TRACK_SETTINGS, order=order)
+    longest_first = order_by("length_km", "desc")
+    results = _search_unstored(spark, data_dir, where=[one_of("country", countries)], order=[longest_first])
     return results.hits("length_km").selectExpr("query_id", "bigint(place) AS place", "track_id", "length_km", "score")
 
 

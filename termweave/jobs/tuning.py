@@ -33,7 +33,7 @@ def compare_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
     The hybrid hits contain the full-text ones with their rank, so one pass yields both lists. The
     default strategy returns one of the two, except for short queries, which are searched apart.
     """
-    index, queries = live_index(spark, data_dir), book_queries(spark, data_dir)
+    index, queries = live_index(spark, data_dir).materialized(), book_queries(spark, data_dir)
     runs = [(queries, HYBRID), (short_queries(queries), DEFAULTS)]
     hybrid, by_prefix = for_each(spark, runs, lambda run: search(index, *run).matches())
     hits = (
@@ -115,7 +115,7 @@ def trigram_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     books, batch = live_books(spark, data_dir), QueryBatch.of(book_queries(spark, data_dir))
     loosest = DEFAULTS.override(trigram_threshold=min(SWEPT_PERCENTS) / 100)
-    similar = materialize(fuzzy_hits(Index.view(books, BOOKS), batch, loosest))
+    similar = materialize(fuzzy_hits(Index.of(books, BOOKS), batch, loosest))
     found = books.join(similar.selectExpr("row_key AS book_id").distinct(), "book_id", "left_semi")
     thresholds = f"explode(array{SWEPT_PERCENTS}) AS threshold_percent"
     counts = (

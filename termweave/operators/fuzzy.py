@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from termweave.functions import trigrams
 from termweave.functions.sql import double, eagerly, strings
 from termweave.operators.batch import QueryBatch
-from termweave.operators.index import Index
+from termweave.operators.index import Backing, Index
 from termweave.operators.joins import broadcast_if_few
 from termweave.operators.trigram_lookup import asked_sets, overlaps
 from termweave.settings import Settings
@@ -19,7 +19,7 @@ def fuzzy_hits(index: Index, batch: QueryBatch, settings: Settings) -> DataFrame
     count only bounds the value, and the pairs that could reach the threshold are then measured.
     """
     entries = index.trigrams.selectExpr("row_key", *batch.scope_of(), "trigram", "n_trigrams")
-    if index.is_sorted and batch.is_tiny:
+    if index.backing is Backing.SORTED_ENTRIES and batch.is_tiny:
         wanted = sorted({trigram for asked in asked_sets(batch).collect() for trigram in asked.trigrams})
         entries = entries.where(f"trigram IN ({strings(wanted)})" if wanted else "false")
     threshold = settings.trigram_threshold

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from enum import Enum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -93,6 +94,14 @@ def sorted_trigram_entries(texts: DataFrame) -> DataFrame:
     return trigram_entries(texts).sortWithinPartitions(F.expr(trigram_number("trigram")))
 
 
+class Backing(Enum):
+    """How much of an index is read from files instead of being computed."""
+
+    NONE = "nothing"
+    COLUMNS = "the derived columns"
+    SORTED_ENTRIES = "also the entries, sorted so that a filter on them skips most of the data"
+
+
 @dataclass(frozen=True)
 class Index:
     """The frames that a search reads. All but ``rows`` have ``row_key`` and the included columns.
@@ -103,7 +112,6 @@ class Index:
         texts: ``search_text`` per row.
         terms: see ``term_entries``.
         trigrams: see ``trigram_entries``.
-        is_sorted: the entries come from sorted files, so a filter on them skips most of the data.
         has_row_filter: a filter could be applied to ``rows`` only; see ``admitted``.
     """
 
@@ -113,28 +121,30 @@ class Index:
     texts: DataFrame
     terms: DataFrame
     trigrams: DataFrame
-    is_sorted: bool = False
+    backing: Backing
     has_row_filter: bool = False
 
     @classmethod
     def of(cls, table: DataFrame, spec: IndexSpec) -> Index:
-        """Index a table for the current job only: vectors are computed once, entries on demand."""
-        derived = materialize(keyed(with_search_columns(table, spec), spec, *DERIVED_COLUMNS))
-        return cls._around(table, spec, derived.drop("search_text"), derived.drop("search_vector"))
+        """Index a table without storing it. Nothing is computed until it is searched."""
+        return cls._around(table, spec, vectors_of(table, spec), texts_of(table, spec), Backing.NONE)
 
     @classmethod
-    def view(cls, table: DataFrame, spec: IndexSpec) -> Index:
-        """Like ``of`` but with nothing computed ahead, for work that reads the vectors at most once."""
-        return cls._around(table, spec, vectors_of(table, spec), texts_of(table, spec))
+    def _around(cls, rows: DataFrame, spec: IndexSpec, vectors: DataFrame, texts: DataFrame, backing: Backing) -> Index:
+        return cls(spec, rows, vectors, texts, term_entries(vectors), trigram_entries(texts), backing)
 
-    @classmethod
-    def _around(cls, table: DataFrame, spec: IndexSpec, vectors: DataFrame, texts: DataFrame) -> Index:
-        return cls(spec, table, vectors, texts, term_entries(vectors), trigram_entries(texts))
+    def materialized(self) -> Index:
+        """This index with the derived columns of its remaining rows computed once, for repeated reading."""
+        if self.backing is not Backing.NONE:
+            return self
+        derived = materialize(keyed(with_search_columns(self.rows, self.spec), self.spec, *DERIVED_COLUMNS))
+        vectors, texts = derived.drop("search_text"), derived.drop("search_vector")
+        return self._around(self.rows, self.spec, vectors, texts, Backing.COLUMNS)
 
     def patched(self, written: DataFrame, touched: DataFrame) -> Index:
         """A preview of this index without the keys of ``touched`` and with the rows ``written``."""
         keys = touched.selectExpr(f"{identifier(self.spec.key)} AS row_key")
-        patch = Index.of(written.select(*map(identifier, self.rows.columns)), self.spec)
+        patch = Index.of(written.select(*map(identifier, self.rows.columns)), self.spec).materialized()
         frames = {
             name: getattr(self, name).join(keys, "row_key", "left_anti").unionByName(getattr(patch, name))
             for name in _KEYED_FRAMES

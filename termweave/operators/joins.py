@@ -37,16 +37,33 @@ def spread(table: DataFrame, *key: str) -> DataFrame:
     return table.repartition(n_parts, *map(identifier, key)) if n_parts > len(sizes) else table
 
 
-def salted_join(
-    probes: DataFrame, entries: DataFrame, keys: Sequence[str], probe_id: Sequence[str], how: str = "inner"
+def salted_join(probes: DataFrame, entries: DataFrame, keys: Sequence[str], probe_id: Sequence[str]) -> DataFrame:
+    """Inner join of narrow probes with many more entries, where a key may be hot on both sides.
+
+    Adaptive execution splits partitions by their bytes and so misses a key whose two modest sides
+    multiply. Salting bounds the output per entry, which leaves it only keys with very many entries.
+    """
+    dealt, copied = _salted(probes, entries, keys, probe_id)
+    return dealt.hint("shuffle_hash").join(copied, [*keys, "salt"]).drop("salt")
+
+
+def lookup_join(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], largest_group: int, how: str = "inner"
 ) -> DataFrame:
-    """An 'inner' or 'left' join in which one key may hold a large share of the probes.
+    """An 'inner' or 'left' join that is salted if ``largest_group``, the most rows of a key, calls for it.
 
-    Adaptive execution splits partitions by their bytes. It misses a key whose two modest sides
-    multiply, and any join that directly follows an aggregation. Here the probes of a hot key are
-    dealt out by the columns ``probe_id`` and its entries are copied to each share. That bounds the
-    output per entry and leaves only keys with very many entries to adaptive execution.
+    Adaptive execution cannot split a hot key when the join directly follows an aggregation or window.
     """
+    if largest_group <= MAX_UNSPLIT_ROWS:
+        return rows.join(partners, list(keys), how)
+    dealt, copied = _salted(rows, partners, keys, rows.columns)
+    return dealt.join(copied, [*keys, "salt"], how).drop("salt")
+
+
+def _salted(
+    probes: DataFrame, entries: DataFrame, keys: Sequence[str], probe_id: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Add ``salt``: a hot key's probes are dealt out by ``probe_id`` and its entries copied to each share."""
     hot_keys = F.broadcast(
         probes.groupBy(*keys)
         .agg(F.expr(f"int(ceil(count(*) / {PROBES_PER_SALT})) AS n_salts"))
@@ -62,13 +79,4 @@ def salted_join(
     copied = entries.join(hot_keys, list(keys), "left").selectExpr(
         "* EXCEPT (n_salts)", f"explode(sequence(0, {n_salts} - 1)) AS salt"
     )
-    return dealt.hint("shuffle_hash").join(copied, [*keys, "salt"], how).drop("salt")
-
-
-def lookup_join(
-    rows: DataFrame, partners: DataFrame, keys: Sequence[str], largest_group: int, how: str = "inner"
-) -> DataFrame:
-    """Give rows their partners, salting only if ``largest_group``, the most rows of a key, calls for it."""
-    if largest_group <= MAX_UNSPLIT_ROWS:
-        return rows.join(partners, list(keys), how)
-    return salted_join(rows, partners, keys, rows.columns, how)
+    return dealt, copied

@@ -15,7 +15,7 @@ from termweave.functions.query_forms import bare, distinct_terms, is_prefix, pre
 from termweave.functions.ranking import DEFAULT_WEIGHTS, term_value
 from termweave.functions.sql import Sql, let, never_null, string
 from termweave.operators.batch import QueryBatch
-from termweave.operators.index import Index
+from termweave.operators.index import Backing, Index
 
 _NAMED_PER_GROUP = 3
 # Named terms beyond this many share variables, which admits more rows. The prefix has its own.
@@ -114,7 +114,7 @@ def _probes(batch: QueryBatch, form: Sql) -> DataFrame:
 def _entries(index: Index, batch: QueryBatch, probes: DataFrame, weights: Sequence[float]) -> DataFrame:
     """The term entries that the probes may need, with their value, once under each of their heads."""
     entries = index.terms
-    if index.is_sorted and batch.is_tiny:
+    if index.backing is Backing.SORTED_ENTRIES and batch.is_tiny:
         wanted = {probe.wanted for probe in probes.select("wanted").collect() if probe.wanted}
         entries = entries.where(" OR ".join(f"startswith(term, {string(word)})" for word in sorted(wanted)) or "false")
     carried = ["row_key", *batch.scope_of()]

@@ -18,6 +18,8 @@ RESERVED_COLUMNS = frozenset(
     route row_key salt score search_no similarity text_rank total""".split()
 )
 
+PLACES_PER_STRETCH = 1_000
+
 # A search has one list of hits per pass, which all requests that ended in that pass share.
 _LISTING = ["search_no", "is_hybrid"]
 _PAGE = [*_LISTING, "paging"]
@@ -56,6 +58,11 @@ class Extent:
         """How many hits are left after cutting every listing at ``depth``."""
         return self.n_hits if self.depth is None else min(self.n_hits, 2 * self.n_requests * self.depth)
 
+    @property
+    def most_ranked(self) -> int:
+        """How many of those belong to one listing."""
+        return self.most_hits if self.depth is None else min(self.most_hits, self.depth)
+
 
 @dataclass(frozen=True)
 class Results:
@@ -78,7 +85,10 @@ class Results:
 
         ``page_total`` counts the hits returned; ``total`` does too, unless an exact one was wanted.
         """
-        counted = self._ranked().join(self._batch.per_search(self._counts()), _LISTING, "left")
+        if self._batch.is_small:
+            counted = self._ranked().join(F.broadcast(self._counts()), _LISTING, "left")
+        else:
+            counted = lookup_join(self._ranked(), self._counts(), _LISTING, self._extent.most_ranked, "left")
         paged = self._paged(self._fetching(counted, self._extent.n_ranked, row_columns))
         return paged.selectExpr(*self._passed_through, "place", *self._hit_columns(row_columns), *_TOTALS)
 
@@ -88,7 +98,7 @@ class Results:
         return self._per_request(fetched, _LISTING).selectExpr(*self._passed_through, *self._hit_columns(row_columns))
 
     def rows(self) -> DataFrame:
-        """``hits`` with all of the table's own columns, sorted by request and place."""
+        """``hits`` with all columns of the table that the requests lack, sorted by request and place."""
         taken = {self._index.spec.key, *self._request_columns}
         hits = self.hits(*(column for column in self._index.rows.columns if column not in taken))
         return hits.orderBy(*self._passed_through, "place")
@@ -138,9 +148,19 @@ class Results:
         return self._per_request(self._on_distinct_pages(ranked), _PAGE)
 
     def _on_distinct_pages(self, ranked: DataFrame) -> DataFrame:
-        """Cut each page out of its listing once, however many requests ask for it."""
-        pages = self._requests.select(*_PAGE).distinct()
-        return ranked.join(broadcast_if_few(pages, self._extent.n_requests), _LISTING).where(_ON_PAGE)
+        """Cut each page out of its listing once, however many requests ask for it.
+
+        A page meets only its own stretch of places, so paging through a long listing stays linear.
+        """
+        end = f"least(paging.last_place, {self._extent.most_hits}L)"
+        stretches = f"sequence(paging.skipped div {PLACES_PER_STRETCH}, {end} div {PLACES_PER_STRETCH})"
+        pages = self._requests.where(f"paging.skipped < {end}").select(*_PAGE).distinct()
+        return (
+            ranked.selectExpr("*", f"place div {PLACES_PER_STRETCH} AS stretch")
+            .join(pages.selectExpr("*", f"explode({stretches}) AS stretch"), [*_LISTING, "stretch"])
+            .where(_ON_PAGE)
+            .drop("stretch")
+        )
 
     def _fetching(self, hits: DataFrame, n_hits: int, row_columns: tuple[str, ...]) -> DataFrame:
         if not row_columns:

@@ -1,10 +1,12 @@
 """The search entry point: routing, the full-text pass and the fuzzy fallback."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termweave.concurrency import together
 from termweave.functions.sql import Sql, double, rounded
 from termweave.operators.batch import QueryBatch
 from termweave.operators.filters import Filter
@@ -56,14 +58,30 @@ def search(
     """
     if isinstance(queries, str):
         queries = index.rows.sparkSession.range(0, 1, 1, 1).select(F.lit(queries).alias("query_text"))
-    if clashes := RESERVED_COLUMNS.intersection(queries.columns):
+    if clashes := {*RESERVED_COLUMNS, index.spec.key}.intersection(queries.columns):
         raise ValueError(f"rename these columns of the requests: {', '.join(sorted(clashes))}")
     if missing := set(scope).difference(index.spec.include):
         raise ValueError(f"a scope must be included in the index: {', '.join(sorted(missing))}")
-    index = index.where(*where)
     requests = paging.applied(queries, settings.total_count)
-    batch = QueryBatch.of(requests, index.spec.analyzer, settings.short_length, scope, options)
+    index, batch = together(
+        queries.sparkSession,
+        index.where(*where).materialized,
+        partial(QueryBatch.of, requests, index.spec.analyzer, settings.short_length, scope, options),
+    )
+    decided, hits, extent = _run_passes(index, batch, settings, accept)
+    scored = hits.selectExpr(
+        "* EXCEPT (text_rank)", "text_rank IS NOT NULL AS by_text", "coalesce(text_rank, 0D) AS text_rank"
+    ).selectExpr("*", f"{score(settings)} AS score")
+    return Results(index, batch, tuple(queries.columns), decided, scored, tuple(order), extent)
+
+
+def _run_passes(
+    index: Index, batch: QueryBatch, settings: Settings, accept: Column | Sql | None
+) -> tuple[DataFrame, DataFrame, Extent]:
+    """Run the full-text pass and, where needed, the hybrid one.
 
+    Returns the requests with the pass that answers each, the hits of both passes, and their sizes.
+    """
     by_text = text_hits(index, batch, settings)
     if accept is not None:
         by_text = materialize(accepted(by_text, index, batch, accept))
@@ -72,29 +90,23 @@ def search(
         depth="if(count(paging.last_place) = count(*), max(paging.last_place), NULL)",
         same_paging="min(paging) <=> max(paging)",
         most_text_hits="coalesce(max(n_text_hits), 0)",
-        all_text_hits="coalesce(sum(n_text_hits), 0)",
+        all_text_hits="coalesce(sum(double(n_text_hits)), 0)",
         hybrid_characters="sum(if(is_hybrid, n_characters, 0))",
-        hybrid_text_hits="sum(if(is_hybrid, n_text_hits, 0))",
+        hybrid_text_hits="sum(if(is_hybrid, n_text_hits, 0D))",
     )
-
     hits = by_text.selectExpr("*", "false AS is_hybrid", "double(NULL) AS similarity")
     if settings.query_strategy == "hybrid":
         short = batch.searches.where("route = 'short'").select("search_no")
         hits = hits.join(batch.per_search(short), "search_no", "left_semi")
-    n_hits, most_hits = measures["all_text_hits"], measures["most_text_hits"]
+    n_hits, most_hits = int(measures["all_text_hits"]), measures["most_text_hits"]
     if measures["hybrid_characters"]:
         fallen_back = batch.part(decided.where("is_hybrid"), measures["hybrid_characters"])
-        hybrid = _hybrid_hits(index, fallen_back, settings, by_text, measures["hybrid_text_hits"], accept)
+        hybrid = _hybrid_hits(index, fallen_back, settings, by_text, int(measures["hybrid_text_hits"]), accept)
         hybrid, hybrid_measures = materialize_measured(hybrid, n_hits="count(*)")
         hits = hits.unionByName(hybrid.selectExpr("*", "true AS is_hybrid"))
         n_hits += hybrid_measures["n_hits"]
         most_hits = max(most_hits, group_size_bound(hybrid, ["search_no"], hybrid_measures["n_hits"]))
-
-    scored = hits.selectExpr(
-        "* EXCEPT (text_rank)", "text_rank IS NOT NULL AS by_text", "coalesce(text_rank, 0D) AS text_rank"
-    ).selectExpr("*", f"{score(settings)} AS score")
-    extent = Extent(batch.n_requests, n_hits, most_hits, measures["depth"], measures["same_paging"])
-    return Results(index, batch, tuple(queries.columns), decided, scored, tuple(order), extent)
+    return decided, hits, Extent(batch.n_requests, n_hits, most_hits, measures["depth"], measures["same_paging"])
 
 
 def score(settings: Settings, similarity: Sql = "similarity") -> Sql:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from termweave.errors import NotSearchableError
 from termweave.functions.sql import Sql, identifier
 from termweave.operators.changes import latest_per_key
-from termweave.operators.index import DERIVED_COLUMNS, Index, keyed, with_search_columns
+from termweave.operators.index import DERIVED_COLUMNS, Backing, Index, keyed, with_search_columns
 from termweave.operators.joins import broadcast_if_few
 from termweave.settings import IndexSpec
 from termweave.sources.manifest import Manifest
@@ -64,7 +64,7 @@ class SearchableTable:
             texts=keyed(rows, segments.spec, "search_text"),
             terms=segments.read("terms"),
             trigrams=segments.read("trigrams"),
-            is_sorted=True,
+            backing=Backing.SORTED_ENTRIES,
         )
 
     def create(self, table: DataFrame, spec: IndexSpec | None) -> SearchableTable:

@@ -52,7 +52,7 @@ def docs(rows, key, weights, analyzer="simple_unaccent", cap=1000):
 
 
 def half_up(value, decimals=6):
-    return float(Decimal(f"{float(value):.14g}").quantize(Decimal(10) ** -decimals, ROUND_HALF_UP))
+    return float(Decimal(f"{float(value):.15g}").quantize(Decimal(10) ** -decimals, ROUND_HALF_UP))
 
 
 def clause_starts(clause, vector):

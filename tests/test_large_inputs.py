@@ -11,6 +11,7 @@ from termweave.jobs.corpora import track_queries
 from termweave.operators import batch, joins, ordering, substring, trigram_lookup
 from termweave.operators.components import connected_components
 from termweave.operators.similarity_join import SimilarityGraph
+from termweave.plans import results
 from tests.brute_force import text
 from tests.brute_force.tables import Tables
 from tests.comparing import EXPECTED, assert_same_rows
@@ -35,6 +36,7 @@ def large(spark):
         patch.setattr(joins, "MAX_HOT_KEYS", 20)
         patch.setattr(joins, "MAX_UNSPLIT_ROWS", 0)
         patch.setattr(ordering, "MAX_WINDOW_ROWS", 0)
+        patch.setattr(results, "PLACES_PER_STRETCH", 4)
         patch.setattr(substring, "MAX_SCANNED_NEEDLES", 0)
         yield session
 

@@ -4,9 +4,9 @@ import re
 
 import pytest
 
-from termweave import ResultTable, Settings, trashed
+from termweave import Settings, trashed
 from termweave.jobs.corpora import stored_table
-from termweave.jobs.indexing import book_term_index
+from termweave.jobs.indexing import book_term_index, look_up_term
 from termweave.operators import batch
 from termweave.operators.batch import QueryBatch
 from termweave.operators.fulltext import BOTH_FORMS
@@ -56,6 +56,6 @@ def test_a_top_list_is_cut_before_its_shuffle(index, plan):
 
 def test_a_prefix_lookup_in_the_written_term_index_reaches_the_scan(spark, odd_dir, tmp_path, plan):
     book_term_index(spark, odd_dir, str(tmp_path))
-    found = ResultTable(spark, str(tmp_path / "term_index")).read().where("term LIKE 'foxg%'")
+    found = look_up_term(spark, str(tmp_path), "foxg", as_prefix=True)
     assert "StringStartsWith(term,foxg)" in plan(found)
     assert {row.term for row in found.collect()} == {"foxglove"}
