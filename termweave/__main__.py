@@ -12,7 +12,7 @@ from termweave.settings import DEFAULTS, STRATEGIES
 
 
 def _index(arguments: argparse.Namespace) -> None:
-    weights = dict(entry.rpartition("=")[::2] for entry in arguments.weights)
+    weights = dict(entry.partition("=")[::2] for entry in arguments.weights)
     spec = IndexSpec(arguments.key, weights, arguments.analyzer, include=arguments.include)
     spark = command_line_session()
     table = SearchableTable(spark, arguments.table).create(spark.read.parquet(arguments.source), spec)

@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from termweave.functions import query_forms
 from termweave.functions.sql import Sql
 from termweave.functions.text import trimmed
-from termweave.operators.joins import spread
+from termweave.operators.joins import widened
 from termweave.sources.tables import read_table
 
 
 def logged_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct ``query_text`` values of the request log."""
-    return spread(read_table(spark, data_dir, "search_log").select("query_text").dropna().distinct())
+    return widened(read_table(spark, data_dir, "search_log").select("query_text").dropna().distinct())
 
 
 def logged_requests(spark: SparkSession, data_dir: str, *columns: Sql) -> DataFrame:

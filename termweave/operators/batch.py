@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from termweave.functions import query_forms
 from termweave.functions.analyzers import DEFAULT_ANALYZER
 from termweave.functions.sql import Sql, identifier
-from termweave.operators.joins import broadcast_if_few, lookup_join, salted_join, spread
+from termweave.operators.joins import broadcast_if_few, lookup_join, salted_join, widened
 from termweave.sources.workspace import materialize, materialize_measured
 
 # Everything derived from a search is linear in its text, so the characters of a batch bound its
@@ -96,7 +96,7 @@ class QueryBatch:
         """Number and parse the distinct searches of requests that have a ``query_text``."""
         lengths = (f"length(coalesce(string(identity.{identifier(name)}), ''))" for name in ("query_text", *options))
         distinct = requests.groupBy(F.expr(_identity(scope, options))).agg(F.expr("count(*) AS n_requests"))
-        numbered = spread(distinct).selectExpr(
+        numbered = widened(distinct).selectExpr(
             "monotonically_increasing_id() AS search_no",
             f"{CHARACTERS_PER_SEARCH} + {' + '.join(lengths)} AS n_characters",
             "identity.query_text",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termweave.functions.sql import identifier
-from termweave.sources.files import input_sizes
+from termweave.sources.files import input_extent
 
 # The most rows of a few narrow columns that are ever broadcast.
 BROADCAST_ROWS = 300_000
@@ -25,16 +25,25 @@ def broadcast_if_few(frame: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(frame) if n_rows <= BROADCAST_ROWS else frame
 
 
-def spread(table: DataFrame, *key: str) -> DataFrame:
+def spread(table: DataFrame, key: str) -> DataFrame:
     """Deal a table of only a few files out to all cores before heavy work on its rows.
 
     Dealing by ``key`` spares a later grouping by it another shuffle. A table with a file per core
     already keeps them busy and is left as it is.
     """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    sizes = input_sizes(table, most_files=cores - 1)
-    n_parts = min(cores, sum(sizes) // MIN_SPREAD_BYTES)
-    return table.repartition(n_parts, *map(identifier, key)) if n_parts > len(sizes) else table
+    n_files, n_tasks = _files_and_useful_tasks(table)
+    return table.repartition(n_tasks, identifier(key)) if n_tasks > n_files else table
+
+
+def widened(grouped: DataFrame) -> DataFrame:
+    """Like ``spread`` after a grouping, which adaptive execution would pack into few tasks by its bytes."""
+    n_files, n_tasks = _files_and_useful_tasks(grouped)
+    return grouped.repartition(n_tasks) if n_tasks > 1 and n_files <= 4 * n_tasks else grouped
+
+
+def _files_and_useful_tasks(frame: DataFrame) -> tuple[int, int]:
+    n_files, n_bytes = input_extent(frame)
+    return n_files, min(frame.sparkSession.sparkContext.defaultParallelism, n_bytes // MIN_SPREAD_BYTES)
 
 
 def salted_join(probes: DataFrame, entries: DataFrame, keys: Sequence[str], probe_id: Sequence[str]) -> DataFrame:

@@ -6,6 +6,8 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SAMPLED_FILES = 8
+
 # Paths that this process has named or written itself. Nothing else is ever removed.
 _made_here: set[str] = set()
 
@@ -68,13 +70,16 @@ class Files:
             self._system.deleteOnExit(self._path(folder))
 
 
-def input_sizes(frame: DataFrame, most_files: int) -> list[int]:
-    """The bytes of each file that a frame reads, or nothing if it reads more than ``most_files``.
+def input_extent(frame: DataFrame) -> tuple[int, int]:
+    """How many files a frame reads and, judging by a few of them, about how many bytes.
 
     The files are counted in the JVM, because ``DataFrame.inputFiles`` fetches them one call at a time.
     """
     uris = frame._jdf.inputFiles()
-    return [] if len(uris) > most_files else [Files(frame.sparkSession, uri).size(unquote(uri)) for uri in uris]
+    n_files = len(uris)
+    sampled = [uris[number] for number in range(0, n_files, n_files // _SAMPLED_FILES + 1)]
+    sizes = [Files(frame.sparkSession, uri).size(unquote(uri)) for uri in sampled]
+    return n_files, sum(sizes) * n_files // max(len(sizes), 1)
 
 
 def new_folder(prefix: str) -> str:
