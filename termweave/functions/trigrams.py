@@ -1,18 +1,23 @@
 """Trigram sets and the similarity measures behind typo-tolerant search."""
 
 from termweave.functions.sql import Sql, double, let
-from termweave.functions.text import WORD_CHARACTERS, lowered
+from termweave.functions.text import lowered, words
+
+
+def _trigrams_of(word_array: Sql) -> Sql:
+    padded = f"concat('  ', array_join({word_array}, '  '), ' ')"
+    return f"regexp_extract_all({padded}, '(?=(.[^ ].|  [^ ])).', 1)"
 
 
 def trigram_list(text: Sql) -> Sql:
     """The trigrams of a text, word by word and with repeats: 'Ab' gives '  a', ' ab', 'ab '."""
-    padded = f"concat('  ', regexp_replace({lowered(text)}, r'[^{WORD_CHARACTERS}]+', '  '), ' ')"
-    return f"regexp_extract_all({padded}, '(?=(.[^ ].|  [^ ])).', 1)"
+    return _trigrams_of(words(lowered(text)))
 
 
 def trigram_set(text: Sql) -> Sql:
     """The distinct trigrams of a text."""
-    return f"array_distinct({trigram_list(text)})"
+    distinct_words = f"array_distinct({words(lowered(text))})"
+    return f"array_distinct({_trigrams_of(distinct_words)})"
 
 
 def trigram_number(trigram: Sql) -> Sql:

@@ -31,6 +31,8 @@ def words(text):
 
 @cache
 def terms(text, analyzer="simple_unaccent"):
+    if callable(analyzer):
+        return tuple(analyzer(text or ""))
     return tuple(words((text or "").lower() if analyzer == "simple" else fold(text or "")))
 
 

@@ -1,5 +1,7 @@
 """The English analyzer, the tokenizer with token classes, and worked examples of the plain functions."""
 
+import random
+
 import pytest
 
 from termweave.functions import analyzers, english, query_forms, trigrams
@@ -7,7 +9,9 @@ from termweave.jobs.book_search import search_with_token_classes
 from termweave.jobs.document_search import search_stemmed_language
 from termweave.jobs.text_analysis import tokenize_with_token_classes
 from tests import odd_tables
+from tests.brute_force import engine
 from tests.brute_force import text as plain
+from tests.comparing import assert_same_rows
 
 # Words from Porter's paper, each followed by its stem after all steps.
 STEMS = """caresses caress ponies poni ties ti caress caress cats cat feed feed agreed agre plastered plaster bled bled
@@ -51,6 +55,39 @@ def test_english_search_ignores_stop_words_and_inflection(spark, tmp_path):
     assert sorted((hit.item_id, hit.doc_id) for hit in hits) == [(0, 0), (0, 1), (1, 2), (2, 0)]
 
 
+def test_english_search_equals_a_brute_force_search_over_known_stems(spark, tmp_path):
+    stems, rng = dict(zip(STEMS[:30:2], STEMS[1:30:2])), random.Random(4)
+
+    def analyzer(own):
+        return [stems[word] for word in plain.terms(own) if word not in ("the", "of", "or")]
+
+    def sentence(most_words, *marks):
+        chosen = rng.choices([*stems, "The", "of", "or"], k=rng.randint(0, most_words))
+        return " ".join(rng.choice(["", "", *marks]) + word for word in chosen)
+
+    documents = [{"doc_id": n, "text": sentence(12) or None} for n in range(60)]
+    passages = [{"item_id": n, "text": sentence(4, "", "-", '"')} for n in range(60)]
+    corpus = engine.docs(documents, "doc_id", {"text": "A"}, analyzer)
+    expected = []
+    for passage in passages:
+        mode, hits = engine.answer(passage["text"], corpus, engine.Config(analyzer, trigram_threshold=0.45))
+        expected += [(passage["item_id"], place, hit.key, hit.score, mode) for place, hit in enumerate(hits[:20], 1)]
+    folder = odd_tables.write(spark, tmp_path, {"documents": documents, "benchmark": passages})
+    assert_same_rows(search_stemmed_language(spark, folder).collect(), expected)
+
+
+def test_tokens_of_every_class_come_back_from_texts_put_together_from_them(spark, tmp_path):
+    # The addresses are made up for the test.
+    classes = {"fox": "word", "b2": "word", "ёж": "word", "42": "integer", "0.5": "decimal", "1.10.2": "version"}
+    classes |= {"a.b+c@mail.example.org": "email", "www.example.com": "host"}
+    gaps, rng = [" ", ", ", ". ", "\n", " (", "<br/>", "&nbsp;", ' <p class="x">', " 📘"], random.Random(6)
+    chosen = [rng.choices(list(classes), k=rng.randrange(8)) for _ in range(80)]
+    books = [{"book_id": n, "summary": "".join(t + rng.choice(gaps) for t in own)} for n, own in enumerate(chosen)]
+    tokens = tokenize_with_token_classes(spark, odd_tables.write(spark, tmp_path, {"books": books}))
+    expected = [(n, at, plain.fold(t), classes[t], "C") for n, own in enumerate(chosen) for at, t in enumerate(own, 1)]
+    assert_same_rows(tokens.collect(), expected)
+
+
 def test_token_classes(spark, tmp_path):
     # The addresses are made up for the test.
     summary = '<a href="x">Écrire</a> to Ann.Lee@example.org, see https://example.com/a?b=1.'
