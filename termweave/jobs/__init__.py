@@ -1,5 +1,6 @@
 """Ready-made jobs over a book catalogue, a directory of race tracks and their search traffic.
 
-Every job takes a session and the folder of the input tables, and returns a DataFrame. A job that
-stores something also takes ``out_dir``; without it, it writes to a new folder in the shared one.
+Every job takes a session and the folder of the input tables, and returns a DataFrame. Many also take
+``out_dir``. That is where they store things, by default in a new folder inside the shared one, and
+where they find a catalogue that an earlier job has made searchable, so as not to analyze it again.
 """

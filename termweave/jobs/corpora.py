@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from termweave.operators.filters import trashed
 from termweave.operators.index import Index
 from termweave.plans.paging import Paging
 from termweave.settings import DEFAULTS, IndexSpec
@@ -32,8 +33,10 @@ def live_books(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "books").where("deleted_at IS NULL")
 
 
-def live_index(spark: SparkSession, data_dir: str) -> Index:
-    """An index of the live books for the current job only."""
+def live_index(spark: SparkSession, data_dir: str, out_dir: str | None) -> Index:
+    """The live books of the catalogue stored in ``out_dir`` or, if there is none, of the input table."""
+    if out_dir and table_at(spark, "books", out_dir).exists:
+        return table_at(spark, "books", out_dir).index().where(trashed("without"))
     return Index.of(live_books(spark, data_dir), BOOKS)
 
 

@@ -8,12 +8,12 @@ from termweave.functions.query_forms import trigram_text
 from termweave.functions.sql import double
 from termweave.functions.trigrams import fingerprints, trigram_list
 from termweave.functions.vectors import search_text
-from termweave.jobs.corpora import BOOKS, book_queries, live_books, live_index
+from termweave.jobs.corpora import BOOKS, book_queries, live_index
 from termweave.jobs.query_parsing import logged_texts
 from termweave.jobs.traffic import IS_TIMED
 from termweave.operators.batch import QueryBatch
 from termweave.operators.fulltext import text_hits
-from termweave.operators.index import Index, texts_of
+from termweave.operators.index import Index
 from termweave.operators.joins import spread
 from termweave.operators.minhash import nearest_texts
 from termweave.settings import FTS_ONLY
@@ -33,13 +33,16 @@ REPORTED_SHARE = 0.0015
 TRACKED_TEXTS = 12_000
 
 
-def approx_match_totals(spark: SparkSession, data_dir: str, sampled_books: int = SAMPLED_BOOKS) -> DataFrame:
+def approx_match_totals(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sampled_books: int = SAMPLED_BOOKS
+) -> DataFrame:
     """Each query's number of live full-text matches within 10%, for an 'about N results' label.
 
     Broad queries, whose exact totals are the expensive ones, are scaled up from a sample of the
     books. Those with too few matches in the sample are selective, and the index counts them exactly.
     """
-    index, batch = live_index(spark, data_dir).materialized(), QueryBatch.of(book_queries(spark, data_dir))
+    index = live_index(spark, data_dir, out_dir).materialized()
+    batch = QueryBatch.of(book_queries(spark, data_dir), index.spec.analyzer)
 
     def counted(part: Index, searches: QueryBatch) -> DataFrame:
         return text_hits(part, searches, FTS_ONLY).groupBy("search_no").count()
@@ -58,10 +61,10 @@ def approx_match_totals(spark: SparkSession, data_dir: str, sampled_books: int =
     return batch.requests_with(per_search).selectExpr("query_id", "coalesce(count, 0) AS estimated_total")
 
 
-def approx_fuzzy_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_fuzzy_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """For each logged query that is a near copy of a live book of any shop, the most similar book found."""
     queries = materialize(logged_texts(spark, data_dir).selectExpr("*", f"{trigram_text('query_text')} AS search_text"))
-    nearest = nearest_texts(queries, texts_of(live_books(spark, data_dir), BOOKS), NEAR_COPY_SIMILARITY)
+    nearest = nearest_texts(queries, live_index(spark, data_dir, out_dir).texts, NEAR_COPY_SIMILARITY)
     return queries.join(nearest, "search_text").selectExpr("query_text", "row_key AS book_id", "similarity")
 
 

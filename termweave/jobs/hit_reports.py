@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweave.jobs.corpora import BOOKS, PAGE_SIZE, book_queries, live_books, live_index, output
+from termweave.jobs.corpora import PAGE_SIZE, book_queries, live_index, output
+from termweave.operators.index import Index
 from termweave.operators.ordering import best_first, with_places
 from termweave.operators.substring import substring_matches
 from termweave.plans.paging import Paging
@@ -11,19 +12,16 @@ from termweave.plans.search import search
 from termweave.sources.tables import read_table
 
 
-def _all_hits(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return search(live_index(spark, data_dir), book_queries(spark, data_dir)).matches(*columns)
+def _literal_hits(index: Index, queries: DataFrame) -> DataFrame:
+    return substring_matches(queries, index.rows, index.spec.key, list(index.spec.weights))
 
 
-def _literal_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return substring_matches(book_queries(spark, data_dir), live_books(spark, data_dir), BOOKS.key, list(BOOKS.weights))
-
-
-def facet_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+def facet_hits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each query's hits counted by genre, status and decade, for the filter panel beside the results."""
     decade = F.expr("string(bigint(pub_year) - pmod(pub_year, 10)) AS decade")
     return (
-        _all_hits(spark, data_dir, "genre", "status", "pub_year")
+        search(live_index(spark, data_dir, out_dir), book_queries(spark, data_dir))
+        .matches("genre", "status", "pub_year")
         .groupBy("query_id", "genre", "status", decade)
         .count()
         .unpivot(["query_id", "count"], ["genre", "status", "decade"], "facet", "facet_value")
@@ -32,11 +30,12 @@ def facet_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def hit_price_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def hit_price_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Prices of each query's hits overall (depth 0), by genre (1) and by genre and status (2)."""
     levels = ["query_id", "genre", "status"]
     return (
-        _all_hits(spark, data_dir, "genre", "status", "price")
+        search(live_index(spark, data_dir, out_dir), book_queries(spark, data_dir))
+        .matches("genre", "status", "price")
         .groupingSets([levels[:1], levels[:2], levels], *levels)
         .agg(
             F.expr("2 - grouping(genre) - grouping(status) AS depth"),
@@ -50,10 +49,11 @@ def hit_price_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_authors_per_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_authors_per_query(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each query's first page with one entry per author, so that many editions do not fill it."""
     best_hits = (
-        _all_hits(spark, data_dir, "author")
+        search(live_index(spark, data_dir, out_dir), book_queries(spark, data_dir))
+        .matches("author")
         .where("author != ''")
         .groupBy("query_id", "author")
         .agg(
@@ -66,10 +66,11 @@ def top_authors_per_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("query_id", "place", "author", "book_id", "score", "n_hits")
 
 
-def recall_vs_substring(spark: SparkSession, data_dir: str) -> DataFrame:
+def recall_vs_substring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How the complete hit sets of ranked search and of literal substring search overlap, per query."""
-    ranked = _all_hits(spark, data_dir).selectExpr("query_id", "book_id", "true AS ranked")
-    literal = _literal_hits(spark, data_dir).selectExpr("query_id", "book_id", "false AS ranked")
+    index, queries = live_index(spark, data_dir, out_dir), book_queries(spark, data_dir)
+    ranked = search(index, queries).matches().selectExpr("query_id", "book_id", "true AS ranked")
+    literal = _literal_hits(index, queries).selectExpr("query_id", "book_id", "false AS ranked")
     counts = (
         ranked.unionByName(literal)
         .groupBy("query_id", "book_id")
@@ -81,7 +82,7 @@ def recall_vs_substring(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("count_if(NOT in_ranked) AS n_substring_only"),
         )
     )
-    per_query = book_queries(spark, data_dir).select("query_id").join(counts, "query_id", "left").fillna(0)
+    per_query = queries.select("query_id").join(counts, "query_id", "left").fillna(0)
     return per_query.selectExpr("*", "try_divide(n_both, n_both + n_ranked_only) AS substring_recall")
 
 
@@ -89,21 +90,20 @@ def query_set_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, limit: int = PAGE_SIZE
 ) -> DataFrame:
     """Store how many hits, up to ``limit``, ranked and substring search return for each standing query."""
-    n_rows, n_live = read_table(spark, data_dir, "books").selectExpr("count(*)", "count_if(deleted_at IS NULL)").first()
-    if not n_rows:
+    if read_table(spark, data_dir, "books").isEmpty():
         raise ValueError(f"the table books in {data_dir} has no rows; load the catalogue first")
-    queries = read_table(spark, data_dir, "book_queries")
+    index, queries = live_index(spark, data_dir, out_dir), read_table(spark, data_dir, "book_queries")
     report = (
-        search(live_index(spark, data_dir), queries, paging=Paging(limit=limit))
+        search(index, queries, paging=Paging(limit=limit))
         .totals()
-        .join(_literal_hits(spark, data_dir).groupBy("query_id").count(), "query_id", "left")
+        .join(_literal_hits(index, queries).groupBy("query_id").count(), "query_id", "left")
         .selectExpr(
             "query_id",
             "label",
             "route",
             "page_total AS ranked_hits",
             f"least(coalesce(count, 0), {limit:d}) AS substring_hits",
-            f"{n_live}L AS n_books",
+            f"{index.rows.count()}L AS n_books",
         )
     )
     return output(spark, "query_set_report", out_dir).replace(report)

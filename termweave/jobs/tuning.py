@@ -12,7 +12,7 @@ from termweave.jobs.corpora import BOOKS, PAGE_SIZE, SHOP, book_queries, live_bo
 from termweave.operators.batch import QueryBatch
 from termweave.operators.fulltext import BY_TEXT
 from termweave.operators.fuzzy import fuzzy_hits, similar_entries
-from termweave.operators.index import Index, set_entries, texts_of, trigram_sets, vectors_of
+from termweave.operators.index import set_entries, texts_of, trigram_sets, vectors_of
 from termweave.operators.ordering import best_first, order_by, with_places
 from termweave.plans.paging import Paging
 from termweave.plans.search import score, search
@@ -27,13 +27,13 @@ MIN_MISSPELT_LENGTH = DEFAULTS.prefix_fast_path_max_length + 1
 _TEXT_SCORE = score(DEFAULTS, similarity="0D")
 
 
-def compare_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_strategies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per query, how many hits each strategy finds and how far its first page agrees with hybrid's.
 
     The hybrid hits contain the full-text ones with their rank, so one pass yields both lists. The
     default strategy returns one of the two, except for short queries, which are searched apart.
     """
-    index, queries = live_index(spark, data_dir).materialized(), book_queries(spark, data_dir)
+    index, queries = live_index(spark, data_dir, out_dir).materialized(), book_queries(spark, data_dir)
     runs = [(queries, HYBRID), (short_queries(queries), DEFAULTS)]
     hybrid, by_prefix = for_each(spark, runs, lambda run: search(index, *run).matches())
     hits = (
@@ -65,7 +65,7 @@ def compare_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def adaptive_paging_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def adaptive_paging_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per query on the full route, how many books paging to the end shows twice or never.
 
     Full text serves every page that it can fill, and the hybrid order serves the rest from the same
@@ -74,7 +74,7 @@ def adaptive_paging_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     is true of all full-text hits but the few that were left over for an unfilled page.
     """
     queries = book_queries(spark, data_dir).where(f"{route('query_text')} = 'full'")
-    ordered = search(live_index(spark, data_dir), queries, HYBRID).hits()
+    ordered = search(live_index(spark, data_dir, out_dir), queries, HYBRID).hits()
     hits = materialize(ordered.selectExpr("query_id", "book_id", "place AS hybrid_place", "by_text", "text_rank"))
     sizes = materialize(
         hits.groupBy("query_id").agg(
@@ -108,18 +108,19 @@ def adaptive_paging_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def trigram_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def trigram_threshold_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How many live books each query draws at several fuzzy thresholds, and how many full text misses.
 
     One join at the lowest threshold serves all, and only the books that it finds are analyzed.
     """
-    books, batch = live_books(spark, data_dir), QueryBatch.of(book_queries(spark, data_dir))
+    index = live_index(spark, data_dir, out_dir)
+    batch = QueryBatch.of(book_queries(spark, data_dir), index.spec.analyzer)
     loosest = DEFAULTS.override(trigram_threshold=min(SWEPT_PERCENTS) / 100)
-    similar = materialize(fuzzy_hits(Index.of(books, BOOKS), batch, loosest))
-    found = books.join(similar.selectExpr("row_key AS book_id").distinct(), "book_id", "left_semi")
+    similar = materialize(fuzzy_hits(index, batch, loosest))
+    found = index.rows.join(similar.selectExpr("row_key AS book_id").distinct(), "book_id", "left_semi")
     thresholds = f"explode(array{SWEPT_PERCENTS}) AS threshold_percent"
     counts = (
-        batch.with_both_sides(similar, vectors_of(found, BOOKS), "web_form", "prefix_form")
+        batch.with_both_sides(similar, vectors_of(found, index.spec), "web_form", "prefix_form")
         .selectExpr("search_no", "similarity", f"{BY_TEXT} AS by_text")
         .selectExpr("*", thresholds)
         .where("similarity >= threshold_percent / 100")
@@ -162,15 +163,13 @@ def text_cap_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(f"SELECT {caps}").join(costs, "cap", "left").join(gains, "cap", "left").fillna(0)
 
 
-def typo_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def typo_recovery(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Drop the middle character of every live title and see where the search puts the book in its shop."""
-    middle = "length(title) div 2"
-    requests = (
-        live_books(spark, data_dir)
-        .where(f"length(title) >= {MIN_MISSPELT_LENGTH}")
-        .selectExpr("book_id AS wanted_id", "shop_id", f"overlay(title, '', int({middle}) + 1, 1) AS query_text")
+    index = live_index(spark, data_dir, out_dir)
+    requests = index.rows.where(f"length(title) >= {MIN_MISSPELT_LENGTH}").selectExpr(
+        "book_id AS wanted_id", "shop_id", "overlay(title, '', int(length(title) div 2) + 1, 1) AS query_text"
     )
-    results = search(live_index(spark, data_dir), requests, paging=Paging(PAGE_SIZE, total_count=True), scope=SHOP)
+    results = search(index, requests, paging=Paging(PAGE_SIZE, total_count=True), scope=SHOP)
     found = results.hits().where("book_id = wanted_id").select("wanted_id", "place")
     outcomes = results.totals().join(found, "wanted_id", "left")
     return outcomes.selectExpr("wanted_id AS book_id", "query_text", "total AS n_hits", "place")

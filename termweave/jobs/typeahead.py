@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from termweave.functions.query_forms import SHORT_LENGTH
 from termweave.functions.ranking import saturated, term_value
-from termweave.jobs.corpora import BOOKS, live_books, output
-from termweave.operators.index import term_entries, vectors_of
+from termweave.jobs.corpora import live_index, output
 from termweave.operators.ordering import best_first, with_places
 from termweave.plans.search import score
 from termweave.settings import DEFAULTS
@@ -19,8 +18,8 @@ def typeahead_table(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """The top live books for every prefix that takes the short route, stored in prefix order for lookups."""
     prefixes = ", ".join(f"if(length(term) >= {n}, substring(term, 1, {n}), NULL)" for n in range(1, SHORT_LENGTH))
     hits = materialize(
-        term_entries(vectors_of(live_books(spark, data_dir), BOOKS))
-        .selectExpr("row_key AS book_id", "term", f"{term_value('occurrences')} AS value")
+        live_index(spark, data_dir, out_dir)
+        .terms.selectExpr("row_key AS book_id", "term", f"{term_value('occurrences')} AS value")
         .selectExpr("book_id", "value", f"explode(array({prefixes})) AS prefix")
         .where("prefix IS NOT NULL")
         .groupBy("book_id", "prefix")

@@ -6,10 +6,12 @@ from termweave import ResultTable, SearchableTable
 from termweave.jobs.book_changes import apply_book_changes
 from termweave.jobs.book_feed import load_book_feed
 from termweave.jobs.book_search import export_search_results, exported_rows
+from termweave.jobs.hit_reports import facet_hits
 from termweave.jobs.migrations import migrate_index_specs
+from termweave.jobs.tuning import typo_recovery
 from tests.brute_force import index_jobs, records, text
 from tests.brute_force.tables import Tables
-from tests.comparing import assert_same_rows
+from tests.comparing import EXPECTED, assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -25,6 +27,14 @@ def test_applying_changes_twice_leaves_the_trigram_index_of_a_fresh_build(spark,
     assert_same_rows(entries.collect(), [(d.key, gram) for d in tables.current_books for gram in text.trigrams(d.text)])
 
 
+def test_reports_read_the_catalogue_that_earlier_jobs_stored_and_changed(spark, odd_dir, tmp_path):
+    apply_book_changes(spark, odd_dir, str(tmp_path))
+    changed = Tables(odd_dir)
+    changed.books = changed.current_books
+    for job in (facet_hits, typo_recovery):
+        assert_same_rows(job(spark, odd_dir, str(tmp_path)).collect(), EXPECTED[job.__name__](changed))
+
+
 def test_loading_a_feed_twice_changes_nothing_and_quarantines_bad_lines_once(spark, tables, tmp_path):
     def load():
         load_book_feed(spark, tables.folder, str(tmp_path))
