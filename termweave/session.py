@@ -1,6 +1,10 @@
 """A Spark session with the settings that suit this library."""
 
+import atexit
 import os
+import shutil
+import tempfile
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_choosing_folder = Lock()
+
 
 def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
     """Start or reuse a session on this machine, for trying things out and for tests."""
@@ -33,3 +39,22 @@ def command_line_session() -> SparkSession:
     """The session that ``spark-submit`` has set up or, when run as plain Python, a local one."""
     was_submitted = "PYSPARK_GATEWAY_PORT" in os.environ
     return SparkSession.builder.config(map=RECOMMENDED_SETTINGS).getOrCreate() if was_submitted else local_session()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, which every executor can reach.
+
+    A cluster must name it in ``spark.checkpoint.dir``. A session on one machine that has none is given
+    a new one, which goes when the process ends.
+    """
+    context = spark.sparkContext
+    with _choosing_folder:
+        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if not folder:
+            if context.master.partition("[")[0] != "local":
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            made = tempfile.mkdtemp(prefix="termweave-")
+            atexit.register(shutil.rmtree, made, ignore_errors=True)
+            context.setCheckpointDir(made)
+            folder = context.getCheckpointDir()
+    return folder.rstrip("/")

@@ -41,15 +41,24 @@ class Files:
         finally:
             stream.close()
 
-    def publish_text(self, path: str, text: str) -> bool:
-        """Make a small file appear whole or not at all; False if ``path`` is already taken."""
-        draft = f"{path}.{uuid.uuid4().hex}.draft"
-        stream = self._system.create(self._path(draft), False)
-        _made_here.add(draft)
+    def create(self, path: str, content: bytes) -> str:
+        """Write a small new file and return its full address."""
+        stream = self._system.create(self._path(path), False)
+        _made_here.add(path)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+        return self.address(path)
+
+    def address(self, path: str) -> str:
+        """``path`` with the scheme and host of its file system."""
+        return self._system.makeQualified(self._path(path)).toUri().toString()
+
+    def publish_text(self, path: str, text: str) -> bool:
+        """Make a small file appear whole or not at all; False if ``path`` is already taken."""
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        self.create(draft, text.encode())
         target = self._path(path)
         published = not self._system.exists(target) and self._system.rename(self._path(draft), target)
         if published:

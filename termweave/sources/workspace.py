@@ -4,36 +4,22 @@ A result that is read more than once is written there as Parquet. That cuts its
 the loss of any executor and yields exact sizes for choosing the next join.
 """
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from termweave.functions.sql import Sql
+from termweave.session import shared_folder
 from termweave.sources.files import Files, new_folder
 
 _scoped_scratch: ContextVar[str | None] = ContextVar("scoped_scratch", default=None)
 _application_scratch: dict[str, str] = {}
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach; only a local session may go without the setting."""
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    return _local_folder()
-
-
-@cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="termweave-")
+_written_to: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
@@ -71,7 +57,16 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = scratch_folder(spark)
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    table = spark.read.schema(frame.schema).parquet(path)
+    _written_to[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned and that nothing will read again; other frames are ignored."""
+    for table in tables:
+        if path := _written_to.pop(table, None):
+            Files(table.sparkSession, path).discard(path)
 
 
 def materialize_measured(frame: DataFrame, **aggregates: Sql) -> tuple[DataFrame, dict[str, Any]]:
