@@ -58,12 +58,14 @@ def settle(rows: DataFrame, **aggregates: Sql) -> tuple[DataFrame, dict[str, Any
     often a copy of the corpus, until its next garbage collection.
     """
     conf = rows.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
+    was_off = conf.get(_SHUFFLE_CLEANUP) == "false"
+    if was_off:
+        conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         return materialize_measured(rows, n_rows="count(*)", **aggregates)
     finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
+        if was_off:
+            conf.set(_SHUFFLE_CLEANUP, "false")
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
