@@ -3,13 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termweave.llm.domains import fit_domain_model
 from termweave.llm.exact_dedup import exact_duplicates
 from termweave.llm.language_id import LanguageModel, fit_language_model, identify_languages
+from termweave.llm.mixing import mix_domains
 from termweave.llm.packing import Capacity, cut_pieces, place_pieces
+from termweave.llm.repeated_spans import remove_repeats
 from termweave.llm.simhash import near_duplicates
 from termweave.llm.token_store import TokenStore
 from termweave.llm.tokenizing import TokenizerSpec
 from termweave.llm.top_k import quantized, top_k_inner_products
+from termweave.llm.toxicity import fit_toxicity_model, score_toxicity
 from termweave.llm.url_filter import UrlRule
 from termweave.sources.tables import table_path
 from termweave.sources.workspace import scratch_folder
@@ -87,3 +91,29 @@ def stored_token_ids(
     tokenizer = TokenizerSpec.named("word_bpe_49k.json", end_id=1, folder=tokenizer_dir)
     store = TokenStore.write(docs, out_dir or scratch_folder(spark), tokenizer)
     return store.read(docs).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity; ``held_out`` marks the fifth whose labels were not learned from."""
+    docs, held_out = corpus_table(spark, data_dir, "documents"), _in_fold(0, 5)
+    model = fit_toxicity_model(docs, corpus_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", F.expr("int(score >= 0.5) AS predicted"), "evidence"
+    )
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document a rate and a number of copies, at most four, so that all sources weigh the same."""
+    docs = corpus_table(spark, data_dir, "documents")
+    return mix_domains(docs, fit_domain_model(docs)).rates
+
+
+def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove all passages of 200 bytes that occur twice, and report what each document loses and keeps."""
+    return remove_repeats(corpus_table(spark, data_dir, "documents"), window=200).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
