@@ -74,6 +74,9 @@ class ContextTree:
         excluded = np.where(self._contexts == _ROOT, np.minimum(n_distinct, 255) / 256, excluded)
         self._escape_bits = np.log2(mass / n_distinct) + np.log2(1 - excluded)
 
+    def __len__(self) -> int:
+        return len(self._grams)
+
     def code_lengths(self, grams: np.ndarray) -> np.ndarray:
         """The bits that the last byte of each gram costs after its context."""
         bits = np.zeros(len(grams))
