@@ -1,57 +1,61 @@
-"""Strict reading of JSON objects whose members may have any type."""
+"""Strict reading of JSON objects whose members may have any type.
 
-from collections.abc import Iterable
+Read as a string, Spark gives the JSON string "7" and the number 7 alike. Every string of a text, names
+included, is therefore tagged with a leading letter first, so that a member's first character tells its type.
+A null becomes a string of its own, which tells it from a missing member.
+"""
 
-from termweave.functions.sql import Sql, identifier, let
+from collections.abc import Sequence
+
+from termweave.functions.sql import Sql, identifier, let, string, struct
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
+_TAG = "s"
+_NULL = f"null{_TAG}"
+_STRING_OR_NULL = r'(?s)(?<!\\)"((?:[^"\\]++|\\.)*+)"|(null)(?!\s*+:)'
 
 
-def members(text: Sql, names: Iterable[str]) -> Sql:
-    """A struct of the named top-level members as variants, or null unless ``text`` is one object.
+def members(text: Sql, names: Sequence[str]) -> Sql:
+    """A struct of the named top-level members, for the readers below, or null unless ``text`` is one object.
 
-    Spark's parser stops after the first value and ignores the rest. The text is therefore read as
-    the first element of an array whose second element carries the text's own digest, which only
-    arrives in that place if the text is exactly one value.
+    Of a repeated name the last counts. Spark's parser stops after the first value and ignores the rest.
+    The text is therefore read as the first element of an array whose second element carries the text's
+    own digest, which only arrives in that place if the text is exactly one value.
     """
-    fields = ", ".join(f"{identifier(name)}: variant" for name in names)
-    framed = f"""concat('{{"items":[', {text}, ',{{"_digest":"', md5({text}), '"}}]}}')"""
+    fields = ", ".join(f"{identifier(_TAG + name)}: string" for name in names)
+    tagged = f"""regexp_replace({text}, {string(_STRING_OR_NULL)}, '"$2{_TAG}$1"')"""
+    framed = f"""concat('{{"items":[', {tagged}, ',{{"_digest":"', md5({text}), '"}}]}}')"""
     schema = f"items array<struct<{fields}, _digest: string>>, fault string"
-    return let(
-        {"parsed": f"from_json({framed}, '{schema}', {_STRICT})"},
-        f"if(parsed.fault IS NULL AND get(parsed.items, 1)._digest = md5({text}), parsed.items[0], NULL)",
-    )
+    found = struct({name: f"parsed.items[0].{identifier(_TAG + name)}" for name in names})
+    is_whole = f"parsed.fault IS NULL AND get(parsed.items, 1)._digest = md5({text}) AND parsed.items[0] IS NOT NULL"
+    return let({"parsed": f"from_json({framed}, '{schema}', {_STRICT})"}, f"if({is_whole}, {found}, NULL)")
 
 
-def kind(member: Sql) -> Sql:
-    """'VOID' for a missing or null member, else 'STRING', 'BOOLEAN', 'BIGINT', 'ARRAY<...>' and so on."""
-    return f"coalesce(schema_of_variant({member}), 'VOID')"
+def is_string_or_null(member: Sql) -> Sql:
+    """Whether the member is missing, null or a JSON string."""
+    return f"coalesce(startswith({member}, '{_TAG}') OR {member} = '{_NULL}', true)"
 
 
 def as_string(member: Sql) -> Sql:
     """The member's value if it is a JSON string, otherwise null."""
-    return _typed(member, "STRING", "string")
+    return f"if(startswith({member}, '{_TAG}'), substring({member}, 2), NULL)"
 
 
 def as_boolean(member: Sql) -> Sql:
     """The member's value if it is true or false, otherwise null."""
-    return _typed(member, "BOOLEAN", "boolean")
+    return f"CASE {member} WHEN 'true' THEN true WHEN 'false' THEN false END"
 
 
 def as_integer(member: Sql) -> Sql:
     """The member's value if it is a number without fraction or exponent, otherwise null."""
-    return _typed(member, "BIGINT", "bigint")
+    return f"if({member} RLIKE '^-?[0-9]+$', try_cast({member} AS bigint), NULL)"
 
 
 def as_number(member: Sql) -> Sql:
-    """The member's value if it is any number, otherwise null."""
-    return _typed(member, "BIGINT|DECIMAL|DOUBLE", "double")
+    """The member's value if it is any number, otherwise null. Spark quotes one that overflows."""
+    return f"""try_cast(btrim({member}, '"') AS double)"""
 
 
 def as_array(member: Sql) -> Sql:
-    """The member's elements as variants if it is an array, otherwise null."""
-    return _typed(member, "ARRAY", "array<variant>")
-
-
-def _typed(member: Sql, kinds: str, sql_type: str) -> Sql:
-    return f"if({kind(member)} RLIKE '^({kinds})', try_variant_get({member}, '$', '{sql_type}'), NULL)"
+    """The member's elements, which are read like members, if it is an array, otherwise null."""
+    return f"if(startswith({member}, '['), from_json({member}, 'array<string>'), NULL)"

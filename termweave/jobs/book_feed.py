@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweave.functions.json_members import as_string, kind, members
+from termweave.functions.json_members import as_string, is_string_or_null, members
 from termweave.functions.vectors import search_text
 from termweave.jobs.corpora import SHOP, live_books, output, stored_table
 from termweave.operators.changes import latest_per_key
@@ -19,7 +19,7 @@ MAX_SHORT_TEXT = 255
 
 def parsed_feed(feed: DataFrame) -> DataFrame:
     """Add to each line its ``verdict`` and the decoded title, subtitle, author and summary."""
-    mistyped = " OR ".join(f"{kind(f'record.{name}')} NOT IN ('STRING', 'VOID')" for name in MEMBERS)
+    mistyped = " OR ".join(f"NOT {is_string_or_null(f'record.{name}')}" for name in MEMBERS)
     verdict = f"""CASE
         WHEN book_id IS NULL THEN 'no_key'
         WHEN record IS NULL THEN 'bad_json'
