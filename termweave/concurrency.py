@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from itertools import batched
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,7 +13,7 @@ Item = TypeVar("Item")
 Outcome = TypeVar("Outcome")
 
 CONCURRENT_JOBS = 5
-MAX_DEFINITIONS = 1_000
+DEFINITIONS_AT_ONCE = 100
 
 
 def for_each(spark: SparkSession, items: Iterable[Item], job: Callable[[Item], Outcome]) -> list[Outcome]:
@@ -28,8 +29,6 @@ def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
 
 
 def for_each_row(definitions: DataFrame, job: Callable[[Row], Outcome]) -> list[Outcome]:
-    """``for_each`` over a small table of definitions, each of which needs a plan of its own."""
-    rows = definitions.limit(MAX_DEFINITIONS + 1).collect()
-    if len(rows) > MAX_DEFINITIONS:
-        raise ValueError(f"more than {MAX_DEFINITIONS} definitions; split them over several runs")
-    return for_each(definitions.sparkSession, rows, job)
+    """``for_each`` over a table of definitions, each of which needs a plan of its own; they are fetched in turn."""
+    turns = batched(definitions.toLocalIterator(), DEFINITIONS_AT_ONCE)
+    return [outcome for rows in turns for outcome in for_each(definitions.sparkSession, rows, job)]
