@@ -3,6 +3,7 @@
 from termweave.errors import ConcurrentWriteError, NotSearchableError
 from termweave.operators.filters import Filter, compare, equals, none_of, one_of, trashed
 from termweave.operators.index import Index, with_search_columns
+from termweave.operators.lexicon import dictionary_of, stop_list
 from termweave.operators.ordering import SortKey, order_by
 from termweave.plans.paging import Paging
 from termweave.plans.results import Results
@@ -24,11 +25,13 @@ __all__ = [
     "Settings",
     "SortKey",
     "compare",
+    "dictionary_of",
     "equals",
     "none_of",
     "one_of",
     "order_by",
     "search",
+    "stop_list",
     "trashed",
     "with_search_columns",
 ]

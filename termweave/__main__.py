@@ -1,7 +1,8 @@
-"""The command line: index a Parquet table, search it, or run one of the ready-made jobs."""
+"""The command line: index a Parquet table, tune and search it, or run one of the ready-made jobs."""
 
 import argparse
 import inspect
+import json
 from collections.abc import Sequence
 
 from termweave import IndexSpec, NotSearchableError, Paging, ResultTable, SearchableTable, Settings, search
@@ -19,6 +20,11 @@ def _index(arguments: argparse.Namespace) -> None:
     print(f"indexed {table.rows().count()} rows at {table.path}")
 
 
+def _tune(arguments: argparse.Namespace) -> None:
+    table = SearchableTable(command_line_session(), arguments.table).retune(**arguments.settings)
+    print(f"{table.path} now overrides {json.dumps(table.overrides)}")
+
+
 def _search(arguments: argparse.Namespace) -> None:
     index = SearchableTable(command_line_session(), arguments.table).index()
     shown = [column for column in index.spec.weights if column != index.spec.key]
@@ -56,6 +62,11 @@ def _parser() -> argparse.ArgumentParser:
     index.add_argument("--analyzer", choices=ANALYZERS, default=DEFAULT_ANALYZER)
     index.set_defaults(command=_index)
 
+    tune = commands.add_parser("tune", help="replace the settings that are stored with a table")
+    tune.add_argument("table")
+    tune.add_argument("settings", type=json.loads, help='a JSON object, such as {"fts_weight": 3}')
+    tune.set_defaults(command=_tune)
+
     find = commands.add_parser("search", help="show the top hits of one query")
     find.add_argument("table")
     find.add_argument("query")

@@ -3,29 +3,34 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from termweave.functions import english, token_classes
+from termweave.functions import stemming, token_classes
 from termweave.functions.sql import Sql
-from termweave.functions.text import folded, lowered, words
+from termweave.functions.text import composed, folded, lowered, words
 
 
 @dataclass(frozen=True)
 class Analyzer:
-    """Rows and queries pass through the same two steps.
+    """Rows and queries pass through the same steps.
 
     Attributes:
         normalize: rewrites the words of a text and leaves the white space between them in place.
-        cut: turns a normalized text into its terms.
+        cut: turns a normalized text into its words.
+        cut_typed: if given, does so for a word of as-you-type input, knowing whether it may be unfinished.
+        stem: if given, reduces each word to its stem; see ``operators.lexicon``.
     """
 
     normalize: Callable[[Sql], Sql]
     cut: Callable[[Sql], Sql] = words
+    cut_typed: Callable[[Sql, Sql], Sql] | None = None
+    stem: Callable[[Sql], Sql] | None = None
 
 
 ANALYZERS = {
     "simple": Analyzer(lowered),
     "simple_unaccent": Analyzer(folded),
-    "english": Analyzer(english.normalized),
-    "token_classes": Analyzer(token_classes.normalized, token_classes.terms),
+    "english": Analyzer(composed, stem=stemming.english),
+    "german": Analyzer(composed, stem=stemming.german),
+    "token_classes": Analyzer(token_classes.normalized, token_classes.terms, token_classes.typed_terms),
 }
 DEFAULT_ANALYZER = "simple_unaccent"
 # The analyzers that stored profiles and index requests may name.
@@ -33,5 +38,9 @@ PLAIN_ANALYZERS = ("simple", "simple_unaccent")
 
 
 def terms(text: Sql, analyzer: str = DEFAULT_ANALYZER) -> Sql:
-    """The terms of a text, in order and with repeats."""
-    return ANALYZERS[analyzer].cut(ANALYZERS[analyzer].normalize(text))
+    """The terms of a text before any dictionary or stemming, in order and with repeats."""
+    normalize = ANALYZERS[analyzer].normalize
+    normalized = normalize(text)
+    if normalize in (folded, composed):
+        normalized = f"if(octet_length({text}) > length({text}), {normalized}, {lowered(text)})"
+    return ANALYZERS[analyzer].cut(normalized)

@@ -11,15 +11,18 @@ from dataclasses import dataclass
 from termweave.functions.sql import Sql, identifier, let, string, strings
 
 COMPARISONS = ("=", "!=", "<>", "<", "<=", ">", ">=")
+# A replacement that lets a backslash escape any character or stand last, both of which Spark's LIKE rejects.
+LIKE_REPAIR = (r"(?s)(\\[%_\\])|\\(.)|(\\)\z", "$1$2$3$3")
 _NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 @dataclass(frozen=True)
 class Fields:
-    """The columns that stored requests may name. Number fields have at most four decimals."""
+    """The columns that stored requests may name, and the most decimals that a number column's type has."""
 
     texts: tuple[str, ...]
     numbers: tuple[str, ...]
+    scale: int
 
     @property
     def names(self) -> tuple[str, ...]:
@@ -82,19 +85,39 @@ class Fields:
             for descending in (False, True)
         ]
 
+    def spelled(self, field: Sql) -> Sql:
+        """The row's value of a field as text; equal numbers are spelled alike."""
+        return f"coalesce({self._text(field)}, string({self._number(field)}))"
+
     def _condition(self, operator: Sql, operands: Sql) -> Sql:
         is_number = f"entry.field IN ({strings(self.numbers)})"
         return f"""named_struct(
             'field', entry.field,
             'operator', {operator},
             'texts', if({is_number}, NULL, {operands}),
-            'numbers', if({is_number}, transform({operands}, digits -> {_comparable_number("digits")}), NULL))"""
+            'numbers', if({is_number}, transform({operands}, digits -> {self._comparable_number("digits")}), NULL))"""
 
     def _text(self, field: Sql) -> Sql:
         return f"CASE {field} {' '.join(f'WHEN {string(n)} THEN {identifier(n)}' for n in self.texts)} END"
 
     def _number(self, field: Sql) -> Sql:
-        return f"CASE {field} {' '.join(f'WHEN {string(n)} THEN double({identifier(n)})' for n in self.numbers)} END"
+        cases = (f"WHEN {string(n)} THEN CAST({identifier(n)} AS {self._number_type})" for n in self.numbers)
+        return f"CASE {field} {' '.join(cases)} END"
+
+    @property
+    def _number_type(self) -> str:
+        return f"decimal(38, {self.scale + 1})"
+
+    def _comparable_number(self, digits: Sql) -> Sql:
+        """A decimal that compares with any field as the written number does, however long that is.
+
+        Places that no field has shrink to their first non-zero digit, and a number too large becomes the largest.
+        """
+        shortened = rf"regexp_replace({digits}, r'(\.[0-9]{{{self.scale}}})0*([1-9])[0-9]*', '$1$2')"
+        nines = f"{'9' * (37 - self.scale)}.{'9' * (self.scale + 1)}"
+        largest = f"if(startswith({digits}, '-'), '-{nines}', '{nines}')"
+        fitted = f"coalesce(try_cast({shortened} AS {self._number_type}), CAST({largest} AS {self._number_type}))"
+        return f"if({digits} IS NULL, NULL, {fitted})"
 
 
 def _entries(column: str) -> Sql:
@@ -109,14 +132,5 @@ def _outcome(value: Sql, operands: Sql, operators: Sequence[str]) -> Sql:
         {binary} END"""
 
 
-def _comparable_number(digits: Sql) -> Sql:
-    """A double that compares with any field as the written number does, however long that is.
-
-    Decimals past the fourth shrink to their first non-zero digit, which a double still resolves.
-    """
-    return rf"double(regexp_replace({digits}, r'(\.[0-9]{{4}})0*([1-9])[0-9]*', '$1$2'))"
-
-
 def _like_pattern(pattern: Sql) -> Sql:
-    """Let a backslash escape any character or stand last, both of which Spark's LIKE rejects."""
-    return rf"regexp_replace({pattern}, r'(?s)(\\[%_\\])|\\(.)|(\\)\z', '$1$2$3$3')"
+    return f"regexp_replace({pattern}, {strings(LIKE_REPAIR)})"

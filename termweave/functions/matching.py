@@ -42,10 +42,11 @@ def phrase_starts(terms: Sql) -> Sql:
     """The positions from which ``terms`` follow each other in the row."""
     completed = f"flatten(map_values({completions(bare('word'))}))"
     occurrences = f"if({is_prefix('word')}, {completed}, coalesce(search_vector[word], array()))"
+    implied = f"if(word = '', NULL, transform({occurrences}, code -> {position('code')} - offset))"
     return f"""aggregate(
-        transform({terms}, (word, offset) -> transform({occurrences}, code -> {position("code")} - offset)),
+        transform({terms}, (word, offset) -> {implied}),
         CAST(NULL AS array<int>),
-        (agreed, implied) -> if(agreed IS NULL, implied, array_intersect(agreed, implied)))"""
+        (agreed, implied) -> coalesce(array_intersect(agreed, implied), agreed, implied))"""
 
 
 def _group_holds(clauses: Sql) -> Sql:

@@ -3,6 +3,7 @@
 The web form and the prefix form share one shape: an array of alternative *groups*, each an array
 of *clauses* ``struct<terms: array<string>, negated: boolean>`` that must all hold. The terms of a
 clause must stand next to each other, and a term ending in ``*`` stands for all its completions.
+An empty term inside a clause is the place of a stop word, which any word may fill.
 """
 
 from termweave.functions.analyzers import ANALYZERS, DEFAULT_ANALYZER
@@ -58,12 +59,24 @@ def web_form(query: Sql, analyzer: str = DEFAULT_ANALYZER) -> Sql:
 
 def prefix_form(query: Sql, analyzer: str = DEFAULT_ANALYZER) -> Sql:
     """As-you-type syntax: one group, all words required, the last one possibly unfinished."""
-    starred = "transform(cut, (word, i) -> if(n = size(pieces) - 1 AND i = size(cut) - 1, concat(word, '*'), word))"
-    clause = struct({"terms": let({"cut": ANALYZERS[analyzer].cut("piece")}, starred), "negated": "false"})
-    pieces = f"split({ANALYZERS[analyzer].normalize(cleaned(query))}, ' ')"
+    steps, is_last = ANALYZERS[analyzer], "n = size(pieces) - 1"
+    cut = steps.cut_typed("piece", is_last) if steps.cut_typed else steps.cut("piece")
+    starred = f"transform(cut, (word, i) -> if({is_last} AND i = size(cut) - 1, concat(word, '*'), word))"
+    clause = struct({"terms": let({"cut": cut}, starred), "negated": "false"})
+    pieces = f"split({steps.normalize(cleaned(query))}, ' ')"
     return _without_empty_parts(let({"pieces": pieces}, f"array(transform(pieces, (piece, n) -> {clause}))"))
 
 
+def translated(form: Sql, final_terms: Sql) -> Sql:
+    """A form with each word replaced by its value in a map. Stop words, which map to '', stay only inside a clause."""
+    mark = f"if(term != '' AND {is_prefix('word')}, '*', '')"
+    term = let({"term": f"{final_terms}[{bare('word')}]"}, f"concat(term, {mark})")
+    spelled = f"trim(array_join(transform(clause.terms, word -> {term}), ' '))"
+    terms = let({"spelled": spelled}, "if(spelled = '', array(), split(spelled, ' '))")
+    clause = struct({"terms": terms, "negated": "clause.negated"})
+    return _without_empty_parts(f"transform({form}, clauses -> transform(clauses, clause -> {clause}))")
+
+
 def _without_empty_parts(form: Sql) -> Sql:
     groups = f"transform({form}, clauses -> filter(clauses, clause -> size(clause.terms) > 0))"
     return f"filter({groups}, clauses -> size(clauses) > 0)"
@@ -81,7 +94,7 @@ def bare(term: Sql) -> Sql:
 
 def distinct_terms(form: Sql) -> Sql:
     """The distinct terms of a form, negated ones included, without prefix marks."""
-    return f"array_distinct(transform(flatten(flatten({form}).terms), word -> {bare('word')}))"
+    return f"array_except(transform(flatten(flatten({form}).terms), word -> {bare('word')}), array(''))"
 
 
 def prefix_of(form: Sql) -> Sql:

@@ -20,12 +20,18 @@ def squeezed(text: Sql) -> Sql:
 
 
 def without_marks(text: Sql) -> Sql:
-    """Decompose canonically and drop nonspacing marks; null counts as empty.
+    """Decompose canonically and drop nonspacing marks; null counts as empty."""
+    return rf"regexp_replace({_normalized(text, 'decompose')}, r'\p{{Mn}}+', '')"
 
-    Spark has no normalization function, so this calls the ICU library that ships with it.
-    """
-    decomposed = f"java_method('com.ibm.icu.text.Normalizer', 'decompose', coalesce({text}, ''), false)"
-    return rf"regexp_replace({decomposed}, r'\p{{Mn}}+', '')"
+
+def composed(text: Sql) -> Sql:
+    """Join letters and their accents into single characters (NFC) and lower-case them; null counts as empty."""
+    return f"lower({_normalized(text, 'compose')})"
+
+
+def _normalized(text: Sql, method: str) -> Sql:
+    """Spark has no normalization function, so this calls the ICU library that ships with it."""
+    return f"java_method('com.ibm.icu.text.Normalizer', '{method}', coalesce({text}, ''), false)"
 
 
 def lowered(text: Sql) -> Sql:

@@ -5,14 +5,16 @@ from termweave.functions.text import WORD_CHARACTERS, folded
 
 _WORD = f"[{WORD_CHARACTERS}]++"
 _END = f"(?![{WORD_CHARACTERS}])"
-_HOST = rf"(?:[a-z0-9][a-z0-9-]{{0,62}}+\.){{1,8}}[a-z]{{2,24}}{_END}"
+# An address is tried only where a run of its characters begins, so matching stays linear at any length.
+_HOST = rf"(?<![a-z0-9][.-])(?<!--)[a-z0-9](?:(?!\.[.-])[a-z0-9.-])*\.[a-z]{{2,}}+{_END}"
+_MAILBOX = r"(?<![a-z0-9._+-][._+-])[a-z0-9][a-z0-9._+-]*+@"
 _PATH = r"""[^\s<>"']*[^\s<>"'.,;:!?)]"""
 
 # Markup is skipped. The first class whose pattern fits at a place wins.
 MARKUP = r"</?[a-z!][^<>]*+>|&(?:[a-z]++|#[0-9]++|#x[0-9a-f]++);"
 TOKEN_CLASSES = {
-    "url": rf"[a-z]{{2,12}}+://{_PATH}|{_HOST}(?::[0-9]++)?/{_PATH}",
-    "email": rf"[a-z0-9][a-z0-9._+-]{{0,63}}+@{_HOST}",
+    "url": rf"[a-z]{{2,}}+://{_PATH}|{_HOST}(?::[0-9]++)?/{_PATH}",
+    "email": _MAILBOX + _HOST,
     "host": _HOST,
     "version": rf"[0-9]++(?:\.[0-9]++){{2,}}+{_END}",
     "decimal": rf"[0-9]++\.[0-9]++(?:e[+-]?[0-9]++)?{_END}",
@@ -20,6 +22,10 @@ TOKEN_CLASSES = {
     "integer": f"[0-9]++{_END}",
     "word": _WORD,
 }
+_UNFINISHED = (
+    rf"^[^{WORD_CHARACTERS}]*+({_HOST}/{_PATH}|(?:{_MAILBOX})?[a-z0-9]++(?:[.-][a-z0-9]++)*+|{_WORD}(?:-{_WORD})*+)"
+    rf"[^{WORD_CHARACTERS}]*+\z"
+)
 
 
 def normalized(text: Sql) -> Sql:
@@ -32,17 +38,30 @@ def terms(normalized_text: Sql) -> Sql:
     return f"{classified_tokens(normalized_text)}.term"
 
 
+def typed_terms(piece: Sql, may_be_unfinished: Sql) -> Sql:
+    """The terms of a normalized word of as-you-type input, from which colons have been deleted.
+
+    A URL is sought without its scheme. An unfinished address, number or compound is one term.
+    """
+    bare = f"regexp_replace({piece}, '^[a-z]{{2,}}+//', '')"
+    unfinished = f"regexp_extract({bare}, {string(_UNFINISHED)})"
+    return f"if({may_be_unfinished} AND {unfinished} != '', array({unfinished}), {terms(bare)})"
+
+
 def classified_tokens(normalized_text: Sql) -> Sql:
     """The tokens of a normalized text in order, as ``struct<term, token_class>``.
 
-    A compound is followed by its parts and a URL by its host, so that either finds the row. Letters
-    before a space or comma can only be a word, which is tried first since it is by far the commonest.
+    A compound is followed by its parts, and a URL by its form without a scheme and by its host, so that
+    each finds the row. Letters before a space or comma can only be a word, which is tried first since it
+    is by far the commonest.
     """
     plain_word = r"\p{L}++(?![^\s,])"
     tokens = f"regexp_extract_all({normalized_text}, {string('|'.join([plain_word, *TOKEN_CLASSES.values()]))}, 0)"
+    without_scheme = "regexp_extract(token, '^[a-z]+://(.*)')"
+    host = "regexp_extract(token, '^(?:[a-z]+://)?([^/:?#]*)')"
     followers = {
         "compound": f"transform(split(token, '-'), part -> {_token('part', 'compound_part')})",
-        "url": "array(" + _token("regexp_extract(token, '^(?:[a-z]+://)?([^/:?#]*)')", "host") + ")",
+        "url": f"array({_token(without_scheme, 'url')}, {_token(host, 'host')})",
     }
     branches = " ".join(
         rf"""WHEN token RLIKE {string(rf"^(?:{pattern})\z")}

@@ -45,10 +45,10 @@ def has_letter(occurrences: Sql, wanted: str) -> Sql:
     return f"exists({occurrences}, code -> {letter_number('code')} = {LETTERS.index(wanted)})"
 
 
-def sorted_tokens(term_arrays: Mapping[str, str]) -> Sql:
+def sorted_tokens(term_arrays: Mapping[str, str], terms: Sql) -> Sql:
     """A row's tokens ``struct<term, code>`` in term order, from columns of terms and their letters.
 
-    Positions run on across the columns.
+    Positions run on across the columns, and ``terms`` has the final term at each.
     """
     codes, before = [], "0"
     for column, weight in term_arrays.items():
@@ -56,7 +56,7 @@ def sorted_tokens(term_arrays: Mapping[str, str]) -> Sql:
         run = f"sequence(({before} + 1) * 4 + {number}, ({through}) * 4 + {number}, 4)"
         codes.append(f"if(size({column}) = 0, array(), {run})")
         before = through
-    zipped = f"arrays_zip(concat({', '.join(term_arrays)}), concat({', '.join(codes)}))"
+    zipped = f"arrays_zip({terms}, concat({', '.join(codes)}))"
     return f"sort_array(CAST({zipped} AS array<struct<term: string, code: int>>))"
 
 

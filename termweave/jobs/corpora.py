@@ -16,15 +16,20 @@ BOOKS = IndexSpec(
 )
 TRACKS = IndexSpec("track_id", {"name": "A", "city": "B", "country": "C"})
 DOCUMENTS = IndexSpec("doc_id", {"text": "A"})
+ARTICLES = IndexSpec("article_id", {"title": "A", "body": "B"})
 SPECS = {"books": BOOKS, "tracks": TRACKS}
+# The analyzer of each language.
+LANGUAGES = {"en": "english", "de": "german"}
 
-# Names are short, so exact words count for more and a looser fuzzy match is still meaningful.
-TRACK_SETTINGS = DEFAULTS.override(fts_weight=3.0, trigram_weight=0.5, trigram_threshold=0.25)
+# Track names are short, so exact words count for more and a looser fuzzy match is still meaningful.
+OVERRIDES = {"books": {}, "tracks": {"fts_weight": 3.0, "trigram_weight": 0.5, "trigram_threshold": 0.25}}
 # Any two long texts share many trigrams, so the fuzzy threshold is stricter.
 DOCUMENT_SETTINGS = DEFAULTS.override(trigram_threshold=0.45)
 
 PAGE_SIZE = 20
 FIRST_PAGE = Paging(limit=PAGE_SIZE)
+# A hit's place as jobs report it that stop after some pages.
+PLACE = "int(place) AS place"
 SHOP = ("shop_id",)
 
 
@@ -58,7 +63,7 @@ def table_at(spark: SparkSession, name: str, out_dir: str | None) -> SearchableT
 def stored_table(spark: SparkSession, data_dir: str, name: str, out_dir: str | None) -> SearchableTable:
     """The stored 'books' or 'tracks' in ``out_dir``, made searchable first if nothing is there yet."""
     table = table_at(spark, name, out_dir)
-    return table if table.exists else table.create(read_table(spark, data_dir, name), SPECS[name])
+    return table if table.exists else table.create(read_table(spark, data_dir, name), SPECS[name], **OVERRIDES[name])
 
 
 def output(spark: SparkSession, name: str, out_dir: str | None) -> ResultTable:

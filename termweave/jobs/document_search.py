@@ -2,10 +2,13 @@
 
 from dataclasses import replace
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from termweave.jobs.corpora import DOCUMENT_SETTINGS, DOCUMENTS, FIRST_PAGE
+from termweave.jobs.corpora import DOCUMENTS, DOCUMENT_SETTINGS, FIRST_PAGE, PLACE
 from termweave.operators.index import Index
+from termweave.operators.lexicon import stop_list
 from termweave.plans.search import search
 from termweave.sources.tables import read_table
 
@@ -13,7 +16,7 @@ from termweave.sources.tables import read_table
 def _first_pages(spark: SparkSession, data_dir: str, index: Index) -> DataFrame:
     passages = read_table(spark, data_dir, "benchmark").selectExpr("item_id", "text AS query_text")
     hits = search(index, passages, DOCUMENT_SETTINGS, paging=FIRST_PAGE).hits()
-    return hits.select("item_id", "place", "doc_id", "score", "mode")
+    return hits.selectExpr("item_id", PLACE, "doc_id", "score", "mode")
 
 
 def search_long_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,9 +24,17 @@ def search_long_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return _first_pages(spark, data_dir, Index.of(read_table(spark, data_dir, "documents"), DOCUMENTS))
 
 
-def search_stemmed_language(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same search under the English analyzer: stop words are ignored and inflections match."""
-    spec = replace(DOCUMENTS, analyzer="english")
+def search_stemmed_language(
+    spark: SparkSession, data_dir: str, language: str = "english", stop_words: DataFrame | None = None
+) -> DataFrame:
+    """The same search in 'english' or 'german': inflections match, and stop words only hold their place.
+
+    ``stop_words`` has a column ``word``; by default they are those that Spark ships for the language.
+    """
+    if stop_words is None:
+        listed = F.lit(StopWordsRemover.loadDefaultStopWords(language))
+        stop_words = spark.range(0, 1, 1, 1).select(F.explode(listed).alias("word"))
+    spec = replace(DOCUMENTS, analyzer=language, dictionary=stop_list(stop_words, language))
     return _first_pages(spark, data_dir, Index.of(read_table(spark, data_dir, "documents"), spec))
 
 

@@ -12,17 +12,12 @@ from termweave.jobs.corpora import BOOKS, book_queries, live_index
 from termweave.jobs.query_parsing import logged_texts
 from termweave.jobs.traffic import IS_TIMED
 from termweave.operators.batch import QueryBatch
-from termweave.operators.fulltext import text_hits
-from termweave.operators.index import Index
+from termweave.operators.fulltext import estimated_totals
 from termweave.operators.joins import spread
 from termweave.operators.minhash import nearest_texts
-from termweave.settings import FTS_ONLY
 from termweave.sources.tables import read_table
 from termweave.sources.workspace import materialize
 
-SAMPLED_BOOKS = 50_000
-# A count of this many sampled matches has a standard error of 2%, a fifth of the tolerated 10%.
-TRUSTED_SAMPLE_MATCHES = 2_500
 NEAR_COPY_SIMILARITY = 0.6
 # Sketches of 2^14 buckets have a standard error of 0.8%, a sixth of the tolerated 5%.
 SKETCH_BITS = 14
@@ -31,34 +26,21 @@ PERCENTILE_ACCURACY = 1_000
 # errs by less than 1/4000, so it never confuses those two.
 REPORTED_SHARE = 0.0015
 TRACKED_TEXTS = 12_000
+# The sketches of all tasks are merged in this many parts, each of which passes on its 1,000 most frequent texts.
+TEXT_BUCKETS = 64
 
 
-def approx_match_totals(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, sampled_books: int = SAMPLED_BOOKS
-) -> DataFrame:
+def approx_match_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each query's number of live full-text matches within 10%, for an 'about N results' label.
 
-    Broad queries, whose exact totals are the expensive ones, are scaled up from a sample of the
-    books. Those with too few matches in the sample are selective, and the index counts them exactly.
+    No match is ranked or written. Single words, prefixes and alternatives, which are the broad queries,
+    are estimated by a sketch as the index is read; the others are counted.
     """
     index = live_index(spark, data_dir, out_dir).materialized()
-    batch = QueryBatch.of(book_queries(spark, data_dir), index.spec.analyzer)
-
-    def counted(part: Index, searches: QueryBatch) -> DataFrame:
-        return text_hits(part, searches, FTS_ONLY).groupBy("search_no").count()
-
-    n_books = index.vectors.count()
-    if n_books <= sampled_books:
-        totals = counted(index, batch)
-    else:
-        sample = index.sample(sampled_books / n_books)
-        scale = double(n_books / max(sample.vectors.count(), 1))
-        broad = counted(sample, batch).where(f"count >= {TRUSTED_SAMPLE_MATCHES}")
-        scaled = materialize(broad.selectExpr("search_no", f"bigint(rint(count * {scale})) AS count"))
-        selective = batch.part(batch.searches.join(scaled, "search_no", "left_anti"), batch.n_characters)
-        totals = scaled.unionByName(counted(index, selective))
-    per_search = batch.searches.join(totals, "search_no", "left").select("identity", "count")
-    return batch.requests_with(per_search).selectExpr("query_id", "coalesce(count, 0) AS estimated_total")
+    batch = QueryBatch.of(book_queries(spark, data_dir), index.spec.analyzer, dictionary=index.spec.dictionary)
+    per_search = batch.searches.join(estimated_totals(index, batch), "search_no", "left").select("identity", "total")
+    estimate = f"least(coalesce(total, 0), {index.vectors.count()}L) AS estimated_total"
+    return batch.requests_with(per_search).selectExpr("query_id", estimate)
 
 
 def approx_fuzzy_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -87,11 +69,13 @@ def approx_index_size(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr(f"hll_sketch_agg(hashes.trigram, {SKETCH_BITS}) AS trigrams"),
         )
     )
-    return per_shop.rollup("shop_id").agg(
+    sizes = per_shop.rollup("shop_id").agg(
         F.expr("sum(n_books) AS n_books"),
         F.expr("hll_sketch_estimate(hll_union_agg(terms)) AS estimated_terms"),
         F.expr("hll_sketch_estimate(hll_union_agg(trigrams)) AS estimated_trigrams"),
     )
+    even_if_empty = sizes.union(spark.sql("SELECT bigint(NULL), 0L, 0L, 0L"))
+    return even_if_empty.groupBy("shop_id").agg(*(F.max(name).alias(name) for name in sizes.columns[1:]))
 
 
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,12 +93,14 @@ def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_queries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The normalized queries that dominate traffic, from one frequent-items sketch per task."""
+    """The normalized queries that dominate traffic, from a frequent-items sketch per bucket of texts."""
     return (
         read_table(spark, data_dir, "search_log")
         .selectExpr(f"{trigram_text('query_text')} AS text")
         .where("text != ''")
-        .selectExpr("count(*) AS n_rows", f"approx_top_k(text, 1000, {TRACKED_TEXTS}) AS top")
+        .groupBy(F.expr(f"pmod(xxhash64(text), {TEXT_BUCKETS})"))
+        .agg(F.expr("count(*) AS n_rows"), F.expr(f"approx_top_k(text, 1000, {TRACKED_TEXTS}) AS top"))
+        .selectExpr("sum(n_rows) AS n_rows", "flatten(collect_list(top)) AS top")
         .selectExpr("n_rows", "inline(top) AS (trigram_text, estimated_count)")
         .where(f"estimated_count >= n_rows * {double(REPORTED_SHARE)}")
         .drop("n_rows")

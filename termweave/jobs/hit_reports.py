@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweave.jobs.corpora import PAGE_SIZE, book_queries, live_index, output
+from termweave.jobs.corpora import PAGE_SIZE, PLACE, book_queries, live_index, output
 from termweave.operators.index import Index
 from termweave.operators.ordering import best_first, with_places
 from termweave.operators.substring import substring_matches
@@ -20,7 +20,7 @@ def facet_hits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     """Each query's hits counted by genre, status and decade, for the filter panel beside the results."""
     decade = F.expr("string(bigint(pub_year) - pmod(pub_year, 10)) AS decade")
     return (
-        search(live_index(spark, data_dir, out_dir), book_queries(spark, data_dir))
+        search(live_index(spark, data_dir, out_dir), book_queries(spark, data_dir), ranked=False)
         .matches("genre", "status", "pub_year")
         .groupBy("query_id", "genre", "status", decade)
         .count()
@@ -34,7 +34,7 @@ def hit_price_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Prices of each query's hits overall (depth 0), by genre (1) and by genre and status (2)."""
     levels = ["query_id", "genre", "status"]
     return (
-        search(live_index(spark, data_dir, out_dir), book_queries(spark, data_dir))
+        search(live_index(spark, data_dir, out_dir), book_queries(spark, data_dir), ranked=False)
         .matches("genre", "status", "price")
         .groupingSets([levels[:1], levels[:2], levels], *levels)
         .agg(
@@ -63,13 +63,13 @@ def top_authors_per_query(spark: SparkSession, data_dir: str, out_dir: str | Non
         )
     )
     ranked = with_places(best_hits, ["query_id"], best_first("score", "book_id"), PAGE_SIZE)
-    return ranked.select("query_id", "place", "author", "book_id", "score", "n_hits")
+    return ranked.selectExpr("query_id", PLACE, "author", "book_id", "score", "n_hits")
 
 
 def recall_vs_substring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How the complete hit sets of ranked search and of literal substring search overlap, per query."""
     index, queries = live_index(spark, data_dir, out_dir), book_queries(spark, data_dir)
-    ranked = search(index, queries).matches().selectExpr("query_id", "book_id", "true AS ranked")
+    ranked = search(index, queries, ranked=False).matches().selectExpr("query_id", "book_id", "true AS ranked")
     literal = _literal_hits(index, queries).selectExpr("query_id", "book_id", "false AS ranked")
     counts = (
         ranked.unionByName(literal)
@@ -94,7 +94,7 @@ def query_set_report(
         raise ValueError(f"the table books in {data_dir} has no rows; load the catalogue first")
     index, queries = live_index(spark, data_dir, out_dir), read_table(spark, data_dir, "book_queries")
     report = (
-        search(index, queries, paging=Paging(limit=limit))
+        search(index, queries, paging=Paging(limit=limit), ranked=False)
         .totals()
         .join(_literal_hits(index, queries).groupBy("query_id").count(), "query_id", "left")
         .selectExpr(

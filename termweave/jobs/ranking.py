@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termweave.functions import ranking
 from termweave.functions.sql import Sql, let, rounded, strings, struct
-from termweave.jobs.corpora import PAGE_SIZE, book_queries, live_books
+from termweave.jobs.corpora import PAGE_SIZE, PLACE, book_queries, live_books
 from termweave.jobs.matching import examine_all_books, examine_books
 from termweave.operators.fulltext import BOTH_FORMS, COVERS, TERM_LISTS, frequency_parts, if_matching, raw_cover_rank
 from termweave.operators.joins import broadcast_if_few
@@ -68,7 +68,7 @@ def rank_length_normalizations(spark: SparkSession, data_dir: str) -> DataFrame:
         "query_id",
         f"array({strings(measures)})[variant] AS measure",
         f"array{masks}[variant] AS mask",
-        "place",
+        PLACE,
         "book_id",
         "scaled_rank",
     )

@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from termweave.functions.conditions import Fields
 from termweave.functions.sql import Sql
 from termweave.jobs.corpora import SHOP, output, stored_table
-from termweave.operators.joins import salted_join, spread
+from termweave.operators.joins import spread
 from termweave.operators.ordering import SortKey
+from termweave.operators.selectivity import passing_rows
 from termweave.plans.paging import Paging
 from termweave.plans.search import search
 from termweave.sources.tables import read_table
-from termweave.sources.workspace import materialize, materialize_measured, output_folder
+from termweave.sources.workspace import materialize_measured, output_folder
 
-FIELDS = Fields(texts=("title", "subtitle", "author", "status", "genre"), numbers=("price", "pub_year"))
+FIELDS = Fields(texts=("title", "subtitle", "author", "status", "genre"), numbers=("price", "pub_year"), scale=2)
 FILTER_OPTIONS = ("conditions", "trashed")
 PASSES_FILTERS = f"""
     CASE trashed WHEN 'with' THEN true WHEN 'only' THEN deleted_at IS NOT NULL ELSE deleted_at IS NULL END
@@ -78,43 +79,10 @@ def filter_by_value_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _selectivity(spark: SparkSession, data_dir: str, conditions: Sql) -> DataFrame:
-    """Count the passing books without pairing every search with every book of its shop.
-
-    Equal filters are tested once, and only against the distinct combinations of the fields that
-    they read: a filter on the status meets a handful of rows however large the shop is.
-    """
     valid = judged_searches(spark, data_dir).where("verdict = 'ok'")
-    searches = materialize(valid.selectExpr("search_id", "shop_id", f"{conditions} AS conditions"))
-    field_bits = " + ".join(
-        f"if(array_contains(conditions.field, '{name}'), {1 << bit}, 0)" for bit, name in enumerate(FIELDS.names)
-    )
-    filters = materialize(
-        searches.select("shop_id", "conditions")
-        .distinct()
-        .selectExpr("*", "monotonically_increasing_id() AS filter_no", f"{field_bits} AS field_bits")
-    )
-    read_fields = [F.expr(f"if(getbit(field_bits, {i}) = 1, {n}, NULL) AS {n}") for i, n in enumerate(FIELDS.names)]
-    combinations = (
-        read_table(spark, data_dir, "books")
-        .join(filters.select("shop_id", "field_bits").distinct(), "shop_id")
-        .groupBy("shop_id", "field_bits", *read_fields)
-        .agg(F.expr("count(*) AS n_books"), F.expr("min(book_id) AS min_book_id"))
-    )
-    outcomes = (
-        salted_join(filters, combinations, ["shop_id", "field_bits"], ["filter_no"])
-        .selectExpr("filter_no", "n_books", "min_book_id", f"{FIELDS.passes('conditions')} AS passes")
-        .groupBy("filter_no")
-        .agg(
-            F.expr("sum(n_books) AS n_books"),
-            F.expr("sum(if(passes, n_books, 0)) AS n_passing"),
-            F.expr("min(if(passes, min_book_id, NULL)) AS min_book_id"),
-        )
-    )
-    return (
-        searches.join(filters.join(outcomes, "filter_no", "left"), ["shop_id", "conditions"])
-        .select("search_id", "n_books", "n_passing", "min_book_id")
-        .fillna(0, ["n_books", "n_passing"])
-    )
+    searches = valid.selectExpr("search_id", "shop_id", f"{conditions} AS conditions")
+    counted = passing_rows(searches, read_table(spark, data_dir, "books"), FIELDS, "shop_id", "book_id")
+    return counted.selectExpr("search_id", "n_rows AS n_books", "n_passing", "first_key AS min_book_id")
 
 
 JOBS = (validate_saved_searches, run_saved_searches, filter_by_comparisons, filter_by_value_lists)

@@ -4,7 +4,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termweave.jobs.corpora import PAGE_SIZE, TRACK_SETTINGS, TRACKS, stored_table, track_queries
+from termweave.jobs.corpora import OVERRIDES, PAGE_SIZE, PLACE, TRACKS, stored_table, track_queries
 from termweave.operators.filters import equals, one_of
 from termweave.operators.index import Index
 from termweave.operators.ordering import order_by
@@ -17,22 +17,22 @@ TOP_TRACKS = Paging(limit=5)
 
 
 def search_tracks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The top five tracks for each query, from the stored index."""
+    """The top five tracks for each query, from the stored index and under the settings stored with it."""
     index = stored_table(spark, data_dir, "tracks", out_dir).index()
-    results = search(index, track_queries(spark, data_dir), TRACK_SETTINGS, paging=TOP_TRACKS)
-    return results.hits("name", "city").select("query_id", "place", "track_id", "score", "mode", "name", "city")
+    results = search(index, track_queries(spark, data_dir), paging=TOP_TRACKS)
+    return results.hits("name", "city").selectExpr("query_id", PLACE, "track_id", "score", "mode", "name", "city")
 
 
 def _search_unstored(spark: SparkSession, data_dir: str, **arguments: Any) -> Results:
-    index = Index.of(read_table(spark, data_dir, "tracks"), TRACKS)
-    return search(index, track_queries(spark, data_dir), TRACK_SETTINGS, **arguments)
+    index = Index.of(read_table(spark, data_dir, "tracks"), TRACKS, **OVERRIDES["tracks"])
+    return search(index, track_queries(spark, data_dir), **arguments)
 
 
 def paginate_active_tracks(spark: SparkSession, data_dir: str, page: int = 1) -> DataFrame:
     """A page of active tracks for each query, with the exact number of all its hits."""
     paging = Paging(per_page=PAGE_SIZE, page=page, total_count=True)
     results = _search_unstored(spark, data_dir, where=[equals("active", True)], paging=paging)
-    return results.hits().select("query_id", "place", "track_id", "score", "mode", "total")
+    return results.hits().selectExpr("query_id", PLACE, "track_id", "score", "mode", "total")
 
 
 def search_tracks_ordered(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from termweave.concurrency import for_each
 from termweave.functions.query_forms import route
 from termweave.jobs.book_search import short_queries
-from termweave.jobs.corpora import BOOKS, PAGE_SIZE, SHOP, book_queries, live_books, live_index
+from termweave.jobs.corpora import BOOKS, PAGE_SIZE, PLACE, SHOP, book_queries, live_books, live_index
 from termweave.operators.batch import QueryBatch
 from termweave.operators.fulltext import BY_TEXT
 from termweave.operators.fuzzy import fuzzy_hits, similar_entries
@@ -114,7 +114,7 @@ def trigram_threshold_sweep(spark: SparkSession, data_dir: str, out_dir: str | N
     One join at the lowest threshold serves all, and only the books that it finds are analyzed.
     """
     index = live_index(spark, data_dir, out_dir)
-    batch = QueryBatch.of(book_queries(spark, data_dir), index.spec.analyzer)
+    batch = QueryBatch.of(book_queries(spark, data_dir), index.spec.analyzer, dictionary=index.spec.dictionary)
     loosest = DEFAULTS.override(trigram_threshold=min(SWEPT_PERCENTS) / 100)
     similar = materialize(fuzzy_hits(index, batch, loosest))
     found = index.rows.join(similar.selectExpr("row_key AS book_id").distinct(), "book_id", "left_semi")
@@ -170,7 +170,7 @@ def typo_recovery(spark: SparkSession, data_dir: str, out_dir: str | None = None
         "book_id AS wanted_id", "shop_id", "overlay(title, '', int(length(title) div 2) + 1, 1) AS query_text"
     )
     results = search(index, requests, paging=Paging(PAGE_SIZE, total_count=True), scope=SHOP)
-    found = results.hits().where("book_id = wanted_id").select("wanted_id", "place")
+    found = results.hits().where("book_id = wanted_id").selectExpr("wanted_id", PLACE)
     outcomes = results.totals().join(found, "wanted_id", "left")
     return outcomes.selectExpr("wanted_id AS book_id", "query_text", "total AS n_hits", "place")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from termweave.functions.query_forms import SHORT_LENGTH
 from termweave.functions.ranking import saturated, term_value
-from termweave.jobs.corpora import live_index, output
+from termweave.jobs.corpora import PLACE, live_index, output
 from termweave.operators.ordering import best_first, with_places
 from termweave.plans.search import score
 from termweave.settings import DEFAULTS
@@ -29,7 +29,7 @@ def typeahead_table(spark: SparkSession, data_dir: str, out_dir: str | None = No
     table = (
         with_places(hits, ["prefix"], best_first("score", "book_id"), N_SUGGESTIONS)
         .join(hits.groupBy("prefix").agg(F.expr("count(*) AS n_matches")), "prefix")
-        .select("prefix", "place", "book_id", "score", "n_matches")
+        .selectExpr("prefix", PLACE, "book_id", "score", "n_matches")
     )
     return output(spark, "typeahead", out_dir).replace(table.sortWithinPartitions("prefix", "place"))
 

@@ -11,15 +11,19 @@ from pyspark.sql import functions as F
 from termweave.functions import query_forms
 from termweave.functions.analyzers import DEFAULT_ANALYZER
 from termweave.functions.sql import Sql, identifier
-from termweave.operators.joins import broadcast_if_few, lookup_join, salted_join, widened
-from termweave.sources.workspace import materialize, materialize_measured
+from termweave.operators.joins import BROADCAST_ROWS, broadcast_if_few, lookup_join, salted_join, widened
+from termweave.operators.lexicon import changes_words, with_final_terms
+from termweave.settings import Dictionary
+from termweave.sources.workspace import materialize_measured
 
 # Everything derived from a search is linear in its text, so the characters of a batch bound its
 # size. Each search is charged this many on top for its fixed columns.
 CHARACTERS_PER_SEARCH = 8
 # Batches up to this size are broadcast, so that the index is read but not shuffled.
 BROADCAST_CHARACTERS = 1_200_000
-# Batches up to this size become filters on the files of a stored index.
+# Batches up to this size become a list of the heads that entries must have.
+LISTED_CHARACTERS = 20_000
+# Batches up to this size become filters on the pages of a stored index.
 PUSHDOWN_CHARACTERS = 300
 # Typed queries are shorter than this, and so have at most this many trigrams; pasted ones are not.
 LONG_QUERY_CHARACTERS = 36
@@ -28,27 +32,35 @@ _IS_LONG = f"length(trigram_text) >= {LONG_QUERY_CHARACTERS}"
 PARSED_COLUMNS = ("route", "web_form", "prefix_form", "terms", "all_terms", "prefix", "conjunctive")
 
 
-def parsed(queries: DataFrame, analyzer: str = DEFAULT_ANALYZER, short_length: int = 0) -> DataFrame:
+def parsed(
+    queries: DataFrame, analyzer: str = DEFAULT_ANALYZER, short_length: int = 0, dictionary: Dictionary | None = None
+) -> DataFrame:
     """Add ``PARSED_COLUMNS`` and ``trigram_text``: all that is needed to know about ``query_text``.
 
     The short route has no web form and ranks by the prefix form. ``terms`` and ``prefix`` belong to
-    the form that ranks, ``all_terms`` to both.
+    the form that ranks, ``all_terms`` to both. With a dictionary or a stemmer, a column ``identity``
+    must tell the queries apart.
     """
-    return (
-        queries.selectExpr("*", f"{query_forms.route('query_text', short_length)} AS route")
-        .selectExpr(
-            "*",
-            f"if(route = 'short', array(), {query_forms.web_form('query_text', analyzer)}) AS web_form",
-            f"{query_forms.prefix_form('query_text', analyzer)} AS prefix_form",
-            f"{query_forms.trigram_text('query_text')} AS trigram_text",
-        )
-        .selectExpr(
-            "*",
-            query_forms.distinct_terms("if(route = 'short', prefix_form, web_form)") + " AS terms",
-            query_forms.distinct_terms("concat(web_form, prefix_form)") + " AS all_terms",
-            f"if(route = 'short', {query_forms.prefix_of('prefix_form')}, NULL) AS prefix",
-            f"{query_forms.is_conjunctive('web_form')} AS conjunctive",
+    forms = queries.selectExpr("*", f"{query_forms.route('query_text', short_length)} AS route").selectExpr(
+        "*",
+        f"if(route = 'short', array(), {query_forms.web_form('query_text', analyzer)}) AS web_form",
+        f"{query_forms.prefix_form('query_text', analyzer)} AS prefix_form",
+        f"{query_forms.trigram_text('query_text')} AS trigram_text",
+    )
+    all_terms = query_forms.distinct_terms("concat(web_form, prefix_form)")
+    if changes_words(analyzer, dictionary):
+        forms = (
+            with_final_terms(forms, "identity", all_terms, analyzer, dictionary)
+            .withColumn("_final_terms", F.expr(f"map_from_arrays({all_terms}, _final_terms)"))
+            .withColumns({f: F.expr(query_forms.translated(f, "_final_terms")) for f in ("web_form", "prefix_form")})
+            .drop("_final_terms")
         )
+    return forms.selectExpr(
+        "*",
+        query_forms.distinct_terms("if(route = 'short', prefix_form, web_form)") + " AS terms",
+        f"{all_terms} AS all_terms",
+        f"if(route = 'short', {query_forms.prefix_of('prefix_form')}, NULL) AS prefix",
+        f"{query_forms.is_conjunctive('web_form')} AS conjunctive",
     )
 
 
@@ -61,8 +73,8 @@ class QueryBatch:
     """The distinct searches behind a set of requests; equal requests share one.
 
     Attributes:
-        searches: ``search_no``, ``n_characters``, the columns of ``parsed``, and ``identity``, a
-            struct of the text, scope and options.
+        searches: ``search_no``, ``n_characters``, the columns of ``parsed``, ``identity``, a struct of
+            the text, scope and options, and ``depth``, how many of its best hits are needed (null: all).
         scope: columns in which a row must equal the search, such as the shop.
         options: further request columns that a search's own filter or order reads.
         most_requests: the most requests that share one search.
@@ -92,18 +104,20 @@ class QueryBatch:
         short_length: int = 0,
         scope: Sequence[str] = (),
         options: Sequence[str] = (),
+        dictionary: Dictionary | None = None,
+        depth: Sql = "bigint(NULL)",
     ) -> QueryBatch:
         """Number and parse the distinct searches of requests that have a ``query_text``."""
         lengths = (f"length(coalesce(string(identity.{identifier(name)}), ''))" for name in ("query_text", *options))
-        distinct = requests.groupBy(F.expr(_identity(scope, options))).agg(F.expr("count(*) AS n_requests"))
-        numbered = widened(distinct).selectExpr(
-            "monotonically_increasing_id() AS search_no",
-            f"{CHARACTERS_PER_SEARCH} + {' + '.join(lengths)} AS n_characters",
-            "identity.query_text",
-            "*",
+        distinct = requests.groupBy(F.expr(_identity(scope, options))).agg(
+            F.expr("count(*) AS n_requests"),
+            F.expr(f"if(count({depth}) = count(*), greatest(max({depth}), 1), NULL) AS depth"),
+        )
+        sized = widened(distinct).selectExpr(
+            f"{CHARACTERS_PER_SEARCH} + {' + '.join(lengths)} AS n_characters", "identity.query_text", "*"
         )
         searches, measures = materialize_measured(
-            parsed(numbered, analyzer, short_length),
+            parsed(sized, analyzer, short_length, dictionary).withColumn("search_no", F.monotonically_increasing_id()),
             n_requests="coalesce(sum(n_requests), 0)",
             most_requests="coalesce(max(n_requests), 0)",
             n_characters="coalesce(sum(n_characters), 0)",
@@ -119,6 +133,11 @@ class QueryBatch:
         """Whether the searches and their probes may be broadcast."""
         return self.n_characters <= BROADCAST_CHARACTERS
 
+    @property
+    def is_listed(self) -> bool:
+        """Whether the searches have so few probes that their heads can be listed in an expression."""
+        return self.is_small and self.n_characters <= LISTED_CHARACTERS
+
     @property
     def is_tiny(self) -> bool:
         """Whether the searches have so few probes that they can be spelled out in a filter."""
@@ -138,6 +157,10 @@ class QueryBatch:
         searches = self.searches.join(self.per_search(chosen.select("search_no").distinct()), "search_no", "left_semi")
         return replace(self, searches=searches, n_characters=min(self.n_characters, n_characters))
 
+    def where(self, condition: Sql) -> QueryBatch:
+        """The searches that meet a condition."""
+        return replace(self, searches=self.searches.where(condition))
+
     def split_by_length(self) -> tuple[QueryBatch, QueryBatch]:
         """The short searches and the long ones."""
         long_size = min(self.n_characters, self.n_long_characters)
@@ -160,19 +183,30 @@ class QueryBatch:
         numbers = self.requests_with(self.searches.select("identity", "search_no")).select("search_no", request_id)
         return broadcast_if_few(numbers, self.n_requests)
 
-    def look_up(self, entries: DataFrame, probes: DataFrame, key: str) -> DataFrame:
+    def look_up(self, entries: DataFrame, probes: DataFrame, *key: str) -> DataFrame:
         """Join index entries with the searches' probes on ``key`` and the ``scope_keys``."""
-        keys = [*self.scope_keys, key]
+        keys = [*self.scope_keys, *key]
         if self.is_small:
             return entries.join(F.broadcast(probes), keys)
-        return salted_join(materialize(probes), entries, keys, ["search_no"])
+        probes, measures = materialize_measured(probes, n_probes="count(*)")
+        if measures["n_probes"] <= BROADCAST_ROWS:
+            entries = entries.join(F.broadcast(probes.select(keys)), keys, "left_semi")
+        return salted_join(probes, entries, keys, ["search_no"])
 
-    def with_both_sides(self, pairs: DataFrame, rows: DataFrame, *search_columns: Sql) -> DataFrame:
-        """Add columns of the search and all of ``rows`` to pairs of ``search_no`` and ``row_key``.
+    def with_search(self, pairs: DataFrame, n_pairs: int | None, *search_columns: Sql) -> DataFrame:
+        """Keep the pairs of these searches and add columns of the search; a broad one is split over the tasks."""
+        searches = self.searches.selectExpr("search_no", *search_columns)
+        if self.is_small:
+            return pairs.join(F.broadcast(searches), "search_no")
+        return lookup_join(pairs, searches.hint("shuffle_hash"), ["search_no"], n_pairs)
+
+    def with_both_sides(
+        self, pairs: DataFrame, rows: DataFrame, *search_columns: Sql, n_pairs: int | None = None
+    ) -> DataFrame:
+        """Add columns of the search and all of ``rows`` to written pairs of ``search_no`` and ``row_key``.
 
         The wide side, ``rows``, joins after the last shuffle so that it never travels once per pair.
         """
-        searches = self.searches.selectExpr("search_no", *search_columns)
         if self.is_small:
-            return pairs.join(rows, "row_key").join(F.broadcast(searches), "search_no")
-        return pairs.join(searches.hint("shuffle_hash"), "search_no").join(rows, "row_key")
+            return self.with_search(pairs.join(rows, "row_key"), n_pairs, *search_columns)
+        return self.with_search(pairs, n_pairs, *search_columns).join(rows, "row_key")

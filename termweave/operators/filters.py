@@ -1,15 +1,38 @@
 """Filters that narrow the rows a search covers. Values are data and never become SQL text."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.errors import IllegalArgumentException
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from termweave.functions.conditions import LIKE_REPAIR
 from termweave.functions.sql import identifier
 
+
+def _like(text: Column, pattern: Column) -> Column:
+    return F.like(text, F.regexp_replace(pattern, *LIKE_REPAIR))
+
+
+def _ilike(text: Column, pattern: Column) -> Column:
+    return _like(F.lower(text), F.lower(pattern))
+
+
+def _finds(flags: str) -> Callable[[Column, Column], Column]:
+    return lambda text, pattern: F.rlike(text, F.concat(F.lit(f"(?{flags})"), pattern))
+
+
+def _negated(test: Callable[[Column, Column], Column]) -> Callable[[Column, Column], Column]:
+    return lambda left, right: ~test(left, right)
+
+
+def _is_same(left: Column, right: Column) -> Column:
+    return left.eqNullSafe(right)
+
+
 _COMPARISONS = {
     "=": operator.eq,
     "!=": operator.ne,
@@ -18,8 +41,16 @@ _COMPARISONS = {
     "<=": operator.le,
     ">": operator.gt,
     ">=": operator.ge,
-    "like": F.like,
-    "ilike": F.ilike,
+    "like": _like,
+    "not like": _negated(_like),
+    "ilike": _ilike,
+    "not ilike": _negated(_ilike),
+    "~": _finds("s"),
+    "!~": _negated(_finds("s")),
+    "~*": _finds("siu"),
+    "!~*": _negated(_finds("siu")),
+    "is distinct from": _negated(_is_same),
+    "is not distinct from": _is_same,
 }
 
 
@@ -32,9 +63,17 @@ class Filter:
 
 
 def compare(column: str, comparison: str, value: Any) -> Filter:
-    """Compare a column with a value. As in SQL, a null on either side fails."""
+    """Compare a column with a value. A null on either side fails, except under 'is [not] distinct from'.
+
+    '~' finds a regular expression anywhere in the text; '*' after it ignores case and '!' before it negates.
+    """
     if comparison not in _COMPARISONS:
-        raise ValueError(f"comparison must be one of {' '.join(_COMPARISONS)}, not {comparison!r}")
+        raise ValueError(f"comparison must be one of {', '.join(_COMPARISONS)}; not {comparison!r}")
+    if "~" in comparison and value is not None:
+        try:
+            getattr(SparkSession.active()._jvm, "java.util.regex.Pattern").compile(str(value))
+        except IllegalArgumentException as fault:
+            raise ValueError(f"malformed regular expression {value!r}") from fault
     return Filter(_COMPARISONS[comparison](F.col(identifier(column)), F.lit(value)), (column,))
 
 

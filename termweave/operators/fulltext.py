@@ -1,10 +1,10 @@
 """Full-text matching and ranking.
 
-The term index narrows the field and often decides alone (see ``term_lookup``). Only where word
-positions or further terms matter are the rows' vectors fetched and tested.
+The term index decides and ranks most searches alone (see ``term_lookup``). Only for long queries, cover
+density and length normalization are the rows' vectors fetched.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +15,9 @@ from termweave.functions.sql import Sql, eagerly, let, struct
 from termweave.functions.vectors import vector_length
 from termweave.operators.batch import PARSED_COLUMNS, QueryBatch
 from termweave.operators.index import Index
-from termweave.operators.joins import broadcast_if_few
+from termweave.operators.joins import broadcast_if_few, salt_of
 from termweave.operators.proximity import with_proximity
-from termweave.operators.term_lookup import candidate_pairs
+from termweave.operators.term_lookup import candidate_pairs, meetings, tested_pairs
 from termweave.settings import Settings
 from termweave.sources.workspace import materialize, materialize_measured
 
@@ -30,7 +30,11 @@ TERM_LISTS = occurrence_lists("terms", "prefix")
 _RANKED_FORM = "if(route = 'short', prefix_form, web_form)"
 COVERS = ranking.covers(_RANKED_FORM)
 
+# Sketches of 2^12 buckets have a standard error of 1.6%.
+SKETCH_BITS = 12
+
 _PAIR = ("search_no", "row_key")
+_HIT = (*_PAIR, "share", "depth")
 
 
 def if_matching(finding: Sql) -> Sql:
@@ -71,31 +75,73 @@ def candidates(index: Index, batch: QueryBatch, form: Sql = BOTH_FORMS) -> DataF
     return _with_vectors(pairs, measures["n_pairs"], index, batch)
 
 
-def text_hits(index: Index, batch: QueryBatch, settings: Settings) -> DataFrame:
-    """``search_no``, ``row_key`` and ``text_rank`` of every full-text match; cheap to read again."""
-    entries_suffice = settings.rank_function == "frequency" and settings.rank_normalization in (0, 32)
-    is_settled = "is_certain AND (NOT conjunctive OR n_found < 2)" if entries_suffice else "false"
-    rank = f"if(conjunctive, 0D, {ranking.saturated('frequency') if settings.rank_normalization else 'frequency'})"
-    pairs, measures = materialize_measured(
-        candidate_pairs(index, batch, BOTH_FORMS, settings.rank_weights).selectExpr(
-            *_PAIR,
-            "is_certain",
-            "may_complete AND NOT (is_certain AND conjunctive) AS may_complete",
-            f"if({is_settled}, {rank}, NULL) AS text_rank",
-        ),
-        n_open="count_if(text_rank IS NULL)",
+def text_hits(
+    index: Index, batch: QueryBatch, settings: Settings | None, cut: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """The full-text matches with their ``text_rank``, as the hits that ``leaders`` describes; cheap to read again.
+
+    Without ``settings`` nothing is ranked and every rank is 0. ``cut`` thins the hits out before they
+    are written. Only candidates that must wait for their vectors are written in full.
+    """
+
+    def kept(hits: DataFrame) -> DataFrame:
+        counted = hits.selectExpr("*", "1L AS stands_for")
+        return cut(counted) if cut else counted
+
+    waiting = _from_entries(index, batch, settings).selectExpr(
+        "* EXCEPT (depth)", "if(text_rank IS NULL, NULL, depth) AS depth", "depth AS later_depth"
     )
-    settled = pairs.where("text_rank IS NOT NULL").select(*_PAIR, "text_rank")
+    pairs, measures = materialize_measured(kept(waiting), n_open="count_if(text_rank IS NULL)")
+    settled = pairs.where("text_rank IS NOT NULL").select(*_HIT, "text_rank", "stands_for")
     if not measures["n_open"]:
         return settled
-    open_pairs = _with_vectors(pairs.where("text_rank IS NULL").drop("text_rank"), measures["n_open"], index, batch)
-    return settled.unionByName(materialize(_ranked_matches(open_pairs, settings)))
+    open_pairs = pairs.where("text_rank IS NULL").selectExpr(
+        *_PAIR, "share", "later_depth AS depth", "is_certain", "may_complete"
+    )
+    ranked = _ranked_matches(_with_vectors(open_pairs, measures["n_open"], index, batch), settings)
+    return settled.unionByName(materialize(kept(ranked)))
+
+
+def estimated_totals(index: Index, batch: QueryBatch) -> DataFrame:
+    """``search_no`` and about how many full-text matches it has, as ``total``; nothing is ranked.
+
+    Where any one term makes a match, a distinct-count sketch of the rows spares the shuffle of all
+    pairs. Other searches need that shuffle to be decided at all, and are counted exactly.
+    """
+    is_lone_term = "size(clauses) = 1 AND NOT clauses[0].negated AND size(clauses[0].terms) = 1"
+    any_term_will_do = f"forall({BOTH_FORMS}, clauses -> {is_lone_term})"
+    sketched = (
+        index.admitted(meetings(index, batch.where(any_term_will_do), BOTH_FORMS))
+        .groupBy("search_no")
+        .agg(F.expr(f"hll_sketch_estimate(hll_sketch_agg(xxhash64(row_key), {SKETCH_BITS})) AS total"))
+    )
+
+    def tallied(hits: DataFrame) -> DataFrame:
+        merged = hits.withColumn("row_key", F.expr("if(text_rank IS NULL, row_key, NULL)"))
+        return merged.groupBy(merged.drop("stands_for").columns).agg(F.expr("count(*) AS stands_for"))
+
+    counted = text_hits(index, batch.where(f"NOT {any_term_will_do}"), None, tallied)
+    return sketched.union(counted.groupBy("search_no").agg(F.sum("stands_for")))
+
+
+def _from_entries(index: Index, batch: QueryBatch, settings: Settings | None) -> DataFrame:
+    """The candidate pairs with their ``text_rank``, which is null where the entries do not settle it."""
+    if settings is None:
+        return tested_pairs(index, batch, BOTH_FORMS, None).selectExpr("*", "if(is_certain, 0D, NULL) AS text_rank")
+    if settings.rank_function != "frequency" or settings.rank_normalization % 32:
+        pairs = candidate_pairs(index, batch, BOTH_FORMS)
+        return pairs.selectExpr("*", f"{salt_of(pairs, 'row_key')} AS share", "double(NULL) AS text_rank")
+    pairs = with_proximity(tested_pairs(index, batch, BOTH_FORMS, settings.rank_weights), settings.rank_weights)
+    rank = ranking.saturated("(frequency + proximity)") if settings.rank_normalization else "frequency + proximity"
+    return pairs.selectExpr(*_HIT, "is_certain", "may_complete", f"if(is_certain, {rank}, NULL) AS text_rank")
 
 
-def _ranked_matches(pairs: DataFrame, settings: Settings) -> DataFrame:
+def _ranked_matches(pairs: DataFrame, settings: Settings | None) -> DataFrame:
     """The normalized ``text_rank`` of those candidates that match."""
+    if settings is None:
+        return pairs.selectExpr(*_HIT, f"explode({if_matching('0D')}) AS text_rank")
     weights, mask = settings.rank_weights, settings.rank_normalization
-    kept = [*_PAIR, "length", "n_terms"] if mask % 32 else _PAIR
+    kept = [*_HIT, "length", "n_terms"] if mask % 32 else _HIT
     if settings.rank_function == "cover_density":
         parts = {"density": raw_cover_rank("found_covers", weights), "spread": ranking.cover_spread("found_covers")}
         found = pairs.selectExpr(*kept, f"inline({if_matching(let({'found_covers': COVERS}, struct(parts)))})")
@@ -104,12 +150,12 @@ def _ranked_matches(pairs: DataFrame, settings: Settings) -> DataFrame:
         found = pairs.selectExpr(*kept, f"inline({if_matching(struct(frequency_parts(weights)))})")
         found = with_proximity(found, weights)
         rank = ranking.normalized("(frequency + proximity)", mask, "length", "n_terms")
-    return found.selectExpr(*_PAIR, f"{rank} AS text_rank")
+    return found.selectExpr(*_HIT, f"{rank} AS text_rank")
 
 
 def _with_vectors(pairs: DataFrame, n_pairs: int, index: Index, batch: QueryBatch) -> DataFrame:
     sizes = f"{eagerly(vector_length('search_vector'))} AS length", "size(search_vector) AS n_terms"
     vectors = index.vectors.selectExpr("row_key", "search_vector", *sizes)
-    joined = batch.with_both_sides(broadcast_if_few(pairs, n_pairs), vectors, *PARSED_COLUMNS)
+    joined = batch.with_both_sides(broadcast_if_few(pairs, n_pairs), vectors, *PARSED_COLUMNS, n_pairs=n_pairs)
     cut = joined.withColumn("search_vector", F.expr(short_excerpt("all_terms", "may_complete")))
     return cut.withColumn("search_vector", F.expr(long_excerpt("all_terms", query_forms.prefix_of("prefix_form"))))

@@ -18,10 +18,13 @@ def fuzzy_hits(index: Index, batch: QueryBatch, settings: Settings) -> DataFrame
     Plain similarity follows from counting the shared index entries. For the word measures that
     count only bounds the value, and the pairs that could reach the threshold are then measured.
     """
-    entries = index.trigrams.selectExpr("row_key", *batch.scope_of(), "trigram", "n_trigrams")
-    if index.backing is Backing.SORTED_ENTRIES and batch.is_tiny:
+    entries = index.trigrams
+    if index.backing is Backing.SORTED_ENTRIES and batch.is_listed:
         wanted = sorted({trigram for asked in asked_sets(batch).collect() for trigram in asked.trigrams})
-        entries = entries.where(f"trigram IN ({strings(wanted)})" if wanted else "false")
+        entries = index.entries("trigrams", wanted)
+        if batch.is_tiny:
+            entries = entries.where(f"trigram IN ({strings(wanted)})" if wanted else "false")
+    entries = entries.selectExpr("row_key", *batch.scope_of(), "trigram", "n_trigrams")
     threshold = settings.trigram_threshold
     if settings.trigram_function == "similarity":
         return index.admitted(similar_entries(entries, batch, threshold))
@@ -51,5 +54,5 @@ def with_similarity(pairs: DataFrame, n_pairs: int, index: Index, batch: QueryBa
         asked, measure = trigrams.fingerprints(asked), trigrams.set_similarity("row_set", "asked")
     else:
         measure = trigrams.best_extent("row_set", "asked", settings.trigram_function == "strict_word_similarity")
-    joined = batch.with_both_sides(broadcast_if_few(pairs, n_pairs), rows, f"{asked} AS asked")
+    joined = batch.with_both_sides(broadcast_if_few(pairs, n_pairs), rows, f"{asked} AS asked", n_pairs=n_pairs)
     return joined.selectExpr(*pairs.columns, f"{measure} AS similarity")

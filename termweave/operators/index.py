@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from enum import Enum
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from termweave.functions.trigrams import trigram_number, trigram_set
 from termweave.functions.vectors import search_text, search_vector, sorted_tokens
 from termweave.operators.filters import Filter
 from termweave.operators.joins import spread
+from termweave.operators.lexicon import changes_words, with_final_terms
 from termweave.settings import IndexSpec
 from termweave.sources.workspace import materialize
 
@@ -29,15 +32,15 @@ def with_search_columns(table: DataFrame, spec: IndexSpec) -> DataFrame:
     spec.check(table.schema)
     term_arrays = {f"_terms_{number}": weight for number, weight in enumerate(spec.weights.values())}
     analyzed = (f"{terms(identifier(c), spec.analyzer)} AS {name}" for c, name in zip(spec.weights, term_arrays))
-    return (
-        spread(table.drop(*DERIVED_COLUMNS), spec.key)
-        .selectExpr("*", *analyzed)
-        .selectExpr("*", f"{sorted_tokens(term_arrays)} AS _tokens")
-        .selectExpr(
-            f"* EXCEPT (_tokens, {', '.join(term_arrays)})",
-            f"{search_vector('_tokens')} AS search_vector",
-            f"{search_text(spec.weights, spec.max_length)} AS search_text",
-        )
+    rows = spread(table.drop(*DERIVED_COLUMNS), spec.key).selectExpr("*", *analyzed)
+    final_terms, vector = f"concat({', '.join(term_arrays)})", search_vector("_tokens")
+    if changes_words(spec.analyzer, spec.dictionary):
+        rows = with_final_terms(rows, spec.key, final_terms, spec.analyzer, spec.dictionary)
+        final_terms, vector = "_final_terms", f"map_filter({vector}, (term, codes) -> term != '')"
+    return rows.selectExpr("*", f"{sorted_tokens(term_arrays, final_terms)} AS _tokens").selectExpr(
+        *(identifier(column) for column in table.columns if column not in DERIVED_COLUMNS),
+        f"{vector} AS search_vector",
+        f"{search_text(spec.weights, spec.max_length)} AS search_text",
     )
 
 
@@ -85,13 +88,14 @@ def trigram_entries(texts: DataFrame) -> DataFrame:
 
 
 def sorted_term_entries(vectors: DataFrame) -> DataFrame:
-    """Term entries in the order for storing: Parquet statistics then locate a term or a prefix."""
-    return term_entries(vectors).sortWithinPartitions("term")
+    """Term entries in the order for storing: each file has a range of terms, and a common term fills several."""
+    return term_entries(vectors).repartitionByRange("term", "row_key").sortWithinPartitions("term")
 
 
 def sorted_trigram_entries(texts: DataFrame) -> DataFrame:
     """Trigram entries in the order for storing."""
-    return trigram_entries(texts).sortWithinPartitions(F.expr(trigram_number("trigram")))
+    number = F.expr(trigram_number("trigram"))
+    return trigram_entries(texts).repartitionByRange(number, "row_key").sortWithinPartitions(number)
 
 
 class Backing(Enum):
@@ -113,6 +117,8 @@ class Index:
         terms: see ``term_entries``.
         trigrams: see ``trigram_entries``.
         has_row_filter: a filter could be applied to ``rows`` only; see ``admitted``.
+        overrides: the table's own settings, which win over those that a search is given.
+        read_entries: for a stored index, what ``entries`` does.
     """
 
     spec: IndexSpec
@@ -123,11 +129,14 @@ class Index:
     trigrams: DataFrame
     backing: Backing
     has_row_filter: bool = False
+    overrides: Mapping[str, Any] = field(default_factory=dict)
+    read_entries: Callable[[str, Sequence[str]], DataFrame] | None = None
 
     @classmethod
-    def of(cls, table: DataFrame, spec: IndexSpec) -> Index:
+    def of(cls, table: DataFrame, spec: IndexSpec, **overrides: Any) -> Index:
         """Index a table without storing it. Nothing is computed until it is searched."""
-        return cls._around(table, spec, vectors_of(table, spec), texts_of(table, spec), Backing.NONE)
+        index = cls._around(table, spec, vectors_of(table, spec), texts_of(table, spec), Backing.NONE)
+        return replace(index, overrides=overrides)
 
     @classmethod
     def _around(cls, rows: DataFrame, spec: IndexSpec, vectors: DataFrame, texts: DataFrame, backing: Backing) -> Index:
@@ -139,7 +148,7 @@ class Index:
             return self
         derived = materialize(keyed(with_search_columns(self.rows, self.spec), self.spec, *DERIVED_COLUMNS))
         vectors, texts = derived.drop("search_text"), derived.drop("search_vector")
-        return self._around(self.rows, self.spec, vectors, texts, Backing.COLUMNS)
+        return replace(self._around(self.rows, self.spec, vectors, texts, Backing.COLUMNS), overrides=self.overrides)
 
     def patched(self, written: DataFrame, touched: DataFrame) -> Index:
         """A preview of this index without the keys of ``touched`` and with the rows ``written``."""
@@ -149,15 +158,12 @@ class Index:
             name: getattr(self, name).join(keys, "row_key", "left_anti").unionByName(getattr(patch, name))
             for name in _KEYED_FRAMES
         }
-        return replace(self, rows=patch.rows.unionByName(self.rows.join(touched, self.spec.key, "left_anti")), **frames)
-
-    def sample(self, fraction: float) -> Index:
-        """The index of a repeatable random ``fraction`` of the rows."""
-
-        def is_drawn(key: str) -> Column:
-            return F.expr(f"shiftrightunsigned(xxhash64({identifier(key)}), 32) < {round(fraction * 2**32)}")
+        rows = patch.rows.unionByName(self.rows.join(touched, self.spec.key, "left_anti"))
+        return replace(self, rows=rows, read_entries=None, **frames)
 
-        return replace(self._with_entries_where(is_drawn("row_key")), rows=self.rows.where(is_drawn(self.spec.key)))
+    def entries(self, part: str, beginnings: Sequence[str]) -> DataFrame:
+        """The 'terms' or 'trigrams', less the files that hold none which starts with one of the sorted strings."""
+        return self.read_entries(part, beginnings) if self.read_entries else getattr(self, part)
 
     def where(self, *filters: Filter) -> Index:
         """The part of this index whose rows pass all filters."""
@@ -171,7 +177,9 @@ class Index:
         return index
 
     def _with_entries_where(self, condition: Column) -> Index:
-        return replace(self, **{name: getattr(self, name).where(condition) for name in _KEYED_FRAMES})
+        frames = {name: getattr(self, name).where(condition) for name in _KEYED_FRAMES}
+        read = self.read_entries
+        return replace(self, read_entries=read and (lambda *wanted: read(*wanted).where(condition)), **frames)
 
     def keyed_rows(self, *columns: Sql) -> DataFrame:
         """``row_key`` and the given expressions over the table's own columns."""

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termweave.functions.sql import identifier
+from termweave.functions.sql import Sql, identifier
 from termweave.sources.files import input_extent
 
 # The most rows of a few narrow columns that are ever broadcast.
@@ -57,18 +57,30 @@ def salted_join(probes: DataFrame, entries: DataFrame, keys: Sequence[str], prob
 
 
 def lookup_join(
-    rows: DataFrame, partners: DataFrame, keys: Sequence[str], largest_group: int, how: str = "inner"
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], largest_group: int | None, how: str = "inner"
 ) -> DataFrame:
-    """An 'inner' or 'left' join that is salted if ``largest_group``, the most rows of a key, calls for it.
+    """An 'inner' or 'left' join that is salted if ``largest_group``, the most rows of a key, is large or unknown.
 
     Adaptive execution cannot split a hot key when the join directly follows an aggregation or window.
     """
-    if largest_group <= MAX_UNSPLIT_ROWS:
+    if largest_group is not None and largest_group <= MAX_UNSPLIT_ROWS:
         return rows.join(partners, list(keys), how)
     dealt, copied = _salted(rows, partners, keys, rows.columns)
     return dealt.join(copied, [*keys, "salt"], how).drop("salt")
 
 
+def attach(rows: DataFrame, partners: DataFrame, keys: Sequence[str], n_partners: int, how: str = "inner") -> DataFrame:
+    """An 'inner' or 'left' join with at most ``n_partners`` narrow rows: broadcast if they are few, else salted."""
+    if n_partners <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(partners), list(keys), how)
+    return lookup_join(rows, partners, keys, None, how)
+
+
+def salt_of(rows: DataFrame, column: str) -> Sql:
+    """A number that deals the values of a column into as many shares as a shuffle has tasks."""
+    return f"pmod(hash({identifier(column)}), {int(rows.sparkSession.conf.get('spark.sql.shuffle.partitions'))})"
+
+
 def _salted(
     probes: DataFrame, entries: DataFrame, keys: Sequence[str], probe_id: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:

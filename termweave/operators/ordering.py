@@ -54,7 +54,7 @@ def with_places(
     limit: int | None = None,
     largest_group: int | None = None,
 ) -> DataFrame:
-    """Add ``place``, each row's number from 1 within its group, and keep those up to ``limit``.
+    """Add ``place``, each row's number (a long) from 1 within its group, and keep those up to ``limit``.
 
     ``order`` must leave no ties and the group columns must not be null. A window is used if the
     limit or the known ``largest_group`` bounds what one task sorts, and a range sort otherwise.
@@ -65,7 +65,8 @@ def with_places(
         numbered = rows.withColumn("place", F.row_number().over(Window.partitionBy(*group).orderBy(*columns)))
     else:
         numbered = _numbered_by_range(rows, group, columns)
-    return numbered if limit is None else numbered.where(f"place <= {limit}")
+    kept = numbered if limit is None else numbered.where(f"place <= {limit}")
+    return kept.withColumn("place", F.col("place").cast("bigint"))
 
 
 def _numbered_by_range(rows: DataFrame, group: Sequence[str], order: list[Column]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from termweave.functions.sql import identifier, string
 from termweave.functions.text import lowered, trimmed
-from termweave.operators.joins import salted_join, spread
+from termweave.operators.joins import attach, salted_join, spread
 
 # Up to this many distinct queries are looked for in a single scan, like the patterns of a LIKE ANY.
 MAX_SCANNED_NEEDLES = 300
@@ -31,7 +31,8 @@ def substring_matches(queries: DataFrame, table: DataFrame, key: str, columns: S
     candidates = _scanned(rows, few) if len(few) <= MAX_SCANNED_NEEDLES else _joined(rows, needles, key)
     first_column = " ".join(f"WHEN contains({part}, needle) THEN {string(c)}" for c, part in zip(columns, parts))
     found = candidates.selectExpr("needle", identifier(key), f"CASE {first_column} END AS first_column")
-    return asked.join(found.where("first_column IS NOT NULL"), "needle").drop("needle")
+    paired = attach(found.where("first_column IS NOT NULL"), asked, ["needle"], asked.count())
+    return paired.select(*map(identifier, queries.columns), identifier(key), "first_column")
 
 
 def _scanned(rows: DataFrame, needles: list[str]) -> DataFrame:

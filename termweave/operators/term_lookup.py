@@ -3,7 +3,8 @@
 Each group of a query names its three longest required terms, so a long query costs no more index
 work than a short one. The named terms and the prefix are the variables of a boolean formula, whose
 truth table fits in one long. A row sets one bit per variable that it holds, and those bits are its
-line in the table. Whatever the table cannot express, such as word order, is assumed to hold.
+line in the table. Whatever the table cannot express, such as word order, is assumed to hold,
+or is tested on the entries' positions if all of the query's terms are named.
 """
 
 from collections.abc import Sequence
@@ -11,47 +12,81 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termweave.functions.matching import matches
 from termweave.functions.query_forms import bare, distinct_terms, is_prefix, prefix_of, without_negations
-from termweave.functions.ranking import DEFAULT_WEIGHTS, term_value
-from termweave.functions.sql import Sql, let, never_null, string
+from termweave.functions.ranking import term_value
+from termweave.functions.sql import Sql, let, never_null, string, strings
 from termweave.operators.batch import QueryBatch
 from termweave.operators.index import Backing, Index
+from termweave.operators.joins import salt_of
 
 _NAMED_PER_GROUP = 3
 # Named terms beyond this many share variables, which admits more rows. The prefix has its own.
 _TERM_VARIABLES = 5
 # The truth table of each variable alone, as a signed long.
 _VARIABLE_TABLES = [sum(1 << line for line in range(64) if line >> variable & 1) - 2**64 for variable in range(6)]
-# Prefixes are joined on equal heads. An entry is offered under heads of these lengths, and a probe
-# asks for the longest one that it fills.
-_HEAD_LENGTHS = (1, 3, 6)
+# Terms are joined on heads of this many characters. A shorter prefix has a starred head: itself if the
+# batch's heads are listed, and otherwise the longest of a few lengths, under which all entries are offered.
+_HEAD_LENGTH = 6
+_OFFERED_LENGTHS = (1, 3)
 
+_BITS = "completion_bits | if(term = wanted, bits, 0)"
+_MAY_COMPLETE = "term != wanted OR prefix_is_unnamed"
 
-def candidate_pairs(
-    index: Index, batch: QueryBatch, form: Sql, weights: Sequence[float] = DEFAULT_WEIGHTS
-) -> DataFrame:
-    """``search_no`` and ``row_key`` of every pair that may match ``form``, with what the entries tell.
 
-    ``is_certain`` says that the pair does match. Then ``n_found`` counts the row's terms that rank
-    and ``frequency`` is its term frequency rank. Unless ``may_complete``, none of the row's terms
-    is longer than the prefix and starts with it.
+def candidate_pairs(index: Index, batch: QueryBatch, form: Sql) -> DataFrame:
+    """``search_no``, ``row_key`` and ``depth`` of every pair that may match ``form``.
+
+    ``is_certain`` says that the pair does match. Unless ``may_complete``, none of the row's terms is
+    longer than the prefix and starts with it.
+    """
+    pairs = (
+        meetings(index, batch, form)
+        .groupBy("search_no", "row_key", "depth", "truth", "is_certain")
+        .agg(F.expr(f"bit_or({_BITS}) AS line"), F.expr(f"bool_or({_MAY_COMPLETE}) AS may_complete"))
+    )
+    return index.admitted(pairs.where("getbit(truth, line) = 1").drop("truth", "line"))
+
+
+def tested_pairs(index: Index, batch: QueryBatch, form: Sql, weights: Sequence[float] | None) -> DataFrame:
+    """Like ``candidate_pairs``, but certain for all searches whose terms are all named, phrases included.
+
+    With ``weights``, such a pair also has what ranks it: its term ``frequency`` or, if the search is
+    conjunctive, one of the ``lists`` of occurrences per term. The one shuffle is by search and ``share``
+    of the rows, so that ranking and cutting can follow in the same tasks.
     """
-    probes = _probes(batch, form)
-    ranks = "if(term = wanted, share, completion_share)"
+    rank_share = "if(term = wanted, own_part, completion_part)"
+    carried = {"entry": "if(form IS NULL OR term = '', NULL, struct(term, occurrences))"}
+    gathered = ["any_value(form) AS form", "map_from_entries(array_distinct(collect_list(entry))) AS search_vector"]
+    if weights:
+        is_counted, value = f"is_complete AND {rank_share} > 0", term_value("occurrences", weights)
+        carried["value"] = f"if({is_counted} AND NOT conjunctive, {value} * {rank_share}, 0)"
+        carried["list"] = f"if({is_counted} AND conjunctive, occurrences, NULL)"
+        gathered += ["sum(value) AS frequency", "sort_array(collect_list(list)) AS lists"]
+    pair = ["row_key", "search_no", "depth", "truth", "is_complete"]
     pairs = (
-        batch.look_up(_entries(index, batch, probes, weights), probes, "head")
-        .where("if(completion_bits = 0, term = wanted, startswith(term, wanted))")
-        .groupBy("search_no", "row_key", "truth", "is_certain", "conjunctive")
-        .agg(
-            F.expr("bit_or(completion_bits | if(term = wanted, bits, 0)) AS line"),
-            F.expr("bool_or(term != wanted OR prefix_is_unnamed) AS may_complete"),
-            F.expr(f"count_if({ranks} > 0) AS n_found"),
-            F.expr(f"sum(value * {ranks}) AS frequency"),
+        index.admitted(meetings(index, batch, form))
+        .selectExpr(
+            *pair,
+            "form",
+            f"{salt_of(index.rows, 'row_key')} AS share",
+            f"{_BITS} AS bits",
+            f"{_MAY_COMPLETE} AS may_complete",
+            *(f"{value} AS {name}" for name, value in carried.items()),
         )
-        .where("getbit(truth, line) = 1")
-        .drop("truth", "line")
+        .repartition("search_no", "share")
+        .groupBy(*pair, "share")
+        .agg(*map(F.expr, ["bit_or(bits) AS line", "bool_or(may_complete) AS may_complete", *gathered]))
+        .where(f"getbit(truth, line) = 1 AND (form IS NULL OR {matches('form')})")
     )
-    return index.admitted(pairs)
+    return pairs.drop("truth", "line", "form", "search_vector").withColumnRenamed("is_complete", "is_certain")
+
+
+def meetings(index: Index, batch: QueryBatch, form: Sql) -> DataFrame:
+    """Every entry beside every probe of ``form`` that asks for its term."""
+    probes = probes_of(batch, form)
+    joined = batch.look_up(offered_entries(index, batch, probes), probes, "head")
+    return joined.where("if(completion_bits = 0, term = wanted, startswith(term, wanted))")
 
 
 def _named_terms(form: Sql) -> Sql:
@@ -78,18 +113,22 @@ def _truth_table(form: Sql, named: Sql) -> Sql:
     return never_null(f"aggregate({form}, 0L, (possible, clauses) -> possible | {of_group})")
 
 
-def _probes(batch: QueryBatch, form: Sql) -> DataFrame:
+def probes_of(batch: QueryBatch, form: Sql) -> DataFrame:
     """One row per search and named term. A search that needs none adds '', which every row holds."""
-    shortest, middle, longest = _HEAD_LENGTHS
-    head_length = f"""CASE WHEN NOT wanted <=> unfinished OR length(wanted) >= {longest} THEN {longest}
-        WHEN length(wanted) >= {middle} THEN {middle} ELSE {shortest} END"""
-    is_certain = f"""size(named) = size(all_terms) AND size(named) <= {_TERM_VARIABLES}
+    lengths = range(1, _HEAD_LENGTH) if batch.is_listed else _OFFERED_LENGTHS
+    starred = " ".join(f"WHEN length(wanted) >= {n} THEN concat(substring(wanted, 1, {n}), '*')" for n in lengths[::-1])
+    head = f"""CASE WHEN NOT wanted <=> unfinished OR length(wanted) >= {_HEAD_LENGTH}
+        THEN substring(wanted, 1, {_HEAD_LENGTH}) {starred} END"""
+    completes = "coalesce(wanted != prefix AND startswith(wanted, prefix), false)"
+    is_complete = "size(named) = size(all_terms)"
+    is_certain = f"""{is_complete} AND size(named) <= {_TERM_VARIABLES}
         AND size(flatten(form)) = size(flatten(flatten(form).terms))"""
     return (
         batch.searches.selectExpr("*", f"{form} AS form", f"{_named_terms('form')} AS named")
         .selectExpr(
             "*",
             f"{_truth_table('form', 'named')} AS truth",
+            f"{is_complete} AS is_complete",
             f"{is_certain} AS is_certain",
             f"{prefix_of('prefix_form')} AS unfinished",
         )
@@ -97,30 +136,62 @@ def _probes(batch: QueryBatch, form: Sql) -> DataFrame:
         .selectExpr(
             "search_no",
             *batch.scope_of("identity."),
+            "depth",
             "truth",
+            "is_complete",
             "is_certain",
+            "if(is_complete AND NOT is_certain, form, NULL) AS form",
             "conjunctive",
             "wanted",
             "coalesce(NOT array_contains(named, unfinished), false) AS prefix_is_unnamed",
-            f"substring(wanted, 1, {head_length}) AS head",
+            f"{head} AS head",
             f"if(wanted = '', 0, shiftleft(1, int(array_position(named, wanted) - 1) % {_TERM_VARIABLES})) AS bits",
             f"if(wanted = unfinished, {1 << _TERM_VARIABLES}, 0) AS completion_bits",
-            "if(array_contains(terms, wanted), 1 / size(terms), 0D) AS share",
-            "if(wanted = prefix, 1 / size(terms), 0D) AS completion_share",
+            f"if(array_contains(terms, wanted) AND NOT {completes}, 1 / size(terms), 0D) AS own_part",
+            "if(wanted = prefix, 1 / size(terms), 0D) AS completion_part",
         )
     )
 
 
-def _entries(index: Index, batch: QueryBatch, probes: DataFrame, weights: Sequence[float]) -> DataFrame:
-    """The term entries that the probes may need, with their value, once under each of their heads."""
-    entries = index.terms
-    if index.backing is Backing.SORTED_ENTRIES and batch.is_tiny:
-        wanted = {probe.wanted for probe in probes.select("wanted").collect() if probe.wanted}
-        entries = entries.where(" OR ".join(f"startswith(term, {string(word)})" for word in sorted(wanted)) or "false")
+def offered_entries(index: Index, batch: QueryBatch, probes: DataFrame) -> DataFrame:
+    """The term entries that the probes may need, once under each ``head`` that may be asked for.
+
+    Any batch that can be broadcast reads only the files that hold its terms, and a tiny one only their pages.
+    """
+    entries, is_stored = index.terms, index.backing is Backing.SORTED_ENTRIES
+    if batch.is_listed or (batch.is_small and is_stored):
+        asked = probes.select("wanted", "head").collect()
+        wanted = sorted({probe.wanted for probe in asked} - {""})
+        entries = index.entries("terms", wanted)
+        if is_stored and batch.is_tiny:
+            entries = entries.where(" OR ".join(f"startswith(term, {string(word)})" for word in wanted) or "false")
+    heads = _asked_heads({probe.head for probe in asked}) if batch.is_listed else _all_heads()
     carried = ["row_key", *batch.scope_of()]
-    entries = entries.selectExpr(*carried, "term", f"{term_value('occurrences', weights)} AS value")
-    if batch.n_unanchored:
-        entries = entries.unionByName(index.vectors.selectExpr(*carried, "'' AS term", "0D AS value"))
-    *shorter, longest = _HEAD_LENGTHS
-    heads = [f"if(length(term) > {length}, substring(term, 1, {length}), NULL)" for length in shorter]
-    return entries.selectExpr("*", f"explode(array({', '.join(heads)}, substring(term, 1, {longest}))) AS head")
+    offers = ", ".join(f"if({is_offered}, {head}, NULL)" for head, is_offered in heads.items())
+    offered = (
+        entries.where(" OR ".join(heads.values()))
+        .selectExpr(*carried, "term", "occurrences", f"explode(array({offers})) AS head")
+        .where("head IS NOT NULL")
+    )
+    if not batch.n_unanchored:
+        return offered
+    return offered.unionByName(index.vectors.selectExpr(*carried, "'' AS term", "NULL AS occurrences", "'' AS head"))
+
+
+def _start(length: int) -> Sql:
+    return f"substring(term, 1, {length})"
+
+
+def _all_heads() -> dict[Sql, Sql]:
+    """Each head of an entry, and when it has it."""
+    return {_start(_HEAD_LENGTH): "true"} | {f"{_start(n)} || '*'": f"length(term) >= {n}" for n in _OFFERED_LENGTHS}
+
+
+def _asked_heads(asked: set[str]) -> dict[Sql, Sql]:
+    """Each head of an entry, and when it is among those asked for."""
+    plain = sorted(head for head in asked | {""} if not head.endswith("*"))
+    heads = {_start(_HEAD_LENGTH): f"{_start(_HEAD_LENGTH)} IN ({strings(plain)})"}
+    for length in range(1, _HEAD_LENGTH):
+        if prefixes := sorted(head[:-1] for head in asked if head.endswith("*") and len(head) == length + 1):
+            heads[f"{_start(length)} || '*'"] = f"{_start(length)} IN ({strings(prefixes)})"
+    return heads

@@ -47,9 +47,13 @@ def _size_fits(smallest: Sql, largest: Sql, least_size: float, most_size: float)
 
 
 def _counted(entries: DataFrame, batch: QueryBatch, least_size: float, most_size: float) -> DataFrame:
+    """The join key says whether a set is large, so that the many short searches never meet the large sets."""
+    largest_small_set = ceil(LONG_QUERY_CHARACTERS * most_size)
+    bands = f"if(n_asked > {LONG_QUERY_CHARACTERS}, array(false, true), array(false))"
     probes = set_entries(asked_sets(batch)).withColumnRenamed("n_trigrams", "n_asked")
+    banded = entries.selectExpr("*", f"n_trigrams > {largest_small_set} AS is_large")
     return (
-        batch.look_up(entries, probes, "trigram")
+        batch.look_up(banded, probes.selectExpr("*", f"explode({bands}) AS is_large"), "trigram", "is_large")
         .where(_size_fits("n_asked", "n_asked", least_size, most_size))
         .groupBy("search_no", "n_asked", *entries.drop("trigram", *batch.scope_keys).columns)
         .agg(F.expr("count(*) AS n_shared"))

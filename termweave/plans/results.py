@@ -1,6 +1,6 @@
 """Reading the outcome of a search: hits, ids, rows and totals."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
@@ -14,8 +14,8 @@ from termweave.operators.ordering import SortKey, best_first, order_by, with_pla
 
 # Names that a search adds to the requests, which therefore must not bring their own.
 RESERVED_COLUMNS = frozenset(
-    """by_text fetched identity is_hybrid mode n_characters n_hits n_salts n_text_hits page_total paging place
-    route row_key salt score search_no similarity text_rank total""".split()
+    """by_text fetched identity is_hybrid mode n_characters n_hits n_kept n_salts n_text_hits page_total paging
+    place route row_key salt score search_no similarity stands_for text_rank total""".split()
 )
 
 PLACES_PER_STRETCH = 1_000
@@ -24,6 +24,7 @@ PLACES_PER_STRETCH = 1_000
 _LISTING = ["search_no", "is_hybrid"]
 _PAGE = [*_LISTING, "paging"]
 _SCORE_PARTS = ("score", "mode", "by_text", "text_rank", "similarity")
+_OWN_COLUMNS = ("place", *_SCORE_PARTS, "page_total", "total")
 _ON_PAGE = "place > paging.skipped AND place <= coalesce(paging.last_place, place)"
 _PAGE_TOTAL = "greatest(least(coalesce(n_hits, 0), paging.last_place) - paging.skipped, 0)"
 _TOTALS = (f"{_PAGE_TOTAL} AS page_total", "if(paging.exact_total AND page_total > 0, n_hits, page_total) AS total")
@@ -41,10 +42,11 @@ class Extent:
     """Upper bounds measured during a search, which decide how its hits are ordered and joined.
 
     Attributes:
-        n_hits: the hits of all listings together.
-        most_hits: the hits of the longest listing.
+        n_hits: the kept hits of all listings together.
+        most_hits: the kept hits of the longest listing.
         depth: the last place that any request asks for, or None if one wants all hits.
         same_paging: all requests ask for the same places.
+        is_cut: hits that cannot reach a page were only counted.
     """
 
     n_requests: int
@@ -52,6 +54,7 @@ class Extent:
     most_hits: int
     depth: int | None
     same_paging: bool
+    is_cut: bool
 
     @property
     def n_ranked(self) -> int:
@@ -70,6 +73,7 @@ class Results:
 
     A hit has the table's key, ``score``, ``mode`` (the pass that found it: 'prefix', 'fts_only' or
     'hybrid') and the parts of its score: ``by_text``, ``text_rank`` and, if hybrid, ``similarity``.
+    A column of the table whose name is already taken gets ``row_`` in front of it.
     """
 
     _index: Index
@@ -79,6 +83,7 @@ class Results:
     _scored: DataFrame
     _order: tuple[SortKey, ...]
     _extent: Extent
+    _release: Callable[[], None]
 
     def hits(self, *row_columns: str) -> DataFrame:
         """The hits that each request asked for, with ``place``, totals and the named row columns.
@@ -94,6 +99,8 @@ class Results:
 
     def matches(self, *row_columns: str) -> DataFrame:
         """All hits of the pass that answered each request, without the cost of ordering them."""
+        if self._extent.is_cut:
+            raise ValueError("matches() needs a search without a limit or a page")
         fetched = self._fetching(self._scored, self._extent.n_hits, row_columns)
         return self._per_request(fetched, _LISTING).selectExpr(*self._passed_through, *self._hit_columns(row_columns))
 
@@ -125,13 +132,24 @@ class Results:
         counted = self._per_request(self._counts(), _LISTING, "left")
         return counted.selectExpr(*self._passed_through, "route", "mode", *_TOTALS)
 
+    def release(self) -> None:
+        """Remove this search's tables from the shared folder, once all frames that it returned have been read."""
+        self._release()
+
     @property
     def _passed_through(self) -> list[Sql]:
         return [identifier(column) for column in self._request_columns]
 
     def _hit_columns(self, row_columns: tuple[str, ...]) -> list[Sql]:
-        fetched = [f"fetched.{identifier(column)}" for column in row_columns]
-        return [f"row_key AS {identifier(self._index.spec.key)}", *_SCORE_PARTS, *fetched]
+        taken, selected = {*_OWN_COLUMNS, *self._request_columns}, []
+        sources = {self._index.spec.key: "row_key"} | {name: f"fetched.{identifier(name)}" for name in row_columns}
+        for name, source in sources.items():
+            shown = name
+            while shown in taken or (shown != name and shown in sources):
+                shown = f"row_{shown}"
+            taken.add(shown)
+            selected.append(f"{source} AS {identifier(shown)}")
+        return [selected[0], *_SCORE_PARTS, *selected[1:]]
 
     def _ranked(self) -> DataFrame:
         hits, order = self._scored, best_first("score", "row_key")
@@ -170,7 +188,7 @@ class Results:
 
     def _counts(self) -> DataFrame:
         """``n_hits`` of each listing. Spark drops an outer join with this if no total is read."""
-        return self._scored.groupBy(*_LISTING).agg(F.expr("count(*) AS n_hits"))
+        return self._scored.groupBy(*_LISTING).agg(F.expr("sum(stands_for) AS n_hits"))
 
     def _per_request(self, answers: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
         return lookup_join(self._requests, answers, keys, self._batch.most_requests, how)

@@ -1,6 +1,7 @@
 """The search entry point: routing, the full-text pass and the fuzzy fallback."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -13,11 +14,13 @@ from termweave.operators.filters import Filter
 from termweave.operators.fulltext import text_hits
 from termweave.operators.fuzzy import fuzzy_hits, with_similarity
 from termweave.operators.index import Index
+from termweave.operators.joins import broadcast_if_few
+from termweave.operators.leaders import contending, leading
 from termweave.operators.ordering import SortKey, group_size_bound
 from termweave.plans.paging import EVERYTHING, Paging
 from termweave.plans.results import RESERVED_COLUMNS, Extent, Results, in_context
 from termweave.settings import DEFAULTS, Settings
-from termweave.sources.workspace import materialize, materialize_measured
+from termweave.sources.workspace import gathered_scratch, materialize, materialize_measured
 
 # When a query on the full route is answered by the hybrid pass. The adaptive strategy keeps the
 # full-text hits if they fill the page that was asked for or, without a page, if there are any.
@@ -26,6 +29,8 @@ _NEEDS_HYBRID = {
     "hybrid": "true",
     "adaptive": "n_text_hits < if(paging.is_paged, paging.last_place, 1)",
 }
+# More than rounding two scores, before and after adding their similarity, can move them against each other.
+_ROUNDING_SLACK = 3e-6
 
 
 def search(
@@ -39,22 +44,24 @@ def search(
     scope: Sequence[str] = (),
     options: Sequence[str] = (),
     accept: Column | Sql | None = None,
+    ranked: bool = True,
 ) -> Results:
     """Answer one query string, or a whole table of requests with a ``query_text`` column.
 
-    Matching runs now and its hits are kept in the shared folder; ordering and fetching rows happen
-    when the results are read. Equal requests are answered once.
+    Matching runs now, and the hits that can reach the pages asked for are kept in the shared folder;
+    fetching rows happens when the results are read. Equal requests are answered once.
 
     Args:
         index: what to search, from ``SearchableTable.index()`` or ``Index.of``.
         queries: the string, or the requests, whose other columns are passed through to the results.
-        settings: the strategy and how hits are scored.
+        settings: the strategy and how hits are scored, as far as the table has no overrides of its own.
         where: filters that all requests share. They hold in every pass.
         order: replaces the order by score, which it can read as ``hit.score``. The key breaks ties.
         paging: the limit or page of each request.
         scope: included columns in which a row must equal the request, such as a shop or tenant.
         options: request columns that ``accept`` or ``order`` read.
         accept: each request's own filter, over its options and the columns of the row.
+        ranked: False spares the ranking where only the hits or their number matter; all scores are then 0.
     """
     if isinstance(queries, str):
         queries = index.rows.sparkSession.range(0, 1, 1, 1).select(F.lit(queries).alias("query_text"))
@@ -62,51 +69,18 @@ def search(
         raise ValueError(f"rename these columns of the requests: {', '.join(sorted(clashes))}")
     if missing := set(scope).difference(index.spec.include):
         raise ValueError(f"a scope must be included in the index: {', '.join(sorted(missing))}")
+    spark, spec, settings = queries.sparkSession, index.spec, settings.override(**index.overrides)
     requests = paging.applied(queries, settings.total_count)
-    index, batch = together(
-        queries.sparkSession,
-        index.where(*where).materialized,
-        partial(QueryBatch.of, requests, index.spec.analyzer, settings.short_length, scope, options),
-    )
-    decided, hits, extent = _run_passes(index, batch, settings, accept)
+    is_cut = not order and (paging.limit is not None or paging.per_page is not None)
+    depth = "paging.last_place" if is_cut else "bigint(NULL)"
+    parsing = (spec.analyzer, settings.short_length, scope, options, spec.dictionary, depth)
+    with gathered_scratch(spark) as release:
+        index, batch = together(spark, index.where(*where).materialized, partial(QueryBatch.of, requests, *parsing))
+        decided, hits, extent = _Passes(index, batch, settings, accept, ranked, is_cut).run()
     scored = hits.selectExpr(
         "* EXCEPT (text_rank)", "text_rank IS NOT NULL AS by_text", "coalesce(text_rank, 0D) AS text_rank"
-    ).selectExpr("*", f"{score(settings)} AS score")
-    return Results(index, batch, tuple(queries.columns), decided, scored, tuple(order), extent)
-
-
-def _run_passes(
-    index: Index, batch: QueryBatch, settings: Settings, accept: Column | Sql | None
-) -> tuple[DataFrame, DataFrame, Extent]:
-    """Run the full-text pass and, where needed, the hybrid one.
-
-    Returns the requests with the pass that answers each, the hits of both passes, and their sizes.
-    """
-    by_text = text_hits(index, batch, settings)
-    if accept is not None:
-        by_text = materialize(accepted(by_text, index, batch, accept))
-    decided, measures = materialize_measured(
-        _with_modes(batch, by_text, settings),
-        depth="if(count(paging.last_place) = count(*), max(paging.last_place), NULL)",
-        same_paging="min(paging) <=> max(paging)",
-        most_text_hits="coalesce(max(n_text_hits), 0)",
-        all_text_hits="coalesce(sum(double(n_text_hits)), 0)",
-        hybrid_characters="sum(if(is_hybrid, n_characters, 0))",
-        hybrid_text_hits="sum(if(is_hybrid, n_text_hits, 0D))",
-    )
-    hits = by_text.selectExpr("*", "false AS is_hybrid", "double(NULL) AS similarity")
-    if settings.query_strategy == "hybrid":
-        short = batch.searches.where("route = 'short'").select("search_no")
-        hits = hits.join(batch.per_search(short), "search_no", "left_semi")
-    n_hits, most_hits = int(measures["all_text_hits"]), measures["most_text_hits"]
-    if measures["hybrid_characters"]:
-        fallen_back = batch.part(decided.where("is_hybrid"), measures["hybrid_characters"])
-        hybrid = _hybrid_hits(index, fallen_back, settings, by_text, int(measures["hybrid_text_hits"]), accept)
-        hybrid, hybrid_measures = materialize_measured(hybrid, n_hits="count(*)")
-        hits = hits.unionByName(hybrid.selectExpr("*", "true AS is_hybrid"))
-        n_hits += hybrid_measures["n_hits"]
-        most_hits = max(most_hits, group_size_bound(hybrid, ["search_no"], hybrid_measures["n_hits"]))
-    return decided, hits, Extent(batch.n_requests, n_hits, most_hits, measures["depth"], measures["same_paging"])
+    ).selectExpr("*", f"{score(settings) if ranked else '0D'} AS score")
+    return Results(index, batch, tuple(queries.columns), decided, scored, tuple(order), extent, release)
 
 
 def score(settings: Settings, similarity: Sql = "similarity") -> Sql:
@@ -120,42 +94,103 @@ def accepted(hits: DataFrame, index: Index, batch: QueryBatch, accept: Column |
     return in_context(hits, index, batch).where(accept).select("hit.*")
 
 
-def _with_modes(batch: QueryBatch, by_text: DataFrame, settings: Settings) -> DataFrame:
-    """Decide for each request, from its route and its full-text hits, which pass answers it."""
-    counts = batch.per_search(by_text.groupBy("search_no").count())
-    facts = batch.searches.join(counts, "search_no", "left").selectExpr(
-        "identity", "search_no", "route", "n_characters", "coalesce(count, 0) AS n_text_hits"
-    )
-    mode = """CASE WHEN route = 'blank' THEN 'none' WHEN route = 'short' THEN 'prefix'
-        WHEN is_hybrid THEN 'hybrid' ELSE 'fts_only' END"""
-    return (
-        batch.requests_with(facts)
-        .selectExpr("*", f"route = 'full' AND {_NEEDS_HYBRID[settings.query_strategy]} AS is_hybrid")
-        .selectExpr("*", f"{mode} AS mode")
-    )
-
-
-def _hybrid_hits(
-    index: Index,
-    batch: QueryBatch,
-    settings: Settings,
-    by_text: DataFrame,
-    n_text_hits: int,
-    accept: Column | Sql | None,
-) -> DataFrame:
-    """Merge the batch's fuzzy matches with its full-text hits, which are reused from the first pass."""
-    similar = fuzzy_hits(index, batch, settings)
-    if accept is not None or (n_text_hits and not batch.is_small):
-        similar = materialize(similar)
-    if accept is not None:
-        similar = accepted(similar, index, batch, accept)
-    similar = similar.selectExpr("*", "double(NULL) AS text_rank")
-    if not n_text_hits:
-        return similar
-    own_hits = by_text.join(batch.per_search(batch.searches.select("search_no")), "search_no", "left_semi")
-    return (
-        with_similarity(own_hits, n_text_hits, index, batch, settings)
-        .unionByName(similar)
-        .groupBy("search_no", "row_key")
-        .agg(F.expr("max(text_rank) AS text_rank"), F.expr("max(similarity) AS similarity"))
-    )
+@dataclass(frozen=True)
+class _Passes:
+    """The full-text pass and, where needed, the hybrid one. ``is_cut`` drops hits that cannot reach a page."""
+
+    index: Index
+    batch: QueryBatch
+    settings: Settings
+    accept: Column | Sql | None
+    ranked: bool
+    is_cut: bool
+
+    def run(self) -> tuple[DataFrame, DataFrame, Extent]:
+        """The requests with the pass that answers each, the hits of both passes, and their sizes."""
+        batch, is_all_hybrid = self.batch, self.settings.query_strategy == "hybrid"
+        similar, cut = None, partial(leading, score=self._text_score)
+        if is_all_hybrid:
+            similar, counted = materialize_measured(self._similar(batch.where("route = 'full'")), n_pairs="count(*)")
+            cut = partial(self._contenders, similar=broadcast_if_few(similar, counted["n_pairs"]))
+        by_text = self._text_hits(cut if self.is_cut else None)
+        decided, measures = materialize_measured(
+            self._with_modes(by_text),
+            depth="if(count(paging.last_place) = count(*), max(paging.last_place), NULL)",
+            same_paging="min(paging) <=> max(paging)",
+            most_text_hits="coalesce(max(n_kept), 0)",
+            all_text_hits="coalesce(sum(double(n_kept)), 0)",
+            hybrid_characters="sum(if(is_hybrid, n_characters, 0))",
+            hybrid_text_hits="sum(if(is_hybrid, n_kept, 0D))",
+        )
+        n_hits, most_hits = int(measures["all_text_hits"]), measures["most_text_hits"]
+        hits = by_text.selectExpr("*", "false AS is_hybrid", "double(NULL) AS similarity")
+        if is_all_hybrid:
+            hits = batch.where("route = 'short'").with_search(hits, most_hits)
+        if measures["hybrid_characters"]:
+            fallen_back = batch.part(decided.where("is_hybrid"), measures["hybrid_characters"])
+            similar = similar if is_all_hybrid else self._similar(fallen_back)
+            own_hits = fallen_back.with_search(by_text, most_hits)
+            merged = self._merged(fallen_back, similar, own_hits, int(measures["hybrid_text_hits"]))
+            hybrid, counted = materialize_measured(merged, n_hits="count(*)")
+            hits = hits.unionByName(hybrid.selectExpr("*", "true AS is_hybrid"))
+            n_hits += counted["n_hits"]
+            most_hits = max(most_hits, group_size_bound(hybrid, ["search_no"], counted["n_hits"]))
+        extent = Extent(batch.n_requests, n_hits, most_hits, measures["depth"], measures["same_paging"], self.is_cut)
+        return decided, hits, extent
+
+    @property
+    def _text_score(self) -> Sql:
+        return score(self.settings, similarity="0D")
+
+    def _text_hits(self, cut: Callable[[DataFrame], DataFrame] | None) -> DataFrame:
+        ranking = self.settings if self.ranked else None
+        if self.accept is None:
+            hits = text_hits(self.index, self.batch, ranking, cut)
+        else:
+            hits = accepted(text_hits(self.index, self.batch, ranking), self.index, self.batch, self.accept)
+            hits = materialize(cut(hits) if cut else hits)
+        return hits.drop("share", "depth")
+
+    def _similar(self, batch: QueryBatch) -> DataFrame:
+        similar = fuzzy_hits(self.index, batch, self.settings)
+        return similar if self.accept is None else accepted(materialize(similar), self.index, batch, self.accept)
+
+    def _contenders(self, hits: DataFrame, similar: DataFrame) -> DataFrame:
+        """The text hits that may reach a page once their similarity is added.
+
+        That is below the threshold for all but the fuzzy matches, so the others need not be measured.
+        """
+        weight = self.settings.trigram_weight
+        margin = (weight * self.settings.trigram_threshold if weight > 0 else -weight) + _ROUNDING_SLACK
+        marked = hits.join(similar, ["search_no", "row_key"], "left")
+        return contending(marked, self._text_score, margin, "(similarity IS NOT NULL)").drop("similarity")
+
+    def _with_modes(self, by_text: DataFrame) -> DataFrame:
+        """Decide for each request, from its route and its full-text hits, which pass answers it."""
+        counts = by_text.groupBy("search_no").agg(F.expr("sum(stands_for) AS n_all"), F.expr("count(*) AS n_kept"))
+        facts = self.batch.searches.join(self.batch.per_search(counts), "search_no", "left").selectExpr(
+            "identity",
+            "search_no",
+            "route",
+            "n_characters",
+            "coalesce(n_all, 0) AS n_text_hits",
+            "coalesce(n_kept, 0) AS n_kept",
+        )
+        mode = """CASE WHEN route = 'blank' THEN 'none' WHEN route = 'short' THEN 'prefix'
+            WHEN is_hybrid THEN 'hybrid' ELSE 'fts_only' END"""
+        return (
+            self.batch.requests_with(facts)
+            .selectExpr("*", f"route = 'full' AND {_NEEDS_HYBRID[self.settings.query_strategy]} AS is_hybrid")
+            .selectExpr("*", f"{mode} AS mode")
+        )
+
+    def _merged(self, batch: QueryBatch, similar: DataFrame, by_text: DataFrame, n_text_hits: int) -> DataFrame:
+        """Merge fuzzy matches with the full-text hits of the same searches, which are reused from the first pass."""
+        similar = similar.selectExpr("*", "double(NULL) AS text_rank", "1L AS stands_for")
+        if not n_text_hits:
+            return similar
+        if self.ranked:
+            by_text = with_similarity(by_text, n_text_hits, self.index, batch, self.settings)
+        both = by_text.unionByName(similar if batch.is_small else materialize(similar), allowMissingColumns=True)
+        largest = (F.max(name).alias(name) for name in ("text_rank", "similarity", "stands_for"))
+        return both.groupBy("search_no", "row_key").agg(*largest)

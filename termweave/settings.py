@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, fields, replace
 from typing import Any
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
 from termweave.functions.analyzers import ANALYZERS, DEFAULT_ANALYZER
@@ -25,6 +26,19 @@ def _require_one_of(what: str, value: object, allowed: Collection[str]) -> None:
         raise ValueError(f"{what} must be one of {', '.join(allowed)}, not {value!r}")
 
 
+@dataclass(frozen=True)
+class Dictionary:
+    """Written stop words and synonyms, from ``dictionary_of`` or ``stop_list``. Two are equal if their entries are."""
+
+    folder: str = field(compare=False)
+    n_entries: int
+    digest: int
+
+    def entries(self, spark: SparkSession) -> DataFrame:
+        """Each listed ``word`` with the ``term`` that it becomes, which is empty for a stop word."""
+        return spark.read.schema("word string, term string").parquet(self.folder)
+
+
 @dataclass(frozen=True)
 class IndexSpec:
     """The search definition of a table.
@@ -32,12 +46,13 @@ class IndexSpec:
     Attributes:
         key: the column that identifies a row; unique and never null.
         weights: the searchable columns in order, each with a letter from A (most important) to D.
-        analyzer: 'simple_unaccent' ignores case and accents, 'simple' only case. 'english'
-            also drops stop words and stems, and 'token_classes' keeps addresses and numbers whole.
+        analyzer: 'simple_unaccent' ignores case and accents, 'simple' only case. 'english' and
+            'german' ignore case and stem, and 'token_classes' keeps addresses and numbers whole.
         max_length: characters of the search text that fuzzy matching sees; 0 means all. Full-text
             matching always sees the whole text.
         include: columns copied into every index entry. Filters on them are applied while the index
             is read, and a search can be scoped by one of them.
+        dictionary: stop words and synonyms, which apply to rows and queries before stemming.
     """
 
     key: str
@@ -45,6 +60,7 @@ class IndexSpec:
     analyzer: str = DEFAULT_ANALYZER
     max_length: int = DEFAULT_MAX_LENGTH
     include: tuple[str, ...] = ()
+    dictionary: Dictionary | None = None
 
     def __post_init__(self) -> None:
         if not self.weights:
@@ -112,6 +128,8 @@ class Settings:
 
     def override(self, **changes: Any) -> Settings:
         """These settings with some of them replaced, such as a table's own over the site's."""
+        for name in changes:
+            _require_one_of("a setting", name, [setting.name for setting in fields(self)])
         return replace(self, **changes)
 
     @property

@@ -49,19 +49,24 @@ class ResultTable:
     ) -> None:
         """Add the rows of a stream's batch; a batch that is replayed adds nothing.
 
-        Once there are many parts, ``compact`` turns the rows of all of them into one new part.
+        Once there are many parts, ``compact`` turns the rows of all of them into one new part. Without
+        it, only the parts that no earlier merge has made are merged, so that a row is rewritten once.
         """
         state = self._manifest.read()
         if batch_id <= state.get("last_batch_id", -1):
             return
         parts = [*state.get("parts", []), self._write(rows)]
         state = self._manifest.commit(state, parts=parts, schema=rows.schema.jsonValue(), last_batch_id=batch_id)
-        if compact and len(parts) > MAX_PARTS:
-            self._replace(state, compact(self._rows(state)))
-
-    def _replace(self, state: dict[str, Any], rows: DataFrame) -> DataFrame:
-        replaced = self._manifest.commit(state, parts=[self._write(rows)], schema=rows.schema.jsonValue())
-        for folder in self._folders(state):
+        n_settled = 0 if compact else state.get("n_merged", 0)
+        if len(parts) - n_settled > MAX_PARTS:
+            recent = self._rows(state | {"parts": parts[n_settled:]})
+            self._replace(state, compact(recent) if compact else recent, n_settled)
+
+    def _replace(self, state: dict[str, Any], rows: DataFrame, n_settled: int = 0) -> DataFrame:
+        """Put ``rows`` in place of all parts after the first ``n_settled``."""
+        parts = [*state.get("parts", [])[:n_settled], self._write(rows)]
+        replaced = self._manifest.commit(state, parts=parts, n_merged=len(parts), schema=rows.schema.jsonValue())
+        for folder in self._folders(state)[n_settled:]:
             self._manifest.files.discard(folder)
         return self._rows(replaced)
 

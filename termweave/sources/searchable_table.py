@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
+import logging
+from dataclasses import asdict, replace
+from itertools import takewhile
+from math import log
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,13 +17,20 @@ from termweave.functions.sql import Sql, identifier
 from termweave.operators.changes import latest_per_key
 from termweave.operators.index import DERIVED_COLUMNS, Backing, Index, keyed, with_search_columns
 from termweave.operators.joins import broadcast_if_few
-from termweave.settings import IndexSpec
+from termweave.settings import DEFAULTS, Dictionary, IndexSpec
+from termweave.sources.files import new_folder
 from termweave.sources.manifest import Manifest
 from termweave.sources.segments import Segments
 from termweave.sources.workspace import materialize_measured, scratch_scope
 
-# More patches than this are merged into one, which bounds the folders that a search opens.
-MAX_PATCHES = 16
+logger = logging.getLogger(__name__)
+
+# More recent patches than this of about one size are merged. A row is thus rewritten, and a search
+# opens a folder, once for each power of MAX_PATCHES + 1 in the number of changes.
+MAX_PATCHES = 3
+# Patches are folded into the table once they have touched this share of its rows, which costs a
+# constant number of rewritten rows per change.
+MAX_PATCHED_SHARE = 0.5
 _SAMPLED_KEYS_PER_PORTION = 100
 
 State = dict[str, Any]
@@ -44,6 +54,11 @@ class SearchableTable:
         """The recorded search definition; raises ``NotSearchableError`` if there is none."""
         return self._searchable(self._complete_state()).spec
 
+    @property
+    def overrides(self) -> dict[str, Any]:
+        """The table's own settings, which every search of it uses in place of those that it is given."""
+        return self._complete_state()["overrides"]
+
     def rows(self) -> DataFrame:
         """The current rows, with ``search_vector`` and ``search_text`` if the table is searchable."""
         return self._segments(self._complete_state()).read("rows")
@@ -55,7 +70,8 @@ class SearchableTable:
 
     def index(self) -> Index:
         """What ``search`` reads; raises ``NotSearchableError`` unless there is a complete index."""
-        segments = self._searchable(self._complete_state())
+        state = self._complete_state()
+        segments = self._searchable(state)
         rows = segments.read("rows")
         return Index(
             segments.spec,
@@ -65,28 +81,39 @@ class SearchableTable:
             terms=segments.read("terms"),
             trigrams=segments.read("trigrams"),
             backing=Backing.SORTED_ENTRIES,
+            overrides=state["overrides"],
+            read_entries=segments.entries,
         )
 
-    def create(self, table: DataFrame, spec: IndexSpec | None) -> SearchableTable:
-        """Store ``table``, searchable by ``spec`` if one is given, in place of whatever was here."""
-        self._replace(self._manifest.read(), table, spec)
+    def create(self, table: DataFrame, spec: IndexSpec | None, **overrides: Any) -> SearchableTable:
+        """Store ``table`` and its own settings, searchable by ``spec`` if given, in place of whatever was here."""
+        DEFAULTS.override(**overrides)
+        self._replace(self._manifest.read() | {"overrides": overrides}, table, spec)
+        return self
+
+    def retune(self, **overrides: Any) -> SearchableTable:
+        """Replace all of the table's own settings. Neither rows nor indexes are rewritten."""
+        DEFAULTS.override(**overrides)
+        self._manifest.commit(self._complete_state(), overrides=overrides)
         return self
 
     def backfill(self, table: DataFrame, spec: IndexSpec, n_portions: int, stop_after: int | None = None) -> bool:
         """Store ``table`` like ``create``, committing one key range at a time; True once complete.
 
         Calling it again continues with the ranges that are still pending, at most ``stop_after`` of
-        them. Ranges let each portion skip the other files of a table that is clustered by its key.
+        them, unless the rows or the definition have changed, in which case it starts anew. Ranges let
+        each portion skip the other files of a table that is clustered by its key.
         """
-        state = self._manifest.read()
-        if state.get("bounds") is None or self._segments(state).spec != spec:
+        state, source = {"overrides": {}} | self._manifest.read(), _digest(table)
+        if state.get("source") != source or self._segments(state).spec != spec:
             bounds = _key_bounds(table, spec.key, n_portions)
-            plan = {"bounds": bounds, "pending": list(range(len(bounds) + 1))}
-            state = self._manifest.commit(state, **_empty_state(table, spec) | plan)
+            plan = {"source": source, "bounds": bounds, "pending": list(range(len(bounds) + 1))}
+            state = self._manifest.commit(state, **self._empty_state(table, spec) | plan)
         for portion in state["pending"][:stop_after]:
             rows = with_search_columns(table.where(_in_portion(spec.key, state["bounds"], portion)), spec)
-            names = [*state["segments"], self._segments(state).write(rows)]
-            state = self._manifest.commit(state, segments=names, pending=state["pending"][1:])
+            name, n_rows = self._segments(state).write(rows)
+            progress = {"segments": [*state["segments"], name], "pending": state["pending"][1:]}
+            state = self._manifest.commit(state, n_rows=state["n_rows"] + n_rows, **progress)
         return not state["pending"]
 
     def make_searchable(self, spec: IndexSpec) -> SearchableTable:
@@ -98,15 +125,19 @@ class SearchableTable:
         return self
 
     def compact(self) -> SearchableTable:
-        """Fold all patches into the table; worth its cost once they hold a fair share of the rows."""
+        """Fold all patches into the table now. Writes do so once patches hold a fair share of the rows."""
         return self.make_searchable(self.spec)
 
     def drop_searchable(self) -> SearchableTable:
-        """Remove both derived columns and both indexes, if there are any, and keep the rows."""
+        """Remove both derived columns and both indexes, if there are any, and keep the rows.
+
+        Their files go at once if this run wrote them. Those of earlier runs are reported; see ``vacuum``.
+        """
         state = self._complete_state()
         if state["spec"]:
             self._replace(state, self._segments(state).read("rows"), None)
-            self.vacuum()
+            if left := self.vacuum():
+                logger.warning("%s no longer uses these folders of earlier runs: %s", self.path, ", ".join(left))
         return self
 
     def vacuum(self) -> list[str]:
@@ -152,21 +183,57 @@ class SearchableTable:
             columns = [F.col(identifier(field.name)).cast(field.dataType) for field in segments.schema]
             rows = with_search_columns(changes.where("NOT _is_delete").select(columns), segments.spec)
             touched = changes.selectExpr(f"{identifier(segments.spec.key)} AS row_key", "_version AS version")
-            patch = {segments.write(rows, touched): measures["n_keys"]}
-        state = self._manifest.commit(state, patches=state["patches"] | patch)
-        if len(state["patches"]) > MAX_PATCHES:
-            segments = self._segments(state)
-            merged = segments.write(segments.patched_rows(), segments.patched_keys())
-            self._manifest.commit(state, patches={merged: sum(segments.patches.values())})
+            name, _ = segments.write(rows, touched)
+        self._consolidate(self._manifest.commit(state, patches=state["patches"] | {name: measures["n_keys"]}))
         return measures["n_keys"]
 
+    def _consolidate(self, state: State) -> None:
+        if sum(state["patches"].values()) > MAX_PATCHED_SHARE * state["n_rows"]:
+            self.compact()
+            return
+        while len(recent := _recent_peers(state["patches"])) > MAX_PATCHES:
+            peers = replace(self._segments(state), patches=recent)
+            merged, _ = peers.write(peers.patched_rows(), peers.patched_keys())
+            older = {name: n_keys for name, n_keys in state["patches"].items() if name not in recent}
+            state = self._manifest.commit(state, patches=older | {merged: sum(recent.values())})
+
     def _replace(
         self, state: State, table: DataFrame, spec: IndexSpec | None, versions: DataFrame | None = None
     ) -> None:
-        empty = _empty_state(table, spec)
+        empty = self._empty_state(table, spec)
         rows = with_search_columns(table, spec) if spec else table.drop(*DERIVED_COLUMNS)
-        name = self._segments(empty).write(rows, versions)
-        self._manifest.commit(state, **empty | {"segments": [name], "history": [] if versions is None else [name]})
+        name, n_rows = self._segments(empty).write(rows, versions)
+        written = {"segments": [name], "n_rows": n_rows, "history": [] if versions is None else [name]}
+        self._manifest.commit(state, **empty | written)
+
+    def _empty_state(self, table: DataFrame, spec: IndexSpec | None) -> State:
+        schema = table.drop(*DERIVED_COLUMNS).schema.toNullable()
+        if spec:
+            spec.check(schema)
+        return {
+            "schema": schema.jsonValue(),
+            "spec": spec and asdict(replace(spec, dictionary=spec.dictionary and self._kept(spec.dictionary))),
+            "segments": [],
+            "n_rows": 0,
+            "patches": {},
+            "history": [],
+            "source": None,
+            "bounds": None,
+            "pending": [],
+        }
+
+    def _kept(self, dictionary: Dictionary) -> Dictionary:
+        """Copy a dictionary into the table's folder, unless it is there already, and name it relative to that."""
+        folder, own = dictionary.folder, f"{self.path}/dictionaries/"
+        if not folder.startswith(own):
+            folder = new_folder(own)
+            dictionary.entries(self._spark).write.parquet(folder)
+        return replace(dictionary, folder=folder.removeprefix(f"{self.path}/"))
+
+    def _spec(self, recorded: dict[str, Any]) -> IndexSpec:
+        if listed := recorded["dictionary"]:
+            recorded = recorded | {"dictionary": Dictionary(**listed | {"folder": f"{self.path}/{listed['folder']}"})}
+        return IndexSpec(**recorded)
 
     def _complete_state(self) -> State:
         state = self._manifest.read()
@@ -186,26 +253,23 @@ class SearchableTable:
             self._spark,
             f"{self.path}/segments",
             StructType.fromJson(state["schema"]),
-            state["spec"] and IndexSpec(**state["spec"]),
+            state["spec"] and self._spec(state["spec"]),
             state["segments"],
             state["patches"],
             state["history"],
         )
 
 
-def _empty_state(table: DataFrame, spec: IndexSpec | None) -> State:
-    schema = table.drop(*DERIVED_COLUMNS).schema.toNullable()
-    if spec:
-        spec.check(schema)
-    return {
-        "schema": schema.jsonValue(),
-        "spec": spec and asdict(spec),
-        "segments": [],
-        "patches": {},
-        "history": [],
-        "bounds": None,
-        "pending": [],
-    }
+def _recent_peers(patches: dict[str, int]) -> dict[str, int]:
+    """The latest patch and those just before it that are of no larger order of size."""
+    orders = [int(log(n_keys, MAX_PATCHES + 1) + 1e-9) for n_keys in reversed(patches.values())]
+    n_peers = len(list(takewhile(lambda order: order <= orders[0], orders)))
+    return dict(list(patches.items())[-n_peers:])
+
+
+def _digest(table: DataFrame) -> list[int]:
+    """What tells a table's content from any other, in whatever order its rows come."""
+    return list(table.selectExpr("count(*)", "bit_xor(xxhash64(to_json(struct(*))))").first())
 
 
 def _key_bounds(table: DataFrame, key: str, n_portions: int) -> list[Any]:

@@ -1,8 +1,7 @@
 """The Parquet folders behind a searchable table.
 
-A *segment* is three folders: ``rows``, ``terms`` and ``trigrams``. Entries are sorted within each
-file and never shuffled, so a term that stands in every row is spread over all files, while a lookup
-still skips all but a few pages of each.
+A *segment* is three folders: ``rows``, ``terms`` and ``trigrams``. Each file of entries holds a
+sorted range of terms or trigrams, and a small list of those ranges lets a lookup skip the other files.
 
 A *patch* is a segment of changed rows plus the keys that it ``touched``, which hide those keys in
 everything written before. A write therefore costs what it changes, not what the table holds.
@@ -10,11 +9,13 @@ everything written before. A write therefore costs what it changes, not what the
 
 from __future__ import annotations
 
+import json
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,10 +24,13 @@ from termweave.functions.sql import identifier
 from termweave.operators.index import keyed, sorted_term_entries, sorted_trigram_entries
 from termweave.operators.joins import broadcast_if_few
 from termweave.settings import IndexSpec
-from termweave.sources.files import new_folder
+from termweave.sources.files import Files, new_folder
 
 _DERIVED_SCHEMA = "search_vector map<string, array<int>>, search_text string"
 _ENTRY_SCHEMAS = {"terms": "term string, occurrences array<int>", "trigrams": "n_trigrams int, trigram string"}
+_ENTRY_KEYS = {"terms": "term", "trigrams": "trigram"}
+# The ends of a file's range are recorded, and compared, up to this many characters.
+_RANGE_CHARACTERS = 32
 
 
 @dataclass(frozen=True)
@@ -50,11 +54,22 @@ class Segments:
 
     def read(self, part: str) -> DataFrame:
         """The current 'rows', 'terms' or 'trigrams'."""
-        return self._current(part, self.names)
+        return self._current(part, self._read(part, self.names))
+
+    def entries(self, part: str, beginnings: Sequence[str]) -> DataFrame:
+        """The current 'terms' or 'trigrams', less the files in which none has one of the sorted beginnings."""
+        files, paths = Files(self.spark, self.folder), []
+        wanted = [beginning[:_RANGE_CHARACTERS] for beginning in beginnings]
+        for name in self.names:
+            ranges = json.loads(files.read_text(f"{self.folder}/{name}/{part}.json"))
+            needed = [file for file, first, last in ranges if _holds_any(first, last, wanted)]
+            folder = f"{self.folder}/{name}/{part}"
+            paths += [folder] if len(needed) == len(ranges) else [f"{folder}/{file}" for file in needed]
+        return self._current(part, self.spark.read.schema(self._schema_of(part)).parquet(*paths))
 
     def patched_rows(self) -> DataFrame:
         """The current rows that stand in patches."""
-        return self._current("rows", [])
+        return self._current("rows", self._read("rows", []))
 
     def versions(self) -> DataFrame:
         """``row_key`` and the highest ``version`` of every key that was ever touched."""
@@ -64,21 +79,27 @@ class Segments:
         """Like ``versions``, for the patches alone."""
         return _highest_versions(self._read("touched", list(self.patches)))
 
-    def write(self, rows: DataFrame, touched: DataFrame | None = None) -> str:
-        """Write rows that have their derived columns as a new segment or patch, and return its name."""
-        folder = new_folder(f"{self.folder}/")
+    def write(self, rows: DataFrame, touched: DataFrame | None = None) -> tuple[str, int]:
+        """Write rows that have their derived columns as a new segment or patch; returns its name and their number."""
+        folder, counted = new_folder(f"{self.folder}/"), Observation()
         name = folder.rpartition("/")[2]
-        rows.write.parquet(f"{folder}/rows")
+        rows.observe(counted, F.expr("count(*) AS n_rows")).write.parquet(f"{folder}/rows")
         parts = {} if touched is None else {"touched": touched}
         if self.spec:
             stored = self._read("rows", [name])
             parts["trigrams"] = sorted_trigram_entries(keyed(stored, self.spec, "search_text"))
             parts["terms"] = sorted_term_entries(keyed(stored, self.spec, "search_vector"))
-        for_each(self.spark, parts, lambda part: parts[part].write.parquet(f"{folder}/{part}"))
-        return name
+        for_each(self.spark, parts, lambda part: self._write_part(parts[part], name, part))
+        return name, counted.get["n_rows"]
 
-    def _current(self, part: str, segment_names: Sequence[str]) -> DataFrame:
-        base = self._read(part, segment_names)
+    def _write_part(self, rows: DataFrame, name: str, part: str) -> None:
+        rows.write.parquet(f"{self.folder}/{name}/{part}")
+        if part in _ENTRY_KEYS:
+            ends = (F.expr(f"left({end}({_ENTRY_KEYS[part]}), {_RANGE_CHARACTERS})") for end in ("min", "max"))
+            ranges = self._read(part, [name]).groupBy("_metadata.file_name").agg(*ends).collect()
+            Files(self.spark, self.folder).create(f"{self.folder}/{name}/{part}.json", json.dumps(ranges).encode())
+
+    def _current(self, part: str, base: DataFrame) -> DataFrame:
         if not self.patches:
             return base
         layers = self._stacked(part, "_layer").unionByName(base.selectExpr("*", "0 AS _layer"))
@@ -106,5 +127,16 @@ class Segments:
         return f"{StructType([*key, *(self.schema[c] for c in self.spec.include)]).toDDL()}, {_ENTRY_SCHEMAS[part]}"
 
 
+def _holds_any(first: str, last: str, beginnings: Sequence[str]) -> bool:
+    """Whether a string from ``first`` to ``last`` can start with one of the sorted beginnings."""
+
+    def next_from(text: str) -> Sequence[str]:
+        position = bisect_left(beginnings, text)
+        return beginnings[position : position + 1]
+
+    starts_first = any(first[:length] in next_from(first[:length]) for length in range(1, len(first)))
+    return starts_first or any(beginning <= last for beginning in next_from(first))
+
+
 def _highest_versions(touched: DataFrame) -> DataFrame:
     return touched.groupBy("row_key").agg(F.expr("max(version) AS version"))

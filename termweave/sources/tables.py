@@ -27,6 +27,9 @@ SCHEMAS = {
     "index_specs": """spec_id bigint, table_name string, weights array<struct<field: string, weight: string>>,
         analyzer string, max_length int""",
     "search_profiles": "profile string, settings string",
+    "articles": "article_id bigint, lang string, title string, body string",
+    "article_queries": "query_id bigint, lang string, query_text string",
+    "dictionary_words": "entry_id bigint, dictionary string, kind string, word string, replacement string",
 }
 
 

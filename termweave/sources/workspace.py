@@ -4,7 +4,7 @@ A result that is read more than once is written there as Parquet. That cuts its
 the loss of any executor and yields exact sizes for choosing the next join.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -41,15 +41,24 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the intermediate tables written inside the block as soon as it ends."""
+def gathered_scratch(spark: SparkSession) -> Iterator[Callable[[], None]]:
+    """Keep the intermediate tables written inside the block together; yields a function that removes them."""
     folder = scratch_folder(spark)
     token = _scoped_scratch.set(folder)
     try:
-        yield
+        yield lambda: Files(spark, folder).discard(folder)
     finally:
         _scoped_scratch.reset(token)
-        Files(spark, folder).discard(folder)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables written inside the block as soon as it ends."""
+    with gathered_scratch(spark) as remove:
+        try:
+            yield
+        finally:
+            remove()
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -61,7 +61,8 @@ def clause_starts(clause, vector):
         is_prefix = clause.ends_in_prefix and number == len(clause.terms)
         found = [known for known in vector if known.startswith(term)] if is_prefix else [term]
         places.append({position for known in found for position, _ in vector.get(known, ())})
-    return sorted(p for p in places[0] if all(p + step in others for step, others in enumerate(places)))
+    required = [(step, others) for step, others in enumerate(places) if clause.terms[step]]
+    return sorted(p for p in places[0] if all(p + step in others for step, others in required))
 
 
 def holding_groups(form, vector):

@@ -25,6 +25,19 @@ def replay_search_log(t):
     return [(request_id, mode, [hit.key for _, hit in shown]) for request_id, mode, shown in _answers(t)]
 
 
+def search_as_of_request_time(t):
+    written = {row["change_id"]: book_docs([row])[0] for row in t.changes}
+    for request in t.requests:
+        books = {doc.key: doc for doc in t.books}
+        books |= {doc.key: doc for doc in written.values() if doc.row["changed_at"] <= request["requested_at"]}
+        present = [doc for doc in books.values() if doc.row.get("op") != "delete" and not doc.row["deleted_at"]]
+        in_shop = [doc for doc in present if doc.row["shop_id"] == request["shop_id"]]
+        skipped, last, needed = engine.window(20, request["per_page"], request["page"])
+        mode, hits = engine.answer(request["query_text"], in_shop, needed=needed)
+        shown = hits[skipped:last]
+        yield request["request_id"], mode, [hit.key for hit in shown], sum("op" in hit.row for hit in shown)
+
+
 def stream_search_requests(t):
     return [(request_id, place, hit.key, hit.score) for request_id, _, shown in _answers(t) for place, hit in shown]
 

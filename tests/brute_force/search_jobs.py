@@ -1,7 +1,10 @@
 """Expected rows of the jobs that run whole searches and report on their hits."""
 
 import math
+import re
+import unicodedata
 from collections import Counter
+from itertools import groupby
 
 from tests.brute_force import engine, match_jobs, records, text
 from tests.brute_force.engine import Config, answer, half_up
@@ -24,6 +27,62 @@ def search_books(t):
         yield from ((query_id, p, h.key, h.score, mode, h.row["title"], h.row["author"]) for p, h in _places(hits[:20]))
 
 
+def search_with_pattern_filters(t):
+    tests = [
+        ("author", lambda value: value[-2:-1] != "a"),
+        ("title", lambda value: "é" in value.lower()),
+        ("status", lambda value: not value.lower().startswith("act")),
+        ("title", lambda value: re.search("[0-9][0-9]", value)),
+        ("author", lambda value: re.match(r"[a-hA-H]\.", value)),
+        ("summary", lambda value: "?" not in value and "!" not in value),
+        ("subtitle", lambda value: not value.startswith(tuple("aeoAEO"))),
+    ]
+    corpora = [[doc for doc in t.live if doc.row[field] is not None and test(doc.row[field])] for field, test in tests]
+    corpora += [[d for d in t.live if d.row["status"] != "active"], [d for d in t.live if d.row["genre"] is None]]
+    for number, corpus in enumerate(corpora, 1):
+        for query_id, query in t.book_queries:
+            hits = answer(query, corpus)[1]
+            yield from ((number, query_id, place, h.key, h.score, len(hits)) for place, h in _places(hits[:20]))
+
+
+def search_with_stored_settings(t):
+    configs = {
+        (1, "books"): Config(rank_function="cover_density"),
+        (1, "tracks"): TRACK_CONFIG,
+        (2, "books"): Config(rank_function="cover_density", fts_weight=1.5, trigram_threshold=0.45),
+        (2, "tracks"): Config(query_strategy="hybrid", fts_weight=1.5, trigram_threshold=0.2),
+    }
+    for (run, name), config in configs.items():
+        queries, corpus = (t.book_queries, t.live) if name == "books" else (t.track_queries, t.tracks)
+        for query_id, query in queries:
+            shown = _places(answer(query, corpus, config)[1][:20])
+            yield from ((run, name, query_id, place, str(hit.key), hit.score) for place, hit in shown)
+
+
+def _shown_runs(stored, query):
+    """(text as shown, whether it is a word, whether it is marked) for each run of a stored text."""
+    typed = text.prefix_form(query)
+    prefix = text.form_prefix(typed) or " "
+    sought = text.form_terms([[c for c in group if not c.negated] for group in text.web_form(query)] + typed)
+    for is_word, characters in groupby(stored or "", lambda c: unicodedata.category(c).startswith(("L", "N", "Mn"))):
+        run = "".join(characters)
+        is_marked = is_word and any(term in sought or term.startswith(prefix) for term in text.terms(run))
+        yield f"<b>{run}</b>" if is_marked else run, is_word, is_marked
+
+
+def highlight_hits(t):
+    for query_id, query in t.book_queries:
+        for place, hit in _places(t.default_answer(query)[1][:20]):
+            runs = list(_shown_runs(hit.row["summary"], query))
+            words = [number for number, run in enumerate(runs) if run[1]]
+            marks = [runs[number][2] for number in words]
+            start = max(range(max(len(words) - 34, 1)), key=lambda first: sum(marks[first : first + 35]))
+            best = words[start : start + 35]
+            snippet = "".join(run[0] for run in runs[best[0] : best[-1] + 1]) if words else None
+            title = "".join(run[0] for run in _shown_runs(hit.row["title"], query))
+            yield query_id, place, hit.key, title, snippet, sum(marks)
+
+
 def _page(t, query, page):
     if text.route(query) != "full":
         mode, hits = t.default_answer(query)

@@ -31,6 +31,7 @@ def words(text):
 
 @cache
 def terms(text, analyzer="simple_unaccent"):
+    """An analyzer may also be a function, which gives None for a stop word."""
     if callable(analyzer):
         return tuple(analyzer(text or ""))
     return tuple(words((text or "").lower() if analyzer == "simple" else fold(text or "")))
@@ -45,6 +46,7 @@ def vector(row, weights, analyzer="simple_unaccent"):
             occurrences, position = kept.setdefault(term, []), min(count, 16383)
             if len(occurrences) < 256 and (not occurrences or occurrences[-1][0] != position):
                 occurrences.append((position, letter))
+    kept.pop(None, None)
     return kept
 
 
@@ -122,6 +124,11 @@ def _items(query):
         at = end
 
 
+def _trimmed(found):
+    kept = [number for number, term in enumerate(found) if term]
+    return found[kept[0] : kept[-1] + 1] if kept else ()
+
+
 @cache
 def web_form(query, analyzer="simple_unaccent"):
     items, groups, after_separator = list(_items(query or "")), [[]], False
@@ -129,21 +136,21 @@ def web_form(query, analyzer="simple_unaccent"):
         after_separator = item.lower() == "or" and 0 < number < len(items) - 1 and not after_separator
         if after_separator:
             groups.append([])
-        elif terms(item, analyzer):
-            groups[-1].append(Clause(terms(item, analyzer), item.startswith("-")))
+        elif any(terms(item, analyzer)):
+            groups[-1].append(Clause(_trimmed(terms(item, analyzer)), item.startswith("-")))
     return [group for group in groups if group]
 
 
 @cache
 def prefix_form(query, analyzer="simple_unaccent"):
     pieces = cleaned(query or "").split(" ")
-    clauses = [Clause(terms(piece, analyzer), False, n == len(pieces)) for n, piece in enumerate(pieces, 1)]
-    clauses = [clause for clause in clauses if clause.terms]
+    cut = [(terms(piece, analyzer), n == len(pieces)) for n, piece in enumerate(pieces, 1)]
+    clauses = [Clause(_trimmed(found), False, is_last and bool(found[-1])) for found, is_last in cut if any(found)]
     return [clauses] if clauses else []
 
 
 def form_terms(form):
-    return {term for group in form for clause in group for term in clause.terms}
+    return {term for group in form for clause in group for term in clause.terms} - {None}
 
 
 def form_prefix(form):

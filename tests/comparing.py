@@ -3,11 +3,11 @@
 import math
 from inspect import getmembers, isfunction
 
-from tests.brute_force import index_jobs, match_jobs, request_jobs, search_jobs
+from tests.brute_force import index_jobs, language_jobs, match_jobs, request_jobs, search_jobs
 
 EXPECTED = {
     name: function
-    for module in (index_jobs, match_jobs, search_jobs, request_jobs)
+    for module in (index_jobs, language_jobs, match_jobs, search_jobs, request_jobs)
     for name, function in getmembers(module, isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

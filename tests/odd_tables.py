@@ -95,7 +95,8 @@ def _changes(rng):
         row = {"book_id": book_id} if op == "delete" else _book(rng, book_id)
         row |= {"title": None} if rng.random() < 0.1 else {}
         received_at = START + timedelta(minutes=rng.randrange(5000))
-        changes.append(row | {"change_id": change_id, "op": op, "changed_at": START, "received_at": received_at})
+        changed_at = START + timedelta(seconds=50 * change_id + 1500 * (change_id % 4 == 0))
+        changes.append(row | {"change_id": change_id, "op": op, "changed_at": changed_at, "received_at": received_at})
     return changes + rng.sample(changes, 15)
 
 
@@ -109,6 +110,9 @@ def _feed(rng):
         '{"x": {"title": "a"}}', '{"title": 1, "title": "last"}', '{"title": "first", "title": null}',
         '{"title": "a", "author": 1.5}', '{"title": "a", "summary": {}}', '{"title": "a", "subtitle": false}',
         '{"title": "a", "x": {"y": 1, "y": 2}, "_digest": 3}', '{"\\u0074itle": "\\u00e9\\n"}', '{"title": "a"} // b',
+        '{"title":"x","summary":{"a":1,"a":2}}', '{"title":{"a":1,"a":2}}', '{"title":{"a":1,"a":2},"title":"ok"}',
+        '{"title": "null", "author": "say \\"null\\" \\\\"}', '{"title": "a", null: 1}', '{"title": "a null}',
+        '{"title": "a", "x": nullnull}', '{"title": "nulls", "author": null}', '{"title": "{}", "x": 1e999}',
     ]
     for member in ("title", "author", "summary"):
         payloads += [json.dumps({"title": "a", member: "📘" * length}) for length in (255, 256)]
@@ -223,11 +227,45 @@ def _profiles():
         "strict": '{"trigram_function": "strict_word_similarity", "trigram_threshold": 1, "prefix_fast_path": false}',
         "zero": '{"trigram_threshold": 0, "prefix_fast_path": 1}',
         "heavy": '{"rank_weights": [1, 1, 1, 2, true, "3"]}',
+        "nested": '{"fts_weight":5,"trigram_weight":{"a":1,"a":2},"rank_function":"x","prefix_fast_path":"false"}',
         "masked": '{"rank_normalization": 64, "rank_weights": []}',
     }
     return [{"profile": name, "settings": settings} for name, settings in profiles.items()]
 
 
+def _dictionary_words():
+    entries = [
+        *(("en", "stop", word, None) for word in ("The", "the", "of", "or", "it", "it's", " red", None, "")),
+        *(("de", "stop", word, None) for word in ("der", "fu\u0308r", "UND")),
+        ("de", "synonym", "haus", "rot"), ("EN", "stop", "fox", None), (None, "stop", "fox", None),
+        ("books", "stop", "A", None), ("books", "stop", "or!", "unread"), ("books", "synonym", "a", "red"),
+        ("books", "synonym", "Foxes", "FÓX"), ("books", "synonym", "lane", "street"), ("books", "synonym", "an", "a"),
+        ("books", "synonym", "street", "lane"), ("books", "stop", "s", None), ("books", "Stop", "red", None),
+        ("books", "stop", "old lane", None), ("books", "synonym", "old", "red fox"), ("books", "synonym", "42", None),
+        ("books", None, "fox", None), ("books", "stop", None, None),
+    ]
+    columns = ("entry_id", "dictionary", "kind", "word", "replacement")
+    return [dict(zip(columns, (entry_id, *entry))) for entry_id, entry in enumerate(entries)]
+
+
+def _sentence(rng, most_words, *marks):
+    words = """pony ponies hop hops hopping fence fences fenced skies generously the The of or it's red Häuser
+        Ha\u0308usern Haus Ergebnisse Ergebnis Straße strassen der für fur und 42 façades""".split()
+    return " ".join(rng.choice(["", "", *marks]) + word for word in rng.choices(words, k=rng.randint(0, most_words)))
+
+
+def _articles(rng):
+    languages = ["en", "en", "de", "de", "EN", None]
+    texts = [(_sentence(rng, 3) or None, _sentence(rng, 15) or None) for _ in range(120)]
+    articles = [{"lang": rng.choice(languages), "title": title, "body": body} for title, body in texts]
+    articles += [{"lang": "en", "title": "hop the", "body": "fence " + "the " * 16380 + "ponies hop"}]
+    queries = ['"hop of fences"', '"the hop"', "der und", None, *(_sentence(rng, 4, "", "-", '"') for _ in range(90))]
+    return {
+        "articles": [row | {"article_id": n} for n, row in enumerate(articles)],
+        "article_queries": [{"query_id": n, "lang": languages[n % 6], "query_text": q} for n, q in enumerate(queries)],
+    }
+
+
 def all_tables(seed=7):
     """The rows of every input table."""
     rng = random.Random(seed)
@@ -247,6 +285,8 @@ def all_tables(seed=7):
         "judgments": _judgments(rng, books),
         "index_specs": _index_specs(),
         "search_profiles": _profiles(),
+        "dictionary_words": _dictionary_words(),
+        **_articles(rng),
     }
 
 

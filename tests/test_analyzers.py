@@ -1,31 +1,36 @@
-"""The English analyzer, the tokenizer with token classes, and worked examples of the plain functions."""
+"""The stemmers and stop words, the tokenizer with token classes, and worked examples of the plain functions."""
 
 import random
 
 import pytest
 
-from termweave.functions import analyzers, english, query_forms, trigrams
+from termweave.functions import analyzers, query_forms, stemming, trigrams
 from termweave.jobs.book_search import search_with_token_classes
 from termweave.jobs.document_search import search_stemmed_language
 from termweave.jobs.text_analysis import tokenize_with_token_classes
 from tests import odd_tables
-from tests.brute_force import engine
+from tests.brute_force import engine, stemmers
 from tests.brute_force import text as plain
 from tests.comparing import assert_same_rows
 
-# Words from Porter's paper, each followed by its stem after all steps.
-STEMS = """caresses caress ponies poni ties ti caress caress cats cat feed feed agreed agre plastered plaster bled bled
+# Words, each followed by its stem as worked out by hand from the rules.
+STEMS = """caresses caress ponies poni ties tie caress caress cats cat feed feed agreed agre plastered plaster bled bled
     motoring motor sing sing conflated conflat troubled troubl sized size hopping hop tanned tan falling fall
     hissing hiss fizzed fizz failing fail filing file happy happi sky sky relational relat conditional condit
     rational ration valenci valenc hesitanci hesit digitizer digit conformabli conform radicalli radic
     differentli differ vileli vile analogousli analog vietnamization vietnam predication predic operator oper
     feudalism feudal decisiveness decis hopefulness hope callousness callous formaliti formal sensitiviti sensit
-    sensibiliti sensibl triplicate triplic formative form formalize formal electriciti electr electrical electr
+    sensibiliti sensibl triplicate triplic formative format formalize formal electriciti electr electrical electr
     hopeful hope goodness good revival reviv allowance allow inference infer airliner airlin gyroscopic gyroscop
     adjustable adjust defensible defens irritant irrit replacement replac adjustment adjust dependent depend
-    adoption adopt homologou homolog communism commun activate activ angulariti angular homologous homolog
+    adoption adopt communism communism activate activ angulariti angular homologous homolog
     effective effect bowdlerize bowdler probate probat rate rate cease ceas controll control roll roll
-    generalizations gener oscillators oscil element element agreement agreement opinion opinion syzygy syzygi""".split()
+    generalizations general oscillators oscil element element agreement agreement opinion opinion syzygy syzygi
+    generously generous skies sky façades façad dying die news news outings outing gas gas gaps gap say say
+    ahhhing ahhh ahhhhhhhhhhhhing ahhhhhhhhhhhh""".split()
+GERMAN_STEMS = """häusern haus ergebnisse ergebnis beobachtet beobachtet straße strass bauer bau treue treu
+    aufeinanderfolgenden aufeinanderfolg kategorie kategori kategorischen kategor katers kat kätzchen katzch
+    freundlichkeit freundlich schönheit schonheit kleinsten klein erledigung erled ist ist""".split()
 
 
 @pytest.fixture(scope="module")
@@ -37,10 +42,31 @@ def evaluate(spark):
     return on_texts
 
 
-def test_stems(evaluate):
-    expected = dict(zip(STEMS[::2], STEMS[1::2]))
-    expected[", ".join(expected)] = ", ".join(expected.values())
-    assert evaluate(english.stems("text"), expected) == expected
+@pytest.mark.parametrize(("stemmer", "words"), [(stemming.english, STEMS), (stemming.german, GERMAN_STEMS)])
+def test_stems(evaluate, stemmer, words):
+    expected = dict(zip(words[::2], words[1::2]))
+    assert evaluate(stemmer("text"), expected) == expected
+
+
+@pytest.mark.parametrize("language", ["english", "german"])
+def test_coined_words_get_the_stems_of_the_written_out_rules(evaluate, language):
+    rng, suffixes = random.Random(8), stemmers.SUFFIXES[language]
+    starts = ["".join(rng.choices("aeiouuyybdlnstwxäßç𐐨7", k=rng.randint(0, 7))) for _ in range(20_000)]
+    words = {start + "".join(rng.choices(suffixes, k=rng.randint(0, 3))) for start in starts}
+    expected = {word: getattr(stemmers, language)(word) for word in words}
+    assert evaluate(getattr(stemming, language)("text"), words) == expected
+
+
+def test_german_search_keeps_the_places_of_supplied_stop_words(spark, tmp_path):
+    documents = ["Häuser am Fluss", "Haus Fluss", "Häusern über Flüssen"]
+    passages = ['"haus am fluss" -nie -nirgends', '"haus fluss" -nie -nirgends']
+    tables = {
+        "documents": [{"doc_id": n, "text": own} for n, own in enumerate(documents)],
+        "benchmark": [{"item_id": n, "text": own} for n, own in enumerate(passages)],
+    }
+    stop_words = spark.createDataFrame([("AM",)], "word string")
+    hits = search_stemmed_language(spark, odd_tables.write(spark, tmp_path, tables), "german", stop_words).collect()
+    assert sorted((hit.item_id, hit.doc_id) for hit in hits) == [(0, 0), (0, 2), (1, 1)]
 
 
 def test_english_search_ignores_stop_words_and_inflection(spark, tmp_path):
@@ -59,7 +85,7 @@ def test_english_search_equals_a_brute_force_search_over_known_stems(spark, tmp_
     stems, rng = dict(zip(STEMS[:30:2], STEMS[1:30:2])), random.Random(4)
 
     def analyzer(own):
-        return [stems[word] for word in plain.terms(own) if word not in ("the", "of", "or")]
+        return [None if word in ("the", "of", "or") else stems[word] for word in plain.terms(own)]
 
     def sentence(most_words, *marks):
         chosen = rng.choices([*stems, "The", "of", "or"], k=rng.randint(0, most_words))
@@ -103,14 +129,35 @@ def test_token_classes(spark, tmp_path):
         (6, "ann.lee@example.org", "email", "C"),
         (7, "see", "word", "C"),
         (8, "https://example.com/a?b=1", "url", "C"),
-        (9, "example.com", "host", "C"),
-        (10, "example.net", "host", "C"),
-        (11, "3", "integer", "C"),
-        (12, "4.5", "decimal", "C"),
-        (13, "1.2.3", "version", "C"),
+        (9, "example.com/a?b=1", "url", "C"),
+        (10, "example.com", "host", "C"),
+        (11, "example.net", "host", "C"),
+        (12, "3", "integer", "C"),
+        (13, "4.5", "decimal", "C"),
+        (14, "1.2.3", "version", "C"),
     ]
 
 
+def test_addresses_of_any_length_stay_whole_and_near_misses_stay_cheap(evaluate):
+    # The addresses are made up for the test.
+    whole = ["a." * 20_000 + "example", "x" * 80 + "@example." + "y" * 30, "s" * 20 + "://example.com/a"]
+    near_misses = ["a." * 50_000, "a--" * 50_000, "a_" * 50_000]
+    first_terms = evaluate(f"{analyzers.terms('text', 'token_classes')}[0]", whole + near_misses)
+    assert first_terms == dict(zip(whole, whole)) | dict.fromkeys(near_misses, "a")
+
+
+def test_unfinished_addresses_and_compounds_find_their_rows(spark, tmp_path):
+    # The addresses are made up for the test.
+    titles = ["A well-known fact", "ann@example.org", "See https://example.com/docs/a"]
+    queries = {"well-kno": 0, "ann@exam": 1, "https://example.com/do": 2, "example.com/docs/a": 2, "see example.c": 2}
+    tables = {
+        "books": [{"book_id": n, "title": title} for n, title in enumerate(titles)],
+        "book_queries": [{"query_id": n, "query_text": query} for n, query in enumerate(queries)],
+    }
+    hits = search_with_token_classes(spark, odd_tables.write(spark, tmp_path, tables)).collect()
+    assert sorted((hit.query_id, hit.book_id) for hit in hits) == list(enumerate(queries.values()))
+
+
 def test_searching_with_token_classes_tells_addresses_from_their_words(spark, tmp_path):
     # The address is made up for the test.
     titles = ["ann@example.org", "ann example org", "<b>well-known</b> 3.5", "well known 3 5 bold"]

@@ -5,13 +5,15 @@ from itertools import combinations
 
 import pytest
 
-from termweave.concurrency import for_each
+from termweave.concurrency import for_each, for_each_row
+from termweave.functions.conditions import Fields
 from termweave.jobs.catalog import all_jobs
 from termweave.jobs.corpora import track_queries
-from termweave.operators import batch, joins, ordering, substring, trigram_lookup
+from termweave.operators import batch, joins, ordering, selectivity, substring, trigram_lookup
 from termweave.operators.components import connected_components
 from termweave.operators.similarity_join import SimilarityGraph
 from termweave.plans import results
+from termweave.sources.tables import SCHEMAS
 from tests.brute_force import text
 from tests.brute_force.tables import Tables
 from tests.comparing import EXPECTED, assert_same_rows
@@ -19,7 +21,7 @@ from tests.comparing import EXPECTED, assert_same_rows
 SIZE_DEPENDENT_JOBS = """apply_book_changes cluster_similar_tracks export_search_results filter_by_comparisons
     match_substring paginate_books replay_search_log run_saved_searches score_judged_pairs search_hybrid
     search_tracks_ordered similar_track_pairs spelling_suggestions stream_query_traffic stream_typing_sessions
-    typo_recovery""".split()
+    typo_recovery filter_by_value_lists search_custom_dictionary search_with_pattern_filters""".split()
 
 
 @pytest.fixture(scope="module")
@@ -75,6 +77,40 @@ def test_a_hot_join_key_is_spread_over_the_tasks(large):
     assert max(sizes) < 900 / 3
 
 
+def test_a_broad_search_is_spread_over_the_tasks(large):
+    queries = batch.QueryBatch.of(large.sql("SELECT 'broad' AS query_text"))
+    search_no = queries.searches.first().search_no
+    pairs = large.range(900).selectExpr("id AS row_key", f"{search_no}L + id div 999 AS search_no")
+    tasks = queries.with_search(pairs, 900, "route").selectExpr("spark_partition_id() AS task", "route")
+    assert max(row[-1] for row in tasks.groupBy("task", "route").count().collect()) < 900 / 3
+
+
+def test_filters_on_values_meet_only_those_rows_and_compare_all_decimals(large, monkeypatch):
+    fields, joined = Fields(texts=("name",), numbers=("rate",), scale=9), []
+    table = large.range(900).selectExpr("id", "1L AS shop_id", "string(id) AS name", "id * 0.000000001 AS rate")
+    searches = [
+        *({"search_id": n, "where_ins": [("rate", [f"0.000000{n:03}", "0.0000000005"])]} for n in range(50)),
+        *({"search_id": 50 + n, "where_not_ins": [("name", ["0", str(n + 1)])]} for n in range(50)),
+    ]
+    requests = large.createDataFrame(searches, SCHEMAS["saved_searches"])
+    monkeypatch.setattr(selectivity, "salted_join", lambda *how: joined.append(joins.salted_join(*how)) or joined[-1])
+    asked = requests.selectExpr("search_id", "1L AS shop_id", f"{fields.value_lists()} AS conditions")
+    counted = selectivity.passing_rows(asked, table, fields, "shop_id", "id")
+    expected = [*((n, 1, n) for n in range(50)), *((50 + n, 898, 1 + (n == 0)) for n in range(50))]
+    assert_same_rows(counted.select("search_id", "n_passing", "first_key").collect(), expected)
+    assert joined[0].count() <= 6 * len(searches)
+
+
+def test_any_number_of_definitions_is_worked_through(spark):
+    assert sorted(for_each_row(spark.range(1100), lambda row: row.id)) == list(range(1100))
+
+
+def test_places_have_one_type_however_they_are_numbered(large):
+    rows, order = large.range(3).selectExpr("id", "0 AS bucket"), [ordering.order_by("id")]
+    for limit in (2, None):
+        assert ordering.with_places(rows, ["bucket"], order, limit).dtypes[-1] == ("place", "bigint")
+
+
 def test_a_group_that_spans_many_tasks_is_numbered_without_gaps(large):
     rows = large.range(3000).selectExpr("id", "if(id % 5 = 0, id % 3 + 1, 0) AS bucket", "id % 2 AS score")
     numbered = ordering.with_places(rows, ["bucket"], ordering.best_first("score", "id")).collect()

@@ -1,18 +1,20 @@
 """What reaches the file scans, and which joins are planned."""
 
 import re
+from pathlib import Path
 
 import pytest
 
-from termweave import Settings, trashed
+from termweave import IndexSpec, Paging, SearchableTable, Settings, search, trashed
 from termweave.jobs.corpora import stored_table
 from termweave.jobs.indexing import book_term_index, look_up_term
-from termweave.operators import batch
+from termweave.operators import batch, fulltext, term_lookup
 from termweave.operators.batch import QueryBatch
 from termweave.operators.fulltext import BOTH_FORMS
 from termweave.operators.fuzzy import fuzzy_hits
 from termweave.operators.ordering import best_first, with_places
 from termweave.operators.term_lookup import candidate_pairs
+from termweave.sources import workspace
 
 
 @pytest.fixture(scope="module")
@@ -25,6 +27,23 @@ def one_query(spark):
     return QueryBatch.of(spark.sql("SELECT 'red fox' AS query_text"))
 
 
+@pytest.fixture(scope="module")
+def wide_index(spark, tmp_path_factory):
+    """3,000 rows that all hold 'red fox', in a table whose entries fill several files."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    own_words = " || ".join(f"' {letter}' || id" for letter in "abcdeghijk")
+    texts = "if(id < 500, 'red fox', '') AS title", f"'red fox' || {own_words} AS body"
+    rows = session.range(3000).selectExpr("id", *texts)
+    folder = str(tmp_path_factory.mktemp("wide"))
+    SearchableTable(session, folder).create(rows, IndexSpec("id", {"title": "A", "body": "D"}))
+    return SearchableTable(spark, folder).index()
+
+
+def queries_of(spark, *texts):
+    return spark.createDataFrame([(text,) for text in texts], "query_text string").coalesce(1)
+
+
 @pytest.fixture
 def plan(capsys):
     def of(frame):
@@ -59,3 +78,28 @@ def test_a_prefix_lookup_in_the_written_term_index_reaches_the_scan(spark, odd_d
     found = look_up_term(spark, str(tmp_path), "foxg", as_prefix=True)
     assert "StringStartsWith(term,foxg)" in plan(found)
     assert {row.term for row in found.collect()} == {"foxglove"}
+
+
+def test_a_batch_skips_files_and_offers_each_wanted_entry_once(spark, wide_index):
+    texts = [f"{letter}{number}" for letter in "bk" for number in range(100, 160)]
+    queries = QueryBatch.of(queries_of(spark, *texts))
+    offered = term_lookup.offered_entries(wide_index, queries, term_lookup.probes_of(queries, BOTH_FORMS))
+    assert not queries.is_tiny and len(offered.inputFiles()) <= len(wide_index.terms.inputFiles()) / 2
+    assert offered.count() == offered.select("term").distinct().count() == 11 * len(texts)
+
+
+@pytest.mark.parametrize(("strategy", "most_rows"), [("adaptive", 3 * 5 + 6), ("hybrid", 3 * 1100)])
+def test_a_first_page_writes_only_hits_that_can_reach_it(spark, wide_index, monkeypatch, strategy, most_rows):
+    monkeypatch.setattr(workspace, "_written_to", written := {})
+    queries = queries_of(spark, "red", "red fox", '"red fox"')
+    results = search(wide_index, queries, Settings(strategy), paging=Paging(5, total_count=True))
+    assert [hit.total for hit in results.hits().collect()] == [3000] * 15
+    assert sum(table.count() for table in written) <= most_rows
+    results.release()
+    assert not any(Path(folder.removeprefix("file:")).exists() for folder in written.values())
+
+
+def test_an_unranked_search_computes_no_rank(wide_index, monkeypatch):
+    monkeypatch.delattr(fulltext, "with_proximity")
+    monkeypatch.delattr(term_lookup, "term_value")
+    assert search(wide_index, "red fox", ranked=False).matches().count() == 3000

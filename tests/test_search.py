@@ -101,6 +101,17 @@ def test_each_request_can_bring_its_own_filter(spark, index):
         (lambda: trashed("only"), 1),
         (lambda: compare("id", ">=", 120), 5),
         (lambda: compare("title", "like", "Maple%"), 2),
+        (lambda: compare("author", "not like", "writer _"), 2),
+        (lambda: compare("title", "ilike", "ZÜ\\R%"), 1),
+        (lambda: compare("author", "not ilike", "KEEP"), 25),
+        (lambda: compare("author", "~", "e{2}|^d"), 1),
+        (lambda: compare("title", "~*", "ÃO"), 1),
+        (lambda: compare("author", "!~", "[0-9]"), 2),
+        (lambda: compare("author", "!~*", "^k"), 25),
+        (lambda: compare("author", "!~", None), 0),
+        (lambda: compare("author", "not like", None), 0),
+        (lambda: compare("author", "is distinct from", "Keep"), 34),
+        (lambda: compare("author", "is not distinct from", None), 9),
         (lambda: equals("author", None), 0),
         (lambda: equals("author", "' OR true OR '"), 0),
         (lambda: one_of("author", ["Keep", "Drop"]), 2),
@@ -143,12 +154,15 @@ def test_column_names_need_not_be_plain_or_unused(spark):
     table = spark.createDataFrame([("k1", "red fox", 2), ("k2", "red hen", 1)], ["the key", "a.b", "score"])
     results = search(Index.of(table, IndexSpec("the key", {"a.b": "A"})), "red", order=[order_by("score")])
     assert [hit["the key"] for hit in results.hits("a.b").orderBy("place").collect()] == ["k2", "k1"]
+    rows = results.rows()
+    assert len(set(rows.columns)) == len(rows.columns) and [row.row_score for row in rows.collect()] == [1, 2]
 
 
 @pytest.mark.parametrize(
     "mistake",
     [
         lambda index: compare("id", "; DROP", 1),
+        lambda index: compare("title", "~*", "(unclosed"),
         lambda index: trashed("sometimes"),
         lambda index: order_by("id", "sideways"),
         lambda index: search(index, "x", scope=["author"]),
