@@ -231,11 +231,12 @@ def _without_spans(docs: pa.RecordBatch, window: int) -> pa.RecordBatch:
         if spans:
             content, edges = text.as_py(), [0, *(edge for span in spans for edge in span), None]
             remainders.append(b"".join(content[start:stop] for start, stop in zip(edges[::2], edges[1::2])))
+    kept = pc.replace_with_mask(docs["bytes"], docs["starts"].is_valid(), pa.array(remainders, docs["bytes"].type))
     return pa.record_batch(
         {
             "id": docs["id"],
             "n_bytes": pc.binary_length(docs["bytes"]).cast(pa.int64()),
             "spans": pa.array(all_spans, pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()}))),
-            "kept": pc.replace_with_mask(docs["bytes"], docs["starts"].is_valid(), pa.array(remainders, docs["bytes"].type)),
+            "kept": kept,
         }
     )

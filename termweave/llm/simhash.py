@@ -68,8 +68,8 @@ def near_duplicates(
         largest_group="coalesce(max(n_copies), 0)",
     )
     nodes = distinct.select("fingerprint", "node")
-    roots = connected_components(close_links(nodes, max_distance, max_bucket))
-    classes, _ = settle(nodes.join(roots, "node", "left").selectExpr("fingerprint", "coalesce(root, node) AS component_id"))
+    rooted = nodes.join(connected_components(close_links(nodes, max_distance, max_bucket)), "node", "left")
+    classes, _ = settle(rooted.selectExpr("fingerprint", "coalesce(root, node) AS component_id"))
     return lookup_join(members, classes, ["fingerprint"], measures["largest_group"]).selectExpr(
         f"id AS {identifier(id_col)}", "fingerprint", "component_id"
     )

@@ -179,7 +179,9 @@ class TokenStore:
         )
 
 
-def _write_shards(texts: DataFrame, address: str, tokenizer: TokenizerSpec, id_type: str, shard_tokens: int) -> DataFrame:
+def _write_shards(
+    texts: DataFrame, address: str, tokenizer: TokenizerSpec, id_type: str, shard_tokens: int
+) -> DataFrame:
     """Write the ids in key order; returns each ``key`` with its ``file``, ``offset`` and ``n_tokens``."""
 
     def write_ids(batches: Batches) -> Batches:

@@ -83,8 +83,9 @@ def top_k_inner_products(
 
 
 def _in_blocks(rows: DataFrame, id_col: str, vector_col: str, block_rows: int) -> tuple[DataFrame, int]:
+    vector = f"CAST({identifier(vector_col)} AS array<bigint>) AS vector"
     vectors, measures = settle(
-        rows.selectExpr(f"bigint({identifier(id_col)}) AS id", f"CAST({identifier(vector_col)} AS array<bigint>) AS vector")
+        rows.selectExpr(f"bigint({identifier(id_col)}) AS id", vector)
         .where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
         .groupBy("id")
         .agg(F.min("vector").alias("vector"))

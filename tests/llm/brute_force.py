@@ -76,7 +76,7 @@ def top_products(queries, candidates, k):
     """Rows of (query, rank, candidate, score) for two dicts of vectors."""
     rows = []
     for query, weights in queries.items():
-        scores = {key: sum(a * b for a, b in zip(weights, vector)) for key, vector in candidates.items() if key != query}
-        best = sorted(scores, key=lambda key: (-scores[key], key))[:k]
+        scores = {key: sum(a * b for a, b in zip(weights, vector)) for key, vector in candidates.items()}
+        best = sorted(scores.keys() - {query}, key=lambda key: (-scores[key], key))[:k]
         rows += [(query, rank, key, scores[key]) for rank, key in enumerate(best, 1)]
     return rows

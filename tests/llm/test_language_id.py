@@ -27,7 +27,8 @@ def tree_of(texts, order):
 
 
 def exact_bits(counts, data, order):
-    return [-np.log2(brute_force.ppm_probability(counts, data[max(at - order, 0) : at], b)) for at, b in enumerate(data)]
+    contexts = (data[max(at - order, 0) : at] for at in range(len(data)))
+    return [-np.log2(brute_force.ppm_probability(counts, context, byte)) for context, byte in zip(contexts, data)]
 
 
 @pytest.fixture(scope="module")

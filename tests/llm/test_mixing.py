@@ -61,7 +61,8 @@ def test_unreachable_targets_get_the_least_squares_rates(docs, model):
 
 def test_rows_that_share_an_id_are_one_document(odd_docs, odd_rows, model):
     rates = mix_domains(odd_docs, model, domain_col=None, tolerance=0.05).rates.collect()
-    n_words = {key: sum(len((text or "").encode().split()) for own, text in odd_rows if own == key) for key, _ in odd_rows}
+    sizes = [(key, len((text or "").encode().split())) for key, text in odd_rows]
+    n_words = {key: sum(size for own, size in sizes if own == key) for key, _ in sizes}
     assert {row.doc_id: row.n_tokens for row in rates} == n_words and len(rates) == len(n_words)
 
 

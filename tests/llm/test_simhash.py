@@ -45,11 +45,13 @@ def test_odd_documents_get_the_brute_force_groups(odd_docs, odd_rows):
 def test_crowded_buckets_lose_no_link(spark, max_distance, max_bucket):
     rng = random.Random(3)
     centres = [rng.getrandbits(64) for _ in range(3)]
-    values = {rng.choice(centres) ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(0, 5))) for _ in range(500)}
+    errors = [sum(1 << bit for bit in rng.sample(range(64), rng.randint(0, 5))) for _ in range(500)]
+    values = {rng.choice(centres) ^ error for error in errors}
     fingerprints = {node: value - 2**63 for node, value in enumerate(values)}
     nodes = spark.createDataFrame([row[::-1] for row in fingerprints.items()], "fingerprint bigint, node bigint")
     found = dict(connected_components(close_links(nodes, max_distance, max_bucket)).collect())
-    assert found == {node: root for node, root in brute_force.components(fingerprints, max_distance).items() if node != root}
+    roots = brute_force.components(fingerprints, max_distance)
+    assert found == {node: root for node, root in roots.items() if node != root}
 
 
 def test_the_query_reports_fingerprints_in_hexadecimal(spark, sample_dir):
