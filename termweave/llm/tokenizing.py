@@ -1,15 +1,17 @@
 """Token ids of whole texts from a ``tokenizers`` file, with each distinct word encoded only once."""
 
 import os
+import re
+import struct
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
-from termweave.llm.tasks import binary_array, flat_bytes, offsets_of, slices_of_about
+from termweave.llm.tasks import binary_array, flat_bytes, slices_of_about
 
 ID_TYPE = np.dtype("<u4")
 
@@ -17,17 +19,18 @@ ID_TYPE = np.dtype("<u4")
 MAX_REMEMBERED_WORDS = 1_000_000
 MAX_REMEMBERED_BYTES = 64 * 2**20
 
-_BYTES_PER_STEP = 2**21
-_WORDS_PER_CALL = 256
+_BYTES_PER_STEP = 2**22
+_MARKS = b'!"#$%&)*,.:;?'
+_LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
 
 
 @dataclass(frozen=True)
 class TokenizerSpec:
     """How documents become ids: a tokenizer file that every executor can read, and the id that ends each one.
 
-    With ``by_words``, texts are cut before the white space after a word and between a letter and a
-    following full stop or comma, and the ids of such pieces are remembered. That gives the ids of the
-    whole text for tokenizers that always split there themselves, as those with GPT-2's or CLIP's
+    With ``by_words``, texts are cut before the white space after a word, after a lone line break and
+    between a letter and punctuation, and the ids of such pieces are remembered. That gives the ids of
+    the whole text for tokenizers that always split there themselves, as those with GPT-2's or CLIP's
     pattern do, several times faster. Turn it off for any other.
     """
 
@@ -51,7 +54,7 @@ class TokenizerSpec:
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts)
-        encoder = _encoder(self.path)
+        encoder = _encoder(self.path, self.by_words)
         steps = [encoder.ids_of(words[step]) for step in slices_of_about(cuts, _BYTES_PER_STEP)]
         id_bytes, word_offsets = flat_bytes(pa.chunked_array(steps, pa.large_binary()).combine_chunks())
         offsets = word_offsets[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
@@ -65,53 +68,78 @@ def small_batches(batch: pa.RecordBatch, text_col: str) -> list[pa.RecordBatch]:
 
 def _word_cuts(data: np.ndarray) -> np.ndarray:
     """Flags for the positions, including the end, before which a new piece may begin."""
-    padded = np.concatenate((np.zeros(3, np.uint8), data))
+    padded = np.concatenate((np.zeros(3, np.uint8), data, np.zeros(1, np.uint8)))
     is_cut = np.zeros(len(data) + 1, bool)
 
     gaps = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
     third_last, second_last, last = padded[gaps], padded[gaps + 1], padded[gaps + 2]
     # White space beyond ASCII starts with the byte C2 (two bytes long) or E1 to E3 (three bytes long).
     may_follow_space = (last <= ord(" ")) | (second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
-    is_cut[gaps[~may_follow_space]] = True
+    gaps = gaps[~may_follow_space]
+    is_cut[gaps] = True
 
-    marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
-    lowered = padded[marks + 2] | 0x20
-    is_cut[marks[(lowered >= ord("a")) & (lowered <= ord("z"))]] = True
+    line_starts = gaps[data[gaps] == ord("\n")] + 1
+    is_cut[line_starts[_is_ascii_letter(padded[line_starts + 3]) | (padded[line_starts + 3] == 0xC3)]] = True
+
+    marks = np.flatnonzero((data > ord(" ")) & (data <= max(_MARKS)))
+    marks = marks[np.isin(data[marks], list(_MARKS))]
+    # All two-byte characters that start with C3 are letters, except for the signs of times and division.
+    follows_accented = (padded[marks + 1] == 0xC3) & (padded[marks + 2] & 0xDF != 0x97)
+    is_cut[marks[_is_ascii_letter(padded[marks + 2]) | follows_accented]] = True
     return is_cut
 
 
-class _WordEncoder:
-    """A tokenizer with a bounded memory of the pieces that it has encoded."""
+def _is_ascii_letter(codes: np.ndarray) -> np.ndarray:
+    return (codes | 0x20 >= ord("a")) & (codes | 0x20 <= ord("z"))
+
+
+class _WordEncoder(dict[bytes, bytes]):
+    """The ids of pieces, encoded when they are first looked up and remembered within bounds."""
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, by_words: bool) -> None:
+        super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._n_bytes = 0
+        # Most of the library's time for a lone word goes into normalizing and splitting it. A run of
+        # letters needs no splitting, so it is respelled letter by letter and given straight to the model.
+        letters = [letter for letter in _LATIN_LETTERS if len(self._prepared(f"a{letter}a")) == 1]
+        self._spellings = {ord(letter): "".join(self._prepared(letter)) for letter in [" ", *letters]}
+        is_safe = by_words and not any(token.content.strip().isalpha() for token in self._added_tokens())
+        self._is_plain = re.compile(f" ?[{''.join(letters)}]+" if is_safe else "(?!)").fullmatch
+        self._tokenize = self._tokenizer.model.tokenize
 
     def ids_of(self, words: pa.Array) -> pa.Array:
         """The ids of each piece, as bytes."""
-        if len(self._known) > MAX_REMEMBERED_WORDS or self._known_bytes > MAX_REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
+        if len(self) > MAX_REMEMBERED_WORDS or self._n_bytes > MAX_REMEMBERED_BYTES:
+            self.clear()
+            self._n_bytes = 0
         encoded = words.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        unknown = [word for word in distinct if word not in self._known]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            self._learn(unknown[first : first + _WORDS_PER_CALL])
-        return pa.array(list(map(self._known.get, distinct)), pa.large_binary()).take(encoded.indices)
-
-    def _learn(self, words: list[bytes]) -> None:
-        texts = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        n_ids = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        ends = (offsets_of(n_ids) * ID_TYPE.itemsize).tolist()
-        self._known.update(zip(words, (ids[start:stop] for start, stop in zip(ends, ends[1:]))))
-        self._known_bytes += sum(map(len, chain(words, [ids])))
+        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+        return pa.array(list(map(self.__getitem__, distinct)), pa.large_binary()).take(encoded.indices)
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        if self._is_plain(text):
+            ids = [token.id for token in self._tokenize(text.translate(self._spellings))]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        packed = self[word] = struct.pack(f"<{len(ids)}I", *ids)
+        self._n_bytes += len(word) + len(packed)
+        return packed
+
+    def _added_tokens(self) -> Iterable[AddedToken]:
+        return self._tokenizer.get_added_tokens_decoder().values()
+
+    def _prepared(self, text: str) -> list[str]:
+        """The parts of a text as the model gets them."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [part for part, _ in splitter.pre_tokenize_str(text)]
 
 
 @lru_cache(maxsize=1)
-def _encoder(path: str) -> _WordEncoder:
-    return _WordEncoder(path)
+def _encoder(path: str, by_words: bool) -> _WordEncoder:
+    return _WordEncoder(path, by_words)
