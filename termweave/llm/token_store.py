@@ -7,7 +7,7 @@ A store is a folder of:
 - ``*.index``: index parts. A key's fingerprint is its XXH64, which no other 64-bit key has, and picks
   the part. A part holds the size of its perfect hash function (64 bits), that function, and for each
   slot a record of fingerprint, shard, length and offset.
-- ``store.json``: the manifest, which names the files and is written last.
+- ``store.json``: the manifest, with one name per file, which is written last.
 
 Every task attempt writes files under new names and only the manifest makes them part of the store, so
 lost or repeated tasks cannot damage it.
@@ -15,12 +15,14 @@ lost or repeated tasks cannot damage it.
 
 import json
 import uuid
+from collections.abc import Iterator
 from contextlib import ExitStack
 from dataclasses import asdict, dataclass
-from functools import cached_property, lru_cache
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +41,7 @@ from termweave.llm.tasks import (
     utf8,
 )
 from termweave.llm.tokenizing import ID_TYPE, TokenizerSpec, small_batches
-from termweave.operators.joins import broadcast_if_few
+from termweave.operators.joins import attach
 from termweave.sources.files import Files
 from termweave.sources.workspace import release
 
@@ -107,8 +109,13 @@ class TokenStore:
     def get(self, key: int) -> np.ndarray | None:
         """The ids of one document, or None, in two reads once its part's hash function is loaded."""
         digest = xxhash.xxh64_digest(key.to_bytes(8, "little", signed=True), _FINGERPRINT_SEED)
-        _, records = self._look_up(np.array([int.from_bytes(digest, "big", signed=True)]))
-        return self._payloads(records) if len(records) else None
+        fingerprint = int.from_bytes(digest, "big", signed=True)
+        if part := self.index_parts[fingerprint % len(self.index_parts)]:
+            _, found = _look_up(self.address, part, np.array([fingerprint]))
+            if len(found):
+                shard = self.shards[found["shard"][0]]
+                return _payloads(self.address, shard, self.id_type, found["offset"], found["n_tokens"])
+        return None
 
     def read(self, keys: DataFrame, *, id_col: str = "doc_id") -> DataFrame:
         """Fetch the documents whose ids are in ``keys``, once each; unknown and null ids give no row.
@@ -117,66 +124,35 @@ class TokenStore:
         (little-endian unsigned 32-bit). Keys are first sorted by index part and their records then by
         place, so that each file is read by few tasks, front to back.
         """
-        shared = keys.sparkSession.sparkContext.broadcast(self)
+        spark, address, id_type = keys.sparkSession, self.address, self.id_type
 
         def look_up(batches: Batches) -> Batches:
-            for batch in batches:
-                found, records = shared.value._look_up(batch["fingerprint"].to_numpy())
-                fields = {name: records[name].astype(np.int64) for name in ("shard", "offset", "n_tokens")}
-                yield pa.record_batch({"key": batch["key"].take(found), **fields})
+            for name, rows in _by_file(batches):
+                found, records = _look_up(address, name, rows["fingerprint"].to_numpy())
+                fields = {field: records[field].astype(np.int64) for field in ("shard", "offset", "n_tokens")}
+                yield pa.record_batch({"key": rows["key"].take(found), **fields})
 
         def fetch(batches: Batches) -> Batches:
-            for batch in batches:
-                for step in slices_of_about(offsets_of(batch["n_tokens"].to_numpy()), _TOKENS_PER_READ):
-                    yield shared.value._documents(batch[step])
-
-        wanted = _fingerprinted(keys.selectExpr(f"bigint({identifier(id_col)}) AS key").dropna().distinct())
-        by_part = _with_part(wanted, len(self.index_parts)).repartition("part").sortWithinPartitions("part")
-        places = map_batches(by_part, look_up, "key bigint, shard bigint, offset bigint, n_tokens bigint")
-        by_place = places.repartition(shuffle_partitions(keys), "shard", F.expr(f"offset DIV {_TOKENS_PER_READ}"))
-        schema = "key bigint, start bigint, n_tokens bigint, ids binary"
-        return map_batches(by_place.sortWithinPartitions("shard", "offset"), fetch, schema).withColumnRenamed(
-            "key", id_col
-        )
-
-    @cached_property
-    def _shard_starts(self) -> np.ndarray:
-        return offsets_of(np.array(self.shard_tokens, np.int64))
-
-    def _look_up(self, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The positions of the fingerprints that are stored, and their records."""
-        records = np.zeros(len(fingerprints), RECORD)
-        parts = fingerprints % len(self.index_parts)
-        for part in np.unique(parts):
-            if name := self.index_parts[part]:
-                rows = np.flatnonzero(parts == part)
-                records[rows] = _slot_records(self.address, name, fingerprints[rows])
-        found = np.flatnonzero((records["fingerprint"] == fingerprints) & (records["n_tokens"] > 0))
-        return found, records[found]
-
-    def _payloads(self, places: np.ndarray | dict[str, np.ndarray]) -> np.ndarray:
-        """The ids at some places, end to end. Adjacent documents are fetched in one read."""
-        shards, starts = places["shard"], places["offset"]
-        stops, width = starts + places["n_tokens"], np.dtype(self.id_type).itemsize
-        breaks = np.flatnonzero((shards[1:] != shards[:-1]) | (starts[1:] != stops[:-1])) + 1
-        with ExitStack() as stack:
-            opened = {n: stack.enter_context(_open_input(self.address, self.shards[n])) for n in np.unique(shards)}
-            reads = [
-                opened[shards[first]].read_at(int(stops[last] - starts[first]) * width, int(starts[first]) * width)
-                for first, last in zip([0, *breaks], [*(breaks - 1), len(starts) - 1])
-            ]
-        return np.frombuffer(b"".join(reads), self.id_type).astype(ID_TYPE)
-
-    def _documents(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        places = {name: batch[name].to_numpy() for name in ("shard", "offset", "n_tokens")}
-        return pa.record_batch(
-            {
-                "key": batch["key"],
-                "start": self._shard_starts[places["shard"]] + places["offset"],
-                "n_tokens": batch["n_tokens"],
-                "ids": binary_array(self._payloads(places), offsets_of(places["n_tokens"])),
-            }
+            for name, rows in _by_file(batches):
+                offsets, sizes = rows["offset"].to_numpy(), rows["n_tokens"].to_numpy()
+                for step in slices_of_about(offsets_of(sizes), _TOKENS_PER_READ):
+                    ids = _payloads(address, name, id_type, offsets[step], sizes[step])
+                    described = rows[step].select(["key", "start", "n_tokens"])
+                    yield described.append_column("ids", binary_array(ids, offsets_of(sizes[step])))
+
+        n_parts, starts = len(self.index_parts), offsets_of(np.array(self.shard_tokens, np.int64))[:-1]
+        wanted = _in_parts(keys.selectExpr(f"bigint({identifier(id_col)}) AS key").dropna().distinct(), n_parts)
+        asked = attach(wanted, _file_table(spark, "part", self.index_parts).dropna(), ["part"], n_parts)
+        schema = "key bigint, shard bigint, offset bigint, n_tokens bigint"
+        places = map_batches(asked.repartition("part").sortWithinPartitions("part"), look_up, schema)
+        in_order = (
+            attach(places, _file_table(spark, "shard", self.shards, start=starts), ["shard"], len(self.shards))
+            .withColumn("start", F.col("start") + F.col("offset"))
+            .repartition(shuffle_partitions(keys), "shard", F.expr(f"offset DIV {_TOKENS_PER_READ}"))
+            .sortWithinPartitions("shard", "offset")
         )
+        documents = map_batches(in_order, fetch, "key bigint, start bigint, n_tokens bigint, ids binary")
+        return documents.withColumnRenamed("key", id_col)
 
 
 def _write_shards(
@@ -228,36 +204,52 @@ def _write_index(places: DataFrame, address: str, shards: list[str], part_keys:
         return pa.table({"part": rows["part"][:1], "file": [name]})
 
     n_parts = max(-(-places.count() // part_keys), 1)
-    numbered = places.join(broadcast_if_few(_shard_numbers(places.sparkSession, shards), len(shards)), "file")
-    records = _with_part(_fingerprinted(numbered), n_parts).select("part", *RECORD.names)
+    numbered = attach(places, _file_table(places.sparkSession, "shard", shards), ["file"], len(shards))
+    records = _in_parts(numbered, n_parts).select("part", *RECORD.names)
     parts = records.repartitionById(min(n_parts, shuffle_partitions(places)), "part").groupBy("part")
     names = dict(parts.applyInArrow(write_part, "part int, file string").collect())
     return [names.get(part) for part in range(n_parts)]
 
 
-def _shard_numbers(spark: SparkSession, shards: list[str]) -> DataFrame:
-    return spark.createDataFrame(pa.table({"shard": np.arange(len(shards)), "file": pa.array(shards, pa.string())}))
+def _file_table(spark: SparkSession, number: str, names: list[str | None], **columns: np.ndarray) -> DataFrame:
+    numbered = {number: np.arange(len(names)), "file": pa.array(names, pa.string())}
+    return spark.createDataFrame(pa.table(numbered | columns))
 
 
-def _fingerprinted(keys: DataFrame) -> DataFrame:
-    return keys.withColumn("fingerprint", F.xxhash64("key"))
+def _in_parts(keys: DataFrame, n_parts: int) -> DataFrame:
+    return keys.selectExpr("*", "xxhash64(key) AS fingerprint", f"int(pmod(xxhash64(key), {n_parts})) AS part")
 
 
-def _with_part(keys: DataFrame, n_parts: int) -> DataFrame:
-    return keys.withColumn("part", F.pmod("fingerprint", F.lit(n_parts)).cast("int"))
+def _by_file(batches: Batches) -> Iterator[tuple[str, pa.RecordBatch]]:
+    for batch in batches:
+        runs = pc.run_end_encode(batch["file"])
+        ends = runs.run_ends.to_pylist()
+        yield from ((name, batch[first:end]) for name, first, end in zip(runs.values.to_pylist(), [0, *ends], ends))
 
 
-def _slot_records(address: str, name: str, fingerprints: np.ndarray) -> np.ndarray:
-    """The record in each fingerprint's slot, which is another key's or blank if it is not stored."""
-    function, records_start = _hash_function(address, name)
+def _look_up(address: str, part: str, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the fingerprints that an index part holds, and their records."""
+    function, records_start = _hash_function(address, part)
     slots = function.slots(fingerprints.view(np.uint64))
-    records, has_slot = np.zeros(len(slots), RECORD), slots != NO_SLOT
-    if has_slot.any():
-        first, last = int(slots[has_slot].min()), int(slots.max())
-        with _open_input(address, name) as file:
-            stretch = file.read_at((last - first + 1) * RECORD.itemsize, records_start + first * RECORD.itemsize)
-        records[has_slot] = np.frombuffer(stretch, RECORD)[slots[has_slot] - first]
-    return records
+    rows = np.flatnonzero(slots != NO_SLOT)
+    if not len(rows):
+        return rows, np.zeros(0, RECORD)
+    first, last = int(slots[rows].min()), int(slots.max())
+    with _open_input(address, part) as file:
+        stretch = file.read_at((last - first + 1) * RECORD.itemsize, records_start + first * RECORD.itemsize)
+    records = np.frombuffer(stretch, RECORD)[slots[rows] - first]
+    is_own = records["fingerprint"] == fingerprints[rows]
+    return rows[is_own], records[is_own]
+
+
+def _payloads(address: str, shard: str, id_type: str, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The ids at some places of a shard, end to end. Adjacent documents are fetched in one read."""
+    stops, width = starts + sizes, np.dtype(id_type).itemsize
+    has_gap = starts[1:] != stops[:-1]
+    stretches = zip(starts[np.append(True, has_gap)].tolist(), stops[np.append(has_gap, True)].tolist())
+    with _open_input(address, shard) as file:
+        reads = [file.read_at((stop - start) * width, start * width) for start, stop in stretches]
+    return np.frombuffer(b"".join(reads), id_type).astype(ID_TYPE)
 
 
 @lru_cache(maxsize=1024)
