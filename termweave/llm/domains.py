@@ -42,7 +42,7 @@ def fit_domain_model(
 
     The domains are the given ones or else the ``MAX_DOMAINS`` most frequent; rows with another label or
     none teach nothing. A domain with more than ``max_examples`` rows is learned from a hash sample of
-    about that many whole texts.
+    about that many whole texts, in which repeated ones count once.
     """
     if domains is not None and len(domains) > MAX_DOMAINS:
         raise ValueError(f"at most {MAX_DOMAINS} domains can be told apart")
@@ -57,7 +57,7 @@ def fit_domain_model(
     sample = numbered.where(f"pmod(xxhash64(text), {2**32}) < get({rates}, domain) * {2**32}")
     columns = [f"n_{domain}" for domain in range(len(names))]
     counts, totals = settle(
-        spread(sample, "text")
+        sample.distinct()
         .selectExpr("domain", f"explode({_words('text')}) AS word")
         .selectExpr("domain", f"{_bucket('word', n_buckets)} AS bucket")
         .where(f"bucket != {_NO_WORD}")

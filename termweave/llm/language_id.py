@@ -59,7 +59,7 @@ def fit_language_model(
     A language with more than ``max_examples`` rows is learned from a hash sample of about that many
     whole texts. All trees together hold at most ``max_grams`` entries, which bounds the broadcast: each
     language has an equal share and gives up its rarest entries if it exceeds it. Rows with a null
-    language or without text teach nothing, and repeated rows count as often as they occur.
+    language or without text teach nothing, and repeated rows count once.
     """
     if not 0 <= order <= ppm.MAX_ORDER:
         raise ValueError(f"order must be 0 to {ppm.MAX_ORDER}")
@@ -73,7 +73,7 @@ def fit_language_model(
 
     labelled = examples.selectExpr(f"string({identifier(lang_col)}) AS lang", f"{utf8(text_col)} AS bytes")
     sample = _sampled(labelled.where("lang IS NOT NULL"), max_examples, max_languages=max_grams // 256)
-    partial_counts = map_batches(spread(sample, "bytes"), count_grams, "lang string, gram bigint, n bigint")
+    partial_counts = map_batches(sample.distinct(), count_grams, "lang string, gram bigint, n bigint")
     counts, _ = settle(partial_counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     entries = _pruned(counts, max_grams).toArrow()
     release(counts)

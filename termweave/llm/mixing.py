@@ -32,6 +32,12 @@ class Mixture:
     expected_tokens: dict[str, float]
     n_steps: int
 
+    def drawn(self, docs: DataFrame) -> DataFrame:
+        """The mixed corpus: each row of ``docs`` with an id, as often as it was drawn."""
+        key = self.rates.columns[0]
+        copies = self.rates.selectExpr(identifier(key), "explode(array_repeat(0, n_copies))").select(identifier(key))
+        return docs.join(copies, key).select(*map(identifier, docs.columns))
+
 
 def mix_domains(
     docs: DataFrame,

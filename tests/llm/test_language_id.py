@@ -64,7 +64,7 @@ def test_predictions_have_the_brute_force_code_lengths(spark, examples, example_
     rng = random.Random(4)
     texts = [prose(rng, n_words, language) for language in SYLLABLES for n_words in (1, 40)] + ["e"]
     counts = {
-        language: brute_force.ppm_counts([text.encode() for text, own in examples if text and own == language], 4)
+        language: brute_force.ppm_counts({text.encode() for text, own in examples if text and own == language}, 4)
         for language in SYLLABLES
     }
     for row in identify_languages(text_frame(spark, enumerate(texts)), fit_language_model(example_frame)).collect():

@@ -1,6 +1,7 @@
 """Posteriors follow the text, and the fitted rates give each domain its share of the tokens."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -45,6 +46,7 @@ def test_expected_and_drawn_tokens_meet_the_targets(docs, rows, model):
     targets = [12_000, 18_000, 30_000]
     assert token_matrix(rates) @ [row.rate for row in rates] == pytest.approx(targets, rel=1e-3)
     assert token_matrix(rates) @ [row.n_copies for row in rates] == pytest.approx(targets, rel=0.15)
+    assert Counter(mixture.drawn(docs).collect()) == +Counter({row: rates[row[0]].n_copies for row in docs.collect()})
     assert list(mixture.expected_tokens.values()) == pytest.approx(targets, rel=1e-3)
 
 
