@@ -1,7 +1,7 @@
 """Full-text matching and ranking.
 
-The term index decides and ranks most searches alone (see ``term_lookup``). Only for long queries, cover
-density and length normalization are the rows' vectors fetched.
+The term index decides and ranks most searches alone (see ``term_lookup``). The rows' vectors are fetched
+only for long queries, cover density, length normalization, and word positions within a scope.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,7 +15,7 @@ from termweave.functions.sql import Sql, eagerly, let, struct
 from termweave.functions.vectors import vector_length
 from termweave.operators.batch import PARSED_COLUMNS, QueryBatch
 from termweave.operators.index import Index
-from termweave.operators.joins import broadcast_if_few, salt_of
+from termweave.operators.joins import broadcast_if_few
 from termweave.operators.proximity import with_proximity
 from termweave.operators.term_lookup import candidate_pairs, meetings, tested_pairs
 from termweave.settings import Settings
@@ -125,15 +125,24 @@ def estimated_totals(index: Index, batch: QueryBatch) -> DataFrame:
 
 
 def _from_entries(index: Index, batch: QueryBatch, settings: Settings | None) -> DataFrame:
-    """The candidate pairs with their ``text_rank``, which is null where the entries do not settle it."""
-    if settings is None:
-        return tested_pairs(index, batch, BOTH_FORMS, None).selectExpr("*", "if(is_certain, 0D, NULL) AS text_rank")
-    if settings.rank_function != "frequency" or settings.rank_normalization % 32:
-        pairs = candidate_pairs(index, batch, BOTH_FORMS)
-        return pairs.selectExpr("*", f"{salt_of(pairs, 'row_key')} AS share", "double(NULL) AS text_rank")
-    pairs = with_proximity(tested_pairs(index, batch, BOTH_FORMS, settings.rank_weights), settings.rank_weights)
-    rank = ranking.saturated("(frequency + proximity)") if settings.rank_normalization else "frequency + proximity"
-    return pairs.selectExpr(*_HIT, "is_certain", "may_complete", f"if(is_certain, {rank}, NULL) AS text_rank")
+    """The candidate pairs with their ``text_rank``, which is null where the entries do not settle it.
+
+    Carrying positions through the join spares a search of the whole table a pass over all vectors. Searches
+    within scopes have few candidates each, so there it is cheaper to fetch the vectors of just those.
+    """
+    entries_rank = settings and settings.rank_function == "frequency" and not settings.rank_normalization % 32
+    weights = settings.rank_weights if entries_rank else None
+    if settings and not entries_rank:
+        pairs, is_settled = candidate_pairs(index, batch, BOTH_FORMS), "false"
+    elif batch.scope:
+        pairs = candidate_pairs(index, batch, BOTH_FORMS, weights)
+        is_settled = "is_certain AND (NOT conjunctive OR n_found < 2)" if weights else "is_certain"
+    else:
+        pairs, is_settled = tested_pairs(index, batch, BOTH_FORMS, weights), "is_certain"
+        if weights:
+            pairs = with_proximity(pairs, weights).withColumn("frequency", F.expr("frequency + proximity"))
+    rank = ranking.saturated("frequency") if settings and settings.rank_normalization else "frequency"
+    return pairs.selectExpr(*_HIT, "is_certain", "may_complete", f"if({is_settled}, {rank}, NULL) AS text_rank")
 
 
 def _ranked_matches(pairs: DataFrame, settings: Settings | None) -> DataFrame:

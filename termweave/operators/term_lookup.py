@@ -30,56 +30,66 @@ _VARIABLE_TABLES = [sum(1 << line for line in range(64) if line >> variable & 1)
 _HEAD_LENGTH = 6
 _OFFERED_LENGTHS = (1, 3)
 
-_BITS = "completion_bits | if(term = wanted, bits, 0)"
-_MAY_COMPLETE = "term != wanted OR prefix_is_unnamed"
+_PAIR = ("search_no", "row_key", "share", "depth")
+# What an entry counts for in the term frequency rank.
+_PART = "if(term = wanted, own_part, completion_part)"
 
 
-def candidate_pairs(index: Index, batch: QueryBatch, form: Sql) -> DataFrame:
-    """``search_no``, ``row_key`` and ``depth`` of every pair that may match ``form``.
+def candidate_pairs(index: Index, batch: QueryBatch, form: Sql, weights: Sequence[float] | None = None) -> DataFrame:
+    """``search_no``, ``row_key``, ``share`` and ``depth`` of every pair that may match ``form``.
 
-    ``is_certain`` says that the pair does match. Unless ``may_complete``, none of the row's terms is
-    longer than the prefix and starts with it.
+    ``is_certain`` says that the pair does match. Then ``n_found`` counts the row's terms that rank and, with
+    ``weights``, ``frequency`` is its rank unless the search is ``conjunctive``. Unless ``may_complete``,
+    none of the row's terms is longer than the prefix and starts with it.
     """
-    pairs = (
-        meetings(index, batch, form)
-        .groupBy("search_no", "row_key", "depth", "truth", "is_certain")
-        .agg(F.expr(f"bit_or({_BITS}) AS line"), F.expr(f"bool_or({_MAY_COMPLETE}) AS may_complete"))
-    )
-    return index.admitted(pairs.where("getbit(truth, line) = 1").drop("truth", "line"))
+    met = _valued(index, batch, form, weights)
+    return _per_pair(met, ["is_certain", "conjunctive"], [f"count_if({_PART} > 0) AS n_found"])
 
 
 def tested_pairs(index: Index, batch: QueryBatch, form: Sql, weights: Sequence[float] | None) -> DataFrame:
-    """Like ``candidate_pairs``, but certain for all searches whose terms are all named, phrases included.
+    """Like ``candidate_pairs``, but with the entries' positions if the search has few enough terms.
 
-    With ``weights``, such a pair also has what ranks it: its term ``frequency`` or, if the search is
-    conjunctive, one of the ``lists`` of occurrences per term. The one shuffle is by search and ``share``
-    of the rows, so that ranking and cutting can follow in the same tasks.
+    Phrases are then certain too and, with ``weights``, a conjunctive search has the ``lists`` of each
+    term's occurrences. The shuffle is by search and share, so ranking and cutting need no other.
     """
-    rank_share = "if(term = wanted, own_part, completion_part)"
-    carried = {"entry": "if(form IS NULL OR term = '', NULL, struct(term, occurrences))"}
-    gathered = ["any_value(form) AS form", "map_from_entries(array_distinct(collect_list(entry))) AS search_vector"]
-    if weights:
-        is_counted, value = f"is_complete AND {rank_share} > 0", term_value("occurrences", weights)
-        carried["value"] = f"if({is_counted} AND NOT conjunctive, {value} * {rank_share}, 0)"
-        carried["list"] = f"if({is_counted} AND conjunctive, occurrences, NULL)"
-        gathered += ["sum(value) AS frequency", "sort_array(collect_list(list)) AS lists"]
-    pair = ["row_key", "search_no", "depth", "truth", "is_complete"]
-    pairs = (
-        index.admitted(meetings(index, batch, form))
-        .selectExpr(
-            *pair,
-            "form",
-            f"{salt_of(index.rows, 'row_key')} AS share",
-            f"{_BITS} AS bits",
-            f"{_MAY_COMPLETE} AS may_complete",
-            *(f"{value} AS {name}" for name, value in carried.items()),
-        )
-        .repartition("search_no", "share")
-        .groupBy(*pair, "share")
-        .agg(*map(F.expr, ["bit_or(bits) AS line", "bool_or(may_complete) AS may_complete", *gathered]))
-        .where(f"getbit(truth, line) = 1 AND (form IS NULL OR {matches('form')})")
+    ranks = "is_complete AND conjunctive AND own_part > 0" if weights else "false"
+    met = _valued(index, batch, form, weights).selectExpr(
+        "*",
+        "xxhash64(search_no, row_key) AS sort_prefix",
+        f"if(term = wanted, variable, {_NAMED_PER_GROUP}) AS slot",
+        f"if(form IS NOT NULL OR {ranks}, struct(term, occurrences, {ranks} AS ranks), NULL) AS entry",
     )
-    return pairs.drop("truth", "line", "form", "search_vector").withColumnRenamed("is_complete", "is_certain")
+    # One entry for each named term and, after them, any completion of the prefix.
+    slots = [f"found_{slot}" for slot in range(_NAMED_PER_GROUP + 1)]
+    gathered = [f"min(if(slot = {slot}, entry, NULL)) AS {name}" for slot, name in enumerate(slots)]
+    pairs = _per_pair(met.repartition("search_no", "share"), ["sort_prefix", "is_complete", "form"], gathered)
+    entries = f"transform(array_compact(array({', '.join(slots)})), it -> struct(it.term AS a, it.occurrences AS b))"
+    holds = let({"search_vector": f"map_from_entries(array_distinct({entries}))"}, matches("form"))
+    lists = ", ".join(f"if({name}.ranks, {name}.occurrences, array())" for name in slots[:-1])
+    return pairs.where(f"form IS NULL OR {holds}").selectExpr(
+        *_PAIR,
+        "is_complete AS is_certain",
+        "may_complete",
+        "frequency",
+        f"array_remove(array({lists}), array()) AS lists",
+    )
+
+
+def _valued(index: Index, batch: QueryBatch, form: Sql, weights: Sequence[float] | None) -> DataFrame:
+    value = f"if(conjunctive OR {_PART} = 0, 0D, {term_value('occurrences', weights)} * {_PART})" if weights else "0D"
+    return index.admitted(meetings(index, batch, form)).selectExpr(
+        "*",
+        f"{salt_of(index.rows, 'row_key')} AS share",
+        f"{value} AS value",
+        "completion_bits | if(term = wanted, bits, 0) AS line",
+        "term != wanted OR prefix_is_unnamed AS may_complete",
+    )
+
+
+def _per_pair(met: DataFrame, constants: list[str], aggregates: list[Sql]) -> DataFrame:
+    common = ["bit_or(line) AS line", "bool_or(may_complete) AS may_complete", "sum(value) AS frequency"]
+    pairs = met.groupBy(*constants, *_PAIR, "truth").agg(*map(F.expr, common + aggregates))
+    return pairs.where("getbit(truth, line) = 1").drop("truth", "line")
 
 
 def meetings(index: Index, batch: QueryBatch, form: Sql) -> DataFrame:
@@ -120,16 +130,18 @@ def probes_of(batch: QueryBatch, form: Sql) -> DataFrame:
     head = f"""CASE WHEN NOT wanted <=> unfinished OR length(wanted) >= {_HEAD_LENGTH}
         THEN substring(wanted, 1, {_HEAD_LENGTH}) {starred} END"""
     completes = "coalesce(wanted != prefix AND startswith(wanted, prefix), false)"
-    is_complete = "size(named) = size(all_terms)"
-    is_certain = f"""{is_complete} AND size(named) <= {_TERM_VARIABLES}
+    is_certain = f"""size(named) = size(all_terms) AND size(named) <= {_TERM_VARIABLES}
         AND size(flatten(form)) = size(flatten(flatten(form).terms))"""
+    unfinished_phrase = f"exists(flatten(form).terms, it -> size(it) > 1 AND {is_prefix('element_at(it, -1)')})"
+    is_complete = f"""(is_certain AND NOT conjunctive)
+        OR (size(named) = size(all_terms) AND size(named) <= {_NAMED_PER_GROUP} AND NOT {unfinished_phrase})"""
     return (
         batch.searches.selectExpr("*", f"{form} AS form", f"{_named_terms('form')} AS named")
         .selectExpr(
             "*",
             f"{_truth_table('form', 'named')} AS truth",
-            f"{is_complete} AS is_complete",
             f"{is_certain} AS is_certain",
+            f"{is_complete} AS is_complete",
             f"{prefix_of('prefix_form')} AS unfinished",
         )
         .selectExpr("*", "explode(if(getbit(truth, 0) = 1, array_append(named, ''), named)) AS wanted")
@@ -145,6 +157,7 @@ def probes_of(batch: QueryBatch, form: Sql) -> DataFrame:
             "wanted",
             "coalesce(NOT array_contains(named, unfinished), false) AS prefix_is_unnamed",
             f"{head} AS head",
+            "int(array_position(named, wanted)) - 1 AS variable",
             f"if(wanted = '', 0, shiftleft(1, int(array_position(named, wanted) - 1) % {_TERM_VARIABLES})) AS bits",
             f"if(wanted = unfinished, {1 << _TERM_VARIABLES}, 0) AS completion_bits",
             f"if(array_contains(terms, wanted) AND NOT {completes}, 1 / size(terms), 0D) AS own_part",
