@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from enum import Enum
+from functools import reduce
+from operator import and_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -166,7 +168,10 @@ class Index:
         return self.read_entries(part, beginnings) if self.read_entries else getattr(self, part)
 
     def where(self, *filters: Filter) -> Index:
-        """The part of this index whose rows pass all filters."""
+        """The part of this index whose rows pass all filters. Rows that fail are never analyzed."""
+        if filters and self.backing is Backing.NONE:
+            passing = self.rows.where(reduce(and_, (row_filter.condition for row_filter in filters)))
+            return Index.of(passing, self.spec, **self.overrides)
         index = self
         for row_filter in filters:
             index = replace(index, rows=index.rows.where(row_filter.condition))

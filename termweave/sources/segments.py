@@ -1,7 +1,7 @@
 """The Parquet folders behind a searchable table.
 
 A *segment* is three folders: ``rows``, ``terms`` and ``trigrams``. Each file of entries holds a
-sorted range of terms or trigrams, and a small list of those ranges lets a lookup skip the other files.
+sorted range of terms or trigrams, and a small list of where they start lets a lookup skip the other files.
 
 A *patch* is a segment of changed rows plus the keys that it ``touched``, which hide those keys in
 everything written before. A write therefore costs what it changes, not what the table holds.
@@ -10,10 +10,12 @@ everything written before. A write therefore costs what it changes, not what the
 from __future__ import annotations
 
 import json
+import sys
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +31,9 @@ from termweave.sources.files import Files, new_folder
 _DERIVED_SCHEMA = "search_vector map<string, array<int>>, search_text string"
 _ENTRY_SCHEMAS = {"terms": "term string, occurrences array<int>", "trigrams": "n_trigrams int, trigram string"}
 _ENTRY_KEYS = {"terms": "term", "trigrams": "trigram"}
-# The ends of a file's range are recorded, and compared, up to this many characters.
+# A file's first entry is recorded, and compared, up to this many characters.
 _RANGE_CHARACTERS = 32
+_AFTER_ALL = chr(sys.maxunicode) * (_RANGE_CHARACTERS + 1)
 
 
 @dataclass(frozen=True)
@@ -61,10 +64,11 @@ class Segments:
         files, paths = Files(self.spark, self.folder), []
         wanted = [beginning[:_RANGE_CHARACTERS] for beginning in beginnings]
         for name in self.names:
-            ranges = json.loads(files.read_text(f"{self.folder}/{name}/{part}.json"))
-            needed = [file for file, first, last in ranges if _holds_any(first, last, wanted)]
             folder = f"{self.folder}/{name}/{part}"
-            paths += [folder] if len(needed) == len(ranges) else [f"{folder}/{file}" for file in needed]
+            firsts = json.loads(files.read_text(f"{folder}.json"))
+            lasts = dict(pairwise([*sorted(set(firsts.values())), _AFTER_ALL]))
+            needed = [file for file, first in firsts.items() if _holds_any(first, lasts[first], wanted)]
+            paths += [folder] if len(needed) == len(firsts) else [f"{folder}/{file}" for file in needed]
         return self._current(part, self.spark.read.schema(self._schema_of(part)).parquet(*paths))
 
     def patched_rows(self) -> DataFrame:
@@ -95,9 +99,10 @@ class Segments:
     def _write_part(self, rows: DataFrame, name: str, part: str) -> None:
         rows.write.parquet(f"{self.folder}/{name}/{part}")
         if part in _ENTRY_KEYS:
-            ends = (F.expr(f"left({end}({_ENTRY_KEYS[part]}), {_RANGE_CHARACTERS})") for end in ("min", "max"))
-            ranges = self._read(part, [name]).groupBy("_metadata.file_name").agg(*ends).collect()
-            Files(self.spark, self.folder).create(f"{self.folder}/{name}/{part}.json", json.dumps(ranges).encode())
+            first_rows = self._read(part, [name]).where("_metadata.row_index = 0")
+            firsts = first_rows.selectExpr("_metadata.file_name", f"left({_ENTRY_KEYS[part]}, {_RANGE_CHARACTERS})")
+            listing = json.dumps(dict(firsts.collect()))
+            Files(self.spark, self.folder).create(f"{self.folder}/{name}/{part}.json", listing.encode())
 
     def _current(self, part: str, base: DataFrame) -> DataFrame:
         if not self.patches:

@@ -5,8 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from termweave import IndexSpec, Paging, SearchableTable, Settings, search, trashed
-from termweave.jobs.corpora import stored_table
+from termweave import Index, IndexSpec, Paging, SearchableTable, Settings, equals, search, trashed
+from termweave.jobs.corpora import BOOKS, live_books, stored_table
 from termweave.jobs.indexing import book_term_index, look_up_term
 from termweave.operators import batch, fulltext, term_lookup
 from termweave.operators.batch import QueryBatch
@@ -68,6 +68,11 @@ def test_queries_are_broadcast_only_within_their_bound(index, one_query, plan, m
     assert inner_joins == [join]
 
 
+def test_a_filter_on_an_unstored_index_reaches_the_scan(spark, odd_dir, plan):
+    filtered = Index.of(live_books(spark, odd_dir), BOOKS).where(equals("shop_id", 3), equals("genre", "crime"))
+    assert re.search(r"PushedFilters: .*EqualTo\(shop_id,3\), EqualTo\(genre,crime\)", plan(filtered.vectors))
+
+
 def test_a_top_list_is_cut_before_its_shuffle(index, plan):
     top = with_places(index.rows, ["shop_id"], best_first("price", "book_id"), 20)
     assert "row_number(), 20, Partial" in plan(top)
