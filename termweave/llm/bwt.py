@@ -60,16 +60,19 @@ class RoundFiles:
 
 
 def sort_suffixes(symbols: np.ndarray, offsets: np.ndarray, max_shared: int, work_address: str) -> SuffixOrder:
-    """Sort the suffixes of non-empty strings of positive symbols, which ``offsets`` delimit."""
+    """Sort the suffixes of non-empty strings of symbols numbered from 1, which ``offsets`` delimit."""
     ends, lengths = offsets[1:], np.diff(offsets)
     n_strings = len(lengths)
     with RoundFiles(work_address, np.min_scalar_type(max_shared)) as files:
         strings = rows = np.arange(n_strings)
         files.write(symbols[ends - 1], np.zeros(n_strings))
+        n_starting = np.zeros(int(symbols.max()) + 1, np.int64)
+        n_starting[END_MARKER] = n_strings
         for n_added in range(1, lengths.max() + 1):
             transform, shared = files.take()
             goes_on = lengths[strings] >= n_added
-            rows, origin, above, below = _extended_suffixes(transform, shared, rows[goes_on], n_strings)
+            np.add.at(n_starting, transform[rows[goes_on]], 1)
+            rows, origin, above, below = _extended_suffixes(transform, shared, rows[goes_on], n_starting)
             strings = strings[goes_on][origin]
             preceding = np.where(lengths[strings] > n_added, symbols[ends[strings] - n_added - 1], END_MARKER)
             is_old = np.ones(len(transform) + len(rows), bool)
@@ -88,22 +91,24 @@ def _interleaved(old: np.ndarray, is_old: np.ndarray, rows: np.ndarray, new: np.
     return merged
 
 
-def _by_symbol(transform: np.ndarray) -> np.ndarray:
-    """The entries of a transform as ``symbol << 32 | row``, sorted: its last-to-first mapping."""
-    entries = transform.astype(np.int64) << 32 | np.arange(len(transform))
+def _by_symbol(transform: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Some entries of a transform as ``symbol << 32 | row``, sorted; all of them give its last-to-first mapping."""
+    entries = transform[rows].astype(np.int64) << 32 | rows
     entries.sort()
     return entries
 
 
 def _extended_suffixes(
-    transform: np.ndarray, shared: np.ndarray, rows: np.ndarray, n_strings: int
+    transform: np.ndarray, shared: np.ndarray, rows: np.ndarray, n_starting: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Put each row's symbol before its suffix.
+    """Put each row's symbol before its suffix; ``n_starting`` suffixes then start with each symbol.
 
     Returns the rows of the new suffixes in ascending order, which of ``rows`` each comes from, and
     what it shares with the suffix above and with the one below.
     """
-    entries = _by_symbol(transform)
+    is_added = np.zeros(len(n_starting), bool)
+    is_added[transform[rows]] = True
+    entries = _by_symbol(transform, np.flatnonzero(is_added.take(transform)))
     wanted = transform[rows].astype(np.int64) << 32 | rows
     origin = np.argsort(wanted)
     wanted, rows = wanted[origin], rows[origin]
@@ -115,8 +120,8 @@ def _extended_suffixes(
     lasts = np.concatenate((rows[has_above], after[has_below] & 0xFFFFFFFF))
     common = np.zeros((2, len(rows)), np.int64)
     common[np.stack((has_above, has_below))] = _range_minima(shared, firsts, lasts) + 1
-    n_finished = np.searchsorted(entries, (END_MARKER + 1) << 32)
-    return rank - n_finished + n_strings, origin, *common
+    n_smaller = np.cumsum(n_starting)[(wanted >> 32) - 1]
+    return n_smaller + rank - np.searchsorted(entries, wanted >> 32 << 32), origin, *common
 
 
 def _range_minima(values: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
@@ -133,7 +138,8 @@ def _range_minima(values: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) ->
 def _suffix_positions(transform: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The suffix array, found by walking all strings backwards through the finished transform."""
     longer = np.empty(len(transform), np.int64)
-    longer[_by_symbol(transform) & 0xFFFFFFFF] = np.arange(len(transform))
+    all_rows = np.arange(len(transform))
+    longer[_by_symbol(transform, all_rows) & 0xFFFFFFFF] = all_rows
     positions = np.empty(len(transform), np.int64)
     rows, reached = np.arange(len(ends)), ends
     while len(rows):

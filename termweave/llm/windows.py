@@ -16,10 +16,11 @@ from termweave.llm.tasks import concatenated_ranges, offsets_of
 
 SYMBOL_BYTES = 8
 
-_POSITION_BITS = 17
-_WINDOWS_PER_STEP = 2**16
-_POSITION_MASK = np.uint64(2**_POSITION_BITS - 1)
-_HASH_BASE, _HASH_MIXER = 0x9E3779B97F4A7C15, np.uint64(0xBF58476D1CE4E5B9)
+_POSITION_BITS = 16
+_WINDOWS_PER_STEP = 3 * 2**14
+_POSITION_MASK = np.uint32(2**_POSITION_BITS - 1)
+_HASH_BASE, _HASH_MIXER = 0x9E3779B97F4A7C15, np.uint32(0x85EBCA6B)
+_INVERSE_BASE = pow(_HASH_BASE, -1, 2**64)
 
 MIN_WINDOW, MAX_WINDOW = 2 * SYMBOL_BYTES, 2**_POSITION_BITS - _WINDOWS_PER_STEP
 
@@ -34,8 +35,8 @@ def anchored_segments(
     """
     n_choices = window - anchor_bytes + 1
     for start in range(0, len(data) - window + 1, _WINDOWS_PER_STEP):
-        hashes = _substring_hashes(data[start : start + _WINDOWS_PER_STEP + window - 1], anchor_bytes)
-        least = _sliding_minima(hashes & ~_POSITION_MASK | np.arange(len(hashes), dtype=np.uint64), n_choices)
+        sums = _substring_sums(data[start : start + _WINDOWS_PER_STEP + window - 1], anchor_bytes)
+        least = _sliding_minima(_priorities(sums), n_choices)
         # Segments end where the anchor changes, and where windows begin or cease to lie within one text.
         borders = offsets[slice(*np.searchsorted(offsets, [start, start + len(least) + window]))] - start
         changes = np.flatnonzero(least[1:] != least[:-1]) + 1
@@ -50,24 +51,30 @@ def anchored_segments(
             "first": (start + firsts - offsets[text]).astype(np.int32),
             "n_windows": np.diff(cuts)[is_inside].astype(np.int32),
             "lead": (anchors - firsts).astype(np.int32),
-            "anchor": hashes[anchors].view(np.int64),
+            "anchor": (sums[anchors] * _powers(_INVERSE_BASE, np.uint64)[anchors]).view(np.int64),
         }
 
 
-def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A polynomial hash of every substring. A collision only brings together segments that share nothing."""
+def _substring_sums(data: np.ndarray, length: int) -> np.ndarray:
+    """A polynomial hash of every substring, still multiplied by a power for its position.
+
+    A collision only brings together segments that share nothing.
+    """
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(data * _powers(_HASH_BASE)[: len(data)], out=sums[1:])
-    hashes = sums[length:] - sums[:-length]
-    hashes *= _powers(pow(_HASH_BASE, -1, 2**64))[: len(hashes)]
-    hashes ^= hashes >> 29
-    hashes *= _HASH_MIXER
-    return hashes
+    np.cumsum(data * _powers(_HASH_BASE, np.uint64)[: len(data)], out=sums[1:])
+    return sums[length:] - sums[:-length]
+
+
+def _priorities(sums: np.ndarray) -> np.ndarray:
+    """16 bits of each substring's hash followed by its position, so that the least is also the first."""
+    hashes = sums.astype(np.uint32) * _powers(_INVERSE_BASE, np.uint32)[: len(sums)]
+    hashes ^= hashes >> 15
+    return hashes * _HASH_MIXER & ~_POSITION_MASK | np.arange(len(sums), dtype=np.uint32)
 
 
 @cache
-def _powers(base: int) -> np.ndarray:
-    return np.cumprod(np.full(2**_POSITION_BITS, base, np.uint64))
+def _powers(base: int, unsigned: type) -> np.ndarray:
+    return np.cumprod(np.full(2**_POSITION_BITS, base, np.uint64)).astype(unsigned)
 
 
 def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -96,22 +103,22 @@ def repeated_windows(
     order = sort_suffixes(symbols, offsets_of(n_symbols), window // SYMBOL_BYTES, work_address)
 
     places, owners = places[order.positions], owners[order.positions]
+    # A suffix that is too short to hold a window is in no run, and only separates its neighbours.
+    is_long = offsets[owners + 1] - places > window - 2 * SYMBOL_BYTES
+    places, owners, shared = places[is_long], owners[is_long], order.shared[is_long]
     first_starts, last_starts, weights = offsets[owners], offsets[owners + 1] - window, copies[owners]
     is_repeated = np.zeros(len(data), bool)
     for overhang in range(SYMBOL_BYTES):
-        runs = np.cumsum(order.shared < (window - overhang) // SYMBOL_BYTES)
+        runs = np.cumsum(shared < (window - overhang) // SYMBOL_BYTES)
         rows = np.flatnonzero((places - overhang >= first_starts) & (places - overhang <= last_starts))
-        rows = rows[_occurs_twice(runs[rows], weights[rows])]
-        starts = places[rows] - overhang
-        kinds = _kinds(runs[rows], words[starts], words[starts + window - SYMBOL_BYTES])
-        is_repeated[starts[_occurs_twice(kinds, weights[rows])]] = True
+        starts, kinds = places[rows] - overhang, runs[rows]
+        in_company = np.flatnonzero(np.bincount(kinds)[kinds] > 1)
+        ends = words[starts[in_company]], words[starts[in_company] + window - SYMBOL_BYTES]
+        kinds[in_company] = len(runs) + 1 + _kinds(kinds[in_company], *ends)
+        is_repeated[starts[np.bincount(kinds, weights[rows])[kinds] > 1]] = True
     return is_repeated
 
 
-def _occurs_twice(kinds: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return np.bincount(kinds, weights)[kinds] > 1
-
-
 def _kinds(*fields: np.ndarray) -> np.ndarray:
     """Number the distinct combinations of some 64-bit fields."""
     packed = np.stack([field.view(np.int64) for field in fields], axis=1)

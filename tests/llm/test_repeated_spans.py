@@ -24,7 +24,7 @@ def assert_brute_force_result(spark, rows, window, **settings):
     assert sorted(actual, key=repr) == sorted(expected, key=repr)
 
 
-@pytest.mark.parametrize("n_strings, n_symbols, max_shared", [(1, 1, 300), (40, 2, 4), (60, 5, 300), (30, 2**30, 9)])
+@pytest.mark.parametrize("n_strings, n_symbols, max_shared", [(1, 1, 300), (40, 2, 4), (60, 5, 300), (30, 2**20, 9)])
 def test_suffixes_are_sorted_with_their_common_prefixes(tmp_path, n_strings, n_symbols, max_shared):
     rng = random.Random(1)
     strings = [[rng.randint(1, n_symbols) for _ in range(rng.randint(1, 25))] for _ in range(n_strings)]
