@@ -30,7 +30,7 @@ TERM_LISTS = occurrence_lists("terms", "prefix")
 _RANKED_FORM = "if(route = 'short', prefix_form, web_form)"
 COVERS = ranking.covers(_RANKED_FORM)
 
-# Sketches of 2^12 buckets have a standard error of 1.6%.
+# A sketch of the 2^12 least hashes has a standard error of 1.6%, whatever the order of its input.
 SKETCH_BITS = 12
 
 _PAIR = ("search_no", "row_key")
@@ -113,7 +113,7 @@ def estimated_totals(index: Index, batch: QueryBatch) -> DataFrame:
     sketched = (
         index.admitted(meetings(index, batch.where(any_term_will_do), BOTH_FORMS))
         .groupBy("search_no")
-        .agg(F.expr(f"hll_sketch_estimate(hll_sketch_agg(xxhash64(row_key), {SKETCH_BITS})) AS total"))
+        .agg(F.expr(f"theta_sketch_estimate(theta_sketch_agg(xxhash64(row_key), {SKETCH_BITS})) AS total"))
     )
 
     def tallied(hits: DataFrame) -> DataFrame:

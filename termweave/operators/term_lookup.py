@@ -173,7 +173,8 @@ def offered_entries(index: Index, batch: QueryBatch, probes: DataFrame) -> DataF
     """
     entries, is_stored = index.terms, index.backing is Backing.SORTED_ENTRIES
     if batch.is_listed or (batch.is_small and is_stored):
-        asked = probes.select("wanted", "head").collect()
+        sought = probes.select("wanted", "head")
+        asked = (sought if batch.is_listed else sought.distinct()).collect()
         wanted = sorted({probe.wanted for probe in asked} - {""})
         entries = index.entries("terms", wanted)
         if is_stored and batch.is_tiny:
