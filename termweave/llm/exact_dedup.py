@@ -1,8 +1,8 @@
 """Exact deduplication by deterministic block naming (Karp, Miller and Rosenberg, 1972).
 
-Texts are cut into blocks of a fixed size. Sorting all blocks gives each distinct one an integer name,
-its rank. Adjacent names are then paired and the pairs named in the same way, until a document is
-down to one name. Equal names mean equal bytes, so no hash decides whether two texts are copies.
+Texts are cut into blocks of a fixed size. Sorting all blocks gives each distinct one an integer name.
+Adjacent names are then paired and the pairs named in the same way, until a document is down to one
+name. Equal names mean equal bytes, so no hash decides whether two texts are copies.
 """
 
 from functools import reduce
@@ -10,17 +10,19 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termweave.functions.sql import identifier
 from termweave.llm.tasks import Batches, map_batches, settle, utf8
-from termweave.operators.joins import lookup_join
+from termweave.operators.joins import broadcast_if_few, lookup_join
 
 # Rows are told apart by their id; ``variant`` only separates different texts that share one.
 _ROW = ["id", "variant"]
 _IDENTITY = ["level", "name"]
 _NO_PARTNER = -1
+# A name is the number of a task of the sort, followed by this many bits for the rank within that task.
+_RANK_BITS = 36
 
 
 def exact_duplicates(
@@ -52,9 +54,10 @@ def text_identities(texts: DataFrame, block_bytes: int) -> DataFrame:
     if block_bytes < 1:
         raise ValueError("block_bytes must be positive")
     n_blocks = f"greatest(int((length(bytes) + {block_bytes - 1}L) DIV {block_bytes}), 1)"
+    block = f"substring(bytes, position * {block_bytes} + 1, {block_bytes})"
     parts = texts.selectExpr(
         *_ROW, "bytes", f"{n_blocks} AS n_parts", f"explode(sequence(0, {n_blocks} - 1)) AS position"
-    ).selectExpr(*_ROW, "n_parts", "position", f"substring(bytes, position * {block_bytes} + 1, {block_bytes}) AS block")
+    ).selectExpr(*_ROW, "n_parts", "position", f"{block} AS block")
     content, finished = ["block"], []
     while True:
         named, most_parts = _named(parts, content)
@@ -73,54 +76,56 @@ def _adjacent_pairs(named: DataFrame) -> DataFrame:
 
 
 def _named(parts: DataFrame, content: list[str]) -> tuple[DataFrame, int]:
-    """Replace the ``content`` columns by ``name``, their rank among all distinct contents.
+    """Replace the ``content`` columns by ``name``, which follows from where the content first stands when sorted.
 
-    The sort also goes by owner, so a content that fills many tasks is dealt over them. Each task ranks
-    its own slice and keeps its first and last content, from which the slices' offsets follow. Also
-    returns the largest ``n_parts``.
+    The sort's ranges are drawn on a short key and the owner, so a content that fills many tasks is dealt
+    over them. Each task names its own slice. Only contents with its first or last key can also be in
+    another one; they are compared afterwards and take their lowest name. Also returns the largest ``n_parts``.
     """
     place = [*_ROW, "n_parts", "position"]
-    ordered = parts.repartitionByRange(*content, "id", "position").sortWithinPartitions(*content)
-    sliced = ordered.select(*place, F.spark_partition_id().alias("slice"), *content)
+    sliced = (
+        parts.withColumn("key", _sort_key(content))
+        .repartitionByRange("key", "id", "position")
+        .sortWithinPartitions("key", *content)
+        .select(*place, *content, "key", F.expr(f"shiftleft(bigint(spark_partition_id()), {_RANK_BITS}) AS name"))
+    )
 
-    def rank_contents(batches: Batches) -> Batches:
-        return _with_local_ranks(batches, content)
+    def name_contents(batches: Batches) -> Batches:
+        return _with_local_names(batches, content)
 
-    ranked, measures = settle(
-        map_batches(sliced, rank_contents, f"{sliced.schema.toNullable().toDDL()}, rank bigint, is_edge boolean"),
-        most_parts="coalesce(max(n_parts), 0)",
+    schema = f"{sliced.drop('key').schema.toNullable().toDDL()}, is_edge boolean"
+    named, measures = settle(
+        map_batches(sliced, name_contents, schema), most_parts="coalesce(max(n_parts), 0)", n_edges="count_if(is_edge)"
     )
-    offsets = _slice_offsets(ranked.where("is_edge").select("slice", "rank", *content))
-    offset = F.from_json(F.lit(str(offsets)), "array<bigint>")[F.col("slice")]
-    return ranked.where("NOT is_edge").select(*place, (F.col("rank") + offset).alias("name")), measures["most_parts"]
+    lowest = named.where("is_edge").select("name", F.min("name").over(Window.partitionBy(*content)).alias("lowest"))
+    merged = named.where("NOT is_edge").join(broadcast_if_few(lowest, measures["n_edges"]), "name", "left")
+    return merged.select(*place, F.coalesce("lowest", "name").alias("name")), measures["most_parts"]
+
+
+def _sort_key(content: list[str]) -> Column:
+    return F.xxhash64(*content)
 
 
-def _with_local_ranks(batches: Batches, content: list[str]) -> Batches:
-    """Rank sorted rows from 0 and blank their content, then repeat the first and last row whole as edges."""
-    first = last = None
+def _with_local_names(batches: Batches, content: list[str]) -> Batches:
+    """Add their rank to the ``name`` of sorted rows and blank their content; then list the edges whole, once each."""
+    last, first_key, edges = None, None, []
     for batch in batches:
         is_new = np.zeros(len(batch), bool)
         for column in content:
             values = batch[column]
             is_new[1:] |= pc.not_equal(values[1:], values[:-1]).to_numpy(zero_copy_only=False)
-            is_new[0] |= last is not None and values[0] != last[column][0]
-        ranks = np.cumsum(is_new) + (0 if last is None else last["rank"][0].as_py())
-        batch = batch.append_column("rank", pa.array(ranks))
-        first, last = batch.take([0]) if first is None else first, batch.take([len(batch) - 1])
-        columns = {name: batch[name] for name in batch.column_names}
-        blanks = {name: pa.nulls(len(batch), batch[name].type) for name in content}
-        yield pa.record_batch(columns | blanks | {"is_edge": np.zeros(len(batch), bool)})
-    if first is not None:
-        for edge in (first, last):
-            yield pa.record_batch({name: edge[name] for name in edge.column_names} | {"is_edge": [True]})
-
-
-def _slice_offsets(edges: DataFrame) -> list[int]:
-    """What to add to the local ranks of each slice. This reads two rows per task of the sort."""
-    rows = sorted(edges.collect(), key=lambda row: row[:2])
-    offsets = [0] * (rows[-1].slice + 1 if rows else 0)
-    last_name, last_content = -1, None
-    for first, last in zip(rows[::2], rows[1::2]):
-        offsets[first.slice] = last_name + (first[2:] != last_content)
-        last_name, last_content = offsets[first.slice] + last.rank, last[2:]
-    return offsets
+            is_new[0] |= last is None or values[0] != last[column][0]
+        names = np.cumsum(is_new) + (batch if last is None else last)["name"][0].as_py()
+        batch = batch.drop_columns("name").append_column("name", pa.array(names))
+        first_key, last = batch["key"][0] if last is None else first_key, batch.take([len(batch) - 1])
+        outer_keys = pa.array([first_key, last["key"][0]])
+        distinct = [*edges, batch.filter(pc.and_(pc.is_in(batch["key"], outer_keys), is_new))]
+        edges = [pa.concat_batches([rows.filter(pc.is_in(rows["key"], outer_keys)) for rows in distinct])]
+        yield _marked(batch, is_edge=False, blanked=content)
+    yield from (_marked(rows, is_edge=True, blanked=[]) for rows in edges)
+
+
+def _marked(rows: pa.RecordBatch, is_edge: bool, blanked: list[str]) -> pa.RecordBatch:
+    columns = {name: rows[name] for name in rows.column_names if name != "key"}
+    blanks = {name: pa.nulls(len(rows), rows[name].type) for name in blanked}
+    return pa.record_batch(columns | blanks | {"is_edge": np.full(len(rows), is_edge)})
