@@ -28,6 +28,10 @@ PUSHDOWN_CHARACTERS = 300
 # Typed queries are shorter than this, and so have at most this many trigrams; pasted ones are not.
 LONG_QUERY_CHARACTERS = 36
 _IS_LONG = f"length(trigram_text) >= {LONG_QUERY_CHARACTERS}"
+# The index is asked for at most this many terms of each group of a query.
+NAMED_PER_GROUP = 3
+# The entries of its terms cannot decide such a search: it has more of them, or a phrase that is still being typed.
+IS_WORDY = f"(size(all_terms) > {NAMED_PER_GROUP} OR exists(flatten(prefix_form).terms, words -> size(words) > 1))"
 
 PARSED_COLUMNS = ("route", "web_form", "prefix_form", "terms", "all_terms", "prefix", "conjunctive")
 
@@ -82,6 +86,7 @@ class QueryBatch:
         n_long: the long searches, whose size is ``n_long_characters``.
         longest: the characters of the longest ``trigram_text``.
         n_unanchored: the searches with a group that only excludes.
+        n_wordy: the searches for which ``IS_WORDY`` holds.
     """
 
     requests: DataFrame
@@ -95,6 +100,7 @@ class QueryBatch:
     n_long_characters: int
     longest: int
     n_unanchored: int
+    n_wordy: int
 
     @classmethod
     def of(
@@ -125,6 +131,7 @@ class QueryBatch:
             n_long_characters=f"coalesce(sum(if({_IS_LONG}, n_characters, 0)), 0)",
             longest="coalesce(max(length(trigram_text)), 0)",
             n_unanchored="count_if(exists(web_form, clauses -> NOT array_contains(clauses.negated, false)))",
+            n_wordy=f"count_if({IS_WORDY})",
         )
         return cls(requests, searches, tuple(scope), tuple(options), **measures)
 

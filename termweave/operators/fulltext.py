@@ -9,11 +9,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termweave.concurrency import for_each
 from termweave.functions import query_forms, ranking
 from termweave.functions.matching import long_excerpt, matches, occurrence_lists, short_excerpt
 from termweave.functions.sql import Sql, eagerly, let, struct
 from termweave.functions.vectors import vector_length
-from termweave.operators.batch import PARSED_COLUMNS, QueryBatch
+from termweave.operators.batch import IS_WORDY, PARSED_COLUMNS, QueryBatch
 from termweave.operators.index import Index
 from termweave.operators.joins import broadcast_if_few
 from termweave.operators.proximity import with_proximity
@@ -36,6 +37,8 @@ SKETCH_BITS = 12
 _PAIR = ("search_no", "row_key")
 _HIT = (*_PAIR, "share", "depth")
 
+Cut = Callable[[DataFrame], DataFrame]
+
 
 def if_matching(finding: Sql) -> Sql:
     """An array with ``finding`` for a candidate that is a full-text match, and otherwise empty.
@@ -75,31 +78,37 @@ def candidates(index: Index, batch: QueryBatch, form: Sql = BOTH_FORMS) -> DataF
     return _with_vectors(pairs, measures["n_pairs"], index, batch)
 
 
-def text_hits(
-    index: Index, batch: QueryBatch, settings: Settings | None, cut: Callable[[DataFrame], DataFrame] | None = None
-) -> DataFrame:
+def text_hits(index: Index, batch: QueryBatch, settings: Settings | None, cut: Cut | None = None) -> DataFrame:
     """The full-text matches with their ``text_rank``, as the hits that ``leaders`` describes; cheap to read again.
 
     Without ``settings`` nothing is ranked and every rank is 0. ``cut`` thins the hits out before they
     are written. Only candidates that must wait for their vectors are written in full.
+
+    Carrying positions through the join spares a search of the whole table a pass over all vectors. Wordy
+    searches need those anyway, and if the batch is broadcast they get them while the others run. Searches
+    within scopes have few candidates each, so there it is cheaper to fetch the vectors of just those.
     """
+    by_position = not batch.scope and (settings is None or _entries_rank(settings))
+    if not (by_position and batch.is_small and batch.n_wordy):
+        return _hits(index, batch, settings, cut, by_position)
+    parts = [(batch.where(f"NOT {IS_WORDY}"), True), (batch.where(IS_WORDY), False)]
+    brief, wordy = for_each(index.rows.sparkSession, parts, lambda part: _hits(index, part[0], settings, cut, part[1]))
+    return brief.unionByName(wordy)
 
-    def kept(hits: DataFrame) -> DataFrame:
-        counted = hits.selectExpr("*", "1L AS stands_for")
-        return cut(counted) if cut else counted
 
-    waiting = _from_entries(index, batch, settings).selectExpr(
-        "* EXCEPT (depth)", "if(text_rank IS NULL, NULL, depth) AS depth", "depth AS later_depth"
-    )
-    pairs, measures = materialize_measured(kept(waiting), n_open="count_if(text_rank IS NULL)")
+def _entries_rank(settings: Settings) -> bool:
+    return settings.rank_function == "frequency" and settings.rank_normalization in (0, 32)
+
+
+def _hits(index: Index, batch: QueryBatch, settings: Settings | None, cut: Cut | None, by_position: bool) -> DataFrame:
+    pairs = _from_entries(index, batch, settings, by_position)
+    kept = cut(pairs) if cut else pairs.selectExpr("*", "1L AS stands_for")
+    pairs, measures = materialize_measured(kept, n_open="count_if(text_rank IS NULL)")
     settled = pairs.where("text_rank IS NOT NULL").select(*_HIT, "text_rank", "stands_for")
     if not measures["n_open"]:
         return settled
-    open_pairs = pairs.where("text_rank IS NULL").selectExpr(
-        *_PAIR, "share", "later_depth AS depth", "is_certain", "may_complete"
-    )
-    ranked = _ranked_matches(_with_vectors(open_pairs, measures["n_open"], index, batch), settings)
-    return settled.unionByName(materialize(kept(ranked)))
+    open_pairs = _with_vectors(pairs.where("text_rank IS NULL").drop("text_rank"), measures["n_open"], index, batch)
+    return settled.unionByName(materialize(_ranked_matches(open_pairs, settings)).selectExpr("*", "1L AS stands_for"))
 
 
 def estimated_totals(index: Index, batch: QueryBatch) -> DataFrame:
@@ -118,23 +127,18 @@ def estimated_totals(index: Index, batch: QueryBatch) -> DataFrame:
 
     def tallied(hits: DataFrame) -> DataFrame:
         merged = hits.withColumn("row_key", F.expr("if(text_rank IS NULL, row_key, NULL)"))
-        return merged.groupBy(merged.drop("stands_for").columns).agg(F.expr("count(*) AS stands_for"))
+        return merged.groupBy(merged.columns).agg(F.expr("count(*) AS stands_for"))
 
     counted = text_hits(index, batch.where(f"NOT {any_term_will_do}"), None, tallied)
     return sketched.union(counted.groupBy("search_no").agg(F.sum("stands_for")))
 
 
-def _from_entries(index: Index, batch: QueryBatch, settings: Settings | None) -> DataFrame:
-    """The candidate pairs with their ``text_rank``, which is null where the entries do not settle it.
-
-    Carrying positions through the join spares a search of the whole table a pass over all vectors. Searches
-    within scopes have few candidates each, so there it is cheaper to fetch the vectors of just those.
-    """
-    entries_rank = settings and settings.rank_function == "frequency" and not settings.rank_normalization % 32
-    weights = settings.rank_weights if entries_rank else None
-    if settings and not entries_rank:
+def _from_entries(index: Index, batch: QueryBatch, settings: Settings | None, by_position: bool) -> DataFrame:
+    """The candidate pairs with their ``text_rank`` and ``depth``, both null where the entries do not settle it."""
+    weights = settings.rank_weights if settings and _entries_rank(settings) else None
+    if settings and not weights:
         pairs, is_settled = candidate_pairs(index, batch, BOTH_FORMS), "false"
-    elif batch.scope:
+    elif not by_position:
         pairs = candidate_pairs(index, batch, BOTH_FORMS, weights)
         is_settled = "is_certain AND (NOT conjunctive OR n_found < 2)" if weights else "is_certain"
     else:
@@ -142,7 +146,8 @@ def _from_entries(index: Index, batch: QueryBatch, settings: Settings | None) ->
         if weights:
             pairs = with_proximity(pairs, weights).withColumn("frequency", F.expr("frequency + proximity"))
     rank = ranking.saturated("frequency") if settings and settings.rank_normalization else "frequency"
-    return pairs.selectExpr(*_HIT, "is_certain", "may_complete", f"if({is_settled}, {rank}, NULL) AS text_rank")
+    known = f"if({is_settled}, depth, NULL) AS depth", f"if({is_settled}, {rank}, NULL) AS text_rank"
+    return pairs.selectExpr(*_PAIR, "share", "is_certain", "may_complete", *known)
 
 
 def _ranked_matches(pairs: DataFrame, settings: Settings | None) -> DataFrame:

@@ -95,9 +95,8 @@ def sorted_term_entries(vectors: DataFrame) -> DataFrame:
 
 
 def sorted_trigram_entries(texts: DataFrame) -> DataFrame:
-    """Trigram entries in the order for storing."""
-    number = F.expr(trigram_number("trigram"))
-    return trigram_entries(texts).repartitionByRange(number, "row_key").sortWithinPartitions(number)
+    """Trigram entries sorted within each file. A few queries already need most trigrams, so none is shuffled."""
+    return trigram_entries(texts).sortWithinPartitions(F.expr(trigram_number("trigram")))
 
 
 class Backing(Enum):
@@ -120,7 +119,7 @@ class Index:
         trigrams: see ``trigram_entries``.
         has_row_filter: a filter could be applied to ``rows`` only; see ``admitted``.
         overrides: the table's own settings, which win over those that a search is given.
-        read_entries: for a stored index, what ``entries`` does.
+        read_terms: for a stored index, what ``terms_beginning`` does.
     """
 
     spec: IndexSpec
@@ -132,7 +131,7 @@ class Index:
     backing: Backing
     has_row_filter: bool = False
     overrides: Mapping[str, Any] = field(default_factory=dict)
-    read_entries: Callable[[str, Sequence[str]], DataFrame] | None = None
+    read_terms: Callable[[Sequence[str]], DataFrame] | None = None
 
     @classmethod
     def of(cls, table: DataFrame, spec: IndexSpec, **overrides: Any) -> Index:
@@ -161,11 +160,11 @@ class Index:
             for name in _KEYED_FRAMES
         }
         rows = patch.rows.unionByName(self.rows.join(touched, self.spec.key, "left_anti"))
-        return replace(self, rows=rows, read_entries=None, **frames)
+        return replace(self, rows=rows, read_terms=None, **frames)
 
-    def entries(self, part: str, beginnings: Sequence[str]) -> DataFrame:
-        """The 'terms' or 'trigrams', less the files that hold none which starts with one of the sorted strings."""
-        return self.read_entries(part, beginnings) if self.read_entries else getattr(self, part)
+    def terms_beginning(self, beginnings: Sequence[str]) -> DataFrame:
+        """``terms`` without the files in which none starts with one of the sorted strings."""
+        return self.read_terms(beginnings) if self.read_terms else self.terms
 
     def where(self, *filters: Filter) -> Index:
         """The part of this index whose rows pass all filters. Rows that fail are never analyzed."""
@@ -183,8 +182,8 @@ class Index:
 
     def _with_entries_where(self, condition: Column) -> Index:
         frames = {name: getattr(self, name).where(condition) for name in _KEYED_FRAMES}
-        read = self.read_entries
-        return replace(self, read_entries=read and (lambda *wanted: read(*wanted).where(condition)), **frames)
+        read = self.read_terms
+        return replace(self, read_terms=read and (lambda wanted: read(wanted).where(condition)), **frames)
 
     def keyed_rows(self, *columns: Sql) -> DataFrame:
         """``row_key`` and the given expressions over the table's own columns."""

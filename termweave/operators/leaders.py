@@ -1,40 +1,41 @@
 """Cutting each search's hits down to those that can reach its pages, before they are written.
 
-Hits have ``search_no``, ``row_key``, ``share`` (which part of the rows they are in), ``depth`` (the last
-place that their search needs, or null for all) and ``stands_for``. The hits that are cut are added to the
-``stands_for`` of one that stays, so the sum of that column is still the exact total.
+Hits have ``search_no``, ``row_key``, ``share`` (which task's part of the rows they are in) and ``depth``
+(the last place that their search needs, or null for all). Those that stay get ``stands_for``, which also
+counts the ones that are cut, so the sum of that column is still the exact total.
 """
 
 from pyspark.sql import DataFrame
 
 from termweave.functions.sql import Sql, double
-from termweave.operators.ordering import MAX_PARTIAL_LIMIT
 
 _BY_SHARE = "PARTITION BY search_no, share"
+_WHOLE_SHARE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 def leading(hits: DataFrame, score: Sql) -> DataFrame:
-    """Keep the best ``depth`` hits of each share and then, unless that is many, of the whole search."""
-    best = _cut(_numbered(hits, score), "turn > depth", hits.columns)
-    gathered = best.selectExpr("* EXCEPT (share)", f"if(depth <= {MAX_PARTIAL_LIMIT}, 0, share) AS share")
-    return _cut(_numbered(gathered, score), "turn > depth", hits.columns)
+    """Keep the best ``depth`` hits of each share."""
+    order = _order("score")
+    n_cut = f"greatest(count(depth) OVER ({order} {_WHOLE_SHARE}) - depth, 0)"
+    scored = hits.selectExpr("*", f"{score} AS score")
+    numbered = scored.selectExpr("*", f"row_number() OVER ({order}) AS turn", f"{n_cut} AS n_cut")
+    return _without(numbered, "turn > depth", hits.columns)
 
 
 def contending(hits: DataFrame, score: Sql, margin: float, is_spared: Sql) -> DataFrame:
     """Keep the spared hits, and those within ``margin`` of the best ``depth`` of their share."""
-    last_score = f"max(if(turn = depth, {score}, NULL)) OVER ({_BY_SHARE})"
-    compared = _numbered(hits, score).selectExpr("*", f"{last_score} - {double(margin)} AS least_score")
-    return _cut(compared, f"{score} < least_score AND NOT {is_spared}", hits.columns)
+    goes = f"{score} < last_score - {double(margin)} AND NOT {is_spared}"
+    numbered = (
+        hits.selectExpr("*", f"row_number() OVER ({_order(score)}) AS turn")
+        .selectExpr("*", f"max(if(turn = depth, {score}, NULL)) OVER ({_BY_SHARE}) AS last_score")
+        .selectExpr("*", f"count_if({goes}) OVER ({_BY_SHARE}) AS n_cut")
+    )
+    return _without(numbered, goes, hits.columns)
 
 
-def _numbered(hits: DataFrame, score: Sql) -> DataFrame:
-    return hits.selectExpr("*", f"row_number() OVER ({_BY_SHARE} ORDER BY {score} DESC, row_key) AS turn")
+def _order(score: Sql) -> Sql:
+    return f"{_BY_SHARE} ORDER BY {score} DESC, row_key"
 
 
-def _cut(numbered: DataFrame, goes: Sql, columns: list[str]) -> DataFrame:
-    kept = [column for column in columns if column != "stands_for"]
-    return (
-        numbered.selectExpr("*", f"sum(if({goes}, stands_for, 0)) OVER ({_BY_SHARE}) AS n_cut")
-        .where(f"({goes}) IS NOT TRUE")
-        .selectExpr(*kept, "stands_for + if(turn = 1, n_cut, 0) AS stands_for")
-    )
+def _without(numbered: DataFrame, goes: Sql, columns: list[str]) -> DataFrame:
+    return numbered.where(f"({goes}) IS NOT TRUE").selectExpr(*columns, "1 + if(turn = 1, n_cut, 0) AS stands_for")

@@ -16,11 +16,10 @@ from termweave.functions.matching import matches
 from termweave.functions.query_forms import bare, distinct_terms, is_prefix, prefix_of, without_negations
 from termweave.functions.ranking import term_value
 from termweave.functions.sql import Sql, let, never_null, string, strings
-from termweave.operators.batch import QueryBatch
+from termweave.operators.batch import IS_WORDY, NAMED_PER_GROUP, QueryBatch
 from termweave.operators.index import Backing, Index
-from termweave.operators.joins import salt_of
+from termweave.operators.joins import held, salt_of
 
-_NAMED_PER_GROUP = 3
 # Named terms beyond this many share variables, which admits more rows. The prefix has its own.
 _TERM_VARIABLES = 5
 # The truth table of each variable alone, as a signed long.
@@ -56,11 +55,11 @@ def tested_pairs(index: Index, batch: QueryBatch, form: Sql, weights: Sequence[f
     met = _valued(index, batch, form, weights).selectExpr(
         "*",
         "xxhash64(search_no, row_key) AS sort_prefix",
-        f"if(term = wanted, variable, {_NAMED_PER_GROUP}) AS slot",
+        f"if(term = wanted, variable, {NAMED_PER_GROUP}) AS slot",
         f"if(form IS NOT NULL OR {ranks}, struct(term, occurrences, {ranks} AS ranks), NULL) AS entry",
     )
     # One entry for each named term and, after them, any completion of the prefix.
-    slots = [f"found_{slot}" for slot in range(_NAMED_PER_GROUP + 1)]
+    slots = [f"found_{slot}" for slot in range(NAMED_PER_GROUP + 1)]
     gathered = [f"min(if(slot = {slot}, entry, NULL)) AS {name}" for slot, name in enumerate(slots)]
     pairs = _per_pair(met.repartition("search_no", "share"), ["sort_prefix", "is_complete", "form"], gathered)
     entries = f"transform(array_compact(array({', '.join(slots)})), it -> struct(it.term AS a, it.occurrences AS b))"
@@ -94,7 +93,7 @@ def _per_pair(met: DataFrame, constants: list[str], aggregates: list[Sql]) -> Da
 
 def meetings(index: Index, batch: QueryBatch, form: Sql) -> DataFrame:
     """Every entry beside every probe of ``form`` that asks for its term."""
-    probes = probes_of(batch, form)
+    probes = held(probes_of(batch, form)) if batch.is_listed else probes_of(batch, form)
     joined = batch.look_up(offered_entries(index, batch, probes), probes, "head")
     return joined.where("if(completion_bits = 0, term = wanted, startswith(term, wanted))")
 
@@ -103,8 +102,8 @@ def _named_terms(form: Sql) -> Sql:
     """All terms of a short form, negated ones too, and otherwise the longest required ones of each group."""
     by_length = f"""sort_array(transform(
         {distinct_terms("array(clauses)")}, word -> named_struct('length', length(word), 'word', word)), false).word"""
-    longest = f"flatten(transform({without_negations(form)}, clauses -> slice({by_length}, 1, {_NAMED_PER_GROUP})))"
-    chosen = f"if(size(every) <= {_NAMED_PER_GROUP}, every, array_distinct({longest}))"
+    longest = f"flatten(transform({without_negations(form)}, clauses -> slice({by_length}, 1, {NAMED_PER_GROUP})))"
+    chosen = f"if(size(every) <= {NAMED_PER_GROUP}, every, array_distinct({longest}))"
     return let({"every": distinct_terms(form)}, chosen)
 
 
@@ -132,16 +131,13 @@ def probes_of(batch: QueryBatch, form: Sql) -> DataFrame:
     completes = "coalesce(wanted != prefix AND startswith(wanted, prefix), false)"
     is_certain = f"""size(named) = size(all_terms) AND size(named) <= {_TERM_VARIABLES}
         AND size(flatten(form)) = size(flatten(flatten(form).terms))"""
-    unfinished_phrase = f"exists(flatten(form).terms, it -> size(it) > 1 AND {is_prefix('element_at(it, -1)')})"
-    is_complete = f"""(is_certain AND NOT conjunctive)
-        OR (size(named) = size(all_terms) AND size(named) <= {_NAMED_PER_GROUP} AND NOT {unfinished_phrase})"""
     return (
         batch.searches.selectExpr("*", f"{form} AS form", f"{_named_terms('form')} AS named")
         .selectExpr(
             "*",
             f"{_truth_table('form', 'named')} AS truth",
             f"{is_certain} AS is_certain",
-            f"{is_complete} AS is_complete",
+            f"(is_certain AND NOT conjunctive) OR NOT {IS_WORDY} AS is_complete",
             f"{prefix_of('prefix_form')} AS unfinished",
         )
         .selectExpr("*", "explode(if(getbit(truth, 0) = 1, array_append(named, ''), named)) AS wanted")
@@ -176,7 +172,7 @@ def offered_entries(index: Index, batch: QueryBatch, probes: DataFrame) -> DataF
         sought = probes.select("wanted", "head")
         asked = (sought if batch.is_listed else sought.distinct()).collect()
         wanted = sorted({probe.wanted for probe in asked} - {""})
-        entries = index.entries("terms", wanted)
+        entries = index.terms_beginning(wanted)
         if is_stored and batch.is_tiny:
             entries = entries.where(" OR ".join(f"startswith(term, {string(word)})" for word in wanted) or "false")
     heads = _asked_heads({probe.head for probe in asked}) if batch.is_listed else _all_heads()

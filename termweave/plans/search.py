@@ -1,6 +1,6 @@
 """The search entry point: routing, the full-text pass and the fuzzy fallback."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,7 +11,7 @@ from termweave.concurrency import together
 from termweave.functions.sql import Sql, double, rounded
 from termweave.operators.batch import QueryBatch
 from termweave.operators.filters import Filter
-from termweave.operators.fulltext import text_hits
+from termweave.operators.fulltext import Cut, text_hits
 from termweave.operators.fuzzy import fuzzy_hits, with_similarity
 from termweave.operators.index import Index
 from termweave.operators.joins import broadcast_if_few
@@ -142,13 +142,13 @@ class _Passes:
     def _text_score(self) -> Sql:
         return score(self.settings, similarity="0D")
 
-    def _text_hits(self, cut: Callable[[DataFrame], DataFrame] | None) -> DataFrame:
+    def _text_hits(self, cut: Cut | None) -> DataFrame:
         ranking = self.settings if self.ranked else None
         if self.accept is None:
             hits = text_hits(self.index, self.batch, ranking, cut)
         else:
             hits = accepted(text_hits(self.index, self.batch, ranking), self.index, self.batch, self.accept)
-            hits = materialize(cut(hits) if cut else hits)
+            hits = materialize(cut(hits.drop("stands_for")) if cut else hits)
         return hits.drop("share", "depth")
 
     def _similar(self, batch: QueryBatch) -> DataFrame:

@@ -82,7 +82,7 @@ class SearchableTable:
             trigrams=segments.read("trigrams"),
             backing=Backing.SORTED_ENTRIES,
             overrides=state["overrides"],
-            read_entries=segments.entries,
+            read_terms=segments.terms_beginning,
         )
 
     def create(self, table: DataFrame, spec: IndexSpec | None, **overrides: Any) -> SearchableTable:

@@ -1,7 +1,7 @@
 """The Parquet folders behind a searchable table.
 
-A *segment* is three folders: ``rows``, ``terms`` and ``trigrams``. Each file of entries holds a
-sorted range of terms or trigrams, and a small list of where they start lets a lookup skip the other files.
+A *segment* is three folders: ``rows``, ``terms`` and ``trigrams``. Entries are sorted, so a lookup skips
+most pages. Each file of terms also holds its own range, and a list of where they start lets it skip files.
 
 A *patch* is a segment of changed rows plus the keys that it ``touched``, which hide those keys in
 everything written before. A write therefore costs what it changes, not what the table holds.
@@ -30,7 +30,6 @@ from termweave.sources.files import Files, new_folder
 
 _DERIVED_SCHEMA = "search_vector map<string, array<int>>, search_text string"
 _ENTRY_SCHEMAS = {"terms": "term string, occurrences array<int>", "trigrams": "n_trigrams int, trigram string"}
-_ENTRY_KEYS = {"terms": "term", "trigrams": "trigram"}
 # A file's first entry is recorded, and compared, up to this many characters.
 _RANGE_CHARACTERS = 32
 _AFTER_ALL = chr(sys.maxunicode) * (_RANGE_CHARACTERS + 1)
@@ -59,17 +58,17 @@ class Segments:
         """The current 'rows', 'terms' or 'trigrams'."""
         return self._current(part, self._read(part, self.names))
 
-    def entries(self, part: str, beginnings: Sequence[str]) -> DataFrame:
-        """The current 'terms' or 'trigrams', less the files in which none has one of the sorted beginnings."""
+    def terms_beginning(self, beginnings: Sequence[str]) -> DataFrame:
+        """The current 'terms', less the files in which none has one of the sorted beginnings."""
         files, paths = Files(self.spark, self.folder), []
         wanted = [beginning[:_RANGE_CHARACTERS] for beginning in beginnings]
         for name in self.names:
-            folder = f"{self.folder}/{name}/{part}"
+            folder = f"{self.folder}/{name}/terms"
             firsts = json.loads(files.read_text(f"{folder}.json"))
             lasts = dict(pairwise([*sorted(set(firsts.values())), _AFTER_ALL]))
             needed = [file for file, first in firsts.items() if _holds_any(first, lasts[first], wanted)]
             paths += [folder] if len(needed) == len(firsts) else [f"{folder}/{file}" for file in needed]
-        return self._current(part, self.spark.read.schema(self._schema_of(part)).parquet(*paths))
+        return self._current("terms", self.spark.read.schema(self._schema_of("terms")).parquet(*paths))
 
     def patched_rows(self) -> DataFrame:
         """The current rows that stand in patches."""
@@ -98,9 +97,9 @@ class Segments:
 
     def _write_part(self, rows: DataFrame, name: str, part: str) -> None:
         rows.write.parquet(f"{self.folder}/{name}/{part}")
-        if part in _ENTRY_KEYS:
+        if part == "terms":
             first_rows = self._read(part, [name]).where("_metadata.row_index = 0")
-            firsts = first_rows.selectExpr("_metadata.file_name", f"left({_ENTRY_KEYS[part]}, {_RANGE_CHARACTERS})")
+            firsts = first_rows.selectExpr("_metadata.file_name", f"left(term, {_RANGE_CHARACTERS})")
             listing = json.dumps(dict(firsts.collect()))
             Files(self.spark, self.folder).create(f"{self.folder}/{name}/{part}.json", listing.encode())
 

@@ -93,7 +93,7 @@ def test_a_batch_skips_files_and_offers_each_wanted_entry_once(spark, wide_index
     assert offered.count() == offered.select("term").distinct().count() == 11 * len(texts)
 
 
-@pytest.mark.parametrize(("strategy", "most_rows"), [("adaptive", 3 * 5 + 6), ("hybrid", 3 * 1100)])
+@pytest.mark.parametrize(("strategy", "most_rows"), [("adaptive", 3 * 5 * 8 + 6), ("hybrid", 3 * 1100)])
 def test_a_first_page_writes_only_hits_that_can_reach_it(spark, wide_index, monkeypatch, strategy, most_rows):
     monkeypatch.setattr(workspace, "_written_to", written := {})
     queries = queries_of(spark, "red", "red fox", '"red fox"')
