@@ -55,6 +55,11 @@ def sizes_allow(size_a: Sql, size_b: Sql, threshold: float) -> Sql:
     return f"least({size_a}, {size_b}) + 1e-9 >= {double(threshold)} * greatest({size_a}, {size_b})"
 
 
+def least_shared(size: Sql, part: float) -> Sql:
+    """The fewest trigrams that make up ``part`` of a set. A set shares that many with any that is so similar."""
+    return f"int(ceil({size} * {double(part)} - 1e-9))"
+
+
 def best_extent(row_set: Sql, query_trigrams: Sql, whole_words: bool) -> Sql:
     """The highest similarity between a row's ``fingerprints`` and any stretch of the query's trigram list.
 

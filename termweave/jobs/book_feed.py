@@ -81,7 +81,7 @@ def link_feed_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = judged.where("verdict = 'ok'").drop("verdict")
     books = spread(live_books(spark, data_dir), "book_id").selectExpr("book_id", "shop_id", compared_text)
     nearest = (
-        similar_within(lines, books, SHOP, "line_id", DEFAULTS.trigram_threshold)
+        similar_within(lines, books, SHOP, DEFAULTS.trigram_threshold)
         .groupBy("line_id")
         .agg(
             F.expr("min(struct(-similarity, book_id)).book_id AS match_book_id"),

@@ -7,7 +7,7 @@ from termweave.functions.sql import double, eagerly, strings
 from termweave.operators.batch import QueryBatch
 from termweave.operators.index import Backing, Index
 from termweave.operators.joins import broadcast_if_few
-from termweave.operators.trigram_lookup import asked_sets, overlaps
+from termweave.operators.trigram_lookup import asked_sets, is_crowded, overlaps, possibly_similar
 from termweave.settings import Settings
 from termweave.sources.workspace import materialize_measured
 
@@ -15,17 +15,21 @@ from termweave.sources.workspace import materialize_measured
 def fuzzy_hits(index: Index, batch: QueryBatch, settings: Settings) -> DataFrame:
     """``search_no``, ``row_key`` and ``similarity`` of every pair that reaches the threshold.
 
-    Plain similarity follows from counting the shared index entries. For the word measures that
-    count only bounds the value, and the pairs that could reach the threshold are then measured.
+    Plain similarity follows from counting the shared index entries. For the word measures, and for
+    crowds of searches, which probe with their rarer trigrams alone, that count only bounds the value.
+    The pairs that could reach the threshold are then measured.
     """
     entries = index.trigrams.selectExpr("row_key", *batch.scope_of(), "trigram", "n_trigrams")
     if index.backing is Backing.SORTED_ENTRIES and batch.is_tiny:
         wanted = sorted({trigram for asked in asked_sets(batch).collect() for trigram in asked.trigrams})
         entries = entries.where(f"trigram IN ({strings(wanted)})" if wanted else "false")
     threshold = settings.trigram_threshold
-    if settings.trigram_function == "similarity":
+    if settings.trigram_function != "similarity":
+        possible = overlaps(entries, batch, 0, 1 / threshold).where(f"n_shared / n_trigrams >= {double(threshold)}")
+    elif is_crowded(batch):
+        possible = possibly_similar(entries, batch, threshold)
+    else:
         return index.admitted(similar_entries(entries, batch, threshold))
-    possible = overlaps(entries, batch, 0, 1 / threshold).where(f"n_shared / n_trigrams >= {double(threshold)}")
     pairs, measures = materialize_measured(index.admitted(possible.select("search_no", "row_key")), n_pairs="count(*)")
     measured = with_similarity(pairs, measures["n_pairs"], index, batch, settings)
     return measured.where(f"similarity >= {double(threshold)}")

@@ -6,10 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termweave.concurrency import for_each
 from termweave.functions.sql import Sql, double, let, never_null
-from termweave.functions.trigrams import jaccard, set_similarity, sizes_allow
+from termweave.functions.trigrams import least_shared, set_similarity, sizes_allow
 from termweave.operators.index import set_entries, trigram_sets
-from termweave.operators.joins import BROADCAST_ROWS, lookup_join, salted_join, spread
+from termweave.operators.joins import lookup_join, salted_join, spread
+from termweave.operators.trigram_lookup import commonest_trigrams
 from termweave.sources.workspace import materialize, materialize_measured
 
 # Sets up to this size are filed under pairs of trigrams; larger ones would have too many pairs.
@@ -35,24 +37,32 @@ def _may_reach(threshold: float) -> Sql:
     return f"{sizes_allow('n_trigrams', 'other_n_trigrams', threshold)} AND {differing} <= {allowed}"
 
 
-def similar_within(
-    probes: DataFrame, targets: DataFrame, scope: Sequence[str], probe_id: str, threshold: float
-) -> DataFrame:
+def similar_within(probes: DataFrame, targets: DataFrame, scope: Sequence[str], threshold: float) -> DataFrame:
     """Pair the rows of two frames that agree in ``scope`` and have a similar ``search_text``.
 
-    Returns the other columns of both sides, which must identify their rows, and ``similarity``.
-    Shared trigrams are counted through a join, which suits low thresholds; the bitmaps discard
-    nearly all chance meetings inside that join, before anything is grouped.
+    Returns the other columns of both sides and ``similarity``. With all sets listed rarest trigram
+    first, two similar ones share a trigram near the start of both, so their commonest never enter the
+    join. The bitmaps discard nearly all chance meetings inside it, and the rest are measured.
     """
     carried = [column for column in dict.fromkeys(probes.columns + targets.columns) if column != "search_text"]
-    probe_entries, target_entries = (set_entries(_with_bitmaps(trigram_sets(side))) for side in (probes, targets))
+    numbered = (trigram_sets(side).withColumn("node", F.monotonically_increasing_id()) for side in (probes, targets))
+    asked, offered = for_each(probes.sparkSession, numbered, materialize)
+    counts = materialize(commonest_trigrams(set_entries(offered)))
+    asked_heads, offered_heads = (
+        _rarest_first(sets.select("node", *scope, "trigrams"), counts).selectExpr(
+            "* EXCEPT (tokens)", f"explode(slice(tokens, 1, {_spare(threshold)} + 1)) AS bucket"
+        )
+        for sets in (asked, offered)
+    )
     return (
-        salted_join(probe_entries, _as_other(target_entries), [*scope, "trigram"], [probe_id])
+        salted_join(materialize(asked_heads), _as_other(offered_heads, "node"), [*scope, "bucket"], ["node"])
         .where(_may_reach(threshold))
-        .groupBy(*carried, "n_trigrams", "other_n_trigrams")
-        .agg(F.expr(f"{jaccard('count(*)', 'n_trigrams', 'other_n_trigrams')} AS similarity"))
+        .select("node", "other_node")
+        .distinct()
+        .join(asked, "node")
+        .join(_as_other(offered.drop(*scope), "node", "trigrams"), "other_node")
+        .select(*carried, F.expr(set_similarity("trigrams", "other_trigrams")).alias("similarity"))
         .where(f"similarity >= {double(threshold)}")
-        .select(*carried, "similarity")
     )
 
 
@@ -115,7 +125,7 @@ def _candidate_links(sets: DataFrame, threshold: float) -> DataFrame:
     ones lie outside the last k - 2 of either list. Joining on pairs from those heads instead of on
     single trigrams keeps the buckets small although the alphabet of trigrams does not grow.
     """
-    ordered = materialize(_rarest_first(sets))
+    ordered = materialize(_rarest_first(sets, commonest_trigrams(set_entries(sets))))
     as_larger = _filed(ordered, threshold, threshold)
     as_smaller = _filed(ordered, threshold, 2 * threshold / (1 + threshold))
     return (
@@ -127,21 +137,25 @@ def _candidate_links(sets: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _rarest_first(sets: DataFrame) -> DataFrame:
-    """Turn each set into ``tokens``: its trigrams as longs that sort by how common they are."""
+def _rarest_first(sets: DataFrame, counts: DataFrame) -> DataFrame:
+    """Turn each set into ``tokens``: its trigrams as longs that sort by their count in ``commonest_trigrams``."""
     entries = set_entries(_with_bitmaps(sets))
-    commonest = entries.groupBy("trigram").count().orderBy(F.desc("count"), "trigram").limit(BROADCAST_ROWS)
     token = "shiftleft(bigint(4 * log2(coalesce(count, 1))), 55) | shiftrightunsigned(xxhash64(trigram), 9)"
     return (
-        entries.join(F.broadcast(commonest), "trigram", "left")
-        .groupBy("node", "n_trigrams", "low_bits", "high_bits")
+        entries.join(F.broadcast(counts), "trigram", "left")
+        .groupBy(*entries.drop("trigram").columns)
         .agg(F.expr(f"sort_array(collect_list({token})) AS tokens"))
     )
 
 
+def _spare(shared_part: float) -> Sql:
+    """How many of its trigrams a set can do without and still share ``shared_part`` of itself."""
+    return f"n_trigrams - {least_shared('n_trigrams', shared_part)}"
+
+
 def _filed(ordered: DataFrame, threshold: float, shared_part: float) -> DataFrame:
     """One row per ``bucket`` of each set, given that it shares at least ``shared_part`` of itself."""
-    spare = f"n_trigrams - int(ceil(n_trigrams * {double(shared_part)} - 1e-9))"
+    spare = _spare(shared_part)
     pairs = let(
         {"head": f"slice(tokens, 1, {spare} + 2)"},
         "flatten(transform(head, (a, i) -> transform(slice(head, i + 2, size(head)), b -> xxhash64(a, b))))",

@@ -4,19 +4,27 @@
 the rows' sets apart.
 """
 
+from collections.abc import Callable
 from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termweave.functions.sql import Sql, double
-from termweave.operators.batch import LONG_QUERY_CHARACTERS, QueryBatch
+from termweave.functions.trigrams import jaccard, least_shared
+from termweave.operators.batch import CHARACTERS_PER_SEARCH, LONG_QUERY_CHARACTERS, QueryBatch
 from termweave.operators.index import set_entries, trigram_sets
+from termweave.operators.joins import BROADCAST_ROWS
+from termweave.sources.workspace import materialize
 
+# From this many searches over the same rows on, probing with rare trigrams and then verifying pays.
+MIN_CROWDED_SEARCHES = 5_000
 # From this many long searches over the same rows on, counting them side by side pays.
 MIN_PACKED_SEARCHES = 300
 _LONGS_PER_BLOCK = 16
 
+Probing = Callable[[QueryBatch], DataFrame]
+
 
 def asked_sets(batch: QueryBatch) -> DataFrame:
     """``search_no``, the scope keys and the ``trigrams`` of each search."""
@@ -24,21 +32,65 @@ def asked_sets(batch: QueryBatch) -> DataFrame:
     return trigram_sets(texts)
 
 
-def overlaps(entries: DataFrame, batch: QueryBatch, least_size: float, most_size: float) -> DataFrame:
-    """``n_shared`` for each search, of ``n_asked`` trigrams, and each set that it overlaps.
+def commonest_trigrams(entries: DataFrame) -> DataFrame:
+    """As many of the most common ``trigram``s as may be broadcast, each with its ``count``."""
+    return entries.groupBy("trigram").count().orderBy(F.desc("count"), "trigram").limit(BROADCAST_ROWS)
+
+
+def is_crowded(batch: QueryBatch) -> bool:
+    """Whether common trigrams would pair the same rows with very many searches, one pair at a time."""
+    if _is_packed(batch) or batch.n_characters < MIN_CROWDED_SEARCHES * CHARACTERS_PER_SEARCH:
+        return False
+    per_scope = batch.searches.groupBy(*map(F.expr, batch.scope_of("identity."))).count()
+    return not per_scope.where(f"count >= {MIN_CROWDED_SEARCHES}").isEmpty()
+
+
+def possibly_similar(entries: DataFrame, batch: QueryBatch, threshold: float) -> DataFrame:
+    """Each search beside every set that is similar enough to it, and some that are not.
+
+    A search leaves out its commonest trigrams, one fewer than any such set must share with it, so it
+    still meets them all. A pair stays if it would reach the threshold by sharing all that were left out.
+    """
+    counts, n_skipped = materialize(commonest_trigrams(entries)), f"({least_shared('n_asked', threshold)} - 1)"
+
+    def rare_probes(searches: QueryBatch) -> DataFrame:
+        return (
+            _all_probes(searches)
+            .join(F.broadcast(counts), "trigram", "left")
+            .selectExpr("*", "row_number() OVER (PARTITION BY search_no ORDER BY count DESC, trigram) AS turn")
+            .where(f"turn > {n_skipped}")
+            .drop("count", "turn")
+        )
+
+    at_best = jaccard(f"least(n_shared + greatest({n_skipped}, 0), n_trigrams)", "n_trigrams", "n_asked")
+    return overlaps(entries, batch, threshold, 1 / threshold, rare_probes).where(f"{at_best} >= {double(threshold)}")
+
+
+def _all_probes(batch: QueryBatch) -> DataFrame:
+    return set_entries(asked_sets(batch)).withColumnRenamed("n_trigrams", "n_asked")
+
+
+def _is_packed(batch: QueryBatch) -> bool:
+    return batch.is_small and not batch.scope and batch.n_long >= MIN_PACKED_SEARCHES
+
+
+def overlaps(
+    entries: DataFrame, batch: QueryBatch, least_size: float, most_size: float, probing: Probing = _all_probes
+) -> DataFrame:
+    """``n_shared`` for each search, of ``n_asked`` trigrams, and each set that its probes overlap.
 
     Only sets of ``least_size`` to ``most_size`` times the size of the search's are sure to be listed.
     Most entries belong to sets that are too large for any but the few long searches. If those fit
     in a broadcast, a large batch therefore shuffles only the entries of small sets.
     """
-    if batch.is_small and not batch.scope and batch.n_long >= MIN_PACKED_SEARCHES:
+    if _is_packed(batch):
         return _counted_side_by_side(entries, batch, least_size, most_size)
-    short, long = batch.split_by_length()
+    (short, long), how = batch.split_by_length(), (least_size, most_size, probing)
     if batch.is_small or not long.is_small:
-        return _counted(entries, batch, least_size, most_size)
+        return _counted(entries, batch, *how)
     small_sets = entries.where(f"n_trigrams <= {ceil(LONG_QUERY_CHARACTERS * most_size)}")
-    by_short = _counted(small_sets, short, least_size, most_size)
-    return by_short.unionByName(_counted(entries, long, least_size, most_size)) if batch.n_long else by_short
+    by_short = _counted(small_sets, short, *how)
+    return by_short.unionByName(_counted(entries, long, *how)) if batch.n_long else by_short
 
 
 def _size_fits(smallest: Sql, largest: Sql, least_size: float, most_size: float) -> Sql:
@@ -46,14 +98,14 @@ def _size_fits(smallest: Sql, largest: Sql, least_size: float, most_size: float)
         AND n_trigrams <= {largest} * {double(most_size)} + 1e-9"""
 
 
-def _counted(entries: DataFrame, batch: QueryBatch, least_size: float, most_size: float) -> DataFrame:
+def _counted(entries: DataFrame, batch: QueryBatch, least_size: float, most_size: float, probing: Probing) -> DataFrame:
     """The join key says whether a set is large, so that the many short searches never meet the large sets."""
     largest_small_set = ceil(LONG_QUERY_CHARACTERS * most_size)
     bands = f"if(n_asked > {LONG_QUERY_CHARACTERS}, array(false, true), array(false))"
-    probes = set_entries(asked_sets(batch)).withColumnRenamed("n_trigrams", "n_asked")
+    probes = probing(batch).selectExpr("*", f"explode({bands}) AS is_large")
     banded = entries.selectExpr("*", f"n_trigrams > {largest_small_set} AS is_large")
     return (
-        batch.look_up(banded, probes.selectExpr("*", f"explode({bands}) AS is_large"), "trigram", "is_large")
+        batch.look_up(banded, probes, "trigram", "is_large")
         .where(_size_fits("n_asked", "n_asked", least_size, most_size))
         .groupBy("search_no", "n_asked", *entries.drop("trigram", *batch.scope_keys).columns)
         .agg(F.expr("count(*) AS n_shared"))

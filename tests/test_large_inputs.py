@@ -1,16 +1,18 @@
 """The paths that only large or skewed inputs take, forced on small ones by lowering the size bounds."""
 
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
+from termweave import Index, IndexSpec, Settings
 from termweave.concurrency import for_each, for_each_row
 from termweave.functions.conditions import Fields
 from termweave.jobs.catalog import all_jobs
 from termweave.jobs.corpora import track_queries
-from termweave.operators import batch, joins, ordering, selectivity, substring, trigram_lookup
+from termweave.operators import batch, joins, ordering, selectivity, similarity_join, substring, trigram_lookup
 from termweave.operators.components import connected_components
+from termweave.operators.fuzzy import fuzzy_hits
 from termweave.operators.similarity_join import SimilarityGraph
 from termweave.plans import results
 from termweave.sources.tables import SCHEMAS
@@ -69,6 +71,43 @@ def test_broadcasting_only_the_long_searches_gives_the_same_rows(spark, odd_dir,
     assert_same_rows(all_jobs()[name](spark, odd_dir).collect(), EXPECTED[name](Tables(odd_dir)))
 
 
+@pytest.mark.parametrize("name", ["typo_recovery", "replay_search_log"])
+def test_probing_with_rare_trigrams_gives_the_same_rows(name, large, odd_dir, monkeypatch):
+    monkeypatch.setattr(trigram_lookup, "MIN_CROWDED_SEARCHES", 1)
+    assert_same_rows(all_jobs()[name](large, odd_dir).collect(), EXPECTED[name](Tables(odd_dir)))
+
+
+@pytest.fixture(scope="module")
+def titles():
+    """200 made-up titles that all start with one word, a misspelling of each, and the pairs that are similar."""
+    rng = random.Random(5)
+    rows = [(n, "the " + "".join(rng.choices("abcdfgijklmnopqrsuvwxyz", k=rng.randint(8, 20)))) for n in range(200)]
+    misspelt = [(n, title[:7] + title[8:]) for n, title in rows] + [(200, "the"), (201, "t"), (202, "")]
+    every_pair = [(a, b, float(text.similarity(x, y))) for (a, x), (b, y) in product(misspelt, rows)]
+    return rows, misspelt, [pair for pair in every_pair if pair[2] >= 0.3]
+
+
+def test_a_word_in_every_row_does_not_pair_a_crowd_of_searches_with_them_all(spark, titles, monkeypatch):
+    (rows, misspelt, similar), joined, look_up = titles, [], batch.QueryBatch.look_up
+    monkeypatch.setattr(batch, "BROADCAST_CHARACTERS", 10**6)
+    monkeypatch.setattr(trigram_lookup, "MIN_CROWDED_SEARCHES", len(rows))
+    monkeypatch.setattr(batch.QueryBatch, "look_up", lambda *how: joined.append(look_up(*how)) or joined[-1])
+    index = Index.of(spark.createDataFrame(rows, "id int, title string"), IndexSpec("id", {"title": "A"}))
+    queries = batch.QueryBatch.of(spark.createDataFrame(misspelt, "asker int, query_text string"))
+    hits = fuzzy_hits(index, queries, Settings()).join(queries.search_numbers("asker"), "search_no")
+    assert_same_rows(hits.select("asker", "row_key", "similarity").collect(), similar)
+    assert joined[0].count() < len(rows) * len(misspelt) / 2
+
+
+def test_a_word_in_every_row_does_not_pair_both_sides_of_a_similarity_join(spark, titles, monkeypatch):
+    (rows, misspelt, similar), joined, join = titles, [], joins.salted_join
+    monkeypatch.setattr(similarity_join, "salted_join", lambda *how: joined.append(join(*how)) or joined[-1])
+    asked = spark.createDataFrame(misspelt, "asker int, search_text string")
+    pairs = similarity_join.similar_within(asked, spark.createDataFrame(rows, "id int, search_text string"), [], 0.3)
+    assert_same_rows(pairs.collect(), similar)
+    assert joined[0].count() < len(rows) * len(misspelt) / 2
+
+
 def test_a_hot_join_key_is_spread_over_the_tasks(large):
     entries, probes = large.range(10).selectExpr("id AS entry", "id div 99 AS key"), large.range(90)
     joined = joins.salted_join(probes.selectExpr("id AS probe", "id div 99 AS key"), entries, ["key"], ["probe"])
