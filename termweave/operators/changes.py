@@ -1,11 +1,34 @@
 """Reducing a log of versioned writes to its effect."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termweave.functions.sql import identifier
+from termweave.operators.joins import broadcast_if_few
+
+# The column that says in which patch a stored row or entry stands; 0 is the table beneath them all.
+LAYER = "_layer"
+
+
+@dataclass(frozen=True)
+class Patches:
+    """The ``n_keys`` rows of ``_touched_key`` and ``_touched_in``, each of which outdates that key in lower layers."""
+
+    touched: DataFrame
+    n_keys: int
+
+    def current(self, layered: DataFrame, key: str = "row_key") -> DataFrame:
+        """The rows that are not outdated, without their layer.
+
+        Spark would move an anti-join down to the scan, and shuffle all of that once the keys are many.
+        An outer join stays above the joins that have thinned the rows out.
+        """
+        is_outdated = F.expr(f"{identifier(key)} = _touched_key AND {LAYER} < _touched_in")
+        marked = layered.join(broadcast_if_few(self.touched, self.n_keys), is_outdated, "left")
+        return marked.where("_touched_key IS NULL").drop(LAYER, *self.touched.columns)
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:

@@ -169,7 +169,8 @@ def _ranked_matches(pairs: DataFrame, settings: Settings | None) -> DataFrame:
 
 def _with_vectors(pairs: DataFrame, n_pairs: int, index: Index, batch: QueryBatch) -> DataFrame:
     sizes = f"{eagerly(vector_length('search_vector'))} AS length", "size(search_vector) AS n_terms"
-    vectors = index.vectors.selectExpr("row_key", "search_vector", *sizes)
+    paired = index.partners(pairs, n_pairs, lambda stored: stored.vectors)
+    vectors = paired.selectExpr("row_key", "search_vector", *sizes)
     joined = batch.with_both_sides(broadcast_if_few(pairs, n_pairs), vectors, *PARSED_COLUMNS, n_pairs=n_pairs)
     cut = joined.withColumn("search_vector", F.expr(short_excerpt("all_terms", "may_complete")))
     return cut.withColumn("search_vector", F.expr(long_excerpt("all_terms", query_forms.prefix_of("prefix_form"))))

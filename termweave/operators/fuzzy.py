@@ -19,22 +19,30 @@ def fuzzy_hits(index: Index, batch: QueryBatch, settings: Settings) -> DataFrame
     crowds of searches, which probe with their rarer trigrams alone, that count only bounds the value.
     The pairs that could reach the threshold are then measured.
     """
-    entries = index.trigrams.selectExpr("row_key", *batch.scope_of(), "trigram", "n_trigrams")
-    if index.backing is Backing.SORTED_ENTRIES and batch.is_tiny:
-        wanted = sorted({trigram for asked in asked_sets(batch).collect() for trigram in asked.trigrams})
-        entries = entries.where(f"trigram IN ({strings(wanted)})" if wanted else "false")
-    threshold = settings.trigram_threshold
-    if settings.trigram_function != "similarity":
-        possible = overlaps(entries, batch, 0, 1 / threshold).where(f"n_shared / n_trigrams >= {double(threshold)}")
-    elif is_crowded(batch):
-        possible = possibly_similar(entries, batch, threshold)
-    else:
-        return index.admitted(similar_entries(entries, batch, threshold))
-    pairs, measures = materialize_measured(index.admitted(possible.select("search_no", "row_key")), n_pairs="count(*)")
+    threshold, is_plain = settings.trigram_threshold, settings.trigram_function == "similarity"
+    is_counted = is_plain and not is_crowded(batch)
+    find = similar_entries if is_counted else possibly_similar if is_plain else _possibly_contained
+    possible = index.admitted(index.looked_up(lambda stored: find(_offered(stored, batch), batch, threshold)))
+    if is_counted:
+        return possible
+    pairs, measures = materialize_measured(possible.select("search_no", "row_key"), n_pairs="count(*)")
     measured = with_similarity(pairs, measures["n_pairs"], index, batch, settings)
     return measured.where(f"similarity >= {double(threshold)}")
 
 
+def _offered(index: Index, batch: QueryBatch) -> DataFrame:
+    """The trigram entries; a tiny batch reads only the pages that hold its own."""
+    entries = index.trigrams.selectExpr("row_key", *index.layer, *batch.scope_of(), "trigram", "n_trigrams")
+    if not (index.backing is Backing.SORTED_ENTRIES and batch.is_tiny):
+        return entries
+    wanted = sorted({trigram for asked in asked_sets(batch).collect() for trigram in asked.trigrams})
+    return entries.where(f"trigram IN ({strings(wanted)})" if wanted else "false")
+
+
+def _possibly_contained(entries: DataFrame, batch: QueryBatch, threshold: float) -> DataFrame:
+    return overlaps(entries, batch, 0, 1 / threshold).where(f"n_shared / n_trigrams >= {double(threshold)}")
+
+
 def similar_entries(entries: DataFrame, batch: QueryBatch, threshold: float) -> DataFrame:
     """``search_no``, the columns that tell the entries' sets apart, and a ``similarity`` that suffices."""
     similarity = trigrams.jaccard("n_shared", "n_trigrams", "n_asked")
@@ -49,7 +57,8 @@ def with_similarity(pairs: DataFrame, n_pairs: int, index: Index, batch: QueryBa
     """Add ``similarity``, however low, to at most ``n_pairs`` pairs of ``search_no`` and ``row_key``."""
     paired_keys = broadcast_if_few(pairs.select("row_key").distinct(), n_pairs)
     row_set = eagerly(trigrams.fingerprints(trigrams.trigram_list("search_text")))
-    rows = index.texts.join(paired_keys, "row_key", "left_semi").selectExpr("row_key", f"{row_set} AS row_set")
+    texts = index.looked_up(lambda stored: stored.texts.join(paired_keys, "row_key", "left_semi"))
+    rows = texts.selectExpr("row_key", f"{row_set} AS row_set")
     asked = trigrams.trigram_list("trigram_text")
     if settings.trigram_function == "similarity":
         asked, measure = trigrams.fingerprints(asked), trigrams.set_similarity("row_set", "asked")

@@ -16,8 +16,9 @@ from termweave.functions.analyzers import terms
 from termweave.functions.sql import Sql, identifier
 from termweave.functions.trigrams import trigram_number, trigram_set
 from termweave.functions.vectors import search_text, search_vector, sorted_tokens
+from termweave.operators.changes import LAYER, Patches
 from termweave.operators.filters import Filter
-from termweave.operators.joins import spread
+from termweave.operators.joins import broadcast_if_few, spread
 from termweave.operators.lexicon import changes_words, with_final_terms
 from termweave.settings import IndexSpec
 from termweave.sources.workspace import materialize
@@ -120,6 +121,7 @@ class Index:
         has_row_filter: a filter could be applied to ``rows`` only; see ``admitted``.
         overrides: the table's own settings, which win over those that a search is given.
         read_terms: for a stored index, what ``terms_beginning`` does.
+        layered: for a table with ``patches``, its frames as they are stored, outdated rows included.
     """
 
     spec: IndexSpec
@@ -132,6 +134,8 @@ class Index:
     has_row_filter: bool = False
     overrides: Mapping[str, Any] = field(default_factory=dict)
     read_terms: Callable[[Sequence[str]], DataFrame] | None = None
+    layered: Index | None = None
+    patches: Patches | None = None
 
     @classmethod
     def of(cls, table: DataFrame, spec: IndexSpec, **overrides: Any) -> Index:
@@ -160,7 +164,32 @@ class Index:
             for name in _KEYED_FRAMES
         }
         rows = patch.rows.unionByName(self.rows.join(touched, self.spec.key, "left_anti"))
-        return replace(self, rows=rows, read_terms=None, **frames)
+        return replace(self, rows=rows, read_terms=None, layered=None, patches=None, **frames)
+
+    def under(self, patches: Patches) -> Index:
+        """The current state of an index whose frames say in which layer each row stands."""
+        frames = {name: patches.current(getattr(self, name)) for name in _KEYED_FRAMES}
+        rows = patches.current(self.rows, self.spec.key)
+        return replace(self, rows=rows, read_terms=None, layered=self, patches=patches, **frames)
+
+    @property
+    def layer(self) -> list[str]:
+        """The column that tells the stored versions of a row apart, if these frames hold outdated ones."""
+        return [LAYER] if LAYER in self.texts.columns else []
+
+    def looked_up(self, find: Callable[[Index], DataFrame]) -> DataFrame:
+        """What ``find`` makes of the entries. It must keep the ``layer`` of the index that it is given.
+
+        In a table with patches only those findings are checked for being outdated, not all entries.
+        """
+        return self.patches.current(find(self.layered)) if self.patches else find(self)
+
+    def partners(self, pairs: DataFrame, n_pairs: int, frame_of: Callable[[Index], DataFrame]) -> DataFrame:
+        """A keyed frame to join with ``pairs``. If they are few, only their rows are checked against patches."""
+        if not self.patches or self.patches.n_keys <= n_pairs:
+            return frame_of(self)
+        keys = broadcast_if_few(pairs.select("row_key"), n_pairs)
+        return self.looked_up(lambda stored: frame_of(stored).join(keys, "row_key", "left_semi"))
 
     def terms_beginning(self, beginnings: Sequence[str]) -> DataFrame:
         """``terms`` without the files in which none starts with one of the sorted strings."""
@@ -182,8 +211,9 @@ class Index:
 
     def _with_entries_where(self, condition: Column) -> Index:
         frames = {name: getattr(self, name).where(condition) for name in _KEYED_FRAMES}
-        read = self.read_terms
-        return replace(self, read_terms=read and (lambda wanted: read(wanted).where(condition)), **frames)
+        read_terms = self.read_terms and (lambda wanted: self.read_terms(wanted).where(condition))
+        layered = self.layered and self.layered._with_entries_where(condition)
+        return replace(self, read_terms=read_terms, layered=layered, **frames)
 
     def keyed_rows(self, *columns: Sql) -> DataFrame:
         """``row_key`` and the given expressions over the table's own columns."""

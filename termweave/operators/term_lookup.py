@@ -94,7 +94,7 @@ def _per_pair(met: DataFrame, constants: list[str], aggregates: list[Sql]) -> Da
 def meetings(index: Index, batch: QueryBatch, form: Sql) -> DataFrame:
     """Every entry beside every probe of ``form`` that asks for its term."""
     probes = held(probes_of(batch, form)) if batch.is_listed else probes_of(batch, form)
-    joined = batch.look_up(offered_entries(index, batch, probes), probes, "head")
+    joined = index.looked_up(lambda stored: batch.look_up(offered_entries(stored, batch, probes), probes, "head"))
     return joined.where("if(completion_bits = 0, term = wanted, startswith(term, wanted))")
 
 
@@ -176,7 +176,7 @@ def offered_entries(index: Index, batch: QueryBatch, probes: DataFrame) -> DataF
         if is_stored and batch.is_tiny:
             entries = entries.where(" OR ".join(f"startswith(term, {string(word)})" for word in wanted) or "false")
     heads = _asked_heads({probe.head for probe in asked}) if batch.is_listed else _all_heads()
-    carried = ["row_key", *batch.scope_of()]
+    carried = ["row_key", *index.layer, *batch.scope_of()]
     offers = ", ".join(f"if({is_offered}, {head}, NULL)" for head, is_offered in heads.items())
     offered = (
         entries.where(" OR ".join(heads.values()))

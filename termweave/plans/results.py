@@ -183,7 +183,8 @@ class Results:
     def _fetching(self, hits: DataFrame, n_hits: int, row_columns: tuple[str, ...]) -> DataFrame:
         if not row_columns:
             return hits
-        rows = self._index.keyed_rows(f"struct({', '.join(map(identifier, row_columns))}) AS fetched")
+        fetched = f"struct({', '.join(map(identifier, row_columns))}) AS fetched"
+        rows = self._index.partners(hits, n_hits, lambda stored: stored.keyed_rows(fetched, *stored.layer))
         return broadcast_if_few(hits, n_hits).join(rows, "row_key")
 
     def _counts(self) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from termweave.errors import NotSearchableError
 from termweave.functions.sql import Sql, identifier
 from termweave.operators.changes import latest_per_key
-from termweave.operators.index import DERIVED_COLUMNS, Backing, Index, keyed, with_search_columns
+from termweave.operators.index import DERIVED_COLUMNS, Index, with_search_columns
 from termweave.operators.joins import broadcast_if_few
 from termweave.settings import DEFAULTS, Dictionary, IndexSpec
 from termweave.sources.files import new_folder
@@ -61,7 +61,7 @@ class SearchableTable:
 
     def rows(self) -> DataFrame:
         """The current rows, with ``search_vector`` and ``search_text`` if the table is searchable."""
-        return self._segments(self._complete_state()).read("rows")
+        return self._segments(self._complete_state()).rows()
 
     def versions(self) -> DataFrame:
         """The key and ``version`` of the last merged change to each row, deleted rows included."""
@@ -71,19 +71,7 @@ class SearchableTable:
     def index(self) -> Index:
         """What ``search`` reads; raises ``NotSearchableError`` unless there is a complete index."""
         state = self._complete_state()
-        segments = self._searchable(state)
-        rows = segments.read("rows")
-        return Index(
-            segments.spec,
-            rows=rows.drop(*DERIVED_COLUMNS),
-            vectors=keyed(rows, segments.spec, "search_vector"),
-            texts=keyed(rows, segments.spec, "search_text"),
-            terms=segments.read("terms"),
-            trigrams=segments.read("trigrams"),
-            backing=Backing.SORTED_ENTRIES,
-            overrides=state["overrides"],
-            read_terms=segments.terms_beginning,
-        )
+        return replace(self._searchable(state).index(), overrides=state["overrides"])
 
     def create(self, table: DataFrame, spec: IndexSpec | None, **overrides: Any) -> SearchableTable:
         """Store ``table`` and its own settings, searchable by ``spec`` if given, in place of whatever was here."""
@@ -121,7 +109,7 @@ class SearchableTable:
         state = self._complete_state()
         old = self._segments(state)
         keeps_versions = (old.patches or old.history) and old.spec.key == spec.key
-        self._replace(state, old.read("rows"), spec, old.versions() if keeps_versions else None)
+        self._replace(state, old.rows(), spec, old.versions() if keeps_versions else None)
         return self
 
     def compact(self) -> SearchableTable:
@@ -135,7 +123,7 @@ class SearchableTable:
         """
         state = self._complete_state()
         if state["spec"]:
-            self._replace(state, self._segments(state).read("rows"), None)
+            self._replace(state, self._segments(state).rows(), None)
             if left := self.vacuum():
                 logger.warning("%s no longer uses these folders of earlier runs: %s", self.path, ", ".join(left))
         return self

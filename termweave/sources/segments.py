@@ -22,9 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from termweave.concurrency import for_each
-from termweave.functions.sql import identifier
-from termweave.operators.index import keyed, sorted_term_entries, sorted_trigram_entries
-from termweave.operators.joins import broadcast_if_few
+from termweave.operators.changes import LAYER, Patches
+from termweave.operators.index import (
+    DERIVED_COLUMNS,
+    Backing,
+    Index,
+    keyed,
+    sorted_term_entries,
+    sorted_trigram_entries,
+)
 from termweave.settings import IndexSpec
 from termweave.sources.files import Files, new_folder
 
@@ -54,12 +60,29 @@ class Segments:
     patches: Mapping[str, int]
     history: Sequence[str]
 
-    def read(self, part: str) -> DataFrame:
-        """The current 'rows', 'terms' or 'trigrams'."""
-        return self._current(part, self._read(part, self.names))
+    def rows(self) -> DataFrame:
+        """The current rows."""
+        return self._current_rows(self.names)
+
+    def index(self) -> Index:
+        """The frames that a search reads."""
+        parts = ("rows", "terms", "trigrams")
+        rows, terms, trigrams = (self._layered(part, self._read(part, self.names)) for part in parts)
+        layer = [LAYER] if self.patches else []
+        stored = Index(
+            self.spec,
+            rows=rows.drop(*DERIVED_COLUMNS),
+            vectors=keyed(rows, self.spec, "search_vector", *layer),
+            texts=keyed(rows, self.spec, "search_text", *layer),
+            terms=terms,
+            trigrams=trigrams,
+            backing=Backing.SORTED_ENTRIES,
+            read_terms=self._terms_beginning,
+        )
+        return stored.under(self._patches()) if self.patches else stored
 
-    def terms_beginning(self, beginnings: Sequence[str]) -> DataFrame:
-        """The current 'terms', less the files in which none has one of the sorted beginnings."""
+    def _terms_beginning(self, beginnings: Sequence[str]) -> DataFrame:
+        """The stored terms, less the files in which none has one of the sorted beginnings."""
         files, paths = Files(self.spark, self.folder), []
         wanted = [beginning[:_RANGE_CHARACTERS] for beginning in beginnings]
         for name in self.names:
@@ -68,11 +91,11 @@ class Segments:
             lasts = dict(pairwise([*sorted(set(firsts.values())), _AFTER_ALL]))
             needed = [file for file, first in firsts.items() if _holds_any(first, lasts[first], wanted)]
             paths += [folder] if len(needed) == len(firsts) else [f"{folder}/{file}" for file in needed]
-        return self._current("terms", self.spark.read.schema(self._schema_of("terms")).parquet(*paths))
+        return self._layered("terms", self.spark.read.schema(self._schema_of("terms")).parquet(*paths))
 
     def patched_rows(self) -> DataFrame:
         """The current rows that stand in patches."""
-        return self._current("rows", self._read("rows", []))
+        return self._current_rows([])
 
     def versions(self) -> DataFrame:
         """``row_key`` and the highest ``version`` of every key that was ever touched."""
@@ -103,14 +126,16 @@ class Segments:
             listing = json.dumps(dict(firsts.collect()))
             Files(self.spark, self.folder).create(f"{self.folder}/{name}/{part}.json", listing.encode())
 
-    def _current(self, part: str, base: DataFrame) -> DataFrame:
-        if not self.patches:
-            return base
-        layers = self._stacked(part, "_layer").unionByName(base.selectExpr("*", "0 AS _layer"))
+    def _current_rows(self, names: Sequence[str]) -> DataFrame:
+        rows = self._layered("rows", self._read("rows", names))
+        return self._patches().current(rows, self.spec.key) if self.patches else rows
+
+    def _layered(self, part: str, base: DataFrame) -> DataFrame:
+        return self._stacked(part, LAYER).unionByName(base.selectExpr("*", f"0 AS {LAYER}")) if self.patches else base
+
+    def _patches(self) -> Patches:
         touched = self._stacked("touched", "_touched_in").selectExpr("row_key AS _touched_key", "_touched_in")
-        key = identifier(self.spec.key) if part == "rows" else "row_key"
-        is_hidden = F.expr(f"{key} = _touched_key AND _layer < _touched_in")
-        return layers.join(broadcast_if_few(touched, sum(self.patches.values())), is_hidden, "left_anti").drop("_layer")
+        return Patches(touched, sum(self.patches.values()))
 
     def _stacked(self, part: str, number_column: str) -> DataFrame:
         layers = (

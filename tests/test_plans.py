@@ -8,13 +8,14 @@ import pytest
 from termweave import Index, IndexSpec, Paging, SearchableTable, Settings, equals, search, trashed
 from termweave.jobs.corpora import BOOKS, live_books, stored_table
 from termweave.jobs.indexing import book_term_index, look_up_term
-from termweave.operators import batch, fulltext, term_lookup
+from termweave.operators import batch, changes, fulltext, term_lookup
 from termweave.operators.batch import QueryBatch
 from termweave.operators.fulltext import BOTH_FORMS
 from termweave.operators.fuzzy import fuzzy_hits
 from termweave.operators.ordering import best_first, with_places
 from termweave.operators.term_lookup import candidate_pairs
 from termweave.sources import workspace
+from tests.comparing import assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -104,6 +105,43 @@ def test_a_first_page_writes_only_hits_that_can_reach_it(spark, wide_index, monk
     assert not any(Path(folder.removeprefix("file:")).exists() for folder in written.values())
 
 
+@pytest.fixture(scope="module")
+def patched(spark, tmp_path_factory):
+    """A stored index of 1,000 rows under two patches that rename and delete 400, and a fresh one of the same rows."""
+    session, spec = spark.newSession(), IndexSpec("id", {"title": "A"}, include=("shelf",))
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def titled(first, stop, word):
+        return session.range(first, stop, 1, 1).selectExpr("id", f"'{word} no' || id AS title", "id % 2 AS shelf")
+
+    table = SearchableTable(session, str(tmp_path_factory.mktemp("patched"))).create(titled(0, 1000, "heron"), spec)
+    table.upsert(titled(0, 300, "badger"))
+    table.merge(titled(200, 400, "marten").selectExpr("*", "1 AS seq"), "seq", "id >= 350")
+    rows = titled(0, 200, "badger").union(titled(200, 350, "marten")).union(titled(400, 1000, "heron"))
+    return table.index().where(equals("shelf", 1)), Index.of(rows, spec).where(equals("shelf", 1))
+
+
+def test_a_patched_table_answers_like_a_fresh_one_without_broadcasting_its_keys(patched, monkeypatch):
+    monkeypatch.setattr(changes, "broadcast_if_few", lambda keys, _: keys)
+    texts = ["no251", "no351", "badger no251", "martn no25", "-heron -badger", "no1 or no201 or no351 or no999"]
+    queries = queries_of(patched[0].rows.sparkSession, *texts)
+    stored, fresh = (search(index, queries, paging=Paging(5, total_count=True)).hits("title") for index in patched)
+    assert_same_rows(stored.collect(), fresh.collect())
+
+
+def test_only_what_a_search_finds_is_checked_against_patches(patched, plan, monkeypatch):
+    monkeypatch.setattr(changes, "broadcast_if_few", lambda keys, _: keys)
+    index, _ = patched
+    queries = QueryBatch.of(queries_of(index.rows.sparkSession, "marten no251"))
+    pairs = index.rows.sparkSession.range(3).toDF("row_key")
+    for found in (
+        candidate_pairs(index, queries, BOTH_FORMS),
+        fuzzy_hits(index, queries, Settings()),
+        index.partners(pairs, 3, lambda stored: stored.vectors),
+    ):
+        assert re.findall(r"(\w+Join) (?:Inner|Left)", plan(found)) == ["SortMergeJoin", "BroadcastHashJoin"]
+
+
 def test_an_unranked_search_computes_no_rank(wide_index, monkeypatch):
     monkeypatch.delattr(fulltext, "with_proximity")
     monkeypatch.delattr(term_lookup, "term_value")
