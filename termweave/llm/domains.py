@@ -13,6 +13,8 @@ from termweave.sources.workspace import release
 
 # With the number of buckets, this bounds the broadcast model: 8 MB at the defaults.
 MAX_DOMAINS = 64
+# The domain that stands for all labels which have none of their own.
+OTHER = "(other)"
 # A bucket's shares of the domains start from this many imagined words that favour none.
 SMOOTHING_WORDS = 50
 
@@ -40,17 +42,17 @@ def fit_domain_model(
 ) -> DomainModel:
     """Count hashed words by domain in a labelled table.
 
-    The domains are the given ones or else the ``MAX_DOMAINS`` most frequent; rows with another label or
-    none teach nothing. A domain with more than ``max_examples`` rows is learned from a hash sample of
-    about that many whole texts, in which repeated ones count once.
+    The domains are the given ones or else all labels. If these are more than ``MAX_DOMAINS``, the rarest
+    together form the domain ``OTHER``, which may also be among the given ones. Rows with a null label or
+    that of no domain teach nothing. A domain with more than ``max_examples`` rows is learned from a hash
+    sample of about that many whole texts, in which repeated ones count once.
     """
     if domains is not None and len(domains) > MAX_DOMAINS:
         raise ValueError(f"at most {MAX_DOMAINS} domains can be told apart")
     rows = labelled.selectExpr(f"string({identifier(domain_col)}) AS domain", f"{identifier(text_col)} AS text")
-    rows = rows.where(F.col("domain").isNotNull() if domains is None else F.col("domain").isin(list(domains)))
-    sizes = dict(rows.groupBy("domain").count().orderBy(F.desc("count"), "domain").limit(MAX_DOMAINS).collect())
-    names = tuple(sorted(sizes if domains is None else domains))
-    n_rows = [sizes.get(name, 0) for name in names]
+    sizes = _domain_sizes(rows.where("domain IS NOT NULL"), domains)
+    names = tuple(sorted(sizes))
+    n_rows = [sizes[name] for name in names]
 
     rates = _doubles([max_examples / max(size, 1) for size in n_rows])
     numbered = rows.selectExpr(f"{_number('domain', names)} AS domain", "text").where("domain >= 0")
@@ -71,6 +73,16 @@ def fit_domain_model(
     return DomainModel(names, tuple((size + 1) / (sum(n_rows) + len(names)) for size in n_rows), n_buckets, evidence)
 
 
+def _domain_sizes(rows: DataFrame, domains: Sequence[str] | None) -> dict[str, int]:
+    if domains is None:
+        largest = rows.groupBy("domain").count().orderBy(F.desc("count"), "domain").limit(MAX_DOMAINS + 1).collect()
+        if len(largest) <= MAX_DOMAINS:
+            return dict(largest)
+        domains = [OTHER, *(row.domain for row in largest if row.domain != OTHER)][:MAX_DOMAINS]
+    sizes = dict(rows.groupBy(F.expr(_number("domain", domains))).count().collect())
+    return {name: sizes.get(domains.index(name), 0) for name in domains}
+
+
 def domain_posteriors(docs: DataFrame, model: DomainModel, trust: float, evidence_words: int) -> DataFrame:
     """For rows of ``id``, ``declared`` and ``text``, one row per id with ``n_tokens`` and its ``posterior``.
 
@@ -119,9 +131,10 @@ def _bucket(word: Sql, n_buckets: int) -> Sql:
 
 
 def _number(name: Sql, domains: Sequence[str]) -> Sql:
-    """The position of a domain, from 0; -1 for null and for other names."""
+    """The position of a domain, from 0. Other names have that of ``OTHER`` if it is one, and like null -1 if not."""
     known = f"CAST(array({', '.join(map(string, domains))}) AS array<string>)"
-    return f"int(coalesce(array_position({known}, {name}), 0)) - 1"
+    other = domains.index(OTHER) if OTHER in domains else -1
+    return f"if({name} IS NULL, -1, coalesce(int(nullif(array_position({known}, {name}), 0)) - 1, {other}))"
 
 
 def _doubles(values: Sequence[float]) -> Sql:

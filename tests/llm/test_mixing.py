@@ -6,7 +6,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from termweave.llm.domains import fit_domain_model
+from termweave.llm import domains
+from termweave.llm.domains import OTHER, fit_domain_model
 from termweave.llm.mixing import mix_domains
 from termweave.llm.queries import source_mixture
 from tests.llm.corpus import prose, with_clashing_columns
@@ -61,6 +62,15 @@ def test_unreachable_targets_get_the_least_squares_rates(docs, model):
     assert all(0 <= row.rate <= 1 for row in rates) and losses[0] == pytest.approx(losses[1], rel=0.01)
 
 
+def test_labels_beyond_the_most_domains_share_one_domain_and_its_target(docs, rows, monkeypatch):
+    monkeypatch.setattr(domains, "MAX_DOMAINS", 3)
+    splintered = docs.selectExpr("doc_id", "text", "if(source = 'cc', 'cc' || doc_id, source) AS source")
+    mixture = mix_domains(splintered, fit_domain_model(splintered), total_tokens=60_000)
+    found = [row.domain for row in sorted(mixture.rates.collect())]
+    assert found[3:] == [OTHER if source == "cc" else source for *_, source in rows[3:]]
+    assert mixture.expected_tokens == pytest.approx({OTHER: 20_000, "aa": 20_000, "bb": 20_000}, rel=1e-3)
+
+
 def test_rows_that_share_an_id_are_one_document(odd_docs, odd_rows, model):
     rates = mix_domains(odd_docs, model, domain_col=None, tolerance=0.05).rates.collect()
     sizes = [(key, len((text or "").encode().split())) for key, text in odd_rows]
