@@ -21,9 +21,9 @@ def trigram_set(text: Sql) -> Sql:
 
 
 def trigram_number(trigram: Sql) -> Sql:
-    """A trigram's three code points as one long, which sorts as the trigram does but faster."""
+    """A trigram as 60 bits, which sort as it does but faster. No letter or digit needs more than 20."""
     first, second, third = (f"bigint(ascii(substring({trigram}, {i}, 1)))" for i in (1, 2, 3))
-    return f"(shiftleft({first}, 42) | shiftleft({second}, 21) | {third})"
+    return f"(shiftleft({first}, 40) | shiftleft({second}, 20) | {third})"
 
 
 def fingerprints(trigrams: Sql) -> Sql:

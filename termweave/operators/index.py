@@ -96,8 +96,14 @@ def sorted_term_entries(vectors: DataFrame) -> DataFrame:
 
 
 def sorted_trigram_entries(texts: DataFrame) -> DataFrame:
-    """Trigram entries sorted within each file. A few queries already need most trigrams, so none is shuffled."""
-    return trigram_entries(texts).sortWithinPartitions(F.expr(trigram_number("trigram")))
+    """Trigram entries sorted within each file. A few queries already need most trigrams, so none is shuffled.
+
+    Sets of under 64, 128 and 256 trigrams come first, in turn. Only small sets can resemble a typed
+    query, which thus skips the pages of all others.
+    """
+    size_class = "bigint(int(n_trigrams >= 64) + int(n_trigrams >= 128) + int(n_trigrams >= 256))"
+    place = f"shiftleft({size_class}, 60) | {trigram_number('trigram')}"
+    return trigram_entries(texts).sortWithinPartitions(F.expr(place))
 
 
 class Backing(Enum):

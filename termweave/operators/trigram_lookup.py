@@ -83,6 +83,7 @@ def overlaps(
     Most entries belong to sets that are too large for any but the few long searches. If those fit
     in a broadcast, a large batch therefore shuffles only the entries of small sets.
     """
+    entries = entries.where(f"n_trigrams <= {ceil((batch.longest + 1) * most_size)}")
     if _is_packed(batch):
         return _counted_side_by_side(entries, batch, least_size, most_size)
     (short, long), how = batch.split_by_length(), (least_size, most_size, probing)

@@ -59,6 +59,7 @@ def test_a_single_query_reads_only_its_own_entries_of_live_rows(index, one_query
     by_trigram = plan(fuzzy_hits(index, one_query, Settings()))
     assert re.search(r"PushedFilters: .*IsNull\(deleted_at\).*StringStartsWith\(term,fox\)", by_term)
     assert re.search(r"PushedFilters: .*IsNull\(deleted_at\).*In\(trigram", by_trigram)
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(n_trigrams,27\)", by_trigram)
     assert "shop_id:bigint" not in by_term + by_trigram
 
 
@@ -139,7 +140,8 @@ def test_only_what_a_search_finds_is_checked_against_patches(patched, plan, monk
         fuzzy_hits(index, queries, Settings()),
         index.partners(pairs, 3, lambda stored: stored.vectors),
     ):
-        assert re.findall(r"(\w+Join) (?:Inner|Left)", plan(found)) == ["SortMergeJoin", "BroadcastHashJoin"]
+        last, *earlier = re.findall(r"(\w+Join) (?:Inner|Left)", plan(found))
+        assert last == "SortMergeJoin" and set(earlier) == {"BroadcastHashJoin"}
 
 
 def test_an_unranked_search_computes_no_rank(wide_index, monkeypatch):
