@@ -7,9 +7,11 @@ tokens that loss has a Lipschitz constant of 1, so a step of 1 never overshoots.
 over a narrow table and brings one sum per domain back. Only built-in Spark functions are used.
 """
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
@@ -18,9 +20,7 @@ from termweave.llm.domains import DomainModel, domain_posteriors
 from termweave.llm.tasks import settle
 from termweave.sources.workspace import release
 
-# A default budget takes at most this share of what the scarcest domain could give, since part of that
-# lies in documents of the other domains, which are thinned out.
-SUPPLY_SHARE = 0.9
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -48,6 +48,7 @@ def mix_domains(
     text_col: str = "text",
     domain_col: str | None = "source",
     total_tokens: float | None = None,
+    scarce_share: float = 1.0,
     max_rate: float = 4.0,
     trust: float = 0.95,
     evidence_words: int = 20,
@@ -58,10 +59,14 @@ def mix_domains(
     """Fit a rate from 0 to ``max_rate`` for every document, and draw its number of copies.
 
     ``weights`` are the domains' shares of ``total_tokens``; they are scaled to sum to 1, a domain that
-    is not named gets none, and by default all are equal. The default total is that of the corpus, or
-    as much as the scarcest domain allows. ``domain_col`` holds what a document claims to be, which
-    counts as described in ``domain_posteriors``. Fitting stops once no total is off, or still moves, by
-    more than ``tolerance`` of its target; targets that cannot be met are approached in least squares.
+    is not named gets none, and by default all are equal. ``domain_col`` holds what a document claims to
+    be, which counts as described in ``domain_posteriors``. Fitting stops once no total is off, or still
+    moves, by more than ``tolerance`` of its target; targets that cannot be met are approached in least squares.
+
+    The default total is all tokens of the corpus. A domain that cannot fill its share of it is scarce:
+    it is asked for all it has at ``max_rate``, a warning is logged, and the others make up the shortfall
+    by their weights. A ``scarce_share`` below 1 trades size for balance: it lowers the default total just
+    so far that the scarce domains hold at most that share of the corpus's tokens.
 
     The rates have the id, ``n_tokens``, the likeliest ``domain``, all ``posteriors``, ``rate`` and
     ``n_copies``: the rate rounded up or down by a hash of id and ``seed``, so that it is right on
@@ -73,6 +78,8 @@ def mix_domains(
     shares = _shares(model.domains, weights)
     if not 0 <= trust < 1 or max_rate <= 0:
         raise ValueError("trust must be at least 0 and below 1, and max_rate positive")
+    if not 0 < scarce_share <= 1:
+        raise ValueError("scarce_share must be above 0 and at most 1")
     claimed = docs.selectExpr(
         f"{identifier(id_col)} AS id",
         f"string({identifier(domain_col) if domain_col else 'NULL'}) AS declared",
@@ -81,9 +88,9 @@ def mix_domains(
     members = domain_posteriors(claimed, model, trust, evidence_words)
     state, supply = _with_rates(members, "1D", "1D", len(shares))
     if total_tokens is None:
-        limits = [SUPPLY_SHARE * max_rate * tokens / share for tokens, share in zip(supply, shares) if share]
-        total_tokens = min(sum(supply), *limits, math.inf)
-    targets = [share * total_tokens for share in shares]
+        targets = _default_targets(supply, shares, max_rate, scarce_share)
+    else:
+        targets = [share * total_tokens for share in shares]
     state, expected, n_steps = _descend(state, supply, targets, max_rate, tolerance, max_steps)
 
     names = f"CAST(array({strings(model.domains)}) AS array<string>)"
@@ -107,6 +114,23 @@ def _shares(domains: Sequence[str], weights: Mapping[str, float] | None) -> list
     return [weights.get(domain, 0) / sum(weights.values()) for domain in domains]
 
 
+def _default_targets(supply: list[float], shares: list[float], max_rate: float, scarce_share: float) -> list[float]:
+    """Raise all targets in proportion to their shares; a domain that runs out stays at the most it can give."""
+    by_limit = sorted((max_rate * tokens / share, tokens, share) for tokens, share in zip(supply, shares) if share)
+    open_shares = list(accumulate(share for *_, share in reversed(by_limit)))
+    n_tokens, scarce_tokens, level = sum(supply), 0.0, 0.0
+    for (limit, tokens, _), open_share in zip(by_limit, reversed(open_shares)):
+        level = min(limit, (n_tokens - max_rate * scarce_tokens) / open_share)
+        scarce_tokens += tokens
+        if level < limit or scarce_tokens > scarce_share * n_tokens:
+            break
+    targets = [min(level * share, max_rate * tokens) for tokens, share in zip(supply, shares)]
+    if n_scarce := sum(limit < level for limit, *_ in by_limit):
+        message = "%d of %d domains cannot fill their share at a rate of %g; aiming at %.0f of %.0f tokens"
+        logger.warning(message, n_scarce, len(shares), max_rate, sum(targets), n_tokens)
+    return targets
+
+
 def _with_rates(state: DataFrame, rate: Sql, last_rate: Sql, n_domains: int) -> tuple[DataFrame, list[float]]:
     """Write the documents with new rates, and sum each domain's expected tokens on the way."""
     rated = state.selectExpr("id", "n_tokens", "posterior", f"{rate} AS rate", f"{last_rate} AS last_rate")

@@ -103,7 +103,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document a rate and a number of copies, at most four, so that all sources weigh the same."""
+    """Give every document a rate and a number of copies, at most four, so that all sources weigh the same.
+
+    The mixture is as large as the corpus: the others make up for a source that four copies leave short.
+    """
     docs = corpus_table(spark, data_dir, "documents")
     return mix_domains(docs, fit_domain_model(docs)).rates
 

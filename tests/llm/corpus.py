@@ -54,6 +54,14 @@ def with_clashing_columns(frame):
     return frame.selectExpr("*", *(f"'other' AS `{name}`" for name in CLASHING_NAMES if name not in frame.columns))
 
 
+def sourced_frame(spark, sizes, n_words=40):
+    """Documents of equal length, of which the source ``s<number>`` has ``sizes[number]``."""
+    rng = random.Random(2)
+    sources = [f"s{number}" for number, size in enumerate(sizes) for _ in range(size)]
+    rows = [(key, prose(rng, n_words), source) for key, source in enumerate(sources)]
+    return spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+
+
 def text_frame(spark, rows):
     """A table of (doc_id, text) rows with clashing extra columns."""
     return with_clashing_columns(spark.createDataFrame(rows, "doc_id bigint, text string"))

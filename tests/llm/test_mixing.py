@@ -10,7 +10,7 @@ from termweave.llm import domains
 from termweave.llm.domains import OTHER, fit_domain_model
 from termweave.llm.mixing import mix_domains
 from termweave.llm.queries import source_mixture
-from tests.llm.corpus import prose, with_clashing_columns
+from tests.llm.corpus import prose, sourced_frame, with_clashing_columns
 
 WEIGHTS = {"aa": 2, "bb": 3, "cc": 5}
 
@@ -62,6 +62,16 @@ def test_unreachable_targets_get_the_least_squares_rates(docs, model):
     assert all(0 <= row.rate <= 1 for row in rates) and losses[0] == pytest.approx(losses[1], rel=0.01)
 
 
+def test_the_others_make_up_for_a_source_that_cannot_fill_its_share(spark, caplog):
+    docs = sourced_frame(spark, [400, 100, 100, 1])
+    mixture = mix_domains(docs, fit_domain_model(docs))
+    tokens = mixture.expected_tokens
+    assert sum(tokens.values()) == pytest.approx(601 * 40, rel=2e-3)
+    assert [tokens["s0"], tokens["s1"], tokens["s2"]] == pytest.approx([(601 - 4) * 40 / 3] * 3, rel=2e-3)
+    assert mixture.rates.where("doc_id = 600").first().n_copies == 4
+    assert "1 of 4 domains cannot fill their share" in caplog.text
+
+
 def test_labels_beyond_the_most_domains_share_one_domain_and_its_target(docs, rows, monkeypatch):
     monkeypatch.setattr(domains, "MAX_DOMAINS", 3)
     splintered = docs.selectExpr("doc_id", "text", "if(source = 'cc', 'cc' || doc_id, source) AS source")
