@@ -2,19 +2,19 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termweave.functions.sql import Sql, double, identifier, string
+from termweave.functions.sql import Sql, double, eagerly, identifier, strings
 from termweave.llm.tasks import settle
 from termweave.operators.joins import spread
 from termweave.sources.workspace import release
 
-# With the number of buckets, this bounds the broadcast model: 8 MB at the defaults.
-MAX_DOMAINS = 64
-# The domain that stands for all labels which have none of their own.
-OTHER = "(other)"
+# The texts are scored against this many domains in one pass, in as many passes as it takes. With the
+# number of buckets, this bounds what a pass broadcasts: 8 MB at the defaults. It changes no result.
+DOMAINS_PER_PASS = 64
 # A bucket's shares of the domains start from this many imagined words that favour none.
 SMOOTHING_WORDS = 50
 
@@ -23,12 +23,16 @@ _NO_WORD = -1
 
 @dataclass(frozen=True)
 class DomainModel:
-    """The domains, how common each is, and per ``bucket`` of words the log-likelihood ratio of each."""
+    """The domains, their shares of the rows and of the learned words, and how often they use which words.
+
+    ``counts`` has the number ``n`` of words for each ``bucket`` and ``domain``, by position, that has any.
+    """
 
     domains: tuple[str, ...]
     priors: tuple[float, ...]
+    word_shares: tuple[float, ...]
     n_buckets: int
-    evidence: DataFrame
+    counts: DataFrame
 
 
 def fit_domain_model(
@@ -42,45 +46,32 @@ def fit_domain_model(
 ) -> DomainModel:
     """Count hashed words by domain in a labelled table.
 
-    The domains are the given ones or else all labels. If these are more than ``MAX_DOMAINS``, the rarest
-    together form the domain ``OTHER``, which may also be among the given ones. Rows with a null label or
-    that of no domain teach nothing. A domain with more than ``max_examples`` rows is learned from a hash
-    sample of about that many whole texts, in which repeated ones count once.
+    The domains are the given ones or else all labels, however many. Rows with a null label or that of
+    no domain teach nothing. A domain with more than ``max_examples`` rows is learned from a hash sample
+    of about that many whole texts, in which repeated ones count once.
     """
-    if domains is not None and len(domains) > MAX_DOMAINS:
-        raise ValueError(f"at most {MAX_DOMAINS} domains can be told apart")
     rows = labelled.selectExpr(f"string({identifier(domain_col)}) AS domain", f"{identifier(text_col)} AS text")
-    sizes = _domain_sizes(rows.where("domain IS NOT NULL"), domains)
-    names = tuple(sorted(sizes))
-    n_rows = [sizes[name] for name in names]
+    is_known = F.col("domain").isNotNull() if domains is None else F.expr(f"{_number('domain', domains)} >= 0")
+    sizes = dict(rows.where(is_known).groupBy("domain").count().collect())
+    names = tuple(sorted(sizes if domains is None else set(domains)))
+    n_rows = [sizes.get(name, 0) for name in names]
 
-    rates = _doubles([max_examples / max(size, 1) for size in n_rows])
+    rates = doubles([max_examples / max(size, 1) for size in n_rows])
     numbered = rows.selectExpr(f"{_number('domain', names)} AS domain", "text").where("domain >= 0")
     sample = numbered.where(f"pmod(xxhash64(text), {2**32}) < get({rates}, domain) * {2**32}")
-    columns = [f"n_{domain}" for domain in range(len(names))]
     counts, totals = settle(
         sample.distinct()
         .selectExpr("domain", f"explode({_words('text')}) AS word")
         .selectExpr("domain", f"{_bucket('word', n_buckets)} AS bucket")
         .where(f"bucket != {_NO_WORD}")
-        .groupBy("bucket")
-        .agg(F.expr("count(*) AS n"), *(F.expr(f"count_if(domain = {d}) AS {name}") for d, name in enumerate(columns))),
-        **{name: f"coalesce(sum({name}), 0)" for name in ("n", *columns)},
+        .groupBy("bucket", "domain")
+        .agg(F.expr("count(*) AS n")),
+        n_words="sum(n)",
     )
-    ratios = [_log_ratio(name, totals[name] / max(totals["n"], 1)) for name in columns]
-    evidence, _ = settle(counts.selectExpr("bucket", *(f"{ratio} AS evidence_{d}" for d, ratio in enumerate(ratios))))
-    release(counts)
-    return DomainModel(names, tuple((size + 1) / (sum(n_rows) + len(names)) for size in n_rows), n_buckets, evidence)
-
-
-def _domain_sizes(rows: DataFrame, domains: Sequence[str] | None) -> dict[str, int]:
-    if domains is None:
-        largest = rows.groupBy("domain").count().orderBy(F.desc("count"), "domain").limit(MAX_DOMAINS + 1).collect()
-        if len(largest) <= MAX_DOMAINS:
-            return dict(largest)
-        domains = [OTHER, *(row.domain for row in largest if row.domain != OTHER)][:MAX_DOMAINS]
-    sizes = dict(rows.groupBy(F.expr(_number("domain", domains))).count().collect())
-    return {name: sizes.get(domains.index(name), 0) for name in domains}
+    n_words = dict(counts.groupBy("domain").sum("n").collect())
+    word_shares = tuple(n_words.get(d, 0) / (totals["n_words"] or 1) for d in range(len(names)))
+    n_smoothed = sum(n_rows) + len(names)
+    return DomainModel(names, tuple((size + 1) / n_smoothed for size in n_rows), word_shares, n_buckets, counts)
 
 
 def domain_posteriors(docs: DataFrame, model: DomainModel, trust: float, evidence_words: int) -> DataFrame:
@@ -90,32 +81,66 @@ def domain_posteriors(docs: DataFrame, model: DomainModel, trust: float, evidenc
     model knows it, and shares the rest by how common the domains are. Words are far from independent,
     so a longer text counts as ``evidence_words`` of its average word, which keeps memberships soft.
     """
-    numbers = range(len(model.domains))
-    summed = (
+    priors = doubles([(1 - trust) * prior for prior in model.priors])
+    damping = f"{evidence_words} / greatest(n_tokens, {evidence_words})"
+    logit = f"ln(get({priors}, d) + if(declared = d, {double(trust)}, 0D)) + own * {damping}"
+    return (
+        _evidence(docs, model)
+        .selectExpr("id", "n_tokens", f"transform(evidence, (own, d) -> {logit}) AS logits")
+        .withColumn("top", F.array_max("logits"))
+        .withColumn("odds", F.expr("transform(logits, logit -> exp(logit - top))"))
+        .withColumn("total", F.expr("aggregate(odds, 0D, (so_far, each) -> so_far + each)"))
+        .selectExpr("id", "n_tokens", "transform(odds, each -> each / total) AS posterior")
+    )
+
+
+def doubles(values: Sequence[float]) -> Sql:
+    """Write an array of double constants, such as one for each domain."""
+    return f"CAST(array({', '.join(map(double, values))}) AS array<double>)"
+
+
+def _evidence(docs: DataFrame, model: DomainModel) -> DataFrame:
+    """Per id, the ``declared`` domain's position, ``n_tokens``, and its words' ``evidence`` for every domain."""
+    words = (
         spread(docs, "id")
-        .selectExpr("id", f"{_number('declared', model.domains)} AS declared", "text")
+        .selectExpr("id", f"{eagerly(_number('declared', model.domains))} AS declared", "text")
         .selectExpr("id", "declared", f"explode({_words('text')}) AS word")
         .selectExpr("id", "declared", f"{_bucket('word', model.n_buckets)} AS bucket")
-        .join(F.broadcast(model.evidence), "bucket", "left")
+    )
+    numbers = range(len(model.domains))
+    if len(numbers) <= DOMAINS_PER_PASS:
+        return _evidence_for(numbers, words, model)
+    passes = []
+    for first in numbers[::DOMAINS_PER_PASS]:
+        part = _evidence_for(numbers[first : first + DOMAINS_PER_PASS], words, model)
+        passes.append(settle(part.withColumn("first", F.lit(first)))[0])
+    joined, _ = settle(
+        reduce(DataFrame.union, passes)
+        .groupBy("id", "declared", "n_tokens")
+        .agg(F.expr("flatten(sort_array(collect_list(struct(first, evidence))).evidence) AS evidence"))
+    )
+    release(*passes)
+    return joined
+
+
+def _evidence_for(numbers: range, words: DataFrame, model: DomainModel) -> DataFrame:
+    """Sum the log-likelihood ratios of each id's words for the domains at these positions."""
+    counts = [F.expr(f"sum(if(domain = {d}, n, 0)) AS n_{d}") for d in numbers]
+    ratios = (
+        model.counts.groupBy("bucket")
+        .agg(F.expr("sum(n) AS n"), *counts)
+        .selectExpr("bucket", *(f"{_log_ratio(f'n_{d}', model.word_shares[d])} AS ratio_{d}" for d in numbers))
+    )
+    sums = ", ".join(f"sum(coalesce(ratio_{d}, 0D))" for d in numbers)
+    return (
+        words.join(F.broadcast(ratios), "bucket", "left")
         .groupBy("id")
         .agg(
             F.expr("max(declared) AS declared"),
             F.expr(f"count_if(bucket != {_NO_WORD}) AS n_tokens"),
-            *(F.expr(f"sum(coalesce(evidence_{domain}, 0D)) AS evidence_{domain}") for domain in numbers),
+            F.expr(f"CAST(array({sums}) AS array<double>) AS evidence"),
         )
     )
-    damping = f"{evidence_words} / greatest(n_tokens, {evidence_words})"
-    logits = [
-        f"ln({double((1 - trust) * prior)} + if(declared = {d}, {double(trust)}, 0D)) + evidence_{d} * {damping}"
-        for d, prior in enumerate(model.priors)
-    ]
-    return (
-        summed.selectExpr("id", "n_tokens", f"CAST(array({', '.join(logits)}) AS array<double>) AS logits")
-        .withColumn("top", F.array_max("logits"))
-        .withColumn("odds", F.expr("transform(logits, logit -> exp(logit - top))"))
-        .withColumn("total", F.expr("aggregate(odds, 0D, (so_far, each) -> so_far + each)"))
-        .selectExpr("id", "n_tokens", "transform(odds, each -> each / total) AS posterior")
-    )
 
 
 def _words(text: Sql) -> Sql:
@@ -131,14 +156,8 @@ def _bucket(word: Sql, n_buckets: int) -> Sql:
 
 
 def _number(name: Sql, domains: Sequence[str]) -> Sql:
-    """The position of a domain, from 0. Other names have that of ``OTHER`` if it is one, and like null -1 if not."""
-    known = f"CAST(array({', '.join(map(string, domains))}) AS array<string>)"
-    other = domains.index(OTHER) if OTHER in domains else -1
-    return f"if({name} IS NULL, -1, coalesce(int(nullif(array_position({known}, {name}), 0)) - 1, {other}))"
-
-
-def _doubles(values: Sequence[float]) -> Sql:
-    return f"CAST(array({', '.join(map(double, values))}) AS array<double>)"
+    """The position of a domain, from 0, or -1 for null and other names."""
+    return f"coalesce(int(array_position(CAST(array({strings(domains)}) AS array<string>), {name})), 0) - 1"
 
 
 def _log_ratio(count: Sql, share: float) -> Sql:

@@ -4,7 +4,7 @@ A document with n tokens, posterior p and sampling rate r is expected to give r
 domain d. The rates are fitted by projected gradient descent on the squared differences between these
 totals and the targets, each divided by the domain's supply. In the norm that weighs documents by their
 tokens that loss has a Lipschitz constant of 1, so a step of 1 never overshoots. Each step is one pass
-over a narrow table and brings one sum per domain back. Only built-in Spark functions are used.
+over the posteriors and brings one sum per domain back. Only built-in Spark functions are used.
 """
 
 import logging
@@ -14,14 +14,19 @@ from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from termweave.functions.sql import Sql, double, identifier, strings
-from termweave.llm.domains import DomainModel, domain_posteriors
+from termweave.functions.sql import total as array_sum
+from termweave.llm.domains import DomainModel, domain_posteriors, doubles
 from termweave.llm.tasks import settle
 from termweave.sources.workspace import release
 
 logger = logging.getLogger(__name__)
 
+# Up to this many domains are summed while the rates are written; for more, grouping rows is the cheaper plan.
+OBSERVED_DOMAINS = 64
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -132,12 +137,18 @@ def _default_targets(supply: list[float], shares: list[float], max_rate: float,
 
 
 def _with_rates(state: DataFrame, rate: Sql, last_rate: Sql, n_domains: int) -> tuple[DataFrame, list[float]]:
-    """Write the documents with new rates, and sum each domain's expected tokens on the way."""
+    """Write the documents with new rates, and sum each domain's expected tokens."""
     rated = state.selectExpr("id", "n_tokens", "posterior", f"{rate} AS rate", f"{last_rate} AS last_rate")
-    sums = {f"tokens_{d}": f"coalesce(sum(rate * n_tokens * posterior[{d}]), 0D)" for d in range(n_domains)}
-    written, totals = settle(rated, **sums)
+    if n_domains <= OBSERVED_DOMAINS:
+        sums = {f"tokens_{d}": f"coalesce(sum(rate * n_tokens * posterior[{d}]), 0D)" for d in range(n_domains)}
+        written, measures = settle(rated, **sums)
+        totals = {d: measures[name] for d, name in enumerate(sums)}
+    else:
+        written, _ = settle(rated)
+        parts = written.selectExpr("rate * n_tokens AS tokens", "posexplode(posterior) AS (domain, share)")
+        totals = dict(parts.groupBy("domain").agg(F.expr("sum(tokens * share)")).collect())
     release(state)
-    return written, [totals[name] for name in sums]
+    return written, [totals.get(d, 0.0) for d in range(n_domains)]
 
 
 def _descend(
@@ -162,7 +173,7 @@ def _descend(
         momentum = max(streak - 1, 0) / (streak + 2)
         ahead = [total + momentum * (total - last) for total, last in zip(totals, last_totals)]
         excess = [(total - target) / tokens for total, target, tokens in zip(ahead, targets, supply)]
-        gradient = " + ".join(["0D", *(f"posterior[{d}] * {double(value)}" for d, value in enumerate(excess))])
+        gradient = array_sum(f"zip_with(posterior, {doubles(excess)}, (share, excess) -> share * excess)")
         moved = f"rate + {double(momentum)} * (rate - last_rate) - ({gradient})"
         last_totals = totals
         state, totals = _with_rates(state, f"least(greatest({moved}, 0D), {double(max_rate)})", "rate", len(supply))

@@ -6,8 +6,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from termweave.llm import domains
-from termweave.llm.domains import OTHER, fit_domain_model
+from termweave.llm import domains, mixing
+from termweave.llm.domains import fit_domain_model
 from termweave.llm.mixing import mix_domains
 from termweave.llm.queries import source_mixture
 from tests.llm.corpus import prose, sourced_frame, with_clashing_columns
@@ -72,13 +72,28 @@ def test_the_others_make_up_for_a_source_that_cannot_fill_its_share(spark, caplo
     assert "1 of 4 domains cannot fill their share" in caplog.text
 
 
-def test_labels_beyond_the_most_domains_share_one_domain_and_its_target(docs, rows, monkeypatch):
-    monkeypatch.setattr(domains, "MAX_DOMAINS", 3)
-    splintered = docs.selectExpr("doc_id", "text", "if(source = 'cc', 'cc' || doc_id, source) AS source")
-    mixture = mix_domains(splintered, fit_domain_model(splintered), total_tokens=60_000)
-    found = [row.domain for row in sorted(mixture.rates.collect())]
-    assert found[3:] == [OTHER if source == "cc" else source for *_, source in rows[3:]]
-    assert mixture.expected_tokens == pytest.approx({OTHER: 20_000, "aa": 20_000, "bb": 20_000}, rel=1e-3)
+@pytest.mark.parametrize("are_named", [False, True])
+def test_each_of_many_sources_keeps_its_own_domain_and_target(spark, are_named):
+    sizes = [2, 4] * 75
+    docs, names = sourced_frame(spark, sizes), [f"s{number}" for number in range(len(sizes))]
+    mixture = mix_domains(docs, fit_domain_model(docs, names if are_named else None))
+    rates = sorted(mixture.rates.collect())
+    assert [row.domain for row in rates] == [row.source for row in sorted(docs.collect())]
+    tokens = {name: sum(row.rate * row.n_tokens * row.posteriors[name] for row in rates) for name in names}
+    assert tokens == pytest.approx(dict.fromkeys(names, 3 * 40), rel=1e-3)
+    assert mixture.expected_tokens == pytest.approx(tokens)
+
+
+def test_taking_the_domains_in_several_passes_changes_no_result(docs, odd_docs, model, monkeypatch):
+    both = docs.unionByName(odd_docs, allowMissingColumns=True)
+    at_once = {row.doc_id: row for row in mix_domains(both, model, WEIGHTS).rates.collect()}
+    monkeypatch.setattr(domains, "DOMAINS_PER_PASS", 2)
+    monkeypatch.setattr(mixing, "OBSERVED_DOMAINS", 2)
+    in_passes = mix_domains(both, model, WEIGHTS).rates.collect()
+    assert Counter(row.doc_id for row in in_passes) == Counter(at_once.keys())
+    for row in in_passes:
+        assert row.posteriors == pytest.approx(at_once[row.doc_id].posteriors)
+        assert (row.n_tokens, row.rate) == pytest.approx((at_once[row.doc_id].n_tokens, at_once[row.doc_id].rate))
 
 
 def test_rows_that_share_an_id_are_one_document(odd_docs, odd_rows, model):
