@@ -6,15 +6,18 @@ from pyspark.sql import functions as F
 from termweave.llm.domains import fit_domain_model
 from termweave.llm.exact_dedup import exact_duplicates
 from termweave.llm.language_id import LanguageModel, fit_language_model, identify_languages
+from termweave.llm.lexical_search import Bm25, rank_documents
+from termweave.llm.minhash import minhash_duplicates
 from termweave.llm.mixing import mix_domains
 from termweave.llm.packing import Capacity, cut_pieces, place_pieces
+from termweave.llm.periodic_runs import periodic_runs
 from termweave.llm.repeated_spans import remove_repeats
 from termweave.llm.simhash import near_duplicates
 from termweave.llm.token_store import TokenStore
 from termweave.llm.tokenizing import TokenizerSpec
 from termweave.llm.top_k import quantized, top_k_inner_products
 from termweave.llm.toxicity import fit_toxicity_model, score_toxicity
-from termweave.llm.url_filter import UrlRule
+from termweave.llm.url_filter import UrlRule, filter_urls
 from termweave.sources.tables import table_path
 from termweave.sources.workspace import scratch_folder
 
@@ -30,7 +33,7 @@ SEQUENCE = Capacity(tokens=2048)
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``documents``, ``labels``, ``pages`` and ``embeddings``."""
+    """One of ``documents``, ``labels``, ``pages``, ``embeddings`` and ``benchmark``."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -120,3 +123,41 @@ def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str, listed: DataFrame) -> DataFrame:
+    """Judge every page by the rules and, where none fits, by a block list with a column ``url``."""
+    return filter_urls(corpus_table(spark, data_dir, "pages"), listed, URL_RULES)
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Per document its number of periodic runs, the longest one, and digests of all runs and of the collapsed text.
+
+    Of equally long runs the one that starts first counts, and then the one with the smaller period.
+    """
+    longest = "get(runs, int(array_position(runs.length, array_max(runs.length))) - 1) AS longest"
+    lines = r"array_join(transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\n')), '')"
+    return (
+        periodic_runs(docs, min_length=12)
+        .selectExpr("*", longest)
+        .selectExpr(
+            "doc_id",
+            "bigint(size(runs)) AS n_runs",
+            "longest.*",
+            "1000 * longest.length div longest.period AS exponent_milli",
+            f"sha2({lines}, 256) AS runs_sha256",
+            "sha2(collapsed, 256) AS collapsed_sha256",
+        )
+    )
+
+
+def minhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 80% of their pairs of consecutive words, and keep the first of each group."""
+    groups = minhash_duplicates(corpus_table(spark, data_dir, "documents"), shingle_words=2, min_percent=80)
+    return groups.selectExpr("*", "doc_id = component_id AS kept")
+
+
+def benchmark_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the ten documents that its words point to most."""
+    docs, items = corpus_table(spark, data_dir, "documents"), corpus_table(spark, data_dir, "benchmark")
+    return rank_documents(docs, items, k=10, scoring=Bm25(k1_tenths=8, b_percent=90))

@@ -24,3 +24,55 @@ SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC,
 FROM scored
 QUALIFY rank <= 20
 """
+
+_LOWER_CASE = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_TERMS = rf"unnest(regexp_extract_all({_LOWER_CASE}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"
+
+MINHASH_COMPONENTS = rf"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all({_LOWER_CASE}, '[^\x20\x09-\x0D]+') AS words FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id,
+           unnest([concat_ws(' ', words[i], words[i + 1]) FOR i IN range(1, greatest(len(words), 2))]) AS shingle
+    FROM worded
+    WHERE len(words) > 0
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles FROM worded LEFT JOIN shingles USING (doc_id) GROUP BY ALL
+), shared AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n_shared
+    FROM shingles a JOIN shingles b USING (shingle)
+    GROUP BY ALL
+), links AS MATERIALIZED (
+    SELECT one, other
+    FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * n_shared >= 80 * (a.n_shingles + b.n_shingles - n_shared)
+), reachable(doc_id, reached) AS (
+    SELECT doc_id, doc_id FROM sizes
+    UNION
+    SELECT doc_id, other FROM reachable JOIN links ON one = reached
+)
+SELECT doc_id, n_shingles, min(reached) AS component_id, doc_id = min(reached) AS kept
+FROM sizes JOIN reachable USING (doc_id)
+GROUP BY doc_id, n_shingles
+"""
+
+BENCHMARK_SOURCES = f"""
+WITH frequencies AS (
+    SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, {_TERMS} AS term FROM documents) GROUP BY ALL
+), factors AS (
+    SELECT doc_id, 10 + 90 * sum(tf) * count(*) OVER () // sum(sum(tf)) OVER () AS m FROM frequencies GROUP BY doc_id
+), weights AS (
+    SELECT term, floor(1000 * ln((2 * (SELECT count(*) FROM factors) + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM frequencies
+    GROUP BY term
+), scored AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 8 * m)))::BIGINT AS score
+    FROM (SELECT DISTINCT item_id, {_TERMS} AS term FROM benchmark)
+    JOIN weights USING (term) JOIN frequencies USING (term) JOIN factors USING (doc_id)
+    GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scored
+WHERE score > 0
+QUALIFY rank <= 10
+"""

@@ -1,5 +1,8 @@
 """The corpus operators in their plainest form, independent of the library."""
 
+import hashlib
+import math
+import operator
 import os
 import re
 from collections import Counter
@@ -80,3 +83,72 @@ def top_products(queries, candidates, k):
         best = sorted(scores.keys() - {query}, key=lambda key: (-scores[key], key))[:k]
         rows += [(query, rank, key, scores[key]) for rank, key in enumerate(best, 1)]
     return rows
+
+
+def words_of(text):
+    """The words between ASCII white space."""
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
+def ascii_lower(text):
+    return re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
+
+
+def periodic_runs(words, min_length):
+    """(start, length, period) of all runs, found by trying every period, and the words that they leave."""
+    smallest = {}
+    for period in range(1, len(words) // 2 + 1):
+        agreeing = bytes(map(operator.eq, words, words[period:]))
+        for stretch in re.finditer(b"\1+", agreeing):
+            length = len(stretch[0]) + period
+            if length >= max(min_length, 2 * period):
+                smallest.setdefault((stretch.start(), length), period)
+    runs = sorted(((*place, period) for place, period in smallest.items()), key=lambda run: (run[0], run[2]))
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return runs, [word for at, word in enumerate(words) if at not in dropped]
+
+
+def run_report(key, words):
+    """One document's row of the run report."""
+    runs, kept = periodic_runs(words, 12)
+    start, length, period = min(runs, key=lambda run: (-run[1], run[0], run[2]), default=(None, None, None))
+    listed = "".join(",".join(map(str, run)) + "\n" for run in runs)
+    digests = (hashlib.sha256(text.encode()).hexdigest() for text in (listed, " ".join(kept)))
+    return key, len(runs), start, length, period, length and 1000 * length // period, *digests
+
+
+def shingle_set(text, width):
+    words = words_of(ascii_lower(text))
+    return {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, 1))} if words else set()
+
+
+def jaccard_components(rows, width, min_percent):
+    """For rows of (id, text): (id, size of the set, smallest id reached)."""
+    sets = [(key, shingle_set(text, width)) for key, text in rows if key is not None]
+    groups = {key: {key} for key, _ in sets}
+    for (first, one), (second, other) in combinations(sets, 2):
+        n_shared = len(one & other)
+        if groups[first] is not groups[second] and 100 * n_shared >= min_percent * (len(one) + len(other) - n_shared) > 0:
+            groups[first] |= groups[second]
+            groups.update(dict.fromkeys(groups[second], groups[first]))
+    return [(key, len(own), min(groups[key])) for key, own in sets]
+
+
+def bm25_lists(docs, items, k, k1_tenths, b_percent):
+    """Rows of (item, rank, document, score) for rows of (id, text) and a dict of item texts."""
+
+    def terms(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", ascii_lower(text))
+
+    bags = [(key, Counter(terms(text))) for key, text in docs if key is not None and terms(text)]
+    holders, n_terms = Counter(term for _, bag in bags for term in bag), sum(bag.total() for _, bag in bags)
+    weights = {term: math.floor(1000 * math.log((2 * len(bags) + 2) / (2 * n + 1))) for term, n in holders.items()}
+    rows = []
+    for item, text in items.items():
+        scores = []
+        for key, bag in bags:
+            m = 100 - b_percent + b_percent * bag.total() * len(bags) // n_terms
+            shared = bag.keys() & set(terms(text))
+            scores.append((-sum(weights[t] * (10**9 * bag[t] // (1000 * bag[t] + k1_tenths * m)) for t in shared), key))
+        rows += [(item, rank, key, -score) for rank, (score, key) in enumerate(sorted(scores)[:k], 1) if score]
+    return rows

@@ -18,7 +18,7 @@ def corpus_dir():
 @pytest.fixture(scope="session")
 def database(corpus_dir):
     with duckdb.connect() as connection:
-        for name in ("documents", "labels", "embeddings"):
+        for name in ("documents", "labels", "embeddings", "benchmark"):
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{corpus_dir}/{name}.parquet'")
         yield connection
 
