@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termweave.operators.joins import lookup_join
-from termweave.sources.workspace import materialize_measured
+from termweave.sources.workspace import materialize_measured, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -23,8 +23,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
     previous_sum = None
     while measures["edge_sum"] != previous_sum:
-        previous_sum, n_edges = measures["edge_sum"], measures["n_edges"]
-        edges, measures = _written(_small_star(_large_star(edges, n_edges), n_edges))
+        previous, previous_sum, n_edges = edges, measures["edge_sum"], measures["n_edges"]
+        edges, measures = _written(_small_star(_large_star(previous, n_edges), n_edges))
+        release(previous)
     return edges.toDF("node", "root")
 
 
