@@ -3,8 +3,8 @@
 Texts that agree in a band of their signatures share a *bucket*. One bucket may hold a third of the corpus,
 so its pairs are never listed:
 
-1. Every text is compared with the first text of each of its buckets. That ties a group of near copies
-   together at a cost in proportion to its size.
+1. Every text is compared with the *centre* of each of its buckets: the member whose buckets are fullest,
+   which is the original or the least edited copy. That ties a group together at a cost in proportion to its size.
 2. Where a bucket still spans several groups, only pairs from different groups remain. The texts of a
    crowded one are first filed anew under their rarest shingles, which parts those that merely share a
    passage and loses no similar pair (prefix and positional filtering; Xiao et al., 2008).
@@ -30,6 +30,7 @@ from termweave.sources.workspace import release
 logger = logging.getLogger(__name__)
 
 _TOLERABLE_MISS_CHANCE = 1e-3
+_DIGEST = "unhex(sha2(bytes, 256))"
 
 
 def minhash_duplicates(
@@ -62,16 +63,17 @@ def minhash_duplicates(
     texts = texts.where("node IS NOT NULL")
     signed, _ = settle(_signed(spread(texts, "node"), shingle_words, hashing))
     distinct, copy_links = _without_copies(signed)
-    buckets = _shared_buckets(distinct)
-    judge = _Judge.of(texts, distinct, buckets, shingle_words, min_percent, hashing)
+    spokes, buckets = _around_centres(distinct)
+    judge = _Judge(_involved(texts, distinct, spokes), shingle_words, min_percent, hashing)
     release(distinct)
 
-    first_links, _ = judge.links(buckets.where("node != first").selectExpr("node", "first AS other_node"))
+    first_links, _ = judge.links(spokes)
     groups = connected_components(copy_links.union(first_links))
-    later_links, n_later = judge.links(_pairs_across_groups(buckets, groups, judge, max_bucket))
-    if n_later:
-        groups = connected_components(later_links.union(groups))
-    release(copy_links, first_links, later_links, buckets, judge.texts)
+    remaining, measures = settle(_pairs_across_groups(buckets, groups, judge, max_bucket))
+    if measures["n_rows"]:
+        later_links, n_later = judge.links(remaining)
+        groups = connected_components(later_links.union(groups)) if n_later else groups
+    release(copy_links, spokes, first_links, remaining, buckets, judge.texts)
     return signed.join(groups, "node", "left").selectExpr(
         f"node AS {identifier(id_col)}", "n_shingles", "coalesce(root, node) AS component_id"
     )
@@ -92,7 +94,7 @@ def _signed(texts: DataFrame, shingle_words: int, hashing: CirculantMinHash) ->
             yield pa.record_batch(described | {"keys": keys, "sketch": sketch})
 
     schema = "node bigint, digest binary, n_shingles bigint, keys array<bigint>, sketch array<bigint>"
-    return map_batches(texts.selectExpr("*", "unhex(sha2(bytes, 256)) AS digest"), sign, schema)
+    return map_batches(texts.selectExpr("*", f"{_DIGEST} AS digest"), sign, schema)
 
 
 def _without_copies(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -106,41 +108,49 @@ def _without_copies(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return distinct, settle(copies.select("node", "other_node"))[0]
 
 
-def _shared_buckets(distinct: DataFrame) -> DataFrame:
-    """``key``, ``node`` and ``n_shingles`` in buckets of several texts, with their ``first`` node and ``n_texts``."""
+def _around_centres(distinct: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pairs of each text with the centres of its buckets, and the other members of buckets of over two texts.
+
+    Those have ``key``, ``node``, ``n_shingles`` and the bucket's ``n_texts``. Most shared buckets hold
+    just two texts, which counting them already names.
+    """
     entries = distinct.selectExpr("explode(keys) AS key", "node", "n_shingles")
-    counted = entries.groupBy("key").agg(F.expr("min(node) AS first"), F.expr("count(*) AS n_texts"))
-    shared, measures = settle(counted.where("n_texts > 1"))
-    buckets, _ = settle(attach(entries, shared, ["key"], measures["n_rows"]))
-    release(shared)
-    return buckets
+    ends = (F.expr(each) for each in ("max(node) AS node", "min(node) AS centre", "count(*) AS n_texts"))
+    shared, measures = settle(entries.groupBy("key").agg(*ends).where("n_texts > 1"), n_larger="count_if(n_texts > 2)")
+    members, _ = settle(
+        attach(entries, shared.where("n_texts > 2").select("key", "n_texts"), ["key"], measures["n_larger"])
+        .selectExpr("*", "sum(n_texts) OVER (PARTITION BY node) AS company")
+    )
+    centres = members.groupBy("key").agg(F.expr("max(struct(company, node)).node AS centre"))
+    others, _ = settle(attach(members, centres, ["key"], measures["n_larger"]).where("node != centre").drop("company"))
+    couples = shared.where("n_texts = 2").select("node", "centre")
+    spokes, _ = settle(_unordered(couples.union(others.select("node", "centre")), "centre"))
+    release(shared, members)
+    return spokes, others
+
+
+def _unordered(pairs: DataFrame, other: Sql) -> DataFrame:
+    return pairs.selectExpr(f"greatest(node, {other}) AS node", f"least(node, {other}) AS other_node").distinct()
+
+
+def _involved(texts: DataFrame, distinct: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``node``, ``bytes`` and ``sketch`` of the texts that are in any pair."""
+    nodes = pairs.selectExpr("explode(array(node, other_node)) AS node").distinct()
+    wanted, measures = settle(distinct.join(nodes, "node", "left_semi").select("node", "digest", "sketch"))
+    fetched = texts.join(broadcast_if_few(wanted, measures["n_rows"]), "node")
+    involved, _ = settle(fetched.where(f"digest = {_DIGEST}").drop("digest").distinct())
+    release(wanted)
+    return involved
 
 
 @dataclass(frozen=True)
 class _Judge:
-    """Decides on pairs of nodes. ``texts`` has the ``node``, ``sketch`` and ``bytes`` of all that share a bucket."""
+    """Decides on pairs of nodes, from the ``texts`` of all that share a bucket."""
 
     texts: DataFrame
     shingle_words: int
     min_percent: int
-    most_differing_bits: int
-
-    @classmethod
-    def of(
-        cls,
-        texts: DataFrame,
-        distinct: DataFrame,
-        buckets: DataFrame,
-        shingle_words: int,
-        min_percent: int,
-        hashing: CirculantMinHash,
-    ) -> "_Judge":
-        involved = distinct.join(buckets.select("node").distinct(), "node", "left_semi")
-        involved, measures = settle(involved.select("node", "digest", "sketch"))
-        fetched = texts.join(broadcast_if_few(involved, measures["n_rows"]), "node")
-        own, _ = settle(fetched.where("digest = unhex(sha2(bytes, 256))").drop("digest").distinct())
-        release(involved)
-        return cls(own, shingle_words, min_percent, hashing.most_differing_bits(min_percent / 100))
+    hashing: CirculantMinHash
 
     def suffices(self, n_shared: Sql, size: Sql, other_size: Sql) -> Sql:
         """Whether two sets of these sizes link if they share so many shingles."""
@@ -157,16 +167,13 @@ class _Judge:
                 sizes = {"n_shared": sets.overlaps(these, those), "size": sets.sizes[these], "other": sets.sizes[those]}
                 yield pa.record_batch({"node": step["node"], "other_node": step["other_node"]} | sizes)
 
-        pairs, measures = settle(pairs.distinct())
-        if not measures["n_rows"]:
-            return pairs, 0
         distance = "aggregate(zip_with(sketch, other_sketch, (a, b) -> bit_count(a ^ b)), 0, (sum, n) -> sum + n)"
-        sketched = self._with_both(pairs, "sketch").where(f"{distance} <= {self.most_differing_bits}")
-        likely, _ = settle(sketched.select("node", "other_node"))
+        is_likely = f"{distance} <= {self.hashing.most_differing_bits(self.min_percent / 100)}"
+        likely, _ = settle(self._with_both(pairs, "sketch").where(is_likely).select(pairs.columns))
         schema = "node bigint, other_node bigint, n_shared bigint, size bigint, other bigint"
         measured = map_batches(self._with_both(likely, "bytes"), measure, schema)
         links, measures = settle(measured.where(self.suffices("n_shared", "size", "other")).select(likely.columns))
-        release(pairs, likely)
+        release(likely)
         return links, measures["n_rows"]
 
     def _with_both(self, pairs: DataFrame, column: str) -> DataFrame:
@@ -203,12 +210,10 @@ class _Judge:
 
 
 def _pairs_across_groups(buckets: DataFrame, groups: DataFrame, judge: _Judge, max_bucket: int) -> DataFrame:
-    """The pairs that could still join two groups, once every bucket's first text has been compared with the rest."""
-    unsettled, measures = settle(
-        _in_mixed_buckets(buckets.where("node != first AND n_texts > 2"), groups),
-        n_crowded=f"count_if(n_texts > {max_bucket})",
-    )
-    entries = unsettled.where(f"n_texts <= {max_bucket}").selectExpr("* EXCEPT (first, n_texts)", "n_shingles AS n_left")
+    """The pairs that could still join two groups, once every bucket's centre has been compared with the rest."""
+    unsettled, measures = settle(_in_mixed_buckets(buckets, groups), n_crowded=f"count_if(n_texts > {max_bucket})")
+    uncrowded = unsettled.where(f"n_texts <= {max_bucket}")
+    entries = uncrowded.selectExpr("* EXCEPT (centre, n_texts)", "n_shingles AS n_left")
     if measures["n_crowded"]:
         filed = judge.rarest_shingles(unsettled.where(f"n_texts > {max_bucket}").select("node").distinct())
         entries = entries.unionByName(settle(_in_mixed_buckets(filed, groups))[0])
@@ -222,11 +227,8 @@ def _pairs_across_groups(buckets: DataFrame, groups: DataFrame, judge: _Judge, m
         "struct(node, root, n_shingles, n_left) AS other",
     )
     may_link = judge.suffices("least(n_left, other.n_left)", "n_shingles", "other.n_shingles")
-    return (
-        salted_join(entries, outsiders, ["key", "is_early"], ["node"])
-        .where(f"root != other.root AND {may_link}")
-        .selectExpr("greatest(node, other.node) AS node", "least(node, other.node) AS other_node")
-    )
+    met = salted_join(entries, outsiders, ["key", "is_early"], ["node"])
+    return _unordered(met.where(f"root != other.root AND {may_link}"), "other.node")
 
 
 def _in_mixed_buckets(entries: DataFrame, groups: DataFrame) -> DataFrame:

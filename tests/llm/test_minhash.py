@@ -71,17 +71,18 @@ def test_odd_documents_chains_and_pairs_at_the_threshold_equal_the_brute_force(s
 
 
 @pytest.mark.parametrize("max_bucket", [2, 1000])
-def test_a_link_is_found_although_the_first_text_of_all_its_buckets_is_unlike_both(spark, max_bucket):
-    rows = [(key, f"{numbered('w', 78)} {numbered(f'own{key}-', 22)}") for key in range(40)]
-    rows += [(100 + key, f"{numbered('w', 78)} {numbered(f'few{key}-', 9)}") for key in range(2)]
+def test_a_link_is_found_although_the_centre_of_its_only_bucket_is_unlike_both_texts(spark, monkeypatch, max_bucket):
+    signed = minhash._signed
+    monkeypatch.setattr(minhash, "_signed", lambda *how: signed(*how).selectExpr("* EXCEPT (keys)", "array(1L) AS keys"))
+    rows = [(key, f"{numbered('w', 78)} {numbered(f'own{key}-', 9 if key < 2 else 12)}") for key in range(40)]
     groups = assert_brute_force_groups(spark, rows, 1, max_bucket=max_bucket)
-    assert len(set(groups.values())) == 41 and groups[101] == 100
+    assert len(set(groups.values())) == 39 and groups[1] == 0
 
 
 def test_neither_near_copies_nor_texts_that_share_a_passage_are_compared_pair_by_pair(spark, monkeypatch):
     rng, n_judged, links = random.Random(4), [], minhash._Judge.links
     monkeypatch.setattr(
-        minhash._Judge, "links", lambda judge, pairs: n_judged.append(pairs.distinct().count()) or links(judge, pairs)
+        minhash._Judge, "links", lambda judge, pairs: n_judged.append(pairs.count()) or links(judge, pairs)
     )
     edited = [numbered("w", 100).replace(f"w{rng.randrange(99)} ", f"edit{key} ") for key in range(400)]
     framed = [f"{numbered('p', 84)} {numbered(f'own{key}-', 16)}" for key in range(400)]
