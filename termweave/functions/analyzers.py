@@ -30,6 +30,8 @@ ANALYZERS = {
     "simple_unaccent": Analyzer(folded),
     "english": Analyzer(composed, stem=stemming.english),
     "german": Analyzer(composed, stem=stemming.german),
+    "french": Analyzer(composed, stem=stemming.french),
+    "spanish": Analyzer(composed, stem=stemming.spanish),
     "token_classes": Analyzer(token_classes.normalized, token_classes.terms, token_classes.typed_terms),
 }
 DEFAULT_ANALYZER = "simple_unaccent"

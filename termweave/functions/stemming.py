@@ -1,16 +1,18 @@
-"""The Snowball stemmers for English (Porter2) and German, version 2.2, as SQL over one lower-case word.
+"""The Snowball stemmers for English (Porter2), German, French and Spanish, version 2.2, as SQL over a lower-case word.
 
 A stemmer is a series of steps. Each finds the longest of its suffixes that the word has and rewrites
 it if a condition on the ``stem`` before it holds. Most conditions ask that the suffix lies in a region:
-R1 follows the first consonant after a vowel, and R2 is the same within R1.
+R1 follows the first consonant after a vowel, and R2 is the same within R1. French and Spanish verb endings
+must lie in RV, which starts after the word's first few letters.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from termweave.functions.sql import Sql, let, strings
 
-_IN_R1, _IN_R2 = "length(stem) >= r1", "length(stem) >= r2"
+_IN_R1, _IN_R2, _IN_RV = "length(stem) >= r1", "length(stem) >= r2", "length(stem) >= rv"
+_LETTER_BEFORE_IN_RV = "length(stem) > rv"
 
 
 class _Rule(NamedTuple):
@@ -21,6 +23,10 @@ class _Rule(NamedTuple):
     condition: Sql = "true"
 
 
+class _WithinRv(list[_Rule]):
+    """A step that overlooks suffixes which do not fit into RV, so that a shorter one may apply."""
+
+
 def _after(pattern: str) -> Sql:
     return f"stem RLIKE '(?:{pattern})$'"
 
@@ -103,6 +109,101 @@ _GERMAN_STEPS = [
     ],
 ]
 
+_FRENCH_VOWELS = "aeiouyâàëéêèïîôûù"
+# Steps 1 and 2. U, I and Y act as consonants, and H stands for the diaeresis on the next letter. Any other
+# capital ends a word that has lost a suffix, and so loses no verb ending; all but D may take one more with them.
+_FRENCH_MARKS = "ACDEFMT"
+_FRENCH_STEPS = [
+    [
+        _Rule("ance iqUe isme able iste eux ances iqUes ismes ables istes euse euses", "D", _IN_R2),
+        _Rule("atrice ateur ation atrices ateurs ations", "C", _IN_R2),
+        _Rule("logie logies", "logD", _IN_R2),
+        _Rule("usion ution usions utions", "uD", _IN_R2),
+        _Rule("ence ences", "entD", _IN_R2),
+        _Rule("ement ements", "M", _IN_RV),
+        _Rule("ité ités", "T", _IN_R2),
+        _Rule("if ive ifs ives", "F", _IN_R2),
+        _Rule("eaux", "eauD"),
+        _Rule("aux", "alD", _IN_R1),
+        _Rule("euse euses", "euxD", _IN_R1),
+        _Rule("issement issements", "D", f"{_IN_R1} AND {_after(f'[^{_FRENCH_VOWELS}]')}"),
+        _Rule("amment", "ant", _IN_RV),
+        _Rule("emment", "ent", _IN_RV),
+        _Rule("ment ments", "", f"{_LETTER_BEFORE_IN_RV} AND {_after(f'[{_FRENCH_VOWELS}]')}"),
+    ],
+    [
+        _Rule("ivM", "A", _IN_R2),
+        _Rule("atF", "C", _IN_R2),
+        _Rule("eusM ablM iqUM abilT ivT", "D", _IN_R2),
+        _Rule("eusM", "euxD", _IN_R1),
+        _Rule("ièrM IèrM", "iD", _IN_RV),
+        _Rule("abilT", "ablD"),
+    ],
+    [_Rule("atA icC icT", "D", _IN_R2), _Rule("icC icT", "iqUD")],
+    _WithinRv([
+        _Rule(
+            """îmes ît îtes i ie ies ir ira irai iraIent irais irait iras irent irez iriez irions irons iront is issaIent
+            issais issait issant issante issantes issants isse issent isses issez issiez issions issons it""",
+            "D",
+            f"{_LETTER_BEFORE_IN_RV} AND {_after(f'[^{_FRENCH_VOWELS}H]')}",
+        ),
+    ]),
+    _WithinRv([
+        _Rule("ions", "D", _IN_R2),
+        _Rule("é ée ées és èrent er era erai eraIent erais erait eras erez eriez erions erons eront ez iez", "D"),
+        _Rule("âmes ât âtes a ai aIent ais ait ant ante antes ants as asse assent asses assiez assions", "E"),
+    ]),
+]
+# Step 4, once a final s is gone, and the e before a verb ending in a.
+_FRENCH_RESIDUE = _WithinRv([
+    _Rule("ion", "", f"{_IN_R2} AND {_LETTER_BEFORE_IN_RV} AND {_after('[st]')}"),
+    _Rule("ier ière Ier Ière", "i"),
+    _Rule("e"),
+    _Rule("eE", "D"),
+])
+
+_SPANISH_VOWELS = "aeiouáéíóúü"
+_SPANISH_PRONOUNS = "me se sela selo selas selos la le lo las les los nos".split()
+_SPANISH_FUTURES = " ".join(
+    infinitive + ending for infinitive in ("ar", "er", "ir") for ending in "ían ías án ás íais ía éis íamos emos á é".split()
+)
+# Steps 1 and 2. A capital ends a word that has lost a suffix, as in French.
+_SPANISH_MARKS = "ACDGMNT"
+_SPANISH_STEPS = [
+    [
+        _Rule(
+            """anza anzas ico ica icos icas ismo ismos able ables ible ibles ista istas oso osa osos osas
+            amiento amientos imiento imientos""",
+            "D",
+            _IN_R2,
+        ),
+        _Rule("adora ador ación adoras adores aciones ante antes ancia ancias", "C", _IN_R2),
+        _Rule("logía logías", "logD", _IN_R2),
+        _Rule("ución uciones", "uD", _IN_R2),
+        _Rule("encia encias", "enteD", _IN_R2),
+        _Rule("amente", "M", _IN_R1),
+        _Rule("mente", "N", _IN_R2),
+        _Rule("idad idades", "T", _IN_R2),
+        _Rule("iva ivo ivas ivos", "A", _IN_R2),
+    ],
+    [_Rule("ivM", "A", _IN_R2), _Rule("icC osM icM adM anteN ableN ibleN abilT icT ivT", "D", _IN_R2)],
+    _WithinRv([
+        _Rule("atA", "D", _IN_R2),
+        _Rule("ya ye yan yen yeron yendo yo yó yas yes yais yamos", "D", _after("u")),
+    ]),
+    _WithinRv([
+        _Rule("en es éis emos", "G"),
+        _Rule(_SPANISH_FUTURES, "D"),
+        _Rule(
+            """aba ada ida ía ara iera ad ed id ase iese aste iste an aban ían aran ieran asen iesen aron ieron ado ido
+            ando iendo ió ar er ir as abas adas idas ías aras ieras ases ieses ís áis abais íais arais ierais aseis
+            ieseis asteis isteis ados idos amos ábamos íamos imos áramos iéramos iésemos ásemos""",
+            "D",
+        ),
+    ]),
+]
+_SPANISH_RESIDUE = _WithinRv([_Rule("os a o á í ó e é"), _Rule("ue ué", "", _after("g")), _Rule("ue ué", "u")])
+
 
 def english(word: Sql) -> Sql:
     """The English stem of a word."""
@@ -134,6 +235,49 @@ def german(word: Sql) -> Sql:
     return f"translate({let(bindings, _stepped('word', _GERMAN_STEPS))}, 'UYäöüABC', 'uyaou')"
 
 
+def french(word: Sql) -> Sql:
+    """The French stem of a word."""
+    vowel, other = f"[{_FRENCH_VOWELS}]", f"[^{_FRENCH_VOWELS}]"
+    flagged = f"regexp_replace({word}, '{vowel}(?:[ui](?={vowel})|y)|y(?={vowel})|qu', '$0!')"
+    marked = _replaced(flagged, {"u!": "U", "i!": "I", "y!": "Y", "ë": "He", "ï": "Hi"})
+    singular = _replaced(_stepped("word", _FRENCH_STEPS), {"(Hi|[^aiouès])s$": "$1"})
+    last_steps = {
+        f"Y[{_FRENCH_MARKS}]": "i",
+        f"ç[{_FRENCH_MARKS}]": "c",
+        f"[{_FRENCH_MARKS}]": "",
+        "(?<=[eo]n)n$|(?<=et)t$|(?<=el|eil)l$": "",
+        f"[éè]({other}+)$": "e$1",
+        "He": "ë",
+        "Hi": "ï",
+    }
+    regions = _regions(_FRENCH_VOWELS, f"{vowel}{vowel}.|par|col|tap|.{other}*{vowel}")
+    stem = let({"word": marked} | regions, _stepped(singular, [_FRENCH_RESIDUE]))
+    return f"translate({_replaced(stem, last_steps)}, 'IUYH', 'iuy')"
+
+
+def spanish(word: Sql) -> Sql:
+    """The Spanish stem of a word. A pronoun is first taken off an infinitive or gerund whose ending lies in RV."""
+    vowel, other = f"[{_SPANISH_VOWELS}]", f"[^{_SPANISH_VOWELS}]"
+    pronoun = f"(?:{'|'.join(_SPANISH_PRONOUNS)})$"
+    verb_forms = {"i[ée]ndo": "iendo", "[áa]ndo": "ando", "[áa]r": "ar", "[ée]r": "er", "[íi]r": "ir", "(?<=u!?)yendo": "yendo"}
+    split_at_rv = "concat(left(word, rv), '!', substring(word, rv + 1))"
+    bare = _replaced(split_at_rv, {f"(!.*){form}{pronoun}": f"$1{plain}" for form, plain in verb_forms.items()} | {"!": ""})
+    shortened = _replaced(_stepped(bare, _SPANISH_STEPS), {f"(?<=g)uG|[{_SPANISH_MARKS}]": ""})
+    regions = _regions(_SPANISH_VOWELS, f".{other}+{vowel}|{vowel}{vowel}+{other}|{other}{vowel}.")
+    return f"translate({let({'word': word} | regions, _stepped(shortened, [_SPANISH_RESIDUE]))}, 'áéíóú', 'aeiou')"
+
+
+def _replaced(word: Sql, replacements: Mapping[str, str]) -> Sql:
+    for pattern, replacement in replacements.items():
+        word = f"regexp_replace({word}, '{pattern}', '{replacement}')"
+    return word
+
+
+def _regions(vowels: str, before_rv: str) -> dict[str, Sql]:
+    rv = f"length(regexp_extract(word, '^({before_rv}|.*)'))"
+    return {"rv": rv, "r1": _next_region("0", vowels), "r2": _next_region("r1", vowels)}
+
+
 def _before_region(vowels: str) -> str:
     return f"[^{vowels}]*+[{vowels}]++[^{vowels}]|.*"
 
@@ -149,9 +293,10 @@ def _stepped(word: Sql, steps: Sequence[Sequence[_Rule]]) -> Sql:
             f"WHEN suffix IN ({strings(listed.split())}) AND ({condition}) THEN concat(stem, '{ending}')"
             for listed, ending, condition in rules
         )
+        searched = "substring(word, rv + 1)" if isinstance(rules, _WithinRv) else "word"
         parts = {
             "word": word,
-            "suffix": f"regexp_extract(word, '({suffixes})$')",
+            "suffix": f"regexp_extract({searched}, '({suffixes})$')",
             "stem": "substring(word, 1, length(word) - length(suffix))",
         }
         word = let(parts, f"CASE {cases} ELSE word END")

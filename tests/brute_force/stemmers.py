@@ -1,4 +1,4 @@
-"""The English and German Snowball stemmers, written out step by step."""
+"""The English, German, French and Spanish Snowball stemmers, written out step by step."""
 
 STEP_2 = {
     "tional": "tion", "enci": "ence", "anci": "ance", "abli": "able", "entli": "ent", "izer": "ize", "ization": "ize",
@@ -16,7 +16,41 @@ SPECIAL = {
     "ugly": "ugli", "early": "earli", "only": "onli", "singly": "singl",
     **{word: word for word in ("sky", "news", "howe", "atlas", "cosmos", "bias", "andes")},
 }
+FRENCH_STANDARD = {
+    **dict.fromkeys("ance iqUe isme able iste".split(), ""), "logie": "log", "usion": "u", "ution": "u", "ence": "ent",
+    **dict.fromkeys("atrice ateur ation ité if ive euse ement issement ment".split()),
+}
+FRENCH_I_VERBS = """îmes ît îtes i ie ies ir ira irai iraIent irais irait iras irent irez iriez irions irons iront is
+    issaIent issais issait issant issante issantes issants isse issent isses issez issiez issions issons it""".split()
+FRENCH_VERBS = """ions é ée ées és èrent er era erai eraIent erais erait eras erez eriez erions erons eront ez iez
+    âmes ât âtes a ai aIent ais ait ant ante antes ants as asse assent asses assiez assions""".split()
+SPANISH_PRONOUNS = "me se sela selo selas selos la le lo las les los nos".split()
+# Each suffix with what replaces it and what may go with it.
+SPANISH_STANDARD = {
+    **{suffix + s: ("", []) for suffix in "anza ico ica ismo able ible ista oso osa amiento imiento".split() for s in ("", "s")},
+    **dict.fromkeys("adora ador ación adoras adores aciones ante antes ancia ancias".split(), ("", ["ic"])),
+    **dict.fromkeys(["logía", "logías"], ("log", [])),
+    **dict.fromkeys(["ución", "uciones"], ("u", [])),
+    **dict.fromkeys(["encia", "encias"], ("ente", [])),
+    **dict.fromkeys(["idad", "idades"], ("", ["abil", "ic", "iv"])),
+    **dict.fromkeys(["iva", "ivo", "ivas", "ivos"], ("", ["at"])),
+    "amente": ("", ["iv", "os", "ic", "ad"]),
+    "mente": ("", ["ante", "able", "ible"]),
+}
+SPANISH_Y_VERBS = "ya ye yan yen yeron yendo yo yó yas yes yais yamos".split()
+SPANISH_VERBS = """en es éis emos arían arías arán arás aríais aría aréis aríamos aremos ará aré erían erías erán erás
+    eríais ería eréis eríamos eremos erá eré irían irías irán irás iríais iría iréis iríamos iremos irá iré aba ada ida
+    ía ara iera ad ed id ase iese aste iste an aban ían aran ieran asen iesen aron ieron ado ido ando iendo ió ar er ir
+    as abas adas idas ías aras ieras ases ieses ís áis abais íais arais ierais aseis ieseis asteis isteis ados idos amos
+    ábamos íamos imos áramos iéramos iésemos ásemos""".split()
 SUFFIXES = {
+    "french": [
+        suffix.lower()
+        for suffix in (*FRENCH_STANDARD, *FRENCH_STANDARD, *FRENCH_I_VERBS, *FRENCH_VERBS)
+    ] + """eux eaux aux amment emment s s s ic at iv ativement icatif eusement ièrement abilité ablement ion ier ière e
+        ë ï gu qu ç y enn onn ett ell eill èr par col""".split(),
+    "spanish": [*SPANISH_STANDARD, *SPANISH_PRONOUNS, *SPANISH_Y_VERBS, *SPANISH_VERBS]
+    + "iéndo ándo ár ér ír uyendo ativamente ic at iv os abil a o á í ó e é gu u ü".split() * 2,
     "english": [*STEP_2, *STEP_3, *STEP_4, *"sses ied ies s s us eed eedly ed ed edly ing y e l at tt gener".split()],
     "german": "em ern er e en es s est st end ung ig ik isch lich heit keit nis niss".split(),
 }
@@ -108,3 +142,116 @@ def german(given):
             stem, region = _split(word, ["lich", "ig"] if suffix == "keit" else [])[0], r2
         word = stem if len(stem) >= region else word
     return word.translate(str.maketrans("UYäöü", "uyaou"))
+
+
+def _split_within(word, suffixes, start):
+    return _split(word, [suffix for suffix in suffixes if len(word) - len(suffix) >= start])
+
+
+def _drop(word, suffixes, region):
+    """The word without its longest listed suffix, and that suffix, if it lies in the region."""
+    stem, suffix = _split(word, suffixes)
+    return (stem, suffix) if len(stem) >= region else (word, "")
+
+
+def _french_standard(word, vowels, rv, r1, r2):
+    """The word after step 1, and whether that step counts as done."""
+
+    def without(word, suffix, otherwise, region=0):
+        stem = word.removesuffix(suffix)
+        return word if stem == word or len(stem) < region else stem if len(stem) >= r2 else stem + otherwise
+
+    plurals = [suffix + "s" for suffix in FRENCH_STANDARD]
+    stem, suffix = _split(word, [*FRENCH_STANDARD, *plurals, "eux", "eaux", "aux", "amment", "emment"])
+    suffix = suffix.removesuffix("s")
+    if suffix in ("amment", "emment"):
+        return (stem + suffix[0] + "nt" if len(stem) >= rv else word), False
+    if suffix == "ment":
+        return (stem if len(stem) > rv and stem[-1] in vowels else word), False
+    region = {"ement": rv, "eaux": 0, "aux": r1, "euse": r1, "issement": r1}.get(suffix, r2)
+    if not suffix or len(stem) < region or (suffix == "issement" and stem[-1] in vowels):
+        return word, False
+    if suffix in ("atrice", "ateur", "ation"):
+        return without(stem, "ic", "iqU"), True
+    if suffix in ("if", "ive"):
+        stem, dropped = _drop(stem, ["at"], r2)
+        return (without(stem, "ic", "iqU") if dropped else stem), True
+    if suffix == "ité":
+        before = _split(stem, ["abil", "ic", "iv"])[1]
+        return without(stem, before, {"abil": "abl", "ic": "iqU"}.get(before, before)), True
+    if suffix == "euse" or (suffix == "ement" and stem.endswith("eus")):
+        return without(stem + "eus" * (suffix == "euse"), "eus", "eux", r1), True
+    if suffix == "ement" and stem.endswith(("ièr", "Ièr")):
+        return (stem[:-3] + "i" if len(stem) - 3 >= rv else stem), True
+    if suffix == "ement":
+        stem, dropped = _drop(stem, ["iv", "abl", "iqU"], r2)
+        return (_drop(stem, ["at"], r2)[0] if dropped == "iv" else stem), True
+    return stem + (FRENCH_STANDARD | {"eux": "", "issement": "", "eaux": "eau", "aux": "al"})[suffix], True
+
+
+def french(word):
+    vowels, at = set("aeiouyâàëéêèïîôûù"), 0
+    while at < len(word):
+        here, following, after = word[at], word[at + 1 : at + 2], word[at + 2 : at + 3]
+        if (here in vowels and (following == "y" or (following in ("u", "i") and after in vowels))) or here + following == "qu":
+            word = word[: at + 1] + following.upper() + word[at + 2 :]
+        elif here in "ëï" or (here == "y" and following in vowels):
+            word = word[:at] + {"ë": "He", "ï": "Hi", "y": "Y"}[here] + word[at + 1 :]
+        else:
+            at += 1
+    rv = next((at + 1 for at in range(1, len(word)) if word[at] in vowels), len(word))
+    if word[:3] in ("par", "col", "tap") or (len(word) > 2 and {word[0], word[1]} <= vowels):
+        rv = 3
+    r1 = _region(word, 0, vowels)
+    r2 = _region(word, r1, vowels)
+
+    word, is_done = _french_standard(word, vowels, rv, r1, r2)
+    stem, suffix = _split_within(word, FRENCH_I_VERBS, rv)
+    if not is_done and suffix and len(stem) > rv and stem[-1] not in vowels | {"H"}:
+        word, is_done = stem, True
+    stem, suffix = _split_within(word, FRENCH_VERBS, rv)
+    if not is_done and suffix and (suffix != "ions" or len(stem) >= r2):
+        word, is_done = _drop(stem, ["e"] * (suffix[0] in "aâ"), rv)[0], True
+    if is_done:
+        word = word[:-1] + {"Y": "i", "ç": "c"}.get(word[-1], word[-1])
+    else:
+        if word.endswith("His") or (len(word) > 1 and word[-1] == "s" and word[-2] not in "aiouès"):
+            word = word[:-1]
+        stem, suffix = _split_within(word, ["ion", "ier", "ière", "Ier", "Ière", "e"], rv)
+        if suffix != "ion" or (len(stem) >= r2 and len(stem) > rv and stem[-1] in "st"):
+            word = stem + "i" * ("r" in suffix)
+    if word.endswith(("enn", "onn", "ett", "ell", "eill")):
+        word = word[:-1]
+    last_vowel = max((at for at, letter in enumerate(word) if letter in vowels), default=len(word))
+    if last_vowel < len(word) - 1 and word[last_vowel] in "éè":
+        word = word[:last_vowel] + "e" + word[last_vowel + 1 :]
+    return word.replace("He", "ë").replace("Hi", "ï").translate(str.maketrans("IUY", "iuy", "H"))
+
+
+def spanish(word):
+    vowels = "aeiouáéíóúü"
+    kinds = "".join("v" if letter in vowels else "c" for letter in word)
+    rv = 3 if kinds[:2] == "cv" else kinds.find("c" if kinds[:2] == "vv" else "v", 2) + 1 or len(word)
+    r1 = _region(word, 0, vowels)
+    r2 = _region(word, r1, vowels)
+
+    verb, pronoun = _split(word, SPANISH_PRONOUNS)
+    stem, ending = _split(verb, "iéndo ándo ár ér ír ando iendo ar er ir yendo".split())
+    if pronoun and ending and len(stem) >= rv and (ending != "yendo" or stem.endswith("u")):
+        word = stem + ending.translate(str.maketrans("áéí", "aei"))
+
+    stem, suffix = _split(word, SPANISH_STANDARD)
+    y_stem, y_suffix = _split_within(word, SPANISH_Y_VERBS, rv)
+    if suffix and len(stem) >= (r1 if suffix == "amente" else r2):
+        ending, companions = SPANISH_STANDARD[suffix]
+        word, dropped = _drop(stem + ending, companions, r2)
+        word = _drop(word, ["at"] * (suffix == "amente" and dropped == "iv"), r2)[0]
+    elif y_suffix and y_stem.endswith("u"):
+        word = y_stem
+    else:
+        word, suffix = _split_within(word, SPANISH_VERBS, rv)
+        word = word[:-1] if suffix in ("en", "es", "éis", "emos") and word.endswith("gu") else word
+    word, suffix = _drop(word, "os a o á í ó e é".split(), rv)
+    if suffix in ("e", "é") and word.endswith("gu"):
+        word = _drop(word, ["u"], rv)[0]
+    return word.translate(str.maketrans("áéíóú", "aeiou"))

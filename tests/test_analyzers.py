@@ -31,6 +31,13 @@ STEMS = """caresses caress ponies poni ties tie caress caress cats cat feed feed
 GERMAN_STEMS = """häusern haus ergebnisse ergebnis beobachtet beobachtet straße strass bauer bau treue treu
     aufeinanderfolgenden aufeinanderfolg kategorie kategori kategorischen kategor katers kat kätzchen katzch
     freundlichkeit freundlich schönheit schonheit kleinsten klein erledigung erled ist ist""".split()
+FRENCH_STEMS = """continuait continu continuation continu continué continu continuellement continuel continuité continu
+    continuons continuon contorsions contors contradictoirement contradictoir contraindre contraindr contraria contrari
+    maintenaient mainten maintenir mainten maintenue maintenu mairie mair mais mais maïs maï maîtresse maîtress
+    majestueusement majestu majestueux majestu majorités major maladive malad chevaux cheval""".split()
+SPANISH_STEMS = """checar chec checoslovaquia checoslovaqui cheque chequ chequeo cheque chester chest chía chi
+    chicharrones chicharron torá tor tórax torax toreándolo tor torearlo tor toreó tore torpedearon torped
+    torrenciales torrencial torreón torreon rápidamente rapid""".split()
 
 
 @pytest.fixture(scope="module")
@@ -42,13 +49,21 @@ def evaluate(spark):
     return on_texts
 
 
-@pytest.mark.parametrize(("stemmer", "words"), [(stemming.english, STEMS), (stemming.german, GERMAN_STEMS)])
+@pytest.mark.parametrize(
+    ("stemmer", "words"),
+    [
+        (stemming.english, STEMS),
+        (stemming.german, GERMAN_STEMS),
+        (stemming.french, FRENCH_STEMS),
+        (stemming.spanish, SPANISH_STEMS),
+    ],
+)
 def test_stems(evaluate, stemmer, words):
     expected = dict(zip(words[::2], words[1::2]))
     assert evaluate(stemmer("text"), expected) == expected
 
 
-@pytest.mark.parametrize("language", ["english", "german"])
+@pytest.mark.parametrize("language", ["english", "german", "french", "spanish"])
 def test_coined_words_get_the_stems_of_the_written_out_rules(evaluate, language):
     rng, suffixes = random.Random(8), stemmers.SUFFIXES[language]
     starts = ["".join(rng.choices("aeiouuyybdlnstwxäßç𐐨7", k=rng.randint(0, 7))) for _ in range(20_000)]
