@@ -12,11 +12,24 @@ from pyspark.sql import SparkSession
 # code and do much work per byte, so they keep that code cached and small shuffles parallel.
 RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# On the small tables of one machine, planning and fresh memory cost more than the rows do.
+_LOCAL_SETTINGS = {
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.lightweightPlanChangeValidation": "false",
+    "spark.sql.dataFrameQueryContext.enabled": "false",
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
+    ),
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
 
 _choosing_folder = Lock()
 
@@ -26,12 +39,9 @@ def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName("termweave")
-        .config(map=RECOMMENDED_SETTINGS)
+        .config(map=RECOMMENDED_SETTINGS | _LOCAL_SETTINGS)
         .config("spark.driver.memory", memory)
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.shuffle.partitions", "8" if cores == "*" else str(cores))
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
 
