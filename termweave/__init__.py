@@ -5,6 +5,8 @@ from termweave.operators.filters import Filter, compare, equals, none_of, one_of
 from termweave.operators.index import Index, with_search_columns
 from termweave.operators.lexicon import dictionary_of, stop_list
 from termweave.operators.ordering import SortKey, order_by
+from termweave.plans.facets import facet_counts
+from termweave.plans.fetch import fetch_rows
 from termweave.plans.paging import Paging
 from termweave.plans.results import Results
 from termweave.plans.search import search
@@ -27,6 +29,8 @@ __all__ = [
     "compare",
     "dictionary_of",
     "equals",
+    "facet_counts",
+    "fetch_rows",
     "none_of",
     "one_of",
     "order_by",

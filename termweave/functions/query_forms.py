@@ -7,6 +7,7 @@ An empty term inside a clause is the place of a stop word, which any word may fi
 """
 
 from termweave.functions.analyzers import ANALYZERS, DEFAULT_ANALYZER
+from termweave.functions.analyzers import terms as analyzed
 from termweave.functions.sql import Sql, let, string, struct
 from termweave.functions.text import squeezed, trimmed, without_marks
 
@@ -57,6 +58,12 @@ def web_form(query: Sql, analyzer: str = DEFAULT_ANALYZER) -> Sql:
     )
 
 
+def any_word_form(query: Sql, analyzer: str = DEFAULT_ANALYZER) -> Sql:
+    """No syntax at all: every distinct word is an alternative of its own."""
+    clause = struct({"terms": "array(word)", "negated": "false"})
+    return f"transform(array_distinct({analyzed(query, analyzer)}), word -> array({clause}))"
+
+
 def prefix_form(query: Sql, analyzer: str = DEFAULT_ANALYZER) -> Sql:
     """As-you-type syntax: one group, all words required, the last one possibly unfinished."""
     steps, is_last = ANALYZERS[analyzer], "n = size(pieces) - 1"
@@ -107,6 +114,11 @@ def without_negations(form: Sql) -> Sql:
     return f"transform({form}, clauses -> filter(clauses, clause -> NOT clause.negated))"
 
 
+def any_term_will_do(form: Sql) -> Sql:
+    """Whether a row matches a form as soon as it has one of its terms or a completion of its prefix."""
+    return f"forall({form}, clauses -> size(clauses) = 1 AND NOT clauses[0].negated AND size(clauses[0].terms) = 1)"
+
+
 def is_conjunctive(form: Sql) -> Sql:
     """Whether a web form asks for several terms together, so that their distance matters."""
     return f"""(size({form}) = 1

@@ -19,8 +19,19 @@ MAX_DISTANCE = 100
 _NOWHERE = 2**30
 
 
+def letter_weight(number: Sql, weights: Sequence[float]) -> Sql:
+    """The multiplier of the letter with this number."""
+    return f"array({', '.join(map(double, weights))})[{number}]"
+
+
 def _weight(occurrence: Sql, weights: Sequence[float]) -> Sql:
-    return f"array({', '.join(map(double, weights))})[{letter_number(occurrence)}]"
+    return letter_weight(letter_number(occurrence), weights)
+
+
+def top_letter(occurrences: Sql) -> Sql:
+    """The number of the most important letter among a term's occurrences."""
+    of_several = f"array_max(transform({occurrences}, code -> {letter_number('code')}))"
+    return f"if(size({occurrences}) = 1, {letter_number(f'{occurrences}[0]')}, {of_several})"
 
 
 def term_value(occurrences: Sql, weights: Sequence[float] = DEFAULT_WEIGHTS) -> Sql:
@@ -42,7 +53,16 @@ def frequency_rank(lists: Sql, n_terms: Sql, weights: Sequence[float] = DEFAULT_
 
 def pair_strength(a: Sql, b: Sql, distance: Sql, weights: Sequence[float] = DEFAULT_WEIGHTS) -> Sql:
     """What two occurrences are worth together, from their weights and their distance."""
-    return f"sqrt({_weight(a, weights)} * {_weight(b, weights)} / (1.005D + 0.05D * exp({distance} / 1.5D - 2)))"
+    return _strength(f"{_weight(a, weights)} * {_weight(b, weights)}", distance)
+
+
+def proximity_bound(n_pairs: Sql, weight_product: Sql) -> Sql:
+    """The proximity rank of so many pairs of adjacent occurrences, whose two weights have this product."""
+    return f"(1 - pow(1 - {_strength(weight_product, '1')}, {n_pairs}))"
+
+
+def _strength(weight_product: Sql, distance: Sql) -> Sql:
+    return f"sqrt({weight_product} / (1.005D + 0.05D * exp({distance} / 1.5D - 2)))"
 
 
 def covers(form: Sql) -> Sql:

@@ -12,7 +12,10 @@ from termweave.sources.tables import read_table
 from termweave.sources.workspace import output_folder
 
 BOOKS = IndexSpec(
-    "book_id", {"title": "A", "subtitle": "B", "author": "B", "summary": "C"}, include=("shop_id", "deleted_at")
+    "book_id",
+    {"title": "A", "subtitle": "B", "author": "B", "summary": "C"},
+    include=("shop_id", "genre", "deleted_at"),
+    cluster_by="shop_id",
 )
 TRACKS = IndexSpec("track_id", {"name": "A", "city": "B", "country": "C"})
 DOCUMENTS = IndexSpec("doc_id", {"text": "A"})

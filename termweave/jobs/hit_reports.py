@@ -7,6 +7,7 @@ from termweave.jobs.corpora import PAGE_SIZE, PLACE, book_queries, live_index, o
 from termweave.operators.index import Index
 from termweave.operators.ordering import best_first, with_places
 from termweave.operators.substring import substring_matches
+from termweave.plans.facets import facet_counts
 from termweave.plans.paging import Paging
 from termweave.plans.search import search
 from termweave.sources.tables import read_table
@@ -18,16 +19,9 @@ def _literal_hits(index: Index, queries: DataFrame) -> DataFrame:
 
 def facet_hits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each query's hits counted by genre, status and decade, for the filter panel beside the results."""
-    decade = F.expr("string(bigint(pub_year) - pmod(pub_year, 10)) AS decade")
-    return (
-        search(live_index(spark, data_dir, out_dir), book_queries(spark, data_dir), ranked=False)
-        .matches("genre", "status", "pub_year")
-        .groupBy("query_id", "genre", "status", decade)
-        .count()
-        .unpivot(["query_id", "count"], ["genre", "status", "decade"], "facet", "facet_value")
-        .groupBy("query_id", "facet", "facet_value")
-        .agg(F.expr("sum(count) AS n_hits"))
-    )
+    facets = {"genre": "genre", "status": "status", "decade": "bigint(pub_year) - pmod(pub_year, 10)"}
+    counts = facet_counts(live_index(spark, data_dir, out_dir), book_queries(spark, data_dir), facets)
+    return counts.drop("query_text")
 
 
 def hit_price_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -9,8 +9,18 @@ from pyspark.sql import functions as F
 
 from termweave.concurrency import for_each, together
 from termweave.functions.analyzers import terms
-from termweave.functions.vectors import search_text
-from termweave.jobs.corpora import ARTICLES, BOOKS, FIRST_PAGE, LANGUAGES, PLACE, book_queries, output, table_at
+from termweave.functions.vectors import printed, search_text
+from termweave.jobs.corpora import (
+    ARTICLES,
+    BOOKS,
+    DOCUMENTS,
+    FIRST_PAGE,
+    LANGUAGES,
+    PLACE,
+    book_queries,
+    output,
+    table_at,
+)
 from termweave.operators.batch import QueryBatch
 from termweave.operators.filters import trashed
 from termweave.operators.fulltext import text_hits
@@ -24,11 +34,21 @@ from termweave.sources.workspace import materialize, output_folder
 
 logger = logging.getLogger(__name__)
 
+# The documents also come in languages that have no stop words in ``dictionary_words``.
+DOCUMENT_LANGUAGES = LANGUAGES | {"fr": "french", "es": "spanish"}
+STOP_WORDS = {
+    "fr": "au dans de des du en est et la le les par pour que qui un une".split(),
+    "es": "con de del el en es la las los no por que se su un una y".split(),
+}
 
-def language_spec(spark: SparkSession, data_dir: str, lang: str) -> IndexSpec:
-    """How the articles of a language are indexed: with its stemmer and the stop words listed for it."""
-    listed = read_table(spark, data_dir, "dictionary_words").where(F.col("dictionary") == lang).where("kind = 'stop'")
-    return replace(ARTICLES, analyzer=LANGUAGES[lang], dictionary=stop_list(listed, LANGUAGES[lang]))
+
+def language_spec(spark: SparkSession, data_dir: str, lang: str, plain: IndexSpec = ARTICLES) -> IndexSpec:
+    """How a table is indexed in a language: with its stemmer and the stop words listed for it."""
+    if lang in STOP_WORDS:
+        listed = spark.range(0, 1, 1, 1).select(F.explode(F.lit(STOP_WORDS[lang])).alias("word"))
+    else:
+        listed = read_table(spark, data_dir, "dictionary_words").where(F.col("dictionary") == lang).where("kind = 'stop'")
+    return replace(plain, analyzer=DOCUMENT_LANGUAGES[lang], dictionary=stop_list(listed, DOCUMENT_LANGUAGES[lang]))
 
 
 def _in_language(spark: SparkSession, data_dir: str, name: str, lang: str) -> DataFrame:
@@ -66,7 +86,7 @@ def stemming_gain(spark: SparkSession, data_dir: str) -> DataFrame:
             Index.of(_in_language(spark, data_dir, "articles", lang), spec).materialized,
             lambda: QueryBatch.of(queries, spec.analyzer, dictionary=spec.dictionary),
         )
-        hits = text_hits(index, batch, None).join(batch.search_numbers("query_id"), "search_no")
+        hits = batch.for_requests(text_hits(index, batch, None), "query_id")
         return hits.select("query_id", "row_key", F.lit(is_stemmed).alias("is_stemmed"))
 
     runs = [(lang, is_stemmed) for lang in LANGUAGES for is_stemmed in (True, False)]
@@ -113,4 +133,21 @@ def search_custom_dictionary(spark: SparkSession, data_dir: str, out_dir: str |
     return results.hits().selectExpr("query_id", PLACE, "book_id", "score", "mode", "total AS n_hits")
 
 
-JOBS = (stem_vocabulary, stemming_gain, search_articles_by_language, search_custom_dictionary)
+def index_multilingual_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the documents of each language as a searchable table of its own, and show every stored vector.
+
+    The tables are named ``documents_<language>`` and keep their stemmer and stop words for later searches
+    and writes. Documents in any other language, or none, share ``documents_simple_unaccent``.
+    """
+    out_dir, documents = output_folder(spark, out_dir), read_table(spark, data_dir, "documents")
+    analyzer = F.when(F.col("lang").isin(*DOCUMENT_LANGUAGES), F.col("lang")).otherwise(DOCUMENTS.analyzer)
+
+    def stored_vectors(name: str) -> DataFrame:
+        spec = language_spec(spark, data_dir, name, DOCUMENTS) if name in DOCUMENT_LANGUAGES else DOCUMENTS
+        rows = table_at(spark, f"documents_{name}", out_dir).create(documents.where(analyzer == name), spec).rows()
+        return rows.select("doc_id", F.lit(name).alias("analyzer"), F.expr(f"{printed('search_vector')} AS search_vector"))
+
+    return reduce(DataFrame.union, for_each(spark, [*DOCUMENT_LANGUAGES, DOCUMENTS.analyzer], stored_vectors))
+
+
+JOBS = (stem_vocabulary, stemming_gain, search_articles_by_language, search_custom_dictionary, index_multilingual_corpus)

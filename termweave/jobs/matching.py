@@ -25,7 +25,7 @@ def examine_books(books: DataFrame, queries: DataFrame, findings: Sql, form: Sql
     """
     index, batch = together(books.sparkSession, Index.of(books, BOOKS).materialized, lambda: QueryBatch.of(queries))
     found = candidates(index, batch, form).selectExpr("search_no", "row_key AS book_id", f"inline({findings})")
-    return batch.search_numbers("query_id").join(found, "search_no").drop("search_no")
+    return batch.for_requests(found, "query_id")
 
 
 def examine_all_books(spark: SparkSession, data_dir: str, findings: Sql, form: Sql = BOTH_FORMS) -> DataFrame:
@@ -99,7 +99,7 @@ def _similar_tracks(spark: SparkSession, data_dir: str, measure: str, column: st
     batch = QueryBatch.of(track_queries(spark, data_dir))
     index = Index.of(read_table(spark, data_dir, "tracks"), TRACKS)
     hits = fuzzy_hits(index, batch, DEFAULTS.override(trigram_function=measure))
-    per_query = hits.join(batch.search_numbers("query_id"), "search_no")
+    per_query = batch.for_requests(hits, "query_id")
     return per_query.selectExpr("query_id", "row_key AS track_id", f"similarity AS {column}")
 
 

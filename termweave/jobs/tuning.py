@@ -157,7 +157,7 @@ def text_cap_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
     batch = QueryBatch.of(book_queries(spark, data_dir))
     similar = similar_entries(set_entries(sets), batch, DEFAULTS.trigram_threshold)
-    matches = similar.join(batch.search_numbers("query_id"), "search_no")
+    matches = batch.for_requests(similar, "query_id")
     costs = by_cap(sets, "count_if(kept < full_length) AS n_cut", "sum(size(trigrams)) AS n_trigram_entries")
     gains = by_cap(matches, "count(*) AS n_matches", "count(DISTINCT query_id) AS n_queries_matched")
     return spark.sql(f"SELECT {caps}").join(costs, "cap", "left").join(gains, "cap", "left").fillna(0)

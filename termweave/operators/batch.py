@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from termweave.functions import query_forms
 from termweave.functions.analyzers import DEFAULT_ANALYZER
 from termweave.functions.sql import Sql, identifier
-from termweave.operators.joins import BROADCAST_ROWS, broadcast_if_few, lookup_join, salted_join, widened
+from termweave.operators.joins import BROADCAST_ROWS, lookup_join, salted_join, widened
 from termweave.operators.lexicon import changes_words, with_final_terms
 from termweave.settings import Dictionary
 from termweave.sources.workspace import materialize_measured
@@ -34,21 +34,29 @@ NAMED_PER_GROUP = 3
 IS_WORDY = f"(size(all_terms) > {NAMED_PER_GROUP} OR exists(flatten(prefix_form).terms, words -> size(words) > 1))"
 
 PARSED_COLUMNS = ("route", "web_form", "prefix_form", "terms", "all_terms", "prefix", "conjunctive")
+_NO_FORM = "CAST(array() AS array<array<struct<terms: array<string>, negated: boolean>>>)"
 
 
 def parsed(
-    queries: DataFrame, analyzer: str = DEFAULT_ANALYZER, short_length: int = 0, dictionary: Dictionary | None = None
+    queries: DataFrame,
+    analyzer: str = DEFAULT_ANALYZER,
+    short_length: int = 0,
+    dictionary: Dictionary | None = None,
+    any_word: bool = False,
 ) -> DataFrame:
     """Add ``PARSED_COLUMNS`` and ``trigram_text``: all that is needed to know about ``query_text``.
 
     The short route has no web form and ranks by the prefix form. ``terms`` and ``prefix`` belong to
     the form that ranks, ``all_terms`` to both. With a dictionary or a stemmer, a column ``identity``
-    must tell the queries apart.
+    must tell the queries apart. With ``any_word`` a text is no more than its words, and has no prefix.
     """
+    web_form, prefix_form = query_forms.web_form("query_text", analyzer), query_forms.prefix_form("query_text", analyzer)
+    if any_word:
+        web_form, prefix_form, short_length = query_forms.any_word_form("query_text", analyzer), _NO_FORM, 0
     forms = queries.selectExpr("*", f"{query_forms.route('query_text', short_length)} AS route").selectExpr(
         "*",
-        f"if(route = 'short', array(), {query_forms.web_form('query_text', analyzer)}) AS web_form",
-        f"{query_forms.prefix_form('query_text', analyzer)} AS prefix_form",
+        f"if(route = 'short', array(), {web_form}) AS web_form",
+        f"{prefix_form} AS prefix_form",
         f"{query_forms.trigram_text('query_text')} AS trigram_text",
     )
     all_terms = query_forms.distinct_terms("concat(web_form, prefix_form)")
@@ -78,7 +86,8 @@ class QueryBatch:
 
     Attributes:
         searches: ``search_no``, ``n_characters``, the columns of ``parsed``, ``identity``, a struct of
-            the text, scope and options, and ``depth``, how many of its best hits are needed (null: all).
+            the text, scope and options, ``depth``, how many of its best hits are needed (null: all), and
+            ``is_counted``, whether the number of all its hits is needed too.
         scope: columns in which a row must equal the search, such as the shop.
         options: further request columns that a search's own filter or order reads.
         most_requests: the most requests that share one search.
@@ -87,6 +96,7 @@ class QueryBatch:
         longest: the characters of the longest ``trigram_text``.
         n_unanchored: the searches with a group that only excludes.
         n_wordy: the searches for which ``IS_WORDY`` holds.
+        texts: with options, the batch without them; see ``by_text``.
     """
 
     requests: DataFrame
@@ -101,6 +111,7 @@ class QueryBatch:
     longest: int
     n_unanchored: int
     n_wordy: int
+    texts: QueryBatch | None
 
     @classmethod
     def of(
@@ -112,18 +123,25 @@ class QueryBatch:
         options: Sequence[str] = (),
         dictionary: Dictionary | None = None,
         depth: Sql = "bigint(NULL)",
+        is_counted: Sql = "true",
+        any_word: bool = False,
     ) -> QueryBatch:
         """Number and parse the distinct searches of requests that have a ``query_text``."""
         lengths = (f"length(coalesce(string(identity.{identifier(name)}), ''))" for name in ("query_text", *options))
         distinct = requests.groupBy(F.expr(_identity(scope, options))).agg(
             F.expr("count(*) AS n_requests"),
             F.expr(f"if(count({depth}) = count(*), greatest(max({depth}), 1), NULL) AS depth"),
+            F.expr(f"bool_or({is_counted}) AS is_counted"),
         )
-        sized = widened(distinct).selectExpr(
-            f"{CHARACTERS_PER_SEARCH} + {' + '.join(lengths)} AS n_characters", "identity.query_text", "*"
-        )
+        size = f"{CHARACTERS_PER_SEARCH} + {' + '.join(lengths)} AS n_characters"
+        if options:
+            texts = cls.of(requests, analyzer, short_length, scope, (), dictionary, any_word=any_word)
+            described = texts._with_parsed_text(distinct.selectExpr(size, "*"))
+        else:
+            sized = widened(distinct).selectExpr(size, "identity.query_text", "*")
+            texts, described = None, parsed(sized, analyzer, short_length, dictionary, any_word)
         searches, measures = materialize_measured(
-            parsed(sized, analyzer, short_length, dictionary).withColumn("search_no", F.monotonically_increasing_id()),
+            described.withColumn("search_no", F.monotonically_increasing_id()),
             n_requests="coalesce(sum(n_requests), 0)",
             most_requests="coalesce(max(n_requests), 0)",
             n_characters="coalesce(sum(n_characters), 0)",
@@ -133,7 +151,26 @@ class QueryBatch:
             n_unanchored="count_if(exists(web_form, clauses -> NOT array_contains(clauses.negated, false)))",
             n_wordy=f"count_if({IS_WORDY})",
         )
-        return cls(requests, searches, tuple(scope), tuple(options), **measures)
+        return cls(requests, searches, tuple(scope), tuple(options), **measures, texts=texts)
+
+    def _with_parsed_text(self, variants: DataFrame) -> DataFrame:
+        """Give searches whose ``identity`` has further options the parsed columns and, as ``text_no``, the number of one."""
+        names = ", ".join(f"identity.{identifier(name)}" for name in dict.fromkeys(("query_text", *self.scope)))
+        known = self.searches.selectExpr(
+            "identity AS text", "search_no AS text_no", "query_text", "trigram_text", *PARSED_COLUMNS
+        )
+        keyed = variants.selectExpr("*", f"struct({names}) AS text")
+        return lookup_join(keyed, self.per_search(known), ["text"], 0 if self.is_small else self.most_requests).drop("text")
+
+    @property
+    def by_text(self) -> QueryBatch:
+        """One search for each text and scope, which need be matched only once whatever the options."""
+        return self.texts or self
+
+    @property
+    def text_no(self) -> Sql:
+        """Over ``searches``, the ``search_no`` in ``by_text``."""
+        return "text_no" if self.texts else "search_no"
 
     @property
     def is_small(self) -> bool:
@@ -162,11 +199,17 @@ class QueryBatch:
     def part(self, chosen: DataFrame, n_characters: int) -> QueryBatch:
         """The searches whose ``search_no`` is in ``chosen``, which have at most ``n_characters``."""
         searches = self.searches.join(self.per_search(chosen.select("search_no").distinct()), "search_no", "left_semi")
-        return replace(self, searches=searches, n_characters=min(self.n_characters, n_characters))
+        texts = self.texts and self.texts.part(searches.selectExpr("text_no AS search_no"), n_characters)
+        return replace(self, searches=searches, texts=texts, n_characters=min(self.n_characters, n_characters))
+
+    def without(self, found: DataFrame) -> QueryBatch:
+        """The searches whose ``search_no`` is not in ``found``."""
+        numbers = self.per_search(found.select("search_no").distinct())
+        return replace(self, searches=self.searches.join(numbers, "search_no", "left_anti"))
 
     def where(self, condition: Sql) -> QueryBatch:
-        """The searches that meet a condition."""
-        return replace(self, searches=self.searches.where(condition))
+        """The searches that meet a condition on their parsed text."""
+        return replace(self, searches=self.searches.where(condition), texts=self.texts and self.texts.where(condition))
 
     def split_by_length(self) -> tuple[QueryBatch, QueryBatch]:
         """The short searches and the long ones."""
@@ -185,21 +228,35 @@ class QueryBatch:
             return identified.join(F.broadcast(facts), "identity").drop("identity")
         return lookup_join(identified, facts, ["identity"], self.most_requests).drop("identity")
 
-    def search_numbers(self, request_id: str) -> DataFrame:
-        """``search_no`` and the id of each request, for handing the searches' findings back."""
-        numbers = self.requests_with(self.searches.select("identity", "search_no")).select("search_no", request_id)
-        return broadcast_if_few(numbers, self.n_requests)
+    def for_requests(self, findings: DataFrame, *request_columns: str) -> DataFrame:
+        """Hand any number of findings per ``search_no`` back to all its requests, of which some columns come first."""
+        numbered = self.requests_with(self.searches.select("identity", "search_no"))
+        askers = numbered.select("search_no", *map(identifier, request_columns))
+        if self.is_small and self.n_requests <= BROADCAST_ROWS:
+            return F.broadcast(askers).join(findings, "search_no").drop("search_no")
+        return salted_join(askers, findings, ["search_no"], request_columns).drop("search_no")
+
+    def look_up(self, entries: DataFrame, probes: DataFrame, *key: str, n_probes: int | None = None) -> DataFrame:
+        """Join index entries with the searches' probes on ``key`` and those ``scope_keys`` that the entries have.
 
-    def look_up(self, entries: DataFrame, probes: DataFrame, *key: str) -> DataFrame:
-        """Join index entries with the searches' probes on ``key`` and the ``scope_keys``."""
-        keys = [*self.scope_keys, *key]
+        Probes that have been written already come with their number.
+        """
+        keys = [*(name for name in self.scope_keys if name in entries.columns), *key]
         if self.is_small:
             return entries.join(F.broadcast(probes), keys)
-        probes, measures = materialize_measured(probes, n_probes="count(*)")
-        if measures["n_probes"] <= BROADCAST_ROWS:
+        if n_probes is None:
+            probes, measures = materialize_measured(probes, n_probes="count(*)")
+            n_probes = measures["n_probes"]
+        if n_probes <= BROADCAST_ROWS:
             entries = entries.join(F.broadcast(probes.select(keys)), keys, "left_semi")
         return salted_join(probes, entries, keys, ["search_no"])
 
+    def with_facts(self, rows: DataFrame, n_rows: int | None, facts: DataFrame) -> DataFrame:
+        """Add to each row the facts of its ``search_no``, if there are any; a broad search is split over the tasks."""
+        if self.is_small:
+            return rows.join(F.broadcast(facts), "search_no", "left")
+        return lookup_join(rows, facts, ["search_no"], n_rows, "left")
+
     def with_search(self, pairs: DataFrame, n_pairs: int | None, *search_columns: Sql) -> DataFrame:
         """Keep the pairs of these searches and add columns of the search; a broad one is split over the tasks."""
         searches = self.searches.selectExpr("search_no", *search_columns)

@@ -3,6 +3,8 @@
 import operator
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import reduce
+from itertools import batched
 from typing import Any
 
 from pyspark.errors import IllegalArgumentException
@@ -12,6 +14,11 @@ from pyspark.sql import functions as F
 from termweave.functions.conditions import LIKE_REPAIR
 from termweave.functions.sql import identifier
 
+# Up to this many values are each compared with the ranges of a Parquet file's row groups and pages.
+MAX_SPELLED_VALUES = 200
+# Spark hands a longer IN list to Parquet as a set, which only Bloom filters and dictionaries can rule out.
+_VALUES_PER_LIST = 10
+
 
 def _like(text: Column, pattern: Column) -> Column:
     return F.like(text, F.regexp_replace(pattern, *LIKE_REPAIR))
@@ -88,6 +95,13 @@ def one_of(column: str, values: Iterable[Any]) -> Filter:
     return Filter(F.col(identifier(column)).isin(choices), (column,)) if choices else Filter(F.lit(False), ())
 
 
+def spelled_out(column: str, values: Iterable[Any]) -> Column:
+    """The condition of ``one_of``, in the form that lets a scan skip the most of files sorted by the column."""
+    distinct = sorted(set(values) - {None})
+    lists = batched(distinct, _VALUES_PER_LIST) if 0 < len(distinct) <= MAX_SPELLED_VALUES else [distinct]
+    return reduce(operator.or_, (one_of(column, some).condition for some in lists))
+
+
 def none_of(column: str, values: Iterable[Any]) -> Filter:
     """Keep rows whose column is known to differ from all values; an empty list keeps everything."""
     allowed = one_of(column, values)

@@ -5,20 +5,26 @@ only for long queries, cover density, length normalization, and word positions w
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termweave.concurrency import for_each
+from termweave.concurrency import together
 from termweave.functions import query_forms, ranking
 from termweave.functions.matching import long_excerpt, matches, occurrence_lists, short_excerpt
 from termweave.functions.sql import Sql, eagerly, let, struct
 from termweave.functions.vectors import vector_length
 from termweave.operators.batch import IS_WORDY, PARSED_COLUMNS, QueryBatch
+from termweave.operators.block_choice import TopGoal
 from termweave.operators.index import Index
 from termweave.operators.joins import broadcast_if_few
+from termweave.operators.ordering import standing
+from termweave.operators.pairs import accepted, candidate_pairs, tested_pairs
+from termweave.operators.probes import Probes
 from termweave.operators.proximity import with_proximity
-from termweave.operators.term_lookup import candidate_pairs, meetings, tested_pairs
+from termweave.operators.term_lookup import ChosenLists, meetings
 from termweave.settings import Settings
 from termweave.sources.workspace import materialize, materialize_measured
 
@@ -72,43 +78,45 @@ def candidates(index: Index, batch: QueryBatch, form: Sql = BOTH_FORMS) -> DataF
     The row's ``search_vector`` is cut down to what the search needs; ``length`` and ``n_terms``
     describe the whole vector.
     """
-    pairs, measures = materialize_measured(
-        candidate_pairs(index, batch, form).select(*_PAIR, "is_certain", "may_complete"), n_pairs="count(*)"
-    )
+    pairs = candidate_pairs(index, meetings(index, batch, form)).select(*_PAIR, "is_certain", "may_complete")
+    pairs, measures = materialize_measured(pairs, n_pairs="count(*)")
     return _with_vectors(pairs, measures["n_pairs"], index, batch)
 
 
-def text_hits(index: Index, batch: QueryBatch, settings: Settings | None, cut: Cut | None = None) -> DataFrame:
+def text_hits(
+    index: Index,
+    batch: QueryBatch,
+    settings: Settings | None,
+    cut: Cut | None = None,
+    *,
+    accept: Column | Sql | None = None,
+    score: Callable[[Sql], Sql] | None = None,
+) -> DataFrame:
     """The full-text matches with their ``text_rank``, as the hits that ``leaders`` describes; cheap to read again.
 
-    Without ``settings`` nothing is ranked and every rank is 0. ``cut`` thins the hits out before they
-    are written. Only candidates that must wait for their vectors are written in full.
-
-    Carrying positions through the join spares a search of the whole table a pass over all vectors. Wordy
-    searches need those anyway, and if the batch is broadcast they get them while the others run. Searches
-    within scopes have few candidates each, so there it is cheaper to fetch the vectors of just those.
+    Args:
+        settings: without them nothing is ranked and every rank is 0.
+        cut: thins the hits out before they are written. Only candidates that must wait for their
+            vectors are written in full.
+        accept: each search's own filter. A text is matched once for all its searches, and only what a
+            search accepts goes on to be ranked and cut.
+        score: turns a text rank into the rising score by which ``cut`` keeps the best hits. A stored
+            index may then skip blocks, so that searches which are not counted get only those hits.
     """
-    by_position = not batch.scope and (settings is None or _entries_rank(settings))
-    if not (by_position and batch.is_small and batch.n_wordy):
-        return _hits(index, batch, settings, cut, by_position)
-    parts = [(batch.where(f"NOT {IS_WORDY}"), True), (batch.where(IS_WORDY), False)]
-    brief, wordy = for_each(index.rows.sparkSession, parts, lambda part: _hits(index, part[0], settings, cut, part[1]))
-    return brief.unionByName(wordy)
+    text_pass = _TextPass(index, batch, settings, cut, accept)
+    if score and index.postings and accept is None and text_pass.weights and TopGoal.suits(text_pass.weights):
+        return text_pass.best_hits(score)
+    return text_pass.all_hits()
 
 
-def _entries_rank(settings: Settings) -> bool:
-    return settings.rank_function == "frequency" and settings.rank_normalization in (0, 32)
+def text_matches(index: Index, batch: QueryBatch) -> DataFrame:
+    """``search_no`` and ``row_key`` of the full-text matches, to be read once; only wordy searches' are written."""
 
+    def brief() -> DataFrame:
+        return tested_pairs(index, meetings(index, batch.where(f"NOT {IS_WORDY}"), BOTH_FORMS), None)
 
-def _hits(index: Index, batch: QueryBatch, settings: Settings | None, cut: Cut | None, by_position: bool) -> DataFrame:
-    pairs = _from_entries(index, batch, settings, by_position)
-    kept = cut(pairs) if cut else pairs.selectExpr("*", "1L AS stands_for")
-    pairs, measures = materialize_measured(kept, n_open="count_if(text_rank IS NULL)")
-    settled = pairs.where("text_rank IS NOT NULL").select(*_HIT, "text_rank", "stands_for")
-    if not measures["n_open"]:
-        return settled
-    open_pairs = _with_vectors(pairs.where("text_rank IS NULL").drop("text_rank"), measures["n_open"], index, batch)
-    return settled.unionByName(materialize(_ranked_matches(open_pairs, settings)).selectExpr("*", "1L AS stands_for"))
+    wordy = [partial(text_hits, index, batch.where(IS_WORDY), None)] if batch.n_wordy else []
+    return reduce(DataFrame.union, (part.select(*_PAIR) for part in together(index.rows.sparkSession, brief, *wordy)))
 
 
 def estimated_totals(index: Index, batch: QueryBatch) -> DataFrame:
@@ -117,8 +125,7 @@ def estimated_totals(index: Index, batch: QueryBatch) -> DataFrame:
     Where any one term makes a match, a distinct-count sketch of the rows spares the shuffle of all
     pairs. Other searches need that shuffle to be decided at all, and are counted exactly.
     """
-    is_lone_term = "size(clauses) = 1 AND NOT clauses[0].negated AND size(clauses[0].terms) = 1"
-    any_term_will_do = f"forall({BOTH_FORMS}, clauses -> {is_lone_term})"
+    any_term_will_do = query_forms.any_term_will_do(BOTH_FORMS)
     sketched = (
         index.admitted(meetings(index, batch.where(any_term_will_do), BOTH_FORMS))
         .groupBy("search_no")
@@ -133,21 +140,83 @@ def estimated_totals(index: Index, batch: QueryBatch) -> DataFrame:
     return sketched.union(counted.groupBy("search_no").agg(F.sum("stands_for")))
 
 
-def _from_entries(index: Index, batch: QueryBatch, settings: Settings | None, by_position: bool) -> DataFrame:
-    """The candidate pairs with their ``text_rank`` and ``depth``, both null where the entries do not settle it."""
-    weights = settings.rank_weights if settings and _entries_rank(settings) else None
-    if settings and not weights:
-        pairs, is_settled = candidate_pairs(index, batch, BOTH_FORMS), "false"
-    elif not by_position:
-        pairs = candidate_pairs(index, batch, BOTH_FORMS, weights)
-        is_settled = "is_certain AND (NOT conjunctive OR n_found < 2)" if weights else "is_certain"
-    else:
-        pairs, is_settled = tested_pairs(index, batch, BOTH_FORMS, weights), "is_certain"
-        if weights:
-            pairs = with_proximity(pairs, weights).withColumn("frequency", F.expr("frequency + proximity"))
-    rank = ranking.saturated("frequency") if settings and settings.rank_normalization else "frequency"
-    known = f"if({is_settled}, depth, NULL) AS depth", f"if({is_settled}, {rank}, NULL) AS text_rank"
-    return pairs.selectExpr(*_PAIR, "share", "is_certain", "may_complete", *known)
+@dataclass(frozen=True)
+class _TextPass:
+    """One call of ``text_hits``."""
+
+    index: Index
+    batch: QueryBatch
+    settings: Settings | None
+    cut: Cut | None
+    accept: Column | Sql | None
+
+    @property
+    def weights(self) -> Sequence[float] | None:
+        """The letters' multipliers, if the entries hold all that the rank depends on."""
+        settings = self.settings
+        is_plain = settings and settings.rank_function == "frequency" and settings.rank_normalization in (0, 32)
+        return settings.rank_weights if is_plain else None
+
+    @property
+    def _by_position(self) -> bool:
+        """Carrying positions through the join spares a search of the whole table a pass over all vectors.
+
+        Searches within scopes have few candidates each, so there it is cheaper to fetch the vectors of just those.
+        """
+        return not self.batch.scope and (self.settings is None or self.weights is not None)
+
+    def all_hits(self) -> DataFrame:
+        """Read every list that can hold a match."""
+        matched = self.batch if self.accept is None else self.batch.by_text
+        settled, later = self._from_entries(meetings(self.index, matched, BOTH_FORMS))
+        return self._completed(settled, later)
+
+    def best_hits(self, score: Callable[[Sql], Sql]) -> DataFrame:
+        """Read the most promising blocks, and then those that the hits found do not rule out."""
+        is_ranked = "is_complete" if self._by_position else "(is_certain AND NOT conjunctive)"
+        goal = TopGoal(self.weights, lambda rank: score(self._normalized(rank)), is_ranked)
+        lists = ChosenLists.of(self.index, Probes.of(self.batch, BOTH_FORMS), goal)
+        settled, later = self._from_entries(lists.meetings())
+
+        def overlooked() -> DataFrame | None:
+            rest = lists.overlooked(settled.selectExpr("*", f"{standing(score('text_rank'), 'row_key')} AS standing"))
+            return self._from_entries(rest.meetings())[0] if rest.n_lists else None
+
+        return self._completed(settled, [*later, overlooked] if lists.n_deferred else later)
+
+    def _completed(self, settled: DataFrame, later: Sequence[Callable[[], DataFrame | None]]) -> DataFrame:
+        more = (hits for hits in together(settled.sparkSession, *later) if hits is not None)
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), more, settled)
+
+    def _from_entries(self, met: DataFrame) -> tuple[DataFrame, list[Callable[[], DataFrame]]]:
+        """Write the hits that the entries settle. If other candidates remain, also return the job that settles them."""
+        pairs = self._ranked_pairs(met)
+        kept = self.cut(pairs) if self.cut else pairs.selectExpr("*", "1L AS stands_for")
+        pairs, measures = materialize_measured(kept, n_open="count_if(text_rank IS NULL)")
+
+        def by_vectors() -> DataFrame:
+            waiting = pairs.where("text_rank IS NULL").drop("text_rank")
+            ranked = _ranked_matches(_with_vectors(waiting, measures["n_open"], self.index, self.batch), self.settings)
+            return materialize(ranked).selectExpr("*", "1L AS stands_for")
+
+        settled = pairs.where("text_rank IS NOT NULL").drop("is_certain", "may_complete")
+        return settled, [by_vectors] if measures["n_open"] else []
+
+    def _ranked_pairs(self, met: DataFrame) -> DataFrame:
+        """The accepted pairs with their ``text_rank`` and ``depth``, both null where the entries do not settle it."""
+        pairs = (tested_pairs if self._by_position else candidate_pairs)(self.index, met, self.weights)
+        if self.accept is not None:
+            pairs = accepted(pairs, self.index, self.batch, self.accept).repartition("search_no", "share")
+        is_settled = "is_certain"
+        if self.weights and self._by_position:
+            pairs = with_proximity(pairs, self.weights).withColumn("frequency", F.expr("frequency + proximity"))
+        elif self.settings:
+            is_settled = "is_certain AND (NOT conjunctive OR n_found < 2)" if self.weights else "false"
+        depth, rank = f"if({is_settled}, depth, NULL)", f"if({is_settled}, {self._normalized('frequency')}, NULL)"
+        return pairs.selectExpr(*_PAIR, "share", "is_certain", "may_complete", f"{depth} AS depth", f"{rank} AS text_rank")
+
+    def _normalized(self, rank: Sql) -> Sql:
+        return ranking.saturated(rank) if self.settings and self.settings.rank_normalization else rank
 
 
 def _ranked_matches(pairs: DataFrame, settings: Settings | None) -> DataFrame:

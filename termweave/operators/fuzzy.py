@@ -57,7 +57,7 @@ def with_similarity(pairs: DataFrame, n_pairs: int, index: Index, batch: QueryBa
     """Add ``similarity``, however low, to at most ``n_pairs`` pairs of ``search_no`` and ``row_key``."""
     paired_keys = broadcast_if_few(pairs.select("row_key").distinct(), n_pairs)
     row_set = eagerly(trigrams.fingerprints(trigrams.trigram_list("search_text")))
-    texts = index.looked_up(lambda stored: stored.texts.join(paired_keys, "row_key", "left_semi"))
+    texts = index.partners(pairs, n_pairs, lambda stored: stored.texts).join(paired_keys, "row_key", "left_semi")
     rows = texts.selectExpr("row_key", f"{row_set} AS row_set")
     asked = trigrams.trigram_list("trigram_text")
     if settings.trigram_function == "similarity":

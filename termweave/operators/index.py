@@ -2,40 +2,60 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 from enum import Enum
 from functools import reduce
 from operator import and_
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from termweave.functions.analyzers import terms
-from termweave.functions.sql import Sql, identifier
+from termweave.functions.sql import Sql, eagerly, identifier
 from termweave.functions.trigrams import trigram_number, trigram_set
 from termweave.functions.vectors import search_text, search_vector, sorted_tokens
 from termweave.operators.changes import LAYER, Patches
-from termweave.operators.filters import Filter
+from termweave.operators.filters import Filter, spelled_out
 from termweave.operators.joins import broadcast_if_few, spread
 from termweave.operators.lexicon import changes_words, with_final_terms
+from termweave.operators.postings import Postings
 from termweave.settings import IndexSpec
 from termweave.sources.workspace import materialize
 
 DERIVED_COLUMNS = ("search_vector", "search_text")
-_KEYED_FRAMES = ("vectors", "texts", "terms", "trigrams")
+# Up to this many keys are pushed into the scan of a stored table, if it has this many rows for each.
+MAX_PUSHED_KEYS = 5_000
+ROWS_PER_PUSHED_KEY = 50
 
+_KEYED_FRAMES = ("vectors", "texts", "terms", "trigrams", "sizes")
 
-def with_search_columns(table: DataFrame, spec: IndexSpec) -> DataFrame:
-    """Add ``search_vector`` and ``search_text``. Spark computes only those that are used later.
 
-    Analyzing and sorting are steps of their own because Spark compiles nothing below a lambda.
-    """
+def with_search_columns(table: DataFrame, spec: IndexSpec) -> DataFrame:
+    """Add ``search_vector`` and ``search_text``. Spark computes only those that are used later."""
     spec.check(table.schema)
+    return _analyzed(spread(table, spec.key), spec)
+
+
+def analyzed_by_key(table: DataFrame, spec: IndexSpec) -> DataFrame:
+    """``with_search_columns`` in ranges of the key. They are drawn before the analysis unless that shuffles."""
+    if changes_words(spec.analyzer, spec.dictionary):
+        return with_search_columns(table, spec).repartitionByRange(identifier(spec.key))
+    return _analyzed(table.repartitionByRange(identifier(spec.key)), spec)
+
+
+def has_plain_key(table: DataFrame, key: str) -> bool:
+    """Whether the key is an integer or a string, which can be written down in a filter or a manifest."""
+    return isinstance(table.schema[key].dataType, IntegralType | StringType)
+
+
+def _analyzed(table: DataFrame, spec: IndexSpec) -> DataFrame:
+    """Analyzing and sorting are steps of their own because Spark compiles nothing below a lambda."""
     term_arrays = {f"_terms_{number}": weight for number, weight in enumerate(spec.weights.values())}
     analyzed = (f"{terms(identifier(c), spec.analyzer)} AS {name}" for c, name in zip(spec.weights, term_arrays))
-    rows = spread(table.drop(*DERIVED_COLUMNS), spec.key).selectExpr("*", *analyzed)
+    rows = table.drop(*DERIVED_COLUMNS).selectExpr("*", *analyzed)
     final_terms, vector = f"concat({', '.join(term_arrays)})", search_vector("_tokens")
     if changes_words(spec.analyzer, spec.dictionary):
         rows = with_final_terms(rows, spec.key, final_terms, spec.analyzer, spec.dictionary)
@@ -95,15 +115,19 @@ def sorted_term_entries(vectors: DataFrame) -> DataFrame:
     return term_entries(vectors).repartitionByRange("term", "row_key").sortWithinPartitions("term")
 
 
-def sorted_trigram_entries(texts: DataFrame) -> DataFrame:
+def sorted_trigram_entries(texts: DataFrame, with_sizes: bool = False) -> DataFrame:
     """Trigram entries sorted within each file. A few queries already need most trigrams, so none is shuffled.
 
     Sets of under 64, 128 and 256 trigrams come first, in turn. Only small sets can resemble a typed
-    query, which thus skips the pages of all others.
+    query, which thus skips the pages of all others. ``with_sizes`` gives every row one more entry, of
+    the empty trigram, so that the sizes of all sets can be read from a few pages.
     """
     size_class = "bigint(int(n_trigrams >= 64) + int(n_trigrams >= 128) + int(n_trigrams >= 256))"
     place = f"shiftleft({size_class}, 60) | {trigram_number('trigram')}"
-    return trigram_entries(texts).sortWithinPartitions(F.expr(place))
+    sets = trigram_sets(texts).selectExpr("*", "size(trigrams) AS n_trigrams")
+    listed = "concat(trigrams, array(''))" if with_sizes else "trigrams"
+    entries = sets.selectExpr("* EXCEPT (trigrams)", f"explode_outer({listed}) AS trigram")
+    return entries.where("trigram IS NOT NULL").sortWithinPartitions(F.expr(place))
 
 
 class Backing(Enum):
@@ -124,9 +148,11 @@ class Index:
         texts: ``search_text`` per row.
         terms: see ``term_entries``.
         trigrams: see ``trigram_entries``.
+        sizes: ``n_trigrams`` per row.
         has_row_filter: a filter could be applied to ``rows`` only; see ``admitted``.
         overrides: the table's own settings, which win over those that a search is given.
-        read_terms: for a stored index, what ``terms_beginning`` does.
+        postings: for a stored index, the term lists of its segments and patches, outdated rows included.
+        n_stored: about how many rows a stored index has.
         layered: for a table with ``patches``, its frames as they are stored, outdated rows included.
     """
 
@@ -136,10 +162,12 @@ class Index:
     texts: DataFrame
     terms: DataFrame
     trigrams: DataFrame
+    sizes: DataFrame
     backing: Backing
     has_row_filter: bool = False
     overrides: Mapping[str, Any] = field(default_factory=dict)
-    read_terms: Callable[[Sequence[str]], DataFrame] | None = None
+    postings: tuple[Postings, ...] = ()
+    n_stored: int = 0
     layered: Index | None = None
     patches: Patches | None = None
 
@@ -151,7 +179,9 @@ class Index:
 
     @classmethod
     def _around(cls, rows: DataFrame, spec: IndexSpec, vectors: DataFrame, texts: DataFrame, backing: Backing) -> Index:
-        return cls(spec, rows, vectors, texts, term_entries(vectors), trigram_entries(texts), backing)
+        n_trigrams = eagerly(f"size({trigram_set('search_text')})")
+        sizes = texts.selectExpr("* EXCEPT (search_text)", f"{n_trigrams} AS n_trigrams")
+        return cls(spec, rows, vectors, texts, term_entries(vectors), trigram_entries(texts), sizes, backing)
 
     def materialized(self) -> Index:
         """This index with the derived columns of its remaining rows computed once, for repeated reading."""
@@ -170,13 +200,13 @@ class Index:
             for name in _KEYED_FRAMES
         }
         rows = patch.rows.unionByName(self.rows.join(touched, self.spec.key, "left_anti"))
-        return replace(self, rows=rows, read_terms=None, layered=None, patches=None, **frames)
+        return replace(self, rows=rows, postings=(), layered=None, patches=None, **frames)
 
     def under(self, patches: Patches) -> Index:
         """The current state of an index whose frames say in which layer each row stands."""
         frames = {name: patches.current(getattr(self, name)) for name in _KEYED_FRAMES}
         rows = patches.current(self.rows, self.spec.key)
-        return replace(self, rows=rows, read_terms=None, layered=self, patches=patches, **frames)
+        return replace(self, rows=rows, layered=self, patches=patches, **frames)
 
     @property
     def layer(self) -> list[str]:
@@ -191,16 +221,20 @@ class Index:
         return self.patches.current(find(self.layered)) if self.patches else find(self)
 
     def partners(self, pairs: DataFrame, n_pairs: int, frame_of: Callable[[Index], DataFrame]) -> DataFrame:
-        """A keyed frame to join with ``pairs``. If they are few, only their rows are checked against patches."""
+        """A keyed frame to join with at most ``n_pairs`` ``pairs``.
+
+        Stored rows lie in key order under Bloom filters, so a scan that is given a few keys skips nearly all
+        row groups and pages. If the pairs are fewer than the patched keys, only their rows are checked against those.
+        """
+        is_few = n_pairs <= MAX_PUSHED_KEYS and n_pairs * ROWS_PER_PUSHED_KEY < self.n_stored
+        if is_few and has_plain_key(self.rows, self.spec.key):
+            is_wanted = spelled_out("row_key", (row.row_key for row in pairs.select("row_key").collect()))
+            return self.looked_up(lambda stored: frame_of(stored).where(is_wanted))
         if not self.patches or self.patches.n_keys <= n_pairs:
             return frame_of(self)
         keys = broadcast_if_few(pairs.select("row_key"), n_pairs)
         return self.looked_up(lambda stored: frame_of(stored).join(keys, "row_key", "left_semi"))
 
-    def terms_beginning(self, beginnings: Sequence[str]) -> DataFrame:
-        """``terms`` without the files in which none starts with one of the sorted strings."""
-        return self.read_terms(beginnings) if self.read_terms else self.terms
-
     def where(self, *filters: Filter) -> Index:
         """The part of this index whose rows pass all filters. Rows that fail are never analyzed."""
         if filters and self.backing is Backing.NONE:
@@ -210,16 +244,17 @@ class Index:
         for row_filter in filters:
             index = replace(index, rows=index.rows.where(row_filter.condition))
             if set(row_filter.columns) <= set(self.spec.include):
-                index = index._with_entries_where(row_filter.condition)
+                index = index._with_entries_where(row_filter)
             else:
                 index = replace(index, has_row_filter=True)
         return index
 
-    def _with_entries_where(self, condition: Column) -> Index:
-        frames = {name: getattr(self, name).where(condition) for name in _KEYED_FRAMES}
-        read_terms = self.read_terms and (lambda wanted: self.read_terms(wanted).where(condition))
-        layered = self.layered and self.layered._with_entries_where(condition)
-        return replace(self, read_terms=read_terms, layered=layered, **frames)
+    def _with_entries_where(self, row_filter: Filter) -> Index:
+        frames = {name: getattr(self, name).where(row_filter.condition) for name in _KEYED_FRAMES}
+        is_on_cluster = set(row_filter.columns) <= {self.spec.cluster_by}
+        postings = tuple(each.where(row_filter.condition, is_on_cluster) for each in self.postings)
+        layered = self.layered and self.layered._with_entries_where(row_filter)
+        return replace(self, postings=postings, layered=layered, **frames)
 
     def keyed_rows(self, *columns: Sql) -> DataFrame:
         """``row_key`` and the given expressions over the table's own columns."""

@@ -25,12 +25,6 @@ def broadcast_if_few(frame: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(frame) if n_rows <= BROADCAST_ROWS else frame
 
 
-def held(frame: DataFrame) -> DataFrame:
-    """Compute a frame that is known to be small and keep its rows, so that later plans need not carry its own."""
-    spark = frame.sparkSession
-    return DataFrame(spark._jsparkSession.createDataFrame(frame._jdf.collectAsList(), frame._jdf.schema()), spark)
-
-
 def spread(table: DataFrame, key: str) -> DataFrame:
     """Deal a table of only a few files out to all cores before heavy work on its rows.
 

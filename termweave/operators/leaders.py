@@ -8,34 +8,34 @@ counts the ones that are cut, so the sum of that column is still the exact total
 from pyspark.sql import DataFrame
 
 from termweave.functions.sql import Sql, double
+from termweave.operators.ordering import MAX_PARTIAL_LIMIT
 
 _BY_SHARE = "PARTITION BY search_no, share"
 _WHOLE_SHARE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 def leading(hits: DataFrame, score: Sql) -> DataFrame:
-    """Keep the best ``depth`` hits of each share."""
-    order = _order("score")
-    n_cut = f"greatest(count(depth) OVER ({order} {_WHOLE_SHARE}) - depth, 0)"
-    scored = hits.selectExpr("*", f"{score} AS score")
-    numbered = scored.selectExpr("*", f"row_number() OVER ({order}) AS turn", f"{n_cut} AS n_cut")
-    return _without(numbered, "turn > depth", hits.columns)
+    """Keep the best ``depth`` hits of each share and then, unless that is a great many, the best of those."""
+    kept = hits.selectExpr("*", f"{score} AS score", "1L AS stands_for")
+    for part in ("share", f"if(depth <= {MAX_PARTIAL_LIMIT}, -1, share)"):
+        order = f"PARTITION BY search_no, {part} ORDER BY score DESC, row_key"
+        n_hits = f"sum(if(depth IS NULL, 0, stands_for)) OVER ({order} {_WHOLE_SHARE})"
+        n_cut = f"{n_hits} - least(count(depth) OVER ({order} {_WHOLE_SHARE}), depth)"
+        numbered = kept.selectExpr("*", f"row_number() OVER ({order}) AS turn", f"{n_cut} AS n_cut")
+        kept = _without(numbered, "turn > depth", [*hits.columns, "score"])
+    return kept.drop("score")
 
 
 def contending(hits: DataFrame, score: Sql, margin: float, is_spared: Sql) -> DataFrame:
     """Keep the spared hits, and those within ``margin`` of the best ``depth`` of their share."""
     goes = f"{score} < last_score - {double(margin)} AND NOT {is_spared}"
     numbered = (
-        hits.selectExpr("*", f"row_number() OVER ({_order(score)}) AS turn")
+        hits.selectExpr("*", f"row_number() OVER ({_BY_SHARE} ORDER BY {score} DESC, row_key) AS turn")
         .selectExpr("*", f"max(if(turn = depth, {score}, NULL)) OVER ({_BY_SHARE}) AS last_score")
         .selectExpr("*", f"count_if({goes}) OVER ({_BY_SHARE}) AS n_cut")
     )
     return _without(numbered, goes, hits.columns)
 
 
-def _order(score: Sql) -> Sql:
-    return f"{_BY_SHARE} ORDER BY {score} DESC, row_key"
-
-
 def _without(numbered: DataFrame, goes: Sql, columns: list[str]) -> DataFrame:
     return numbered.where(f"({goes}) IS NOT TRUE").selectExpr(*columns, "1 + if(turn = 1, n_cut, 0) AS stands_for")

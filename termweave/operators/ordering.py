@@ -40,6 +40,11 @@ def best_first(score: str, key: str) -> list[SortKey]:
     return [order_by(score, "desc"), order_by(key)]
 
 
+def standing(score: Sql, key: Sql) -> Sql:
+    """One value that is lower for the hit that ``best_first`` puts first."""
+    return f"named_struct('cost', -{score}, 'key', {key})"
+
+
 def group_size_bound(rows: DataFrame, group: Sequence[str], n_rows: int) -> int:
     """A ``largest_group`` for ``with_places``. Groups are counted only if all ``n_rows`` are too many."""
     if n_rows <= MAX_WINDOW_ROWS:

@@ -1,207 +1,142 @@
-"""Finding the rows that may match each search, by one join with the term index.
+"""Bringing the entries of the term index together with the probes that ask for them.
 
-Each group of a query names its three longest required terms, so a long query costs no more index
-work than a short one. The named terms and the prefix are the variables of a boolean formula, whose
-truth table fits in one long. A row sets one bit per variable that it holds, and those bits are its
-line in the table. Whatever the table cannot express, such as word order, is assumed to hold,
-or is tested on the entries' positions if all of the query's terms are named.
+In a stored index the probes first meet the dictionary, which turns words and prefixes into the lists
+worth reading (see ``block_choice``). Those are joined with the entries on term and block, so an entry is
+offered once and never shuffled: few lists are broadcast to the files that hold them, and many are sent to
+their buckets. An index that is not stored has no dictionary, and its entries meet the probes directly.
 """
 
+from __future__ import annotations
+
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from termweave.functions.matching import matches
-from termweave.functions.query_forms import bare, distinct_terms, is_prefix, prefix_of, without_negations
-from termweave.functions.ranking import term_value
-from termweave.functions.sql import Sql, let, never_null, string, strings
-from termweave.operators.batch import IS_WORDY, NAMED_PER_GROUP, QueryBatch
-from termweave.operators.index import Backing, Index
-from termweave.operators.joins import held, salt_of
-
-# Named terms beyond this many share variables, which admits more rows. The prefix has its own.
-_TERM_VARIABLES = 5
-# The truth table of each variable alone, as a signed long.
-_VARIABLE_TABLES = [sum(1 << line for line in range(64) if line >> variable & 1) - 2**64 for variable in range(6)]
-# Terms are joined on heads of this many characters. A shorter prefix has a starred head: itself if the
-# batch's heads are listed, and otherwise the longest of a few lengths, under which all entries are offered.
-_HEAD_LENGTH = 6
-_OFFERED_LENGTHS = (1, 3)
-
-_PAIR = ("search_no", "row_key", "share", "depth")
-# What an entry counts for in the term frequency rank.
-_PART = "if(term = wanted, own_part, completion_part)"
-
-
-def candidate_pairs(index: Index, batch: QueryBatch, form: Sql, weights: Sequence[float] | None = None) -> DataFrame:
-    """``search_no``, ``row_key``, ``share`` and ``depth`` of every pair that may match ``form``.
-
-    ``is_certain`` says that the pair does match. Then ``n_found`` counts the row's terms that rank and, with
-    ``weights``, ``frequency`` is its rank unless the search is ``conjunctive``. Unless ``may_complete``,
-    none of the row's terms is longer than the prefix and starts with it.
-    """
-    met = _valued(index, batch, form, weights)
-    return _per_pair(met, ["is_certain", "conjunctive"], [f"count_if({_PART} > 0) AS n_found"])
+from termweave.functions.sql import Sql, identifier
+from termweave.operators import joins
+from termweave.operators.batch import QueryBatch
+from termweave.operators.block_choice import TopGoal, chosen_blocks
+from termweave.operators.filters import MAX_SPELLED_VALUES, spelled_out
+from termweave.operators.index import Index
+from termweave.operators.postings import LIST, Postings, mark, with_empty_terms
+from termweave.operators.probes import LINE, PART, Probes
+from termweave.sources.workspace import materialize_measured
 
+_PROBE = ["search_no", "wanted"]
 
-def tested_pairs(index: Index, batch: QueryBatch, form: Sql, weights: Sequence[float] | None) -> DataFrame:
-    """Like ``candidate_pairs``, but with the entries' positions if the search has few enough terms.
 
-    Phrases are then certain too and, with ``weights``, a conjunctive search has the ``lists`` of each
-    term's occurrences. The shuffle is by search and share, so ranking and cutting need no other.
+def meetings(index: Index, batch: QueryBatch, form: Sql) -> DataFrame:
+    """Every entry that can be part of a match of ``form``, beside every probe that asks for its term."""
+    probes = Probes.of(batch, form)
+    if index.postings:
+        return ChosenLists.of(index, probes).meetings()
+    entries = with_empty_terms(index.terms, index.vectors) if batch.n_unanchored else index.terms
+    return probes.meet(entries.selectExpr("row_key", *batch.scope_of(), "term", "occurrences"))
+
+
+@dataclass(frozen=True)
+class ChosenLists:
+    """The written ``lists`` that some probes need from a stored index.
+
+    Attributes:
+        n_lists: how many are to be read now, counted once for each probe.
+        n_entries: the entries of those.
+        buckets: the ``segment`` and ``bucket`` of every file that holds any of those.
+        n_deferred: how many more wait for ``overlooked``.
     """
-    ranks = "is_complete AND conjunctive AND own_part > 0" if weights else "false"
-    met = _valued(index, batch, form, weights).selectExpr(
-        "*",
-        "xxhash64(search_no, row_key) AS sort_prefix",
-        f"if(term = wanted, variable, {NAMED_PER_GROUP}) AS slot",
-        f"if(form IS NOT NULL OR {ranks}, struct(term, occurrences, {ranks} AS ranks), NULL) AS entry",
-    )
-    # One entry for each named term and, after them, any completion of the prefix.
-    slots = [f"found_{slot}" for slot in range(NAMED_PER_GROUP + 1)]
-    gathered = [f"min(if(slot = {slot}, entry, NULL)) AS {name}" for slot, name in enumerate(slots)]
-    pairs = _per_pair(met.repartition("search_no", "share"), ["sort_prefix", "is_complete", "form"], gathered)
-    entries = f"transform(array_compact(array({', '.join(slots)})), it -> struct(it.term AS a, it.occurrences AS b))"
-    holds = let({"search_vector": f"map_from_entries(array_distinct({entries}))"}, matches("form"))
-    lists = ", ".join(f"if({name}.ranks, {name}.occurrences, array())" for name in slots[:-1])
-    return pairs.where(f"form IS NULL OR {holds}").selectExpr(
-        *_PAIR,
-        "is_complete AS is_certain",
-        "may_complete",
-        "frequency",
-        f"array_remove(array({lists}), array()) AS lists",
-    )
-
-
-def _valued(index: Index, batch: QueryBatch, form: Sql, weights: Sequence[float] | None) -> DataFrame:
-    value = f"if(conjunctive OR {_PART} = 0, 0D, {term_value('occurrences', weights)} * {_PART})" if weights else "0D"
-    return index.admitted(meetings(index, batch, form)).selectExpr(
-        "*",
-        f"{salt_of(index.rows, 'row_key')} AS share",
-        f"{value} AS value",
-        "completion_bits | if(term = wanted, bits, 0) AS line",
-        "term != wanted OR prefix_is_unnamed AS may_complete",
-    )
-
-
-def _per_pair(met: DataFrame, constants: list[str], aggregates: list[Sql]) -> DataFrame:
-    common = ["bit_or(line) AS line", "bool_or(may_complete) AS may_complete", "sum(value) AS frequency"]
-    pairs = met.groupBy(*constants, *_PAIR, "truth").agg(*map(F.expr, common + aggregates))
-    return pairs.where("getbit(truth, line) = 1").drop("truth", "line")
-
 
-def meetings(index: Index, batch: QueryBatch, form: Sql) -> DataFrame:
-    """Every entry beside every probe of ``form`` that asks for its term."""
-    probes = held(probes_of(batch, form)) if batch.is_listed else probes_of(batch, form)
-    joined = index.looked_up(lambda stored: batch.look_up(offered_entries(stored, batch, probes), probes, "head"))
-    return joined.where("if(completion_bits = 0, term = wanted, startswith(term, wanted))")
-
-
-def _named_terms(form: Sql) -> Sql:
-    """All terms of a short form, negated ones too, and otherwise the longest required ones of each group."""
-    by_length = f"""sort_array(transform(
-        {distinct_terms("array(clauses)")}, word -> named_struct('length', length(word), 'word', word)), false).word"""
-    longest = f"flatten(transform({without_negations(form)}, clauses -> slice({by_length}, 1, {NAMED_PER_GROUP})))"
-    chosen = f"if(size(every) <= {NAMED_PER_GROUP}, every, array_distinct({longest}))"
-    return let({"every": distinct_terms(form)}, chosen)
-
-
-def _truth_table(form: Sql, named: Sql) -> Sql:
-    """Evaluate a form for all lines at once, with bitwise operators; -1 is true in every line."""
-    *term_tables, prefix_table = (f"{table}L" for table in _VARIABLE_TABLES)
-    of_word = let(
-        {"number": f"int(array_position({named}, {bare('word')}))"},
-        f"""CASE WHEN number = 0 THEN -1L WHEN {is_prefix("word")} THEN {prefix_table}
-            ELSE array({", ".join(term_tables)})[(number - 1) % {_TERM_VARIABLES}] END""",
-    )
-    can_exclude = f"present != -1 AND size(clause.terms) = 1 AND size({named}) <= {_TERM_VARIABLES}"
-    of_clause = f"""aggregate(clause.terms, -1L, (so_far, word) -> so_far & {of_word},
-        present -> CASE WHEN NOT clause.negated THEN present WHEN {can_exclude} THEN ~present ELSE -1L END)"""
-    of_group = f"aggregate(clauses, -1L, (required, clause) -> required & {of_clause})"
-    return never_null(f"aggregate({form}, 0L, (possible, clauses) -> possible | {of_group})")
-
-
-def probes_of(batch: QueryBatch, form: Sql) -> DataFrame:
-    """One row per search and named term. A search that needs none adds '', which every row holds."""
-    lengths = range(1, _HEAD_LENGTH) if batch.is_listed else _OFFERED_LENGTHS
-    starred = " ".join(f"WHEN length(wanted) >= {n} THEN concat(substring(wanted, 1, {n}), '*')" for n in lengths[::-1])
-    head = f"""CASE WHEN NOT wanted <=> unfinished OR length(wanted) >= {_HEAD_LENGTH}
-        THEN substring(wanted, 1, {_HEAD_LENGTH}) {starred} END"""
-    completes = "coalesce(wanted != prefix AND startswith(wanted, prefix), false)"
-    is_certain = f"""size(named) = size(all_terms) AND size(named) <= {_TERM_VARIABLES}
-        AND size(flatten(form)) = size(flatten(flatten(form).terms))"""
-    return (
-        batch.searches.selectExpr("*", f"{form} AS form", f"{_named_terms('form')} AS named")
-        .selectExpr(
-            "*",
-            f"{_truth_table('form', 'named')} AS truth",
-            f"{is_certain} AS is_certain",
-            f"(is_certain AND NOT conjunctive) OR NOT {IS_WORDY} AS is_complete",
-            f"{prefix_of('prefix_form')} AS unfinished",
+    index: Index
+    probes: Probes
+    lists: DataFrame
+    n_lists: int
+    n_entries: int
+    buckets: Sequence[Row]
+    n_deferred: int
+
+    @classmethod
+    def of(cls, index: Index, probes: Probes, goal: TopGoal | None = None) -> ChosenLists:
+        """Look the probes up in the dictionary."""
+        found = probes.meet(dictionary_for(index, probes)).selectExpr("*", f"{LINE} AS line", f"{PART} AS part")
+        blocks = chosen_blocks(found, probes.batch, goal)
+        return cls._written(index, probes, blocks.selectExpr("* EXCEPT (lists)", "inline(lists)"))
+
+    @classmethod
+    def _written(cls, index: Index, probes: Probes, lists: DataFrame) -> ChosenLists:
+        lists, measures = materialize_measured(
+            lists,
+            n_lists="count_if(NOT is_deferred)",
+            n_entries="coalesce(sum(if(is_deferred, 0, n_rows)), 0)",
+            buckets="collect_set(if(is_deferred, NULL, struct(segment, bucket)))",
+            n_deferred="count_if(is_deferred)",
         )
-        .selectExpr("*", "explode(if(getbit(truth, 0) = 1, array_append(named, ''), named)) AS wanted")
-        .selectExpr(
-            "search_no",
-            *batch.scope_of("identity."),
-            "depth",
-            "truth",
-            "is_complete",
-            "is_certain",
-            "if(is_complete AND NOT is_certain, form, NULL) AS form",
-            "conjunctive",
-            "wanted",
-            "coalesce(NOT array_contains(named, unfinished), false) AS prefix_is_unnamed",
-            f"{head} AS head",
-            "int(array_position(named, wanted)) - 1 AS variable",
-            f"if(wanted = '', 0, shiftleft(1, int(array_position(named, wanted) - 1) % {_TERM_VARIABLES})) AS bits",
-            f"if(wanted = unfinished, {1 << _TERM_VARIABLES}, 0) AS completion_bits",
-            f"if(array_contains(terms, wanted) AND NOT {completes}, 1 / size(terms), 0D) AS own_part",
-            "if(wanted = prefix, 1 / size(terms), 0D) AS completion_part",
+        return cls(index, probes, lists, **measures)
+
+    def overlooked(self, hits: DataFrame) -> ChosenLists:
+        """The deferred lists that can still reach a page, given the ``standing`` and ``depth`` of the best hits."""
+        last = hits.groupBy("search_no").agg(F.expr("if(count(*) >= max(depth), max(standing), NULL) AS last"))
+        deferred = self.probes.batch.with_facts(self.lists.where("is_deferred"), self.n_deferred, last)
+        needed = deferred.where("last IS NULL OR reach <= last").drop("last").withColumn("is_deferred", F.lit(False))
+        return self._written(self.index, self.probes, needed)
+
+    def meetings(self) -> DataFrame:
+        """The entries of the lists to be read now whose row has the marks asked for, each beside its probe."""
+        batch, probes = self.probes.batch, self.probes.rows
+        lists = self.lists.where("NOT is_deferred").select(*_PROBE, "segment", *LIST, "marks")
+        if not batch.is_small:
+            lists = joins.lookup_join(lists, probes, _PROBE, self.n_lists)
+        is_few = batch.is_small and self.n_lists <= joins.BROADCAST_ROWS
+        met = self._broadcast_to_files(lists) if is_few else self._sent_to_buckets(lists)
+        met = met.where(f"~marks & {mark('row_key')} = 0")
+        if batch.is_small:
+            met = met.join(F.broadcast(probes), _PROBE)
+        # An equality would become a further join key, and Spark would then shuffle the buckets.
+        for key in self._unclustered_scope:
+            met = met.where(f"own_{key} <= {key} AND own_{key} >= {key}")
+        return self.index.patches.current(met) if self.index.patches else met
+
+    @property
+    def _unclustered_scope(self) -> dict[str, str]:
+        """The scope keys that the dictionary could not apply, with their columns."""
+        batch = self.probes.batch
+        return {key: column for key, column in zip(batch.scope_keys, batch.scope) if column != self.index.spec.cluster_by}
+
+    def _entries(self, postings: Postings, buckets: Sequence[int] | None) -> DataFrame:
+        scope = (f"{identifier(column)} AS own_{key}" for key, column in self._unclustered_scope.items())
+        layer = (self.index.layered or self.index).layer
+        return self.probes.on_their_pages(postings.entries(buckets).selectExpr("row_key", *layer, *scope, *LIST, "occurrences"))
+
+    def _broadcast_to_files(self, lists: DataFrame) -> DataFrame:
+        parts = [
+            self._entries(postings, [bucket for segment, bucket in self.buckets if segment == number])
+            for number, postings in enumerate(self.index.postings)
+        ]
+        entries = _by_segment(parts)
+        if self.n_lists <= MAX_SPELLED_VALUES:
+            entries = entries.where(spelled_out("block", [row.block for row in lists.select("block").collect()]))
+        return entries.join(F.broadcast(lists), ["segment", *LIST])
+
+    def _sent_to_buckets(self, lists: DataFrame) -> DataFrame:
+        """Segments are joined one by one, since each has as many buckets as its own size calls for."""
+        joined = (
+            self._entries(postings, None).hint("merge").join(lists.where(f"segment = {number}"), list(LIST))
+            for number, postings in enumerate(self.index.postings)
         )
-    )
+        return reduce(DataFrame.unionByName, joined)
 
 
-def offered_entries(index: Index, batch: QueryBatch, probes: DataFrame) -> DataFrame:
-    """The term entries that the probes may need, once under each ``head`` that may be asked for.
+def dictionary_for(index: Index, probes: Probes) -> DataFrame:
+    """The lists of all segments, from the files that the probes may need. A cluster column that is a scope is its key."""
+    scope_keys, cluster_by = dict(zip(probes.batch.scope, probes.batch.scope_keys)), index.spec.cluster_by
+    parts = [postings.dictionary(probes.words) for postings in index.postings]
+    if cluster_by in scope_keys:
+        parts = [part.withColumnRenamed(cluster_by, scope_keys[cluster_by]) for part in parts]
+    elif cluster_by:
+        parts = [part.drop(cluster_by) for part in parts]
+    return probes.on_their_pages(_by_segment(parts))
 
-    Any batch that can be broadcast reads only the files that hold its terms, and a tiny one only their pages.
-    """
-    entries, is_stored = index.terms, index.backing is Backing.SORTED_ENTRIES
-    if batch.is_listed or (batch.is_small and is_stored):
-        sought = probes.select("wanted", "head")
-        asked = (sought if batch.is_listed else sought.distinct()).collect()
-        wanted = sorted({probe.wanted for probe in asked} - {""})
-        entries = index.terms_beginning(wanted)
-        if is_stored and batch.is_tiny:
-            entries = entries.where(" OR ".join(f"startswith(term, {string(word)})" for word in wanted) or "false")
-    heads = _asked_heads({probe.head for probe in asked}) if batch.is_listed else _all_heads()
-    carried = ["row_key", *index.layer, *batch.scope_of()]
-    offers = ", ".join(f"if({is_offered}, {head}, NULL)" for head, is_offered in heads.items())
-    offered = (
-        entries.where(" OR ".join(heads.values()))
-        .selectExpr(*carried, "term", "occurrences", f"explode(array({offers})) AS head")
-        .where("head IS NOT NULL")
-    )
-    if not batch.n_unanchored:
-        return offered
-    return offered.unionByName(index.vectors.selectExpr(*carried, "'' AS term", "NULL AS occurrences", "'' AS head"))
-
-
-def _start(length: int) -> Sql:
-    return f"substring(term, 1, {length})"
-
-
-def _all_heads() -> dict[Sql, Sql]:
-    """Each head of an entry, and when it has it."""
-    return {_start(_HEAD_LENGTH): "true"} | {f"{_start(n)} || '*'": f"length(term) >= {n}" for n in _OFFERED_LENGTHS}
-
-
-def _asked_heads(asked: set[str]) -> dict[Sql, Sql]:
-    """Each head of an entry, and when it is among those asked for."""
-    plain = sorted(head for head in asked | {""} if not head.endswith("*"))
-    heads = {_start(_HEAD_LENGTH): f"{_start(_HEAD_LENGTH)} IN ({strings(plain)})"}
-    for length in range(1, _HEAD_LENGTH):
-        if prefixes := sorted(head[:-1] for head in asked if head.endswith("*") and len(head) == length + 1):
-            heads[f"{_start(length)} || '*'"] = f"{_start(length)} IN ({strings(prefixes)})"
-    return heads
+
+def _by_segment(parts: Sequence[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, (part.selectExpr("*", f"{n} AS segment") for n, part in enumerate(parts)))

@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 
 from termweave.concurrency import together
 from termweave.functions.sql import Sql, double, rounded
+from termweave.operators import thresholds
 from termweave.operators.batch import QueryBatch
 from termweave.operators.filters import Filter
-from termweave.operators.fulltext import Cut, text_hits
+from termweave.operators.fulltext import text_hits
 from termweave.operators.fuzzy import fuzzy_hits, with_similarity
 from termweave.operators.index import Index
 from termweave.operators.joins import broadcast_if_few
 from termweave.operators.leaders import contending, leading
 from termweave.operators.ordering import SortKey, group_size_bound
+from termweave.operators.pairs import accepted
 from termweave.plans.paging import EVERYTHING, Paging
-from termweave.plans.results import RESERVED_COLUMNS, Extent, Results, in_context
+from termweave.plans.results import RESERVED_COLUMNS, Extent, Results
 from termweave.settings import DEFAULTS, Settings
 from termweave.sources.workspace import gathered_scratch, materialize, materialize_measured
 
@@ -31,6 +33,7 @@ _NEEDS_HYBRID = {
 }
 # More than rounding two scores, before and after adding their similarity, can move them against each other.
 _ROUNDING_SLACK = 3e-6
+_TEXT_HIT = ("search_no", "row_key", "text_rank", "stands_for")
 
 
 def search(
@@ -45,6 +48,7 @@ def search(
     options: Sequence[str] = (),
     accept: Column | Sql | None = None,
     ranked: bool = True,
+    any_word: bool = False,
 ) -> Results:
     """Answer one query string, or a whole table of requests with a ``query_text`` column.
 
@@ -60,22 +64,22 @@ def search(
         paging: the limit or page of each request.
         scope: included columns in which a row must equal the request, such as a shop or tenant.
         options: request columns that ``accept`` or ``order`` read.
-        accept: each request's own filter, over its options and the columns of the row.
+        accept: each request's own filter, over its options and the columns of the row. Requests that
+            differ only in their options are matched together, and each ranks only what it accepts.
         ranked: False spares the ranking where only the hits or their number matter; all scores are then 0.
+        any_word: take each text as plain words, of which a row needs any one, as for "more like this".
     """
-    if isinstance(queries, str):
-        queries = index.rows.sparkSession.range(0, 1, 1, 1).select(F.lit(queries).alias("query_text"))
-    if clashes := {*RESERVED_COLUMNS, index.spec.key}.intersection(queries.columns):
-        raise ValueError(f"rename these columns of the requests: {', '.join(sorted(clashes))}")
+    queries = as_requests(index, queries, [index.spec.key])
     if missing := set(scope).difference(index.spec.include):
         raise ValueError(f"a scope must be included in the index: {', '.join(sorted(missing))}")
     spark, spec, settings = queries.sparkSession, index.spec, settings.override(**index.overrides)
     requests = paging.applied(queries, settings.total_count)
     is_cut = not order and (paging.limit is not None or paging.per_page is not None)
     depth = "paging.last_place" if is_cut else "bigint(NULL)"
-    parsing = (spec.analyzer, settings.short_length, scope, options, spec.dictionary, depth)
+    parsing = (spec.analyzer, settings.short_length, scope, options, spec.dictionary, depth, "paging.exact_total")
     with gathered_scratch(spark) as release:
-        index, batch = together(spark, index.where(*where).materialized, partial(QueryBatch.of, requests, *parsing))
+        parse = partial(QueryBatch.of, requests, *parsing, any_word=any_word)
+        index, batch = together(spark, index.where(*where).materialized, parse)
         decided, hits, extent = _Passes(index, batch, settings, accept, ranked, is_cut).run()
     scored = hits.selectExpr(
         "* EXCEPT (text_rank)", "text_rank IS NOT NULL AS by_text", "coalesce(text_rank, 0D) AS text_rank"
@@ -83,15 +87,19 @@ def search(
     return Results(index, batch, tuple(queries.columns), decided, scored, tuple(order), extent, release)
 
 
-def score(settings: Settings, similarity: Sql = "similarity") -> Sql:
-    """The weighted sum of ``text_rank`` and a similarity, rounded so that equal hits tie exactly."""
-    fuzzy_part = f"{double(settings.trigram_weight)} * coalesce({similarity}, 0D)"
-    return rounded(f"{double(settings.fts_weight)} * text_rank + {fuzzy_part}")
+def as_requests(index: Index, queries: str | DataFrame, reserved: Sequence[str]) -> DataFrame:
+    """A query string as a table of one request. A table is refused if it has columns that the results need."""
+    if isinstance(queries, str):
+        return index.rows.sparkSession.range(0, 1, 1, 1).select(F.lit(queries).alias("query_text"))
+    if clashes := {*RESERVED_COLUMNS, *reserved}.intersection(queries.columns):
+        raise ValueError(f"rename these columns of the requests: {', '.join(sorted(clashes))}")
+    return queries
 
 
-def accepted(hits: DataFrame, index: Index, batch: QueryBatch, accept: Column | Sql) -> DataFrame:
-    """Keep the hits that pass their search's own filter."""
-    return in_context(hits, index, batch).where(accept).select("hit.*")
+def score(settings: Settings, similarity: Sql = "similarity", text_rank: Sql = "text_rank") -> Sql:
+    """The weighted sum of a text rank and a similarity, rounded so that equal hits tie exactly."""
+    fuzzy_part = f"{double(settings.trigram_weight)} * coalesce({similarity}, 0D)"
+    return rounded(f"{double(settings.fts_weight)} * {text_rank} + {fuzzy_part}")
 
 
 @dataclass(frozen=True)
@@ -108,11 +116,7 @@ class _Passes:
     def run(self) -> tuple[DataFrame, DataFrame, Extent]:
         """The requests with the pass that answers each, the hits of both passes, and their sizes."""
         batch, is_all_hybrid = self.batch, self.settings.query_strategy == "hybrid"
-        similar, cut = None, partial(leading, score=self._text_score)
-        if is_all_hybrid:
-            similar, counted = materialize_measured(self._similar(batch.where("route = 'full'")), n_pairs="count(*)")
-            cut = partial(self._contenders, similar=broadcast_if_few(similar, counted["n_pairs"]))
-        by_text = self._text_hits(cut if self.is_cut else None)
+        similar, by_text = self._both_passes() if is_all_hybrid else (None, self._text_pass())
         decided, measures = materialize_measured(
             self._with_modes(by_text),
             depth="if(count(paging.last_place) = count(*), max(paging.last_place), NULL)",
@@ -123,14 +127,14 @@ class _Passes:
             hybrid_text_hits="sum(if(is_hybrid, n_kept, 0D))",
         )
         n_hits, most_hits = int(measures["all_text_hits"]), measures["most_text_hits"]
-        hits = by_text.selectExpr("*", "false AS is_hybrid", "double(NULL) AS similarity")
+        hits = by_text.selectExpr(*_TEXT_HIT, "false AS is_hybrid", "double(NULL) AS similarity")
         if is_all_hybrid:
             hits = batch.where("route = 'short'").with_search(hits, most_hits)
         if measures["hybrid_characters"]:
             fallen_back = batch.part(decided.where("is_hybrid"), measures["hybrid_characters"])
             similar = similar if is_all_hybrid else self._similar(fallen_back)
             own_hits = fallen_back.with_search(by_text, most_hits)
-            merged = self._merged(fallen_back, similar, own_hits, int(measures["hybrid_text_hits"]))
+            merged = self._merged(fallen_back, similar, own_hits, int(measures["hybrid_text_hits"]), measures["depth"])
             hybrid, counted = materialize_measured(merged, n_hits="count(*)")
             hits = hits.unionByName(hybrid.selectExpr("*", "true AS is_hybrid"))
             n_hits += counted["n_hits"]
@@ -138,32 +142,40 @@ class _Passes:
         extent = Extent(batch.n_requests, n_hits, most_hits, measures["depth"], measures["same_paging"], self.is_cut)
         return decided, hits, extent
 
-    @property
-    def _text_score(self) -> Sql:
-        return score(self.settings, similarity="0D")
+    def _text_pass(self) -> DataFrame:
+        """The full-text hits of searches that this pass may answer by itself."""
+        text_score = partial(score, self.settings, "0D")
+        cut = partial(leading, score=text_score("text_rank")) if self.is_cut else None
+        rising = text_score if self.is_cut and self.settings.fts_weight > 0 else None
+        return text_hits(self.index, self.batch, self._ranking, cut, accept=self.accept, score=rising)
 
-    def _text_hits(self, cut: Cut | None) -> DataFrame:
-        ranking = self.settings if self.ranked else None
-        if self.accept is None:
-            hits = text_hits(self.index, self.batch, ranking, cut)
-        else:
-            hits = accepted(text_hits(self.index, self.batch, ranking), self.index, self.batch, self.accept)
-            hits = materialize(cut(hits.drop("stands_for")) if cut else hits)
-        return hits.drop("share", "depth")
+    def _both_passes(self) -> tuple[DataFrame, DataFrame]:
+        """The fuzzy matches and the full-text hits of searches that are hybrid from the start."""
+        similar, counted = materialize_measured(self._similar(self.batch.where("route = 'full'")), n_pairs="count(*)")
+        cut = partial(self._contenders, similar=broadcast_if_few(similar, counted["n_pairs"])) if self.is_cut else None
+        return similar, text_hits(self.index, self.batch, self._ranking, cut, accept=self.accept)
+
+    @property
+    def _ranking(self) -> Settings | None:
+        return self.settings if self.ranked else None
 
     def _similar(self, batch: QueryBatch) -> DataFrame:
-        similar = fuzzy_hits(self.index, batch, self.settings)
-        return similar if self.accept is None else accepted(materialize(similar), self.index, batch, self.accept)
+        if self.accept is None:
+            return fuzzy_hits(self.index, batch, self.settings)
+        return accepted(fuzzy_hits(self.index, batch.by_text, self.settings), self.index, batch, self.accept)
 
     def _contenders(self, hits: DataFrame, similar: DataFrame) -> DataFrame:
-        """The text hits that may reach a page once their similarity is added.
+        """The text hits that may reach a page once their similarity is added, with a ceiling on that if it helps.
 
-        That is below the threshold for all but the fuzzy matches, so the others need not be measured.
+        The similarity is below the threshold for all but the fuzzy matches.
         """
-        weight = self.settings.trigram_weight
-        margin = (weight * self.settings.trigram_threshold if weight > 0 else -weight) + _ROUNDING_SLACK
+        settings, weight = self.settings, self.settings.trigram_weight
+        margin = (weight * settings.trigram_threshold if weight > 0 else -weight) + _ROUNDING_SLACK
         marked = hits.join(similar, ["search_no", "row_key"], "left")
-        return contending(marked, self._text_score, margin, "(similarity IS NOT NULL)").drop("similarity")
+        kept = contending(marked, score(settings, "0D"), margin, "(similarity IS NOT NULL)")
+        if self.ranked and min(weight, settings.fts_weight) >= 0:
+            return thresholds.with_ceiling(kept, self.index, self.batch, settings.trigram_threshold)
+        return kept.drop("similarity")
 
     def _with_modes(self, by_text: DataFrame) -> DataFrame:
         """Decide for each request, from its route and its full-text hits, which pass answers it."""
@@ -184,13 +196,18 @@ class _Passes:
             .selectExpr("*", f"{mode} AS mode")
         )
 
-    def _merged(self, batch: QueryBatch, similar: DataFrame, by_text: DataFrame, n_text_hits: int) -> DataFrame:
+    def _merged(
+        self, batch: QueryBatch, similar: DataFrame, by_text: DataFrame, n_text_hits: int, depth: int | None
+    ) -> DataFrame:
         """Merge fuzzy matches with the full-text hits of the same searches, which are reused from the first pass."""
         similar = similar.selectExpr("*", "double(NULL) AS text_rank", "1L AS stands_for")
         if not n_text_hits:
             return similar
-        if self.ranked:
-            by_text = with_similarity(by_text, n_text_hits, self.index, batch, self.settings)
+        how = (self.index, batch, self.settings)
+        if "ceiling" in by_text.columns and depth is not None and 0 < depth <= thresholds.MAX_DEPTH:
+            by_text = thresholds.measured_leaders(by_text, n_text_hits, depth, *how, partial(score, self.settings))
+        elif self.ranked:
+            by_text = with_similarity(by_text.select(*_TEXT_HIT), n_text_hits, *how)
         both = by_text.unionByName(similar if batch.is_small else materialize(similar), allowMissingColumns=True)
         largest = (F.max(name).alias(name) for name in ("text_rank", "similarity", "stands_for"))
         return both.groupBy("search_no", "row_key").agg(*largest)

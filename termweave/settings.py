@@ -18,7 +18,8 @@ DEFAULT_MAX_LENGTH = 1000
 RANK_FUNCTIONS = ("frequency", "cover_density")
 STRATEGIES = ("adaptive", "fts_only", "hybrid")
 TRIGRAM_FUNCTIONS = ("similarity", "word_similarity", "strict_word_similarity")
-_ENTRY_COLUMNS = frozenset({"row_key", "term", "occurrences", "trigram", "trigrams", "n_trigrams"})
+_ENTRY_COLUMNS = frozenset("row_key term block occurrences trigram trigrams n_trigrams".split())
+_LIST_COLUMNS = frozenset("bucket n_rows marks first_key best_value best_key best_letter most_occurrences".split())
 
 
 def _require_one_of(what: str, value: object, allowed: Collection[str]) -> None:
@@ -46,13 +47,15 @@ class IndexSpec:
     Attributes:
         key: the column that identifies a row; unique and never null.
         weights: the searchable columns in order, each with a letter from A (most important) to D.
-        analyzer: 'simple_unaccent' ignores case and accents, 'simple' only case. 'english' and
-            'german' ignore case and stem, and 'token_classes' keeps addresses and numbers whole.
+        analyzer: 'simple_unaccent' ignores case and accents, 'simple' only case. 'english', 'german',
+            'french' and 'spanish' ignore case and stem, and 'token_classes' keeps addresses and numbers whole.
         max_length: characters of the search text that fuzzy matching sees; 0 means all. Full-text
             matching always sees the whole text.
         include: columns copied into every index entry. Filters on them are applied while the index
             is read, and a search can be scoped by one of them.
         dictionary: stop words and synonyms, which apply to rows and queries before stemming.
+        cluster_by: the included column that searches are usually scoped or filtered by, such as a shop.
+            A stored index keeps each of its values apart, so such a search skips all other entries.
     """
 
     key: str
@@ -61,6 +64,7 @@ class IndexSpec:
     max_length: int = DEFAULT_MAX_LENGTH
     include: tuple[str, ...] = ()
     dictionary: Dictionary | None = None
+    cluster_by: str | None = None
 
     def __post_init__(self) -> None:
         if not self.weights:
@@ -68,7 +72,9 @@ class IndexSpec:
         for column, weight in self.weights.items():
             _require_one_of(f"the weight of {column!r}", weight, sorted(LETTERS))
         _require_one_of("analyzer", self.analyzer, ANALYZERS)
-        if clashes := _ENTRY_COLUMNS.intersection(self.include):
+        if self.cluster_by is not None and self.cluster_by not in self.include:
+            raise ValueError(f"the cluster column {self.cluster_by!r} must be included in the index")
+        if clashes := _ENTRY_COLUMNS.intersection(self.include) | _LIST_COLUMNS.intersection([self.cluster_by]):
             raise ValueError(f"index entries have columns of their own named {', '.join(sorted(clashes))}")
         object.__setattr__(self, "weights", dict(self.weights))
         object.__setattr__(self, "include", tuple(self.include))

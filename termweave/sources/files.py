@@ -55,6 +55,10 @@ class Files:
         """``path`` with the scheme and host of its file system."""
         return self._system.makeQualified(self._path(path)).toUri().toString()
 
+    def qualified(self, path: str) -> str:
+        """Like ``address``, but as a path, in which no character is escaped."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def publish_text(self, path: str, text: str) -> bool:
         """Make a small file appear whole or not at all; False if ``path`` is already taken."""
         draft = f"{path}.{uuid.uuid4().hex}.draft"

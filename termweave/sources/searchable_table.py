@@ -8,19 +8,19 @@ from itertools import takewhile
 from math import log
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from termweave.errors import NotSearchableError
 from termweave.functions.sql import Sql, identifier
 from termweave.operators.changes import latest_per_key
-from termweave.operators.index import DERIVED_COLUMNS, Index, with_search_columns
+from termweave.operators.index import DERIVED_COLUMNS, Index, analyzed_by_key, has_plain_key
 from termweave.operators.joins import broadcast_if_few
 from termweave.settings import DEFAULTS, Dictionary, IndexSpec
 from termweave.sources.files import new_folder
 from termweave.sources.manifest import Manifest
-from termweave.sources.segments import Segments
+from termweave.sources.segments import KeyRange, Segments, in_range
 from termweave.sources.workspace import materialize_measured, scratch_scope
 
 logger = logging.getLogger(__name__)
@@ -31,6 +31,9 @@ MAX_PATCHES = 3
 # Patches are folded into the table once they have touched this share of its rows, which costs a
 # constant number of rewritten rows per change.
 MAX_PATCHED_SHARE = 0.5
+# They are folded in this many key ranges, one with each write, unless those would have fewer rows than this.
+FOLDED_RANGES = 8
+MIN_RANGE_ROWS = 25
 _SAMPLED_KEYS_PER_PORTION = 100
 
 State = dict[str, Any]
@@ -71,7 +74,8 @@ class SearchableTable:
     def index(self) -> Index:
         """What ``search`` reads; raises ``NotSearchableError`` unless there is a complete index."""
         state = self._complete_state()
-        return replace(self._searchable(state).index(), overrides=state["overrides"])
+        n_stored = state["n_rows"] + sum(state["patches"].values())
+        return replace(self._searchable(state).index(), overrides=state["overrides"], n_stored=n_stored)
 
     def create(self, table: DataFrame, spec: IndexSpec | None, **overrides: Any) -> SearchableTable:
         """Store ``table`` and its own settings, searchable by ``spec`` if given, in place of whatever was here."""
@@ -98,7 +102,7 @@ class SearchableTable:
             plan = {"source": source, "bounds": bounds, "pending": list(range(len(bounds) + 1))}
             state = self._manifest.commit(state, **self._empty_state(table, spec) | plan)
         for portion in state["pending"][:stop_after]:
-            rows = with_search_columns(table.where(_in_portion(spec.key, state["bounds"], portion)), spec)
+            rows = analyzed_by_key(table.where(in_range(spec.key, _range(state["bounds"], portion))), spec)
             name, n_rows = self._segments(state).write(rows)
             progress = {"segments": [*state["segments"], name], "pending": state["pending"][1:]}
             state = self._manifest.commit(state, n_rows=state["n_rows"] + n_rows, **progress)
@@ -113,8 +117,9 @@ class SearchableTable:
         return self
 
     def compact(self) -> SearchableTable:
-        """Fold all patches into the table now. Writes do so once patches hold a fair share of the rows."""
-        return self.make_searchable(self.spec)
+        """Fold all patches into the table now. Writes do so by and by, once patches hold a fair share of the rows."""
+        self._fold_next_range(self._complete_state() | {"folding": None}, n_ranges=1)
+        return self
 
     def drop_searchable(self) -> SearchableTable:
         """Remove both derived columns and both indexes, if there are any, and keep the rows.
@@ -169,15 +174,16 @@ class SearchableTable:
             if not measures["n_keys"]:
                 return 0
             columns = [F.col(identifier(field.name)).cast(field.dataType) for field in segments.schema]
-            rows = with_search_columns(changes.where("NOT _is_delete").select(columns), segments.spec)
+            rows = analyzed_by_key(changes.where("NOT _is_delete").select(columns), segments.spec)
             touched = changes.selectExpr(f"{identifier(segments.spec.key)} AS row_key", "_version AS version")
             name, _ = segments.write(rows, touched)
         self._consolidate(self._manifest.commit(state, patches=state["patches"] | {name: measures["n_keys"]}))
         return measures["n_keys"]
 
     def _consolidate(self, state: State) -> None:
-        if sum(state["patches"].values()) > MAX_PATCHED_SHARE * state["n_rows"]:
-            self.compact()
+        n_patched = sum(state["patches"].values())
+        if state.get("folding") or n_patched > MAX_PATCHED_SHARE * state["n_rows"]:
+            self._fold_next_range(state, min(FOLDED_RANGES, 1 + (state["n_rows"] + n_patched) // MIN_RANGE_ROWS))
             return
         while len(recent := _recent_peers(state["patches"])) > MAX_PATCHES:
             peers = replace(self._segments(state), patches=recent)
@@ -185,11 +191,41 @@ class SearchableTable:
             older = {name: n_keys for name, n_keys in state["patches"].items() if name not in recent}
             state = self._manifest.commit(state, patches=older | {merged: sum(recent.values())})
 
+    def _fold_next_range(self, state: State, n_ranges: int) -> None:
+        """Rewrite the current rows of one key range, with the vectors that they have, and hide it in older folders.
+
+        A pass over the table starts by cutting its keys into ``n_ranges``. When it ends, the folders
+        that it started from are hidden entirely and leave the table.
+        """
+        old = self._searchable(state)
+        key, rows = old.spec.key, old.rows()
+        folding = state.get("folding") or {
+            "bounds": _key_bounds(rows, key, n_ranges if has_plain_key(rows, key) else 1),
+            "outgoing": [*old.names, *old.patches, *old.history],
+            "n_done": 0,
+            "n_rows": 0,
+        }
+        keys = _range(folding["bounds"], folding["n_done"])
+        folded = rows.where(in_range(key, keys)).repartitionByRange(identifier(key))
+        name, n_rows = old.write(folded, old.versions().where(in_range("row_key", keys)))
+        folding = folding | {"n_done": folding["n_done"] + 1, "n_rows": folding["n_rows"] + n_rows}
+        is_over = folding["n_done"] > len(folding["bounds"])
+        gone = set(folding["outgoing"]) if is_over else set()
+        self._manifest.commit(
+            state,
+            segments=[each for each in (*old.names, name) if each not in gone],
+            history=[each for each in (*old.history, name) if each not in gone],
+            patches={each: n_keys for each, n_keys in old.patches.items() if each not in gone},
+            hidden={each: _joined(old.hidden.get(each, []), keys) for each in {*folding["outgoing"], *old.patches} - gone},
+            n_rows=folding["n_rows"] if is_over else state["n_rows"],
+            folding=None if is_over else folding,
+        )
+
     def _replace(
         self, state: State, table: DataFrame, spec: IndexSpec | None, versions: DataFrame | None = None
     ) -> None:
         empty = self._empty_state(table, spec)
-        rows = with_search_columns(table, spec) if spec else table.drop(*DERIVED_COLUMNS)
+        rows = analyzed_by_key(table, spec) if spec else table.drop(*DERIVED_COLUMNS)
         name, n_rows = self._segments(empty).write(rows, versions)
         written = {"segments": [name], "n_rows": n_rows, "history": [] if versions is None else [name]}
         self._manifest.commit(state, **empty | written)
@@ -205,6 +241,8 @@ class SearchableTable:
             "n_rows": 0,
             "patches": {},
             "history": [],
+            "hidden": {},
+            "folding": None,
             "source": None,
             "bounds": None,
             "pending": [],
@@ -245,6 +283,7 @@ class SearchableTable:
             state["segments"],
             state["patches"],
             state["history"],
+            state.get("hidden", {}),
         )
 
 
@@ -262,13 +301,20 @@ def _digest(table: DataFrame) -> list[int]:
 
 def _key_bounds(table: DataFrame, key: str, n_portions: int) -> list[Any]:
     """Keys that cut a table into ranges of about equal size, from a small sample of its keys."""
+    if n_portions == 1:
+        return []
     keys = table.select(identifier(key))
     sample = keys.orderBy(F.xxhash64(identifier(key))).limit(_SAMPLED_KEYS_PER_PORTION * n_portions)
     ordered = sorted(row[0] for row in sample.collect())
     return sorted({ordered[len(ordered) * cut // n_portions] for cut in range(1, n_portions) if ordered})
 
 
-def _in_portion(key: str, bounds: list[Any], portion: int) -> Column:
-    column = F.col(identifier(key))
-    above = column >= bounds[portion - 1] if portion > 0 else F.lit(True)
-    return above & (column < bounds[portion]) if portion < len(bounds) else above
+def _range(bounds: list[Any], number: int) -> KeyRange:
+    return [None, *bounds, None][number : number + 2]
+
+
+def _joined(ranges: list[KeyRange], added: KeyRange) -> list[KeyRange]:
+    """Some key ranges and one more, which extends the last if it starts where that ends."""
+    if ranges and added[0] is not None and ranges[-1][1] == added[0]:
+        return [*ranges[:-1], [ranges[-1][0], added[1]]]
+    return [*ranges, added]

@@ -1,7 +1,8 @@
 """The Parquet folders behind a searchable table.
 
-A *segment* is three folders: ``rows``, ``terms`` and ``trigrams``. Entries are sorted, so a lookup skips
-most pages. Each file of terms also holds its own range, and a list of where they start lets it skip files.
+A *segment* is four folders. ``rows`` lie in key order. ``terms`` holds the bucketed lists of entries and
+``dictionary`` describes them (see ``operators.postings``); each of its files has a range of terms, and
+``dictionary.json`` says where they start. ``trigrams`` are sorted within each file.
 
 A *patch* is a segment of changed rows plus the keys that it ``touched``, which hide those keys in
 everything written before. A write therefore costs what it changes, not what the table holds.
@@ -12,31 +13,50 @@ from __future__ import annotations
 import json
 import sys
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, partial, reduce
 from itertools import pairwise
+from math import ceil
+from operator import or_
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from termweave.concurrency import for_each
+from termweave.concurrency import together
+from termweave.functions.sql import identifier
 from termweave.operators.changes import LAYER, Patches
-from termweave.operators.index import (
-    DERIVED_COLUMNS,
-    Backing,
-    Index,
-    keyed,
-    sorted_term_entries,
-    sorted_trigram_entries,
+from termweave.operators.index import DERIVED_COLUMNS, Backing, Index, keyed, sorted_trigram_entries, term_entries
+from termweave.operators.postings import (
+    LIST,
+    Postings,
+    described_lists,
+    dictionary_schema,
+    with_blocks,
+    with_empty_terms,
 )
 from termweave.settings import IndexSpec
+from termweave.sources.buckets import bucket_files, read_bucketed, write_buckets
 from termweave.sources.files import Files, new_folder
 
+# A segment has a bucket for every core if each then gets the smaller number of entries, and more beyond the larger.
+ENTRIES_PER_BUCKET = (50_000, 16_000_000)
+MAX_BUCKETS = 100_000
+# Small row groups and pages let a few keys or lists skip nearly everything.
+ROW_OPTIONS = {"parquet.block.size": str(16 * 2**20), "parquet.page.row.count.limit": "128"}
+ENTRY_OPTIONS = {"parquet.page.row.count.limit": "1024"}
+
+# The keys from the first up to, but without, the second; None is no bound.
+KeyRange = Sequence[Any]
+
 _DERIVED_SCHEMA = "search_vector map<string, array<int>>, search_text string"
-_ENTRY_SCHEMAS = {"terms": "term string, occurrences array<int>", "trigrams": "n_trigrams int, trigram string"}
-# A file's first entry is recorded, and compared, up to this many characters.
+_ENTRY_SCHEMAS = {
+    "terms": "block string, term string, occurrences array<int>",
+    "trigrams": "n_trigrams int, trigram string",
+}
+# A file's first term is recorded, and compared, up to this many characters.
 _RANGE_CHARACTERS = 32
 _AFTER_ALL = chr(sys.maxunicode) * (_RANGE_CHARACTERS + 1)
 
@@ -50,6 +70,7 @@ class Segments:
         names: the segments, whose keys do not overlap.
         patches: the patches from oldest to newest, each with the number of keys that it touched.
         history: folders with the ``touched`` keys of patches that have been folded into the segments.
+        hidden: for some folders, the key ranges that have since been folded into a newer segment.
     """
 
     spark: SparkSession
@@ -59,6 +80,7 @@ class Segments:
     names: Sequence[str]
     patches: Mapping[str, int]
     history: Sequence[str]
+    hidden: Mapping[str, Sequence[KeyRange]]
 
     def rows(self) -> DataFrame:
         """The current rows."""
@@ -74,28 +96,39 @@ class Segments:
             rows=rows.drop(*DERIVED_COLUMNS),
             vectors=keyed(rows, self.spec, "search_vector", *layer),
             texts=keyed(rows, self.spec, "search_text", *layer),
-            terms=terms,
-            trigrams=trigrams,
+            terms=terms.where("term != ''").drop("block"),
+            trigrams=trigrams.where("trigram != ''"),
+            sizes=trigrams.where("trigram = ''").drop("trigram"),
             backing=Backing.SORTED_ENTRIES,
-            read_terms=self._terms_beginning,
+            postings=tuple(map(self._postings, [*self.names, *self.patches])),
         )
         return stored.under(self._patches()) if self.patches else stored
 
-    def _terms_beginning(self, beginnings: Sequence[str]) -> DataFrame:
-        """The stored terms, less the files in which none has one of the sorted beginnings."""
-        files, paths = Files(self.spark, self.folder), []
-        wanted = [beginning[:_RANGE_CHARACTERS] for beginning in beginnings]
-        for name in self.names:
-            folder = f"{self.folder}/{name}/terms"
-            firsts = json.loads(files.read_text(f"{folder}.json"))
-            lasts = dict(pairwise([*sorted(set(firsts.values())), _AFTER_ALL]))
-            needed = [file for file, first in firsts.items() if _holds_any(first, lasts[first], wanted)]
-            paths += [folder] if len(needed) == len(firsts) else [f"{folder}/{file}" for file in needed]
-        return self._layered("terms", self.spark.read.schema(self._schema_of("terms")).parquet(*paths))
+    def _postings(self, name: str) -> Postings:
+        files, folder = Files(self.spark, self.folder), f"{self.folder}/{name}"
+        layout = cache(lambda: json.loads(files.read_text(f"{folder}/dictionary.json")))
+        layer = [*self.patches].index(name) + 1 if name in self.patches else 0
+
+        def dictionary(beginnings: Sequence[str] | None) -> DataFrame:
+            firsts = layout()["first_terms"]
+            needed = firsts if beginnings is None else _files_holding(firsts, beginnings)
+            paths = [""] if len(needed) == len(firsts) else needed
+            return self._scan("dictionary", *(f"{folder}/dictionary/{path}" for path in paths))
+
+        def entries(buckets: Collection[int] | None) -> DataFrame:
+            path, n_buckets = f"{folder}/terms", layout()["n_buckets"]
+            if buckets is None:
+                stored = read_bucketed(self.spark, files.qualified(path), self._schema_of("terms"), LIST, n_buckets)
+            else:
+                stored = self._scan("terms", *([path] if len(buckets) == n_buckets else bucket_files(path, buckets)))
+            shown = self._shown(stored, "terms", name)
+            return shown.selectExpr("*", f"{layer} AS {LAYER}") if self.patches else shown
+
+        return Postings(dictionary, entries)
 
     def patched_rows(self) -> DataFrame:
-        """The current rows that stand in patches."""
-        return self._current_rows([])
+        """The current rows that stand in patches, in ranges of the key."""
+        return self._current_rows([]).repartitionByRange(identifier(self.spec.key))
 
     def versions(self) -> DataFrame:
         """``row_key`` and the highest ``version`` of every key that was ever touched."""
@@ -106,25 +139,48 @@ class Segments:
         return _highest_versions(self._read("touched", list(self.patches)))
 
     def write(self, rows: DataFrame, touched: DataFrame | None = None) -> tuple[str, int]:
-        """Write rows that have their derived columns as a new segment or patch; returns its name and their number."""
+        """Write a new segment or patch; returns its name and its number of rows.
+
+        If the table is searchable, the rows must have their derived columns and be dealt in ranges of the key.
+        """
         folder, counted = new_folder(f"{self.folder}/"), Observation()
-        name = folder.rpartition("/")[2]
-        rows.observe(counted, F.expr("count(*) AS n_rows")).write.parquet(f"{folder}/rows")
-        parts = {} if touched is None else {"touched": touched}
+        name, measures, options = folder.rpartition("/")[2], ["count(*) AS n_rows"], {}
         if self.spec:
-            stored = self._read("rows", [name])
-            parts["trigrams"] = sorted_trigram_entries(keyed(stored, self.spec, "search_text"))
-            parts["terms"] = sorted_term_entries(keyed(stored, self.spec, "search_vector"))
-        for_each(self.spark, parts, lambda part: self._write_part(parts[part], name, part))
+            rows = rows.sortWithinPartitions(identifier(self.spec.key))
+            measures.append("coalesce(sum(size(search_vector)), 0) AS n_entries")
+            options = ROW_OPTIONS | {
+                f"parquet.bloom.filter.enabled#{self.spec.key}": "true",
+                "parquet.bloom.filter.adaptive.enabled": "true",
+            }
+        rows.observe(counted, *map(F.expr, measures)).write.options(**options).parquet(f"{folder}/rows")
+        jobs = self._index_jobs(name, **counted.get) if self.spec else []
+        if touched is not None:
+            jobs.append(partial(touched.write.parquet, f"{folder}/touched"))
+        together(self.spark, *jobs)
         return name, counted.get["n_rows"]
 
-    def _write_part(self, rows: DataFrame, name: str, part: str) -> None:
-        rows.write.parquet(f"{self.folder}/{name}/{part}")
-        if part == "terms":
-            first_rows = self._read(part, [name]).where("_metadata.row_index = 0")
+    def _index_jobs(self, name: str, n_rows: int, n_entries: int) -> list:
+        """The jobs that derive a segment's other folders from its written rows."""
+        files, folder, stored = Files(self.spark, self.folder), f"{self.folder}/{name}", self._read("rows", [name])
+        fewest, most = (ceil(n_entries / size) for size in reversed(ENTRIES_PER_BUCKET))
+        n_buckets = min(max(1, fewest, min(most, self.spark.sparkContext.defaultParallelism)), MAX_BUCKETS)
+        vectors = with_blocks(keyed(stored, self.spec, "search_vector"), n_rows, self.spec.cluster_by)
+        entries = with_empty_terms(term_entries(vectors), vectors)
+
+        def write_dictionary() -> None:
+            lists = described_lists(entries, self.spec.cluster_by, n_buckets)
+            lists.write.options(**ENTRY_OPTIONS).parquet(f"{folder}/dictionary")
+            first_rows = self._scan("dictionary", f"{folder}/dictionary").where("_metadata.row_index = 0")
             firsts = first_rows.selectExpr("_metadata.file_name", f"left(term, {_RANGE_CHARACTERS})")
-            listing = json.dumps(dict(firsts.collect()))
-            Files(self.spark, self.folder).create(f"{self.folder}/{name}/{part}.json", listing.encode())
+            layout = {"n_buckets": n_buckets, "first_terms": dict(firsts.collect())}
+            files.create(f"{folder}/dictionary.json", json.dumps(layout).encode())
+
+        def write_trigrams() -> None:
+            texts = keyed(stored, self.spec, "search_text")
+            sorted_trigram_entries(texts, with_sizes=True).write.parquet(f"{folder}/trigrams")
+
+        write_terms = partial(write_buckets, entries, files.qualified(f"{folder}/terms"), LIST, n_buckets, ENTRY_OPTIONS)
+        return [write_dictionary, write_terms, write_trigrams]
 
     def _current_rows(self, names: Sequence[str]) -> DataFrame:
         rows = self._layered("rows", self._read("rows", names))
@@ -145,7 +201,18 @@ class Segments:
         return reduce(DataFrame.unionByName, layers)
 
     def _read(self, part: str, names: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self._schema_of(part)).parquet(*(f"{self.folder}/{n}/{part}" for n in names))
+        whole = [f"{self.folder}/{name}/{part}" for name in names if name not in self.hidden]
+        others = [self._shown(self._scan(part, f"{self.folder}/{n}/{part}"), part, n) for n in names if n in self.hidden]
+        return reduce(DataFrame.union, [self._scan(part, *whole), *others] if whole or not others else others)
+
+    def _scan(self, part: str, *paths: str) -> DataFrame:
+        return self.spark.read.schema(self._schema_of(part)).parquet(*paths)
+
+    def _shown(self, stored: DataFrame, part: str, name: str) -> DataFrame:
+        if name not in self.hidden:
+            return stored
+        key = self.spec.key if part == "rows" else "row_key"
+        return stored.where(~reduce(or_, (in_range(key, keys) for keys in self.hidden[name])))
 
     def _schema_of(self, part: str) -> str:
         if part == "rows":
@@ -153,9 +220,25 @@ class Segments:
         key = StructType().add("row_key", self.schema[self.spec.key].dataType)
         if part == "touched":
             return f"{key.toDDL()}, version bigint"
+        if part == "dictionary":
+            cluster = [StructType([self.schema[self.spec.cluster_by]]).toDDL()] if self.spec.cluster_by else []
+            return ", ".join([dictionary_schema(key[0].dataType.simpleString()), *cluster])
         return f"{StructType([*key, *(self.schema[c] for c in self.spec.include)]).toDDL()}, {_ENTRY_SCHEMAS[part]}"
 
 
+def in_range(key: str, keys: KeyRange) -> Column:
+    """Whether a key column lies in a range."""
+    column, (low, high) = F.col(identifier(key)), keys
+    return (F.lit(True) if low is None else column >= low) & (F.lit(True) if high is None else column < high)
+
+
+def _files_holding(first_terms: Mapping[str, str], beginnings: Sequence[str]) -> list[str]:
+    """Those files of a dictionary in which a term may have one of the sorted beginnings."""
+    wanted = [beginning[:_RANGE_CHARACTERS] for beginning in beginnings]
+    lasts = dict(pairwise([*sorted(set(first_terms.values())), _AFTER_ALL]))
+    return [file for file, first in first_terms.items() if _holds_any(first, lasts[first], wanted)]
+
+
 def _holds_any(first: str, last: str, beginnings: Sequence[str]) -> bool:
     """Whether a string from ``first`` to ``last`` can start with one of the sorted beginnings."""
 

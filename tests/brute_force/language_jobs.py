@@ -7,6 +7,10 @@ from tests.brute_force import engine, stemmers, text
 from tests.brute_force.tables import book_docs, only_live
 
 STEMMERS = {"en": stemmers.english, "de": stemmers.german}
+FURTHER_LANGUAGES = {
+    "fr": (stemmers.french, "au dans de des du en est et la le les par pour que qui un une".split()),
+    "es": (stemmers.spanish, "con de del el en es la las los no por que se su un una y".split()),
+}
 
 
 def _composed(own):
@@ -15,7 +19,8 @@ def _composed(own):
 
 def _analyzer(t, lang):
     stops = {_composed(r["word"]) for r in t.rows("dictionary_words") if (r["dictionary"], r["kind"]) == (lang, "stop")}
-    return lambda own: [None if word in stops else STEMMERS[lang](word) for word in text.words(_composed(own))]
+    stemmer, stops = FURTHER_LANGUAGES.get(lang) or (STEMMERS[lang], stops)
+    return lambda own: [None if word in stops else stemmer(word) for word in text.words(_composed(own))]
 
 
 def _of(t, name, lang):
@@ -68,3 +73,10 @@ def search_custom_dictionary(t):
     for query_id, query in t.book_queries:
         mode, hits = engine.answer(query, corpus, config)
         yield from ((query_id, n, hit.key, hit.score, mode, len(hits)) for n, hit in enumerate(hits[:20], 1))
+
+
+def index_multilingual_corpus(t):
+    analyzers = {lang: _analyzer(t, lang) for lang in (*STEMMERS, *FURTHER_LANGUAGES)}
+    for row in t.rows("documents"):
+        name = row["lang"] if row["lang"] in analyzers else "simple_unaccent"
+        yield row["doc_id"], name, text.printed(text.vector(row, {"text": "A"}, analyzers.get(name, name)))

@@ -293,3 +293,24 @@ def typo_recovery(t):
             query = title[:middle] + title[middle + 1 :]
             hits = t.shop_answer(doc.row["shop_id"], query, 1)[1]
             yield doc.key, query, len(hits), next((p for p, hit in _places(hits[:20]) if hit.key == doc.key), None)
+
+
+def fetch_rows_by_key(t):
+    current = {doc.key: doc.row for doc in t.current_books}
+    in_order = sorted(t.rows("judgments"), key=lambda row: row["judgment_id"])
+    for query, mentions in grouped(in_order, lambda row: row["query_text"]).items():
+        from_last = dict.fromkeys(row["book_id"] for row in reversed(mentions) if row["book_id"] in current)
+        for place, book in enumerate(map(current.get, reversed(from_last)), 1):
+            shown = (book[name] for name in ("shop_id", "title", "author", "summary"))
+            yield query, place, book["book_id"], book["deleted_at"] is None, *shown
+
+
+def related_books(t):
+    for (_, genre), shelf in grouped(t.live, lambda doc: (doc.row["shop_id"], doc.row["genre"])).items():
+        for book in shelf if genre is not None else ():
+            words, scores = set(text.terms(book.row["title"])), []
+            for other in shelf:
+                if other is not book and (shared := words.intersection(other.vector)):
+                    rank = sum(engine.term_value(other.vector[word]) for word in shared) / len(words)
+                    scores.append((-half_up(2 * rank / (rank + 1)), other.key))
+            yield from ((book.key, place, key, -score) for place, (score, key) in _places(sorted(scores)[:5]))

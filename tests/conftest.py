@@ -28,3 +28,14 @@ def sample_dir():
 def odd_dir(spark, tmp_path_factory):
     """Small tables full of awkward rows."""
     return odd_tables.write(spark, tmp_path_factory.mktemp("odd"), odd_tables.all_tables())
+
+
+@pytest.fixture
+def plan(capsys):
+    """A function that gives a frame's physical plan as text."""
+
+    def of(frame, mode="formatted"):
+        frame.explain(mode)
+        return capsys.readouterr().out
+
+    return of

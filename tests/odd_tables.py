@@ -278,7 +278,10 @@ def all_tables(seed=7):
         "book_queries": queries,
         "tracks": _tracks(rng),
         "track_queries": queries[:110],
-        "documents": [{"doc_id": book["book_id"], "text": book.get("summary")} for book in books],
+        "documents": [
+            {"doc_id": book["book_id"], "text": book.get("summary"), "lang": ["fr", "en", "es", "FR", None][n % 5]}
+            for n, book in enumerate(books)
+        ],
         "benchmark": [{"item_id": n, "text": rng.choice([_query(rng), _text(rng, 20)])} for n in range(40)],
         "search_log": _requests(rng),
         "saved_searches": [_saved_search(rng, search_id) for search_id in range(400)],

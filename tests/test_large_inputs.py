@@ -23,7 +23,8 @@ from tests.comparing import EXPECTED, assert_same_rows
 SIZE_DEPENDENT_JOBS = """apply_book_changes cluster_similar_tracks export_search_results filter_by_comparisons
     match_substring paginate_books replay_search_log run_saved_searches score_judged_pairs search_hybrid
     search_tracks_ordered similar_track_pairs spelling_suggestions stream_query_traffic stream_typing_sessions
-    typo_recovery filter_by_value_lists search_custom_dictionary search_with_pattern_filters""".split()
+    typo_recovery filter_by_value_lists search_custom_dictionary search_with_pattern_filters related_books
+    search_books facet_hits fetch_rows_by_key search_as_of_request_time""".split()
 
 
 @pytest.fixture(scope="module")
@@ -94,7 +95,7 @@ def test_a_word_in_every_row_does_not_pair_a_crowd_of_searches_with_them_all(spa
     monkeypatch.setattr(batch.QueryBatch, "look_up", lambda *how: joined.append(look_up(*how)) or joined[-1])
     index = Index.of(spark.createDataFrame(rows, "id int, title string"), IndexSpec("id", {"title": "A"}))
     queries = batch.QueryBatch.of(spark.createDataFrame(misspelt, "asker int, query_text string"))
-    hits = fuzzy_hits(index, queries, Settings()).join(queries.search_numbers("asker"), "search_no")
+    hits = queries.for_requests(fuzzy_hits(index, queries, Settings()), "asker")
     assert_same_rows(hits.select("asker", "row_key", "similarity").collect(), similar)
     assert joined[0].count() < len(rows) * len(misspelt) / 2
 

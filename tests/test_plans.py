@@ -8,14 +8,16 @@ import pytest
 from termweave import Index, IndexSpec, Paging, SearchableTable, Settings, equals, search, trashed
 from termweave.jobs.corpora import BOOKS, live_books, stored_table
 from termweave.jobs.indexing import book_term_index, look_up_term
-from termweave.operators import batch, changes, fulltext, term_lookup
+from termweave.operators import batch, changes, fulltext, pairs
 from termweave.operators.batch import QueryBatch
 from termweave.operators.fulltext import BOTH_FORMS
 from termweave.operators.fuzzy import fuzzy_hits
 from termweave.operators.ordering import best_first, with_places
-from termweave.operators.term_lookup import candidate_pairs
+from termweave.operators.probes import Probes
+from termweave.operators.term_lookup import dictionary_for, meetings
 from termweave.sources import workspace
 from tests.comparing import assert_same_rows
+from tests.probing import queries_of
 
 
 @pytest.fixture(scope="module")
@@ -41,21 +43,8 @@ def wide_index(spark, tmp_path_factory):
     return SearchableTable(spark, folder).index()
 
 
-def queries_of(spark, *texts):
-    return spark.createDataFrame([(text,) for text in texts], "query_text string").coalesce(1)
-
-
-@pytest.fixture
-def plan(capsys):
-    def of(frame):
-        frame.explain("formatted")
-        return capsys.readouterr().out
-
-    return of
-
-
 def test_a_single_query_reads_only_its_own_entries_of_live_rows(index, one_query, plan):
-    by_term = plan(candidate_pairs(index, one_query, BOTH_FORMS))
+    by_term = plan(meetings(index, one_query, BOTH_FORMS))
     by_trigram = plan(fuzzy_hits(index, one_query, Settings()))
     assert re.search(r"PushedFilters: .*IsNull\(deleted_at\).*StringStartsWith\(term,fox\)", by_term)
     assert re.search(r"PushedFilters: .*IsNull\(deleted_at\).*In\(trigram", by_trigram)
@@ -64,9 +53,10 @@ def test_a_single_query_reads_only_its_own_entries_of_live_rows(index, one_query
 
 
 @pytest.mark.parametrize(("bound", "join"), [(1000, "BroadcastHashJoin"), (0, "ShuffledHashJoin")])
-def test_queries_are_broadcast_only_within_their_bound(index, one_query, plan, monkeypatch, bound, join):
+def test_queries_are_broadcast_only_within_their_bound(spark, odd_dir, one_query, plan, monkeypatch, bound, join):
     monkeypatch.setattr(batch, "BROADCAST_CHARACTERS", bound)
-    inner_joins = re.findall(r"(\w+) (?:Inner|Cross)\b", plan(candidate_pairs(index, one_query, BOTH_FORMS)))
+    index = Index.of(live_books(spark, odd_dir), BOOKS)
+    inner_joins = re.findall(r"(\w+) (?:Inner|Cross)\b", plan(meetings(index, one_query, BOTH_FORMS)))
     assert inner_joins == [join]
 
 
@@ -90,9 +80,11 @@ def test_a_prefix_lookup_in_the_written_term_index_reaches_the_scan(spark, odd_d
 def test_a_batch_skips_files_and_offers_each_wanted_entry_once(spark, wide_index):
     texts = [f"{letter}{number}" for letter in "bk" for number in range(100, 160)]
     queries = QueryBatch.of(queries_of(spark, *texts))
-    offered = term_lookup.offered_entries(wide_index, queries, term_lookup.probes_of(queries, BOTH_FORMS))
-    assert not queries.is_tiny and len(offered.inputFiles()) <= len(wide_index.terms.inputFiles()) / 2
-    assert offered.count() == offered.select("term").distinct().count() == 11 * len(texts)
+    probes = Probes.of(queries, BOTH_FORMS)
+    offered = probes.offered(dictionary_for(wide_index, probes)).where("term != ''")
+    all_files = wide_index.postings[0].dictionary(None).inputFiles()
+    assert not queries.is_tiny and len(offered.inputFiles()) <= len(all_files) / 2
+    assert offered.count() == meetings(wide_index, queries, BOTH_FORMS).count() == 11 * len(texts)
 
 
 @pytest.mark.parametrize(("strategy", "most_rows"), [("adaptive", 3 * 5 * 8 + 6), ("hybrid", 3 * 1100)])
@@ -134,11 +126,11 @@ def test_only_what_a_search_finds_is_checked_against_patches(patched, plan, monk
     monkeypatch.setattr(changes, "broadcast_if_few", lambda keys, _: keys)
     index, _ = patched
     queries = QueryBatch.of(queries_of(index.rows.sparkSession, "marten no251"))
-    pairs = index.rows.sparkSession.range(3).toDF("row_key")
+    keys = index.rows.sparkSession.range(100).toDF("row_key")
     for found in (
-        candidate_pairs(index, queries, BOTH_FORMS),
+        meetings(index, queries, BOTH_FORMS),
         fuzzy_hits(index, queries, Settings()),
-        index.partners(pairs, 3, lambda stored: stored.vectors),
+        index.partners(keys, 100, lambda stored: stored.vectors),
     ):
         last, *earlier = re.findall(r"(\w+Join) (?:Inner|Left)", plan(found))
         assert last == "SortMergeJoin" and set(earlier) == {"BroadcastHashJoin"}
@@ -146,5 +138,5 @@ def test_only_what_a_search_finds_is_checked_against_patches(patched, plan, monk
 
 def test_an_unranked_search_computes_no_rank(wide_index, monkeypatch):
     monkeypatch.delattr(fulltext, "with_proximity")
-    monkeypatch.delattr(term_lookup, "term_value")
+    monkeypatch.delattr(pairs, "term_value")
     assert search(wide_index, "red fox", ranked=False).matches().count() == 3000
