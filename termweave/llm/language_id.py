@@ -1,5 +1,6 @@
 """Language identification by compression: a text is in the language whose PPM model codes it shortest."""
 
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,40 +10,71 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termweave.functions.sql import identifier
+from termweave.functions.sql import Sql, identifier
 from termweave.llm import ppm
 from termweave.llm.tasks import Batches, flat_bytes, map_batches, settle, utf8
-from termweave.operators.joins import spread
+from termweave.operators.joins import attach, spread
 from termweave.sources.workspace import release
 
 UNDETERMINED = "und"
+# A text is unlike a language if it needs this many times the usual bits per byte, and some more bits
+# that allow for the chance of a short text.
+UNUSUAL_FACTOR = 1.75
+SPARE_BITS = 64
 
 _PREDICTION = "lang_pred string, score double, bits_per_byte double"
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """A context tree for each language, broadcast to the executors."""
+class LanguageGroup:
+    """Some languages in alphabetical order, and their context trees, broadcast to the executors."""
 
     languages: tuple[str, ...]
     order: int
     trees: Broadcast
 
-    def predict(self, text_col: str) -> Column:
-        """A struct of ``lang_pred``, its posterior ``score`` and its ``bits_per_byte`` for each whole text.
-
-        Languages are equally likely beforehand, and a tie goes to the first in alphabetical order. A
-        text that is null or has no letter is 'und' with score 0, as is any text if nothing was learned.
-        """
-        languages, order, trees = self.languages, self.order, self.trees
+    def predict(self, text: Column) -> Column:
+        """The prediction for a text among these languages alone."""
 
         @F.arrow_udf(_PREDICTION)
         def shortest_code(texts: pa.Array) -> pa.Array:
             data, offsets = flat_bytes(texts)
-            return _predictions(_code_lengths(data, offsets, trees.value, order), np.diff(offsets), languages)
+            bits = _code_lengths(data, offsets, self.trees.value, self.order)
+            return _predictions(bits, np.diff(offsets), self.languages)
+
+        return shortest_code(F.when(text.rlike(r"\p{L}"), text.cast("binary")).otherwise(F.lit(b"")))
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """A context tree for each language, in groups that are each small enough to broadcast."""
+
+    groups: tuple[LanguageGroup, ...]
 
-        has_letter = F.col(identifier(text_col)).rlike(r"\p{L}")
-        return shortest_code(F.when(has_letter, F.expr(utf8(text_col))).otherwise(F.lit(b"")))
+    @property
+    def languages(self) -> tuple[str, ...]:
+        """All that were learned."""
+        return tuple(language for group in self.groups for language in group.languages)
+
+    def with_prediction(self, rows: DataFrame, text: Sql) -> DataFrame:
+        """Add ``found``, a struct of ``lang_pred``, its posterior ``score`` and the whole text's ``bits_per_byte``.
+
+        Languages are equally likely beforehand, and a tie goes to the first in alphabetical order. A
+        text that is null or has no letter is 'und' with score 0, as is any text if nothing was learned.
+        Each group of languages takes one pass over the rows.
+        """
+        saving = f"((found.bits_per_byte - rival.bits_per_byte) * octet_length({text}))"
+        winner = F.expr(f"if({saving} > 0, rival, found)")
+        odds = f"pow(2, least(-{saving}, 0)) / found.score + pow(2, least({saving}, 0)) / rival.score"
+        merged = winner.withField("score", F.expr(f"if(found.score = 0, 0D, 1 / ({odds}))"))
+        first, *others = self.groups
+        rows, written = rows.withColumn("found", first.predict(F.expr(text))), []
+        for group in others:
+            written.append(settle(rows)[0])
+            release(*written[:-1])
+            contested = written[-1].withColumn("rival", group.predict(F.expr(text)))
+            rows = contested.withColumn("found", merged).drop("rival")
+        return rows
 
 
 def fit_language_model(
@@ -52,14 +84,14 @@ def fit_language_model(
     lang_col: str = "lang",
     order: int = 4,
     max_examples: int = 10_000,
-    max_grams: int = 1_000_000,
+    group_grams: int = 1_000_000,
 ) -> LanguageModel:
     """Count the bytes that follow each context of up to ``order`` bytes in labelled texts.
 
     A language with more than ``max_examples`` rows is learned from a hash sample of about that many
-    whole texts. All trees together hold at most ``max_grams`` entries, which bounds the broadcast: each
-    language has an equal share and gives up its rarest entries if it exceeds it. Rows with a null
-    language or without text teach nothing, and repeated rows count once.
+    whole texts. Every context of those is kept. A group of languages has at most ``group_grams`` entries,
+    or one larger tree, which bounds a broadcast and changes no result. Rows with a null language or
+    without text teach nothing, and repeated rows count once.
     """
     if not 0 <= order <= ppm.MAX_ORDER:
         raise ValueError(f"order must be 0 to {ppm.MAX_ORDER}")
@@ -71,39 +103,84 @@ def fit_language_model(
                 for grams, counts in ppm.with_shorter_grams(*_longest_gram_counts(texts, order)):
                     yield pa.record_batch({"lang": pa.repeat(language, len(grams)), "gram": grams, "n": counts})
 
-    labelled = examples.selectExpr(f"string({identifier(lang_col)}) AS lang", f"{utf8(text_col)} AS bytes")
-    sample = _sampled(labelled.where("lang IS NOT NULL"), max_examples, max_languages=max_grams // 256)
+    sample = _sampled(examples, text_col, lang_col, max_examples)
     partial_counts = map_batches(sample.distinct(), count_grams, "lang string, gram bigint, n bigint")
     counts, _ = settle(partial_counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-    entries = _pruned(counts, max_grams).toArrow()
+    groups = []
+    for languages in _grouped(dict(counts.groupBy("lang").count().collect()), group_grams):
+        entries = counts.where(F.col("lang").isin(list(languages))).toArrow()
+        by_language = (entries.filter(pc.equal(entries["lang"], language)) for language in languages)
+        trees = [ppm.ContextTree(own["gram"].to_numpy(), own["n"].to_numpy()) for own in by_language]
+        groups.append(LanguageGroup(languages, order, examples.sparkSession.sparkContext.broadcast(trees)))
     release(counts)
-    languages = tuple(sorted(pc.unique(entries["lang"]).to_pylist()))
-    by_language = (entries.filter(pc.equal(entries["lang"], language)) for language in languages)
-    trees = [ppm.ContextTree(own["gram"].to_numpy(), own["n"].to_numpy()) for own in by_language]
-    return LanguageModel(languages, order, examples.sparkSession.sparkContext.broadcast(trees))
+    return LanguageModel(tuple(groups))
 
 
 def identify_languages(
     docs: DataFrame, model: LanguageModel, *, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The id and the fields of ``LanguageModel.predict`` for every row.
+    """The id and the fields of ``LanguageModel.with_prediction`` for every row.
 
     Only the text decides; other columns are ignored. Repeated rows and null ids are treated like any
     other, long texts are coded in steps of bounded size, and an empty table gives an empty result.
     """
-    rows = spread(docs.select(identifier(id_col), identifier(text_col)), id_col)
-    return rows.select(identifier(id_col), model.predict(text_col).alias("found")).select(identifier(id_col), "found.*")
+    rows = spread(docs.selectExpr(f"{identifier(id_col)} AS id", f"{identifier(text_col)} AS text"), "id")
+    return model.with_prediction(rows, "text").selectExpr(f"id AS {identifier(id_col)}", "found.*")
 
 
-def _sampled(labelled: DataFrame, max_examples: int, max_languages: int) -> DataFrame:
-    sizes = labelled.groupBy("lang").count().limit(max_languages + 1).collect()
-    if len(sizes) > max_languages:
-        raise ValueError(f"max_grams leaves room for {max_languages} languages only")
-    rate = F.lit(1.0)
-    for language, n_rows in sizes:
-        if n_rows > max_examples:
-            rate = F.when(F.col("lang") == language, max_examples / n_rows).otherwise(rate)
-    return labelled.where(F.pmod(F.xxhash64("bytes"), F.lit(2**32)) < rate * 2**32)
+def usual_code_lengths(
+    unseen: DataFrame, model: LanguageModel, *, text_col: str = "text", lang_col: str = "lang", max_examples: int = 500
+) -> dict[str, float]:
+    """Per language, the bits per byte that suffice for nine in ten labelled texts which the model has not seen.
+
+    About ``max_examples`` texts of each are coded, and those that are taken for another language do not count.
+    """
+    coded = model.with_prediction(_sampled(unseen, text_col, lang_col, max_examples).distinct(), "string(bytes)")
+    usual = F.expr("percentile(if(found.lang_pred = lang, found.bits_per_byte, NULL), 0.9) AS usual")
+    return dict(coded.groupBy("lang").agg(usual).dropna().collect())
+
+
+def keep_known_languages(
+    docs: DataFrame,
+    model: LanguageModel,
+    usual: Mapping[str, float],
+    *,
+    text_col: str = "text",
+    min_score: float = 0.65,
+) -> DataFrame:
+    """The rows, unchanged, whose whole text is clearly in one of the model's languages.
+
+    The posterior only compares those with each other, so a foreign text can have a high one. The text must
+    also code about as briefly as is ``usual`` for its language or, if that is unknown, shrink at all. Texts
+    that are null or have no letter go; repeated rows and all other columns stay as they are.
+    """
+    limits = F.lit([UNUSUAL_FACTOR * bits for bits in usual.values()]).cast("array<double>")
+    limit = F.try_element_at(F.map_from_arrays(F.lit(list(usual)).cast("array<string>"), limits), "found.lang_pred")
+    text = f"row.{identifier(text_col)}"
+    excess_bits = (F.col("found.bits_per_byte") - F.coalesce(limit, F.lit(8.0))) * F.octet_length(text)
+    coded = model.with_prediction(docs.select(F.struct("*").alias("row")), text)
+    return coded.where((F.col("found.score") >= min_score) & (excess_bits <= SPARE_BITS)).select("row.*")
+
+
+def _sampled(examples: DataFrame, text_col: str, lang_col: str, max_examples: int) -> DataFrame:
+    """``lang`` and ``bytes`` of about ``max_examples`` labelled rows per language, picked by the hash of their text."""
+    labelled = examples.selectExpr(f"string({identifier(lang_col)}) AS lang", f"{utf8(text_col)} AS bytes")
+    labelled = labelled.where("lang IS NOT NULL")
+    large, measures = settle(labelled.groupBy("lang").count().where(f"count > {max_examples}"))
+    is_picked = f"count IS NULL OR pmod(xxhash64(bytes), {2**32}) < {max_examples} / count * {2**32}"
+    return attach(labelled, large, ["lang"], measures["n_rows"], "left").where(is_picked).drop("count")
+
+
+def _grouped(n_grams: Mapping[str, int], group_grams: int) -> Iterator[tuple[str, ...]]:
+    """Cut the languages, in alphabetical order, into at least one group."""
+    group, size = [], 0
+    for language in sorted(n_grams):
+        if group and size + n_grams[language] > group_grams:
+            yield tuple(group)
+            group, size = [], 0
+        group.append(language)
+        size += n_grams[language]
+    yield tuple(group)
 
 
 def _longest_gram_counts(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -115,24 +192,6 @@ def _longest_gram_counts(texts: pa.Array, order: int) -> tuple[np.ndarray, np.nd
     return grams, counts
 
 
-def _pruned(counts: DataFrame, max_grams: int) -> DataFrame:
-    """Keep each language's single bytes, and its other grams from the lowest power of two that fits its share.
-
-    No gram is more frequent than its shortened form, so what remains is still a tree.
-    """
-    has_context = F.col("gram") >= 1 << 16
-    magnitude = F.length(F.bin("n"))
-    histogram = counts.groupBy("lang", magnitude.alias("magnitude")).agg(F.count_if(has_context)).collect()
-    languages = {row.lang for row in histogram}
-    room = {language: max_grams // len(languages) - 256 for language in languages}
-    too_rare = F.lit(False)
-    for language, level, n_grams in sorted(histogram, key=lambda row: -row.magnitude):
-        if 0 <= room[language] < n_grams:
-            too_rare |= (F.col("lang") == language) & (magnitude <= level)
-        room[language] -= n_grams
-    return counts.where(~(has_context & too_rare))
-
-
 def _code_lengths(data: np.ndarray, offsets: np.ndarray, trees: list[ppm.ContextTree], order: int) -> np.ndarray:
     """The bits of each text (columns) in each language (rows). A gram is looked up once per step."""
     bits = np.zeros((len(trees), len(offsets) - 1))

@@ -139,8 +139,8 @@ def _ranked(texts: DataFrame, block: ItemBlock, k: int, scoring: Bm25) -> DataFr
     ship_library(spark)
     shared = spark.sparkContext.broadcast(block)
     all_bags, corpus = settle(_bags(texts, shared), n_docs="count_if(n_terms > 0)", n_terms="greatest(sum(n_terms), 1)")
-    relative_length = f"({scoring.b_percent * corpus['n_docs']}BD * n_terms) div {corpus['n_terms']}L"
-    bags = all_bags.where("length(bag) > 0").selectExpr("id", "bag", f"{100 - scoring.b_percent} + {relative_length} AS m")
+    m = f"{100 - scoring.b_percent} + ({scoring.b_percent * corpus['n_docs']}BD * n_terms) div {corpus['n_terms']}L"
+    bags = all_bags.where("length(bag) > 0").selectExpr("id", "bag", f"{m} AS m")
     weights = spark.sparkContext.broadcast(_term_weights(bags, len(block.vocabulary), corpus["n_docs"]))
 
     def score_classes(batches: Batches) -> Batches:
@@ -200,7 +200,8 @@ def _term_weights(bags: DataFrame, n_known: int, n_docs: int) -> np.ndarray:
         yield pa.record_batch({"term": np.flatnonzero(counts), "df": counts[counts > 0]})
 
     weight = F.expr(f"floor(1000 * ln({2 * n_docs + 2}D / (2 * sum(df) + 1))) AS weight")
-    held = map_batches(bags.select("bag"), count_holders, "term bigint, df bigint").groupBy("term").agg(weight).toArrow()
+    counted = map_batches(bags.select("bag"), count_holders, "term bigint, df bigint")
+    held = counted.groupBy("term").agg(weight).toArrow()
     weights = np.zeros(n_known, np.int64)
     weights[held["term"].to_numpy()] = held["weight"].to_numpy()
     return weights

@@ -58,7 +58,7 @@ def minhash_duplicates(
     if not 0 < min_percent <= 100 or shingle_words < 1:
         raise ValueError("min_percent must be above 0 and at most 100, and shingle_words positive")
     if (miss_chance := hashing.miss_chance(min_percent / 100)) > _TOLERABLE_MISS_CHANCE:
-        logger.warning("%.1f%% of the links at the threshold will be missed; use more, smaller bands", 100 * miss_chance)
+        logger.warning("%.1f%% of the links at the threshold will be missed; use smaller bands", 100 * miss_chance)
     texts = docs.selectExpr(f"bigint({identifier(id_col)}) AS node", f"{utf8(text_col)} AS bytes")
     texts = texts.where("node IS NOT NULL")
     signed, _ = settle(_signed(spread(texts, "node"), shingle_words, hashing))

@@ -53,38 +53,34 @@ def mix_domains(
     text_col: str = "text",
     domain_col: str | None = "source",
     total_tokens: float | None = None,
-    scarce_share: float = 1.0,
     max_rate: float = 4.0,
     trust: float = 0.95,
     evidence_words: int = 20,
     tolerance: float = 1e-3,
-    max_steps: int = 60,
     seed: int = 0,
 ) -> Mixture:
     """Fit a rate from 0 to ``max_rate`` for every document, and draw its number of copies.
 
     ``weights`` are the domains' shares of ``total_tokens``; they are scaled to sum to 1, a domain that
     is not named gets none, and by default all are equal. ``domain_col`` holds what a document claims to
-    be, which counts as described in ``domain_posteriors``. Fitting stops once no total is off, or still
+    be, which counts as described in ``domain_posteriors``. Fitting goes on until no total is off, or still
     moves, by more than ``tolerance`` of its target; targets that cannot be met are approached in least squares.
 
     The default total is all tokens of the corpus. A domain that cannot fill its share of it is scarce:
     it is asked for all it has at ``max_rate``, a warning is logged, and the others make up the shortfall
-    by their weights. A ``scarce_share`` below 1 trades size for balance: it lowers the default total just
-    so far that the scarce domains hold at most that share of the corpus's tokens.
+    by their weights.
 
     The rates have the id, ``n_tokens``, the likeliest ``domain``, all ``posteriors``, ``rate`` and
     ``n_copies``: the rate rounded up or down by a hash of id and ``seed``, so that it is right on
-    average. A document with a null or unknown domain is placed by its text. A null or empty text has no
+    average. Of equally likely domains the first by name is the likeliest. A document with a null or
+    unknown domain is placed by its text, which counts whole however long it is. A null or empty text has no
     tokens and is placed by its claim. Rows that share an id, or have none, are one document with all
     their words. Other columns are ignored. Without domains or tokens all rates stay at 1, or at
     ``max_rate`` if that is less, and an empty table gives an empty result.
     """
     shares = _shares(model.domains, weights)
-    if not 0 <= trust < 1 or max_rate <= 0:
-        raise ValueError("trust must be at least 0 and below 1, and max_rate positive")
-    if not 0 < scarce_share <= 1:
-        raise ValueError("scarce_share must be above 0 and at most 1")
+    if not 0 <= trust < 1 or max_rate <= 0 or tolerance <= 0:
+        raise ValueError("trust must be at least 0 and below 1, and max_rate and tolerance positive")
     claimed = docs.selectExpr(
         f"{identifier(id_col)} AS id",
         f"string({identifier(domain_col) if domain_col else 'NULL'}) AS declared",
@@ -93,10 +89,10 @@ def mix_domains(
     members = domain_posteriors(claimed, model, trust, evidence_words)
     state, supply = _with_rates(members, "1D", "1D", len(shares))
     if total_tokens is None:
-        targets = _default_targets(supply, shares, max_rate, scarce_share)
+        targets = _default_targets(supply, shares, max_rate)
     else:
         targets = [share * total_tokens for share in shares]
-    state, expected, n_steps = _descend(state, supply, targets, max_rate, tolerance, max_steps)
+    state, expected, n_steps = _descend(state, supply, targets, max_rate, tolerance)
 
     names = f"CAST(array({strings(model.domains)}) AS array<string>)"
     draw = f"shiftrightunsigned(xxhash64(id, {int(seed)}L), 11) / {double(2**53)}"
@@ -119,7 +115,7 @@ def _shares(domains: Sequence[str], weights: Mapping[str, float] | None) -> list
     return [weights.get(domain, 0) / sum(weights.values()) for domain in domains]
 
 
-def _default_targets(supply: list[float], shares: list[float], max_rate: float, scarce_share: float) -> list[float]:
+def _default_targets(supply: list[float], shares: list[float], max_rate: float) -> list[float]:
     """Raise all targets in proportion to their shares; a domain that runs out stays at the most it can give."""
     by_limit = sorted((max_rate * tokens / share, tokens, share) for tokens, share in zip(supply, shares) if share)
     open_shares = list(accumulate(share for *_, share in reversed(by_limit)))
@@ -127,7 +123,7 @@ def _default_targets(supply: list[float], shares: list[float], max_rate: float,
     for (limit, tokens, _), open_share in zip(by_limit, reversed(open_shares)):
         level = min(limit, (n_tokens - max_rate * scarce_tokens) / open_share)
         scarce_tokens += tokens
-        if level < limit or scarce_tokens > scarce_share * n_tokens:
+        if level < limit:
             break
     targets = [min(level * share, max_rate * tokens) for tokens, share in zip(supply, shares)]
     if n_scarce := sum(limit < level for limit, *_ in by_limit):
@@ -152,7 +148,7 @@ def _with_rates(state: DataFrame, rate: Sql, last_rate: Sql, n_domains: int) ->
 
 
 def _descend(
-    state: DataFrame, supply: list[float], targets: list[float], max_rate: float, tolerance: float, max_steps: int
+    state: DataFrame, supply: list[float], targets: list[float], max_rate: float, tolerance: float
 ) -> tuple[DataFrame, list[float], int]:
     """Projected gradient steps with Nesterov's momentum, which starts anew whenever the loss rises.
 
@@ -169,7 +165,7 @@ def _descend(
 
     totals = last_totals = supply if sum(supply) >= 1 else targets
     n_steps = streak = 0
-    while n_steps < max_steps:
+    while True:
         momentum = max(streak - 1, 0) / (streak + 2)
         ahead = [total + momentum * (total - last) for total, last in zip(totals, last_totals)]
         excess = [(total - target) / tokens for total, target, tokens in zip(ahead, targets, supply)]
@@ -179,5 +175,4 @@ def _descend(
         state, totals = _with_rates(state, f"least(greatest({moved}, 0D), {double(max_rate)})", "rate", len(supply))
         n_steps, streak = n_steps + 1, streak + 1 if loss(totals) <= loss(last_totals) else 0
         if is_near(totals, targets, 1) or (is_near(totals, last_totals, 0.1) and is_near(totals, ahead, 0.1)):
-            break
-    return state, totals, n_steps
+            return state, totals, n_steps

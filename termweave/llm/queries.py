@@ -46,19 +46,20 @@ def _in_fold(fold: int, n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds == fold
 
 
-def _held_out_for_language() -> Column:
+def held_out_for_language() -> Column:
+    """The quarter of the documents from which no language is learned."""
     return _in_fold(2, 4)
 
 
 def corpus_language_model(spark: SparkSession, data_dir: str) -> LanguageModel:
     """The languages of the documents, learned from three quarters of them."""
-    return fit_language_model(corpus_table(spark, data_dir, "documents").where(~_held_out_for_language()))
+    return fit_language_model(corpus_table(spark, data_dir, "documents").where(~held_out_for_language()))
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language; ``held_out`` marks those that took no part in training."""
     found = identify_languages(corpus_table(spark, data_dir, "documents"), corpus_language_model(spark, data_dir))
-    return found.select("doc_id", _held_out_for_language().alias("held_out"), "lang_pred", "score", "bits_per_byte")
+    return found.select("doc_id", held_out_for_language().alias("held_out"), "lang_pred", "score", "bits_per_byte")
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

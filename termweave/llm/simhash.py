@@ -52,8 +52,8 @@ def near_duplicates(
 
     Returns for every row its integer id, its ``fingerprint`` and ``component_id``, the smallest id of
     its group; other columns are ignored. A text that is null or has no word gets the fingerprint zero
-    and links like any other. Rows without an id are left out, rows that share one are in one group,
-    and an empty table gives an empty result.
+    and links like any other; a very long one is hashed whole, in steps. Rows without an id are left out,
+    rows that share one are in one group, and an empty table gives an empty result.
 
     Equal fingerprints are searched once. ``max_bucket`` bounds how many distinct ones are compared
     under one key; those of fuller buckets are searched under finer keys, so it changes no result.

@@ -81,9 +81,9 @@ class TokenStore:
         S3 or GCS). A shard is closed once it has reached ``shard_tokens``, never inside a document, and
         an index part has about ``part_keys`` keys.
 
-        A null or empty text is stored as the end id alone. Rows without an id cannot be addressed and
-        are left out; of rows that share one, the text that sorts first is stored. Other columns are
-        ignored, and an empty table gives a store that holds nothing.
+        A null or empty text is stored as the end id alone, and a very long one whole. Rows without an id
+        cannot be addressed and are left out; of rows that share one, the text that sorts first is stored.
+        Other columns are ignored, and an empty table gives a store that holds nothing.
         """
         files = Files(docs.sparkSession, path)
         if MANIFEST in files.names(path):

@@ -115,13 +115,11 @@ def fit_toxicity_model(
     k: int = 25,
     min_significance: float = 10.83,
     max_examples: int = 30_000,
-    max_terms: int = 1024,
 ) -> ToxicityModel:
     """Learn from the documents whose integer id has a label of 0 or 1 in ``labels``.
 
-    At most ``max_examples`` ids are used, picked by hash, and at most ``max_terms`` terms, those with
-    the highest G statistic of at least ``min_significance`` (by default p < 0.001). The two bound the
-    size of the model.
+    At most ``max_examples`` ids are used, picked by hash, which bounds the size of the model. Every term
+    of theirs with a G statistic of at least ``min_significance`` (by default p < 0.001) is kept.
 
     Null ids and other labels teach nothing, and an id with both labels counts as toxic. A null text
     counts as empty. Copies and most near copies with one label are one example, or every word of a much
@@ -129,7 +127,7 @@ def fit_toxicity_model(
     gets the same score.
     """
     examples, sizes = _examples(docs, labels, id_col, text_col, label_col, max_examples)
-    terms = _significant_terms(examples, sizes, min_significance, max_terms)
+    terms = _significant_terms(examples, sizes, min_significance)
     vocabulary = _Vocabulary({row.term: number for number, row in enumerate(terms)})
     vectors = _vectorized(examples, vocabulary)
     table = vectors.toArrow().sort_by("id")
@@ -220,7 +218,7 @@ def _cell_counts() -> dict[str, Sql]:
     return {f"n_{label}_{fold}": f"count_if(label = {label} AND fold = {fold})" for label, fold in cells}
 
 
-def _significant_terms(examples: DataFrame, sizes: dict[str, int], min_significance: float, max_terms: int) -> list:
+def _significant_terms(examples: DataFrame, sizes: dict[str, int], min_significance: float) -> list:
     """Rows of ``term`` and ``idfs``: its weight without each fold in turn and then with all, or 0 if not chosen."""
 
     def list_terms(batches: Batches) -> Batches:
@@ -243,11 +241,9 @@ def _significant_terms(examples: DataFrame, sizes: dict[str, int], min_significa
         in_harmless, in_toxic = (f"({' + '.join(own)})" for own in cells)
         statistics.append(_g_statistic(in_toxic, in_harmless, n_toxic, n_harmless))
         idfs.append(f"1 + ln({n_toxic + n_harmless + 1} / ({in_toxic} + {in_harmless} + 1))")
-    return (
+    return sorted(
         counted.selectExpr("term", f"array({', '.join(statistics)}) AS g", f"array({', '.join(idfs)}) AS idfs")
         .where(f"array_max(g) >= {min_significance}")
-        .orderBy(F.desc(F.array_max("g")), "term")
-        .limit(max_terms)
         .selectExpr("term", f"zip_with(g, idfs, (g, idf) -> if(g >= {min_significance}, idf, 0D)) AS idfs")
         .collect()
     )

@@ -66,8 +66,8 @@ def filter_urls(
 
     Returns the id, ``host``, ``path``, ``rule`` (null if none fits), ``verdict``, ``canonical_url`` and
     ``listed``; other columns are ignored. A URL that is null or lacks ``://`` has an empty host and
-    path, is never listed and is allowed. Of equally long rules, a blocking one wins. Repeated rows
-    and null ids are judged like any other, and either table may be empty.
+    path, is never listed and is allowed. Of equally long rules, a blocking one wins. Very long URLs,
+    repeated rows and null ids are judged like any other, and either table may be empty.
     """
     entries, measures = settle(
         with_url_parts(listed.select(F.col(identifier(url_col)).alias("url")))

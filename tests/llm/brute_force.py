@@ -128,7 +128,8 @@ def jaccard_components(rows, width, min_percent):
     groups = {key: {key} for key, _ in sets}
     for (first, one), (second, other) in combinations(sets, 2):
         n_shared = len(one & other)
-        if groups[first] is not groups[second] and 100 * n_shared >= min_percent * (len(one) + len(other) - n_shared) > 0:
+        n_either = len(one) + len(other) - n_shared
+        if groups[first] is not groups[second] and 100 * n_shared >= min_percent * n_either > 0:
             groups[first] |= groups[second]
             groups.update(dict.fromkeys(groups[second], groups[first]))
     return [(key, len(own), min(groups[key])) for key, own in sets]

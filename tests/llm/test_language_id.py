@@ -1,6 +1,7 @@
 """PPM code lengths are exact, and the shortest one names the language."""
 
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -75,9 +76,19 @@ def test_predictions_have_the_brute_force_code_lengths(spark, examples, example_
         assert row.score == pytest.approx(1 / sum(2 ** (bits[row.lang_pred] - other) for other in bits.values()))
 
 
-def test_a_sampled_and_pruned_model_stays_in_bounds_and_handles_odd_documents(example_frame, odd_docs, odd_rows):
-    model = fit_language_model(example_frame, max_examples=10, max_grams=1200)
-    assert sum(len(tree) for tree in model.trees.value) <= 1200
+def test_rare_labels_leave_the_other_trees_whole_and_groups_change_no_prediction(spark, example_frame, odd_docs):
+    rare = spark.createDataFrame([(f"word{n}", f"x{n}") for n in range(16)], "text string, lang string")
+    both = example_frame.unionByName(rare, allowMissingColumns=True)
+    models = [fit_language_model(example_frame), fit_language_model(both), fit_language_model(both, group_grams=1200)]
+    sizes = [[len(tree) for group in model.groups for tree in group.trees.value] for model in models]
+    assert sizes[0] == sizes[1][:3] and sizes[1] == sizes[2] and len(models[2].groups) >= 3
+    at_once, in_groups = (sorted(identify_languages(odd_docs, model).collect(), key=repr) for model in models[1:])
+    assert [row[:2] for row in in_groups] == [row[:2] for row in at_once]
+    assert [row.score for row in in_groups] == pytest.approx([row.score for row in at_once])
+
+
+def test_a_sampled_model_handles_odd_documents(example_frame, odd_docs, odd_rows):
+    model = fit_language_model(example_frame, max_examples=10)
     found, texts = identify_languages(odd_docs, model).collect(), dict(odd_rows)
     assert len(found) == len(odd_rows)
     for row in found:
@@ -86,8 +97,10 @@ def test_a_sampled_and_pruned_model_stays_in_bounds_and_handles_odd_documents(ex
         assert row.lang_pred == "bb" or "keit" not in (texts[row.doc_id] or "")
 
 
-def test_ties_go_to_the_first_language(spark):
-    model = fit_language_model(spark.createDataFrame([("same", "zz"), ("same", "yy")], "text string, lang string"))
+@pytest.mark.parametrize("group_grams", [1, 1000])
+def test_ties_go_to_the_first_language(spark, group_grams):
+    examples = spark.createDataFrame([("same", "zz"), ("same", "yy")], "text string, lang string")
+    model = fit_language_model(examples, group_grams=group_grams)
     assert identify_languages(text_frame(spark, [(1, "same")]), model).first()[1:3] == ("yy", 0.5)
 
 
@@ -102,3 +115,12 @@ def test_held_out_documents_are_identified(spark, corpus_dir, database):
     held_out = language_predictions(spark, corpus_dir).where("held_out").collect()
     assert len(held_out) > 200
     assert np.mean([row.lang_pred == languages[row.doc_id] for row in held_out]) >= 0.97
+
+
+def test_the_labels_of_held_out_documents_are_never_learned(spark, tmp_path):
+    is_held_out = {key: zlib.crc32(str(key).encode()) % 4 == 2 for key in range(40)}
+    rows = [(key, prose(random.Random(key), 30), "held" if held else "aa") for key, held in is_held_out.items()]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = language_predictions(spark, str(tmp_path)).collect()
+    assert {row.doc_id: row.held_out for row in found} == is_held_out and {row.lang_pred for row in found} == {"aa"}

@@ -64,16 +64,16 @@ def test_signatures_estimate_the_similarity_and_pairs_at_the_threshold_pass_both
 
 def test_odd_documents_chains_and_pairs_at_the_threshold_equal_the_brute_force(spark, odd_rows):
     chain = [(2000 - step, numbered("c", 104, first=8 * step)) for step in range(12)]
-    edges = [(3000, numbered("e", 104)), (3001, numbered("e", 84)), (3002, numbered("f", 104)), (3003, numbered("f", 83))]
-    one_id = [(4000, numbered("g", 30)), (4001, numbered("g", 30)), (4001, numbered("h", 30)), (4002, numbered("H", 30))]
+    edges = enumerate([numbered("e", 104), numbered("e", 84), numbered("f", 104), numbered("f", 83)], 3000)
+    one_id = [(key, numbered(label, 30)) for key, label in zip([4000, 4001, 4001, 4002], "gghH")]
     groups = assert_brute_force_groups(spark, [*odd_rows, *chain, *edges, *one_id], 5)
     assert [groups[key] for key in (2000, 3001, 3003, 4002)] == [1989, 3000, 3003, 4000]
 
 
 @pytest.mark.parametrize("max_bucket", [2, 1000])
 def test_a_link_is_found_although_the_centre_of_its_only_bucket_is_unlike_both_texts(spark, monkeypatch, max_bucket):
-    signed = minhash._signed
-    monkeypatch.setattr(minhash, "_signed", lambda *how: signed(*how).selectExpr("* EXCEPT (keys)", "array(1L) AS keys"))
+    signed, in_one_bucket = minhash._signed, ("* EXCEPT (keys)", "array(1L) AS keys")
+    monkeypatch.setattr(minhash, "_signed", lambda *how: signed(*how).selectExpr(*in_one_bucket))
     rows = [(key, f"{numbered('w', 78)} {numbered(f'own{key}-', 9 if key < 2 else 12)}") for key in range(40)]
     groups = assert_brute_force_groups(spark, rows, 1, max_bucket=max_bucket)
     assert len(set(groups.values())) == 39 and groups[1] == 0

@@ -51,6 +51,22 @@ def test_expected_and_drawn_tokens_meet_the_targets(docs, rows, model):
     assert list(mixture.expected_tokens.values()) == pytest.approx(targets, rel=1e-3)
 
 
+def test_posteriors_equal_naive_bayes_worked_out_word_by_word_and_a_tie_goes_to_the_first_name(spark):
+    labelled = [(0, "sun sun sea", "north"), (1, "sea fog fog", "south")]
+    texts = ["sun", "sea", "fog fog sun unheard", "sun " * 40]
+    schema = "doc_id bigint, text string, source string"
+    model = fit_domain_model(spark.createDataFrame(labelled, schema))
+    unlabelled = spark.createDataFrame([(*row, None) for row in enumerate(texts)], schema)
+    found = sorted(mix_domains(unlabelled, model).rates.collect())
+    counts = {source: Counter(text.split()) for _, text, source in labelled}
+    overall, extra = counts["north"] + counts["south"], domains.SMOOTHING_WORDS
+    for row, words in zip(found, map(str.split, texts)):
+        ratios = {name: [(2 * own[w] + extra) / (overall[w] + extra) for w in words] for name, own in counts.items()}
+        odds = {name: np.prod(each) ** min(20 / len(words), 1) for name, each in ratios.items()}
+        assert row.posteriors == pytest.approx({name: own / sum(odds.values()) for name, own in odds.items()})
+    assert [row.domain for row in found] == ["north", "north", "south", "north"]
+
+
 def test_unreachable_targets_get_the_least_squares_rates(docs, model):
     settings = {"total_tokens": 60_000, "max_rate": 1.0, "evidence_words": 1, "domain_col": None, "tolerance": 1e-2}
     rates = mix_domains(docs, model, {"aa": 1, "cc": 5}, **settings).rates.collect()

@@ -40,7 +40,8 @@ def test_suffixes_are_sorted_and_their_common_prefixes_measured(strings):
         text, found = f"\0{string}\1", suffix_array_of(string)
         order = sorted(range(len(text)), key=lambda start: text[start:])
         assert found.order.tolist() == order and found.ranks[order].tolist() == list(range(len(text)))
-        assert found.lcp.tolist() == [0, *(len(os.path.commonprefix([text[a:], text[b:]])) for a, b in pairwise(order)), 0]
+        shared = (os.path.commonprefix([text[a:], text[b:]]) for a, b in pairwise(order))
+        assert found.lcp.tolist() == [0, *map(len, shared), 0]
 
 
 def test_every_branching_square_is_found_once(strings, monkeypatch):
@@ -52,7 +53,8 @@ def test_every_branching_square_is_found_once(strings, monkeypatch):
             for i, q in product(range(len(text)), range(1, len(text)))
             if text[i : i + q] == text[i + q : i + 2 * q] and text[i] != text[i + 2 * q]
         ]
-        assert sorted(square for step in branching_squares(suffix_array_of(string)) for square in zip(*step)) == expected
+        steps = branching_squares(suffix_array_of(string))
+        assert sorted(square for step in steps for square in zip(*step)) == expected
 
 
 @pytest.mark.parametrize("string", ["a" * 50_000, fibonacci_word(21)], ids=["constant", "fibonacci"])

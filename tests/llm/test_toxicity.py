@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import zlib
 from collections import Counter
 from pathlib import Path
 
@@ -68,6 +69,17 @@ def test_unseen_texts_get_their_label_and_the_brute_force_evidence(spark, texts,
         assert (row.score >= 0.5) == (row.doc_id % 4 == 0)
 
 
+def test_every_one_of_very_many_insults_is_learned(spark):
+    def tirade(key, number):
+        return key, f"own{key} " + f"insult{number} " * 3
+
+    examples = [*(tirade(key, key % 1500) for key in range(18_000)), *((-key, f"own{key}") for key in range(1, 24_000))]
+    labels = label_frame(spark, [(key, int(key >= 0)) for key, _ in examples])
+    learned = fit_toxicity_model(text_frame(spark, examples), labels, max_examples=50_000)
+    scores = score_toxicity(text_frame(spark, [tirade(99_000 + number, number) for number in range(1500)]), learned)
+    assert len(learned.idf) == scores.where("score >= 0.5").count() == 1500
+
+
 def test_odd_documents_are_harmless_unless_a_tirade_ends_them(spark, odd_rows, model):
     longest = max((text or "" for _, text in odd_rows), key=len)
     found = score_toxicity(text_frame(spark, [*odd_rows, (999, longest + " ZORP, Snarf!" * 25)]), model).collect()
@@ -90,3 +102,5 @@ def test_held_out_documents_get_accurate_and_calibrated_scores(spark):
     assert np.mean([row.predicted for row in rows if row.toxic]) >= 0.85
     assert np.mean([row.predicted for row in rows if not row.toxic]) <= 0.01
     assert np.mean([(row.score - row.toxic) ** 2 for row in rows]) <= 0.02
+    assert all(zlib.crc32(str(row.doc_id).encode()) % 5 == 0 for row in rows)
+    assert not {row.doc_id for row in rows} & {example.example_id for row in rows for example in row.evidence}

@@ -2,7 +2,7 @@
 
 import pytest
 
-from termweave.llm.queries import URL_RULES
+from termweave.llm.queries import URL_RULES, url_verdicts
 from termweave.llm.url_filter import UrlRule, filter_urls
 from tests.llm.corpus import with_clashing_columns
 
@@ -59,3 +59,11 @@ def test_either_table_may_be_empty_and_blocking_wins_a_tie(spark):
 def test_a_rule_allows_or_blocks():
     with pytest.raises(ValueError, match="'allow' or 'block'"):
         UrlRule("deny", "example.com")
+
+
+def test_the_query_judges_every_page_by_the_rules_and_the_list_that_it_is_given(spark, tmp_path):
+    pages = spark.createDataFrame([(n, row[0]) for n, row in enumerate(JUDGED)], "page_id bigint, url string")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    listed = spark.createDataFrame([(url,) for url in LISTED], "url string")
+    found = sorted(url_verdicts(spark, str(tmp_path), listed).collect())
+    assert [row[1:5] for row in found] == [row[1:] for row in JUDGED]
