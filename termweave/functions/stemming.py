@@ -142,8 +142,8 @@ _FRENCH_STEPS = [
     [_Rule("atA icC icT", "D", _IN_R2), _Rule("icC icT", "iqUD")],
     _WithinRv([
         _Rule(
-            """îmes ît îtes i ie ies ir ira irai iraIent irais irait iras irent irez iriez irions irons iront is issaIent
-            issais issait issant issante issantes issants isse issent isses issez issiez issions issons it""",
+            """îmes ît îtes i ie ies ir ira irai iraIent irais irait iras irent irez iriez irions irons iront is
+            issaIent issais issait issant issante issantes issants isse issent isses issez issiez issions issons it""",
             "D",
             f"{_LETTER_BEFORE_IN_RV} AND {_after(f'[^{_FRENCH_VOWELS}H]')}",
         ),
@@ -164,8 +164,12 @@ _FRENCH_RESIDUE = _WithinRv([
 
 _SPANISH_VOWELS = "aeiouáéíóúü"
 _SPANISH_PRONOUNS = "me se sela selo selas selos la le lo las les los nos".split()
+# The verb endings that a pronoun may follow, as patterns, and what is left of them.
+_SPANISH_HOSTS = {"i[ée]ndo": "iendo", "[áa]ndo": "ando", "[áa]r": "ar", "[ée]r": "er", "[íi]r": "ir"}
 _SPANISH_FUTURES = " ".join(
-    infinitive + ending for infinitive in ("ar", "er", "ir") for ending in "ían ías án ás íais ía éis íamos emos á é".split()
+    infinitive + ending
+    for infinitive in ("ar", "er", "ir")
+    for ending in "ían ías án ás íais ía éis íamos emos á é".split()
 )
 # Steps 1 and 2. A capital ends a word that has lost a suffix, as in French.
 _SPANISH_MARKS = "ACDGMNT"
@@ -256,12 +260,12 @@ def french(word: Sql) -> Sql:
 
 
 def spanish(word: Sql) -> Sql:
-    """The Spanish stem of a word. A pronoun is first taken off an infinitive or gerund whose ending lies in RV."""
+    """The Spanish stem of a word. A pronoun is first taken off a verb ending in RV, whose start ! marks."""
     vowel, other = f"[{_SPANISH_VOWELS}]", f"[^{_SPANISH_VOWELS}]"
     pronoun = f"(?:{'|'.join(_SPANISH_PRONOUNS)})$"
-    verb_forms = {"i[ée]ndo": "iendo", "[áa]ndo": "ando", "[áa]r": "ar", "[ée]r": "er", "[íi]r": "ir", "(?<=u!?)yendo": "yendo"}
-    split_at_rv = "concat(left(word, rv), '!', substring(word, rv + 1))"
-    bare = _replaced(split_at_rv, {f"(!.*){form}{pronoun}": f"$1{plain}" for form, plain in verb_forms.items()} | {"!": ""})
+    hosts = _SPANISH_HOSTS | {"(?<=u!?)yendo": "yendo"}
+    detached = {f"(!.*){host}{pronoun}": f"$1{plain}" for host, plain in hosts.items()}
+    bare = _replaced("concat(left(word, rv), '!', substring(word, rv + 1))", detached | {"!": ""})
     shortened = _replaced(_stepped(bare, _SPANISH_STEPS), {f"(?<=g)uG|[{_SPANISH_MARKS}]": ""})
     regions = _regions(_SPANISH_VOWELS, f".{other}+{vowel}|{vowel}{vowel}+{other}|{other}{vowel}.")
     return f"translate({let({'word': word} | regions, _stepped(shortened, [_SPANISH_RESIDUE]))}, 'áéíóú', 'aeiou')"

@@ -47,7 +47,8 @@ def language_spec(spark: SparkSession, data_dir: str, lang: str, plain: IndexSpe
     if lang in STOP_WORDS:
         listed = spark.range(0, 1, 1, 1).select(F.explode(F.lit(STOP_WORDS[lang])).alias("word"))
     else:
-        listed = read_table(spark, data_dir, "dictionary_words").where(F.col("dictionary") == lang).where("kind = 'stop'")
+        entries = read_table(spark, data_dir, "dictionary_words")
+        listed = entries.where(F.col("dictionary") == lang).where("kind = 'stop'")
     return replace(plain, analyzer=DOCUMENT_LANGUAGES[lang], dictionary=stop_list(listed, DOCUMENT_LANGUAGES[lang]))
 
 
@@ -145,9 +146,15 @@ def index_multilingual_corpus(spark: SparkSession, data_dir: str, out_dir: str |
     def stored_vectors(name: str) -> DataFrame:
         spec = language_spec(spark, data_dir, name, DOCUMENTS) if name in DOCUMENT_LANGUAGES else DOCUMENTS
         rows = table_at(spark, f"documents_{name}", out_dir).create(documents.where(analyzer == name), spec).rows()
-        return rows.select("doc_id", F.lit(name).alias("analyzer"), F.expr(f"{printed('search_vector')} AS search_vector"))
+        return rows.selectExpr("doc_id", f"'{name}' AS analyzer", f"{printed('search_vector')} AS search_vector")
 
     return reduce(DataFrame.union, for_each(spark, [*DOCUMENT_LANGUAGES, DOCUMENTS.analyzer], stored_vectors))
 
 
-JOBS = (stem_vocabulary, stemming_gain, search_articles_by_language, search_custom_dictionary, index_multilingual_corpus)
+JOBS = (
+    stem_vocabulary,
+    stemming_gain,
+    search_articles_by_language,
+    search_custom_dictionary,
+    index_multilingual_corpus,
+)

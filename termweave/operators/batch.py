@@ -50,7 +50,8 @@ def parsed(
     the form that ranks, ``all_terms`` to both. With a dictionary or a stemmer, a column ``identity``
     must tell the queries apart. With ``any_word`` a text is no more than its words, and has no prefix.
     """
-    web_form, prefix_form = query_forms.web_form("query_text", analyzer), query_forms.prefix_form("query_text", analyzer)
+    web_form = query_forms.web_form("query_text", analyzer)
+    prefix_form = query_forms.prefix_form("query_text", analyzer)
     if any_word:
         web_form, prefix_form, short_length = query_forms.any_word_form("query_text", analyzer), _NO_FORM, 0
     forms = queries.selectExpr("*", f"{query_forms.route('query_text', short_length)} AS route").selectExpr(
@@ -154,13 +155,15 @@ class QueryBatch:
         return cls(requests, searches, tuple(scope), tuple(options), **measures, texts=texts)
 
     def _with_parsed_text(self, variants: DataFrame) -> DataFrame:
-        """Give searches whose ``identity`` has further options the parsed columns and, as ``text_no``, the number of one."""
+        """Add to searches with further options what has been parsed here, and its number as ``text_no``."""
         names = ", ".join(f"identity.{identifier(name)}" for name in dict.fromkeys(("query_text", *self.scope)))
         known = self.searches.selectExpr(
             "identity AS text", "search_no AS text_no", "query_text", "trigram_text", *PARSED_COLUMNS
         )
         keyed = variants.selectExpr("*", f"struct({names}) AS text")
-        return lookup_join(keyed, self.per_search(known), ["text"], 0 if self.is_small else self.most_requests).drop("text")
+        if self.is_small:
+            return keyed.join(F.broadcast(known), "text").drop("text")
+        return lookup_join(keyed, known, ["text"], self.most_requests).drop("text")
 
     @property
     def by_text(self) -> QueryBatch:

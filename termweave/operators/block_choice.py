@@ -78,11 +78,12 @@ def _bounds(goal: TopGoal) -> dict[str, Sql]:
     most = f"(if(bool_or(conjunctive), {by_proximity}, sum(best_value * part) * {double(max(scales))}) + 1e-12D)"
     least = f"(max(best_value * part) * {double(min(scales))})"
     reach = standing(goal.score(most), "min(first_key)")
+    sure = standing(goal.score(least), "max_by(best_key, best_value * part)")
     per_place = f"if(any_term, {SURE_BLOCKS_PER_PLACE}, {LIKELY_BLOCKS_PER_PLACE})"
     may_defer = f"{goal.is_ranked} AND NOT is_counted AND depth <= {MAX_PARTIAL_LIMIT // SURE_BLOCKS_PER_PLACE}"
     return {
         "reach": reach,
-        "promise": f"if(bool_or(any_term), {standing(goal.score(least), 'max_by(best_key, best_value * part)')}, {reach})",
+        "promise": f"if(bool_or(any_term), {sure}, {reach})",
         "n_first": f"max(if({may_defer}, least(depth * {per_place}, {MAX_PARTIAL_LIMIT}), NULL))",
     }
 

@@ -212,8 +212,9 @@ class _TextPass:
             pairs = with_proximity(pairs, self.weights).withColumn("frequency", F.expr("frequency + proximity"))
         elif self.settings:
             is_settled = "is_certain AND (NOT conjunctive OR n_found < 2)" if self.weights else "false"
-        depth, rank = f"if({is_settled}, depth, NULL)", f"if({is_settled}, {self._normalized('frequency')}, NULL)"
-        return pairs.selectExpr(*_PAIR, "share", "is_certain", "may_complete", f"{depth} AS depth", f"{rank} AS text_rank")
+        rank = self._normalized("frequency")
+        known = f"if({is_settled}, depth, NULL) AS depth", f"if({is_settled}, {rank}, NULL) AS text_rank"
+        return pairs.selectExpr(*_PAIR, "share", "is_certain", "may_complete", *known)
 
     def _normalized(self, rank: Sql) -> Sql:
         return ranking.saturated(rank) if self.settings and self.settings.rank_normalization else rank

@@ -63,12 +63,13 @@ def accepted(pairs: DataFrame, index: Index, batch: QueryBatch, accept: Column |
     own = [column for column in ("search_no", "depth") if column in pairs.columns]
     options = (f"identity.{identifier(option)}" for option in batch.options)
     askers = batch.searches.selectExpr(f"{batch.text_no} AS _text_no", f"struct({', '.join(own)}) AS _asker", *options)
-    packed = pairs.selectExpr("search_no AS _text_no", "row_key", "struct(*) AS hit").join(index.keyed_rows("*"), "row_key")
+    packed = pairs.selectExpr("search_no AS _text_no", "row_key", "struct(*) AS hit")
+    beside_rows = packed.join(index.keyed_rows("*"), "row_key")
     if batch.is_small:
-        joined = packed.join(F.broadcast(askers), "_text_no")
+        joined = beside_rows.join(F.broadcast(askers), "_text_no")
     else:
-        joined = salted_join(askers, packed, ["_text_no"], ["_asker"])
-    return joined.where(accept).selectExpr("_asker.*", *(f"hit.{column}" for column in pairs.columns if column not in own))
+        joined = salted_join(askers, beside_rows, ["_text_no"], ["_asker"])
+    return joined.where(accept).selectExpr("_asker.*", *(f"hit.{name}" for name in pairs.columns if name not in own))
 
 
 def _valued(index: Index, met: DataFrame, weights: Sequence[float] | None) -> DataFrame:

@@ -15,7 +15,14 @@ from functools import cached_property
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from termweave.functions.query_forms import any_term_will_do, bare, distinct_terms, is_prefix, prefix_of, without_negations
+from termweave.functions.query_forms import (
+    any_term_will_do,
+    bare,
+    distinct_terms,
+    is_prefix,
+    prefix_of,
+    without_negations,
+)
 from termweave.functions.sql import Sql, let, never_null, string, strings
 from termweave.operators.batch import IS_WORDY, NAMED_PER_GROUP, QueryBatch
 from termweave.operators.filters import spelled_out
@@ -110,8 +117,8 @@ def _truth_table(form: Sql, named: Sql) -> Sql:
 
 def _with_supersets(truth: Sql) -> Sql:
     """The table that is true for every line which contains a true one: some row with only those terms could match."""
-    lacking = f"lines & ~array({', '.join(_VARIABLE_TABLES)})[v]"
-    return never_null(f"aggregate(sequence(0, 5), {truth}, (lines, v) -> lines | shiftleft({lacking}, shiftleft(1, v)))")
+    with_variable = f"shiftleft(lines & ~array({', '.join(_VARIABLE_TABLES)})[v], shiftleft(1, v))"
+    return never_null(f"aggregate(sequence(0, {_TERM_VARIABLES}), {truth}, (lines, v) -> lines | {with_variable})")
 
 
 def _probe_rows(batch: QueryBatch, form: Sql) -> DataFrame:

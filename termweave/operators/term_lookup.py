@@ -100,13 +100,14 @@ class ChosenLists:
     @property
     def _unclustered_scope(self) -> dict[str, str]:
         """The scope keys that the dictionary could not apply, with their columns."""
-        batch = self.probes.batch
-        return {key: column for key, column in zip(batch.scope_keys, batch.scope) if column != self.index.spec.cluster_by}
+        scope = zip(self.probes.batch.scope_keys, self.probes.batch.scope)
+        return {key: column for key, column in scope if column != self.index.spec.cluster_by}
 
     def _entries(self, postings: Postings, buckets: Sequence[int] | None) -> DataFrame:
         scope = (f"{identifier(column)} AS own_{key}" for key, column in self._unclustered_scope.items())
         layer = (self.index.layered or self.index).layer
-        return self.probes.on_their_pages(postings.entries(buckets).selectExpr("row_key", *layer, *scope, *LIST, "occurrences"))
+        entries = postings.entries(buckets).selectExpr("row_key", *layer, *scope, *LIST, "occurrences")
+        return self.probes.on_their_pages(entries)
 
     def _broadcast_to_files(self, lists: DataFrame) -> DataFrame:
         parts = [
@@ -128,7 +129,7 @@ class ChosenLists:
 
 
 def dictionary_for(index: Index, probes: Probes) -> DataFrame:
-    """The lists of all segments, from the files that the probes may need. A cluster column that is a scope is its key."""
+    """The lists of all segments that the probes may need, with the cluster column if it is a scope key."""
     scope_keys, cluster_by = dict(zip(probes.batch.scope, probes.batch.scope_keys)), index.spec.cluster_by
     parts = [postings.dictionary(probes.words) for postings in index.postings]
     if cluster_by in scope_keys:

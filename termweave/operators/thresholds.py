@@ -28,7 +28,8 @@ def with_ceiling(hits: DataFrame, index: Index, batch: QueryBatch, threshold: fl
     n_asked = f"size({trigram_set('trigram_text')}) AS n_asked"
     sized = batch.with_both_sides(hits, index.sizes.select("row_key", "n_trigrams"), n_asked)
     ceiling = f"coalesce(similarity, least(n_asked / greatest(n_trigrams, 1), {double(threshold)}))"
-    return sized.selectExpr(*hits.drop("similarity").columns, "similarity IS NOT NULL AS is_similar", f"{ceiling} AS ceiling")
+    kept = [column for column in hits.columns if column != "similarity"]
+    return sized.selectExpr(*kept, "similarity IS NOT NULL AS is_similar", f"{ceiling} AS ceiling")
 
 
 def measured_leaders(

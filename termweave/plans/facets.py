@@ -43,7 +43,8 @@ def facet_counts(
         raise ValueError("name at least one facet")
     if not isinstance(facets, Mapping):
         facets = {column: identifier(column) for column in facets}
-    requests, spec, settings = as_requests(index, queries, _OWN_COLUMNS), index.spec, settings.override(**index.overrides)
+    requests = as_requests(index, queries, _OWN_COLUMNS)
+    spec, settings = index.spec, settings.override(**index.overrides)
     parse = partial(QueryBatch.of, requests, spec.analyzer, settings.short_length, dictionary=spec.dictionary)
     index, batch = together(requests.sparkSession, index.where(*where).materialized, parse)
     rows, numbers = _numbered_rows(index, facets)

@@ -1,7 +1,7 @@
 """Bucketed Parquet folders. Spark knows of buckets only through its catalog, so each use borrows a name there."""
 
 import uuid
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from termweave.functions.sql import string
 
 
-def write_buckets(rows: DataFrame, folder: str, keys: Sequence[str], n_buckets: int, options: Mapping[str, str]) -> None:
+def write_buckets(rows: DataFrame, folder: str, keys: Sequence[str], n_buckets: int, **options: str) -> None:
     """Write one file per bucket, sorted by the keys."""
     with _external_table(rows.sparkSession) as name:
         writer = rows.repartition(n_buckets, *keys).write.bucketBy(n_buckets, *keys).sortBy(*keys)

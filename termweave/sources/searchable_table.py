@@ -211,12 +211,13 @@ class SearchableTable:
         folding = folding | {"n_done": folding["n_done"] + 1, "n_rows": folding["n_rows"] + n_rows}
         is_over = folding["n_done"] > len(folding["bounds"])
         gone = set(folding["outgoing"]) if is_over else set()
+        older = {*folding["outgoing"], *old.patches} - gone
         self._manifest.commit(
             state,
             segments=[each for each in (*old.names, name) if each not in gone],
             history=[each for each in (*old.history, name) if each not in gone],
             patches={each: n_keys for each, n_keys in old.patches.items() if each not in gone},
-            hidden={each: _joined(old.hidden.get(each, []), keys) for each in {*folding["outgoing"], *old.patches} - gone},
+            hidden={each: _joined(old.hidden.get(each, []), keys) for each in older},
             n_rows=folding["n_rows"] if is_over else state["n_rows"],
             folding=None if is_over else folding,
         )

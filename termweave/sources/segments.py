@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import sys
 from bisect import bisect_left
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache, partial, reduce
 from itertools import pairwise
@@ -159,7 +159,7 @@ class Segments:
         together(self.spark, *jobs)
         return name, counted.get["n_rows"]
 
-    def _index_jobs(self, name: str, n_rows: int, n_entries: int) -> list:
+    def _index_jobs(self, name: str, n_rows: int, n_entries: int) -> list[Callable[[], None]]:
         """The jobs that derive a segment's other folders from its written rows."""
         files, folder, stored = Files(self.spark, self.folder), f"{self.folder}/{name}", self._read("rows", [name])
         fewest, most = (ceil(n_entries / size) for size in reversed(ENTRIES_PER_BUCKET))
@@ -179,7 +179,9 @@ class Segments:
             texts = keyed(stored, self.spec, "search_text")
             sorted_trigram_entries(texts, with_sizes=True).write.parquet(f"{folder}/trigrams")
 
-        write_terms = partial(write_buckets, entries, files.qualified(f"{folder}/terms"), LIST, n_buckets, ENTRY_OPTIONS)
+        def write_terms() -> None:
+            write_buckets(entries, files.qualified(f"{folder}/terms"), LIST, n_buckets, **ENTRY_OPTIONS)
+
         return [write_dictionary, write_terms, write_trigrams]
 
     def _current_rows(self, names: Sequence[str]) -> DataFrame:
@@ -201,8 +203,9 @@ class Segments:
         return reduce(DataFrame.unionByName, layers)
 
     def _read(self, part: str, names: Sequence[str]) -> DataFrame:
-        whole = [f"{self.folder}/{name}/{part}" for name in names if name not in self.hidden]
-        others = [self._shown(self._scan(part, f"{self.folder}/{n}/{part}"), part, n) for n in names if n in self.hidden]
+        paths = {name: f"{self.folder}/{name}/{part}" for name in names}
+        whole = [paths[name] for name in names if name not in self.hidden]
+        others = [self._shown(self._scan(part, paths[name]), part, name) for name in names if name in self.hidden]
         return reduce(DataFrame.union, [self._scan(part, *whole), *others] if whole or not others else others)
 
     def _scan(self, part: str, *paths: str) -> DataFrame:

@@ -27,7 +27,8 @@ FRENCH_VERBS = """ions é ée ées és èrent er era erai eraIent erais erait er
 SPANISH_PRONOUNS = "me se sela selo selas selos la le lo las les los nos".split()
 # Each suffix with what replaces it and what may go with it.
 SPANISH_STANDARD = {
-    **{suffix + s: ("", []) for suffix in "anza ico ica ismo able ible ista oso osa amiento imiento".split() for s in ("", "s")},
+    **dict.fromkeys("anza ico ica ismo able ible ista oso osa amiento imiento".split(), ("", [])),
+    **dict.fromkeys("anzas icos icas ismos ables ibles istas osos osas amientos imientos".split(), ("", [])),
     **dict.fromkeys("adora ador ación adoras adores aciones ante antes ancia ancias".split(), ("", ["ic"])),
     **dict.fromkeys(["logía", "logías"], ("log", [])),
     **dict.fromkeys(["ución", "uciones"], ("u", [])),
@@ -193,7 +194,8 @@ def french(word):
     vowels, at = set("aeiouyâàëéêèïîôûù"), 0
     while at < len(word):
         here, following, after = word[at], word[at + 1 : at + 2], word[at + 2 : at + 3]
-        if (here in vowels and (following == "y" or (following in ("u", "i") and after in vowels))) or here + following == "qu":
+        glides = following == "y" or (following in ("u", "i") and after in vowels)
+        if (here in vowels and glides) or here + following == "qu":
             word = word[: at + 1] + following.upper() + word[at + 2 :]
         elif here in "ëï" or (here == "y" and following in vowels):
             word = word[:at] + {"ë": "He", "ï": "Hi", "y": "Y"}[here] + word[at + 1 :]

@@ -34,7 +34,8 @@ def rows():
 @pytest.fixture(scope="module")
 def index(spark, rows, tmp_path_factory):
     frame = spark.createDataFrame(rows, "id bigint, name string, title string, body string, shelf string")
-    return SearchableTable(spark, str(tmp_path_factory.mktemp("lanterns"))).create(frame, IndexSpec("id", WEIGHTS)).index()
+    table = SearchableTable(spark, str(tmp_path_factory.mktemp("lanterns")))
+    return table.create(frame, IndexSpec("id", WEIGHTS)).index()
 
 
 def test_each_text_is_matched_once_for_all_filters(spark, odd_dir, monkeypatch):
@@ -57,7 +58,8 @@ def test_only_accepted_rows_are_ranked_and_only_their_pages_written(spark, rows,
     monkeypatch.setattr(workspace, "_written_to", written := {})
     rankings = recorded(monkeypatch, fulltext, "with_proximity")
     requests = spark.range(10).selectExpr("'lantern' AS query_text", "id AS remainder")
-    results = search(index, requests, paging=Paging(3, total_count=True), options=["remainder"], accept="id % 100 = remainder")
+    paging = Paging(3, total_count=True)
+    results = search(index, requests, paging=paging, options=["remainder"], accept="id % 100 = remainder")
     passing = {n: [row["id"] for row in rows if row["id"] >= 0 and row["id"] % 100 == n] for n in range(10)}
     expected = [(n, key, len(keys)) for n, keys in passing.items() for key in keys[:3]]
     assert_same_rows(results.hits().select("remainder", "id", "total").collect(), expected)
@@ -66,11 +68,12 @@ def test_only_accepted_rows_are_ranked_and_only_their_pages_written(spark, rows,
 
 
 @pytest.mark.parametrize("measure", ["similarity", "word_similarity"])
-def test_a_hybrid_page_measures_few_of_many_tied_hits_and_still_counts_them_all(spark, rows, index, monkeypatch, measure):
+def test_a_hybrid_page_measures_few_of_many_tied_hits_and_counts_all(spark, rows, index, monkeypatch, measure):
     measured, texts = recorded(monkeypatch, thresholds, "with_similarity"), ["lantern", "lant", "-zzzzzzzz"]
     changed = {"query_strategy": "hybrid", "prefix_fast_path": False, "trigram_function": measure}
     hits = search(index, queries_of(spark, *texts), Settings(**changed), paging=Paging(10, total_count=True)).hits()
-    answers = {text: engine.answer(text, engine.docs(rows, "id", WEIGHTS), engine.Config(**changed))[1] for text in texts}
+    corpus = engine.docs(rows, "id", WEIGHTS)
+    answers = {text: engine.answer(text, corpus, engine.Config(**changed))[1] for text in texts}
     expected = [(text, n, hit.key, hit.score, 2000) for text in texts for n, hit in enumerate(answers[text][:10], 1)]
     assert_same_rows(hits.select("query_text", "place", "id", "score", "total").collect(), expected)
     per_search = Counter(row.search_no for pairs, *_ in measured for row in pairs.collect())
