@@ -60,6 +60,11 @@ def least_shared(size: Sql, part: float) -> Sql:
     return f"int(ceil({size} * {double(part)} - 1e-9))"
 
 
+def least_overlap(size_a: Sql, size_b: Sql, threshold: float) -> Sql:
+    """The fewest trigrams that two sets of these sizes must share for their ``jaccard`` to reach a threshold."""
+    return least_shared(f"({size_a} + {size_b})", threshold / (1 + threshold))
+
+
 def best_extent(row_set: Sql, query_trigrams: Sql, whole_words: bool) -> Sql:
     """The highest similarity between a row's ``fingerprints`` and any stretch of the query's trigram list.
 

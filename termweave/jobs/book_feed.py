@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from termweave.functions.json_members import as_string, is_string_or_null, members
 from termweave.functions.vectors import search_text
-from termweave.jobs.corpora import SHOP, live_books, output, stored_table
+from termweave.jobs.corpora import SHOP, live_books, output, stored_table, stored_trigram_order
 from termweave.operators.changes import latest_per_key
 from termweave.operators.joins import spread
 from termweave.operators.similarity_join import similar_within
@@ -72,7 +72,7 @@ def load_book_feed(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     )
 
 
-def link_feed_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_feed_to_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """For each good line with an unknown id, the live book of its shop with the nearest title and author."""
     known = read_table(spark, data_dir, "books").select("book_id")
     unknown = read_table(spark, data_dir, "book_feed").join(known, "book_id", "left_anti")
@@ -81,7 +81,7 @@ def link_feed_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = judged.where("verdict = 'ok'").drop("verdict")
     books = spread(live_books(spark, data_dir), "book_id").selectExpr("book_id", "shop_id", compared_text)
     nearest = (
-        similar_within(lines, books, SHOP, DEFAULTS.trigram_threshold)
+        similar_within(lines, books, SHOP, DEFAULTS.trigram_threshold, stored_trigram_order(spark, out_dir))
         .groupBy("line_id")
         .agg(
             F.expr("min(struct(-similarity, book_id)).book_id AS match_book_id"),

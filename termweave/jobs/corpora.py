@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termweave.operators.filters import trashed
 from termweave.operators.index import Index
+from termweave.operators.trigram_order import TrigramOrder
 from termweave.plans.paging import Paging
 from termweave.settings import DEFAULTS, IndexSpec
 from termweave.sources.result_table import ResultTable
@@ -48,6 +49,12 @@ def live_index(spark: SparkSession, data_dir: str, out_dir: str | None) -> Index
     return Index.of(live_books(spark, data_dir), BOOKS)
 
 
+def stored_trigram_order(spark: SparkSession, out_dir: str | None) -> TrigramOrder | None:
+    """The order of trigrams of the catalogue stored in ``out_dir``, if there is one."""
+    is_stored = out_dir and table_at(spark, "books", out_dir).exists
+    return table_at(spark, "books", out_dir).index().trigram_order() if is_stored else None
+
+
 def book_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """``query_id`` and ``query_text`` of the standing queries on books."""
     return read_table(spark, data_dir, "book_queries").drop("label")

@@ -7,7 +7,7 @@ from termweave.functions.sql import double, eagerly, strings
 from termweave.operators.batch import QueryBatch
 from termweave.operators.index import Backing, Index
 from termweave.operators.joins import broadcast_if_few
-from termweave.operators.trigram_lookup import asked_sets, is_crowded, overlaps, possibly_similar
+from termweave.operators.trigram_lookup import Overlap, asked_sets, is_crowded, overlaps
 from termweave.settings import Settings
 from termweave.sources.workspace import materialize_measured
 
@@ -16,53 +16,60 @@ def fuzzy_hits(index: Index, batch: QueryBatch, settings: Settings) -> DataFrame
     """``search_no``, ``row_key`` and ``similarity`` of every pair that reaches the threshold.
 
     Plain similarity follows from counting the shared index entries. For the word measures, and for
-    crowds of searches, which probe with their rarer trigrams alone, that count only bounds the value.
+    crowds of searches, which count only their rarer trigrams, that count just bounds the value.
     The pairs that could reach the threshold are then measured.
     """
     threshold, is_plain = settings.trigram_threshold, settings.trigram_function == "similarity"
-    is_counted = is_plain and not is_crowded(batch)
-    find = similar_entries if is_counted else possibly_similar if is_plain else _possibly_contained
-    possible = index.admitted(index.looked_up(lambda stored: find(_offered(stored, batch), batch, threshold)))
-    if is_counted:
-        return possible
+    wanted = Overlap(threshold, is_plain, index.trigram_order() if is_crowded(batch) else None)
+    possible = index.admitted(index.looked_up(lambda stored: overlaps(_offered(stored, batch, wanted), batch, wanted)))
+    if is_plain and not wanted.order:
+        return _from_counts(possible, threshold)
     pairs, measures = materialize_measured(possible.select("search_no", "row_key"), n_pairs="count(*)")
-    measured = with_similarity(pairs, measures["n_pairs"], index, batch, settings)
+    measured = with_similarity(pairs, measures["n_pairs"], index, batch, settings, at_least=threshold)
     return measured.where(f"similarity >= {double(threshold)}")
 
 
-def _offered(index: Index, batch: QueryBatch) -> DataFrame:
+def _offered(index: Index, batch: QueryBatch, wanted: Overlap) -> DataFrame:
     """The trigram entries; a tiny batch reads only the pages that hold its own."""
-    entries = index.trigrams.selectExpr("row_key", *index.layer, *batch.scope_of(), "trigram", "n_trigrams")
+    columns = ("row_key", *index.layer, *batch.scope_of(), "trigram", "n_trigrams")
+    if wanted.order:
+        return index.positional_entries().selectExpr(*columns, "n_commoner")
+    entries = index.trigrams.selectExpr(*columns)
     if not (index.backing is Backing.SORTED_ENTRIES and batch.is_tiny):
         return entries
-    wanted = sorted({trigram for asked in asked_sets(batch).collect() for trigram in asked.trigrams})
-    return entries.where(f"trigram IN ({strings(wanted)})" if wanted else "false")
-
-
-def _possibly_contained(entries: DataFrame, batch: QueryBatch, threshold: float) -> DataFrame:
-    return overlaps(entries, batch, 0, 1 / threshold).where(f"n_shared / n_trigrams >= {double(threshold)}")
+    asked = sorted({trigram for search in asked_sets(batch).collect() for trigram in search.trigrams})
+    return entries.where(f"trigram IN ({strings(asked)})" if asked else "false")
 
 
 def similar_entries(entries: DataFrame, batch: QueryBatch, threshold: float) -> DataFrame:
     """``search_no``, the columns that tell the entries' sets apart, and a ``similarity`` that suffices."""
+    return _from_counts(overlaps(entries, batch, Overlap(threshold)), threshold)
+
+
+def _from_counts(counted: DataFrame, threshold: float) -> DataFrame:
     similarity = trigrams.jaccard("n_shared", "n_trigrams", "n_asked")
-    return (
-        overlaps(entries, batch, threshold, 1 / threshold)
-        .selectExpr("* EXCEPT (n_shared, n_trigrams, n_asked)", f"{similarity} AS similarity")
-        .where(f"similarity >= {double(threshold)}")
-    )
+    measured = counted.selectExpr("* EXCEPT (n_shared, n_trigrams, n_asked)", f"{similarity} AS similarity")
+    return measured.where(f"similarity >= {double(threshold)}")
+
 
+def with_similarity(
+    pairs: DataFrame, n_pairs: int, index: Index, batch: QueryBatch, settings: Settings, at_least: float = 0
+) -> DataFrame:
+    """Add ``similarity`` to at most ``n_pairs`` pairs of ``search_no`` and ``row_key``.
 
-def with_similarity(pairs: DataFrame, n_pairs: int, index: Index, batch: QueryBatch, settings: Settings) -> DataFrame:
-    """Add ``similarity``, however low, to at most ``n_pairs`` pairs of ``search_no`` and ``row_key``."""
+    It may be 0 where it is below ``at_least``, which spares the word measures their search for the best stretch.
+    """
     paired_keys = broadcast_if_few(pairs.select("row_key").distinct(), n_pairs)
     row_set = eagerly(trigrams.fingerprints(trigrams.trigram_list("search_text")))
     texts = index.partners(pairs, n_pairs, lambda stored: stored.texts).join(paired_keys, "row_key", "left_semi")
     rows = texts.selectExpr("row_key", f"{row_set} AS row_set")
-    asked = trigrams.trigram_list("trigram_text")
+    listed = trigrams.trigram_list("trigram_text")
+    asked = f"{listed} AS asked_list", f"{trigrams.fingerprints(listed)} AS asked_set"
     if settings.trigram_function == "similarity":
-        asked, measure = trigrams.fingerprints(asked), trigrams.set_similarity("row_set", "asked")
+        measure = trigrams.set_similarity("row_set", "asked_set")
     else:
-        measure = trigrams.best_extent("row_set", "asked", settings.trigram_function == "strict_word_similarity")
-    joined = batch.with_both_sides(broadcast_if_few(pairs, n_pairs), rows, f"{asked} AS asked", n_pairs=n_pairs)
+        best = trigrams.best_extent("row_set", "asked_list", settings.trigram_function == "strict_word_similarity")
+        n_needed = f"greatest({trigrams.least_shared('size(row_set)', at_least)}, 1)"
+        measure = f"if({trigrams.shared_count('row_set', 'asked_set')} >= {n_needed}, {best}, 0D)"
+    joined = batch.with_both_sides(broadcast_if_few(pairs, n_pairs), rows, *asked, n_pairs=n_pairs)
     return joined.selectExpr(*pairs.columns, f"{measure} AS similarity")

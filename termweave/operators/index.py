@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 from enum import Enum
-from functools import reduce
+from functools import cache, partial, reduce
 from operator import and_
 from typing import Any
 
@@ -22,6 +22,7 @@ from termweave.operators.filters import Filter, spelled_out
 from termweave.operators.joins import broadcast_if_few, spread
 from termweave.operators.lexicon import changes_words, with_final_terms
 from termweave.operators.postings import Postings
+from termweave.operators.trigram_order import TrigramOrder
 from termweave.settings import IndexSpec
 from termweave.sources.workspace import materialize
 
@@ -115,19 +116,14 @@ def sorted_term_entries(vectors: DataFrame) -> DataFrame:
     return term_entries(vectors).repartitionByRange("term", "row_key").sortWithinPartitions("term")
 
 
-def sorted_trigram_entries(texts: DataFrame, with_sizes: bool = False) -> DataFrame:
+def sorted_trigram_entries(entries: DataFrame) -> DataFrame:
     """Trigram entries sorted within each file. A few queries already need most trigrams, so none is shuffled.
 
     Sets of under 64, 128 and 256 trigrams come first, in turn. Only small sets can resemble a typed
-    query, which thus skips the pages of all others. ``with_sizes`` gives every row one more entry, of
-    the empty trigram, so that the sizes of all sets can be read from a few pages.
+    query, which thus skips the pages of all others.
     """
     size_class = "bigint(int(n_trigrams >= 64) + int(n_trigrams >= 128) + int(n_trigrams >= 256))"
-    place = f"shiftleft({size_class}, 60) | {trigram_number('trigram')}"
-    sets = trigram_sets(texts).selectExpr("*", "size(trigrams) AS n_trigrams")
-    listed = "concat(trigrams, array(''))" if with_sizes else "trigrams"
-    entries = sets.selectExpr("* EXCEPT (trigrams)", f"explode_outer({listed}) AS trigram")
-    return entries.where("trigram IS NOT NULL").sortWithinPartitions(F.expr(place))
+    return entries.sortWithinPartitions(F.expr(f"shiftleft({size_class}, 60) | {trigram_number('trigram')}"))
 
 
 class Backing(Enum):
@@ -149,6 +145,8 @@ class Index:
         terms: see ``term_entries``.
         trigrams: see ``trigram_entries``.
         sizes: ``n_trigrams`` per row.
+        trigram_order: reads the stored order or, for an index that has none, counts one on the first call.
+        positional: for a stored index, ``trigrams`` with their places in that order; see ``positional_entries``.
         has_row_filter: a filter could be applied to ``rows`` only; see ``admitted``.
         overrides: the table's own settings, which win over those that a search is given.
         postings: for a stored index, the term lists of its segments and patches, outdated rows included.
@@ -164,6 +162,8 @@ class Index:
     trigrams: DataFrame
     sizes: DataFrame
     backing: Backing
+    trigram_order: Callable[[], TrigramOrder]
+    positional: DataFrame | None = None
     has_row_filter: bool = False
     overrides: Mapping[str, Any] = field(default_factory=dict)
     postings: tuple[Postings, ...] = ()
@@ -181,7 +181,16 @@ class Index:
     def _around(cls, rows: DataFrame, spec: IndexSpec, vectors: DataFrame, texts: DataFrame, backing: Backing) -> Index:
         n_trigrams = eagerly(f"size({trigram_set('search_text')})")
         sizes = texts.selectExpr("* EXCEPT (search_text)", f"{n_trigrams} AS n_trigrams")
-        return cls(spec, rows, vectors, texts, term_entries(vectors), trigram_entries(texts), sizes, backing)
+        order = cache(partial(TrigramOrder.of_texts, texts))
+        return cls(spec, rows, vectors, texts, term_entries(vectors), trigram_entries(texts), sizes, backing, order)
+
+    def positional_entries(self) -> DataFrame:
+        """``trigrams`` with ``n_commoner``, how many of its row's trigrams come before each in ``trigram_order``."""
+        return self.trigram_order().entries(trigram_sets(self.texts)) if self.positional is None else self.positional
+
+    def _each_frame(self, change: Callable[[DataFrame], DataFrame]) -> dict[str, DataFrame]:
+        frames = {name: getattr(self, name) for name in (*_KEYED_FRAMES, "positional")}
+        return {name: change(frame) for name, frame in frames.items() if frame is not None}
 
     def materialized(self) -> Index:
         """This index with the derived columns of its remaining rows computed once, for repeated reading."""
@@ -189,7 +198,8 @@ class Index:
             return self
         derived = materialize(keyed(with_search_columns(self.rows, self.spec), self.spec, *DERIVED_COLUMNS))
         vectors, texts = derived.drop("search_text"), derived.drop("search_vector")
-        return replace(self._around(self.rows, self.spec, vectors, texts, Backing.COLUMNS), overrides=self.overrides)
+        written = self._around(self.rows, self.spec, vectors, texts, Backing.COLUMNS)
+        return replace(written, overrides=self.overrides, trigram_order=self.trigram_order)
 
     def patched(self, written: DataFrame, touched: DataFrame) -> Index:
         """A preview of this index without the keys of ``touched`` and with the rows ``written``."""
@@ -200,13 +210,12 @@ class Index:
             for name in _KEYED_FRAMES
         }
         rows = patch.rows.unionByName(self.rows.join(touched, self.spec.key, "left_anti"))
-        return replace(self, rows=rows, postings=(), layered=None, patches=None, **frames)
+        return replace(self, rows=rows, positional=None, postings=(), layered=None, patches=None, **frames)
 
     def under(self, patches: Patches) -> Index:
         """The current state of an index whose frames say in which layer each row stands."""
-        frames = {name: patches.current(getattr(self, name)) for name in _KEYED_FRAMES}
         rows = patches.current(self.rows, self.spec.key)
-        return replace(self, rows=rows, layered=self, patches=patches, **frames)
+        return replace(self, rows=rows, layered=self, patches=patches, **self._each_frame(patches.current))
 
     @property
     def layer(self) -> list[str]:
@@ -250,7 +259,7 @@ class Index:
         return index
 
     def _with_entries_where(self, row_filter: Filter) -> Index:
-        frames = {name: getattr(self, name).where(row_filter.condition) for name in _KEYED_FRAMES}
+        frames = self._each_frame(lambda frame: frame.where(row_filter.condition))
         is_on_cluster = set(row_filter.columns) <= {self.spec.cluster_by}
         postings = tuple(each.where(row_filter.condition, is_on_cluster) for each in self.postings)
         layered = self.layered and self.layered._with_entries_where(row_filter)

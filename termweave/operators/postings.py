@@ -72,7 +72,7 @@ def described_lists(entries: DataFrame, cluster_by: str | None, n_buckets: int)
     default weights, the lowest ``best_key`` that has it, ``best_letter`` and ``most_occurrences``.
     """
     order = ["term", *([identifier(cluster_by)] if cluster_by else []), "block"]
-    measured = entries.selectExpr(
+    measured = entries.repartitionByRange(*order).selectExpr(
         *order,
         "row_key",
         f"if(term = '', 0D, {term_value('occurrences')}) AS best_value",
@@ -90,8 +90,8 @@ def described_lists(entries: DataFrame, cluster_by: str | None, n_buckets: int)
         "best_letter": "max(best_letter)",
         "most_occurrences": "max(most_occurrences)",
     }
-    lists = measured.repartitionByRange(*order).groupBy(*order)
-    return lists.agg(*(F.expr(f"{fact} AS {name}") for name, fact in facts.items())).sortWithinPartitions(*order)
+    lists = measured.groupBy(*order).agg(*(F.expr(f"{fact} AS {name}") for name, fact in facts.items()))
+    return lists.sortWithinPartitions(*order)
 
 
 def dictionary_schema(key_type: str) -> str:

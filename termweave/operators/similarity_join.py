@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from termweave.concurrency import for_each
 from termweave.functions.sql import Sql, double, let, never_null
-from termweave.functions.trigrams import least_shared, set_similarity, sizes_allow
-from termweave.operators.index import set_entries, trigram_sets
+from termweave.functions.trigrams import least_overlap, least_shared, set_similarity, sizes_allow
+from termweave.operators.index import trigram_sets
 from termweave.operators.joins import lookup_join, salted_join, spread
-from termweave.operators.trigram_lookup import commonest_trigrams
+from termweave.operators.trigram_order import TrigramOrder
 from termweave.sources.workspace import materialize, materialize_measured
 
 # Sets up to this size are filed under pairs of trigrams; larger ones would have too many pairs.
@@ -37,26 +37,30 @@ def _may_reach(threshold: float) -> Sql:
     return f"{sizes_allow('n_trigrams', 'other_n_trigrams', threshold)} AND {differing} <= {allowed}"
 
 
-def similar_within(probes: DataFrame, targets: DataFrame, scope: Sequence[str], threshold: float) -> DataFrame:
+def similar_within(
+    probes: DataFrame, targets: DataFrame, scope: Sequence[str], threshold: float, order: TrigramOrder | None = None
+) -> DataFrame:
     """Pair the rows of two frames that agree in ``scope`` and have a similar ``search_text``.
 
     Returns the other columns of both sides and ``similarity``. With all sets listed rarest trigram
-    first, two similar ones share a trigram near the start of both, so their commonest never enter the
-    join. The bitmaps discard nearly all chance meetings inside it, and the rest are measured.
+    first, two similar ones share a trigram after which both still have enough left (PPJoin; Xiao et al.,
+    2008), so their commonest never enter the join. The bitmaps discard nearly all other meetings inside
+    it, and the rest are measured. Any ``order`` will do, such as a stored index's; by default the targets' is counted.
     """
     carried = [column for column in dict.fromkeys(probes.columns + targets.columns) if column != "search_text"]
     numbered = (trigram_sets(side).withColumn("node", F.monotonically_increasing_id()) for side in (probes, targets))
     asked, offered = for_each(probes.sparkSession, numbered, materialize)
-    counts = materialize(commonest_trigrams(set_entries(offered)))
+    order = order or TrigramOrder.of_sets(offered)
     asked_heads, offered_heads = (
-        _rarest_first(sets.select("node", *scope, "trigrams"), counts).selectExpr(
-            "* EXCEPT (tokens)", f"explode(slice(tokens, 1, {_spare(threshold)} + 1)) AS bucket"
+        _rarest_first(sets.select("node", *scope, "trigrams"), order).selectExpr(
+            "* EXCEPT (tokens)", f"posexplode(slice(tokens, 1, {_spare(threshold)} + 1)) AS (n_rarer, bucket)"
         )
         for sets in (asked, offered)
     )
+    n_left = "least(n_trigrams - n_rarer, other_n_trigrams - other_n_rarer)"
     return (
-        salted_join(materialize(asked_heads), _as_other(offered_heads, "node"), [*scope, "bucket"], ["node"])
-        .where(_may_reach(threshold))
+        salted_join(materialize(asked_heads), _as_other(offered_heads, "node", "n_rarer"), [*scope, "bucket"], ["node"])
+        .where(f"{n_left} >= {least_overlap('n_trigrams', 'other_n_trigrams', threshold)} AND {_may_reach(threshold)}")
         .select("node", "other_node")
         .distinct()
         .join(asked, "node")
@@ -125,7 +129,7 @@ def _candidate_links(sets: DataFrame, threshold: float) -> DataFrame:
     ones lie outside the last k - 2 of either list. Joining on pairs from those heads instead of on
     single trigrams keeps the buckets small although the alphabet of trigrams does not grow.
     """
-    ordered = materialize(_rarest_first(sets, commonest_trigrams(set_entries(sets))))
+    ordered = materialize(_rarest_first(sets, TrigramOrder.of_sets(sets)))
     as_larger = _filed(ordered, threshold, threshold)
     as_smaller = _filed(ordered, threshold, 2 * threshold / (1 + threshold))
     return (
@@ -137,15 +141,10 @@ def _candidate_links(sets: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _rarest_first(sets: DataFrame, counts: DataFrame) -> DataFrame:
-    """Turn each set into ``tokens``: its trigrams as longs that sort by their count in ``commonest_trigrams``."""
-    entries = set_entries(_with_bitmaps(sets))
-    token = "shiftleft(bigint(4 * log2(coalesce(count, 1))), 55) | shiftrightunsigned(xxhash64(trigram), 9)"
-    return (
-        entries.join(F.broadcast(counts), "trigram", "left")
-        .groupBy(*entries.drop("trigram").columns)
-        .agg(F.expr(f"sort_array(collect_list({token})) AS tokens"))
-    )
+def _rarest_first(sets: DataFrame, order: TrigramOrder) -> DataFrame:
+    """Replace each set by its ``n_trigrams``, its bitmaps and ``tokens``: hashes of its trigrams, rarest first."""
+    tokens = f"transform({order.tokens('trigrams')}, token -> xxhash64(token)) AS tokens"
+    return _with_bitmaps(sets).selectExpr("* EXCEPT (trigrams)", "size(trigrams) AS n_trigrams", tokens)
 
 
 def _spare(shared_part: float) -> Sql:

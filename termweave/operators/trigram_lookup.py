@@ -4,26 +4,90 @@
 the rows' sets apart.
 """
 
-from collections.abc import Callable
+from dataclasses import dataclass
 from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termweave.functions.sql import Sql, double
-from termweave.functions.trigrams import jaccard, least_shared
+from termweave.functions.trigrams import least_overlap, least_shared
 from termweave.operators.batch import CHARACTERS_PER_SEARCH, LONG_QUERY_CHARACTERS, QueryBatch
 from termweave.operators.index import set_entries, trigram_sets
-from termweave.operators.joins import BROADCAST_ROWS
-from termweave.sources.workspace import materialize
+from termweave.operators.trigram_order import TrigramOrder
 
-# From this many searches over the same rows on, probing with rare trigrams and then verifying pays.
+# From this many searches over the same rows on, or this much text in long ones, it pays to join on
+# rare trigrams alone and then verify.
 MIN_CROWDED_SEARCHES = 5_000
+MIN_CROWDED_CHARACTERS = 30_000
+# This part of the overlap that a pair needs is taken on trust. All but one trigram could be, but then
+# nearly every chance meeting would have to be verified.
+TRUSTED_PERCENT = 75
 # From this many long searches over the same rows on, counting them side by side pays.
 MIN_PACKED_SEARCHES = 300
 _LONGS_PER_BLOCK = 16
 
-Probing = Callable[[QueryBatch], DataFrame]
+
+@dataclass(frozen=True)
+class Overlap:
+    """What a row's set of ``n_trigrams`` must share with a search's of ``n_asked``, and which of that is counted.
+
+    Under an ``order``, a pair that needs k trigrams counts none that is among the s < k commonest of either
+    set. At most s shared ones are, so it must still count k - s (the prefix and positional filters of
+    Xiao et al., 2008, with the longer prefixes of Wang, Li and Feng, 2012).
+
+    Attributes:
+        is_mutual: the sets must resemble each other. Otherwise ``threshold`` of the row's must be in the search's.
+        order: that by which the entries have their ``n_commoner``. Without one, all shared trigrams are counted.
+    """
+
+    threshold: float
+    is_mutual: bool = True
+    order: TrigramOrder | None = None
+
+    def largest_partner(self, n_asked: int) -> int:
+        """The largest set that a search of this size can find."""
+        return ceil(n_asked / self.threshold)
+
+    def size_fits(self, smallest: Sql, largest: Sql) -> Sql:
+        """Whether a set can suit any search of a size between these two."""
+        part = double(self.threshold)
+        is_large_enough = f"n_trigrams >= {smallest} * {part} - 1e-9" if self.is_mutual else "true"
+        return f"{is_large_enough} AND n_trigrams * {part} <= {largest} + 1e-9"
+
+    def offered(self, entries: DataFrame) -> DataFrame:
+        """The entries that any search may count, however little it needs."""
+        if not self.order:
+            return entries
+        return entries.where(f"n_commoner >= {self._trusted(least_shared('n_trigrams', self.threshold))}")
+
+    def probes(self, batch: QueryBatch) -> DataFrame:
+        """One row for each search and ``trigram`` that any set may count."""
+        if not self.order:
+            return set_entries(asked_sets(batch)).withColumnRenamed("n_trigrams", "n_asked")
+        entries = self.order.entries(asked_sets(batch))
+        useful = self.offered(entries) if self.is_mutual else entries
+        return useful.withColumnsRenamed({"n_trigrams": "n_asked", "n_commoner": "n_commoner_asked"})
+
+    @property
+    def is_counted(self) -> Sql:
+        """Over an entry beside a probe of its trigram."""
+        is_rare = f"least(n_commoner, n_commoner_asked) >= {self._trusted(self._needed)}" if self.order else "true"
+        return f"{self.size_fits('n_asked', 'n_asked')} AND {is_rare}"
+
+    @property
+    def may_suffice(self) -> Sql:
+        """Over a pair and the ``n_shared`` that it has counted."""
+        return f"n_shared + {self._trusted(self._needed)} >= {self._needed}"
+
+    @property
+    def _needed(self) -> Sql:
+        if self.is_mutual:
+            return least_overlap("n_trigrams", "n_asked", self.threshold)
+        return least_shared("n_trigrams", self.threshold)
+
+    def _trusted(self, needed: Sql) -> Sql:
+        return f"({needed} * {TRUSTED_PERCENT}L div 100)" if self.order else "0"
 
 
 def asked_sets(batch: QueryBatch) -> DataFrame:
@@ -32,88 +96,53 @@ def asked_sets(batch: QueryBatch) -> DataFrame:
     return trigram_sets(texts)
 
 
-def commonest_trigrams(entries: DataFrame) -> DataFrame:
-    """As many of the most common ``trigram``s as may be broadcast, each with its ``count``."""
-    return entries.groupBy("trigram").count().orderBy(F.desc("count"), "trigram").limit(BROADCAST_ROWS)
-
-
 def is_crowded(batch: QueryBatch) -> bool:
-    """Whether common trigrams would pair the same rows with very many searches, one pair at a time."""
-    if _is_packed(batch) or batch.n_characters < MIN_CROWDED_SEARCHES * CHARACTERS_PER_SEARCH:
+    """Whether common trigrams would pair the same rows with very many probes, one pair at a time."""
+    if _is_packed(batch):
+        return False
+    if not batch.scope and min(batch.n_long_characters, batch.n_characters) >= MIN_CROWDED_CHARACTERS:
+        return True
+    if batch.n_characters < MIN_CROWDED_SEARCHES * CHARACTERS_PER_SEARCH:
         return False
     per_scope = batch.searches.groupBy(*map(F.expr, batch.scope_of("identity."))).count()
     return not per_scope.where(f"count >= {MIN_CROWDED_SEARCHES}").isEmpty()
 
 
-def possibly_similar(entries: DataFrame, batch: QueryBatch, threshold: float) -> DataFrame:
-    """Each search beside every set that is similar enough to it, and some that are not.
-
-    A search leaves out its commonest trigrams, one fewer than any such set must share with it, so it
-    still meets them all. A pair stays if it would reach the threshold by sharing all that were left out.
-    """
-    counts, n_skipped = materialize(commonest_trigrams(entries)), f"({least_shared('n_asked', threshold)} - 1)"
-
-    def rare_probes(searches: QueryBatch) -> DataFrame:
-        return (
-            _all_probes(searches)
-            .join(F.broadcast(counts), "trigram", "left")
-            .selectExpr("*", "row_number() OVER (PARTITION BY search_no ORDER BY count DESC, trigram) AS turn")
-            .where(f"turn > {n_skipped}")
-            .drop("count", "turn")
-        )
-
-    at_best = jaccard(f"least(n_shared + greatest({n_skipped}, 0), n_trigrams)", "n_trigrams", "n_asked")
-    return overlaps(entries, batch, threshold, 1 / threshold, rare_probes).where(f"{at_best} >= {double(threshold)}")
-
-
-def _all_probes(batch: QueryBatch) -> DataFrame:
-    return set_entries(asked_sets(batch)).withColumnRenamed("n_trigrams", "n_asked")
-
-
 def _is_packed(batch: QueryBatch) -> bool:
     return batch.is_small and not batch.scope and batch.n_long >= MIN_PACKED_SEARCHES
 
 
-def overlaps(
-    entries: DataFrame, batch: QueryBatch, least_size: float, most_size: float, probing: Probing = _all_probes
-) -> DataFrame:
-    """``n_shared`` for each search, of ``n_asked`` trigrams, and each set that its probes overlap.
-
-    Only sets of ``least_size`` to ``most_size`` times the size of the search's are sure to be listed.
-    Most entries belong to sets that are too large for any but the few long searches. If those fit
-    in a broadcast, a large batch therefore shuffles only the entries of small sets.
-    """
-    entries = entries.where(f"n_trigrams <= {ceil((batch.longest + 1) * most_size)}")
-    if _is_packed(batch):
-        return _counted_side_by_side(entries, batch, least_size, most_size)
-    (short, long), how = batch.split_by_length(), (least_size, most_size, probing)
-    if batch.is_small or not long.is_small:
-        return _counted(entries, batch, *how)
-    small_sets = entries.where(f"n_trigrams <= {ceil(LONG_QUERY_CHARACTERS * most_size)}")
-    by_short = _counted(small_sets, short, *how)
-    return by_short.unionByName(_counted(entries, long, *how)) if batch.n_long else by_short
-
-
-def _size_fits(smallest: Sql, largest: Sql, least_size: float, most_size: float) -> Sql:
-    return f"""n_trigrams >= {smallest} * {double(least_size)} - 1e-9
-        AND n_trigrams <= {largest} * {double(most_size)} + 1e-9"""
-
-
-def _counted(entries: DataFrame, batch: QueryBatch, least_size: float, most_size: float, probing: Probing) -> DataFrame:
+def overlaps(entries: DataFrame, batch: QueryBatch, wanted: Overlap) -> DataFrame:
+    """Each search, with ``n_asked`` and the counted ``n_shared``, beside every set that may overlap it enough."""
+    entries = wanted.offered(entries.where(f"n_trigrams <= {wanted.largest_partner(batch.longest + 1)}"))
+    short, long = batch.split_by_length()
+    if _is_packed(batch) and not wanted.order:
+        counted = _counted_side_by_side(entries, batch, wanted)
+    elif batch.is_small or not long.is_small:
+        counted = _counted(entries, batch, wanted)
+    else:
+        # Most entries belong to sets that only the few long searches can find, and are not shuffled.
+        small_sets = entries.where(f"n_trigrams <= {wanted.largest_partner(LONG_QUERY_CHARACTERS)}")
+        counted = _counted(small_sets, short, wanted)
+        if batch.n_long:
+            counted = counted.unionByName(_counted(entries, long, wanted))
+    return counted.where(wanted.may_suffice)
+
+
+def _counted(entries: DataFrame, batch: QueryBatch, wanted: Overlap) -> DataFrame:
     """The join key says whether a set is large, so that the many short searches never meet the large sets."""
-    largest_small_set = ceil(LONG_QUERY_CHARACTERS * most_size)
     bands = f"if(n_asked > {LONG_QUERY_CHARACTERS}, array(false, true), array(false))"
-    probes = probing(batch).selectExpr("*", f"explode({bands}) AS is_large")
-    banded = entries.selectExpr("*", f"n_trigrams > {largest_small_set} AS is_large")
+    probes = wanted.probes(batch).selectExpr("*", f"explode({bands}) AS is_large")
+    banded = entries.selectExpr("*", f"n_trigrams > {wanted.largest_partner(LONG_QUERY_CHARACTERS)} AS is_large")
     return (
         batch.look_up(banded, probes, "trigram", "is_large")
-        .where(_size_fits("n_asked", "n_asked", least_size, most_size))
-        .groupBy("search_no", "n_asked", *entries.drop("trigram", *batch.scope_keys).columns)
+        .where(wanted.is_counted)
+        .groupBy("search_no", "n_asked", *entries.drop("trigram", "n_commoner", *batch.scope_keys).columns)
         .agg(F.expr("count(*) AS n_shared"))
     )
 
 
-def _counted_side_by_side(entries: DataFrame, batch: QueryBatch, least_size: float, most_size: float) -> DataFrame:
+def _counted_side_by_side(entries: DataFrame, batch: QueryBatch, wanted: Overlap) -> DataFrame:
     """Count for a block of searches of similar size at once, with their counters packed into longs.
 
     Long texts have most of their trigrams in common, so an entry would meet hundreds of probes.
@@ -145,7 +174,7 @@ def _counted_side_by_side(entries: DataFrame, batch: QueryBatch, least_size: flo
     n_shared = f"shiftright(packs[{word}], {shift}) & {2**width - 1} AS n_shared"
     return (
         entries.join(F.broadcast(probes), "trigram")
-        .where(_size_fits("smallest", "largest", least_size, most_size))
+        .where(wanted.size_fits("smallest", "largest"))
         .groupBy("block", *set_columns)
         .agg(F.array(*map(F.sum, packs)).alias("packs"))
         .join(F.broadcast(members), "block")

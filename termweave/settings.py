@@ -18,7 +18,7 @@ DEFAULT_MAX_LENGTH = 1000
 RANK_FUNCTIONS = ("frequency", "cover_density")
 STRATEGIES = ("adaptive", "fts_only", "hybrid")
 TRIGRAM_FUNCTIONS = ("similarity", "word_similarity", "strict_word_similarity")
-_ENTRY_COLUMNS = frozenset("row_key term block occurrences trigram trigrams n_trigrams".split())
+_ENTRY_COLUMNS = frozenset("row_key term block occurrences trigram trigrams n_trigrams n_commoner".split())
 _LIST_COLUMNS = frozenset("bucket n_rows marks first_key best_value best_key best_letter most_occurrences".split())
 
 

@@ -117,7 +117,10 @@ class SearchableTable:
         return self
 
     def compact(self) -> SearchableTable:
-        """Fold all patches into the table now. Writes do so by and by, once patches hold a fair share of the rows."""
+        """Fold all patches into the table now, and count its order of trigrams anew.
+
+        Writes fold patches in by and by, once these hold a fair share of the rows, and keep the order.
+        """
         self._fold_next_range(self._complete_state() | {"folding": None}, n_ranges=1)
         return self
 
@@ -195,7 +198,8 @@ class SearchableTable:
         """Rewrite the current rows of one key range, with the vectors that they have, and hide it in older folders.
 
         A pass over the table starts by cutting its keys into ``n_ranges``. When it ends, the folders
-        that it started from are hidden entirely and leave the table.
+        that it started from are hidden entirely and leave the table. A pass of one range takes nothing
+        over from them, and so gets a new order of trigrams.
         """
         old = self._searchable(state)
         key, rows = old.spec.key, old.rows()
@@ -207,7 +211,8 @@ class SearchableTable:
         }
         keys = _range(folding["bounds"], folding["n_done"])
         folded = rows.where(in_range(key, keys)).repartitionByRange(identifier(key))
-        name, n_rows = old.write(folded, old.versions().where(in_range("row_key", keys)))
+        staying = old if folding["bounds"] else replace(old, names=[])
+        name, n_rows = staying.write(folded, old.versions().where(in_range("row_key", keys)))
         folding = folding | {"n_done": folding["n_done"] + 1, "n_rows": folding["n_rows"] + n_rows}
         is_over = folding["n_done"] > len(folding["bounds"])
         gone = set(folding["outgoing"]) if is_over else set()

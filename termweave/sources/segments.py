@@ -2,7 +2,8 @@
 
 A *segment* is four folders. ``rows`` lie in key order. ``terms`` holds the bucketed lists of entries and
 ``dictionary`` describes them (see ``operators.postings``); each of its files has a range of terms, and
-``dictionary.json`` says where they start. ``trigrams`` are sorted within each file.
+``dictionary.json`` says where they start. ``trigrams`` are sorted within each file, and know their place in
+``trigram_order``. A table's first segment counts that order, and every later one takes it over.
 
 A *patch* is a segment of changed rows plus the keys that it ``touched``, which hide those keys in
 everything written before. A write therefore costs what it changes, not what the table holds.
@@ -28,7 +29,15 @@ from pyspark.sql.types import StructType
 from termweave.concurrency import together
 from termweave.functions.sql import identifier
 from termweave.operators.changes import LAYER, Patches
-from termweave.operators.index import DERIVED_COLUMNS, Backing, Index, keyed, sorted_trigram_entries, term_entries
+from termweave.operators.index import (
+    DERIVED_COLUMNS,
+    Backing,
+    Index,
+    keyed,
+    sorted_trigram_entries,
+    term_entries,
+    trigram_sets,
+)
 from termweave.operators.postings import (
     LIST,
     Postings,
@@ -37,6 +46,7 @@ from termweave.operators.postings import (
     with_blocks,
     with_empty_terms,
 )
+from termweave.operators.trigram_order import TrigramOrder
 from termweave.settings import IndexSpec
 from termweave.sources.buckets import bucket_files, read_bucketed, write_buckets
 from termweave.sources.files import Files, new_folder
@@ -54,7 +64,7 @@ KeyRange = Sequence[Any]
 _DERIVED_SCHEMA = "search_vector map<string, array<int>>, search_text string"
 _ENTRY_SCHEMAS = {
     "terms": "block string, term string, occurrences array<int>",
-    "trigrams": "n_trigrams int, trigram string",
+    "trigrams": "n_trigrams int, trigram string, n_commoner int",
 }
 # A file's first term is recorded, and compared, up to this many characters.
 _RANGE_CHARACTERS = 32
@@ -90,20 +100,25 @@ class Segments:
         """The frames that a search reads."""
         parts = ("rows", "terms", "trigrams")
         rows, terms, trigrams = (self._layered(part, self._read(part, self.names)) for part in parts)
-        layer = [LAYER] if self.patches else []
+        layer, positional = [LAYER] if self.patches else [], trigrams.where("trigram != ''")
         stored = Index(
             self.spec,
             rows=rows.drop(*DERIVED_COLUMNS),
             vectors=keyed(rows, self.spec, "search_vector", *layer),
             texts=keyed(rows, self.spec, "search_text", *layer),
             terms=terms.where("term != ''").drop("block"),
-            trigrams=trigrams.where("trigram != ''"),
-            sizes=trigrams.where("trigram = ''").drop("trigram"),
+            trigrams=positional.drop("n_commoner"),
+            sizes=trigrams.where("trigram = ''").drop("trigram", "n_commoner"),
             backing=Backing.SORTED_ENTRIES,
+            trigram_order=cache(self._trigram_order),
+            positional=positional,
             postings=tuple(map(self._postings, [*self.names, *self.patches])),
         )
         return stored.under(self._patches()) if self.patches else stored
 
+    def _trigram_order(self) -> TrigramOrder:
+        return TrigramOrder(Files(self.spark, self.folder).read_bytes(f"{self.folder}/{self.names[0]}/trigram_order"))
+
     def _postings(self, name: str) -> Postings:
         files, folder = Files(self.spark, self.folder), f"{self.folder}/{name}"
         layout = cache(lambda: json.loads(files.read_text(f"{folder}/dictionary.json")))
@@ -177,7 +192,10 @@ class Segments:
 
         def write_trigrams() -> None:
             texts = keyed(stored, self.spec, "search_text")
-            sorted_trigram_entries(texts, with_sizes=True).write.parquet(f"{folder}/trigrams")
+            order = self._trigram_order() if self.names else TrigramOrder.of_texts(texts)
+            files.create(f"{folder}/trigram_order", order.grades)
+            positional = order.entries(trigram_sets(texts), with_sizes=True)
+            sorted_trigram_entries(positional).write.parquet(f"{folder}/trigrams")
 
         def write_terms() -> None:
             write_buckets(entries, files.qualified(f"{folder}/terms"), LIST, n_buckets, **ENTRY_OPTIONS)
