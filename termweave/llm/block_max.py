@@ -1,71 +1,132 @@
 """Exact nearest neighbours by cosine, from a block-max inverted index (Ding and Suel, 2011).
 
 Examples are numbered and cut into blocks. A term's postings are stored as one run per block, with the
-run's largest weight. Summing those maxima bounds every score in a block. Blocks are scored from the
-highest bound down, until the next bound is below the k-th score found.
+run's largest weight. Summing those maxima bounds every score in a block. A query first scores the blocks
+with its highest bounds, and then only those whose bound reaches the k-th score found there.
+
+Queries go through the index side by side. The runs of very common terms are stored with their gaps filled
+by zeros, so that a block serves all the queries that need it with one matrix product.
 """
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 
-from termweave.llm.tasks import concatenated_ranges
+from termweave.llm.tasks import concatenated_ranges, offsets_of, slices_of_about
 
 # Scores are compared after rounding, so that the order of a sum never decides a tie.
 SCORE_DECIMALS = 12
 
 _FIRST_BLOCKS = 4
+# A term is very common if more than one example in this many has it.
+_FILLED_FROM = 24
+_CELLS_PER_STEP = 2**19
+_POSTINGS_PER_STEP = 2**16
+
+
+class Entries(NamedTuple):
+    """Sparse vectors, as parallel arrays in the order of their owners."""
+
+    owners: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray
+
+    def only(self, chosen: np.ndarray | slice) -> "Entries":
+        """Some of the entries."""
+        return Entries(*(each[chosen] for each in self))
 
 
 class BlockMaxIndex:
-    """Sparse vectors with positive weights, given as parallel arrays with one entry per example and term."""
-
-    def __init__(
-        self, examples: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int, block_size: int = 32
-    ) -> None:
-        # Examples with the same heaviest term are put side by side, which makes the bounds tight.
-        by_weight = np.argsort(-weights, kind="stable")
-        numbers, heaviest = np.unique(examples[by_weight], return_index=True)
-        layout = np.lexsort((heaviest, terms[by_weight][heaviest]))
+    """The examples' vectors, whose weights are positive and whose terms are numbered below ``n_terms``."""
+
+    def __init__(self, examples: Entries, n_terms: int, block_size: int = 128) -> None:
+        owners, terms, weights = examples
+        lengths = np.bincount(terms, minlength=n_terms)
+        # Examples that owe most of their products to the same term are put side by side, which tightens the bounds.
+        by_effect = np.argsort(-(weights**2) * lengths[terms])
+        numbers, strongest = np.unique(owners[by_effect], return_index=True)
+        layout = np.lexsort((strongest, terms[by_effect[strongest]]))
         self._examples, self._block_size = numbers[layout], block_size
-        self._n_blocks = -(-len(numbers) // block_size)
-
-        places = np.argsort(layout)[np.searchsorted(numbers, examples)]
-        order = np.lexsort((places, terms))
-        terms, self._weights = terms[order], weights[order]
-        blocks, self._places_in_block = np.divmod(places[order], block_size)
-        self._run_starts = np.flatnonzero((np.diff(terms, prepend=-1) != 0) | (np.diff(blocks, prepend=-1) != 0))
-        self._run_lengths = np.diff(self._run_starts, append=len(terms))
-        self._run_blocks = blocks[self._run_starts]
-        self._run_maxima = np.maximum.reduceat(self._weights, self._run_starts)
-        self._first_runs = np.searchsorted(terms[self._run_starts], np.arange(n_terms + 1))
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The up to ``k`` examples with the highest positive inner product, and those; ties go to the lower number."""
+        self._n_blocks = max(-(-len(numbers) // block_size), 1)
+        placed = Entries(np.argsort(layout).astype(np.int32)[np.searchsorted(numbers, owners)], terms, weights)
+
+        self._is_filled = lengths * _FILLED_FROM > len(numbers)
+        self._filled_rows = np.cumsum(self._is_filled, dtype=np.int32) - 1
+        places, terms, weights = placed.only(self._is_filled[placed.terms])
+        self._filled = np.zeros((self._n_blocks, np.count_nonzero(self._is_filled), block_size))
+        self._filled[places // block_size, self._filled_rows[terms], places % block_size] = weights
+        self._filled_maxima = self._filled.max(axis=2).T
+
+        listed = placed.only(~self._is_filled[placed.terms])
+        runs = listed.terms.astype(np.int64) * self._n_blocks + listed.owners // block_size
+        order = np.argsort(runs)
+        self._places, _, self._weights = listed.only(order)
+        runs, starts = np.unique(runs[order], return_index=True)
+        self._run_offsets = np.append(starts, len(order)).astype(np.int32)
+        self._run_blocks = (runs % self._n_blocks).astype(np.int32)
+        self._run_maxima = np.maximum.reduceat(self._weights, starts)
+        self._first_runs = np.searchsorted(runs, np.arange(n_terms + 1) * self._n_blocks)
+
+    def nearest(self, queries: Entries, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each query's up to ``k`` examples with the highest positive inner product; ties go to the lower number.
+
+        Returns parallel arrays of queries, examples and products, by query and then from the best down.
+        """
+        per_step = max(_CELLS_PER_STEP // (self._n_blocks * self._block_size), 1)
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        for first in range(0, queries.owners.max(initial=-1) + 1, per_step):
+            step = queries.only(slice(*np.searchsorted(queries.owners, [first, first + per_step])))
+            askers, examples, scores = self._best(self.scores(step._replace(owners=step.owners - first), k), k)
+            found.append((askers + first, examples, scores))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def scores(self, queries: Entries, k: int) -> np.ndarray:
+        """A row of products for each query, left at zero in the blocks that cannot hold any of its best ``k``."""
+        n_queries = queries.owners.max(initial=0) + 1
+        owners, terms, weights = queries.only(self._is_filled[queries.terms])
+        common = np.zeros((n_queries, len(self._filled_maxima)))
+        common[owners, self._filled_rows[terms]] = weights
+        owners, terms, weights = queries.only(~self._is_filled[queries.terms])
         n_runs = self._first_runs[terms + 1] - self._first_runs[terms]
-        runs, factors = concatenated_ranges(self._first_runs[terms], n_runs), np.repeat(weights, n_runs)
-        bounds = np.bincount(self._run_blocks[runs], factors * self._run_maxima[runs], self._n_blocks)
-        queue = np.argsort(-bounds)
-        turns = np.argsort(queue)[self._run_blocks[runs]]
-        found, scores = np.zeros(0, np.int64), np.zeros(0)
-        n_done, n_worthwhile = 0, np.count_nonzero(bounds)
-        while n_done < n_worthwhile:
-            n_next = min(max(4 * n_done, _FIRST_BLOCKS), n_worthwhile)
-            is_due = (turns >= n_done) & (turns < n_next)
-            more, their_scores = self._scored(runs[is_due], factors[is_due], turns[is_due] - n_done, queue[n_done:])
-            found, scores = np.concatenate((found, more)), np.concatenate((scores, their_scores))
-            best = np.lexsort((found, -scores))[:k]
-            found, scores, n_done = found[best], scores[best], n_next
-            if len(found) == k:
-                n_worthwhile = np.count_nonzero(bounds >= scores[-1] - 10.0**-SCORE_DECIMALS)
-        return found, scores
-
-    def _scored(
-        self, runs: np.ndarray, factors: np.ndarray, turns: np.ndarray, blocks: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Add up some runs; ``blocks[turn]`` is the block of each. Returns the examples met and their scores."""
-        lengths = self._run_lengths[runs]
-        postings = concatenated_ranges(self._run_starts[runs], lengths)
-        cells = np.repeat(turns * self._block_size, lengths) + self._places_in_block[postings]
-        sums = np.bincount(cells, np.repeat(factors, lengths) * self._weights[postings])
-        met = np.flatnonzero(sums)
-        places = blocks[met // self._block_size] * self._block_size + met % self._block_size
-        return self._examples[places], sums[met].round(SCORE_DECIMALS)
+        runs = concatenated_ranges(self._first_runs[terms], n_runs)
+        askers, factors = np.repeat(owners, n_runs), np.repeat(weights, n_runs)
+        cells = askers * self._n_blocks + self._run_blocks[runs]
+        bounds = common @ self._filled_maxima
+        np.add.at(bounds.reshape(-1), cells, factors * self._run_maxima[runs])
+        scores = np.zeros((n_queries, self._n_blocks * self._block_size))
+
+        def score_blocks(is_due: np.ndarray) -> None:
+            for block in np.flatnonzero(is_due.any(axis=0)):
+                needing, places = is_due[:, block], slice(block * self._block_size, (block + 1) * self._block_size)
+                scores[needing, places] = common[needing] @ self._filled[block]
+            due = np.flatnonzero(is_due.reshape(-1)[cells])
+            for targets, products in self._products(askers[due] * scores.shape[1], runs[due], factors[due]):
+                np.add.at(scores.reshape(-1), targets, products)
+
+        is_first = np.argsort(np.argsort(-bounds)) < _FIRST_BLOCKS
+        score_blocks(is_first)
+        score_blocks(~is_first & (bounds > _just_below_kth(scores, k)))
+        return scores
+
+    def _products(self, rows: np.ndarray, runs: np.ndarray, factors: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """In steps, where in ``rows`` of the scores the postings of some runs go, and what they add there."""
+        starts = self._run_offsets[runs]
+        lengths = self._run_offsets[runs + 1] - starts
+        for some in slices_of_about(offsets_of(lengths), _POSTINGS_PER_STEP):
+            postings = concatenated_ranges(starts[some], lengths[some])
+            targets = np.repeat(rows[some], lengths[some]) + self._places[postings]
+            yield targets, np.repeat(factors[some], lengths[some]) * self._weights[postings]
+
+    def _best(self, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        askers, places = np.nonzero(scores > _just_below_kth(scores, k))
+        examples, products = self._examples[places], scores[askers, places].round(SCORE_DECIMALS)
+        order = np.lexsort((examples, -products, askers))
+        kept = order[np.arange(len(order)) - np.searchsorted(askers, askers) < k]
+        return askers[kept], examples[kept], products[kept]
+
+
+def _just_below_kth(scores: np.ndarray, k: int) -> np.ndarray:
+    """For each row, what a score must exceed to be positive and to tie with the k-th highest after rounding."""
+    place = max(scores.shape[1] - k, 0)
+    return np.maximum(np.partition(scores, place)[:, place, None] - 2 * 10.0**-SCORE_DECIMALS, 0)

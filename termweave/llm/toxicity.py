@@ -1,15 +1,17 @@
 """Toxicity scores from the nearest labelled examples by TF-IDF cosine, with those examples as evidence.
 
-A few abusive words make a long text toxic, so over all words its neighbours would be chosen by topic.
-Vectors therefore hold only the terms that are significantly more common in toxic examples (feature
-selection as in Yang and Pedersen, 1997). The neighbours vote with their squared cosine, and a logistic
-curve turns the vote into a probability (Platt, 1999). The curve is fitted on votes that each example
-gets from the other folds, whose terms were chosen without it.
+Every word of a text is in its vector. A few abusive ones make a long text toxic, though, and under plain
+TF-IDF its neighbours would be chosen by topic. Terms that are significantly more common in toxic examples
+therefore weigh several times as much (supervised term weighting; Debole and Sebastiani, 2003). The
+neighbours vote with their cosine, and a logistic curve turns the toxic share into a probability (Platt,
+1999). The curve is fitted on the votes that each example gets from the other folds, weighted without it.
 """
 
 import re
 from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache, partial
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -20,90 +22,83 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termweave.functions.sql import Sql, identifier
-from termweave.llm.block_max import BlockMaxIndex
+from termweave.llm.block_max import BlockMaxIndex, Entries
 from termweave.llm.tasks import Batches, map_batches, settle
+from termweave.llm.words import in_steps
 from termweave.operators.joins import broadcast_if_few, spread
 from termweave.sources.workspace import release
 
 N_FOLDS = 5
-# A term must be this many times as common in toxic examples as in harmless ones.
+# A telling term must be this many times as common in toxic examples as in harmless ones.
 MIN_LIFT = 5
-# An imagined harmless neighbour keeps distant ones from deciding a vote. It has this weight for a text
-# with one occurrence of a term. It falls with the square of their number, which a cosine cannot see,
-# over the number that chance would put into a harmless text of the same length.
-ABSTENTION = 8.0
+# It then weighs this many times its inverse document frequency.
+TELLING_WEIGHT = 6
 
 _WORD = re.compile(r"\w+")
 _FAMILY_WORDS = 5
-_VECTOR = pa.schema({"terms": pa.list_(pa.int32()), "counts": pa.list_(pa.int32()), "n_words": pa.int64()})
-_EVIDENCE = pa.list_(pa.struct({"example_id": pa.int64(), "cosine": pa.float64(), "label": pa.int32()}))
+_TASKS_PER_FOLD = 2
+_EVIDENCE = pa.struct({"example_id": pa.int64(), "cosine": pa.float64(), "label": pa.int32()})
 
 
 @dataclass(frozen=True)
-class _Vocabulary:
-    """The numbers of the terms that any fold has chosen."""
+class _Examples:
+    """The texts that can be neighbours, in the order of their ids.
 
-    numbers: dict[str, int]
+    Attributes:
+        numbers: the number of each of their terms. All other words share the next one.
+        counts: how often each example has each term.
+        is_telling: a row of all terms for each fold that is left out, and a last one for none.
+    """
 
-    def vectors(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray, int]]:
-        """The known terms of each text, how often it has them, and its number of words."""
-        vectors = []
-        for text in texts:
-            words = _words(text.as_py())
-            counts = Counter(map(self.numbers.get, filter(self.numbers.__contains__, words)))
-            vectors.append((np.fromiter(counts, np.int32), np.fromiter(counts.values(), np.int32), len(words)))
-        return vectors
+    ids: np.ndarray
+    labels: np.ndarray
+    folds: np.ndarray
+    numbers: dict[str, int]
+    counts: Entries
+    is_telling: np.ndarray
 
 
-@dataclass(frozen=True)
 class _Neighbourhood:
-    """Some examples' TF-IDF vectors, indexed; terms that were not chosen have an ``idf`` of zero."""
-
-    idf: np.ndarray
-    index: BlockMaxIndex
-    labels: np.ndarray
-    chance_per_word: float
-
-    @classmethod
-    def of(cls, examples: pa.Table, is_member: np.ndarray, idf: np.ndarray) -> "_Neighbourhood":
-        owners = pc.list_parent_indices(examples["terms"]).to_numpy()
-        terms, counts = (pc.list_flatten(examples[name]).to_numpy() for name in ("terms", "counts"))
-        is_used = is_member[owners] & (idf[terms] > 0)
-        owners, terms, weights = owners[is_used], terms[is_used], ((1 + np.log(counts)) * idf[terms])[is_used]
-        weights /= np.sqrt(np.bincount(owners, weights**2))[owners]
-        labels, n_words = examples["label"].to_numpy(), examples["n_words"].to_numpy()
-        # Each term is granted one harmless occurrence more, since it was chosen for having few.
-        n_by_chance = counts[is_used][labels[owners] == 0].sum() + np.count_nonzero(idf)
-        chance_per_word = n_by_chance / max(n_words[is_member & (labels == 0)].sum(), 1)
-        return cls(idf, BlockMaxIndex(owners, terms, weights, len(idf)), labels, float(chance_per_word))
-
-    def vote(self, terms: np.ndarray, counts: np.ndarray, n_words: int, k: int) -> tuple[float, np.ndarray, np.ndarray]:
-        """The toxic share of the neighbours' weight, with their rows and cosines."""
-        is_used = self.idf[terms] > 0
-        if not is_used.any():
-            return 0.0, terms[:0], np.zeros(0)
-        weights = (1 + np.log(counts[is_used])) * self.idf[terms[is_used]]
-        rows, cosines = self.index.nearest(terms[is_used], weights / np.linalg.norm(weights), k)
-        surprise = float(counts[is_used].sum()) / (1 + n_words * self.chance_per_word)
-        all_weight = cosines @ cosines + ABSTENTION / surprise**2
-        return float(cosines**2 @ self.labels[rows] / all_weight), rows, cosines
+    """The indexed unit vectors of the examples outside one fold; by default none is left out."""
+
+    def __init__(self, examples: _Examples, left_out: int = N_FOLDS) -> None:
+        self._ids, self._labels, self._numbers = examples.ids, examples.labels, examples.numbers
+        is_member, n_terms = examples.folds != left_out, len(examples.numbers) + 1
+        counts = examples.counts.only(is_member[examples.counts.owners])
+        idf = 1 + np.log((is_member.sum() + 1) / (np.bincount(counts.terms, minlength=n_terms) + 1))
+        self._term_weights = idf * np.where(examples.is_telling[left_out], TELLING_WEIGHT, 1)
+        self._index = BlockMaxIndex(self._unit_vectors(counts), n_terms)
+
+    def votes(self, texts: pa.Array, k: int) -> tuple[np.ndarray, pa.Array]:
+        """For each text the toxic share of its neighbours' cosines, 0 if it has none, and the list of them."""
+        askers, rows, cosines = self._index.nearest(self._unit_vectors(self._counted(texts)), k)
+        toxic, total = (np.bincount(askers, own, len(texts)) for own in (cosines * self._labels[rows], cosines))
+        neighbours = pa.StructArray.from_arrays([self._ids[rows], cosines, self._labels[rows]], type=_EVIDENCE)
+        bounds = np.searchsorted(askers, np.arange(len(texts) + 1)).astype(np.int32)
+        return toxic / np.where(total > 0, total, 1), pa.ListArray.from_arrays(bounds, neighbours)
+
+    def _counted(self, texts: pa.Array) -> Entries:
+        bags = _bags(texts)
+        terms = map(self._numbers.get, chain.from_iterable(bags), repeat(len(self._numbers)))
+        counts = chain.from_iterable(bag.values() for bag in bags)
+        owners = np.repeat(np.arange(len(bags)), list(map(len, bags)))
+        return Entries(owners, np.fromiter(terms, np.int64), np.fromiter(counts, np.int64))
+
+    def _unit_vectors(self, counts: Entries) -> Entries:
+        weights = (1 + np.log(counts.weights)) * self._term_weights[counts.terms]
+        return counts._replace(weights=weights / np.sqrt(np.bincount(counts.owners, weights**2))[counts.owners])
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The chosen terms, the indexed examples and their ids (broadcast), and the fitted curve."""
+    """The indexed examples (broadcast), the terms that weigh more, and the curve from a vote to its score."""
 
-    shared: Broadcast
+    neighbourhood: Broadcast
+    telling_terms: frozenset[str]
     k: int
     slope: float
     intercept: float
 
-    @property
-    def idf(self) -> dict[str, float]:
-        """The terms that the vectors consist of, with their inverse document frequency."""
-        vocabulary, neighbourhood, _ = self.shared.value
-        return {term: idf for term, idf in zip(vocabulary.numbers, neighbourhood.idf.tolist()) if idf}
-
 
 def fit_toxicity_model(
     docs: DataFrame,
@@ -115,30 +110,28 @@ def fit_toxicity_model(
     k: int = 25,
     min_significance: float = 10.83,
     max_examples: int = 30_000,
+    max_harmless: int = 4_000,
 ) -> ToxicityModel:
-    """Learn from the documents whose integer id has a label of 0 or 1 in ``labels``.
+    """Learn from the whole texts of the documents whose integer id has a label of 0 or 1 in ``labels``.
 
-    At most ``max_examples`` ids are used, picked by hash, which bounds the size of the model. Every term
-    of theirs with a G statistic of at least ``min_significance`` (by default p < 0.001) is kept.
+    At most ``max_examples`` ids are used, picked by hash. They decide which terms are telling, namely all
+    with a G statistic of at least ``min_significance`` (by default p < 0.001), and they fit the curve. All
+    toxic ones and ``max_harmless`` of the others become neighbours, with every word that they have. The
+    two bounds limit the size of the model.
 
     Null ids and other labels teach nothing, and an id with both labels counts as toxic. A null text
     counts as empty. Copies and most near copies with one label are one example, or every word of a much
-    copied text would look significant. Without examples of both kinds no term is chosen, and every text
-    gets the same score.
+    copied text would look significant. Without toxic examples every text gets the same score.
     """
-    examples, sizes = _examples(docs, labels, id_col, text_col, label_col, max_examples)
-    terms = _significant_terms(examples, sizes, min_significance)
-    vocabulary = _Vocabulary({row.term: number for number, row in enumerate(terms)})
-    vectors = _vectorized(examples, vocabulary)
-    table = vectors.toArrow().sort_by("id")
-    folds = table["fold"].to_numpy()
-    # The last neighbourhood leaves out a fold that does not exist, and so has all examples.
-    idfs = np.array([row.idfs for row in terms]).reshape(-1, N_FOLDS + 1).T
-    *others, complete = (_Neighbourhood.of(table, folds != fold, idf) for fold, idf in enumerate(idfs))
-    slope, intercept = _logistic_curve(_cross_votes(vectors, others, k))
-    release(examples, vectors)
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, complete, table["id"].to_numpy()))
-    return ToxicityModel(shared, k, slope, intercept)
+    if k < 1 or min_significance <= 0:
+        raise ValueError("k and min_significance must be positive")
+    sample, sizes = _sample(docs, labels, id_col, text_col, label_col, max_examples)
+    telling = _telling_terms(sample, sizes, min_significance)
+    examples = _possible_neighbours(sample, telling, max_harmless)
+    slope, intercept = _logistic_curve(_cross_votes(sample, examples, k))
+    release(sample)
+    shared = docs.sparkSession.sparkContext.broadcast(_Neighbourhood(examples))
+    return ToxicityModel(shared, frozenset(term for term in telling if telling[term][N_FOLDS]), k, slope, intercept)
 
 
 def score_toxicity(
@@ -147,21 +140,16 @@ def score_toxicity(
     """For every row its id, the probability ``score`` that its whole text is toxic, and the ``evidence``.
 
     The evidence lists the nearest examples (``example_id``, ``cosine``, ``label``), ties going to the
-    lower id. A text that is null, empty or has none of the model's terms has no neighbours and gets the
-    lowest score. Only the text decides; other columns are ignored. Repeated rows and null ids are
-    scored like any other, and an empty table gives an empty result.
+    lower id. A text of any length is one vector. One that is null, empty or shares no word with any example
+    has no neighbours and gets the lowest score. Only the text decides; other columns are ignored. Repeated
+    rows and null ids are scored like any other, and an empty table gives an empty result.
     """
 
     def vote_on_texts(batches: Batches) -> Batches:
-        vocabulary, neighbourhood, ids = model.shared.value
-        for batch in batches:
-            vectors = vocabulary.vectors(batch["text"])
-            votes, rows, cosines = zip(*(neighbourhood.vote(*vector, model.k) for vector in vectors))
-            bounds, rows = np.cumsum([0, *map(len, rows)], dtype=np.int32), np.concatenate(rows)
-            fields = [ids[rows], np.concatenate(cosines), neighbourhood.labels[rows]]
-            evidence = pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, type=_EVIDENCE.value_type))
-            scores = _logistic(model.slope * np.array(votes) + model.intercept)
-            yield pa.record_batch({"id": batch["id"], "score": scores, "evidence": evidence})
+        for step in in_steps(batches, "text"):
+            votes, evidence = model.neighbourhood.value.votes(step["text"], model.k)
+            scores = _logistic(model.slope * votes + model.intercept)
+            yield pa.record_batch({"id": step["id"], "score": scores, "evidence": evidence})
 
     texts = docs.selectExpr(f"{identifier(id_col)} AS id", f"{_valid_text(text_col)} AS text")
     schema = f"""id {texts.schema["id"].dataType.simpleString()}, score double,
@@ -177,6 +165,10 @@ def _words(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
+def _bags(texts: pa.Array) -> list[Counter[str]]:
+    return [Counter(_words(text)) for text in texts.to_pylist()]
+
+
 def _family(text: str) -> int:
     """The least hash of some consecutive words, which near copies usually share."""
     words = _words(text)
@@ -184,7 +176,7 @@ def _family(text: str) -> int:
     return min(map(xxhash.xxh64_intdigest, map(str.encode, shingles)), default=0) % 2**63
 
 
-def _examples(
+def _sample(
     docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, max_examples: int
 ) -> tuple[DataFrame, dict[str, int]]:
     """The sampled texts with ``id``, ``label`` and ``fold``, and their number in each cell."""
@@ -218,35 +210,36 @@ def _cell_counts() -> dict[str, Sql]:
     return {f"n_{label}_{fold}": f"count_if(label = {label} AND fold = {fold})" for label, fold in cells}
 
 
-def _significant_terms(examples: DataFrame, sizes: dict[str, int], min_significance: float) -> list:
-    """Rows of ``term`` and ``idfs``: its weight without each fold in turn and then with all, or 0 if not chosen."""
+def _with_bags(examples: DataFrame) -> DataFrame:
+    """Replace each example's text by its distinct ``terms`` and their ``counts``."""
 
-    def list_terms(batches: Batches) -> Batches:
-        for batch in batches:
-            for first in range(0, len(batch), 256):
-                step = batch.slice(first, 256)
-                terms = pa.array([list(set(_words(text.as_py()))) for text in step["text"]], pa.list_(pa.string()))
-                yield step.select(["label", "fold"]).append_column("terms", terms)
+    def count_terms(batches: Batches) -> Batches:
+        for step in in_steps(batches, "text"):
+            bags = _bags(step["text"])
+            terms = pa.array(list(map(list, bags)), pa.list_(pa.string()))
+            counts = pa.array([list(bag.values()) for bag in bags], pa.list_(pa.int32()))
+            yield step.select(["id", "label", "fold"]).append_column("terms", terms).append_column("counts", counts)
+
+    schema = "id bigint, label int, fold bigint, terms array<string>, counts array<int>"
+    return map_batches(spread(examples, "id"), count_terms, schema)
 
+
+def _telling_terms(sample: DataFrame, sizes: dict[str, int], min_significance: float) -> dict[str, list[bool]]:
+    """Each term that is ever telling: whether it is so without each fold in turn, and then with all."""
     counted = (
-        map_batches(spread(examples, "id"), list_terms, "label int, fold bigint, terms array<string>")
+        _with_bags(sample)
         .selectExpr("label", "fold", "explode(terms) AS term")
         .groupBy("term")
         .agg(*(F.expr(f"{count} AS {name}") for name, count in _cell_counts().items()))
     )
-    statistics, idfs = [], []
+    tests = []
     for left_out in range(N_FOLDS + 1):
         cells = [[f"n_{label}_{fold}" for fold in range(N_FOLDS) if fold != left_out] for label in (0, 1)]
         n_harmless, n_toxic = (sum(sizes[cell] for cell in own) for own in cells)
         in_harmless, in_toxic = (f"({' + '.join(own)})" for own in cells)
-        statistics.append(_g_statistic(in_toxic, in_harmless, n_toxic, n_harmless))
-        idfs.append(f"1 + ln({n_toxic + n_harmless + 1} / ({in_toxic} + {in_harmless} + 1))")
-    return sorted(
-        counted.selectExpr("term", f"array({', '.join(statistics)}) AS g", f"array({', '.join(idfs)}) AS idfs")
-        .where(f"array_max(g) >= {min_significance}")
-        .selectExpr("term", f"zip_with(g, idfs, (g, idf) -> if(g >= {min_significance}, idf, 0D)) AS idfs")
-        .collect()
-    )
+        tests.append(f"{_g_statistic(in_toxic, in_harmless, n_toxic, n_harmless)} >= {min_significance}")
+    tested = counted.selectExpr("term", f"array({', '.join(tests)}) AS is_telling")
+    return dict(tested.where("array_contains(is_telling, true)").collect())
 
 
 def _g_statistic(in_toxic: Sql, in_harmless: Sql, n_toxic: int, n_harmless: int) -> Sql:
@@ -261,29 +254,34 @@ def _g_statistic(in_toxic: Sql, in_harmless: Sql, n_toxic: int, n_harmless: int)
     return f"if({in_toxic} * {n_harmless} > {in_harmless} * {MIN_LIFT * n_toxic}, 2 * ({cells} - {margins}), 0D)"
 
 
-def _vectorized(examples: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
-    def count_terms(batches: Batches) -> Batches:
-        for batch in batches:
-            described = batch.select(["id", "label", "fold"])
-            for field, values in zip(_VECTOR, zip(*vocabulary.vectors(batch["text"]))):
-                described = described.append_column(field, pa.array(values, field.type))
-            yield described
-
-    schema = "id bigint, label int, fold bigint, terms array<int>, counts array<int>, n_words bigint"
-    return settle(map_batches(spread(examples, "id"), count_terms, schema))[0]
+def _possible_neighbours(sample: DataFrame, telling: dict[str, list[bool]], max_harmless: int) -> _Examples:
+    harmless = sample.where("label = 0").select("id").orderBy(F.xxhash64("id")).limit(max_harmless)
+    chosen = sample.where("label = 1").union(sample.join(broadcast_if_few(harmless, max_harmless), "id", "left_semi"))
+    table = _with_bags(chosen).toArrow().sort_by("id")
+    terms = pc.list_flatten(table["terms"]).combine_chunks().dictionary_encode()
+    numbers = {term: number for number, term in enumerate(terms.dictionary.to_pylist())}
+    is_telling = np.zeros((N_FOLDS + 1, len(numbers) + 1), bool)
+    for term, by_fold in telling.items():
+        is_telling[:, numbers[term]] = by_fold
+    counts = pc.list_parent_indices(table["terms"]).cast(pa.int32()), terms.indices, pc.list_flatten(table["counts"])
+    described = (table[name].to_numpy() for name in ("id", "label", "fold"))
+    return _Examples(*described, numbers, Entries(*(each.to_numpy() for each in counts)), is_telling)
 
 
-def _cross_votes(vectors: DataFrame, neighbourhoods: list[_Neighbourhood], k: int) -> pa.Table:
-    """Each example's ``label`` and the ``vote`` of the neighbourhood that lacks its fold."""
-    shared = vectors.sparkSession.sparkContext.broadcast(neighbourhoods)
+def _cross_votes(sample: DataFrame, examples: _Examples, k: int) -> pa.Table:
+    """Each sampled text's ``label`` and the ``vote`` of the neighbourhood that lacks its fold."""
+    shared = sample.sparkSession.sparkContext.broadcast(examples)
 
     def vote_on_examples(batches: Batches) -> Batches:
-        for batch in batches:
-            columns = (batch[name].to_numpy(zero_copy_only=False) for name in ("fold", *_VECTOR.names))
-            votes = [shared.value[fold].vote(*vector, k)[0] for fold, *vector in zip(*columns)]
-            yield pa.record_batch({"label": batch["label"], "vote": pa.array(votes, pa.float64())})
-
-    votes = map_batches(vectors, vote_on_examples, "label int, vote double").toArrow()
+        without = lru_cache(1)(partial(_Neighbourhood, shared.value))
+        for step in in_steps(batches, "text"):
+            for fold in step["fold"].unique().to_pylist():
+                own = step.filter(pc.equal(step["fold"], fold))
+                yield pa.record_batch({"label": own["label"], "vote": without(fold).votes(own["text"], k)[0]})
+
+    part = F.expr(f"int(fold * {_TASKS_PER_FOLD} + pmod(xxhash64(id), {_TASKS_PER_FOLD}))")
+    by_fold = sample.repartitionById(N_FOLDS * _TASKS_PER_FOLD, part)
+    votes = map_batches(by_fold, vote_on_examples, "label int, vote double").toArrow()
     shared.destroy()
     return votes.sort_by([("vote", "ascending"), ("label", "ascending")])
 

@@ -10,8 +10,10 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+import xxhash
 
-from termweave.llm.block_max import BlockMaxIndex
+from termweave.llm import toxicity
+from termweave.llm.block_max import BlockMaxIndex, Entries
 from termweave.llm.queries import toxicity_scores
 from termweave.llm.toxicity import fit_toxicity_model, score_toxicity
 from tests.llm.corpus import prose, text_frame, with_clashing_columns
@@ -39,36 +41,93 @@ def model(spark, texts):
     return fit_toxicity_model(text_frame(spark, texts.items()), label_frame(spark, [*labels, (999, 1)]))
 
 
+def entries_of(matrix):
+    return Entries(*np.nonzero(matrix), matrix[matrix > 0].astype(float))
+
+
 @pytest.mark.parametrize("k, block_size", [(1, 4), (7, 4), (7, 64), (2000, 16)])
 def test_skipping_blocks_loses_no_neighbour(k, block_size):
     rng = np.random.default_rng(2)
-    matrix = rng.integers(1, 4, (1000, 30)) * (rng.random((1000, 30)) < np.linspace(0, 0.3, 30))
-    index = BlockMaxIndex(*np.nonzero(matrix), matrix[matrix > 0].astype(float), 30, block_size)
-    for query in rng.integers(1, 4, (40, 30)) * (rng.random((40, 30)) < 0.1):
-        scores = matrix @ query
-        expected = [row for row in np.argsort(-scores, kind="stable")[:k] if scores[row]]
-        found, their_scores = index.nearest(np.flatnonzero(query), query[query > 0].astype(float), k)
-        assert found.tolist() == expected and their_scores.tolist() == scores[expected].tolist()
+    matrix = rng.integers(1, 4, (1000, 30)) * (rng.random((1000, 30)) < np.linspace(0, 0.55, 30) ** 2)
+    queries = rng.integers(1, 4, (600, 30)) * (rng.random((600, 30)) < 0.1)
+    expected = [
+        (number, row, scores[row])
+        for number, scores in enumerate(queries @ matrix.T)
+        for row in np.argsort(-scores, kind="stable")[:k]
+        if scores[row]
+    ]
+    assert list(zip(*BlockMaxIndex(entries_of(matrix), 30, block_size).nearest(entries_of(queries), k))) == expected
+
+
+def test_blocks_that_cannot_reach_the_best_are_not_scored():
+    matrix = np.hstack((np.ones((2000, 1)), 9 * np.tile(np.eye(40), (50, 1))))
+    scores = BlockMaxIndex(entries_of(matrix), 41, block_size=16).scores(entries_of(matrix[:1]), k=5)
+    assert np.count_nonzero(scores == 82) == 50 and np.count_nonzero(scores) <= 5 * 16
+
 
+def neighbour_search(examples, k):
+    """From texts by id, of which every fourth is toxic, a function that lists a text's nearest ones pair by pair."""
 
-def test_unseen_texts_get_their_label_and_the_brute_force_evidence(spark, texts, model):
-    idf = model.idf
+    def bag(text):
+        return Counter(re.findall(r"\w+", text.lower()))
+
+    toxic, harmless = ([bag(text) for key, text in examples.items() if (key % 4 == 0) == side] for side in (1, 0))
+    in_toxic, in_harmless = (Counter(term for own in bags for term in own) for bags in (toxic, harmless))
+
+    def weight(term):
+        holders = np.array([in_toxic[term], in_harmless[term]])
+        table = np.stack((holders, [len(toxic), len(harmless)] - holders))
+        by_chance = np.outer(table.sum(axis=1), table.sum(axis=0)) / len(examples)
+        g = 2 * sum(n * math.log(n / expected) for n, expected in zip(table.flat, by_chance.flat) if n)
+        is_telling = g >= 10.83 and holders[0] * len(harmless) > toxicity.MIN_LIFT * holders[1] * len(toxic)
+        return (1 + math.log((len(examples) + 1) / (holders.sum() + 1))) * toxicity.TELLING_WEIGHT ** int(is_telling)
+
+    weights = {term: weight(term) for term in [*in_toxic, *in_harmless, None]}
 
     def vector(text):
-        counts = Counter(re.findall(r"\w+", text.lower()))
-        weights = {term: (1 + math.log(count)) * idf[term] for term, count in counts.items() if term in idf}
-        return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
+        own = {term: (1 + math.log(n)) * weights.get(term, weights[None]) for term, n in bag(text).items()}
+        length = math.hypot(*own.values())
+        return {term: value / length for term, value in own.items()}
+
+    vectors = {key: vector(text) for key, text in examples.items()}
+
+    def nearest(text):
+        own = vector(text)
+        cosines = {key: sum(own[t] * other[t] for t in own.keys() & other.keys()) for key, other in vectors.items()}
+        order = sorted((key for key in cosines if cosines[key]), key=lambda key: (-round(cosines[key], 12), key))
+        return [(key, cosines[key], key % 4 == 0) for key in order[:k]]
 
-    examples = {key: vector(texts[key]) for key in range(300)}
-    assert idf["zorp"] == pytest.approx(1 + math.log(301 / (1 + sum("zorp" in own for own in examples.values()))))
+    return nearest
+
+
+def vote(neighbours):
+    return sum(cosine * label for _, cosine, label in neighbours) / (sum(each[1] for each in neighbours) or 1)
+
+
+def test_unseen_texts_get_their_label_and_the_brute_force_evidence_and_score(spark, texts, model):
+    nearest = neighbour_search({key: texts[key] for key in range(300)}, model.k)
+    assert model.telling_terms >= set(INSULTS)
     for row in score_toxicity(text_frame(spark, list(texts.items())[300:]), model).collect():
-        own = vector(texts[row.doc_id])
-        cosines = {key: sum(w * other.get(term, 0) for term, w in own.items()) for key, other in examples.items()}
-        nearest = sorted((key for key in cosines if cosines[key]), key=lambda key: (-round(cosines[key], 12), key))
-        assert row.evidence == [(key, pytest.approx(cosines[key]), key % 4 == 0) for key in nearest[: model.k]]
+        neighbours = nearest(texts[row.doc_id])
+        assert neighbours and row.evidence == [(key, pytest.approx(cosine), label) for key, cosine, label in neighbours]
+        assert row.score == pytest.approx(1 / (1 + math.exp(-model.slope * vote(neighbours) - model.intercept)))
         assert (row.score >= 0.5) == (row.doc_id % 4 == 0)
 
 
+def test_the_curve_is_the_likeliest_for_the_brute_force_votes_of_the_other_folds(texts, model):
+    def fold_of(words):
+        shingles = (" ".join(words[start : start + 5]).encode() for start in range(len(words) - 4))
+        return min(map(xxhash.xxh64_intdigest, shingles)) % 2**63 % toxicity.N_FOLDS
+
+    folds, points = {key: fold_of(texts[key].split()) for key in range(300)}, [(0, 0.25), (1, 0.75)]
+    for fold in range(toxicity.N_FOLDS):
+        nearest = neighbour_search({key: texts[key] for key in folds if folds[key] != fold}, model.k)
+        points += [(vote(nearest(texts[key])), key % 4 == 0) for key in folds if folds[key] == fold]
+    votes, labels = np.array(points).T
+    errors = labels - 1 / (1 + np.exp(-model.slope * votes - model.intercept))
+    assert [errors.sum(), errors @ votes] == pytest.approx([0, 0], abs=1e-6)
+
+
 def test_every_one_of_very_many_insults_is_learned(spark):
     def tirade(key, number):
         return key, f"own{key} " + f"insult{number} " * 3
@@ -77,7 +136,7 @@ def test_every_one_of_very_many_insults_is_learned(spark):
     labels = label_frame(spark, [(key, int(key >= 0)) for key, _ in examples])
     learned = fit_toxicity_model(text_frame(spark, examples), labels, max_examples=50_000)
     scores = score_toxicity(text_frame(spark, [tirade(99_000 + number, number) for number in range(1500)]), learned)
-    assert len(learned.idf) == scores.where("score >= 0.5").count() == 1500
+    assert len(learned.telling_terms) == scores.where("score >= 0.5").count() == 1500
 
 
 def test_odd_documents_are_harmless_unless_a_tirade_ends_them(spark, odd_rows, model):
@@ -104,3 +163,17 @@ def test_held_out_documents_get_accurate_and_calibrated_scores(spark):
     assert np.mean([(row.score - row.toxic) ** 2 for row in rows]) <= 0.02
     assert all(zlib.crc32(str(row.doc_id).encode()) % 5 == 0 for row in rows)
     assert not {row.doc_id for row in rows} & {example.example_id for row in rows for example in row.evidence}
+    assert np.mean([bool(row.evidence) for row in rows]) >= 0.99
+
+
+def test_held_out_labels_change_no_score(spark, texts, tmp_path):
+    def scores(folder, is_flipped):
+        labels = [(key, int((key % 4 == 0) != is_flipped(key))) for key in texts]
+        text_frame(spark, texts.items()).write.parquet(f"{folder}/documents.parquet")
+        label_frame(spark, labels).write.parquet(f"{folder}/labels.parquet")
+        return sorted(toxicity_scores(spark, str(folder)).collect())
+
+    held_out = {key for key in texts if zlib.crc32(str(key).encode()) % 5 == 0}
+    honest = scores(tmp_path / "honest", lambda key: False)
+    assert {row.doc_id for row in honest if row.held_out} == held_out
+    assert scores(tmp_path / "flipped", held_out.__contains__) == honest
