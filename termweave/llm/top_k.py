@@ -3,13 +3,14 @@
 Each dimension has a list of the candidates sorted by their component, which a query reads from the top
 if its own component is positive and from the bottom otherwise. What has been read gives every candidate
 a lower and an upper bound on its score. A candidate is out once its upper bound is below k others'
-lower bounds, and a query stops once only k are left. Their scores are then completed.
+lower bounds, and a query stops once only k are left. Only their scores are then completed, from their vectors.
 
 How early that happens depends on the data: soon if a few components dominate each vector, and only
 near the end of the lists if all are alike.
 """
 
 from collections.abc import Iterator
+from math import ceil, prod
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ READ_SHARES = (1 / 16, 3 / 4, 15 / 16, 63 / 64, 255 / 256, 1)
 
 _QUERIES_PER_STEP = 16
 _LONG = np.iinfo(np.int64)
+_LISTS = "id bigint, vector array<bigint>, block bigint, owners array<int>"
 
 
 def quantized(vector_col: str, scale: int) -> Column:
@@ -55,8 +57,8 @@ def top_k_inner_products(
     smallest vector counts. Shorter vectors are filled up with zeros, scores beyond 64 bits are
     clamped, and an empty table on either side gives an empty result.
 
-    Both sides are dealt into blocks of about ``block_rows``. A task searches one block of candidates for
-    one block of queries, and passes on ``k`` rows per query.
+    Both sides are dealt into blocks of about ``block_rows``, and each block's lists are sorted once. A task
+    searches one block of candidates for one block of queries, and passes on ``k`` rows per query.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -64,13 +66,14 @@ def top_k_inner_products(
     (asking, n_query_blocks), (offered, n_candidate_blocks) = (
         _in_blocks(side, id_col, vector_col, block_rows) for side in (queries, candidates)
     )
+    lists = offered.groupBy("block").applyInArrow(_with_lists, _LISTS)
     n_tiles = n_query_blocks * n_candidate_blocks
     n_tasks = min(n_tiles, shuffle_partitions(queries))
     row_of_tiles = f"sequence(block * {n_candidate_blocks}, (block + 1) * {n_candidate_blocks} - 1)"
     column_of_tiles = f"sequence(block, {n_tiles - 1}L, {n_candidate_blocks}L)"
     query_tiles, candidate_tiles = (
-        side.selectExpr(f"explode({tiles}) AS tile", "id", "vector").repartition(n_tasks, "tile").groupBy("tile")
-        for side, tiles in ((asking, row_of_tiles), (offered, column_of_tiles))
+        side.selectExpr(f"explode({tiles}) AS tile", "* EXCEPT (block)").repartition(n_tasks, "tile").groupBy("tile")
+        for side, tiles in ((asking, row_of_tiles), (lists, column_of_tiles))
     )
 
     def search_tile(tile_queries: pa.Table, tile_candidates: pa.Table) -> pa.Table:
@@ -94,12 +97,25 @@ def _in_blocks(rows: DataFrame, id_col: str, vector_col: str, block_rows: int) -
     return vectors.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks))), n_blocks
 
 
+def _with_lists(block: pa.Table) -> pa.Table:
+    """Number a block's candidates by id. Row d gets the ``owners``: who is at depth d of each dimension's list."""
+    block = block.sort_by("id")
+    owners = sorted_owners(_matrix(block["vector"]))
+    rows = pa.FixedSizeListArray.from_arrays(owners.ravel(), owners.shape[1])
+    return block.append_column("owners", rows.cast(pa.list_(pa.int32())))
+
+
+def sorted_owners(vectors: np.ndarray) -> np.ndarray:
+    """For each dimension, a column with the candidates from the largest component down."""
+    return np.argsort(vectors, axis=0)[::-1]
+
+
 def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, exclude_own: bool) -> pa.Table:
     found = [(np.zeros(0, np.int64),) * 3]
     if len(queries) and len(candidates):
         query_ids, candidate_ids = queries["id"].to_numpy(), candidates["id"].to_numpy()
-        weights, vectors = _exact_matrices(queries["vector"], candidates["vector"])
-        lists = SortedLists(vectors)
+        weights, vectors = _in_exact_type(_matrix(queries["vector"]), _matrix(candidates["vector"]))
+        lists = SortedLists(vectors, _matrix(candidates["owners"])[:, : vectors.shape[1]])
         for first in range(0, len(query_ids), _QUERIES_PER_STEP):
             step = slice(first, first + _QUERIES_PER_STEP)
             is_eligible = (query_ids[step, None] != candidate_ids) | (not exclude_own)
@@ -108,41 +124,36 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, exclude_own: b
     return pa.table(dict(zip(("query_id", "id", "score"), map(np.concatenate, zip(*found)))))
 
 
-def _exact_matrices(*sides: pa.ChunkedArray) -> list[np.ndarray]:
-    """Vectors as matrices of one width, in the fastest type that holds any sum of their products exactly."""
-    lengths = [pc.list_value_length(side).to_numpy() for side in sides]
-    width, largest_score, matrices = max(max(own.max() for own in lengths), 1), 1, []
-    for side, own in zip(sides, lengths):
-        matrix = np.zeros((len(own), width), np.int64)
-        matrix.flat[concatenated_ranges(np.arange(len(own)) * width, own)] = pc.list_flatten(side).to_numpy()
-        largest_score *= max(int(matrix.max()), -int(matrix.min()), 1)
-        matrices.append(matrix)
-    largest_score *= int(width)
+def _matrix(arrays: pa.ChunkedArray) -> np.ndarray:
+    """Arrays of integers as the rows of a matrix, filled up with zeros."""
+    lengths = pc.list_value_length(arrays).to_numpy()
+    width = max(lengths.max(), 1)
+    matrix = np.zeros((len(lengths), width), np.int64)
+    matrix.flat[concatenated_ranges(np.arange(len(lengths)) * width, lengths)] = pc.list_flatten(arrays).to_numpy()
+    return matrix
+
+
+def _in_exact_type(*sides: np.ndarray) -> list[np.ndarray]:
+    """The dimensions that both sides have, in the fastest type that holds any sum of their products exactly."""
+    width = min(side.shape[1] for side in sides)
+    largest_score = width * prod(max(int(side.max()), -int(side.min()), 1) for side in sides)
     exact_type = np.float32 if largest_score < 2**24 else np.float64 if largest_score < 2**53 else object
-    return [matrix.astype(exact_type) for matrix in matrices]
+    return [side[:, :width].astype(exact_type) for side in sides]
 
 
 class SortedLists:
-    """The sorted lists of a block of candidates, read once for all the queries that meet it.
+    """The sorted lists of a block of candidates, read no further than some query needs, and once for all.
 
     Reading a list from the bottom is reading the negated components from the top, so there are two
     lists per dimension and a query weighs each with a number that is not negative.
     """
 
-    def __init__(self, vectors: np.ndarray) -> None:
-        grades = np.hstack((vectors, -vectors))
-        n_candidates, n_lists = grades.shape
-        owners = np.argsort(-grades, axis=0)
-        entries = np.take_along_axis(grades, owners, axis=0)
-        # After each stretch: per candidate and list, the least and the most that its entry can be.
+    def __init__(self, vectors: np.ndarray, owners: np.ndarray) -> None:
+        self._vectors, self._owners = vectors, owners
+        self.n_entries_read = self._depth = 0
+        # After each stretch read so far: per candidate and list, the least and the most that its entry can be.
         self._knowledge: list[tuple[np.ndarray, np.ndarray]] = []
-        least, n_read = np.tile(entries[-1], (n_candidates, 1)), 0
-        for share in READ_SHARES:
-            depth = int(np.ceil(share * n_candidates))
-            least = least.copy()
-            least[owners[n_read:depth], np.arange(n_lists)] = entries[n_read:depth]
-            self._knowledge.append((least, np.maximum(least, entries[depth - 1])))
-            n_read = depth
+        _, self._last_entries = self._read(slice(-1, None))
 
     def search(
         self, queries: np.ndarray, is_eligible: np.ndarray, k: int
@@ -150,23 +161,42 @@ class SortedLists:
         """For each query: its row, its best candidates, their scores, and the share of the lists it needed."""
         weights = np.maximum(np.hstack((queries, -queries)), 0)
         running, contenders, is_in = np.arange(len(queries)), np.arange(is_eligible.shape[1]), is_eligible
-        for share, (least, most) in zip(READ_SHARES, self._knowledge):
+        for stretch, share in enumerate(READ_SHARES):
             if len(contenders) > k:
+                least, most = self._known_after(stretch)
                 still_read = contenders if len(contenders) < len(least) else slice(None)
                 lower = np.where(is_in, weights[running] @ least[still_read].T, -np.inf)
                 kth_lower = np.partition(lower, -k, axis=1)[:, -k, None]
                 is_in = is_in & (weights[running] @ most[still_read].T >= kth_lower)
             has_stopped = (np.count_nonzero(is_in, axis=1) <= k) | (share == 1)
             for query, remaining in zip(running[has_stopped], is_in[has_stopped]):
-                yield query, *self._resolved(weights[query], contenders[remaining], k), share
+                yield query, *self._resolved(queries[query], contenders[remaining], k), share
             running, is_in = running[~has_stopped], is_in[~has_stopped]
             is_wanted = is_in.any(axis=0)
             if not is_wanted.all():
                 contenders, is_in = contenders[is_wanted], is_in.compress(is_wanted, axis=1)
 
-    def _resolved(self, weights: np.ndarray, winners: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Complete the winners' scores from the rest of the lists; more than ``k`` are left only by ties."""
-        scores = self._knowledge[-1][0][winners] @ weights
+    def _known_after(self, stretch: int) -> tuple[np.ndarray, np.ndarray]:
+        """The bounds on all entries after a stretch, which is read now if no query has come this far."""
+        if stretch == len(self._knowledge):
+            depth = ceil(READ_SHARES[stretch] * len(self._owners))
+            owners, entries = self._read(slice(min(self._depth, depth - 1), depth))
+            least = self._knowledge[-1][0].copy() if stretch else np.tile(self._last_entries, (len(self._owners), 1))
+            np.put_along_axis(least, owners, entries, axis=0)
+            self._knowledge.append((least, np.maximum(least, entries[-1])))
+            self._depth = depth
+        return self._knowledge[stretch]
+
+    def _read(self, depths: slice) -> tuple[np.ndarray, np.ndarray]:
+        """The candidates and their entries at some depths of all lists."""
+        from_top, from_bottom = self._owners[depths], self._owners[::-1][depths]
+        largest, smallest = (np.take_along_axis(self._vectors, owners, axis=0) for owners in (from_top, from_bottom))
+        self.n_entries_read += 2 * from_top.size
+        return np.hstack((from_top, from_bottom)), np.hstack((largest, -smallest))
+
+    def _resolved(self, query: np.ndarray, winners: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The winners by their complete scores; more than ``k`` are left only by ties."""
+        scores = self._vectors[winners] @ query
         best = np.argsort(-scores, kind="stable")[:k]
         clamped = np.clip(scores[best], _LONG.min, _LONG.max) if scores.dtype == object else scores[best]
         return winners[best], clamped.astype(np.int64)
