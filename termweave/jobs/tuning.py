@@ -13,11 +13,12 @@ from termweave.operators.batch import QueryBatch
 from termweave.operators.fulltext import BY_TEXT
 from termweave.operators.fuzzy import fuzzy_hits, similar_entries
 from termweave.operators.index import set_entries, texts_of, trigram_sets, vectors_of
+from termweave.operators.joins import attach
 from termweave.operators.ordering import best_first, order_by, with_places
 from termweave.plans.paging import Paging
 from termweave.plans.search import score, search
 from termweave.settings import DEFAULTS, HYBRID
-from termweave.sources.workspace import materialize
+from termweave.sources.workspace import materialize, materialize_measured
 
 SWEPT_PERCENTS = (15, 25, 30, 45, 60, 90)
 SWEPT_CAPS = (50, 200, 1000, 0)
@@ -76,19 +77,21 @@ def adaptive_paging_audit(spark: SparkSession, data_dir: str, out_dir: str | Non
     queries = book_queries(spark, data_dir).where(f"{route('query_text')} = 'full'")
     ordered = search(live_index(spark, data_dir, out_dir), queries, HYBRID).hits()
     hits = materialize(ordered.selectExpr("query_id", "book_id", "place AS hybrid_place", "by_text", "text_rank"))
-    sizes = materialize(
+    sizes, measures = materialize_measured(
         hits.groupBy("query_id").agg(
             F.expr("count(*) AS n_shown"),
             F.expr(f"count_if(by_text) div {PAGE_SIZE} AS n_text_pages"),
             F.expr(f"count_if(by_text) % {PAGE_SIZE} AS n_left_over"),
-        )
+        ),
+        n_queries="count(*)",
     )
     by_text = hits.where("by_text").selectExpr("*", f"{_TEXT_SCORE} AS score")
     last = with_places(by_text, ["query_id"], [order_by("score"), order_by("book_id", "desc")], PAGE_SIZE)
+    steps = by_text.selectExpr("query_id", "hybrid_place", "0 AS from_end", "1 AS step").union(
+        last.selectExpr("query_id", "hybrid_place", "place", "-1")
+    )
     repeats = (
-        by_text.selectExpr("query_id", "hybrid_place", "0 AS from_end", "1 AS step")
-        .union(last.selectExpr("query_id", "hybrid_place", "place", "-1"))
-        .join(sizes, "query_id")
+        attach(steps, sizes, ["query_id"], measures["n_queries"])
         .where(f"hybrid_place > n_text_pages * {PAGE_SIZE} AND from_end <= n_left_over")
         .groupBy("query_id")
         .agg(F.expr("sum(step) AS n_repeated"))

@@ -52,7 +52,7 @@ class TrigramOrder:
 
         ``with_sizes`` gives every set, empty ones too, one more entry of the empty trigram.
         """
-        tokens = f"array_append({self.tokens('trigrams')}, '')" if with_sizes else self.tokens("trigrams")
+        tokens = f"concat({self.tokens('trigrams')}, array(''))" if with_sizes else self.tokens("trigrams")
         return (
             sets.selectExpr("* EXCEPT (trigrams)", "size(trigrams) AS n_trigrams", f"{tokens} AS _tokens")
             .selectExpr("* EXCEPT (_tokens)", "posexplode_outer(_tokens) AS (_n_rarer, _token)")

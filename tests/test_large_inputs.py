@@ -8,6 +8,7 @@ import pytest
 from termweave import Index, IndexSpec, Settings
 from termweave.concurrency import for_each, for_each_row
 from termweave.functions.conditions import Fields
+from termweave.jobs import history
 from termweave.jobs.catalog import all_jobs
 from termweave.jobs.corpora import track_queries
 from termweave.operators import batch, joins, ordering, selectivity, similarity_join, substring, trigram_lookup
@@ -36,6 +37,7 @@ def large(spark):
     session.conf.set("spark.sql.session.timeZone", "America/New_York")
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(batch, "BROADCAST_CHARACTERS", 0)
+        patch.setattr(history, "IDS_PER_STRETCH", 3)
         patch.setattr(joins, "BROADCAST_ROWS", 5)
         patch.setattr(joins, "PROBES_PER_SALT", 2)
         patch.setattr(joins, "MAX_HOT_KEYS", 20)
