@@ -4,8 +4,8 @@ Examples are numbered and cut into blocks. A term's postings are stored as one r
 run's largest weight. Summing those maxima bounds every score in a block. A query first scores the blocks
 with its highest bounds, and then only those whose bound reaches the k-th score found there.
 
-Queries go through the index side by side. The runs of very common terms are stored with their gaps filled
-by zeros, so that a block serves all the queries that need it with one matrix product.
+Queries go through the index side by side. Long runs are stored with their gaps filled by zeros, so that
+a block's serve all the queries that need it with one matrix product.
 """
 
 from collections.abc import Iterator
@@ -19,10 +19,10 @@ from termweave.llm.tasks import concatenated_ranges, offsets_of, slices_of_about
 SCORE_DECIMALS = 12
 
 _FIRST_BLOCKS = 4
-# A term is very common if more than one example in this many has it.
-_FILLED_FROM = 24
+# A run is long if it holds more than one in this many of its block's examples.
+_FILLED_FROM = 12
 _CELLS_PER_STEP = 2**19
-_POSTINGS_PER_STEP = 2**16
+_POSTINGS_PER_STEP = 2**14
 
 
 class Entries(NamedTuple):
@@ -40,7 +40,7 @@ class Entries(NamedTuple):
 class BlockMaxIndex:
     """The examples' vectors, whose weights are positive and whose terms are numbered below ``n_terms``."""
 
-    def __init__(self, examples: Entries, n_terms: int, block_size: int = 128) -> None:
+    def __init__(self, examples: Entries, n_terms: int, block_size: int = 256) -> None:
         owners, terms, weights = examples
         lengths = np.bincount(terms, minlength=n_terms)
         # Examples that owe most of their products to the same term are put side by side, which tightens the bounds.
@@ -49,24 +49,36 @@ class BlockMaxIndex:
         layout = np.lexsort((strongest, terms[by_effect[strongest]]))
         self._examples, self._block_size = numbers[layout], block_size
         self._n_blocks = max(-(-len(numbers) // block_size), 1)
-        placed = Entries(np.argsort(layout).astype(np.int32)[np.searchsorted(numbers, owners)], terms, weights)
+        places = np.argsort(layout).astype(np.int32)[np.searchsorted(numbers, owners)]
 
-        self._is_filled = lengths * _FILLED_FROM > len(numbers)
-        self._filled_rows = np.cumsum(self._is_filled, dtype=np.int32) - 1
-        places, terms, weights = placed.only(self._is_filled[placed.terms])
-        self._filled = np.zeros((self._n_blocks, np.count_nonzero(self._is_filled), block_size))
-        self._filled[places // block_size, self._filled_rows[terms], places % block_size] = weights
-        self._filled_maxima = self._filled.max(axis=2).T
-
-        listed = placed.only(~self._is_filled[placed.terms])
-        runs = listed.terms.astype(np.int64) * self._n_blocks + listed.owners // block_size
+        runs = terms.astype(np.int64) * self._n_blocks + places // block_size
         order = np.argsort(runs)
-        self._places, _, self._weights = listed.only(order)
-        runs, starts = np.unique(runs[order], return_index=True)
-        self._run_offsets = np.append(starts, len(order)).astype(np.int32)
-        self._run_blocks = (runs % self._n_blocks).astype(np.int32)
-        self._run_maxima = np.maximum.reduceat(self._weights, starts)
-        self._first_runs = np.searchsorted(runs, np.arange(n_terms + 1) * self._n_blocks)
+        postings = Entries(places, terms, weights).only(order)
+        runs, run_lengths = np.unique(runs[order], return_counts=True)
+        is_long = run_lengths > max(block_size // _FILLED_FROM, 1)
+        is_filled = np.repeat(is_long, run_lengths)
+        self._fill(postings.only(is_filled), n_terms)
+
+        self._places, _, self._weights = postings.only(~is_filled)
+        self._run_offsets = offsets_of(run_lengths[~is_long]).astype(np.int32)
+        self._run_blocks = (runs[~is_long] % self._n_blocks).astype(np.min_scalar_type(self._n_blocks))
+        self._run_maxima = np.maximum.reduceat(self._weights, self._run_offsets[:-1])
+        self._first_runs = np.searchsorted(runs[~is_long], np.arange(n_terms + 1) * self._n_blocks)
+
+    def _fill(self, postings: Entries, n_terms: int) -> None:
+        """Give every term that has a long run a column, and every block a matrix with a row for each of its own."""
+        terms, all_columns = np.unique(postings.terms, return_inverse=True)
+        self._columns = np.full(n_terms, -1, np.int32)
+        self._columns[terms] = np.arange(len(terms))
+        self._filled, self._filled_maxima = [], np.zeros((len(terms), self._n_blocks))
+        blocks, places = np.divmod(postings.owners, self._block_size)
+        for block in range(self._n_blocks):
+            own = np.flatnonzero(blocks == block)
+            columns, rows = np.unique(all_columns[own], return_inverse=True)
+            filled = np.zeros((len(columns), self._block_size))
+            filled[rows, places[own]] = postings.weights[own]
+            self._filled.append((columns, filled))
+            self._filled_maxima[columns, block] = filled.max(axis=1)
 
     def nearest(self, queries: Entries, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each query's up to ``k`` examples with the highest positive inner product; ties go to the lower number.
@@ -84,29 +96,30 @@ class BlockMaxIndex:
     def scores(self, queries: Entries, k: int) -> np.ndarray:
         """A row of products for each query, left at zero in the blocks that cannot hold any of its best ``k``."""
         n_queries = queries.owners.max(initial=0) + 1
-        owners, terms, weights = queries.only(self._is_filled[queries.terms])
-        common = np.zeros((n_queries, len(self._filled_maxima)))
-        common[owners, self._filled_rows[terms]] = weights
-        owners, terms, weights = queries.only(~self._is_filled[queries.terms])
+        owners, terms, weights = queries.only(self._columns[queries.terms] >= 0)
+        common = np.zeros((len(self._filled_maxima), n_queries))
+        common[self._columns[terms], owners] = weights
+        owners, terms, weights = queries
         n_runs = self._first_runs[terms + 1] - self._first_runs[terms]
         runs = concatenated_ranges(self._first_runs[terms], n_runs)
         askers, factors = np.repeat(owners, n_runs), np.repeat(weights, n_runs)
         cells = askers * self._n_blocks + self._run_blocks[runs]
-        bounds = common @ self._filled_maxima
+        bounds = common.T @ self._filled_maxima
         np.add.at(bounds.reshape(-1), cells, factors * self._run_maxima[runs])
         scores = np.zeros((n_queries, self._n_blocks * self._block_size))
 
         def score_blocks(is_due: np.ndarray) -> None:
             for block in np.flatnonzero(is_due.any(axis=0)):
                 needing, places = is_due[:, block], slice(block * self._block_size, (block + 1) * self._block_size)
-                scores[needing, places] = common[needing] @ self._filled[block]
+                columns, filled = self._filled[block]
+                scores[needing, places] = common[columns].compress(needing, axis=1).T @ filled
             due = np.flatnonzero(is_due.reshape(-1)[cells])
             for targets, products in self._products(askers[due] * scores.shape[1], runs[due], factors[due]):
                 np.add.at(scores.reshape(-1), targets, products)
 
         is_first = np.argsort(np.argsort(-bounds)) < _FIRST_BLOCKS
         score_blocks(is_first)
-        score_blocks(~is_first & (bounds > _just_below_kth(scores, k)))
+        score_blocks(~is_first & (bounds > self._below_kth(scores, k)))
         return scores
 
     def _products(self, rows: np.ndarray, runs: np.ndarray, factors: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
@@ -119,14 +132,18 @@ class BlockMaxIndex:
             yield targets, np.repeat(factors[some], lengths[some]) * self._weights[postings]
 
     def _best(self, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        askers, places = np.nonzero(scores > _just_below_kth(scores, k))
+        askers, places = np.nonzero(scores > self._below_kth(scores, k))
         examples, products = self._examples[places], scores[askers, places].round(SCORE_DECIMALS)
         order = np.lexsort((examples, -products, askers))
         kept = order[np.arange(len(order)) - np.searchsorted(askers, askers) < k]
         return askers[kept], examples[kept], products[kept]
 
+    def _below_kth(self, scores: np.ndarray, k: int) -> np.ndarray:
+        """For each row, a value that every score exceeds which is positive and rounds to at least its k-th highest.
 
-def _just_below_kth(scores: np.ndarray, k: int) -> np.ndarray:
-    """For each row, what a score must exceed to be positive and to tie with the k-th highest after rounding."""
-    place = max(scores.shape[1] - k, 0)
-    return np.maximum(np.partition(scores, place)[:, place, None] - 2 * 10.0**-SCORE_DECIMALS, 0)
+        The best score at each place of a block is a different example's, so for a small k those are enough to look at.
+        """
+        if 4 * k <= self._block_size:
+            scores = scores.reshape(len(scores), self._n_blocks, -1).max(axis=1)
+        place = max(scores.shape[1] - k, 0)
+        return np.maximum(np.partition(scores, place)[:, place, None] - 2 * 10.0**-SCORE_DECIMALS, 0)
