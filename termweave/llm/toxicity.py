@@ -10,7 +10,7 @@ neighbours vote with their cosine, and a logistic curve turns the toxic share in
 import re
 from collections import Counter
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import cached_property, lru_cache, partial
 from itertools import chain, repeat
 
 import numpy as np
@@ -57,6 +57,11 @@ class _Examples:
     counts: Entries
     is_telling: np.ndarray
 
+    @cached_property
+    def neighbourhood(self) -> "_Neighbourhood":
+        """All of them, indexed. Each worker builds that once, since it is several times as large to send."""
+        return _Neighbourhood(self)
+
 
 class _Neighbourhood:
     """The indexed unit vectors of the examples outside one fold; by default none is left out."""
@@ -91,9 +96,9 @@ class _Neighbourhood:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The indexed examples (broadcast), the terms that weigh more, and the curve from a vote to its score."""
+    """The examples (broadcast), the terms that weigh more, and the curve from a vote to its score."""
 
-    neighbourhood: Broadcast
+    examples: Broadcast
     telling_terms: frozenset[str]
     k: int
     slope: float
@@ -127,11 +132,10 @@ def fit_toxicity_model(
         raise ValueError("k and min_significance must be positive")
     sample, sizes = _sample(docs, labels, id_col, text_col, label_col, max_examples)
     telling = _telling_terms(sample, sizes, min_significance)
-    examples = _possible_neighbours(sample, telling, max_harmless)
+    examples = docs.sparkSession.sparkContext.broadcast(_possible_neighbours(sample, telling, max_harmless))
     slope, intercept = _logistic_curve(_cross_votes(sample, examples, k))
     release(sample)
-    shared = docs.sparkSession.sparkContext.broadcast(_Neighbourhood(examples))
-    return ToxicityModel(shared, frozenset(term for term in telling if telling[term][N_FOLDS]), k, slope, intercept)
+    return ToxicityModel(examples, frozenset(term for term in telling if telling[term][N_FOLDS]), k, slope, intercept)
 
 
 def score_toxicity(
@@ -147,7 +151,7 @@ def score_toxicity(
 
     def vote_on_texts(batches: Batches) -> Batches:
         for step in in_steps(batches, "text"):
-            votes, evidence = model.neighbourhood.value.votes(step["text"], model.k)
+            votes, evidence = model.examples.value.neighbourhood.votes(step["text"], model.k)
             scores = _logistic(model.slope * votes + model.intercept)
             yield pa.record_batch({"id": step["id"], "score": scores, "evidence": evidence})
 
@@ -268,12 +272,11 @@ def _possible_neighbours(sample: DataFrame, telling: dict[str, list[bool]], max_
     return _Examples(*described, numbers, Entries(*(each.to_numpy() for each in counts)), is_telling)
 
 
-def _cross_votes(sample: DataFrame, examples: _Examples, k: int) -> pa.Table:
+def _cross_votes(sample: DataFrame, examples: Broadcast, k: int) -> pa.Table:
     """Each sampled text's ``label`` and the ``vote`` of the neighbourhood that lacks its fold."""
-    shared = sample.sparkSession.sparkContext.broadcast(examples)
 
     def vote_on_examples(batches: Batches) -> Batches:
-        without = lru_cache(1)(partial(_Neighbourhood, shared.value))
+        without = lru_cache(1)(partial(_Neighbourhood, examples.value))
         for step in in_steps(batches, "text"):
             for fold in step["fold"].unique().to_pylist():
                 own = step.filter(pc.equal(step["fold"], fold))
@@ -282,7 +285,6 @@ def _cross_votes(sample: DataFrame, examples: _Examples, k: int) -> pa.Table:
     part = F.expr(f"int(fold * {_TASKS_PER_FOLD} + pmod(xxhash64(id), {_TASKS_PER_FOLD}))")
     by_fold = sample.repartitionById(N_FOLDS * _TASKS_PER_FOLD, part)
     votes = map_batches(by_fold, vote_on_examples, "label int, vote double").toArrow()
-    shared.destroy()
     return votes.sort_by([("vote", "ascending"), ("label", "ascending")])
 
 
