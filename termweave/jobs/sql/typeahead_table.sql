@@ -1,15 +1,8 @@
-WITH weighted AS (
-    SELECT book_id, term,
-        [CASE letter WHEN 'A' THEN 1.0 WHEN 'B' THEN 0.4 ELSE 0.2 END::DOUBLE FOR letter IN string_split(weights, '')] AS w
+WITH valued AS (
+    SELECT book_id, left(term, unnest(range(1, least(length(term), 5) + 1))) AS prefix, term_value
     FROM (
-    -- include: book_search_vectors
+    -- include: _live_term_values
     )
-    WHERE book_id IN (SELECT book_id FROM books WHERE deleted_at IS NULL)
-), valued AS (
-    SELECT book_id, left(term, unnest(range(1, least(length(term), 5) + 1))) AS prefix,
-        (list_sum([w[j] / (j * j) FOR j IN range(1, len(w) + 1)])
-            + list_max(w) - list_max(w) / pow(list_position(w, list_max(w)), 2)) / 1.64493406685 AS term_value
-    FROM weighted
 ), scored AS (
     SELECT prefix, book_id, round(2 * sum(term_value) / (sum(term_value) + 1), 6) AS score FROM valued GROUP BY ALL
 )
