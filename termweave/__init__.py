@@ -5,6 +5,7 @@ from termweave.operators.filters import Filter, compare, equals, none_of, one_of
 from termweave.operators.index import Index, with_search_columns
 from termweave.operators.lexicon import dictionary_of, stop_list
 from termweave.operators.ordering import SortKey, order_by
+from termweave.plans.completion import completions
 from termweave.plans.facets import facet_counts
 from termweave.plans.fetch import fetch_rows
 from termweave.plans.paging import Paging
@@ -27,6 +28,7 @@ __all__ = [
     "Settings",
     "SortKey",
     "compare",
+    "completions",
     "dictionary_of",
     "equals",
     "facet_counts",

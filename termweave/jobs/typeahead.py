@@ -1,12 +1,14 @@
-"""Precomputed answers for an as-you-type search box."""
+"""Books and words for an as-you-type search box."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweave.functions.query_forms import SHORT_LENGTH
 from termweave.functions.ranking import saturated, term_value
-from termweave.jobs.corpora import PLACE, live_index, output
+from termweave.jobs.corpora import PLACE, SHOP, live_index, output
+from termweave.jobs.query_parsing import logged_requests
 from termweave.operators.ordering import best_first, with_places
+from termweave.plans.completion import completions
 from termweave.plans.search import score
 from termweave.settings import DEFAULTS
 from termweave.sources.workspace import materialize
@@ -34,4 +36,11 @@ def typeahead_table(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return output(spark, "typeahead", out_dir).replace(table.sortWithinPartitions("prefix", "place"))
 
 
-JOBS = (typeahead_table,)
+def complete_words(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """For the last word of each logged request, the words that complete it in the most live books of its shop."""
+    requests = logged_requests(spark, data_dir, "shop_id", "query_text")
+    found = completions(live_index(spark, data_dir, out_dir), requests, N_SUGGESTIONS, scope=SHOP)
+    return found.selectExpr("request_id", "prefix", PLACE, "completion", "n_rows AS n_books")
+
+
+JOBS = (typeahead_table, complete_words)

@@ -29,16 +29,18 @@ class Postings:
         dictionary: its ``described_lists``, less the files in which no term has one of some sorted
             beginnings; None reads all.
         entries: its entries in some buckets or, for None, all of them as a bucketed table.
+        is_exact: the dictionary counts no entry that is outdated or filtered out.
     """
 
     dictionary: Callable[[Sequence[str] | None], DataFrame]
     entries: Callable[[Collection[int] | None], DataFrame]
+    is_exact: bool
 
     def where(self, condition: Column, is_on_cluster: bool) -> Postings:
         """Only the entries that meet a condition. One on the cluster column alone also rules out whole lists."""
         narrowed = replace(self, entries=lambda buckets: self.entries(buckets).where(condition))
         if not is_on_cluster:
-            return narrowed
+            return replace(narrowed, is_exact=False)
         return replace(narrowed, dictionary=lambda beginnings: self.dictionary(beginnings).where(condition))
 
 

@@ -70,8 +70,7 @@ def search(
         any_word: take each text as plain words, of which a row needs any one, as for "more like this".
     """
     queries = as_requests(index, queries, [index.spec.key])
-    if missing := set(scope).difference(index.spec.include):
-        raise ValueError(f"a scope must be included in the index: {', '.join(sorted(missing))}")
+    check_scope(index, scope)
     spark, spec, settings = queries.sparkSession, index.spec, settings.override(**index.overrides)
     requests = paging.applied(queries, settings.total_count)
     is_cut = not order and (paging.limit is not None or paging.per_page is not None)
@@ -96,6 +95,12 @@ def as_requests(index: Index, queries: str | DataFrame, reserved: Sequence[str])
     return queries
 
 
+def check_scope(index: Index, scope: Sequence[str]) -> None:
+    """Refuse scope columns that the index entries do not carry."""
+    if missing := set(scope).difference(index.spec.include):
+        raise ValueError(f"a scope must be included in the index: {', '.join(sorted(missing))}")
+
+
 def score(settings: Settings, similarity: Sql = "similarity", text_rank: Sql = "text_rank") -> Sql:
     """The weighted sum of a text rank and a similarity, rounded so that equal hits tie exactly."""
     fuzzy_part = f"{double(settings.trigram_weight)} * coalesce({similarity}, 0D)"

@@ -139,7 +139,7 @@ class Segments:
             shown = self._shown(stored, "terms", name)
             return shown.selectExpr("*", f"{layer} AS {LAYER}") if self.patches else shown
 
-        return Postings(dictionary, entries)
+        return Postings(dictionary, entries, is_exact=not self.patches and name not in self.hidden)
 
     def patched_rows(self) -> DataFrame:
         """The current rows that stand in patches, in ranges of the key."""

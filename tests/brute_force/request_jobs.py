@@ -60,6 +60,18 @@ def spelling_suggestions(t):
                     yield shop, term, best, float(-negated), n_requests
 
 
+def complete_words(t):
+    for shop, requests in grouped(t.requests, lambda row: row["shop_id"]).items():
+        known = Counter(term for doc in t.shops[shop] for term in doc.vector)
+        commonest_first = sorted(known, key=lambda term: (-known[term], term))
+        for request in requests:
+            last_piece = text.cleaned(request["query_text"] or "").split(" ")[-1]
+            for prefix in text.terms(last_piece)[-1:]:
+                fitting = [term for term in commonest_first if term.startswith(prefix)]
+                for place, term in enumerate(fitting[:5], 1):
+                    yield request["request_id"], prefix, place, term, known[term]
+
+
 def latency_report(t):
     groups = grouped(t.requests, lambda row: (row["driver"], text.route(row["query_text"])))
     timed = {key: values for key, rows in groups.items() if key[0] is not None and (values := _latencies(rows))}

@@ -9,6 +9,7 @@ from termweave.jobs.book_search import export_search_results, exported_rows
 from termweave.jobs.hit_reports import facet_hits
 from termweave.jobs.migrations import migrate_index_specs
 from termweave.jobs.tuning import typo_recovery
+from termweave.jobs.typeahead import complete_words
 from tests.brute_force import index_jobs, records, text
 from tests.brute_force.tables import Tables
 from tests.comparing import EXPECTED, assert_same_rows
@@ -31,7 +32,7 @@ def test_reports_read_the_catalogue_that_earlier_jobs_stored_and_changed(spark,
     apply_book_changes(spark, odd_dir, str(tmp_path))
     changed = Tables(odd_dir)
     changed.books = changed.current_books
-    for job in (facet_hits, typo_recovery):
+    for job in (facet_hits, typo_recovery, complete_words):
         assert_same_rows(job(spark, odd_dir, str(tmp_path)).collect(), EXPECTED[job.__name__](changed))
 
 

@@ -25,7 +25,7 @@ SIZE_DEPENDENT_JOBS = """apply_book_changes cluster_similar_tracks export_search
     match_substring paginate_books replay_search_log run_saved_searches score_judged_pairs search_hybrid
     search_tracks_ordered similar_track_pairs spelling_suggestions stream_query_traffic stream_typing_sessions
     typo_recovery filter_by_value_lists search_custom_dictionary search_with_pattern_filters related_books
-    search_books facet_hits fetch_rows_by_key search_as_of_request_time""".split()
+    search_books facet_hits fetch_rows_by_key search_as_of_request_time complete_words""".split()
 
 
 @pytest.fixture(scope="module")
