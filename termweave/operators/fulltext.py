@@ -41,7 +41,7 @@ COVERS = ranking.covers(_RANKED_FORM)
 SKETCH_BITS = 12
 
 _PAIR = ("search_no", "row_key")
-_HIT = (*_PAIR, "share", "depth")
+_CANDIDATE_FLAGS = ("is_certain", "may_complete")
 
 Cut = Callable[[DataFrame], DataFrame]
 
@@ -78,7 +78,7 @@ def candidates(index: Index, batch: QueryBatch, form: Sql = BOTH_FORMS) -> DataF
     The row's ``search_vector`` is cut down to what the search needs; ``length`` and ``n_terms``
     describe the whole vector.
     """
-    pairs = candidate_pairs(index, meetings(index, batch, form)).select(*_PAIR, "is_certain", "may_complete")
+    pairs = candidate_pairs(index, meetings(index, batch, form)).select(*_PAIR, *_CANDIDATE_FLAGS)
     pairs, measures = materialize_measured(pairs, n_pairs="count(*)")
     return _with_vectors(pairs, measures["n_pairs"], index, batch)
 
@@ -196,10 +196,12 @@ class _TextPass:
 
         def by_vectors() -> DataFrame:
             waiting = pairs.where("text_rank IS NULL").drop("text_rank")
-            ranked = _ranked_matches(_with_vectors(waiting, measures["n_open"], self.index, self.batch), self.settings)
+            beside_vectors = _with_vectors(waiting, measures["n_open"], self.index, self.batch)
+            carried = waiting.drop("stands_for", *_CANDIDATE_FLAGS).columns
+            ranked = _ranked_matches(beside_vectors, carried, self.settings)
             return materialize(ranked).selectExpr("*", "1L AS stands_for")
 
-        settled = pairs.where("text_rank IS NOT NULL").drop("is_certain", "may_complete")
+        settled = pairs.where("text_rank IS NOT NULL").drop(*_CANDIDATE_FLAGS)
         return settled, [by_vectors] if measures["n_open"] else []
 
     def _ranked_pairs(self, met: DataFrame) -> DataFrame:
@@ -214,18 +216,18 @@ class _TextPass:
             is_settled = "is_certain AND (NOT conjunctive OR n_found < 2)" if self.weights else "false"
         rank = self._normalized("frequency")
         known = f"if({is_settled}, depth, NULL) AS depth", f"if({is_settled}, {rank}, NULL) AS text_rank"
-        return pairs.selectExpr(*_PAIR, "share", "is_certain", "may_complete", *known)
+        return pairs.selectExpr(*_PAIR, "share", *_CANDIDATE_FLAGS, *known)
 
     def _normalized(self, rank: Sql) -> Sql:
         return ranking.saturated(rank) if self.settings and self.settings.rank_normalization else rank
 
 
-def _ranked_matches(pairs: DataFrame, settings: Settings | None) -> DataFrame:
-    """The normalized ``text_rank`` of those candidates that match."""
+def _ranked_matches(pairs: DataFrame, carried: Sequence[str], settings: Settings | None) -> DataFrame:
+    """The ``carried`` columns and the normalized ``text_rank`` of those candidates that match."""
     if settings is None:
-        return pairs.selectExpr(*_HIT, f"explode({if_matching('0D')}) AS text_rank")
+        return pairs.selectExpr(*carried, f"explode({if_matching('0D')}) AS text_rank")
     weights, mask = settings.rank_weights, settings.rank_normalization
-    kept = [*_HIT, "length", "n_terms"] if mask % 32 else _HIT
+    kept = [*carried, "length", "n_terms"] if mask % 32 else carried
     if settings.rank_function == "cover_density":
         parts = {"density": raw_cover_rank("found_covers", weights), "spread": ranking.cover_spread("found_covers")}
         found = pairs.selectExpr(*kept, f"inline({if_matching(let({'found_covers': COVERS}, struct(parts)))})")
@@ -234,7 +236,7 @@ def _ranked_matches(pairs: DataFrame, settings: Settings | None) -> DataFrame:
         found = pairs.selectExpr(*kept, f"inline({if_matching(struct(frequency_parts(weights)))})")
         found = with_proximity(found, weights)
         rank = ranking.normalized("(frequency + proximity)", mask, "length", "n_terms")
-    return found.selectExpr(*_HIT, f"{rank} AS text_rank")
+    return found.selectExpr(*carried, f"{rank} AS text_rank")
 
 
 def _with_vectors(pairs: DataFrame, n_pairs: int, index: Index, batch: QueryBatch) -> DataFrame:

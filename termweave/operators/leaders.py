@@ -7,7 +7,7 @@ counts the ones that are cut, so the sum of that column is still the exact total
 
 from pyspark.sql import DataFrame
 
-from termweave.functions.sql import Sql, double
+from termweave.functions.sql import Sql
 from termweave.operators.ordering import MAX_PARTIAL_LIMIT
 
 _BY_SHARE = "PARTITION BY search_no, share"
@@ -26,15 +26,19 @@ def leading(hits: DataFrame, score: Sql) -> DataFrame:
     return kept.drop("score")
 
 
-def contending(hits: DataFrame, score: Sql, margin: float, is_spared: Sql) -> DataFrame:
-    """Keep the spared hits, and those within ``margin`` of the best ``depth`` of their share."""
-    goes = f"{score} < last_score - {double(margin)} AND NOT {is_spared}"
+def contending(hits: DataFrame, score: Sql, margin: Sql, is_spared: Sql) -> DataFrame:
+    """Keep the spared hits, and those within their ``margin`` of the best ``depth`` of their share.
+
+    Hits that have been cut once may be cut again, by a narrower margin.
+    """
+    goes = f"{score} < last_score - ({margin}) AND NOT {is_spared}"
+    n_cut_before = "stands_for - 1" if "stands_for" in hits.columns else "0L"
     numbered = (
         hits.selectExpr("*", f"row_number() OVER ({_BY_SHARE} ORDER BY {score} DESC, row_key) AS turn")
         .selectExpr("*", f"max(if(turn = depth, {score}, NULL)) OVER ({_BY_SHARE}) AS last_score")
-        .selectExpr("*", f"count_if({goes}) OVER ({_BY_SHARE}) AS n_cut")
+        .selectExpr("*", f"sum({n_cut_before} + if({goes}, 1, 0)) OVER ({_BY_SHARE}) AS n_cut")
     )
-    return _without(numbered, goes, hits.columns)
+    return _without(numbered, goes, hits.drop("stands_for").columns)
 
 
 def _without(numbered: DataFrame, goes: Sql, columns: list[str]) -> DataFrame:

@@ -43,10 +43,10 @@ def measured_leaders(
 ) -> DataFrame:
     """Add ``similarity`` to the hits that can reach ``depth``; ``score`` gives a hit's score for a similarity.
 
-    Fuzzy matches stay, as do hits that have no ceiling. The others of a search are merged into one
-    hit that lies beyond the page and ``stands_for`` them all.
+    Fuzzy matches stay. The other hits of a search are merged into one that lies beyond the page and
+    ``stands_for`` them all.
     """
-    hits = hits.selectExpr("* EXCEPT (ceiling)", f"{standing(score('coalesce(ceiling, 1D)'), 'row_key')} AS reach")
+    hits = hits.selectExpr("* EXCEPT (ceiling)", f"{standing(score('ceiling'), 'row_key')} AS reach")
     n_first = MEASURED_PER_PLACE * depth
     first = with_places(hits, ["search_no"], [order_by("reach")], n_first).drop("place")
     first = materialize(with_similarity(first, min(n_hits, batch.n_requests * n_first), index, batch, settings))
@@ -55,7 +55,7 @@ def measured_leaders(
         F.expr(f"get(sort_array(collect_list({standing(score('similarity'), 'row_key')})), {depth - 1}) AS last"),
     )
     rest = batch.with_facts(hits, n_hits, limits).where("reach > last_measured")
-    contends = "is_similar IS NULL OR (NOT is_similar AND reach <= last)"
+    contends = "NOT is_similar AND reach <= last"
     second = with_similarity(rest.where(contends).select(hits.columns), n_hits, index, batch, settings)
     others = (
         rest.where(f"NOT ({contends})")

@@ -172,15 +172,18 @@ class _Passes:
     def _contenders(self, hits: DataFrame, similar: DataFrame) -> DataFrame:
         """The text hits that may reach a page once their similarity is added, with a ceiling on that if it helps.
 
-        The similarity is below the threshold for all but the fuzzy matches.
+        The similarity is below the threshold for all but the fuzzy matches. That bound needs no join and
+        cuts first; the hits that it leaves are cut again, each by its own ceiling.
         """
         settings, weight = self.settings, self.settings.trigram_weight
         margin = (weight * settings.trigram_threshold if weight > 0 else -weight) + _ROUNDING_SLACK
         marked = hits.join(similar, ["search_no", "row_key"], "left")
-        kept = contending(marked, score(settings, "0D"), margin, "(similarity IS NOT NULL)")
-        if self.ranked and min(weight, settings.fts_weight) >= 0:
-            return thresholds.with_ceiling(kept, self.index, self.batch, settings.trigram_threshold)
-        return kept.drop("similarity")
+        kept = contending(marked, score(settings, "0D"), double(margin), "(similarity IS NOT NULL)")
+        if not self.ranked or min(weight, settings.fts_weight) < 0:
+            return kept.drop("similarity")
+        bounded = thresholds.with_ceiling(kept, self.index, self.batch, settings.trigram_threshold)
+        own_margin = f"{double(weight)} * ceiling + {double(_ROUNDING_SLACK)}"
+        return contending(bounded, score(settings, "0D"), own_margin, "is_similar")
 
     def _with_modes(self, by_text: DataFrame) -> DataFrame:
         """Decide for each request, from its route and its full-text hits, which pass answers it."""

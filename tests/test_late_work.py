@@ -80,6 +80,23 @@ def test_a_hybrid_page_measures_few_of_many_tied_hits_and_counts_all(spark, rows
     assert sorted(per_search.values())[1] <= 10 * 10
 
 
+def test_ceilings_also_bound_a_wordy_search_and_cut_lower_ranks_before_they_are_written(spark, rows, monkeypatch):
+    wordy, long_body = "old brass storm lantern", max((row["body"] for row in rows), key=len)
+    untitled = [row | {"title": "", "body": f"{long_body} {'wick ' * (1 + (n < 200))}"} for n, row in enumerate(rows)]
+    both = untitled[:1000] + [row | {"title": wordy} for row in rows[1000:]]
+    frame = spark.createDataFrame(both, "id bigint, name string, title string, body string, shelf string")
+    monkeypatch.setattr(workspace, "_written_to", written := {})
+    measured, texts = recorded(monkeypatch, thresholds, "with_similarity"), [wordy, "wick"]
+    changed = {"query_strategy": "hybrid", "prefix_fast_path": False}
+    index, corpus = Index.of(frame, IndexSpec("id", WEIGHTS)), engine.docs(both, "id", WEIGHTS)
+    hits = search(index, queries_of(spark, *texts), Settings(**changed), paging=Paging(5, total_count=True)).hits()
+    answers = {text: engine.answer(text, corpus, engine.Config(**changed))[1] for text in texts}
+    expected = [(text, n, hit.key, hit.score, 1000) for text in texts for n, hit in enumerate(answers[text][:5], 1)]
+    assert_same_rows(hits.select("query_text", "place", "id", "score", "total").collect(), expected)
+    assert sum(pairs.count() for pairs, *_ in measured) <= 200 + 10 * 5
+    assert [table.where("text_rank > 0").count() for table in written if "is_certain" in table.columns] == [200]
+
+
 @pytest.mark.parametrize(("key", "strategy"), [("id", "adaptive"), ("name", "hybrid"), ("id", "fts_only")])
 def test_facets_count_the_hits_of_a_search(spark, rows, index, key, strategy):
     texts = ["lantern", "lanterm", "lan", None, rows[1]["body"], f"-{rows[0]['body'][:6]}"]
