@@ -23,6 +23,8 @@ from termweave.sources.workspace import materialize_measured
 # hit that it promises unless a filter or a later write removes it. Other searches only know what it might hold.
 SURE_BLOCKS_PER_PLACE = 2
 LIKELY_BLOCKS_PER_PLACE = 16
+# One task orders all blocks of a search, with their lists, if the index has no more than this.
+MAX_WINDOW_BLOCKS = 5_000
 
 
 @dataclass(frozen=True)
@@ -44,7 +46,7 @@ class TopGoal:
         return all(lesser < greater for lesser, greater in pairwise(weights))
 
 
-def chosen_blocks(found: DataFrame, batch: QueryBatch, goal: TopGoal | None) -> DataFrame:
+def chosen_blocks(found: DataFrame, batch: QueryBatch, goal: TopGoal | None, n_stored_blocks: int) -> DataFrame:
     """From lists beside their probes, one row for each ``search_no`` and possible ``segment`` and ``block``.
 
     It has the ``lists`` to read and the ``marks`` that their rows must have. ``is_deferred`` says that
@@ -64,7 +66,10 @@ def chosen_blocks(found: DataFrame, batch: QueryBatch, goal: TopGoal | None) ->
         .where("getbit(possible, line) = 1 AND shiftleft(marks, 32) != 0 AND shiftright(marks, 32) != 0")
         .drop("possible", "line")
     )
-    return _deferring(blocks, batch) if goal else blocks.selectExpr("*", "false AS is_deferred")
+    if not goal:
+        return blocks.selectExpr("*", "false AS is_deferred")
+    marked = _with_floor(blocks, batch, n_stored_blocks)
+    return marked.selectExpr("* EXCEPT (promise, n_first, floor)", "coalesce(reach > floor, false) AS is_deferred")
 
 
 def _bounds(goal: TopGoal) -> dict[str, Sql]:
@@ -88,14 +93,14 @@ def _bounds(goal: TopGoal) -> dict[str, Sql]:
     }
 
 
-def _deferring(blocks: DataFrame, batch: QueryBatch) -> DataFrame:
-    """Defer the blocks that cannot reach the ``n_first``-th best promise of their search."""
-    n_blocks = None
-    if not batch.is_small:
-        blocks, measures = materialize_measured(blocks, n_blocks="count(*)")
-        n_blocks = measures["n_blocks"]
+def _with_floor(blocks: DataFrame, batch: QueryBatch, n_stored_blocks: int) -> DataFrame:
+    """Add the ``n_first``-th best promise of each block's search, without reading the dictionary a second time."""
+    if n_stored_blocks <= MAX_WINDOW_BLOCKS:
+        placed = blocks.selectExpr("*", "row_number() OVER (PARTITION BY search_no ORDER BY promise) AS place")
+        floor = "max(if(place = n_first, promise, NULL)) OVER (PARTITION BY search_no) AS floor"
+        return placed.selectExpr("* EXCEPT (place)", floor)
+    blocks, measures = materialize_measured(blocks, n_blocks="count(*)")
     promises = blocks.where("n_first IS NOT NULL").select("search_no", "promise", "n_first")
     best = with_places(promises, ["search_no"], [order_by("promise")], MAX_PARTIAL_LIMIT)
     floors = best.where("place = n_first").selectExpr("search_no", "promise AS floor")
-    marked = batch.with_facts(blocks, n_blocks, floors)
-    return marked.selectExpr("* EXCEPT (promise, n_first, floor)", "coalesce(reach > floor, false) AS is_deferred")
+    return batch.with_facts(blocks, measures["n_blocks"], floors)

@@ -29,11 +29,13 @@ class Postings:
         dictionary: its ``described_lists``, less the files in which no term has one of some sorted
             beginnings; None reads all.
         entries: its entries in some buckets or, for None, all of them as a bucketed table.
+        n_blocks: at least as many as it has.
         is_exact: the dictionary counts no entry that is outdated or filtered out.
     """
 
     dictionary: Callable[[Sequence[str] | None], DataFrame]
     entries: Callable[[Collection[int] | None], DataFrame]
+    n_blocks: Callable[[], int]
     is_exact: bool
 
     def where(self, condition: Column, is_on_cluster: bool) -> Postings:

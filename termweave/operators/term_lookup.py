@@ -60,7 +60,7 @@ class ChosenLists:
     def of(cls, index: Index, probes: Probes, goal: TopGoal | None = None) -> ChosenLists:
         """Look the probes up in the dictionary."""
         found = probes.meet(dictionary_for(index, probes)).selectExpr("*", f"{LINE} AS line", f"{PART} AS part")
-        blocks = chosen_blocks(found, probes.batch, goal)
+        blocks = chosen_blocks(found, probes.batch, goal, sum(postings.n_blocks() for postings in index.postings))
         return cls._written(index, probes, blocks.selectExpr("* EXCEPT (lists)", "inline(lists)"))
 
     @classmethod

@@ -139,7 +139,10 @@ class Segments:
             shown = self._shown(stored, "terms", name)
             return shown.selectExpr("*", f"{layer} AS {LAYER}") if self.patches else shown
 
-        return Postings(dictionary, entries, is_exact=not self.patches and name not in self.hidden)
+        def n_blocks() -> int:
+            return layout().get("n_blocks", sys.maxsize)
+
+        return Postings(dictionary, entries, n_blocks, is_exact=not self.patches and name not in self.hidden)
 
     def patched_rows(self) -> DataFrame:
         """The current rows that stand in patches, in ranges of the key."""
@@ -183,11 +186,12 @@ class Segments:
         entries = with_empty_terms(term_entries(vectors), vectors)
 
         def write_dictionary() -> None:
-            lists = described_lists(entries, self.spec.cluster_by, n_buckets)
+            lists, counted = described_lists(entries, self.spec.cluster_by, n_buckets), Observation()
+            lists = lists.observe(counted, F.expr("count_if(term = '') AS n_blocks"))
             lists.write.options(**ENTRY_OPTIONS).parquet(f"{folder}/dictionary")
             first_rows = self._scan("dictionary", f"{folder}/dictionary").where("_metadata.row_index = 0")
             firsts = first_rows.selectExpr("_metadata.file_name", f"left(term, {_RANGE_CHARACTERS})")
-            layout = {"n_buckets": n_buckets, "first_terms": dict(firsts.collect())}
+            layout = {"n_buckets": n_buckets, "first_terms": dict(firsts.collect()), **counted.get}
             files.create(f"{folder}/dictionary.json", json.dumps(layout).encode())
 
         def write_trigrams() -> None:
