@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from termweave.functions import query_forms
 from termweave.functions.analyzers import DEFAULT_ANALYZER
-from termweave.functions.sql import Sql, identifier
+from termweave.functions.sql import Sql, identifier, struct
 from termweave.operators.joins import BROADCAST_ROWS, lookup_join, salted_join, widened
 from termweave.operators.lexicon import changes_words, with_final_terms
 from termweave.settings import Dictionary
@@ -81,6 +81,17 @@ def _identity(scope: Sequence[str], options: Sequence[str]) -> Sql:
     return f"struct({', '.join(map(identifier, dict.fromkeys(('query_text', *scope, *options))))}) AS identity"
 
 
+def _sizes(n_characters: Sql, length: Sql) -> dict[str, Sql]:
+    """Aggregates for the sizes of a batch, from those of each search and of its ``trigram_text``."""
+    is_long = f"{length} >= {LONG_QUERY_CHARACTERS}"
+    return {
+        "n_characters": f"coalesce(sum({n_characters}), 0)",
+        "n_long": f"count_if({is_long})",
+        "n_long_characters": f"coalesce(sum(if({is_long}, {n_characters}, 0)), 0)",
+        "longest": f"coalesce(max({length}), 0)",
+    }
+
+
 @dataclass(frozen=True)
 class QueryBatch:
     """The distinct searches behind a set of requests; equal requests share one.
@@ -145,10 +156,7 @@ class QueryBatch:
             described.withColumn("search_no", F.monotonically_increasing_id()),
             n_requests="coalesce(sum(n_requests), 0)",
             most_requests="coalesce(max(n_requests), 0)",
-            n_characters="coalesce(sum(n_characters), 0)",
-            n_long=f"count_if({_IS_LONG})",
-            n_long_characters=f"coalesce(sum(if({_IS_LONG}, n_characters, 0)), 0)",
-            longest="coalesce(max(length(trigram_text)), 0)",
+            **_sizes("n_characters", "length(trigram_text)"),
             n_unanchored="count_if(exists(web_form, clauses -> NOT array_contains(clauses.negated, false)))",
             n_wordy=f"count_if({IS_WORDY})",
         )
@@ -199,11 +207,35 @@ class QueryBatch:
         """Select the ``scope_keys`` from index entries or, with the holder 'identity.', from searches."""
         return [f"{holder}{identifier(column)} AS {key}" for column, key in zip(self.scope, self.scope_keys)]
 
-    def part(self, chosen: DataFrame, n_characters: int) -> QueryBatch:
-        """The searches whose ``search_no`` is in ``chosen``, which have at most ``n_characters``."""
-        searches = self.searches.join(self.per_search(chosen.select("search_no").distinct()), "search_no", "left_semi")
-        texts = self.texts and self.texts.part(searches.selectExpr("text_no AS search_no"), n_characters)
-        return replace(self, searches=searches, texts=texts, n_characters=min(self.n_characters, n_characters))
+    @property
+    def outline(self) -> Sql:
+        """Over ``searches``, what ``summary`` must know of each."""
+        return f"struct(search_no, {self.text_no} AS text_no, n_characters, length(trigram_text) AS length)"
+
+    def summary(self, outline: Sql) -> Sql:
+        """An aggregate for ``part``, over the ``outline`` of chosen searches and null for the others.
+
+        It has their sizes and, if the batch is listed and they are therefore few, their numbers.
+        """
+        listed = outline if self.is_listed else f"if(false, {outline}, NULL)"
+        numbers = {name: f"collect_set({listed}.{name})" for name in ("search_no", "text_no")}
+        return struct({"sizes": struct(_sizes(f"{outline}.n_characters", f"{outline}.length"))} | numbers)
+
+    def part(self, chosen: DataFrame, summary: Row) -> QueryBatch:
+        """The searches whose ``search_no`` is in ``chosen``, to be planned for by their own sizes."""
+        part = self._narrowed(chosen, summary.search_no, summary.sizes)
+        if not self.texts:
+            return part
+        own_texts = part.searches.selectExpr("text_no AS search_no")
+        return replace(part, texts=self.texts._narrowed(own_texts, summary.text_no, summary.sizes))
+
+    def _narrowed(self, chosen: DataFrame, numbers: Sequence[int], sizes: Row) -> QueryBatch:
+        """Known ``numbers`` become a filter, which spares every later plan the join with ``chosen``."""
+        part = replace(self, **{name: min(getattr(self, name), size) for name, size in sizes.asDict().items()})
+        if numbers:
+            return replace(part, searches=self.searches.where(f"search_no IN ({', '.join(map(str, sorted(numbers)))})"))
+        distinct = part.per_search(chosen.select("search_no").distinct())
+        return replace(part, searches=self.searches.join(distinct, "search_no", "left_semi"))
 
     def without(self, found: DataFrame) -> QueryBatch:
         """The searches whose ``search_no`` is not in ``found``."""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from termweave.functions.sql import Sql, identifier
+from termweave.operators import ordering
 from termweave.operators.batch import QueryBatch
 from termweave.operators.index import Index
 from termweave.operators.joins import broadcast_if_few, lookup_join
@@ -15,7 +16,7 @@ from termweave.operators.ordering import SortKey, best_first, order_by, with_pla
 # Names that a search adds to the requests, which therefore must not bring their own.
 RESERVED_COLUMNS = frozenset(
     """by_text fetched identity is_hybrid mode n_characters n_hits n_kept n_salts n_text_hits page_total paging
-    place route row_key salt score search_no similarity stands_for text_rank total""".split()
+    place route row_key salt score search_no search_outline similarity stands_for text_rank total""".split()
 )
 
 PLACES_PER_STRETCH = 1_000
@@ -90,11 +91,7 @@ class Results:
 
         ``page_total`` counts the hits returned; ``total`` does too, unless an exact one was wanted.
         """
-        if self._batch.is_small:
-            counted = self._ranked().join(F.broadcast(self._counts()), _LISTING, "left")
-        else:
-            counted = lookup_join(self._ranked(), self._counts(), _LISTING, self._extent.most_ranked, "left")
-        paged = self._paged(self._fetching(counted, self._extent.n_ranked, row_columns))
+        paged = self._paged(self._fetching(self._ranked_and_counted(), self._extent.n_ranked, row_columns))
         return paged.selectExpr(*self._passed_through, "place", *self._hit_columns(row_columns), *_TOTALS)
 
     def matches(self, *row_columns: str) -> DataFrame:
@@ -151,8 +148,16 @@ class Results:
             selected.append(f"{source} AS {identifier(shown)}")
         return [selected[0], *_SCORE_PARTS, *selected[1:]]
 
-    def _ranked(self) -> DataFrame:
-        hits, order = self._scored, best_first("score", "row_key")
+    def _ranked_and_counted(self) -> DataFrame:
+        """Listings that the cut has left short get their ``n_hits`` in the shuffle that orders them."""
+        if self._extent.is_cut and self._extent.most_hits <= ordering.MAX_WINDOW_ROWS:
+            return self._ranked(f"sum(stands_for) OVER (PARTITION BY {', '.join(_LISTING)}) AS n_hits")
+        if self._batch.is_small:
+            return self._ranked().join(F.broadcast(self._counts()), _LISTING, "left")
+        return lookup_join(self._ranked(), self._counts(), _LISTING, self._extent.most_ranked, "left")
+
+    def _ranked(self, *added: Sql) -> DataFrame:
+        hits, order = self._scored.selectExpr("*", *added), best_first("score", "row_key")
         if self._order:
             values = [f"{key.expression} AS sort_{level}" for level, key in enumerate(self._order)]
             hits = in_context(hits, self._index, self._batch).selectExpr("hit.*", *values)

@@ -128,15 +128,15 @@ class _Passes:
             same_paging="min(paging) <=> max(paging)",
             most_text_hits="coalesce(max(n_kept), 0)",
             all_text_hits="coalesce(sum(double(n_kept)), 0)",
-            hybrid_characters="sum(if(is_hybrid, n_characters, 0))",
+            hybrid_searches=batch.summary("if(is_hybrid, search_outline, NULL)"),
             hybrid_text_hits="sum(if(is_hybrid, n_kept, 0D))",
         )
         n_hits, most_hits = int(measures["all_text_hits"]), measures["most_text_hits"]
         hits = by_text.selectExpr(*_TEXT_HIT, "false AS is_hybrid", "double(NULL) AS similarity")
         if is_all_hybrid:
             hits = batch.where("route = 'short'").with_search(hits, most_hits)
-        if measures["hybrid_characters"]:
-            fallen_back = batch.part(decided.where("is_hybrid"), measures["hybrid_characters"])
+        if measures["hybrid_searches"].sizes.n_characters:
+            fallen_back = batch.part(decided.where("is_hybrid"), measures["hybrid_searches"])
             similar = similar if is_all_hybrid else self._similar(fallen_back)
             own_hits = fallen_back.with_search(by_text, most_hits)
             merged = self._merged(fallen_back, similar, own_hits, int(measures["hybrid_text_hits"]), measures["depth"])
@@ -192,7 +192,7 @@ class _Passes:
             "identity",
             "search_no",
             "route",
-            "n_characters",
+            f"{self.batch.outline} AS search_outline",
             "coalesce(n_all, 0) AS n_text_hits",
             "coalesce(n_kept, 0) AS n_kept",
         )

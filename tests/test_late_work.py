@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from termweave import Index, IndexSpec, Paging, SearchableTable, Settings, equals, facet_counts, search
 from termweave.jobs.book_search import search_with_pattern_filters
 from termweave.jobs.history import search_as_of_request_time
-from termweave.operators import fulltext, thresholds
+from termweave.operators import batch, fulltext, fuzzy, ordering, thresholds
 from termweave.sources import workspace
 from tests.brute_force import engine
 from tests.brute_force.tables import Tables
@@ -48,9 +48,9 @@ def test_each_text_is_matched_once_for_all_filters(spark, odd_dir, monkeypatch):
 def test_a_request_of_the_past_ranks_only_the_versions_that_were_current(spark, odd_dir, monkeypatch):
     lookups, rankings = recorded(monkeypatch, fulltext, "meetings"), recorded(monkeypatch, fulltext, "_with_vectors")
     search_as_of_request_time(spark, odd_dir)
-    ((_, matched, *_),), ((pairs, n_pairs, index, batch, _),) = lookups, rankings
+    ((_, matched, *_),), ((pairs, n_pairs, index, asked, _),) = lookups, rankings
     assert matched.searches.count() == len({(row["shop_id"], row["query_text"]) for row in Tables(odd_dir).requests})
-    ranked = batch.with_both_sides(pairs, index.keyed_rows("changed_at", "replaced_at"), "identity.requested_at")
+    ranked = asked.with_both_sides(pairs, index.keyed_rows("changed_at", "replaced_at"), "identity.requested_at")
     assert n_pairs and ranked.where("changed_at > requested_at OR replaced_at <= requested_at").isEmpty()
 
 
@@ -67,6 +67,36 @@ def test_only_accepted_rows_are_ranked_and_only_their_pages_written(spark, rows,
     assert [frame.count() for frame in written if "text_rank" in frame.columns] == [30]
 
 
+@pytest.mark.parametrize("is_listed", [True, False])
+def test_the_fuzzy_pass_is_planned_for_only_the_searches_that_need_it(spark, rows, index, plan, monkeypatch, is_listed):
+    monkeypatch.setattr(batch, "LISTED_CHARACTERS", batch.LISTED_CHARACTERS if is_listed else 0)
+    lookups, pasted = recorded(monkeypatch, fuzzy, "overlaps"), max((row["body"] for row in rows), key=len)
+    requests = queries_of(spark, pasted, "lanterm", "lanterm").withColumn("floor", F.explode(F.lit([-99, 0])))
+    changed, corpus = {"trigram_threshold": 0.2}, engine.docs(rows, "id", WEIGHTS)
+    hits = search(index, requests, Settings(**changed), options=["floor"], accept="id >= floor").matches()
+    expected = [
+        (text, floor, hit.key, hit.score)
+        for text, floor in requests.collect()
+        for hit in engine.answer(text, corpus, engine.Config(**changed))[1]
+        if hit.key >= floor
+    ]
+    assert {text for text, *_ in expected} == {pasted, "lanterm"}
+    assert_same_rows(hits.select("query_text", "floor", "id", "score").collect(), expected)
+    ((_, asked, *_),) = lookups
+    assert (asked.searches.count(), asked.longest, asked.n_long) == (1, len("lanterm"), 0)
+    assert ("Join" not in plan(asked.searches)) == is_listed
+
+
+def test_a_cut_listing_is_counted_in_the_shuffle_that_orders_it(index, plan, monkeypatch):
+    results = search(index, "lantern", paging=Paging(per_page=3, page=2, total_count=True))
+    at_once = results.hits()
+    monkeypatch.setattr(ordering, "MAX_WINDOW_ROWS", 0)
+    apart = results.hits()
+    assert plan(at_once, "simple").count("Exchange") < plan(apart, "simple").count("Exchange")
+    for hits in (at_once, apart):
+        assert_same_rows(hits.select("place", "page_total", "total").collect(), [(n, 3, 2000) for n in (4, 5, 6)])
+
+
 @pytest.mark.parametrize("measure", ["similarity", "word_similarity"])
 def test_a_hybrid_page_measures_few_of_many_tied_hits_and_counts_all(spark, rows, index, monkeypatch, measure):
     measured, texts = recorded(monkeypatch, thresholds, "with_similarity"), ["lantern", "lant", "-zzzzzzzz"]
