@@ -3,36 +3,56 @@
 This is the method of Bauer, Cox and Rosone (2013) with the extension by Cox et al. (2016). The strings
 are aligned at their ends. Round t adds, for every string, the suffix of t symbols: its row follows from
 the rank of its first symbol in the transform so far, and what it shares with its two neighbours from
-minima over the common prefixes so far. Each round reads both arrays from the last round's file, front
-to back, and writes them with the new entries to the next.
+minima over the common prefixes so far. Each round copies the last round's file to the next, front to
+back and piece by piece, inserts the new rows on the way and notes the ranks and minima that the next
+round needs. Of the rows so far, only one piece is in memory at a time.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from math import ceil
+from typing import NamedTuple
 from uuid import uuid4
 
 import numpy as np
+import pyarrow as pa
 from pyarrow.fs import FileSystem
 
-SYMBOL = np.dtype("<u4")
 END_MARKER = 0
+PIECE_ROWS = 2**17
 
+_ROW_BITS = 2**32 - 1
 
-@dataclass(frozen=True)
-class SuffixOrder:
-    """All non-empty suffixes of a collection in sorted order; equal ones go by their string's number."""
 
-    positions: np.ndarray
-    """Where each suffix starts among the collection's symbols."""
+class Piece(NamedTuple):
+    """Some rows of the sorted suffixes.
+
+    Attributes:
+        transform: the symbol before each suffix, or the end marker before a whole string.
+        shared: how many symbols it has in common with the suffix above, up to the limit asked for.
+        positions: where it starts among the collection's symbols.
+    """
+
+    transform: np.ndarray
     shared: np.ndarray
-    """How many symbols it has in common with the one before, up to the limit asked for."""
+    positions: np.ndarray
+
+    def at(self, rows: np.ndarray | slice) -> "Piece":
+        """Only these rows."""
+        return Piece(*(column[rows] for column in self))
+
+    def cut(self, most_rows: int) -> Iterator["Piece"]:
+        """As few even parts as keep each within ``most_rows``."""
+        n_parts = ceil(len(self.shared) / most_rows)
+        return map(Piece, *(np.array_split(column, n_parts) for column in self))
 
 
 class RoundFiles:
-    """The transform and common prefixes of the latest round, in a new folder below ``address``."""
+    """One Arrow stream of pieces for each round, in a new folder below ``address``."""
 
-    def __init__(self, address: str, prefix_type: np.dtype) -> None:
+    def __init__(self, address: str, example: Piece) -> None:
         self._system, parent = FileSystem.from_uri(address)
-        self._folder, self._prefix_type, self._round = f"{parent}/{uuid4().hex}", prefix_type, 0
+        self._folder, self._round = f"{parent}/{uuid4().hex}", 0
+        self._schema = pa.record_batch(example._asdict()).schema
 
     def __enter__(self) -> "RoundFiles":
         self._system.create_dir(self._folder)
@@ -41,87 +61,135 @@ class RoundFiles:
     def __exit__(self, *failure: object) -> None:
         self._system.delete_dir(self._folder)
 
-    def write(self, transform: np.ndarray, shared: np.ndarray) -> None:
-        """Store the arrays of the next round."""
+    def stored(self, pieces: Iterable[Piece]) -> Iterator[Piece]:
+        """Write all pieces to the next round's file now. The result reads them back and then removes it."""
         self._round += 1
-        with self._system.open_output_stream(f"{self._folder}/{self._round}", compression=None) as file:
-            file.write(transform.astype(SYMBOL, copy=False).data)
-            file.write(shared.astype(self._prefix_type, copy=False).data)
-
-    def take(self) -> tuple[np.ndarray, np.ndarray]:
-        """Read the latest arrays and remove their file."""
         path = f"{self._folder}/{self._round}"
-        with self._system.open_input_file(path) as file:
-            content = file.read_buffer()
+        with self._system.open_output_stream(path, compression=None) as file:
+            with pa.ipc.new_stream(file, self._schema) as stream:
+                for piece in pieces:
+                    stream.write_batch(pa.record_batch(list(piece), schema=self._schema))
+        return self._read_once(path)
+
+    def _read_once(self, path: str) -> Iterator[Piece]:
+        with self._system.open_input_stream(path, compression=None) as file:
+            for batch in pa.ipc.open_stream(file):
+                yield Piece(*(column.to_numpy() for column in batch.columns))
         self._system.delete_file(path)
-        n_rows = len(content) // (SYMBOL.itemsize + self._prefix_type.itemsize)
-        shared = np.frombuffer(content, self._prefix_type, n_rows, n_rows * SYMBOL.itemsize)
-        return np.frombuffer(content, SYMBOL, n_rows), shared
-
-
-def sort_suffixes(symbols: np.ndarray, offsets: np.ndarray, max_shared: int, work_address: str) -> SuffixOrder:
-    """Sort the suffixes of non-empty strings of symbols numbered from 1, which ``offsets`` delimit."""
-    ends, lengths = offsets[1:], np.diff(offsets)
-    n_strings = len(lengths)
-    with RoundFiles(work_address, np.min_scalar_type(max_shared)) as files:
-        strings = rows = np.arange(n_strings)
-        files.write(symbols[ends - 1], np.zeros(n_strings))
-        n_starting = np.zeros(int(symbols.max()) + 1, np.int64)
-        n_starting[END_MARKER] = n_strings
-        for n_added in range(1, lengths.max() + 1):
-            transform, shared = files.take()
-            goes_on = lengths[strings] >= n_added
-            np.add.at(n_starting, transform[rows[goes_on]], 1)
-            rows, origin, above, below = _extended_suffixes(transform, shared, rows[goes_on], n_starting)
-            strings = strings[goes_on][origin]
-            preceding = np.where(lengths[strings] > n_added, symbols[ends[strings] - n_added - 1], END_MARKER)
-            is_old = np.ones(len(transform) + len(rows), bool)
-            is_old[rows] = False
-            shared = _interleaved(shared, is_old, rows, np.minimum(above, max_shared))
-            has_next = rows + 1 < len(shared)
-            shared[rows[has_next] + 1] = np.minimum(below, max_shared)[has_next]
-            files.write(_interleaved(transform, is_old, rows, preceding), shared)
-        transform, shared = files.take()
-    return SuffixOrder(_suffix_positions(transform, ends)[n_strings:], shared[n_strings:])
-
 
-def _interleaved(old: np.ndarray, is_old: np.ndarray, rows: np.ndarray, new: np.ndarray) -> np.ndarray:
-    merged = np.empty(len(is_old), old.dtype)
-    merged[is_old], merged[rows] = old, new
-    return merged
 
+def sorted_suffixes(
+    symbols: np.ndarray, offsets: np.ndarray, max_shared: int, work_address: str, piece_rows: int = PIECE_ROWS
+) -> Iterator[Piece]:
+    """Sort the non-empty suffixes of non-empty strings of symbols numbered from 1, which ``offsets`` delimit.
 
-def _by_symbol(transform: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Some entries of a transform as ``symbol << 32 | row``, sorted; all of them give its last-to-first mapping."""
-    entries = transform[rows].astype(np.int64) << 32 | rows
-    entries.sort()
-    return entries
+    They come in pieces of at most ``piece_rows``. Equal suffixes go by their string's number.
+    """
+    symbols, ends = symbols.astype(np.uint32), offsets[1:].astype(np.uint32)
+    preceding = np.roll(symbols, 1)
+    preceding[offsets[:-1]] = END_MARKER
+    n_starting = np.zeros(int(symbols.max()) + 1, np.int64)
+    n_rows = n_starting[END_MARKER] = len(ends)
+    rows, newest = np.arange(n_rows), Piece(symbols[ends - 1], np.zeros(n_rows, np.min_scalar_type(max_shared)), ends)
+    with RoundFiles(work_address, newest) as files:
+        pieces = newest.cut(piece_rows)
+        while (goes_on := newest.transform != END_MARKER).any():
+            added, _, positions = newest.at(goes_on)
+            scan = _Scan(rows[goes_on], added, len(n_starting), max_shared)
+            pieces = files.stored(map(scan.noted, pieces))
+            np.add.at(n_starting, added, 1)
+            rows = np.cumsum(n_starting)[added - 1] + scan.rank
+            order = np.argsort(rows)
+            rows, newest = rows[order], Piece(preceding[positions - 1], scan.above, positions - 1).at(order)
+            merged = _merged(pieces, n_rows, rows, newest, scan.below[order])
+            pieces, n_rows = (part for piece in merged for part in piece.cut(piece_rows)), n_rows + len(rows)
+        n_empty = len(ends)
+        for piece in pieces:
+            yield piece.at(slice(n_empty, None))
+            n_empty = max(n_empty - len(piece.shared), 0)
+
+
+class _Scan:
+    """One pass over the rows so far, for the ascending ``rows`` whose ``symbols`` will be put before their suffixes.
+
+    Attributes:
+        rank: how often each symbol occurs above its row.
+        above: what each longer suffix will share with the one above it, which comes from the last of those occurrences.
+        below: the same for the suffix below it and the symbol's next occurrence.
+    """
 
+    def __init__(self, rows: np.ndarray, symbols: np.ndarray, alphabet_size: int, max_shared: int) -> None:
+        distinct = np.flatnonzero(np.bincount(symbols))
+        self._slots = np.full(alphabet_size, -1, np.int32)
+        self._slots[distinct] = np.arange(len(distinct))
+        self._rows, self._max_shared, self._n_read = rows, max_shared, 0
+        self._n_seen = np.zeros(len(distinct), np.int64)
+        # Of each symbol's latest occurrence: which of the rows it is, and the least common prefix since; -1 for none.
+        self._latest, self._least = np.full((2, len(distinct)), -1)
+        self.rank, self.above, self.below = np.zeros((3, len(rows)), np.int64)
+
+    def noted(self, piece: Piece) -> Piece:
+        """Take in the next piece and hand it on."""
+        slots = self._slots.take(piece.transform)
+        entries = np.sort(_entries(slots, np.flatnonzero(slots >= 0)))
+        bounds = np.searchsorted(entries, np.arange(len(self._n_seen) + 1) << 32)
+        present = np.flatnonzero(np.diff(bounds))
+        awaited = present[self._latest[present] >= 0]
+        own = np.arange(*np.searchsorted(self._rows, [self._n_read, self._n_read + len(slots)]))
+        places = np.searchsorted(entries, _entries(slots, self._rows[own] - self._n_read))
+        own_slots = entries[places] >> 32
+        is_last = places + 1 == bounds[own_slots + 1]
+
+        needed = np.concatenate((places, places[~is_last] + 1, bounds[awaited]))
+        common = self._shared_with_previous(piece.shared, entries, bounds, needed)
+        self.rank[own] = self._n_seen[own_slots] + places - bounds[own_slots]
+        self.above[own] = common[: len(own)]
+        self.below[np.concatenate((own[~is_last], self._latest[awaited]))] = common[len(own) :]
+
+        least_to_end = np.append(np.minimum.accumulate(piece.shared[::-1])[::-1], self._max_shared)
+        np.minimum(self._least, least_to_end[0], out=self._least)
+        self._least[present] = least_to_end[(entries[bounds[present + 1] - 1] & _ROW_BITS) + 1]
+        self._latest[present] = -1
+        self._latest[own_slots[is_last]] = own[is_last]
+        self._n_seen += np.diff(bounds)
+        self._n_read += len(slots)
+        return piece
+
+    def _shared_with_previous(
+        self, shared: np.ndarray, entries: np.ndarray, bounds: np.ndarray, places: np.ndarray
+    ) -> np.ndarray:
+        """What the suffixes of some sorted entries and of their symbols' previous occurrences share, once extended."""
+        slots, rows = entries[places] >> 32, entries[places] & _ROW_BITS
+        is_first = places == bounds[slots]
+        least = _range_minima(shared, np.where(is_first, 0, (entries[places - 1] & _ROW_BITS) + 1), rows)
+        least[is_first] = np.minimum(least, self._least[slots])[is_first]
+        return np.minimum(least + 1, self._max_shared)
+
+
+def _entries(slots: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Some rows as ``slot << 32 | row``; sorting these lists the occurrences of each symbol in turn."""
+    return slots[rows].astype(np.int64) << 32 | rows
+
+
+def _merged(old: Iterable[Piece], n_old: int, rows: np.ndarray, new: Piece, below: np.ndarray) -> Iterator[Piece]:
+    """Insert new suffixes at their ascending ``rows``, each into the piece of the old one that follows it."""
+    n_old_above, n_read, n_inserted = rows - np.arange(len(rows)), 0, 0
+    for piece in old:
+        first, n_read = n_read + n_inserted, n_read + len(piece.shared)
+        own = slice(n_inserted, len(rows) if n_read == n_old else np.searchsorted(n_old_above, n_read))
+        places, n_inserted = rows[own] - first, own.stop
+        is_old = np.ones(len(piece.shared) + len(places), bool)
+        is_old[places] = False
+        merged = Piece(*(_interleaved(column, is_old, places, added) for column, added in zip(piece, new.at(own))))
+        has_next = places + 1 < len(is_old)
+        merged.shared[places[has_next] + 1] = below[own][has_next]
+        yield merged
 
-def _extended_suffixes(
-    transform: np.ndarray, shared: np.ndarray, rows: np.ndarray, n_starting: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Put each row's symbol before its suffix; ``n_starting`` suffixes then start with each symbol.
 
-    Returns the rows of the new suffixes in ascending order, which of ``rows`` each comes from, and
-    what it shares with the suffix above and with the one below.
-    """
-    is_added = np.zeros(len(n_starting), bool)
-    is_added[transform[rows]] = True
-    entries = _by_symbol(transform, np.flatnonzero(is_added.take(transform)))
-    wanted = transform[rows].astype(np.int64) << 32 | rows
-    origin = np.argsort(wanted)
-    wanted, rows = wanted[origin], rows[origin]
-    rank = np.searchsorted(entries, wanted)
-    before, after = entries[rank - 1], entries[(rank + 1) % len(entries)]
-    has_above = (before >> 32 == wanted >> 32) & (before < wanted)
-    has_below = (after >> 32 == wanted >> 32) & (after > wanted)
-    firsts = np.concatenate((before[has_above] & 0xFFFFFFFF, rows[has_below])) + 1
-    lasts = np.concatenate((rows[has_above], after[has_below] & 0xFFFFFFFF))
-    common = np.zeros((2, len(rows)), np.int64)
-    common[np.stack((has_above, has_below))] = _range_minima(shared, firsts, lasts) + 1
-    n_smaller = np.cumsum(n_starting)[(wanted >> 32) - 1]
-    return n_smaller + rank - np.searchsorted(entries, wanted >> 32 << 32), origin, *common
+def _interleaved(old: np.ndarray, is_old: np.ndarray, rows: np.ndarray, new: np.ndarray) -> np.ndarray:
+    merged = np.empty(len(is_old), old.dtype)
+    merged[is_old], merged[rows] = old, new
+    return merged
 
 
 def _range_minima(values: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
@@ -133,17 +201,3 @@ def _range_minima(values: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) ->
         minima[asked] = np.minimum(values[firsts[asked]], values[lasts[asked] - width + 1])
         values = np.minimum(values[:-width], values[width:])
     return minima
-
-
-def _suffix_positions(transform: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The suffix array, found by walking all strings backwards through the finished transform."""
-    longer = np.empty(len(transform), np.int64)
-    all_rows = np.arange(len(transform))
-    longer[_by_symbol(transform, all_rows) & 0xFFFFFFFF] = all_rows
-    positions = np.empty(len(transform), np.int64)
-    rows, reached = np.arange(len(ends)), ends
-    while len(rows):
-        positions[rows] = reached
-        goes_on = transform[rows] != END_MARKER
-        rows, reached = longer[rows[goes_on]], reached[goes_on] - 1
-    return positions

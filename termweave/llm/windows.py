@@ -11,7 +11,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
-from termweave.llm.bwt import sort_suffixes
+from termweave.llm.bwt import Piece, sorted_suffixes
 from termweave.llm.tasks import concatenated_ranges, offsets_of
 
 SYMBOL_BYTES = 8
@@ -100,12 +100,12 @@ def repeated_windows(
     places = grid_starts[owners] + SYMBOL_BYTES * concatenated_ranges(np.zeros_like(n_symbols), n_symbols)
     words = np.ndarray(len(data) + 1, "<u8", np.concatenate((data, np.zeros(SYMBOL_BYTES, np.uint8))), strides=(1,))
     symbols = pa.array(words[places]).dictionary_encode().indices.to_numpy() + 1
-    order = sort_suffixes(symbols, offsets_of(n_symbols), window // SYMBOL_BYTES, work_address)
+    pieces = sorted_suffixes(symbols, offsets_of(n_symbols), window // SYMBOL_BYTES, work_address)
 
-    places, owners = places[order.positions], owners[order.positions]
     # A suffix that is too short to hold a window is in no run, and only separates its neighbours.
     is_long = offsets[owners + 1] - places > window - 2 * SYMBOL_BYTES
-    places, owners, shared = places[is_long], owners[is_long], order.shared[is_long]
+    order = Piece(*map(np.concatenate, zip(*(piece.at(is_long[piece.positions]) for piece in pieces))))
+    places, owners, shared = places[order.positions], owners[order.positions], order.shared
     first_starts, last_starts, weights = offsets[owners], offsets[owners + 1] - window, copies[owners]
     is_repeated = np.zeros(len(data), bool)
     for overhang in range(SYMBOL_BYTES):

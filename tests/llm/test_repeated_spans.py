@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from termweave.llm.bwt import sort_suffixes
+from termweave.llm.bwt import END_MARKER, Piece, RoundFiles, sorted_suffixes
 from termweave.llm.queries import repeat_removal
 from termweave.llm.repeated_spans import remove_repeats
 from termweave.llm.tasks import offsets_of
@@ -24,19 +24,38 @@ def assert_brute_force_result(spark, rows, window, **settings):
     assert sorted(actual, key=repr) == sorted(expected, key=repr)
 
 
+@pytest.mark.parametrize("piece_rows", [3, 40, 2**16])
 @pytest.mark.parametrize("n_strings, n_symbols, max_shared", [(1, 1, 300), (40, 2, 4), (60, 5, 300), (30, 2**20, 9)])
-def test_suffixes_are_sorted_with_their_common_prefixes(tmp_path, n_strings, n_symbols, max_shared):
+def test_suffixes_are_sorted_with_their_common_prefixes(tmp_path, n_strings, n_symbols, max_shared, piece_rows):
     rng = random.Random(1)
     strings = [[rng.randint(1, n_symbols) for _ in range(rng.randint(1, 25))] for _ in range(n_strings)]
     suffixes = [string[start:] for string in strings for start in range(len(string))]
     positions = sorted(range(len(suffixes)), key=suffixes.__getitem__)
     shared = [len(os.path.commonprefix([suffixes[a], suffixes[b]])) for a, b in zip(positions, positions[1:])]
-    order = sort_suffixes(np.concatenate(strings), offsets_of(list(map(len, strings))), max_shared, str(tmp_path))
+    preceding = [symbol for string in strings for symbol in (END_MARKER, *string[:-1])]
+    symbols, offsets = np.concatenate(strings), offsets_of(list(map(len, strings)))
+    order = Piece(*map(np.concatenate, zip(*sorted_suffixes(symbols, offsets, max_shared, str(tmp_path), piece_rows))))
     assert order.positions.tolist() == positions
+    assert order.transform.tolist() == [preceding[position] for position in positions]
     assert order.shared.tolist() == [0, *(min(length, max_shared) for length in shared)]
     assert not any(tmp_path.iterdir())
 
 
+def test_rounds_pass_small_pieces_from_one_file_to_the_next(tmp_path, monkeypatch):
+    seen, stored = [], RoundFiles.stored
+
+    def watched(piece):
+        seen.append((len(piece.shared), sum(path.is_file() for path in tmp_path.rglob("*"))))
+        return piece
+
+    monkeypatch.setattr(RoundFiles, "stored", lambda files, pieces: map(watched, stored(files, pieces)))
+    symbols = np.random.default_rng(5).integers(1, 4, 30 * 20)
+    pieces = sorted_suffixes(symbols, offsets_of([20] * 30), 255, str(tmp_path), piece_rows=50)
+    assert sum(len(piece.shared) for piece in pieces) == len(symbols)
+    sizes, n_files = zip(*seen)
+    assert sum(sizes) == 30 * sum(range(1, 21)) and max(sizes) <= 50 and max(n_files) == 2
+
+
 def test_every_window_is_in_one_segment_and_equal_windows_have_one_anchor():
     rng = random.Random(2)
     texts = [bytes(rng.choices(b"ab", k=length)) for length in (0, 15, 16, 17, 70_000, 3, 61_020, 16, 5)]
