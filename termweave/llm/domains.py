@@ -12,7 +12,7 @@ from termweave.llm.tasks import settle
 from termweave.operators.joins import spread
 from termweave.sources.workspace import release
 
-# The texts are scored against this many domains in one pass, in as many passes as it takes. With the
+# The words are scored against this many domains in one pass, in as many passes as it takes. With the
 # number of buckets, this bounds what a pass broadcasts: 8 MB at the defaults. It changes no result.
 DOMAINS_PER_PASS = 64
 # A bucket's shares of the domains start from this many imagined words that favour none.
@@ -100,7 +100,10 @@ def doubles(values: Sequence[float]) -> Sql:
 
 
 def _evidence(docs: DataFrame, model: DomainModel) -> DataFrame:
-    """Per id, the ``declared`` domain's position, ``n_tokens``, and its words' ``evidence`` for every domain."""
+    """Per id, the ``declared`` domain's position, ``n_tokens``, and its words' ``evidence`` for every domain.
+
+    The texts are read once. If there are several passes, they read the written buckets of the words.
+    """
     words = (
         spread(docs, "id")
         .selectExpr("id", f"{eagerly(_number('declared', model.domains))} AS declared", "text")
@@ -110,7 +113,7 @@ def _evidence(docs: DataFrame, model: DomainModel) -> DataFrame:
     numbers = range(len(model.domains))
     if len(numbers) <= DOMAINS_PER_PASS:
         return _evidence_for(numbers, words, model)
-    passes = []
+    words, passes = settle(words)[0], []
     for first in numbers[::DOMAINS_PER_PASS]:
         part = _evidence_for(numbers[first : first + DOMAINS_PER_PASS], words, model)
         passes.append(settle(part.withColumn("first", F.lit(first)))[0])
@@ -119,7 +122,7 @@ def _evidence(docs: DataFrame, model: DomainModel) -> DataFrame:
         .groupBy("id", "declared", "n_tokens")
         .agg(F.expr("flatten(sort_array(collect_list(struct(first, evidence))).evidence) AS evidence"))
     )
-    release(*passes)
+    release(words, *passes)
     return joined
 
 

@@ -11,6 +11,7 @@ from termweave.llm.domains import fit_domain_model
 from termweave.llm.mixing import mix_domains
 from termweave.llm.queries import source_mixture
 from tests.llm.corpus import prose, sourced_frame, with_clashing_columns
+from tests.probing import recorded
 
 WEIGHTS = {"aa": 2, "bb": 3, "cc": 5}
 
@@ -112,6 +113,15 @@ def test_taking_the_domains_in_several_passes_changes_no_result(docs, odd_docs,
         assert (row.n_tokens, row.rate) == pytest.approx((at_once[row.doc_id].n_tokens, at_once[row.doc_id].rate))
 
 
+def test_the_texts_are_read_once_for_all_passes(spark, docs, model, tmp_path, monkeypatch):
+    docs.select("doc_id", "text", "source").write.parquet(path := str(tmp_path / "texts"))
+    monkeypatch.setattr(domains, "DOMAINS_PER_PASS", 1)
+    steps = [recorded(monkeypatch, module, "settle") for module in (domains, mixing)]
+    mix_domains(spark.read.parquet(path), model, WEIGHTS, tolerance=0.1)
+    assert len(steps[0]) > len(WEIGHTS)
+    assert sum(any(path in name for name in frame.inputFiles()) for frame, _ in steps[0] + steps[1]) == 1
+
+
 def test_rows_that_share_an_id_are_one_document(odd_docs, odd_rows, model):
     rates = mix_domains(odd_docs, model, domain_col=None, tolerance=0.05).rates.collect()
     sizes = [(key, len((text or "").encode().split())) for key, text in odd_rows]
