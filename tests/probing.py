@@ -35,3 +35,9 @@ def _nodes(node):
         yield from _nodes(node.plan())
     for number in range(node.children().size()):
         yield from _nodes(node.children().apply(number))
+
+
+def shuffled_columns(frame):
+    """The column names of each shuffle in a frame's plan."""
+    nodes = _nodes(frame._jdf.queryExecution().executedPlan())
+    return [set(node.schema().fieldNames()) for node in nodes if node.nodeName() == "Exchange"]
