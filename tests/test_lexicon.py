@@ -31,3 +31,14 @@ def test_a_dictionary_is_applied_without_moving_every_word(spark, table, monkeyp
     found = vectors(analyzed)
     assert found == vectors(with_search_columns(table, spec))
     assert found[3] == {"and": [23], "cars": [11, 19, 31]}
+
+
+@pytest.mark.parametrize("bound", [joins.BROADCAST_ROWS, 2])
+def test_words_beyond_the_broadcast_are_stemmed_too(table, monkeypatch, bound):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", bound)
+    broadcasts, spec = recorded(monkeypatch, lexicon, "_broadcast"), IndexSpec("id", {"title": "A"}, "english")
+    found = vectors(analyzed_by_key(table, spec))
+    assert found == vectors(with_search_columns(table, spec))
+    assert set(found[4]) == {"fox", LONG_WORD.removesuffix("ing"), "jump"}
+    ((_, common),) = broadcasts
+    assert len(common.value) <= bound and LONG_WORD not in common.value["word"].to_pylist()
