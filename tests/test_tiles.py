@@ -52,3 +52,18 @@ def test_only_similar_pairs_leave_a_tile(rows, index, requests, monkeypatch):
     similar = [pair for pair in pairs if pair[2] >= 0.3]
     assert_same_rows(fuzzy_hits(index, queries, Settings()).collect(), similar)
     assert tiled[0][-1].count() == len(similar) > 0
+
+
+@pytest.mark.parametrize("variant", ["plain", "row filter", "own filters"])
+def test_pages_and_totals_from_tiles_are_those_of_a_join(index, requests, monkeypatch, variant):
+    how = {"scope": ["shop"], "paging": Paging(per_page=2, page=2, total_count=variant != "own filters")}
+    if variant == "row filter":
+        how["where"] = [equals("shelf", 1)]
+    if variant == "own filters":
+        requests = requests.withColumn("lowest", F.explode(F.lit([0, 90])))
+        how |= {"options": ["lowest"], "accept": "id >= lowest"}
+    joined = search(index, requests, Settings("fts_only"), **how).hits().collect()
+    tiled = use_small_tiles(monkeypatch)
+    hits = search(index, requests, Settings("fts_only"), always_accepted="id >= 90", **how).hits()
+    assert_same_rows(hits.collect(), joined)
+    assert joined and not tiled[0][-1].where("stands_for > 1").isEmpty()
