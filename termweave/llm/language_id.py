@@ -10,17 +10,20 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termweave.functions.sql import Sql, identifier
+from termweave.functions.sql import Sql, double, identifier
 from termweave.llm import ppm
 from termweave.llm.tasks import Batches, flat_bytes, map_batches, settle, utf8
 from termweave.operators.joins import attach, spread
-from termweave.sources.workspace import release
+from termweave.operators.ordering import order_by, with_places
+from termweave.sources.workspace import release, scratch_scope
 
 UNDETERMINED = "und"
 # A text is unlike a language if it needs this many times the usual bits per byte, and some more bits
 # that allow for the chance of a short text.
 UNUSUAL_FACTOR = 1.75
 SPARE_BITS = 64
+# The usual bits per byte suffice for this share of a language's texts.
+USUAL_SHARE = 0.9
 
 _PREDICTION = "lang_pred string, score double, bits_per_byte double"
 
@@ -129,15 +132,26 @@ def identify_languages(
 
 
 def usual_code_lengths(
-    unseen: DataFrame, model: LanguageModel, *, text_col: str = "text", lang_col: str = "lang", max_examples: int = 500
+    unseen: DataFrame, model: LanguageModel, *, text_col: str = "text", lang_col: str = "lang"
 ) -> dict[str, float]:
     """Per language, the bits per byte that suffice for nine in ten labelled texts which the model has not seen.
 
-    About ``max_examples`` texts of each are coded, and those that are taken for another language do not count.
+    Every text is coded. Copies count once, and texts that are taken for another language not at all. The
+    percentile is exact, and a large language is sorted for it across the cluster.
     """
-    coded = model.with_prediction(_sampled(unseen, text_col, lang_col, max_examples).distinct(), "string(bytes)")
-    usual = F.expr("percentile(if(found.lang_pred = lang, found.bits_per_byte, NULL), 0.9) AS usual")
-    return dict(coded.groupBy("lang").agg(usual).dropna().collect())
+    labelled = unseen.selectExpr(f"string({identifier(lang_col)}) AS lang", f"{utf8(text_col)} AS bytes")
+    with scratch_scope(unseen.sparkSession):
+        coded = model.with_prediction(spread(labelled.where("lang IS NOT NULL"), "bytes"), "string(bytes)")
+        coded, measures = settle(coded.selectExpr("lang", "unhex(sha2(bytes, 256)) AS digest", "found.*"))
+        lengths = (
+            coded.where("lang_pred = lang AND bits_per_byte IS NOT NULL")
+            .groupBy("lang", "digest")
+            .agg(F.expr("min(bits_per_byte) AS bits"))
+        )
+        wanted = lengths.groupBy("lang").agg(F.expr(f"1 + (count(*) - 1) * {double(USUAL_SHARE)} AS wanted"))
+        placed = with_places(lengths, ["lang"], [order_by("bits"), order_by("digest")], None, measures["n_rows"])
+        neighbours = attach(placed, wanted, ["lang"], len(model.languages)).where("abs(place - wanted) < 1")
+        return dict(neighbours.groupBy("lang").agg(F.expr("sum(bits * (1 - abs(place - wanted)))")).collect())
 
 
 def keep_known_languages(

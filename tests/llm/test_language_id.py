@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from termweave.llm import ppm
-from termweave.llm.language_id import fit_language_model, identify_languages
+from termweave.llm.language_id import fit_language_model, identify_languages, usual_code_lengths
 from termweave.llm.queries import language_predictions
 from termweave.llm.tasks import flat_bytes
 from tests.llm import brute_force
@@ -124,3 +124,16 @@ def test_the_labels_of_held_out_documents_are_never_learned(spark, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     found = language_predictions(spark, str(tmp_path)).collect()
     assert {row.doc_id: row.held_out for row in found} == is_held_out and {row.lang_pred for row in found} == {"aa"}
+
+
+def test_the_usual_code_length_is_the_percentile_of_all_texts(spark, example_frame):
+    rng, model = random.Random(6), fit_language_model(example_frame)
+    labelled = [*{(prose(rng, 12, "aa"), "aa") for _ in range(1500)}, (prose(rng, 40, "bb"), "bb"), (None, "cc")]
+    coded = identify_languages(text_frame(spark, enumerate(text for text, _ in labelled)), model).collect()
+    right = [row for row in coded if row.lang_pred == labelled[row.doc_id][1]]
+    expected = {
+        language: np.quantile([row.bits_per_byte for row in right if row.lang_pred == language], 0.9)
+        for language in ("aa", "bb")
+    }
+    unseen = spark.createDataFrame(labelled + labelled[:1] * 400, "text string, lang string")
+    assert usual_code_lengths(unseen, model) == pytest.approx(expected, rel=1e-10)
