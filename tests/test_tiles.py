@@ -67,3 +67,13 @@ def test_pages_and_totals_from_tiles_are_those_of_a_join(index, requests, monkey
     hits = search(index, requests, Settings("fts_only"), always_accepted="id >= 90", **how).hits()
     assert_same_rows(hits.collect(), joined)
     assert joined and not tiled[0][-1].where("stands_for > 1").isEmpty()
+
+
+def test_a_word_in_every_title_does_not_pair_all_rows_of_a_shop(spark, monkeypatch):
+    table = spark.range(0, 1500, 1, 1).selectExpr("id", "'the title' || id AS title", "1 AS shop")
+    index = Index.of(table, IndexSpec("id", {"title": "A"}, include=("shop",)))
+    tiled, titles = recorded(monkeypatch, tiles, "in_tiles"), table.toDF("asker", "query_text", "shop")
+    results = search(index, titles, Settings("fts_only"), paging=Paging(2), scope=["shop"], any_word=True)
+    expected = [hit for n in range(1500) for hit in ((n, 1, n), (n, 2, int(n == 0)))]
+    assert_same_rows(results.hits().select("asker", "place", "id").collect(), expected)
+    assert tiled[0][-1].count() <= 3 * 1500
