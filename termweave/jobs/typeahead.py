@@ -1,5 +1,10 @@
 """Books and words for an as-you-type search box."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,35 +12,70 @@ from termweave.functions.query_forms import SHORT_LENGTH
 from termweave.functions.ranking import saturated, term_value
 from termweave.jobs.corpora import PLACE, SHOP, live_index, output
 from termweave.jobs.query_parsing import logged_requests
+from termweave.operators.joins import tasks_by_bytes
 from termweave.operators.ordering import best_first, with_places
 from termweave.plans.completion import completions
 from termweave.plans.search import score
 from termweave.settings import DEFAULTS
-from termweave.sources.workspace import materialize
 
 N_SUGGESTIONS = 5
+# Text ranks that differ by more than this never round to the same score.
+_ROUNDING_SLACK = 2e-6 / DEFAULTS.fts_weight
 
 
 def typeahead_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The top live books for every prefix that takes the short route, stored in prefix order for lookups."""
-    prefixes = ", ".join(f"if(length(term) >= {n}, substring(term, 1, {n}), NULL)" for n in range(1, SHORT_LENGTH))
-    hits = materialize(
-        live_index(spark, data_dir, out_dir)
-        .terms.selectExpr("row_key AS book_id", "term", f"{term_value('occurrences')} AS value")
-        .selectExpr("book_id", "value", f"explode(array({prefixes})) AS prefix")
-        .where("prefix IS NOT NULL")
-        .groupBy("book_id", "prefix")
-        .agg(F.expr(f"{saturated('sum(value)')} AS text_rank"))
-        .selectExpr("prefix", "book_id", f"{score(DEFAULTS, similarity='0D')} AS score")
-    )
-    table = (
-        with_places(hits, ["prefix"], best_first("score", "book_id"), N_SUGGESTIONS)
-        .join(hits.groupBy("prefix").agg(F.expr("count(*) AS n_matches")), "prefix")
-        .selectExpr("prefix", PLACE, "book_id", "score", "n_matches")
+    vectors = live_index(spark, data_dir, out_dir).vectors
+    hits = (
+        _prefix_leaders(vectors)
+        .repartition(*tasks_by_bytes(vectors), "prefix")
+        .selectExpr("*", f"{score(DEFAULTS, '0D', saturated('value'))} AS score")
+        .selectExpr("prefix", "book_id", "score", "sum(stands_for) OVER (PARTITION BY prefix) AS n_matches")
     )
+    placed = with_places(hits, ["prefix"], best_first("score", "book_id"), N_SUGGESTIONS)
+    table = placed.selectExpr("prefix", PLACE, "book_id", "score", "n_matches")
     return output(spark, "typeahead", out_dir).replace(table.sortWithinPartitions("prefix", "place"))
 
 
+def _prefix_leaders(vectors: DataFrame) -> DataFrame:
+    """Of each batch of books, those that may lead a ``prefix``, with the summed ``value`` of their terms under it.
+
+    All terms of a book are in its row, so nothing is shuffled for this. The best book ``stands_for`` all
+    of its batch that have the prefix.
+    """
+    n_places, slack, lengths = N_SUGGESTIONS, _ROUNDING_SLACK, range(1, SHORT_LENGTH)
+
+    def leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms, values = batch["terms"].flatten().dictionary_encode(), batch["values"].flatten().to_numpy()
+            books = batch["row_key"].take(pc.list_parent_indices(batch["terms"])).to_numpy()
+            numbers = terms.indices.to_numpy()
+            for length in lengths:
+                own = np.flatnonzero(pc.utf8_length(terms.dictionary).to_numpy()[numbers] >= length)
+                if not len(own):
+                    continue
+                heads = pc.utf8_slice_codeunits(terms.dictionary, 0, length).dictionary_encode()
+                head, book = heads.indices.to_numpy()[numbers[own]], books[own]
+                # A vector is in term order, so the terms of one book and prefix are neighbours.
+                runs = np.flatnonzero(np.r_[True, (head[1:] != head[:-1]) | (book[1:] != book[:-1])])
+                head, book, value = head[runs], book[runs], np.add.reduceat(values[own], runs)
+                order = np.lexsort((book, -value, head))
+                head, book, value, turn = head[order], book[order], value[order], np.arange(len(order))
+                sizes, rank = np.bincount(head), value / (value + 1)
+                first, size = (np.cumsum(sizes) - sizes)[head], sizes[head]
+                first_equal = np.maximum.accumulate(np.where(np.diff(value, prepend=-1) != 0, turn, first))
+                kept = (rank >= rank[first + np.minimum(size, n_places) - 1] - slack) & (turn - first_equal < n_places)
+                columns = heads.dictionary.take(head[kept]), book[kept], value[kept], (size * (turn == first))[kept]
+                yield pa.record_batch(list(columns), names=["prefix", "book_id", "value", "stands_for"])
+
+    valued = vectors.selectExpr(
+        "row_key",
+        "map_keys(search_vector) AS terms",
+        f"transform(map_values(search_vector), codes -> {term_value('codes')}) AS `values`",
+    )
+    return valued.mapInArrow(leaders, "prefix string, book_id bigint, value double, stands_for bigint")
+
+
 def complete_words(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """For the last word of each logged request, the words that complete it in the most live books of its shop."""
     requests = logged_requests(spark, data_dir, "shop_id", "query_text")
