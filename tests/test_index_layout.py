@@ -35,3 +35,10 @@ def test_a_larger_table_is_ordered_by_more_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(joins, "BYTES_PER_TASK", 50)
     analyzed = analyzed_by_key(spark.read.parquet(str(tmp_path / "rows")), IndexSpec("id", {"title": "A"}))
     assert analyzed.rdd.getNumPartitions() > 64
+
+
+def test_the_written_trigram_index_has_the_same_layout(spark, tmp_path):
+    books = spark.createDataFrame(list(enumerate(TITLES)), "book_id bigint, title string")
+    books.coalesce(1).write.parquet(str(tmp_path / "books.parquet"))
+    book_trigram_index(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_all_entries_with_long_texts_unsorted(tmp_path / "out")
