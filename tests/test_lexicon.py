@@ -42,3 +42,12 @@ def test_words_beyond_the_broadcast_are_stemmed_too(table, monkeypatch, bound):
     assert set(found[4]) == {"fox", LONG_WORD.removesuffix("ing"), "jump"}
     ((_, common),) = broadcasts
     assert len(common.value) <= bound and LONG_WORD not in common.value["word"].to_pylist()
+
+
+def test_rows_with_repeated_or_null_keys_keep_their_own_terms(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 1)
+    rows = [(1, "red foxes"), (1, "red foxes"), (1, "jumped"), (None, "red cars")]
+    table = spark.createDataFrame(rows, "id int, title string").coalesce(1)
+    found = analyzed_by_key(table, IndexSpec("id", {"title": "A"}, "english")).orderBy("title").collect()
+    foxes = {"red": [7], "fox": [11]}
+    assert [row.search_vector for row in found] == [{"jump": [7]}, {"red": [7], "car": [11]}, foxes, foxes]
