@@ -44,7 +44,7 @@ def use_small_tiles(monkeypatch):
 def test_only_similar_pairs_leave_a_tile(rows, index, requests, monkeypatch):
     tiled, queries = use_small_tiles(monkeypatch), batch.QueryBatch.of(requests, scope=["shop"])
     pairs = [
-        (asked.search_no, key, float(text.similarity(asked.trigram_text, title)))
+        (asked.search_no, key, float(text.similarity(title, asked.query_text)))
         for asked in queries.searches.collect()
         for key, title, shop, _ in rows
         if shop and shop == asked.identity.shop
