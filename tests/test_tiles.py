@@ -77,3 +77,19 @@ def test_a_word_in_every_title_does_not_pair_all_rows_of_a_shop(spark, monkeypat
     expected = [hit for n in range(1500) for hit in ((n, 1, n), (n, 2, int(n == 0)))]
     assert_same_rows(results.hits().select("asker", "place", "id").collect(), expected)
     assert tiled[0][-1].count() <= 3 * 1500
+
+
+def test_small_scopes_share_tiles_and_still_find_only_their_own_rows(spark, monkeypatch):
+    table = spark.range(0, 1200, 1, 1).selectExpr("id", "'the lantern keeper' AS title", "id div 2 AS shop")
+    n_tiles, in_tiles = spark.sparkContext.accumulator(0), tiles.in_tiles
+
+    def counting(searches, rows, scope, function, *others, **named):
+        return in_tiles(searches, rows, scope, lambda a, b: n_tiles.add(1) or function(a, b), *others, **named)
+
+    monkeypatch.setattr(batch, "LISTED_CHARACTERS", 0)
+    monkeypatch.setattr(tiles, "in_tiles", counting)
+    index = Index.of(table, IndexSpec("id", {"title": "A"}, include=("shop",)))
+    requests = spark.range(0, 600, 1, 1).selectExpr("id AS shop", "'lant' AS query_text")
+    hits = search(index, requests, Settings("fts_only"), scope=["shop"]).hits()
+    assert_same_rows(hits.select("shop", "id").collect(), [(n // 2, n) for n in range(1200)])
+    assert 0 < n_tiles.value <= 30
