@@ -93,3 +93,10 @@ def test_small_scopes_share_tiles_and_still_find_only_their_own_rows(spark, monk
     hits = search(index, requests, Settings("fts_only"), scope=["shop"]).hits()
     assert_same_rows(hits.select("shop", "id").collect(), [(n // 2, n) for n in range(1200)])
     assert 0 < n_tiles.value <= 30
+
+
+def test_a_row_travels_to_its_tile_once_however_many_terms_it_has(rows, index, requests, monkeypatch):
+    tiled = use_small_tiles(monkeypatch)
+    search(index, requests, Settings("fts_only"), scope=["shop"])
+    _, offered, *_ = tiled[0]
+    assert offered.parts.count() == len(rows)
