@@ -5,7 +5,8 @@ import re
 import pytest
 
 from termweave import IndexSpec, Paging, SearchableTable, Settings, search
-from termweave.operators import fulltext, joins
+from termweave.operators import fulltext, joins, pairs
+from termweave.sources import workspace
 from tests.probing import recorded
 
 SPEC = IndexSpec("id", {"title": "A"})
@@ -34,3 +35,11 @@ def test_the_vectors_of_a_larger_table_meet_their_candidates_in_more_tasks(index
     monkeypatch.setattr(joins, "BYTES_PER_TASK", joins.input_extent(index.vectors)[1] // 70)
     results = search(index, "lantern", Settings("fts_only", rank_function="cover_density"), paging=Paging(2))
     assert first_ids(results) == [0, 1] and most_tasks(writes, plan, "row_key") >= 70
+
+
+def test_more_entries_are_summed_up_by_more_tasks(index, plan, monkeypatch):
+    writes = recorded(monkeypatch, workspace, "materialize")
+    monkeypatch.setattr(pairs, "MEETINGS_PER_TASK", 5)
+    results = search(index, "lantern", paging=Paging(per_page=2, page=2, total_count=True))
+    assert first_ids(results) == [2, 3] and results.totals().first().total == N_ROWS
+    assert most_tasks(writes, plan, "search_no") == N_ROWS / 5
