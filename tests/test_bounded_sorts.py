@@ -43,3 +43,11 @@ def test_more_entries_are_summed_up_by_more_tasks(index, plan, monkeypatch):
     results = search(index, "lantern", paging=Paging(per_page=2, page=2, total_count=True))
     assert first_ids(results) == [2, 3] and results.totals().first().total == N_ROWS
     assert most_tasks(writes, plan, "search_no") == N_ROWS / 5
+
+
+def test_hits_that_are_handed_to_several_filters_are_cut_by_more_tasks(spark, index, plan, monkeypatch):
+    writes = recorded(monkeypatch, workspace, "materialize")
+    monkeypatch.setattr(fulltext, "HANDED_OUT_PER_TASK", 15)
+    requests = spark.range(0, 3, 1, 1).selectExpr("id AS remainder", "'lantern' AS query_text")
+    results = search(index, requests, paging=Paging(1), options=["remainder"], accept="id % 3 = remainder")
+    assert first_ids(results) == [0, 1, 2] and most_tasks(writes, plan, "search_no") >= 3 * N_ROWS / 15
