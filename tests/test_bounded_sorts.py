@@ -5,8 +5,11 @@ import re
 import pytest
 
 from termweave import IndexSpec, Paging, SearchableTable, Settings, search
+from termweave.jobs.book_changes import merge_changes
+from termweave.jobs.corpora import stored_table
 from termweave.operators import fulltext, joins, pairs
 from termweave.sources import workspace
+from termweave.sources.tables import read_table
 from tests.probing import recorded
 
 SPEC = IndexSpec("id", {"title": "A"})
@@ -51,3 +54,26 @@ def test_hits_that_are_handed_to_several_filters_are_cut_by_more_tasks(spark, in
     requests = spark.range(0, 3, 1, 1).selectExpr("id AS remainder", "'lantern' AS query_text")
     results = search(index, requests, paging=Paging(1), options=["remainder"], accept="id % 3 = remainder")
     assert first_ids(results) == [0, 1, 2] and most_tasks(writes, plan, "search_no") >= 3 * N_ROWS / 15
+
+
+@pytest.fixture(scope="module")
+def unaided(spark):
+    """A session that broadcasts nothing of its own accord."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+@pytest.fixture(scope="module")
+def patched(unaided, odd_dir):
+    table = stored_table(unaided, odd_dir, "books", None)
+    merge_changes(table, read_table(unaided, odd_dir, "book_changes"))
+    return table
+
+
+def test_many_changed_keys_hide_their_old_rows_without_a_sort(patched, plan, monkeypatch):
+    expected = set(patched.index().rows.collect())
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    rows = patched.index().rows
+    assert "Sort" not in plan(rows, "simple")
+    assert rows.count() == len(expected) and set(rows.collect()) == expected
