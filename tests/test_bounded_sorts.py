@@ -5,11 +5,13 @@ import re
 import pytest
 
 from termweave import IndexSpec, Paging, SearchableTable, Settings, search
-from termweave.jobs.book_changes import merge_changes
+from termweave.jobs.book_changes import apply_book_changes, merge_changes
 from termweave.jobs.corpora import stored_table
 from termweave.operators import fulltext, joins, pairs
 from termweave.sources import workspace
 from termweave.sources.tables import read_table
+from tests.brute_force.tables import Tables
+from tests.comparing import EXPECTED, assert_same_rows
 from tests.probing import recorded
 
 SPEC = IndexSpec("id", {"title": "A"})
@@ -77,3 +79,10 @@ def test_many_changed_keys_hide_their_old_rows_without_a_sort(patched, plan, mon
     rows = patched.index().rows
     assert "Sort" not in plan(rows, "simple")
     assert rows.count() == len(expected) and set(rows.collect()) == expected
+
+
+def test_books_get_their_last_change_without_a_sort(unaided, odd_dir, plan, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    books = apply_book_changes(unaided, odd_dir)
+    assert "Sort" not in plan(books, "simple")
+    assert_same_rows(books.collect(), EXPECTED["apply_book_changes"](Tables(odd_dir)))
