@@ -8,11 +8,11 @@ from termweave import IndexSpec, Paging, SearchableTable, Settings, search
 from termweave.jobs.book_changes import apply_book_changes, merge_changes
 from termweave.jobs.corpora import stored_table
 from termweave.operators import fulltext, joins, pairs
-from termweave.sources import workspace
+from termweave.sources import segments, workspace
 from termweave.sources.tables import read_table
 from tests.brute_force.tables import Tables
 from tests.comparing import EXPECTED, assert_same_rows
-from tests.probing import recorded
+from tests.probing import recorded, shuffled_columns
 
 SPEC = IndexSpec("id", {"title": "A"})
 N_ROWS = 370
@@ -86,3 +86,13 @@ def test_books_get_their_last_change_without_a_sort(unaided, odd_dir, plan, monk
     books = apply_book_changes(unaided, odd_dir)
     assert "Sort" not in plan(books, "simple")
     assert_same_rows(books.collect(), EXPECTED["apply_book_changes"](Tables(odd_dir)))
+
+
+def test_the_dictionary_shuffles_lists_and_not_their_entries(spark, tmp_path, monkeypatch):
+    described = recorded(monkeypatch, segments, "described_lists")
+    monkeypatch.setattr(segments, "ENTRIES_PER_BUCKET", (10, 20))
+    rows = spark.range(0, 50, 1, 1).selectExpr("id", "'lantern' AS title")
+    (stored,) = SearchableTable(spark, str(tmp_path)).create(rows, SPEC).index().postings
+    (shuffled,) = shuffled_columns(described[0][-1])
+    assert "n_rows" in shuffled and "row_key" not in shuffled
+    assert dict(stored.dictionary(None).select("term", "n_rows").collect()) == {"": 50, "lantern": 50}
