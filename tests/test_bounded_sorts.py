@@ -96,3 +96,11 @@ def test_the_dictionary_shuffles_lists_and_not_their_entries(spark, tmp_path, mo
     (shuffled,) = shuffled_columns(described[0][-1])
     assert "n_rows" in shuffled and "row_key" not in shuffled
     assert dict(stored.dictionary(None).select("term", "n_rows").collect()) == {"": 50, "lantern": 50}
+
+
+def test_the_term_index_of_a_much_changed_table_is_read_without_a_sort(patched, plan, monkeypatch):
+    expected = patched.index().terms.select("row_key", "term").collect()
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    entries = patched.index().terms.select("row_key", "term")
+    assert "Sort" not in plan(entries, "simple")
+    assert_same_rows(entries.collect(), expected)
