@@ -8,6 +8,7 @@ from termweave import IndexSpec, Paging, SearchableTable, Settings, search
 from termweave.jobs.book_changes import apply_book_changes, merge_changes
 from termweave.jobs.corpora import stored_table
 from termweave.operators import fulltext, joins, pairs
+from termweave.operators.index import stored_trigram_entries, trigram_entries
 from termweave.sources import segments, workspace
 from termweave.sources.tables import read_table
 from tests.brute_force.tables import Tables
@@ -104,3 +105,10 @@ def test_the_term_index_of_a_much_changed_table_is_read_without_a_sort(patched,
     entries = patched.index().terms.select("row_key", "term")
     assert "Sort" not in plan(entries, "simple")
     assert_same_rows(entries.collect(), expected)
+
+
+def test_the_short_texts_of_one_large_file_have_their_trigrams_sorted_in_shares(index, monkeypatch):
+    monkeypatch.setattr(joins, "BYTES_PER_TASK", joins.input_extent(index.texts)[1] // 70)
+    entries = stored_trigram_entries(index.texts, trigram_entries)
+    shares = dict(entries.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()).values()
+    assert sum(shares) == index.trigrams.count() > 10 * max(shares)
