@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,3 +101,18 @@ def test_a_row_travels_to_its_tile_once_however_many_terms_it_has(rows, index, r
     search(index, requests, Settings("fts_only"), scope=["shop"])
     _, offered, *_ = tiled[0]
     assert offered.parts.count() == len(rows)
+
+
+def test_a_common_word_is_only_looked_up_in_the_rows_of_a_rarer_one(spark, monkeypatch):
+    table = spark.range(100, 400, 1, 1).selectExpr("id", "'the title' || id AS title", "1 AS shop")
+    index = Index.of(table, IndexSpec("id", {"title": "A"}, include=("shop",)))
+    monkeypatch.setattr(batch, "LISTED_CHARACTERS", 0)
+    tiled = recorded(monkeypatch, tiles, "in_tiles")
+    results = search(index, table.toDF("asker", "query_text", "shop"), scope=["shop"], ranked=False)
+    assert_same_rows(results.hits().select("asker", "id").collect(), [(n, n) for n in range(100, 400)])
+    *sides, _, match, _, _ = tiled[0]
+    added = "0L AS scope_no", "dense_rank() OVER (ORDER BY id) - 1 AS number"
+    probes, vectors = (side.parts.selectExpr("id", *added, *side.columns).toArrow() for side in sides)
+    ranges = recorded(monkeypatch, np, "arange")
+    assert len(match(probes, vectors)) == 300
+    assert max(len(call[-1]) for call in ranges) <= 4 * 300
