@@ -60,7 +60,7 @@ def load_book_feed(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     table.upsert(written)
     return (
         table.rows()
-        .join(written.select("book_id", "action"), "book_id", "left")
+        .join(written.select("book_id", "action").hint("shuffle_hash"), "book_id", "left")
         .selectExpr(
             "book_id",
             "coalesce(action, 'kept') AS action",

@@ -6,6 +6,7 @@ import pytest
 
 from termweave import IndexSpec, Paging, SearchableTable, Settings, search
 from termweave.jobs.book_changes import apply_book_changes, merge_changes
+from termweave.jobs.book_feed import load_book_feed
 from termweave.jobs.corpora import stored_table
 from termweave.operators import fulltext, joins, pairs
 from termweave.operators.index import stored_trigram_entries, trigram_entries
@@ -112,3 +113,10 @@ def test_the_short_texts_of_one_large_file_have_their_trigrams_sorted_in_shares(
     entries = stored_trigram_entries(index.texts, trigram_entries)
     shares = dict(entries.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()).values()
     assert sum(shares) == index.trigrams.count() > 10 * max(shares)
+
+
+def test_loaded_books_get_their_action_without_a_sort(unaided, odd_dir, plan, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    books = load_book_feed(unaided, odd_dir)
+    assert "Sort" not in plan(books, "simple")
+    assert_same_rows(books.collect(), EXPECTED["load_book_feed"](Tables(odd_dir)))
