@@ -37,7 +37,6 @@ from termweave.operators.index import (
     keyed,
     stored_trigram_entries,
     term_entries,
-    trigram_sets,
 )
 from termweave.operators.postings import (
     LIST,
@@ -198,7 +197,7 @@ class Segments:
             texts = keyed(stored, self.spec, "search_text")
             order = self._trigram_order() if self.names else TrigramOrder.of_texts(texts)
             files.create(f"{folder}/trigram_order", order.grades)
-            positional = stored_trigram_entries(texts, lambda part: order.entries(trigram_sets(part), with_sizes=True))
+            positional = stored_trigram_entries(texts, order.text_entries)
             positional.write.parquet(f"{folder}/trigrams", compression="zstd")
 
         def write_terms() -> None:

@@ -2,7 +2,10 @@
 
 from termweave import IndexSpec
 from termweave.functions import vectors
-from termweave.operators.index import analyzed_by_key, with_search_columns
+from termweave.operators import trigram_order
+from termweave.operators.index import analyzed_by_key, trigram_sets, with_search_columns
+from tests.brute_force import text
+from tests.comparing import assert_same_rows
 
 TEXTS = [None, "", "? !", "Red fox, red FOX", "Straße é 𐐨𐐩𐐨 ｚ 日本語 дом a1", "x " * 300, "a b " * 8190 + "c d c e e d a"]
 
@@ -19,3 +22,11 @@ def test_vectors_of_a_whole_table_need_no_sort_within_each_row(spark, plan, monk
         for each in (in_bulk, with_search_columns(table, spec))
     )
     assert found == expected
+
+
+def test_trigrams_cut_in_bulk_stand_in_the_order_that_searches_give_them(spark, monkeypatch):
+    monkeypatch.setattr(trigram_order, "BYTES_PER_STEP", 10)
+    order = trigram_order.TrigramOrder(bytes(slot % 7 * 20 for slot in range(trigram_order.N_SLOTS)))
+    texts = spark.createDataFrame(list(enumerate(TEXTS)), "row_key int, search_text string").coalesce(1)
+    sizes = [(key, len(text.trigrams(each or "")), "", -1) for key, each in enumerate(TEXTS)]
+    assert_same_rows(order.text_entries(texts).collect(), [*order.entries(trigram_sets(texts)).collect(), *sizes])
