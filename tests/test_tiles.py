@@ -11,7 +11,7 @@ from termweave.operators import batch, tiles
 from termweave.operators.fuzzy import fuzzy_hits
 from tests.brute_force import text
 from tests.comparing import assert_same_rows
-from tests.probing import recorded
+from tests.probing import recorded, shuffled_columns
 
 WORDS = "the red reed read fox foxes foxglove lantern über 𐐨𐐩 x".split()
 TEXTS = ["red", "re", "the fo", "red -fox", "-the -red", '"the red"', "fox or über", "lantrn", "foxglve 𐐨𐐩", "", "? !"]
@@ -116,3 +116,17 @@ def test_a_common_word_is_only_looked_up_in_the_rows_of_a_rarer_one(spark, monke
     ranges = recorded(monkeypatch, np, "arange")
     assert len(match(probes, vectors)) == 300
     assert max(len(call[-1]) for call in ranges) <= 4 * 300
+
+
+def test_many_passages_are_compared_with_unstored_texts_without_a_shuffle(spark, rows, index, monkeypatch):
+    monkeypatch.setattr(tiles, "SIZE_PER_SHARE", 500)
+    passages = [(f"{title} " * 20,) for _, title, _, _ in rows[:80]]
+    queries = batch.QueryBatch.of(spark.createDataFrame(passages, "query_text string").coalesce(1))
+    pairs = [
+        (asked.search_no, key, float(text.similarity(title, asked.query_text)))
+        for asked in queries.searches.collect()
+        for key, title, _, _ in rows
+    ]
+    hits = fuzzy_hits(index, queries, Settings())
+    assert not shuffled_columns(hits)
+    assert_same_rows(hits.collect(), [pair for pair in pairs if pair[2] >= 0.3])
