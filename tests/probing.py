@@ -41,3 +41,10 @@ def shuffled_columns(frame):
     """The column names of each shuffle in a frame's plan."""
     nodes = _nodes(frame._jdf.queryExecution().executedPlan())
     return [set(node.schema().fieldNames()) for node in nodes if node.nodeName() == "Exchange"]
+
+
+def shuffled(frame, metric):
+    """Run a frame, and add up 'shuffleRecordsWritten' or 'shuffleBytesWritten' over its shuffles."""
+    frame.collect()
+    nodes = _nodes(frame._jdf.queryExecution().executedPlan())
+    return sum(node.metrics().apply(metric).value() for node in nodes if node.nodeName() == "Exchange")
