@@ -1,13 +1,16 @@
 """Building and reading a large index moves few bytes, and gives the same rows as for a small one."""
 
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from termweave import IndexSpec, SearchableTable
 from termweave.operators import changes, joins, parcels
+from termweave.sources import segments
 from tests.probing import recorded, shuffled
 
 N_ROWS = 6_000
@@ -30,11 +33,12 @@ def rows(spark):
 
 @pytest.fixture(scope="module")
 def built(spark, rows, tmp_path_factory):
-    """A table of over 200,000 entries, and the frame that was written as its term index."""
+    """A table of over 200,000 entries, the frame that was written as its term index, and the call that described it."""
     with pytest.MonkeyPatch.context() as patch:
         writes = recorded(patch, DataFrameWriter, "saveAsTable")
+        described = recorded(patch, segments, "described_lists")
         table = SearchableTable(spark, str(tmp_path_factory.mktemp("wordy"))).create(rows, SPEC)
-    return table, writes[0][0]._df
+    return table, writes[0][0]._df, described[0]
 
 
 @pytest.fixture(scope="module")
@@ -64,7 +68,7 @@ def test_rows_that_are_wrongly_suspected_stay_current(patched, monkeypatch, n_lo
 
 
 def test_entries_reach_their_buckets_in_half_the_bytes_of_single_rows(rows, built):
-    table, written = built
+    table, written, _ = built
     stored = table.index().postings[0].entries(None)
     one_by_one = shuffled(stored.repartition(8, "row_key"), "shuffleBytesWritten")
     assert shuffled(written, "shuffleBytesWritten") < one_by_one / 2
@@ -72,6 +76,21 @@ def test_entries_reach_their_buckets_in_half_the_bytes_of_single_rows(rows, buil
     assert counted(table.index().terms.select("row_key", "term")) == counted(expected)
 
 
+def test_a_large_dictionary_is_ordered_in_half_the_bytes_of_single_rows(built, monkeypatch):
+    *arguments, packed = built[2]
+    monkeypatch.setattr(parcels, "MAX_PARTITIONS", 0)
+    plain = segments.described_lists(*arguments)
+    assert shuffled(packed, "shuffleBytesWritten") < shuffled(plain, "shuffleBytesWritten") / 2
+    assert counted(packed) == counted(plain)
+
+
+def test_each_file_of_a_large_dictionary_has_its_own_range_of_terms(built):
+    paths = Path(built[0].path).glob("segments/*/dictionary/*.parquet")
+    files = [pq.read_table(path)["term"].to_pylist() for path in sorted(paths)]
+    terms = sum(files, [])
+    assert terms == sorted(terms) and max(map(len, files)) < 2 * len(terms) / len(files)
+
+
 def test_parcels_put_unchanged_rows_where_a_plain_shuffle_does(spark, monkeypatch):
     monkeypatch.setattr(parcels, "BYTES_PER_STEP", 1)
     odd = spark.range(0, 12_000, 1, 1).selectExpr(
