@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Fewer index entries than this do not repay the way through Python.
+# Fewer index entries than this, or fewer stored bytes of a table, do not repay the way through Python.
 MIN_PACKED_ENTRIES = 200_000
+MIN_PACKED_BYTES = 4 * 2**20
 # With more partitions than this, a parcel would hold too few rows to compress.
 MAX_PARTITIONS = 4096
 # A task gathers about this many bytes of rows before it packs them.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from termweave import IndexSpec, SearchableTable
 from termweave.operators import changes, joins, parcels
+from termweave.operators.index import in_key_order
 from termweave.sources import segments
 from tests.probing import recorded, shuffled
 
@@ -91,6 +92,20 @@ def test_each_file_of_a_large_dictionary_has_its_own_range_of_terms(built):
     assert terms == sorted(terms) and max(map(len, files)) < 2 * len(terms) / len(files)
 
 
+@pytest.mark.parametrize("key", ["xxhash64(id % 5000)", "concat(elt(int(id % 3) + 1, '', 'ｚ', '𝄞'), id % 999)"])
+def test_a_large_table_is_ordered_in_fewer_bytes_with_its_null_and_repeated_keys(rows, tmp_path, monkeypatch, key):
+    rows.selectExpr(f"if(id % 500 = 0, NULL, {key}) AS key", "*").write.parquet(str(tmp_path / "rows"))
+    stored = rows.sparkSession.read.parquet(str(tmp_path / "rows"))
+    plain = in_key_order(stored, "key")
+    monkeypatch.setattr(parcels, "MIN_PACKED_BYTES", 0)
+    packed = in_key_order(stored, "key")
+    assert shuffled(packed, "shuffleBytesWritten") < 0.7 * shuffled(plain, "shuffleBytesWritten")
+    assert [row.key for row in packed.collect()] == [row.key for row in plain.collect()]
+    assert counted(packed) == counted(stored)
+    shares = counted(with_partition(packed).select("partition")).values()
+    assert max(shares) < 2 * N_ROWS / rows.sparkSession.sparkContext.defaultParallelism
+
+
 def test_parcels_put_unchanged_rows_where_a_plain_shuffle_does(spark, monkeypatch):
     monkeypatch.setattr(parcels, "BYTES_PER_STEP", 1)
     odd = spark.range(0, 12_000, 1, 1).selectExpr(
